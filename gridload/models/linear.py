@@ -1,0 +1,60 @@
+"""Linear models that MLlib trains, a small table stores, and a column expression applies."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.ml import Estimator
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_INTERCEPT = "(intercept)"
+
+
+@dataclass(frozen=True)
+class LinearModel:
+    """An intercept and a weight per feature column."""
+
+    intercept: float
+    weights: Mapping[str, float]
+
+    @classmethod
+    def train(
+        cls,
+        estimator: Estimator,
+        examples: DataFrame,
+        features: Sequence[str],
+        fallback: Callable[[int, float], float],
+    ) -> LinearModel:
+        """Fit ``examples``, which have the feature columns and a ``label``.
+
+        Labels that never differ teach nothing about the features. The model is then a constant,
+        which ``fallback`` gives from the number of examples and the sum of their labels.
+        """
+        n, label_sum, varies = examples.agg(
+            F.count("*"), F.zeroifnull(F.sum("label")), F.min("label") < F.max("label")
+        ).first()
+        if not varies:
+            return cls(fallback(n, label_sum), {})
+        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
+        fitted = estimator.fit(vectors.select("features", "label"))
+        return cls(fitted.intercept, dict(zip(features, fitted.coefficients.tolist(), strict=True)))
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> LinearModel:
+        """Read what ``to_table`` gave."""
+        weights = dict(table.select("feature", "weight").collect())
+        return cls(weights.pop(_INTERCEPT), weights)
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row per ``feature`` with its ``weight``, and one for the intercept."""
+        weights = {_INTERCEPT: self.intercept, **self.weights}
+        entries = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
+        return spark.range(1, numPartitions=1).select(F.explode(entries).alias("feature", "weight"))
+
+    def score(self) -> Column:
+        """The intercept plus the weighted features of a row."""
+        terms = (F.col(name) * weight for name, weight in sorted(self.weights.items()))
+        return sum(terms, F.lit(self.intercept))

@@ -1,0 +1,50 @@
+"""Working space on storage that every executor can reach and that outlives any of them."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+_CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="gridload-")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named in ``spark.checkpoint.dir``. Only a local session may go without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(_CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {_CHECKPOINT_DIR} to a folder that all executors share")
+    return _single_machine_folder()
+
+
+def output_folder(spark: SparkSession, out_dir: str | None) -> str:
+    """The folder that a job writes to: the caller's, or else a new one in the shared folder."""
+    return out_dir or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute a DataFrame once and keep it in the shared folder, safe from executor loss."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(df.sparkSession))
+    return df.checkpoint()
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a DataFrame for the actions of one block. Partitions that are lost are computed again."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()

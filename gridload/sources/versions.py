@@ -1,0 +1,83 @@
+"""Output folders that are published all at once and never overwritten.
+
+Every write goes to a new sub-folder, which counts only once a marker file is put into it. A job
+that stops half-way therefore leaves the previous result in place. Nothing is ever deleted here;
+``Table.obsolete_folders`` tells a retention job what it may remove.
+"""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+_MARKER = "_PUBLISHED"
+
+
+class Folder:
+    """A folder on any file system that the session's Hadoop configuration can reach."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path.rstrip("/")
+        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def has(self, name: str) -> bool:
+        """Whether something exists under this relative name."""
+        return self._files.exists(self._to_path(f"{self.path}/{name}"))
+
+    def names(self) -> list[str]:
+        """The names of the folder's entries, none if it does not exist."""
+        if not self.has(""):
+            return []
+        entries = self._files.listStatus(self._to_path(self.path))
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def touch(self, name: str) -> None:
+        """Create an empty file that must not exist yet."""
+        self._files.create(self._to_path(f"{self.path}/{name}"), False).close()
+
+
+class Version(NamedTuple):
+    """One published sub-folder."""
+
+    number: int
+    kind: str
+    path: str
+
+
+class VersionedFolder(Folder):
+    """A folder of sub-folders named ``v<number>-<kind>-<attempt>``, with one writer at a time."""
+
+    def attempts(self) -> list[Version]:
+        """Every version that was begun, published or not, oldest first."""
+        found = []
+        for name in self.names():
+            number, *rest = name.removeprefix("v").split("-")
+            if name.startswith("v") and number.isdigit() and len(rest) == 2:
+                found.append(Version(int(number), rest[0], f"{self.path}/{name}"))
+        return sorted(found)
+
+    def published(self) -> Iterator[Version]:
+        """The versions that were completed, newest first."""
+        for version in reversed(self.attempts()):
+            if self.has(f"{version.path.rpartition('/')[2]}/{_MARKER}"):
+                yield version
+
+    def latest(self) -> Version | None:
+        """The newest completed version, if there is one."""
+        return next(self.published(), None)
+
+    def next_number(self) -> int:
+        """The number that follows the newest completed version."""
+        latest = self.latest()
+        return latest.number + 1 if latest else 0
+
+    @contextmanager
+    def publishing(self, kind: str, number: int | None = None) -> Iterator[Version]:
+        """Give a new version to write to, and publish it if the block ends without an error."""
+        number = self.next_number() if number is None else number
+        name = f"v{number:08d}-{kind}-{uuid.uuid4().hex[:12]}"
+        yield Version(number, kind, f"{self.path}/{name}")
+        self.touch(f"{name}/{_MARKER}")
