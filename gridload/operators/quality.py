@@ -46,7 +46,7 @@ def profile_readings(readings: DataFrame) -> DataFrame:
         rows_where(hour != F.hour(moment)).alias("n_hour_mismatch"),
         F.min(day).alias("first_day"),
         F.max(day).alias("last_day"),
-        ((F.count("energy") > 0) & (n_pairs > 0)).alias("rein_task"),
+        ((F.count("energy") > 0) & (n_pairs > 0)).alias("reportable"),
     )
 
 

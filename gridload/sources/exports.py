@@ -16,8 +16,8 @@ from gridload.functions import text
 from gridload.operators.ingest import HEADER_NAMES, parse_number_columns, parse_time_columns
 from gridload.operators.joins import Lookup
 from gridload.schema import EXPORT_ARCHIVE, READING_COLUMNS
-from gridload.settings import BATCH_BYTES, SHUFFLE_PARTITIONS
-from gridload.sources.tables import conform, stream_parquet
+from gridload.settings import SHUFFLE_PARTITIONS
+from gridload.sources.tables import arriving_files, conform, stream_parquet
 from gridload.sources.versions import Folder
 
 ARCHIVE_NAME = "reading_files.parquet"
@@ -61,8 +61,7 @@ class Exports:
         """Exports as they arrive, as a stream whose batches ``lines_of`` takes."""
         if self._archived:
             return stream_parquet(self._spark, self._path, EXPORT_ARCHIVE)
-        reader = self._spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES.get(self._spark))
-        return _with_origin(reader.options(**_TEXT_OPTIONS).text(self._path))
+        return _with_origin(arriving_files(self._spark).options(**_TEXT_OPTIONS).text(self._path))
 
     def lines_of(self, batch: DataFrame) -> DataFrame:
         """The lines of the exports in one batch of ``arrivals``."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridload.operators.joins import join_on
+from gridload.operators.joins import Lookup, join_on
 from gridload.settings import COMPACT_AFTER
 from gridload.sources.scratch import output_folder
 from gridload.sources.versions import Folder, Version, VersionedFolder
@@ -100,9 +100,10 @@ class Table:
             if self._schema is None:
                 raise FileNotFoundError(f"no table has been published in {self._folder.path}")
             return _no_rows(self._spark, self._schema)
-        stored = self._scan([v for v in live if v.kind != _CHANGES], self._schema, matching)
+        wanted = None if matching is None else Lookup(matching.distinct(), matching.columns)
+        stored = self._scan([v for v in live if v.kind != _CHANGES], self._schema, wanted)
         pending = [version for version in live if version.kind == _CHANGES]
-        return self._overlay(stored, self._scan(pending, None, matching)) if pending else stored
+        return self._overlay(stored, self._scan(pending, None, wanted)) if pending else stored
 
     def obsolete_folders(self) -> list[str]:
         """Replaced versions and abandoned attempts, which new readers no longer open."""
@@ -121,11 +122,11 @@ class Table:
         return live
 
     def _scan(
-        self, versions: list[Version], schema: StructType | None, matching: DataFrame | None
+        self, versions: list[Version], schema: StructType | None, wanted: Lookup | None
     ) -> DataFrame:
         reader = self._spark.read if schema is None else self._spark.read.schema(schema)
         rows = reader.parquet(*(version.path for version in versions))
-        return rows if matching is None else join_on(rows, matching, matching.columns, "left_semi")
+        return rows if wanted is None else wanted.join(rows, "left_semi")
 
     def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         if not self._key:

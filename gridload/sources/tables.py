@@ -5,6 +5,7 @@ NaN and infinite measures become null here, so everything downstream has one kin
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from gridload.days import DayRange
@@ -49,12 +50,16 @@ def load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(spark.read.parquet(f"{data_dir}/range_requests.parquet"), REQUESTS)
 
 
+def arriving_files(spark: SparkSession) -> DataStreamReader:
+    """A reader of files in batches of bounded size that, unlike the default, skips none for age."""
+    return spark.readStream.options(maxBytesPerTrigger=BATCH_BYTES.get(spark), maxFileAge="36500d")
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet file, or a folder in which such files keep arriving, as a stream."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES.get(spark))
     # A stream refuses the path of a single file, but takes a pattern that matches only that file.
     parent, _, name = path.rpartition("/")
-    return conform(reader.parquet(f"{parent}/{{{name}}}"), schema)
+    return conform(arriving_files(spark).schema(schema).parquet(f"{parent}/{{{name}}}"), schema)
 
 
 def stream_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,9 +15,11 @@ _VIEWS = Path(__file__).parent / "plans" / "sql" / "views"
 def statement_of(job: Callable) -> str | None:
     """One self-contained query over the input tables, or None if SQL cannot state the result."""
     path = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
-    if not path.exists():
-        return None
-    query = path.read_text(encoding="utf-8")
+    return with_views(path.read_text(encoding="utf-8")) if path.exists() else None
+
+
+def with_views(query: str) -> str:
+    """A query together with the definitions of the views that it reads."""
     views = ",\n".join(f"{name} AS (\n{sql})" for name, sql in _views_for(query).items())
     return f"WITH {views}\nSELECT * FROM (\n{query})" if views else query
 

@@ -55,7 +55,7 @@ def stream_new_peaks(
         return F.col(peak).isNull() | (F.col("energy") > F.col(peak))
 
     def revise(messages: DataFrame, number: int) -> None:
-        standing = alerts.read(matching=messages.select(*_ZONE_MONTH).distinct())
+        standing = alerts.read(matching=messages.select(*_ZONE_MONTH))
         entrants = stored_peaks.join(standing.select(messages.columns).union(messages), "left")
         with cached(entrants.where(exceeds("stored_peak")).distinct()) as contenders:
             records = (

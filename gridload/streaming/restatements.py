@@ -74,7 +74,7 @@ def stream_price_spread(
         prices.upsert(changed, number)
         beside_new_main = prices.read(matching=changed.where(is_main).select("datetime_hourly"))
         affected = beside_new_main.unionByName(changed).where(~is_main).distinct()
-        main = prices.read(matching=changed.select("datetime_hourly").distinct()).where(is_main)
+        main = prices.read(matching=changed.select("datetime_hourly")).where(is_main)
         main = main.select("datetime_hourly", F.col("lmp").alias(main_lmp))
         paired = attach(affected, main, ["datetime_hourly"])
         paired = drop_missing(paired.withColumn("spread", F.col("lmp") - F.col(main_lmp)), ["spread"])

@@ -67,7 +67,7 @@ def stream_daily_totals(
             F.when(~is_late, F.col("total_lmp")).alias("total_cost"),
             F.when(~is_late, F.col("energy")).alias("peak"),
         )
-        so_far = totals.read(matching=messages.select(*ZONE_DAY).distinct())
+        so_far = totals.read(matching=messages.select(*ZONE_DAY))
         updated = so_far.unionByName(additions).groupBy(*ZONE_DAY).agg(
             F.sum("n_on_time").alias("n_on_time"),
             F.sum("n_late").alias("n_late"),

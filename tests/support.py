@@ -1,44 +1,190 @@
 """Helpers for building small inputs and comparing results."""
 
+import itertools
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
-INPUT_TABLES = ("readings", "reading_files", "reading_feed", "range_requests")
+from gridload import schema
+from gridload.catalog import Job
+from gridload.sources.versions import Folder
+from gridload.statements import statement_of, with_views
+
+SCHEMAS = {
+    "readings": schema.READINGS,
+    "reading_files": schema.EXPORT_ARCHIVE,
+    "reading_feed": schema.FEED,
+    "range_requests": schema.REQUESTS,
+}
+
+
+def reading(location: str | None, moment: str | datetime, **values: object) -> dict:
+    """A reading whose labels agree with its timestamp, unless ``values`` say otherwise."""
+    moment = datetime.fromisoformat(moment) if isinstance(moment, str) else moment
+    labels = {"datetime_hourly": moment, "day": moment.date(), "hour": moment.hour}
+    return {"location": location, **labels, **values}
+
+
+def message(message_id: int, published_at: str, row: dict) -> dict:
+    """A message of the feed that carries a reading."""
+    return {"message_id": message_id, "published_at": datetime.fromisoformat(published_at), **row}
+
+
+def write_tables(folder: Path, rows_per_file: int = 700, **tables: Sequence[dict]) -> str:
+    """Add rows to the input tables of a data folder as new Parquet files, and return its path."""
+    for name, rows in tables.items():
+        target = folder / f"{name}.parquet"
+        target.mkdir(parents=True, exist_ok=True)
+        table = pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[name]))
+        for start in range(0, len(rows) or 1, rows_per_file):
+            number = len(list(target.iterdir()))
+            pq.write_table(table.slice(start, rows_per_file), target / f"part-{number:04d}.parquet")
+    return str(folder)
+
+
+def readings_frame(spark: SparkSession, rows: Sequence[dict]) -> DataFrame:
+    """Readings as a DataFrame, with null in the columns that a row leaves out."""
+    table = pa.Table.from_pylist(list(rows), to_arrow_schema(schema.READINGS))
+    return spark.createDataFrame(table, schema.READINGS)
+
+
+def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
+    """The rows of a small result as sorted tuples, nulls first."""
+    chosen = df.select(*columns) if columns else df
+    return sorted(map(tuple, chosen.collect()), key=lambda row: [(v is not None, v) for v in row])
+
+
+def to_pandas(df: DataFrame) -> pd.DataFrame:
+    """A result for checking with NumPy."""
+    return df.toArrow().to_pandas()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for one block."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """The failure that ``stopping`` causes."""
+
+
+@contextmanager
+def stopping(at_write: int, published: bool = False) -> Iterator[None]:
+    """Expect a job to be stopped at one of its writes, just before or after that is published."""
+    touch, writes = Folder.touch, itertools.count()
+
+    def touch_or_stop(folder: Folder, name: str) -> None:
+        stops = next(writes) == at_write
+        if published or not stops:
+            touch(folder, name)
+        if stops:
+            raise Stopped("stopped by the test")
+
+    with mock.patch.object(Folder, "touch", touch_or_stop):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection with a view of each input table that the folder has."""
     connection = duckdb.connect()
-    for name in INPUT_TABLES:
+    for name in SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
-            connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
     return connection
 
 
+def query(data_dir: str, sql: str) -> pd.DataFrame:
+    """Run SQL, which may use the library's views, on a data folder without Spark."""
+    return duckdb_over(data_dir).sql(with_views(sql)).to_arrow_table().to_pandas()
+
+
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+    """The result is what SQL, which may use the library's views, gives on the data folder."""
+    assert_same_rows(result.toArrow(), duckdb_over(data_dir).sql(with_views(sql)).to_arrow_table())
+
+
+def assert_matches_statement(result: DataFrame, job: Job, data_dir: str) -> None:
+    """The result is what the job's SQL statement gives on the data folder."""
+    expected = duckdb_over(data_dir).sql(statement_of(job)).to_arrow_table()
+    assert_same_rows(result.toArrow(), expected)
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Both tables hold the same rows in any order, up to floating-point error."""
-    assert sorted(actual.column_names) == sorted(expected.column_names)
+    names = actual.column_names
+    assert sorted(names) == sorted(expected.column_names), f"unexpected columns {names}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     nullable = pa.schema([(field.name, field.type) for field in actual.schema])
-    actual, expected = _ordered(actual), _ordered(expected.select(nullable.names).cast(nullable))
-    for field in nullable:
-        ours, theirs = actual[field.name], expected[field.name]
-        if pa.types.is_floating(field.type):
-            assert ours.is_null().equals(theirs.is_null()), f"the nulls of {field.name} differ"
-            np.testing.assert_allclose(ours, theirs, rtol=1e-9, atol=1e-10, err_msg=field.name)
+    actual = _ordered(actual)
+    expected = _ordered(expected.select(names).cast(nullable))
+    for name in names:
+        ours, theirs = actual[name], expected[name]
+        if pa.types.is_floating(ours.type):
+            assert ours.is_null().equals(theirs.is_null()), f"the nulls of {name} differ"
+            np.testing.assert_allclose(ours, theirs, rtol=1e-9, atol=1e-10, err_msg=name)
         else:
-            assert ours.equals(theirs), f"the values of {field.name} differ"
+            assert ours.equals(theirs), f"the values of {name} differ"
 
 
 def _ordered(table: pa.Table) -> pa.Table:
     """Sort by the exact columns, then by the inexact ones, coarsely before finely."""
-    exact = [c for c in table.columns if not (pa.types.is_floating(c.type) or pa.types.is_nested(c.type))]
-    inexact = [c for c in table.columns if pa.types.is_floating(c.type)]
+    flat = [column for column in table.columns if not pa.types.is_nested(column.type)]
+    exact = [column for column in flat if not pa.types.is_floating(column.type)]
+    inexact = [column for column in flat if pa.types.is_floating(column.type)]
     keys = [*exact, *(column.cast(pa.float32()) for column in inexact), *inexact]
     names = [str(number) for number in range(len(keys))]
-    return table.take(pc.sort_indices(pa.table(keys, names), [(n, "ascending") for n in names]))
+    order = pc.sort_indices(pa.table(keys, names), [(name, "ascending") for name in names])
+    return table.take(order)
+
+
+def groups(frame, *keys):
+    """A table's groups by key, with a stand-in for the null zone."""
+    return dict(list(frame.fillna({"location": "(null)"}).groupby(list(keys))))
+
+
+def assert_near_rank(ascending, estimates, quantiles, rank_error):
+    """Each estimate is one of the values, and close enough to its quantile's position."""
+    n = len(ascending)
+    first = np.searchsorted(ascending, estimates, "left")
+    last = np.searchsorted(ascending, estimates, "right") - 1
+    target = np.asarray(quantiles) * (n - 1)
+    assert (first <= last).all()
+    assert (np.maximum(first - target, target - last) <= rank_error * n + 1).all()
+
+
+def assert_good_curves(result, loads, keys, step, rank_error):
+    curves, expected = groups(to_pandas(result).sort_values("percent"), *keys), groups(loads, *keys)
+    assert curves.keys() == expected.keys()
+    for key, curve in curves.items():
+        ascending, energy = np.sort(expected[key].energy), curve.energy.to_numpy()
+        assert list(curve.percent) == list(range(0, 101, step))
+        assert set(curve.n_loads) == {len(ascending)}
+        assert (energy[0], energy[-1]) == (ascending[-1], ascending[0])
+        assert (np.diff(energy) <= 0).all()
+        assert_near_rank(ascending, energy, 1 - curve.percent / 100, rank_error)
