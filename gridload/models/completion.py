@@ -4,54 +4,68 @@ Zones share their weather and their market, so a cell is best guessed from the o
 same hour, plus the amount by which its zone has lately differed from them at that time of day.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridload.operators.heatmaps import cells_by_measure
+from gridload.operators.heatmaps import HEATMAP_MEASURES, heatmap_cells
 from gridload.operators.joins import attach
 from gridload.operators.selection import drop_missing
 from gridload.schema import ZONE
-from gridload.sources.scratch import checkpoint
+from gridload.scratch import checkpoint
 
 _NEARBY_DAYS = 7
-_MOMENT = ("measure", "day", "hour")
 
 
 def complete_heatmaps(readings: DataFrame, hold_out_every: int = 10) -> DataFrame:
-    """Every cell that has a reading, with its ``observed`` mean and an ``estimate``.
+    """Every cell that has a reading, per measure, with its ``observed`` mean and an ``estimate``.
 
-    To show how good the estimates are, one day in ``hold_out_every`` is ``held_out`` and estimated as
-    if it were empty; which days those are shifts with the first letter of the zone. With 0, none is.
-    A zone without any known cell of a measure gets no estimates of it.
+    To show how good the estimates are, one day in ``hold_out_every`` is ``held_out`` and estimated
+    as if it were empty; which days those are shifts with the first letter of the zone. With 0, none
+    is. A zone without any known cell of a measure gets no estimates of it.
     """
     turn = F.try_mod(F.dayofmonth("day") + F.ascii("location"), F.lit(hold_out_every))
-    observed = F.col("mean_value")
-    cells = cells_by_measure(drop_missing(readings, ZONE)).select(
-        "location",
-        *_MOMENT,
-        observed.alias("observed"),
-        (observed.isNotNull() & turn.eqNullSafe(0)).alias("held_out"),
+    hidden = turn.eqNullSafe(0)
+    observed = {name: F.col(f"mean_{name}") for name in HEATMAP_MEASURES}
+    cells = heatmap_cells(drop_missing(readings, ZONE))
+    cells = checkpoint(cells.select("location", "day", "hour", *observed.values())).withColumns(
+        {f"known_{name}": F.when(~hidden, value) for name, value in observed.items()}
+    )
+    everyone = cells.groupBy("day", "hour").agg(
+        *(F.sum(f"known_{name}").alias(f"sum_{name}") for name in observed),
+        *(F.count(f"known_{name}").alias(f"n_{name}") for name in observed),
+    )
+    per_measure = [
+        F.struct(
+            F.lit(name).alias("measure"),
+            "day",
+            "hour",
+            value.alias("observed"),
+            (hidden & value.isNotNull()).alias("held_out"),
+            F.col(f"estimate_{name}").alias("estimate"),
+        )
+        for name, value in observed.items()
+    ]
+    return (
+        attach(cells, everyone, ["day", "hour"])
+        .withColumn("day_number", F.unix_date("day"))
+        .repartition("location")
+        .withColumns({f"estimate_{name}": _estimate(name) for name in observed})
+        .select("location", F.inline(F.array(*per_measure)))
     )
-    visible = checkpoint(cells).withColumn("known", F.when(~F.col("held_out"), F.col("observed")))
-    return _estimate(visible).select(*cells.columns, "estimate")
 
 
-def _estimate(cells: DataFrame) -> DataFrame:
-    """Add an ``estimate`` that depends on the ``known`` values alone."""
-    known, others = F.col("known"), F.col("others")
-    everyone = cells.groupBy(*_MOMENT).agg(F.sum(known).alias("sum"), F.count(known).alias("n"))
-    mean_of_others = F.try_divide(
-        F.col("sum") - F.zeroifnull(known), F.col("n") - known.isNotNull().cast("int")
+def _estimate(measure: str) -> Column:
+    """The known value of a cell, or the best guess that other known values allow."""
+    known = F.col(f"known_{measure}")
+    others = F.try_divide(
+        F.col(f"sum_{measure}") - F.zeroifnull(known),
+        F.col(f"n_{measure}") - known.isNotNull().cast("int"),
     )
-    zone = Window.partitionBy("location", "measure")
-    same_hour = Window.partitionBy("location", "measure", "hour").orderBy("day_number")
+    zone = Window.partitionBy("location")
+    same_hour = Window.partitionBy("location", "hour").orderBy("day_number")
     nearby = same_hour.rangeBetween(-_NEARBY_DAYS, _NEARBY_DAYS)
-    from_others = others + F.coalesce("nearby_lead", "usual_lead")
-    return (
-        attach(cells, everyone, _MOMENT)
-        .withColumns({"others": mean_of_others, "day_number": F.unix_date("day")})
-        .withColumn("lead", known - others)
-        .withColumns({"usual_lead": F.avg("lead").over(zone), "usual": F.avg(known).over(zone)})
-        .withColumns({"nearby_lead": F.avg("lead").over(nearby), "nearby": F.avg(known).over(nearby)})
-        .withColumn("estimate", F.coalesce(known, from_others, "nearby", "usual"))
-    )
+
+    def typical(value: Column) -> Column:
+        return F.coalesce(F.avg(value).over(nearby), F.avg(value).over(zone))
+
+    return F.coalesce(known, others + typical(known - others), typical(known))

@@ -25,7 +25,7 @@ from gridload.operators.regression import X, Y, fitted_value
 from gridload.operators.selection import drop_missing
 from gridload.schema import ZONE
 from gridload.settings import SMALL_GROUP_ROWS
-from gridload.sources.scratch import checkpoint
+from gridload.scratch import checkpoint
 
 _FIT_COLUMNS = ("location", "n_pairs", "intercept", "slope", "loss")
 _FIT_SCHEMA = "location string, n_pairs long, intercept double, slope double, loss double"

@@ -17,7 +17,7 @@ from gridload.functions.weather import cooling_degrees, heating_degrees
 from gridload.models.linear import LinearModel
 from gridload.operators.selection import drop_missing
 from gridload.operators.series import by_clock_hour
-from gridload.sources.scratch import checkpoint
+from gridload.scratch import checkpoint
 
 # Hours back to the loads that a forecast may look at: a day, two days and a week.
 _LAGS = (24, 48, 168)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from gridload.functions.tasks import in_task
 from gridload.operators.duration import curve_vectors
 from gridload.operators.joins import attach
-from gridload.sources.scratch import checkpoint
+from gridload.scratch import checkpoint
 
 _MAX_PIVOTS = 16_384
 _CURVES_PER_BLOCK = 1024
@@ -67,8 +67,11 @@ def nearest_curves(curves: DataFrame, count: int) -> DataFrame:
 
 
 def _sample_pivots(curves: DataFrame) -> Broadcast:
-    n_pivots = min(math.isqrt(curves.count()), _MAX_PIVOTS)
-    sample = curves.orderBy(F.xxhash64("location")).select("curve").limit(n_pivots).toArrow()
+    n_curves = curves.count()
+    n_pivots = min(math.isqrt(n_curves), _MAX_PIVOTS)
+    # Thinning first spares the task that takes the limit from merging every partition's share.
+    plenty = curves.sample(min((2 * n_pivots + 100) / max(n_curves, 1), 1.0), seed=0)
+    sample = plenty.orderBy(F.xxhash64("location")).select("curve").limit(n_pivots).toArrow()
     pivots = np.unique(_matrix(sample), axis=0) if n_pivots else None
     return curves.sparkSession.sparkContext.broadcast(pivots)
 

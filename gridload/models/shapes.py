@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridload.functions.clock import HOURS_PER_DAY, hour_date
 from gridload.functions.numbers import steady_mean
 from gridload.operators.series import hourly_loads
-from gridload.sources.scratch import checkpoint
+from gridload.scratch import checkpoint
 
 Centres = Mapping[int, Sequence[float]]
 

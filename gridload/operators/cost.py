@@ -9,7 +9,7 @@ from gridload.operators.joins import attach, attach_single
 from gridload.operators.ranking import value_levels
 from gridload.operators.selection import drop_missing
 from gridload.schema import ZONE
-from gridload.sources.scratch import checkpoint
+from gridload.scratch import checkpoint
 
 
 def total_cost(df: DataFrame, value: str = "total_lmp", by: str = "location") -> DataFrame:

@@ -10,7 +10,7 @@ from gridload.operators.joins import Lookup, attach, salted_join
 from gridload.operators.ranking import percent_points, rank_values
 from gridload.operators.selection import drop_missing, select_locations
 from gridload.schema import ZONE
-from gridload.sources.scratch import checkpoint
+from gridload.scratch import checkpoint
 
 _POSITIONS_PER_SEGMENT = 2048
 

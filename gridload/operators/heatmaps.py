@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridload.functions.clock import month_of
 from gridload.operators.joins import attach
 from gridload.operators.selection import drop_missing, select_locations
-from gridload.sources.scratch import checkpoint
+from gridload.scratch import checkpoint
 
 HEATMAP_MEASURES = ("t_f", "lmp")
 
@@ -31,27 +31,20 @@ def heatmap_cells(
     return drop_missing(df, ["day", "hour"]).groupBy(by, "day", "hour").agg(*summaries)
 
 
-def cells_by_measure(
-    df: DataFrame, measures: Sequence[str] = HEATMAP_MEASURES, by: str = "location"
-) -> DataFrame:
-    """``heatmap_cells`` with one row per measure; a cell without values has a null mean."""
+def hour_day_mean(df: DataFrame, *measures: str, by: str = "location") -> DataFrame:
+    """The filled cells of every zone's matrices in long form, which suits any number of days."""
     entries = [
         F.struct(
             F.lit(name).alias("measure"),
+            "day",
+            "hour",
             F.col(f"n_{name}").alias("n_values"),
             F.col(f"mean_{name}").alias("mean_value"),
         )
         for name in measures
     ]
-    cells = heatmap_cells(df, measures, by).select(by, "day", "hour", F.inline(F.array(*entries)))
-    return cells.select(by, "measure", "day", "hour", "n_values", "mean_value")
-
-
-def hour_day_mean(
-    df: DataFrame, measures: Sequence[str] = HEATMAP_MEASURES, by: str = "location"
-) -> DataFrame:
-    """The filled cells of every zone's matrices in long form, which suits any number of days."""
-    return cells_by_measure(df, measures, by).where(F.col("n_values") > 0)
+    cells = heatmap_cells(df, measures, by).select(by, F.inline(F.array(*entries)))
+    return cells.where(F.col("n_values") > 0)
 
 
 def heatmap(

@@ -61,14 +61,14 @@ def _convert(df: DataFrame, parsed: Mapping[str, Column], strict: bool) -> DataF
 def bind_fields(lines: DataFrame) -> DataFrame:
     """Add the nine reading columns as text, null where missing, and ``well_shaped``."""
     fields = F.col("fields")
-    bound = {
-        name: text.present(F.get(fields, F.col("places")[index] - 1))
-        for index, name in enumerate(READING_COLUMNS)
-    }
+    # One loop over the places, where nine copies of it would generate too much code for the JIT.
+    texts = F.transform("places", lambda place: text.present(F.get(fields, place - 1)))
     return (
         lines.withColumn("fields", text.split_fields(F.col("line")))
-        .withColumns({**bound, "well_shaped": F.array_size(fields).eqNullSafe(F.col("width"))})
-        .drop("fields")
+        .withColumn("well_shaped", F.array_size(fields).eqNullSafe(F.col("width")))
+        .withColumn("texts", texts)
+        .withColumns({name: F.get("texts", index) for index, name in enumerate(READING_COLUMNS)})
+        .drop("fields", "texts")
     )
 
 

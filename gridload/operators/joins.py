@@ -4,21 +4,23 @@ The number of zones grows with the data, so not even a table with one row per zo
 small. It is measured, and broadcast only if it fits; otherwise its busiest keys are salted.
 """
 
-import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridload.settings import BROADCAST_BYTES, SHUFFLE_PARTITIONS, SMALL_GROUP_ROWS
-from gridload.sources.scratch import checkpoint
+from gridload.scratch import checkpoint
 
-GROUP_ROWS, PIECES = "_group_rows", "_pieces"
+PIECES = "_pieces"
 _SALT = "_salt"
 _WORD_BYTES = 8
 # Several pieces per partition even out the collisions of hash partitioning.
 _PIECES_PER_PARTITION = 4
+# Enough to tell the size of any group that matters to within about a tenth.
+_SAMPLES_PER_SMALL_GROUP = 200
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,25 +30,33 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def large_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The groups too large for one task, with their rows and the pieces they should be cut into.
+class LargeGroups(NamedTuple):
+    """Groups too large for one task: their keys with ``PIECES``, and the rows that make a piece."""
 
-    The result has at most a few rows per shuffle partition, so it can always be broadcast. No
-    group that it leaves out is larger than one piece. It is None if no group needs cutting.
+    table: DataFrame
+    piece_rows: float
+
+
+def large_groups(df: DataFrame, keys: Sequence[str]) -> LargeGroups | None:
+    """Find from a sample the groups that should be cut into pieces, or None if there are none.
+
+    There are at most a few per shuffle partition, so their table can always be broadcast. Pieces
+    are sized so that no group outside the table is much larger than one of them.
     """
     spark = df.sparkSession
     small = SMALL_GROUP_ROWS.get(spark)
     wanted = SHUFFLE_PARTITIONS.get(spark) * _PIECES_PER_PARTITION
-    sizes = df.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS))
-    largest = sizes.where(F.col(GROUP_ROWS) > small).orderBy(F.desc(GROUP_ROWS)).limit(wanted)
-    found = largest.toArrow()
-    counts = found[GROUP_ROWS].to_pylist()
-    piece_rows = max(small, math.ceil(sum(counts) / wanted))
+    rate = min(_SAMPLES_PER_SMALL_GROUP / small, 1.0)
+    sizes = df.sample(rate, seed=0).groupBy(*keys).agg((F.count("*") / rate).alias("_rows"))
+    largest = sizes.where(F.col("_rows") > small).orderBy(F.desc("_rows")).limit(wanted).toArrow()
+    counts = largest["_rows"].to_pylist()
+    piece_rows = max(small, sum(counts) / wanted)
     n_large = sum(count > piece_rows for count in counts)
     if not n_large:
         return None
-    groups = spark.createDataFrame(found.slice(0, n_large), largest.schema)
-    return groups.withColumn(PIECES, F.ceil(F.col(GROUP_ROWS) / piece_rows))
+    groups = spark.createDataFrame(largest.slice(0, n_large), sizes.schema)
+    pieces = F.ceil(F.col("_rows") / piece_rows).alias(PIECES)
+    return LargeGroups(F.broadcast(groups.select(*keys, pieces)), piece_rows)
 
 
 def salted_join(
@@ -56,14 +66,13 @@ def salted_join(
     busy = large_groups(rows, keys)
     if busy is None:
         return join_on(rows, table, keys, how)
-    busy = F.broadcast(busy.drop(GROUP_ROWS))
     pieces = F.coalesce(F.col(PIECES), F.lit(1))
     # The partition id spreads even exact copies. Unlike a random salt, this one does not depend on
     # the order of rows, so a task that is run again sends every row where it sent it before.
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), pieces)
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
-    salted = join_on(rows, busy, keys, "left").withColumn(_SALT, salt).drop(PIECES)
-    copies = join_on(table, busy, keys, "left").withColumn(_SALT, every_salt).drop(PIECES)
+    salted = join_on(rows, busy.table, keys, "left").withColumn(_SALT, salt).drop(PIECES)
+    copies = join_on(table, busy.table, keys, "left").withColumn(_SALT, every_salt).drop(PIECES)
     return join_on(salted, copies, [*keys, _SALT], how).drop(_SALT)
 
 

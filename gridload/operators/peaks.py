@@ -9,7 +9,7 @@ from gridload.operators.duration import load_duration_curve
 from gridload.operators.joins import join_on
 from gridload.operators.selection import drop_missing
 from gridload.operators.series import by_clock_hour, hourly_loads
-from gridload.sources.scratch import checkpoint
+from gridload.scratch import checkpoint
 
 # System loads this close, relative to the highest, count as tied: sums differ in their last digits.
 _TIE_TOLERANCE = 1e-9

@@ -15,32 +15,7 @@ from gridload.functions.numbers import ceil_quotient, quotient
 OFFSETS = ("lo_offset", "hi_offset")
 
 _BRANCHING = 8
-
-
-def _block_sizes(n_days: int) -> list[int]:
-    sizes = [1]
-    while sizes[-1] * _BRANCHING <= n_days:
-        sizes.append(sizes[-1] * _BRANCHING)
-    return sizes
-
-
-def blocks_of_day(offset: Column, n_days: int) -> Column:
-    """The ids of the blocks that hold a day, one of each size."""
-    sizes = enumerate(_block_sizes(n_days))
-    return F.array(*(quotient(offset, size) + level * n_days for level, size in sizes))
-
-
-def blocks_of_range(lo: Column, hi: Column, n_days: int) -> Column:
-    """The ids of the blocks that lie within a range while the next larger block does not."""
-    runs = []
-    for level, size in enumerate(_block_sizes(n_days)):
-        start, stop = ceil_quotient(lo, size), quotient(hi + 1, size)
-        inner_start = F.least(ceil_quotient(start, _BRANCHING) * _BRANCHING, stop)
-        inner_stop = F.greatest(quotient(stop, _BRANCHING) * _BRANCHING, inner_start)
-        for first, end in ((start, inner_start), (inner_stop, stop)):
-            ids = F.sequence(first + level * n_days, end - 1 + level * n_days)
-            runs.append(F.when(first < end, ids).otherwise(F.array()))
-    return F.concat(*runs)
+_BLOCK = ("block_days", "block")
 
 
 class RangeSummary:
@@ -53,19 +28,46 @@ class RangeSummary:
     def __init__(
         self, n_days: int, by: Sequence[str], merge: Sequence[Column], detail: Sequence[str] = ()
     ):
-        self._n_days, self._by, self._merge, self._detail = n_days, by, merge, detail
+        self._by, self._merge, self._detail = by, merge, detail
+        self._sizes = [1]
+        while self._sizes[-1] * _BRANCHING <= n_days:
+            self._sizes.append(self._sizes[-1] * _BRANCHING)
 
     def blocks(self, daily: DataFrame) -> DataFrame:
         """Summaries of all blocks, from rows that each summarise the day at their ``offset``."""
-        block = F.explode(blocks_of_day(F.col("offset"), self._n_days))
-        groups = daily.withColumn("block", block).groupBy(*self._by, "block", *self._detail)
-        return groups.agg(*self._merge)
+        return (
+            daily.withColumn("block_days", F.explode(F.lit(self._sizes)))
+            .withColumn("block", quotient(F.col("offset"), F.col("block_days")))
+            .groupBy(*self._by, *_BLOCK, *self._detail)
+            .agg(*self._merge)
+        )
+
+    def cover(self, ranges: DataFrame) -> DataFrame:
+        """A row for each block that lies within a range while the next larger block does not."""
+        lo, hi, size = *map(F.col, OFFSETS), F.col("block_days")
+        start, stop = F.col("start"), F.col("stop")
+        inner_start = F.least(ceil_quotient(start, _BRANCHING) * _BRANCHING, stop)
+        inner_stop = F.greatest(quotient(stop, _BRANCHING) * _BRANCHING, inner_start)
+        margins = F.array(F.array(start, inner_start - 1), F.array(inner_stop, stop - 1))
+        first, last = F.col("margin")[0], F.col("margin")[1]
+        return (
+            ranges.withColumn("block_days", F.explode(F.lit(self._sizes)))
+            .withColumns({"start": ceil_quotient(lo, size), "stop": quotient(hi + 1, size)})
+            .withColumn("margin", F.explode(margins))
+            .where(first <= last)
+            .select(*ranges.columns, size, F.explode(F.sequence(first, last)).alias("block"))
+        )
+
+    def parts(self, ranges: DataFrame, blocks: DataFrame) -> DataFrame:
+        """Each distinct range beside the summaries of the blocks that cover it.
+
+        A calendar has only so many distinct ranges, which bounds the rows that meet in one block.
+        """
+        return self.cover(ranges.distinct()).join(blocks, [*self._by, *_BLOCK])
 
     def answer(self, ranges: DataFrame, blocks: DataFrame) -> DataFrame:
         """The summary of each distinct range that has data, with all the columns of ``ranges``."""
-        block = F.explode(blocks_of_range(*map(F.col, OFFSETS), self._n_days))
-        parts = ranges.distinct().withColumn("block", block).join(blocks, [*self._by, "block"])
-        return parts.groupBy(*ranges.columns, *self._detail).agg(*self._merge)
+        return self.parts(ranges, blocks).groupBy(*ranges.columns, *self._detail).agg(*self._merge)
 
     def over(self, ranges: DataFrame, daily: DataFrame) -> DataFrame:
         """``answer`` straight from the daily rows."""

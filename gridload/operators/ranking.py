@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from gridload.functions.numbers import ceil_quotient
 from gridload.operators.arrays import count_leading, expand
-from gridload.operators.joins import GROUP_ROWS, PIECES, join_on, large_groups
-from gridload.sources.scratch import checkpoint
+from gridload.operators.joins import LargeGroups, join_on, large_groups
+from gridload.scratch import checkpoint
 
 _SLICE = "_slice"
 _SAMPLES_PER_SLICE = 32
@@ -44,12 +44,11 @@ class _SlicedGroups:
         if large is None:
             self.rows = df.withColumn(_SLICE, F.lit(None).cast("int"))
             return
-        self.rows = self._assign_slices(df, self._sample_cuts(df, large))
-        per_slice = (
-            self.rows.where(F.col(_SLICE).isNotNull())
-            .groupBy(*by, _SLICE)
-            .agg(*(F.sum(c).alias(c) for c in sums), *(F.max(c).alias(c) for c in maxima))
-        )
+        self._cuts = self._sample_cuts(df, large)
+        self._most_cuts = self._cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
+        self.rows = self._assign_slices(df, "left")
+        sizes = [*(F.sum(c).alias(c) for c in sums), *(F.max(c).alias(c) for c in maxima)]
+        per_slice = self._assign_slices(df, "inner").groupBy(*by, _SLICE).agg(*sizes)
         self.totals = checkpoint(self._run_window(per_slice, by, _SLICE))
 
     def accumulate(self, rows: DataFrame) -> DataFrame:
@@ -72,23 +71,23 @@ class _SlicedGroups:
         joined = join_on(local, F.broadcast(carried), slice_key, "left")
         return joined.withColumns(merged).drop(_SLICE, "_carry")
 
-    def _sample_cuts(self, df: DataFrame, large: DataFrame) -> DataFrame:
-        rate = _SAMPLES_PER_SLICE * F.col(PIECES) / F.col(GROUP_ROWS)
-        candidates = join_on(df.select(*self._by, self._order), F.broadcast(large), self._by)
+    def _sample_cuts(self, df: DataFrame, large: LargeGroups) -> DataFrame:
+        """Each large group's cuts, checkpointed so that every use of them sees the same sample."""
+        step = min(_SAMPLES_PER_SLICE, int(large.piece_rows))
+        sample = df.select(*self._by, self._order).sample(step / large.piece_rows, seed=1)
         place = F.row_number().over(Window.partitionBy(*self._by).orderBy(self._order))
         return checkpoint(
-            candidates.where(F.rand(seed=0) < rate)
+            join_on(sample, large.table, self._by, "left_semi")
             .withColumn("_place", place)
-            .where(F.col("_place") % _SAMPLES_PER_SLICE == 0)
+            .where(F.col("_place") % step == 0)
             .groupBy(*self._by)
             .agg(F.sort_array(F.collect_set(self._order)).alias("_cuts"))
         )
 
-    def _assign_slices(self, df: DataFrame, cuts: DataFrame) -> DataFrame:
+    def _assign_slices(self, df: DataFrame, how: str) -> DataFrame:
         value = F.col(self._order)
-        most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
-        rows = join_on(df, F.broadcast(cuts), self._by, "left")
-        rows = count_leading(rows, "_cuts", lambda cut: cut < value, most_cuts, "_below")
+        rows = join_on(df, F.broadcast(self._cuts), self._by, how)
+        rows = count_leading(rows, "_cuts", lambda cut: cut < value, self._most_cuts, "_below")
         on_cut = F.get("_cuts", F.col("_below")).eqNullSafe(value).cast("int")
         number = F.when(F.col("_cuts").isNotNull(), 2 * F.col("_below") + on_cut)
         return rows.withColumn(_SLICE, number).drop("_cuts", "_below")

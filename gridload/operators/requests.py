@@ -6,7 +6,7 @@ summaries, and the answers are handed back to the requests, many of which ask th
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridload.days import DayRange
@@ -21,7 +21,7 @@ from gridload.operators.ranges import OFFSETS, RangeSummary
 from gridload.operators.regression import pair_moments
 from gridload.operators.selection import drop_missing, filter_day_range
 from gridload.schema import ZONE
-from gridload.sources.scratch import checkpoint
+from gridload.scratch import checkpoint
 
 _SIDES = ("left_location", "right_location")
 _ZONE_RANGE = ("location", *OFFSETS)
@@ -169,53 +169,41 @@ def request_peak_shares(requests: DataFrame, readings: DataFrame, calendar: DayR
     """The share of each zone's loads in each request that reach 50, 75 and 90% of its peak there.
 
     The thresholds depend on the range, but a range's peak is always one of the zone's daily peaks.
-    So the loads of each day are counted against the few peaks that are asked of that day, and a
-    range adds up the counts of its own peak.
+    So every load is tallied once, under the highest requested peak that it reaches, and a range adds
+    up the tallies of its days under its own peak and all higher ones.
     """
     questions = _questions(requests, calendar)
-    ranges = checkpoint(
-        _load_summary(calendar).answer(questions.select(*_ZONE_RANGE), load_blocks(readings, calendar))
-    )
+    asked = questions.select(*_ZONE_RANGE)
+    ranges = checkpoint(_load_summary(calendar).answer(asked, load_blocks(readings, calendar)))
     positive = ranges.where(F.col("peak") > 0)
-    counts = [f"n_{percent}" for percent in _PEAK_PERCENTS]
-    merge = [F.sum(name).alias(name) for name in counts]
-    counted = RangeSummary(len(calendar), ["location", "peak"], merge).over(
-        positive, _daily_counts_near_peaks(positive, readings, calendar)
+    merge = [F.sum(f"n_{percent}").alias(f"n_{percent}") for percent in _PEAK_PERCENTS]
+    summary = RangeSummary(len(calendar), ZONE, merge, detail=["reached"])
+    counted = (
+        summary.parts(positive, summary.blocks(_daily_tallies(positive, readings, calendar)))
+        .where(F.col("reached") >= F.col("peak"))
+        .groupBy(*positive.columns)
+        .agg(*merge)
     )
-    answers = counted.unionByName(ranges.where(F.col("peak") <= 0), allowMissingColumns=True)
     shares = [(F.col(f"n_{p}") / F.col("n_loads")).alias(f"share_{p}") for p in _PEAK_PERCENTS]
+    answers = counted.unionByName(ranges.where(F.col("peak") <= 0), allowMissingColumns=True)
     answered = attach(questions, answers, _ZONE_RANGE)
     return answered.select("request_id", "location", "n_loads", "peak", *shares)
 
 
-def _daily_counts_near_peaks(ranges: DataFrame, readings: DataFrame, calendar: DayRange) -> DataFrame:
-    """Per zone, day and peak asked of that day: the loads that reach each percent of the peak.
-
-    A load is counted only at the highest peak that it reaches, found by binary search. A running
-    sum then passes the counts on to the lower peaks, so loads are never paired with every peak.
-    """
-    zone_day = ["location", "offset"]
-    asked = (
-        ranges.groupBy("location", "peak")
-        .agg(F.sequence(F.min("lo_offset"), F.max("hi_offset")).alias("offsets"))
-        .select("location", F.explode("offsets").alias("offset"), "peak")
+def _daily_tallies(ranges: DataFrame, readings: DataFrame, calendar: DayRange) -> DataFrame:
+    """Per zone, day and peak: the loads that reach each percent of that peak but of no higher."""
+    peaks = ranges.groupBy("location").agg(F.sort_array(F.collect_set("peak")).alias("peaks"))
+    loads = _with_offsets(drop_missing(readings, ["energy"]), calendar)
+    trials = attach(loads.select("location", "offset", "energy"), peaks, ZONE).withColumn(
+        "percent", F.explode(F.lit(list(_PEAK_PERCENTS)))
     )
-    ladders = asked.groupBy(*zone_day).agg(F.sort_array(F.collect_list("peak")).alias("peaks"))
-    loads = _with_offsets(drop_missing(readings, ["energy"]), calendar).select(*zone_day, "energy")
-    trials = attach(loads, ladders, zone_day).withColumn("percent", F.explode(F.lit(list(_PEAK_PERCENTS))))
 
     def reaches(peak: Column) -> Column:
         return F.col("energy") / peak >= F.col("percent") / 100
 
-    highest = (
+    return (
         count_leading(trials, "peaks", reaches, len(calendar), "n_reached")
         .where(F.col("n_reached") > 0)
-        .select(*zone_day, F.get("peaks", F.col("n_reached") - 1).alias("peak"), "percent")
-    )
-    from_above = Window.partitionBy(*zone_day).orderBy(F.desc("peak"))
-    return (
-        highest.unionByName(asked, allowMissingColumns=True)
-        .groupBy(*zone_day, "peak")
+        .groupBy("location", "offset", F.get("peaks", F.col("n_reached") - 1).alias("reached"))
         .agg(*(F.count_if(F.col("percent") == p).alias(f"n_{p}") for p in _PEAK_PERCENTS))
-        .withColumns({f"n_{p}": F.sum(f"n_{p}").over(from_above) for p in _PEAK_PERCENTS})
     )

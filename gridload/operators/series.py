@@ -17,7 +17,7 @@ from gridload.operators.arrays import expand
 from gridload.operators.joins import attach
 from gridload.operators.selection import drop_missing
 from gridload.schema import READING_KEY
-from gridload.sources.scratch import checkpoint
+from gridload.scratch import checkpoint
 
 _HOURS_PER_STRETCH = 4096
 

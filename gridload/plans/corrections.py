@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridload.operators import corrections
 from gridload.operators.quality import keyless_rows
 from gridload.schema import FEED, READING_COLUMNS, READING_KEY
-from gridload.sources.scratch import checkpoint, output_folder
+from gridload.scratch import checkpoint, output_folder
 from gridload.sources.store import Table
 from gridload.sources.tables import load_feed, load_readings
 

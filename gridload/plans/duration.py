@@ -7,7 +7,7 @@ from gridload.models import neighbours
 from gridload.operators import duration, peaks
 from gridload.operators.selection import select_locations
 from gridload.schema import DEFAULT_PAIR, zone_columns
-from gridload.sources.scratch import checkpoint
+from gridload.scratch import checkpoint
 from gridload.sources.tables import load_readings, load_requests
 
 

@@ -8,7 +8,7 @@ from gridload.days import CALENDAR, DayRange
 from gridload.models import completion
 from gridload.operators import heatmaps
 from gridload.schema import MAIN_ZONE
-from gridload.sources.scratch import output_folder
+from gridload.scratch import output_folder
 from gridload.sources.store import PartitionedTable, publish
 from gridload.sources.tables import load_readings
 
@@ -41,7 +41,7 @@ def price_heatmap(
 
 def hour_day_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of all zones' temperature and price matrices, in long form."""
-    return heatmaps.hour_day_mean(load_readings(spark, data_dir))
+    return heatmaps.hour_day_mean(load_readings(spark, data_dir), *heatmaps.HEATMAP_MEASURES)
 
 
 def monthly_price_sheets(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridload.operators import ingest
 from gridload.sources.exports import Exports
-from gridload.sources.scratch import cached, output_folder
+from gridload.scratch import cached, output_folder
 from gridload.sources.store import publish
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridload.models import forecast, shapes, spike_risk, unusual_days
 from gridload.models.linear import LinearModel
-from gridload.sources.scratch import output_folder
+from gridload.scratch import output_folder
 from gridload.sources.store import Table, publish
 from gridload.sources.tables import load_readings
 

@@ -6,7 +6,7 @@ from gridload.days import CALENDAR, DayRange
 from gridload.operators import prepare, quality
 from gridload.operators.selection import filter_day_range
 from gridload.schema import LABELS, MEASURES
-from gridload.sources.scratch import output_folder
+from gridload.scratch import output_folder
 from gridload.sources.store import publish
 from gridload.sources.tables import load_readings
 

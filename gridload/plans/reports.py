@@ -10,7 +10,7 @@ from gridload.days import CALENDAR, DayRange
 from gridload.operators.report import CHARTED, Report
 from gridload.plans.ingest import ingest_readings_csv
 from gridload.schema import DEFAULT_PAIR, MAIN_ZONE
-from gridload.sources.scratch import output_folder
+from gridload.scratch import output_folder
 from gridload.sources.store import Table
 from gridload.sources.tables import load_readings
 from gridload.sources.versions import VersionedFolder

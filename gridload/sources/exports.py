@@ -22,6 +22,7 @@ from gridload.sources.versions import Folder
 
 ARCHIVE_NAME = "reading_files.parquet"
 
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _LINES_PER_BLOCK = 1000
 _TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": "*.{csv,CSV,csv.gz,csv.bz2}"}
 
@@ -72,14 +73,16 @@ class Exports:
 
 def archive_lines(archive: DataFrame) -> DataFrame:
     """The lines of archived exports, dealt out in blocks so that no task parses a large file."""
-    content = F.regexp_replace("content", "\\A\ufeff|\r\\z", "")
-    files = archive.select("file_name", F.array_remove(F.split(content, "\r?\n"), "").alias("lines"))
-    lines = _with_layout(files, F.get("lines", 0)).select(
-        "file_name", "width", "places", F.posexplode_outer("lines").alias("number", "line")
-    )
+    content = F.replace(F.concat("content", F.lit("\n")), F.lit("\r\n"), F.lit("\n"))
+    content = F.substr(content, F.col("content").startswith(_BYTE_ORDER_MARK).cast("int") + 1)
+    files = archive.select("file_name", F.array_remove(F.split(content, "\n"), "").alias("lines"))
     block = F.floor(F.col("number") / _LINES_PER_BLOCK)
-    return lines.repartition(SHUFFLE_PARTITIONS.get(archive.sparkSession), "file_name", block).select(
-        "file_name", F.when(F.col("number") > 0, F.col("line")).alias("line"), "width", "places"
+    return (
+        _with_layout(files, F.get("lines", 0))
+        .select("file_name", "width", "places", F.posexplode_outer("lines").alias("number", "line"))
+        .repartition(SHUFFLE_PARTITIONS.get(archive.sparkSession), "file_name", block)
+        .withColumn("line", F.when(F.col("number") > 0, F.col("line")))
+        .select("file_name", "line", "width", "places")
     )
 
 

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridload.operators.joins import Lookup, join_on
+from gridload.operators.joins import Lookup, attach, join_on
 from gridload.settings import COMPACT_AFTER
-from gridload.sources.scratch import output_folder
+from gridload.scratch import output_folder
 from gridload.sources.versions import Folder, Version, VersionedFolder
 
 # Kinds of version. A compaction shares its number with the changes it absorbs, and sorts after them.
@@ -138,7 +138,7 @@ class Table:
             .select(*self._key, "newest.*")
             .where(~F.col(_DELETED))
         )
-        untouched = join_on(stored, changes.select(self._key), self._key, "left_anti")
+        untouched = attach(stored, changes.select(self._key), self._key, "left_anti")
         return untouched.unionByName(newest.drop(_VERSION, _DELETED), allowMissingColumns=True)
 
 

@@ -16,7 +16,7 @@ from gridload.operators.ranking import running_max
 from gridload.operators.regression import X, Y, fitted_value, pair_moments
 from gridload.operators.selection import drop_missing
 from gridload.schema import ZONE
-from gridload.sources.scratch import cached
+from gridload.scratch import cached
 from gridload.sources.tables import load_readings, stream_feed
 from gridload.streaming.runner import StreamJob
 

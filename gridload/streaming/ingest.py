@@ -9,7 +9,7 @@ from gridload.operators.corrections import latest_per
 from gridload.operators.quality import has_key, keyless_rows
 from gridload.schema import FEED, READING_COLUMNS, READING_KEY, READINGS
 from gridload.sources.exports import Exports
-from gridload.sources.scratch import cached
+from gridload.scratch import cached
 from gridload.sources.tables import stream_feed
 from gridload.streaming.runner import StreamJob
 

@@ -1,11 +1,14 @@
 """What all streaming jobs share: their folder, and running batches into tables exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gridload.sources.scratch import checkpoint, output_folder
+from gridload.functions.tasks import in_task
+from gridload.scratch import checkpoint, output_folder
 from gridload.sources.store import Table
 
 
@@ -47,5 +50,15 @@ class StreamJob:
 
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Each message once, however often and however late it is delivered again."""
-    return messages.dropDuplicates(["message_id"])
+    """Each message once, however often and however late it is delivered again.
+
+    A stream's ``dropDuplicates`` shuffles every copy to one task. So that a storm of redeliveries
+    cannot swamp it, copies that are read together are dropped first, where they are.
+    """
+    thinned = messages.mapInArrow(in_task(_drop_nearby_copies), messages.schema)
+    return thinned.dropDuplicates(["message_id"])
+
+
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(batch["message_id"], return_index=True)[1])

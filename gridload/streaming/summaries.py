@@ -12,6 +12,8 @@ from gridload.schema import ZONE
 from gridload.sources.tables import stream_feed
 from gridload.streaming.runner import StreamJob, first_deliveries
 
+_CELL = ("location", "day", "hour")
+_CURVE_STEP, _CURVE_RANK_ERROR = 5, 0.002
 _TOTALS_SCHEMA = (
     "location string, day date, n_on_time long, n_late long, total_cost double, peak double"
 )
@@ -22,9 +24,9 @@ def stream_heatmap_cells(
 ) -> DataFrame:
     """Keep ``heatmap_cells``: the mean temperature and price per zone, day and hour of the feed."""
     job = StreamJob(spark, "heatmap_cells", out_dir, every)
-    measured = stream_feed(spark, data_dir).where(F.coalesce(*HEATMAP_MEASURES).isNotNull())
-    cells = heatmap_cells(first_deliveries(measured))
-    table = job.table("heatmap_cells", ["location", "day", "hour"], cells.schema)
+    feed = stream_feed(spark, data_dir).select("message_id", *_CELL, *HEATMAP_MEASURES)
+    cells = heatmap_cells(first_deliveries(feed.where(F.coalesce(*HEATMAP_MEASURES).isNotNull())))
+    table = job.table("heatmap_cells", _CELL, cells.schema)
     job.follow(cells, table.upsert)
     return table.read()
 
@@ -33,9 +35,10 @@ def stream_duration_curve(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
     """Keep ``duration_curves``: each zone's approximate curve, from a sketch of bounded size."""
-    job, step = StreamJob(spark, "duration_curve", out_dir, every), 5
-    curves = sketch_curves(first_deliveries(stream_feed(spark, data_dir)), step, rank_error=0.002)
-    points = curve_rows(curves, step).select("location", "percent", "n_loads", "energy")
+    job = StreamJob(spark, "duration_curve", out_dir, every)
+    loads = stream_feed(spark, data_dir).select("message_id", "location", "energy")
+    curves = sketch_curves(first_deliveries(loads), _CURVE_STEP, _CURVE_RANK_ERROR)
+    points = curve_rows(curves, _CURVE_STEP).select("location", "percent", "n_loads", "energy")
     table = job.table("duration_curves", [*ZONE, "percent"], points.schema)
     job.follow(points, table.upsert)
     return table.read()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridload.operators.arrays import count_leading, expand
 from gridload.operators.joins import PIECES, attach, large_groups
-from gridload.operators.ranges import RangeSummary, blocks_of_range
+from gridload.operators.ranges import RangeSummary
 from gridload.operators.ranking import percent_points, rank_values, running_max, value_levels
 from tests.support import assert_same_rows, rows_of
 
@@ -55,7 +55,7 @@ def test_no_task_joins_a_whole_zone_or_all_copies(at_scale, skewed):
 
 
 def test_only_groups_that_need_it_are_cut(at_scale, skewed):
-    assert rows_of(large_groups(skewed, ["zone"]), "zone", PIECES) == [(None, 32)]
+    assert rows_of(large_groups(skewed, ["zone"]).table, "zone", PIECES) == [(None, 32)]
     assert large_groups(skewed.where("zone IS NOT NULL"), ["zone"]) is None
 
 
@@ -88,10 +88,11 @@ def test_blocks_cover_every_range_exactly(spark, n_days):
         "hi_offset", F.explode(F.sequence(lo, F.lit(n_days - 1)))
     )
     merge = [F.sum("sum").alias("sum"), F.sum("n").alias("n")]
-    answers = RangeSummary(n_days, [], merge).over(ranges, days.withColumn("n", F.lit(1)))
+    summary = RangeSummary(n_days, [], merge)
+    answers = summary.over(ranges, days.withColumn("n", F.lit(1)))
     right = (F.col("n") == hi - lo + 1) & (2 * F.col("sum") == (lo + hi) * F.col("n"))
     assert answers.where(right).count() == n_days * (n_days + 1) // 2
-    assert ranges.agg(F.max(F.size(blocks_of_range(lo, hi, n_days)))).first()[0] <= 33
+    assert summary.cover(ranges).groupBy(lo, hi).count().agg(F.max("count")).first()[0] <= 33
 
 
 @pytest.mark.parametrize("spread", [False, True])

@@ -5,7 +5,7 @@ from unittest import mock
 
 import pytest
 
-from gridload.sources.scratch import checkpoint, output_folder, shared_folder
+from gridload.scratch import checkpoint, output_folder, shared_folder
 from gridload.sources.store import Table
 from tests.support import configured, rows_of, stopping
 
