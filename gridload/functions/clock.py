@@ -4,6 +4,7 @@
 daylight saving skips. Counting hours from a date and an hour field does not.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import Column
@@ -19,14 +20,14 @@ def hour_number(moment: Column) -> Column:
     return F.unix_date(moment.cast("date")).cast("long") * HOURS_PER_DAY + F.hour(moment)
 
 
-def first_hour_number(day: date) -> int:
-    """The number of the clock hour with which a day begins."""
-    return (day - _EPOCH).days * HOURS_PER_DAY
+def midnight(day: date) -> Column:
+    """The timestamp at which a day begins."""
+    return F.lit(day).cast("timestamp_ntz")
 
 
 def hour_start(number: Column) -> Column:
     """The timestamp at which a numbered clock hour begins."""
-    return F.lit(_EPOCH).cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR") * number
+    return midnight(_EPOCH) + F.expr("INTERVAL 1 HOUR") * number
 
 
 def hour_of_day(number: Column) -> Column:
@@ -34,6 +35,12 @@ def hour_of_day(number: Column) -> Column:
     return F.pmod(number, F.lit(HOURS_PER_DAY)).cast("int")
 
 
+def daily_wave(number: Column) -> dict[str, Column]:
+    """The time of day of a numbered clock hour as a point on a circle, for use in linear models."""
+    angle = hour_of_day(number) * (2 * math.pi / HOURS_PER_DAY)
+    return {"hour_sine": F.sin(angle), "hour_cosine": F.cos(angle)}
+
+
 def hour_date(number: Column) -> Column:
     """The date on which a numbered clock hour falls."""
     return F.date_from_unix_date(F.floor(number / HOURS_PER_DAY).cast("int"))

@@ -93,4 +93,5 @@ class Moments:
 
     def line(self) -> list[Column]:
         """The columns of a model table: ``n_pairs``, ``intercept`` and ``slope``."""
-        return [self.n.alias("n_pairs"), self.intercept.alias("intercept"), self.slope.alias("slope")]
+        columns = {"n_pairs": self.n, "intercept": self.intercept, "slope": self.slope}
+        return [column.alias(name) for name, column in columns.items()]

@@ -13,6 +13,16 @@ def in_task(function: Callable, *arguments: object, uses: Sequence[ModuleType] =
     Its module, and those it ``uses``, are sent to the executors as code, so that they need not have
     this package installed.
     """
-    for module in (sys.modules[__name__], sys.modules[function.__module__], *uses):
-        cloudpickle.register_pickle_by_value(module)
+    _send_as_code(sys.modules[function.__module__], *uses)
     return lambda rows: function(*arguments, rows)
+
+
+def in_paired_task(function: Callable, *arguments: object) -> Callable:
+    """``in_task`` for a cogroup, which calls ``function(*arguments, left, right)``."""
+    _send_as_code(sys.modules[function.__module__])
+    return lambda left, right: function(*arguments, left, right)
+
+
+def _send_as_code(*modules: ModuleType) -> None:
+    for module in (sys.modules[__name__], *modules):
+        cloudpickle.register_pickle_by_value(module)

@@ -62,29 +62,27 @@ def _solve(candidates: DataFrame) -> DataFrame:
     b, base = F.col("balance_point"), F.col("base")
     below, at, above = Moments("below"), Moments("at"), Moments("above")
 
-    def wish_of(side: Moments) -> Column:
+    def wish(wanted: Column, firmness: Column, error: Column) -> Column:
+        return F.struct(wanted.alias("base"), firmness.alias("firmness"), error.alias("error"))
+
+    def wish_of_line(side: Moments) -> Column:
         lever = b - side.x_mean
-        return F.struct(
-            (side.y_mean + side.slope * lever).alias("base"),
-            F.try_divide(side.n * side.sxx, side.sxx + side.n * lever * lever).alias("firmness"),
-            side.least_squared_error.alias("error"),
-        )
+        firmness = F.try_divide(side.n * side.sxx, side.sxx + side.n * lever * lever)
+        return wish(side.y_mean + side.slope * lever, firmness, side.least_squared_error)
 
     def slope_through_base(side: Moments) -> Column:
         lever = side.x_mean - b
         rise = side.sxy + side.n * lever * (side.y_mean - base)
         return F.try_divide(rise, side.sxx + side.n * lever * lever)
 
-    fields_at = {"base": at.y_mean, "firmness": at.n, "error": at.syy}
     wishes = {
-        "wish_below": wish_of(below),
-        "wish_at": F.struct(*(F.zeroifnull(value).alias(name) for name, value in fields_at.items())),
-        "wish_above": wish_of(above),
+        "wish_below": wish_of_line(below),
+        "wish_at": wish(*map(F.zeroifnull, (at.y_mean, at.n, at.syy))),
+        "wish_above": wish_of_line(above),
     }
     parts = [F.col(name) for name in wishes]
-    best_base = F.try_divide(
-        sum(part["firmness"] * part["base"] for part in parts), sum(part["firmness"] for part in parts)
-    )
+    weighted_wishes = sum(part["firmness"] * part["base"] for part in parts)
+    best_base = F.try_divide(weighted_wishes, sum(part["firmness"] for part in parts))
     error = sum(part["error"] + part["firmness"] * (base - part["base"]) ** 2 for part in parts)
     n_pairs = below.n + F.zeroifnull(at.n) + above.n
     return (

@@ -2,8 +2,8 @@
 
 A zone of ordinary size is solved in one task. A larger one never is: its pairs are aggregated to a
 bounded grid around its current line, and the task solves for the cells' centroids. As the loss is
-convex, no line does better on the pairs than the best one does on the centroids. So each pass either
-proves the current line good enough or moves on to the centroids' line; two or three are usual.
+convex, no line does better on the pairs than the best one does on the centroids. So each pass
+either proves the current line good enough or moves on to the centroids' line; two or three do.
 (Park and Klabjan, "An aggregate and iterative disaggregate algorithm", 2016.)
 """
 
@@ -24,11 +24,12 @@ from gridload.operators.joins import Lookup, attach
 from gridload.operators.regression import X, Y, fitted_value
 from gridload.operators.selection import drop_missing
 from gridload.schema import ZONE
-from gridload.settings import SMALL_GROUP_ROWS
 from gridload.scratch import checkpoint
+from gridload.settings import SMALL_GROUP_ROWS
 
 _FIT_COLUMNS = ("location", "n_pairs", "intercept", "slope", "loss")
 _FIT_SCHEMA = "location string, n_pairs long, intercept double, slope double, loss double"
+_GRID_COLUMNS = ("location", "intercept", "slope", "x_centre", "x_unit")
 _PASS_SCHEMA = f"{_FIT_SCHEMA}, x_centre double, x_unit double, proven boolean"
 
 # Cells widen with their distance from the centre, up to this many units of asinh to either side.
@@ -54,7 +55,7 @@ def high_load_fit(readings: DataFrame, quantile: float = 0.95) -> DataFrame:
 
 
 def fit_convex_lines(readings: DataFrame, loss: Loss) -> DataFrame:
-    """Each named zone's ``intercept`` and ``slope``, proven near the best, and their mean ``loss``."""
+    """Each named zone's line, proven to be near the best, with its mean ``loss``."""
     pairs = drop_missing(readings, ["location", X, Y]).select("location", X, Y)
     sizes = pairs.groupBy("location").count()
     limit = SMALL_GROUP_ROWS.get(readings.sparkSession)
@@ -112,13 +113,11 @@ def _grid_cells(pairs: DataFrame, loss: Loss, fineness: int) -> DataFrame:
         pair_loss = pull * (residual - pull / 2)
     else:
         pair_loss = F.greatest(loss.pull_up * residual, -loss.pull_down * residual)
+    across = cell((F.col(X) - F.col("x_centre")) / F.col("x_unit"), _X_CELLS_PER_UNIT)
+    up = cell(residual / (F.col("loss") + loss.absolute_gap), _RESIDUAL_CELLS_PER_UNIT)
     return (
         pairs.withColumn("residual", F.col(Y) - fitted_value())
-        .groupBy(
-            *("location", "intercept", "slope", "x_centre", "x_unit"),
-            cell((F.col(X) - F.col("x_centre")) / F.col("x_unit"), _X_CELLS_PER_UNIT).alias("across"),
-            cell(residual / (F.col("loss") + loss.absolute_gap), _RESIDUAL_CELLS_PER_UNIT).alias("up"),
-        )
+        .groupBy(*_GRID_COLUMNS, across.alias("across"), up.alias("up"))
         .agg(
             F.count("*").alias("n"),
             steady_mean(X).alias(X),
@@ -139,7 +138,7 @@ def _fit_zone(loss: Loss, pairs: pa.Table) -> pa.Table:
 
 
 def _improve_zone(loss: Loss, cells: pa.Table) -> pa.Table:
-    zone = cells.select(["location", "intercept", "slope", "x_centre", "x_unit"])[:1].to_pylist()[0]
+    zone = cells.select(_GRID_COLUMNS).slice(0, 1).to_pylist()[0]
     zone["n_pairs"] = int(cells["n"].to_numpy().sum())
     zone["loss"] = cells["summed_loss"].to_numpy().sum() / zone["n_pairs"]
     best = _solve(cells, loss)

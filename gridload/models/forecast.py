@@ -2,84 +2,143 @@
 
 The forecast starts from the load 24 hours earlier and corrects it for what has changed since that
 and other earlier days: the weather, and whether it is a weekend. Corrections are relative to the
-zone's recent load, so one model serves zones of any size, including those it was not trained on.
+zone's recent load, so zones of any size can learn from each other. Each zone has its own weights,
+drawn towards those of all zones together, which also serve zones that were never trained on.
 """
 
-from datetime import date
+from collections.abc import Iterator
+from datetime import date, timedelta
 
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridload.functions.clock import first_hour_number, hour_date, hour_start, is_weekend
+from gridload.functions.clock import daily_wave, hour_date, hour_start, is_weekend, midnight
 from gridload.functions.numbers import clamp, finite
+from gridload.functions.tasks import in_task
 from gridload.functions.weather import cooling_degrees, heating_degrees
-from gridload.models.linear import LinearModel
+from gridload.operators.joins import attach, attach_single
 from gridload.operators.selection import drop_missing
 from gridload.operators.series import by_clock_hour
+from gridload.schema import ZONE
 from gridload.scratch import checkpoint
 
-# Hours back to the loads that a forecast may look at: a day, two days and a week.
-_LAGS = (24, 48, 168)
+# Hours back to the loads that a forecast may look at.
+_DAY, _TWO_DAYS, _WEEK = _LAGS = (24, 48, 168)
 _KEPT_COLUMNS = ("location", "clock_hour", "actual", "baseline", "scale")
+# The shared weights count for as much as this many of a zone's own hours.
+_SHARED_WORTH_HOURS = 200
 _RIDGE = 0.001
 
 
-def _features() -> dict[str, Column]:
-    def weekend(hours_back: int) -> Column:
-        return is_weekend(hour_date(F.col("clock_hour") - hours_back)).cast("double")
-
-    features = {}
-    for lag in _LAGS:
-        now, then, load = F.col("t_f"), F.col(f"t_f_{lag}"), F.col(f"load_{lag}")
-        changes = {
-            "heating": heating_degrees(now) - heating_degrees(then),
-            "cooling": cooling_degrees(now) - cooling_degrees(then),
-        }
-        if lag % 168:
-            changes["weekend"] = weekend(0) - weekend(lag)
-        if lag != _LAGS[0]:
-            changes["load"] = F.try_divide(load - F.col("baseline"), F.col("scale"))
-        for name, change in changes.items():
-            features[f"{name}_change_{lag}"] = F.zeroifnull(F.when(load.isNotNull(), change))
-    return features
-
-
-def forecast_examples(readings: DataFrame) -> DataFrame:
-    """Every zone's hours that have a load and one a day earlier, with the forecast's features."""
-    hours = by_clock_hour(readings, F.avg("energy").alias("actual"), F.avg("t_f").alias("t_f"))
-    in_time = Window.partitionBy("location").orderBy("clock_hour")
-    earlier = {}
-    for lag in _LAGS:
-        earlier[f"load_{lag}"] = F.max("actual").over(in_time.rangeBetween(-lag, -lag))
-        earlier[f"t_f_{lag}"] = F.max("t_f").over(in_time.rangeBetween(-lag, -lag))
-    scale = F.greatest(*(F.abs(f"load_{lag}") for lag in _LAGS))
-    return (
-        checkpoint(drop_missing(hours.withColumns(earlier), ["actual", f"load_{_LAGS[0]}"]))
-        .withColumns({"baseline": F.col(f"load_{_LAGS[0]}"), "scale": scale})
-        .select(*_KEPT_COLUMNS, *(value.alias(name) for name, value in _features().items()))
-    )
+def train_forecast(readings: DataFrame, before: date) -> DataFrame:
+    """The model learnt from the hours before a day: each ``location`` with its ``weights``.
 
-
-def train_forecast(examples: DataFrame, before: date) -> LinearModel:
-    """Learn the correction from the hours before a day."""
-    change = (F.col("actual") - F.col("baseline")) / F.col("scale")
+    The row with a null location holds the shared weights.
+    """
+    examples = _examples(readings.where(F.col("datetime_hourly") < midnight(before)))
+    names = examples.columns[len(_KEPT_COLUMNS) :]
     # A load more than doubles only by a glitch, which should not weigh in with its full size.
-    training = examples.where(
-        (F.col("clock_hour") < first_hour_number(before)) & (F.col("scale") > 0)
-    ).withColumn("label", clamp(change, -1.0, 1.0))
-    features = [name for name in examples.columns if name not in _KEPT_COLUMNS]
-    estimator = LinearRegression(solver="normal", regParam=_RIDGE, fitIntercept=False)
-    return LinearModel.train(estimator, training, features, fallback=lambda n, label_sum: 0.0)
+    change = clamp((F.col("actual") - F.col("baseline")) / F.col("scale"), -1.0, 1.0)
+    zones = checkpoint(
+        examples.where(F.col("scale") > 0)
+        .select("location", *names, change.alias("change"))
+        .groupBy("location")
+        .applyInArrow(in_task(_normal_equations), "location string, n long, sums array<double>")
+    )
+    spread, shared = _shared_fit(zones, len(names))
+    fit_zones = in_task(_zone_fits, spread, shared)
+    own = zones.mapInArrow(fit_zones, "location string, fit array<double>")
+    default = readings.sparkSession.range(1, numPartitions=1).select(
+        F.lit(None).cast("string"), F.lit(shared.tolist())
+    )
+    weights = F.struct(*(F.col("fit")[index].alias(name) for index, name in enumerate(names)))
+    return own.union(default).select("location", weights.alias("weights"))
 
 
-def predict_loads(examples: DataFrame, model: LinearModel, since: date) -> DataFrame:
+def predict_loads(readings: DataFrame, model: DataFrame, since: date) -> DataFrame:
     """The ``actual``, ``baseline`` and ``predicted`` load of the hours from a day on."""
-    corrected = finite(F.col("baseline") + F.col("scale") * model.score())
-    return examples.where(F.col("clock_hour") >= first_hour_number(since)).select(
+    recent = F.col("datetime_hourly") >= midnight(since - timedelta(hours=_WEEK))
+    examples = _examples(readings.where(recent))
+    shared = model.where(F.isnull("location")).select(F.col("weights").alias("shared"))
+    weighted = attach_single(attach(examples, drop_missing(model, ZONE), ZONE, "left"), shared)
+    correction = sum(
+        F.col(name) * F.coalesce("weights", "shared")[name]
+        for name in examples.columns[len(_KEPT_COLUMNS) :]
+    )
+    corrected = finite(F.col("baseline") + F.col("scale") * correction)
+    return weighted.select(
         "location",
         hour_start(F.col("clock_hour")).alias("hour_start"),
         "actual",
         "baseline",
         F.coalesce(corrected, "baseline").alias("predicted"),
+    ).where(F.col("hour_start") >= midnight(since))
+
+
+def _examples(readings: DataFrame) -> DataFrame:
+    """Every zone's hours that have a load and one a day earlier, followed by their features."""
+    hours = by_clock_hour(
+        readings,
+        F.avg("energy").alias("actual"),
+        heating_degrees(F.avg("t_f")).alias("heating"),
+        cooling_degrees(F.avg("t_f")).alias("cooling"),
     )
+    in_time = Window.partitionBy("location").orderBy("clock_hour")
+    then = F.first(F.struct("actual", "heating", "cooling", "weekend"))
+    earlier = {f"back_{lag}": then.over(in_time.rangeBetween(-lag, -lag)) for lag in _LAGS}
+    scale = F.greatest(*(F.abs(f"{name}.actual") for name in earlier))
+    return (
+        drop_missing(hours, ["actual"])
+        .withColumn("weekend", is_weekend(hour_date(F.col("clock_hour"))).cast("double"))
+        .withColumns(earlier)
+        .withColumns({"baseline": F.col(f"back_{_DAY}.actual"), "scale": scale})
+        .transform(drop_missing, ["baseline"])
+        .select(*_KEPT_COLUMNS, *_features())
+    )
+
+
+def _features() -> list[Column]:
+    def change(name: str, lag: int) -> Column:
+        return F.col(name) - F.col(f"back_{lag}.{name}")
+
+    # A week ago it was the same day of the week.
+    compared = {"heating": _LAGS, "cooling": _LAGS, "weekend": (_DAY, _TWO_DAYS)}
+    features = {f"{name}_{lag}": change(name, lag) for name in compared for lag in compared[name]}
+    # A weekend changes the shape of the day as well as its level.
+    for name, wave in daily_wave(F.col("clock_hour")).items():
+        features[f"weekend_{name}"] = change("weekend", _DAY) * wave
+    for lag in (_TWO_DAYS, _WEEK):
+        lead = F.col(f"back_{lag}.actual") - F.col("baseline")
+        features[f"load_{lag}"] = finite(F.try_divide(lead, F.col("scale")))
+    return [F.zeroifnull(value).alias(name) for name, value in features.items()]
+
+
+def _normal_equations(examples: pa.Table) -> pa.Table:
+    """One zone's sums of products of each feature with all features and the label."""
+    values = np.column_stack(examples.columns[1:])
+    sums = (values[:, :-1].T @ values).ravel()
+    return pa.table({"location": examples["location"][:1], "n": [len(values)], "sums": [sums]})
+
+
+def _shared_fit(zones: DataFrame, n_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """Over all zones: the features' mean squares as a diagonal matrix, and the ridge weights."""
+    pooled = zones.select("n", F.posexplode("sums")).groupBy("pos").agg(F.sum("col") / F.sum("n"))
+    means = np.zeros((n_features, n_features + 1))
+    for place, mean in pooled.collect():
+        means.flat[place] = mean
+    # A feature that never occurred is held at weight 0.
+    spread = np.diag(np.where(means.diagonal() > 0, means.diagonal(), 1.0))
+    return spread, np.linalg.solve(means[:, :-1] + _RIDGE * spread, means[:, -1])
+
+
+def _zone_fits(
+    spread: np.ndarray, shared: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    pull = _SHARED_WORTH_HOURS * np.column_stack([spread, spread @ shared])
+    for batch in batches:
+        sums = batch["sums"].flatten().to_numpy().reshape(-1, *pull.shape) + pull
+        fits = np.linalg.solve(sums[:, :, :-1], sums[:, :, -1:])[:, :, 0]
+        fit = pa.array(list(fits), pa.list_(pa.float64()))
+        yield pa.record_batch({"location": batch["location"], "fit": fit})

@@ -47,8 +47,8 @@ class Solution(NamedTuple):
 def solve_line(x: np.ndarray, y: np.ndarray, counts: np.ndarray, loss: Loss) -> Solution:
     """Minimise the mean loss by the ellipsoid method, to a hundredth of the allowed gap.
 
-    The method needs no smoothness, is not troubled by ties or collinear points, and proves how close
-    it has come. If x never varies, the slope stays 0.
+    The method needs no smoothness, is not troubled by ties or collinear points, and proves how
+    close it has come. If x never varies, the slope stays 0.
     """
     weights = counts / counts.sum()
     order = np.argsort(x)

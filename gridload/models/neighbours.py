@@ -12,10 +12,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from gridload.functions.tasks import in_task
+from gridload.functions.tasks import in_paired_task, in_task
 from gridload.operators.duration import curve_vectors
 from gridload.operators.joins import attach
 from gridload.scratch import checkpoint
@@ -26,6 +26,7 @@ _CURVES_PER_STEP = 128
 # Far above the relative error of squared distances that come from a matrix product.
 _SLACK = 1e-12
 _PLACED_SCHEMA = "location string, curve array<double>, copy int, cell int"
+_HIT_SCHEMA = "location string, neighbour string, distance double"
 
 
 def similar_zones(readings: DataFrame, count: int = 3) -> DataFrame:
@@ -58,11 +59,12 @@ def nearest_curves(curves: DataFrame, count: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("distance", "neighbour"))).alias("nearest"))
         .join(curves, "location")
     )
-    others = F.slice(F.filter("nearest", lambda hit: hit["neighbour"] != F.col("location")), 1, count)
+    others = F.filter("nearest", lambda hit: hit["neighbour"] != F.col("location"))
     return (
         attach(curves, nearest.select("curve", "nearest"), ["curve"])
-        .select("location", F.posexplode(others).alias("place", "hit"))
-        .select("location", (F.col("place") + 1).alias("neighbour_rank"), "hit.neighbour", "hit.distance")
+        .select("location", F.posexplode(F.slice(others, 1, count)).alias("place", "hit"))
+        .withColumn("neighbour_rank", F.col("place") + 1)
+        .select("location", "neighbour_rank", "hit.neighbour", "hit.distance")
     )
 
 
@@ -78,33 +80,34 @@ def _sample_pivots(curves: DataFrame) -> Broadcast:
 
 def _block_counts(rows: DataFrame, name: str) -> DataFrame:
     """How many blocks each cell's rows need. There is at most one cell per pivot."""
-    return F.broadcast(rows.groupBy("cell").agg(F.ceil(F.count("*") / _CURVES_PER_BLOCK).alias(name)))
+    n_blocks = F.ceil(F.count("*") / _CURVES_PER_BLOCK)
+    return F.broadcast(rows.groupBy("cell").agg(n_blocks.alias(name)))
 
 
 def _own_block(n_blocks: str) -> Column:
     return F.pmod(F.xxhash64("location"), F.col(n_blocks))
 
 
-def _search_tiles(routed: DataFrame, wanted: int) -> DataFrame:
+def _every_block(n_blocks: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(n_blocks) - 1))
+
+
+def _search_tiles(residents: DataFrame, wanted: int) -> DataFrame:
     """The best hits in every tile: one block of a cell's visitors by one block of its residents."""
-    sides = {
-        "visitors": routed.where(F.col("copy") == 1).withColumn("cell", F.explode("visits")),
-        "residents": routed,
-    }
-    visitor_blocks, resident_blocks = (_block_counts(rows, f"n_{name}") for name, rows in sides.items())
-    tiled = []
-    for own, other in (("visitors", "residents"), ("residents", "visitors")):
-        tiled.append(
-            sides[own]
-            .join(visitor_blocks, "cell")
-            .join(resident_blocks, "cell")
-            .withColumn(own, _own_block(f"n_{own}"))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"n_{other}") - 1)))
-            .select("cell", *sides, "location", "curve", F.lit(own == "visitors").alias("is_visitor"))
-        )
-    tiles = tiled[0].unionByName(tiled[1]).groupBy("cell", *sides)
-    hit_schema = "location string, neighbour string, distance double"
-    return tiles.applyInArrow(in_task(_search_tile, wanted), hit_schema)
+    visitors = residents.where(F.col("copy") == 1).withColumn("cell", F.explode("visits"))
+    heights, widths = _block_counts(visitors, "height"), _block_counts(residents, "width")
+
+    def by_tile(curves: DataFrame, row: Column, column: Column) -> GroupedData:
+        sized = curves.join(heights, "cell").join(widths, "cell")
+        tiled = sized.select("cell", row.alias("row"), column.alias("column"), "location", "curve")
+        # Both sides come from one table, and a cogroup needs columns that it can tell apart.
+        return tiled.toDF(*tiled.columns).groupBy("cell", "row", "column")
+
+    return (
+        by_tile(visitors, _own_block("height"), _every_block("width"))
+        .cogroup(by_tile(residents, _every_block("height"), _own_block("width")))
+        .applyInArrow(in_paired_task(_search_tile, wanted), _HIT_SCHEMA)
+    )
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
@@ -138,6 +141,7 @@ def _place(pivots: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 
 def _route(pivots: Broadcast, wanted: int, block: pa.Table) -> pa.Table:
+    """Add ``visits``: the cells that may hold one of a curve's nearest, its own among them."""
     home, residents = block["cell"][0].as_py(), _matrix(block)
     pivot_gaps = np.sqrt(_squared_distances(pivots.value[[home]], pivots.value)[1])
     visits = []
@@ -146,18 +150,18 @@ def _route(pivots: Broadcast, wanted: int, block: pa.Table) -> pa.Table:
         lower, upper = _squared_distances(curves, pivots.value)
         at_home = _squared_distances(curves, residents)[1]
         radius = np.sqrt(np.minimum(_reach(at_home, wanted), _reach(upper, wanted)))
-        # The plane half-way between two pivots is (difference of squared distances) / (2 * gap) away.
+        # The border to another cell lies (difference of squared distances) / (2 * gap) away.
         beyond = lower - upper[:, [home]] - 2 * (upper - lower) > 2 * pivot_gaps * radius
         visits += [np.flatnonzero(~row) for row in beyond]
     placed = block.select(["location", "curve", "copy", "cell"])
     return placed.append_column("visits", pa.array(visits, pa.list_(pa.int32())))
 
 
-def _search_tile(wanted: int, tile: pa.Table) -> pa.Table:
-    is_visitor = tile["is_visitor"].to_numpy()
-    residents = tile.filter(~is_visitor).sort_by("location")
+def _search_tile(wanted: int, visitors: pa.Table, residents: pa.Table) -> pa.Table:
+    """Each visitor's nearest residents: shortlisted by a matrix product, then measured exactly."""
+    residents = residents.sort_by("location")
     targets, hits = _matrix(residents), []
-    for step in _steps(tile.filter(is_visitor)):
+    for step in _steps(visitors):
         curves = _matrix(step)
         lower, upper = _squared_distances(curves, targets)
         visitor, resident = np.nonzero(~(lower > _reach(upper, wanted)))

@@ -1,6 +1,6 @@
 """Typical daily load shapes, by k-means over the days of all zones."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -12,7 +12,7 @@ from gridload.functions.numbers import steady_mean
 from gridload.operators.series import hourly_loads
 from gridload.scratch import checkpoint
 
-Centres = Mapping[int, Sequence[float]]
+Centres = Mapping[int, list[float]]
 
 # Clusters have settled once no more than this share of days is nearer to another centre.
 _UNSETTLED_SHARE = 0.005
@@ -79,7 +79,7 @@ def _as_mapping(centres: DataFrame) -> Centres:
 
 
 def _centre_map(centres: Centres) -> Column:
-    return F.map_from_arrays(F.lit(list(centres)), F.lit([list(shape) for shape in centres.values()]))
+    return F.map_from_arrays(F.lit(list(centres)), F.lit(list(centres.values())))
 
 
 def _distance(centre: Column) -> Column:

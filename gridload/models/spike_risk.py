@@ -7,13 +7,13 @@ on the zone. The features therefore include the mean weather and load of all zon
 import math
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridload.functions.clock import HOURS_PER_DAY, hour_date, hour_of_day, hour_start, is_weekend
+from gridload.functions.clock import daily_wave, hour_date, hour_start, is_weekend
 from gridload.functions.numbers import clamp
 from gridload.functions.weather import cooling_degrees, heating_degrees
-from gridload.models.linear import LinearModel
 from gridload.operators.prices import SPIKE_PRICE
 from gridload.operators.selection import drop_missing
 from gridload.operators.series import by_clock_hour, with_system_means
@@ -21,6 +21,7 @@ from gridload.operators.series import by_clock_hour, with_system_means
 # What is assumed where no zone has a value: mild weather and a middling normalised load.
 _NEUTRAL = {"heating": 0.0, "cooling": 0.0, "load": 0.5}
 _KEPT_COLUMNS = ("location", "clock_hour", "spike")
+_INTERCEPT = "(intercept)"
 _RIDGE = 0.001
 
 
@@ -33,12 +34,8 @@ def spike_examples(readings: DataFrame, threshold: float = SPIKE_PRICE) -> DataF
         cooling_degrees(F.avg("t_f")).alias("cooling"),
         clamp(F.avg("energy_normalized"), 0.0, 2.0).alias("load"),
     )
-    angle = hour_of_day(F.col("clock_hour")) * (2 * math.pi / HOURS_PER_DAY)
-    features = {
-        "hour_sine": F.sin(angle),
-        "hour_cosine": F.cos(angle),
-        "weekend": is_weekend(hour_date(F.col("clock_hour"))).cast("double"),
-    }
+    features = daily_wave(F.col("clock_hour"))
+    features["weekend"] = is_weekend(hour_date(F.col("clock_hour"))).cast("double")
     for name, neutral in _NEUTRAL.items():
         features[f"system_{name}"] = F.coalesce(f"system_{name}", F.lit(neutral))
         features[f"zone_{name}"] = F.zeroifnull(F.col(name) - F.col(f"system_{name}"))
@@ -51,21 +48,31 @@ def day_of_month() -> Column:
     return F.dayofmonth(hour_date(F.col("clock_hour")))
 
 
-def train_spike_risk(examples: DataFrame) -> LinearModel:
-    """Learn the log-odds of a spike from ``spike_examples``."""
-    return LinearModel.train(
-        LogisticRegression(regParam=_RIDGE, tol=1e-5),
-        examples.withColumn("label", F.col("spike").cast("double")),
-        [name for name in examples.columns if name not in _KEPT_COLUMNS],
-        fallback=lambda n, spikes: math.log((spikes + 1) / (n - spikes + 1)),
-    )
+def train_spike_risk(examples: DataFrame) -> DataFrame:
+    """The model learnt from ``spike_examples``: each ``feature`` with its log-odds ``weight``."""
+    n_spikes, n_calm = examples.agg(F.count_if("spike"), F.count_if(~F.col("spike"))).first()
+    if n_spikes and n_calm:
+        names = examples.columns[len(_KEPT_COLUMNS) :]
+        vectors = VectorAssembler(inputCols=names, outputCol="features").transform(examples)
+        labelled = vectors.select("features", F.col("spike").cast("double").alias("label"))
+        fit = LogisticRegression(regParam=_RIDGE, tol=1e-5).fit(labelled)
+        intercept, weights = fit.intercept, fit.coefficients.tolist()
+    else:
+        # Hours that are all alike say nothing about the features, only that the other kind is rare.
+        names, weights, intercept = [], [], math.log((n_spikes + 1) / (n_calm + 1))
+    entries = F.map_from_arrays(F.lit([_INTERCEPT, *names]), F.lit([intercept, *weights]))
+    one_row = examples.sparkSession.range(1, numPartitions=1)
+    return one_row.select(F.explode(entries).alias("feature", "weight"))
 
 
-def score_spike_risk(examples: DataFrame, model: LinearModel) -> DataFrame:
+def score_spike_risk(examples: DataFrame, model: DataFrame) -> DataFrame:
     """Each example's ``probability`` of a spike, beside whether there was one."""
+    weights = dict(model.select("feature", "weight").collect())
+    intercept = F.lit(weights.pop(_INTERCEPT))
+    log_odds = sum((F.col(name) * weight for name, weight in sorted(weights.items())), intercept)
     return examples.select(
         "location",
         hour_start(F.col("clock_hour")).alias("hour_start"),
         "spike",
-        (1 / (1 + F.exp(-model.score()))).alias("probability"),
+        (1 / (1 + F.exp(-log_odds))).alias("probability"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridload.functions.clock import hour_date, hour_of_day
+from gridload.functions.clock import HOURS_PER_DAY, hour_date, hour_of_day
 from gridload.functions.tasks import in_task
 from gridload.functions.weather import cooling_degrees, heating_degrees
 from gridload.operators.selection import drop_missing
@@ -18,6 +18,9 @@ from gridload.operators.series import by_clock_hour, with_system_means
 
 _MIN_HOURS, _MIN_DAYS = 12, 10
 _REWEIGHTINGS = 15
+# For the level, heating, cooling, the weekend and each weekday. The level is free, while a single
+# weekday must earn an effect of its own with several days of evidence.
+_PENALTIES = (0.0, 1.0, 1.0, 0.1, *[4.0] * 7)
 # The standard deviation of normal noise over its median absolute value.
 _NORMAL_SPREAD = 1.4826
 # Residuals beyond this many standard deviations lose weight.
@@ -37,18 +40,16 @@ def unusual_load_days(readings: DataFrame, flag_at: float = 3.5) -> DataFrame:
     days = _daily_loads(readings)
     schema = StructType([*days.schema]).add("expected_load", "double").add("noise", "double")
     departure = F.col("mean_load") - F.col("expected_load")
-    score, size = F.col("score"), F.abs("score")
-    by_size = Window.partitionBy("location").orderBy(size.desc_nulls_last(), "load_date")
-    return (
-        days.groupBy("location")
-        .applyInArrow(in_task(_learn_zone), schema)
-        .withColumn("score", F.when(departure == 0, 0.0).otherwise(F.try_divide(departure, F.col("noise"))))
-        .select(
-            *("location", "load_date", "n_hours", "mean_t_f", "mean_load", "expected_load", "score"),
-            (size >= flag_at).alias("unusual"),
-            F.when(score.isNotNull(), F.row_number().over(by_size)).alias("review_rank"),
-        )
-    )
+    score = F.when(departure == 0, 0.0).otherwise(F.try_divide(departure, F.col("noise")))
+    by_size = Window.partitionBy("location").orderBy(F.abs(score).desc_nulls_last(), "load_date")
+    judged = days.groupBy("location").applyInArrow(in_task(_learn_zone), schema)
+    return judged.withColumns(
+        {
+            "score": score,
+            "unusual": F.abs(score) >= flag_at,
+            "review_rank": F.when(score.isNotNull(), F.row_number().over(by_size)),
+        }
+    ).drop("heating", "cooling", "weekday", "noise")
 
 
 def _daily_loads(readings: DataFrame) -> DataFrame:
@@ -56,6 +57,7 @@ def _daily_loads(readings: DataFrame) -> DataFrame:
     t_f = F.coalesce("t_f", "system_t_f")
     # Without the zone's daily rhythm taken out, a day that lacks its night would seem high.
     level = F.col("energy") - F.col("usual_at_hour") + F.col("usual")
+    is_whole = F.count("*") == HOURS_PER_DAY
     return (
         drop_missing(with_system_means(hours, ["t_f"]), ["energy"])
         .withColumn("hour", hour_of_day(F.col("clock_hour")))
@@ -65,7 +67,7 @@ def _daily_loads(readings: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_hours"),
             F.avg(t_f).alias("mean_t_f"),
-            F.when(F.count("*") == 24, F.avg("energy")).otherwise(F.avg(level)).alias("mean_load"),
+            F.when(is_whole, F.avg("energy")).otherwise(F.avg(level)).alias("mean_load"),
             F.avg(heating_degrees(t_f)).alias("heating"),
             F.avg(cooling_degrees(t_f)).alias("cooling"),
         )
@@ -81,22 +83,19 @@ def _learn_zone(days: pa.Table) -> pa.Table:
     judged = (n_hours >= _MIN_HOURS) & ~np.isnan(heating)
     expected, noise = np.full(len(load), np.nan), np.full(len(load), np.nan)
     if judged.sum() >= _MIN_DAYS:
-        design = np.column_stack([np.ones(len(load)), heating, cooling, weekday >= 5, np.eye(7)[weekday]])
-        # The level is free; a single weekday must earn its effect with several days of evidence.
-        penalties = np.array([0.0, 1.0, 1.0, 0.1] + [4.0] * 7)
-        expected[judged], noise[judged] = _robust_regression(design[judged], load[judged], penalties)
+        calendar = np.column_stack([weekday >= 5, np.eye(7)[weekday]])
+        design = np.column_stack([np.ones(len(load)), heating, cooling, calendar])
+        expected[judged], noise[judged] = _robust_regression(design[judged], load[judged])
     days = days.append_column("expected_load", pa.array(expected, from_pandas=True))
     return days.append_column("noise", pa.array(noise, from_pandas=True))
 
 
-def _robust_regression(
-    design: np.ndarray, load: np.ndarray, penalties: np.ndarray
-) -> tuple[np.ndarray, float]:
+def _robust_regression(design: np.ndarray, load: np.ndarray) -> tuple[np.ndarray, float]:
     """Ridge regression with Huber weights. Gives the fitted values and the spread of the noise."""
     weights = np.ones(len(load))
     for _ in range(_REWEIGHTINGS):
         weighted = design.T * weights
-        fitted = design @ np.linalg.solve(weighted @ design + np.diag(penalties), weighted @ load)
+        fitted = design @ np.linalg.solve(weighted @ design + np.diag(_PENALTIES), weighted @ load)
         misses = np.abs(load - fitted)
         noise = max(_NORMAL_SPREAD * np.median(misses), _SMALLEST_NOISE * np.abs(load).mean())
         limit = _FULL_WEIGHT_WITHIN * noise

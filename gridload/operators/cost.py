@@ -19,8 +19,8 @@ def total_cost(df: DataFrame, value: str = "total_lmp", by: str = "location") ->
 
 def cost_share(df: DataFrame, value: str = "total_lmp", by: str = "location") -> DataFrame:
     """Add ``energy_cost_pct``: the row's fraction of its zone's cost, null if that cost is 0."""
-    with_total = attach(df, total_cost(df, value, by), [by])
-    return with_total.select(*df.columns, F.try_divide(value, "total_cost").alias("energy_cost_pct"))
+    share = F.try_divide(value, "total_cost").alias("energy_cost_pct")
+    return attach(df, total_cost(df, value, by), [by]).select(*df.columns, share)
 
 
 def headline_figures() -> list[Column]:

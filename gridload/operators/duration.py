@@ -35,7 +35,7 @@ def rank_load(df: DataFrame, value: str = "energy", by: str = "location") -> Dat
 
 
 def _ldc_index() -> Column:
-    return F.coalesce(F.try_divide("position", F.col("n_values") - 1), F.lit(0.0)).alias("ldc_index")
+    return F.zeroifnull(F.try_divide("position", F.col("n_values") - 1)).alias("ldc_index")
 
 
 def duration_index(ranked: DataFrame, by: str = "location") -> DataFrame:
@@ -137,7 +137,8 @@ def curve_rows(curves: DataFrame, step: int) -> DataFrame:
 def approx_duration_curve(readings: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Every zone's curve at 101 points, in one pass that shuffles sketches instead of readings."""
     curves = sketch_curves(readings, 1, rank_error).withColumn("peak", F.col("curve")[0])
-    return curve_rows(curves, 1).select("location", "percent", "n_loads", "energy", _peak_fraction())
+    points = curve_rows(curves, 1)
+    return points.select("location", "percent", "n_loads", "energy", _peak_fraction())
 
 
 def pair_curve_gaps(readings: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -151,7 +152,8 @@ def pair_curve_gaps(readings: DataFrame, pairs: DataFrame) -> DataFrame:
     pairs = checkpoint(drop_missing(pairs, sides).select(*sides).distinct())
     pairs = pairs.withColumns({"a": F.least(*sides), "b": F.greatest(*sides)})
     zones = pairs.select(F.explode(F.array(*sides)).alias("location")).distinct()
-    segments = checkpoint(_curve_segments(attach(readings.select("location", "energy"), zones, ZONE)))
+    loads = attach(readings.select("location", "energy"), zones, ZONE)
+    segments = checkpoint(_curve_segments(loads))
     lengths = Lookup(segments.where(F.col("segment") == 0).select("location", "n_values"), ZONE)
     for side in ("left", "right"):
         pairs = lengths.join(pairs.withColumn("location", F.col(f"{side}_location")))

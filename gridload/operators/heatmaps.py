@@ -109,8 +109,9 @@ def monthly_price_sheets(readings: DataFrame) -> DataFrame:
 def price_spread(readings: DataFrame, main_zone: str) -> DataFrame:
     """How each zone's price cells differ from the main zone's, per month and hour of day."""
     cells = heatmap_cells(drop_missing(readings, ["lmp"]), ["lmp"])
-    main = select_locations(cells, [main_zone]).select("day", "hour", F.col("mean_lmp").alias("main"))
-    spread = F.col("mean_lmp") - F.col("main")
+    price = F.col("mean_lmp")
+    main = select_locations(cells, [main_zone]).select("day", "hour", price.alias("main_price"))
+    spread = price - F.col("main_price")
     return (
         attach(cells.where(F.col("location") != main_zone), main, ["day", "hour"])
         .groupBy("location", month_of("day").alias("month"), "hour")

@@ -107,8 +107,12 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 
 def accepted_readings(checked: DataFrame) -> DataFrame:
-    """The typed readings among checked lines, each with its file's name."""
-    return checked.where(F.col("verdict") == _ACCEPTED).select("file_name", *READING_COLUMNS)
+    """The typed readings among checked lines, each with its file's name.
+
+    Each partition is sorted by day, so that once stored, a date range skips most of the others.
+    """
+    accepted = checked.where(F.col("verdict") == _ACCEPTED).select("file_name", *READING_COLUMNS)
+    return accepted.sortWithinPartitions("day")
 
 
 def quarantined_input(checked: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridload.settings import BROADCAST_BYTES, SHUFFLE_PARTITIONS, SMALL_GROUP_ROWS
 from gridload.scratch import checkpoint
+from gridload.settings import BROADCAST_BYTES, SHUFFLE_PARTITIONS, SMALL_GROUP_ROWS
 
 PIECES = "_pieces"
 _SALT = "_salt"
@@ -23,7 +23,9 @@ _PIECES_PER_PARTITION = 4
 _SAMPLES_PER_SMALL_GROUP = 200
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An equi-join in which null matches null. The result has the left side's key columns."""
     aliases = {key: f"_right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
@@ -115,8 +117,8 @@ def _value_bytes(value: Column, kind: T.DataType) -> Column | int:
     if isinstance(kind, T.StringType | T.BinaryType):
         content = F.octet_length(value)
     elif isinstance(kind, T.ArrayType):
-        start = F.lit(_WORD_BYTES).cast("long")
-        content = F.aggregate(value, start, lambda n, item: n + _value_bytes(item, kind.elementType))
+        start, item_kind = F.lit(_WORD_BYTES).cast("long"), kind.elementType
+        content = F.aggregate(value, start, lambda n, item: n + _value_bytes(item, item_kind))
     else:
         return _WORD_BYTES
     return F.coalesce(content, F.lit(0)) + _WORD_BYTES

@@ -30,7 +30,8 @@ def daily_load_envelope(readings: DataFrame) -> DataFrame:
             first_peak["datetime_hourly"].alias("peak_at"),
         )
     )
-    return days.withColumn("load_factor", F.when(F.col("peak") > 0, F.try_divide("mean_load", "peak")))
+    peak = F.col("peak")
+    return days.withColumn("load_factor", F.when(peak > 0, F.col("mean_load") / peak))
 
 
 def top_peak_hours(readings: DataFrame, count: int = 10) -> DataFrame:
@@ -62,8 +63,8 @@ def _system_loads(loads: DataFrame) -> DataFrame:
 
 def system_duration_curve(readings: DataFrame) -> DataFrame:
     """The duration curve of the sum of all zones' hourly loads."""
-    system = checkpoint(_system_loads(hourly_loads(readings)).withColumn("location", F.lit("system")))
-    curve = load_duration_curve(system, "system_load")
+    system = _system_loads(hourly_loads(readings)).withColumn("location", F.lit("system"))
+    curve = load_duration_curve(checkpoint(system), "system_load")
     return curve.select("position", "ldc_index", "system_load", "peak_fraction")
 
 

@@ -37,7 +37,8 @@ def imputation_effect(selected: DataFrame, population: DataFrame) -> DataFrame:
     """Each selected zone's pairs, slope and cost, as they are and filled with population means."""
     columns = [X, Y, "total_lmp"]
     rows = _with_group_means(selected.select("location", *columns), population, columns, ZONE)
-    rows = rows.withColumns({f"{name}_filled": F.coalesce(name, f"_mean_{name}") for name in columns})
+    for name in columns:
+        rows = rows.withColumn(f"{name}_filled", F.coalesce(name, f"_mean_{name}"))
     figures = []
     for suffix in ("", "_filled"):
         pairs = Moments(moments_of(X + suffix, Y + suffix))

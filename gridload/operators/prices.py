@@ -17,7 +17,7 @@ _BANDS = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 
 def price_duration_curve(readings: DataFrame) -> DataFrame:
-    """For each of a zone's distinct prices, the share of time and of cost at that price or above."""
+    """Each of a zone's distinct prices, with the share of time and of cost at or above it."""
     cost = F.coalesce("total_lmp", F.lit(0.0))
     costs = readings.withColumns({"net": cost, "gross": F.abs(cost)})
 
@@ -35,14 +35,12 @@ def price_duration_curve(readings: DataFrame) -> DataFrame:
 
 
 def approx_price_bands(readings: DataFrame, rank_error: float = 0.005) -> DataFrame:
-    """Low, median and high price per zone and hour label, each within ``rank_error`` of its rank."""
+    """Low, median and high price per zone and hour label, within ``rank_error`` of their ranks."""
     # Half of the allowance is kept in reserve for what merging sketches may add.
     bands = F.percentile_approx("lmp", list(_BANDS.values()), accuracy=int(2 / rank_error))
-    return (
-        drop_missing(readings, ["hour", "lmp"])
-        .groupBy("location", "hour")
-        .agg(F.count("*").alias("n_prices"), *(bands[i].alias(name) for i, name in enumerate(_BANDS)))
-    )
+    named = [bands[index].alias(name) for index, name in enumerate(_BANDS)]
+    hours = drop_missing(readings, ["hour", "lmp"]).groupBy("location", "hour")
+    return hours.agg(F.count("*").alias("n_prices"), *named)
 
 
 def price_spike_episodes(readings: DataFrame, threshold: float = SPIKE_PRICE) -> DataFrame:

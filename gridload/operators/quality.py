@@ -1,11 +1,14 @@
 """Auditing the readings and reducing repeated reports."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridload.functions.clock import hour_start
+from gridload.operators.joins import attach
+from gridload.operators.selection import drop_missing
 from gridload.operators.series import by_clock_hour
-from gridload.schema import MEASURES, READING_COLUMNS
+from gridload.schema import MEASURES, READING_COLUMNS, ZONE
+from gridload.scratch import checkpoint
 
 _MISSING_COUNTS = {
     "energy": "n_missing_energy",
@@ -14,6 +17,8 @@ _MISSING_COUNTS = {
     "lmp": "n_missing_lmp",
     "total_lmp": "n_missing_cost",
 }
+# Unicode has a full-width form of each printable ASCII character, this many code points higher.
+_FULL_WIDTH_SHIFT = 0xFEE0
 
 
 def has_key() -> Column:
@@ -57,3 +62,59 @@ def collapse_zone_hours(readings: DataFrame) -> DataFrame:
     return by_clock_hour(reports, F.count("*").alias("n_reports"), *means).select(
         "location", hour_start(F.col("clock_hour")).alias("hour_start"), "n_reports", *MEASURES
     )
+
+
+def zone_name_variants(readings: DataFrame) -> DataFrame:
+    """Names that differ from a busier zone's only in case, spaces or the width of their letters.
+
+    Zones are matched exactly, so the ``n_rows`` under such a name are missing from every report on
+    its ``usual_name``. Of equally busy spellings, the first in code point order is the usual one.
+    """
+    plain = [chr(code) for code in range(ord("!"), ord("~") + 1)]
+    wide = [chr(ord(letter) + _FULL_WIDTH_SHIFT) for letter in plain]
+    narrowed = F.translate("location", "".join(wide), "".join(plain))
+    folded = F.lower(F.regexp_replace(narrowed, r"[\s\pZ]", ""))
+    names = checkpoint(
+        drop_missing(readings, ZONE)
+        .groupBy("location")
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("folded", folded)
+    )
+    families = names.groupBy("folded").agg(
+        F.min_by("location", F.struct(-F.col("n_rows"), "location")).alias("usual_name"),
+        F.sum("n_rows").alias("n_family"),
+    )
+    share = (F.col("n_rows") / F.col("n_family")).alias("row_share")
+    variants = attach(names, families, ["folded"]).where(F.col("location") != F.col("usual_name"))
+    return variants.select("location", "usual_name", "n_rows", share)
+
+
+def load_glitches(readings: DataFrame, factor: float = 1.5) -> DataFrame:
+    """Hours with a reading ``factor`` times above, or below, the loads of both adjacent hours.
+
+    Those loads must be positive. One such ``spike`` can set the peak that a whole duration curve is
+    divided by, which ``sets_peak`` tells; a ``dropout`` drags down the curve's end.
+    """
+    hours = by_clock_hour(
+        drop_missing(readings, ["energy"]),
+        F.avg("energy").alias("load"),
+        F.min("energy").alias("low"),
+        F.max("energy").alias("high"),
+    )
+    zone = Window.partitionBy("location")
+    adjacent = {
+        name: F.first("load").over(zone.orderBy("clock_hour").rangeBetween(step, step))
+        for name, step in (("load_before", -1), ("load_after", 1))
+    }
+    spike = F.when(F.col("high") > F.greatest(*adjacent) * factor, F.col("high"))
+    dropout = F.when(F.col("low") * factor < F.least(*adjacent), F.col("low"))
+    kinds = F.create_map(F.lit("spike"), spike, F.lit("dropout"), dropout)
+    return (
+        hours.withColumns({**adjacent, "peak": F.max("high").over(zone)})
+        .where((F.col("load_before") > 0) & (F.col("load_after") > 0))
+        .select("*", F.explode(kinds).alias("kind", "energy"))
+        .transform(drop_missing, ["energy"])
+        .withColumn("hour_start", hour_start(F.col("clock_hour")))
+        .withColumn("sets_peak", F.col("energy") == F.col("peak"))
+        .select("location", "hour_start", "kind", "energy", *adjacent, "sets_peak")
+    )

@@ -130,7 +130,7 @@ def rank_values(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
 
 
 def percent_points(ranked: DataFrame) -> DataFrame:
-    """From ``rank_values``, the row at position ``percent * (n - 1) // 100`` for percent 0 to 100."""
+    """For each ``percent`` from 0 to 100, the ranked row at ``percent * (n - 1) // 100``."""
     position, steps = F.col("position"), F.col("n_values") - 1
 
     def first_percent_at(place: Column) -> Column:

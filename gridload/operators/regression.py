@@ -68,8 +68,10 @@ def fit_lines_wide(
 def fit_residuals(readings: DataFrame) -> DataFrame:
     """Every reading with its zone's fitted value and the load that the line leaves unexplained."""
     points = readings.select("location", "datetime_hourly", X, Y)
-    return attach(points, fit_ols(points), ZONE, "left").select(
-        *points.columns, fitted_value().alias("y_fit"), (F.col(Y) - fitted_value()).alias("residual")
+    return (
+        attach(points, fit_ols(points), ZONE, "left")
+        .select(*points.columns, fitted_value().alias("y_fit"))
+        .withColumn("residual", F.col(Y) - F.col("y_fit"))
     )
 
 
@@ -86,7 +88,7 @@ def fit_by_hour(readings: DataFrame) -> DataFrame:
 
 
 def rolling_fit(readings: DataFrame, window_days: int = 30) -> DataFrame:
-    """Each zone's line over the ``window_days`` calendar days that end with each day it has pairs."""
+    """For each day on which a zone has pairs, its line over the last ``window_days`` days."""
     if window_days < 1:
         raise ValueError(f"the window must hold at least one day, not {window_days}")
     by_day = Window.partitionBy("location").orderBy("day_number")

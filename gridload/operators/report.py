@@ -98,6 +98,6 @@ class Report:
 def range_report(
     readings: DataFrame, start: date, end: date, pair: tuple[str, str], heatmap_location: str
 ) -> dict[str, DataFrame]:
-    """Every dataset of the report by name. Peaks, extents, totals and fits are those of the range."""
+    """Every dataset of the report by name. Peaks, totals and fits are those of the range."""
     report = Report(selection.filter_day_range(readings, start, end), pair, heatmap_location)
     return {name: report.dataset(name) for name in CHARTED + SUPPORTING}

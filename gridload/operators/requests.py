@@ -105,7 +105,8 @@ def request_hour_profiles(
     hours = RangeSummary(len(calendar), ZONE, merge, detail=["hour"]).over(
         questions.select(*_ZONE_RANGE), _with_offsets(cells, calendar).withColumns(parts)
     )
-    answers = hours.groupBy(*_ZONE_RANGE).agg(F.collect_list(F.struct("hour", *means)).alias("hours"))
+    profile = F.collect_list(F.struct("hour", *means))
+    answers = hours.groupBy(*_ZONE_RANGE).agg(profile.alias("hours"))
     return attach(questions, answers, _ZONE_RANGE).select("request_id", F.inline("hours"))
 
 
@@ -127,7 +128,8 @@ def approx_request_curves(
     )
     middle = F.kll_sketch_get_quantile_double("sketch", F.lit(inner_quantiles(step)))
     curve = F.concat(F.array("peak"), middle, F.array("low")).alias("curve")
-    answers = summary.over(questions.select(*_ZONE_RANGE), daily).select(*_ZONE_RANGE, "n_loads", curve)
+    sketches = summary.over(questions.select(*_ZONE_RANGE), daily)
+    answers = sketches.select(*_ZONE_RANGE, "n_loads", curve)
     points = curve_rows(attach(questions, answers, _ZONE_RANGE), step)
     return points.select("request_id", "location", "percent", "n_loads", "energy")
 
@@ -169,8 +171,8 @@ def request_peak_shares(requests: DataFrame, readings: DataFrame, calendar: DayR
     """The share of each zone's loads in each request that reach 50, 75 and 90% of its peak there.
 
     The thresholds depend on the range, but a range's peak is always one of the zone's daily peaks.
-    So every load is tallied once, under the highest requested peak that it reaches, and a range adds
-    up the tallies of its days under its own peak and all higher ones.
+    So every load is tallied once, under the highest requested peak that it reaches, and a range
+    adds up the tallies of its days under its own peak and all higher ones.
     """
     questions = _questions(requests, calendar)
     asked = questions.select(*_ZONE_RANGE)

@@ -54,5 +54,6 @@ def scatter_sample(readings: DataFrame, size: int = 500, seed: int = 0) -> DataF
     copies = expand(candidates, F.least("copies", F.lit(size)), "copy")
     in_turn = Window.partitionBy(*_POINT).orderBy("copy")
     drawn = first_to_finish(copies, F.sum(wait(F.col("copy"))).over(in_turn))
-    weights = pairs.groupBy("location").agg(F.greatest(F.count("*") / size, F.lit(1.0)).alias("weight"))
+    weight = F.greatest(F.count("*") / size, F.lit(1.0))
+    weights = pairs.groupBy("location").agg(weight.alias("weight"))
     return join_on(drawn.select(*_POINT), weights, ZONE)

@@ -34,7 +34,7 @@ def hourly_loads(readings: DataFrame) -> DataFrame:
 
 
 def with_system_means(hours: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``system_<column>`` to the result of ``by_clock_hour``: the hour's mean over all zones."""
+    """Add ``system_<column>`` to rows of ``by_clock_hour``: the hour's mean over all zones."""
     hours = checkpoint(hours)
     means = [F.avg(name).alias(f"system_{name}") for name in columns]
     return attach(hours, hours.groupBy("clock_hour").agg(*means), ["clock_hour"])
@@ -82,7 +82,7 @@ def simplify_load_series(readings: DataFrame, tolerance: float = 0.05) -> DataFr
     """Keep only the hourly loads needed to draw each zone's line.
 
     Straight lines between the kept points miss no other load by more than ``tolerance`` times the
-    zone's largest absolute load. Stretches of a few months are thinned apart, each keeping its ends.
+    zone's largest absolute load. Each stretch of a few months is thinned by itself.
     """
     allowed = F.max(F.abs("energy")).over(Window.partitionBy("location")) * tolerance
     stretch = F.floor(F.col("clock_hour") / _HOURS_PER_STRETCH)
@@ -106,7 +106,8 @@ def _thin_stretch(stretch: pa.Table) -> pa.Table:
         corners = np.flatnonzero(keep)
         miss = np.where(keep, 0.0, np.abs(loads - np.interp(hours, hours[corners], loads[corners])))
         segment = np.cumsum(keep) - 1
-        worst = np.flatnonzero((miss > allowed) & (miss == np.maximum.reduceat(miss, corners)[segment]))
+        most = np.maximum.reduceat(miss, corners)[segment]
+        worst = np.flatnonzero((miss > allowed) & (miss == most))
         if not len(worst):
             return stretch.select(["location", "clock_hour", "energy"]).filter(keep)
         keep[worst[np.unique(segment[worst], return_index=True)[1]]] = True

@@ -27,7 +27,8 @@ def merge_reading_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
         target.replace(load_readings(spark, data_dir))
     quarantine = Table(spark, f"{out_dir}/feed_quarantine", ["message_id"])
     quarantine.upsert(keyless_rows(feed).distinct())
-    news = checkpoint(corrections.not_yet_applied(corrections.current_messages(feed), target.read()))
+    winners = corrections.current_messages(feed)
+    news = checkpoint(corrections.not_yet_applied(winners, target.read()))
     if not news.isEmpty():
         target.upsert(news)
     return target.read().select(*READING_COLUMNS, "message_id")

@@ -41,7 +41,9 @@ def price_duration_curve(
     return prices.price_duration_curve(load_readings(spark, data_dir, days))
 
 
-def approx_price_bands(spark: SparkSession, data_dir: str, *, rank_error: float = 0.005) -> DataFrame:
+def approx_price_bands(
+    spark: SparkSession, data_dir: str, *, rank_error: float = 0.005
+) -> DataFrame:
     """Estimates of each zone's low, median and high price at each hour of day."""
     return prices.approx_price_bands(load_readings(spark, data_dir), rank_error)
 

@@ -38,7 +38,8 @@ def fit_lines(
 ) -> DataFrame:
     """Every zone's demand line, evaluated on one shared grid of temperatures."""
     selected = load_readings(spark, data_dir, days)
-    return regression.fit_lines(regression.fit_ols(selected), regression.value_extent(selected), step)
+    models = regression.fit_ols(selected)
+    return regression.fit_lines(models, regression.value_extent(selected), step)
 
 
 def fit_lines_wide(
@@ -94,7 +95,9 @@ def slope_confidence(
     return bootstrap.slope_confidence(load_readings(spark, data_dir, days), level)
 
 
-def balance_point_fit(spark: SparkSession, data_dir: str, *, days: DayRange = CALENDAR) -> DataFrame:
+def balance_point_fit(
+    spark: SparkSession, data_dir: str, *, days: DayRange = CALENDAR
+) -> DataFrame:
     """Each zone's heating and cooling response, and the temperature at which they meet."""
     return balance_point.balance_point_fit(load_readings(spark, data_dir, days))
 

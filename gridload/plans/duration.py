@@ -46,7 +46,8 @@ def align_curves(
     pair: tuple[str, str] = DEFAULT_PAIR,
 ) -> DataFrame:
     """Two zones' duration curves side by side, in columns named after them."""
-    curves = duration.load_duration_curve(select_locations(load_readings(spark, data_dir, days), pair))
+    both = select_locations(load_readings(spark, data_dir, days), pair)
+    curves = duration.load_duration_curve(both)
     return duration.align_curves(curves, *pair).toDF("position", "ldc_index", *zone_columns(pair))
 
 
@@ -78,7 +79,8 @@ def system_duration_curve(
 
 def pair_curve_gaps(spark: SparkSession, data_dir: str, *, days: DayRange = CALENDAR) -> DataFrame:
     """How far apart the duration curves lie of every pair of zones that users compare."""
-    return duration.pair_curve_gaps(load_readings(spark, data_dir, days), load_requests(spark, data_dir))
+    selected = load_readings(spark, data_dir, days)
+    return duration.pair_curve_gaps(selected, load_requests(spark, data_dir))
 
 
 def similar_zones(

@@ -4,19 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridload.operators import ingest
-from gridload.sources.exports import Exports
 from gridload.scratch import cached, output_folder
+from gridload.sources.exports import open_exports
 from gridload.sources.store import publish
 
 
-def ingest_readings_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_readings_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Load all CSV exports into the typed table ``readings``, and return it.
 
     Refused files and rejected lines go to ``export_quarantine`` with the reason. A rerun replaces
     both tables. The output folder can then serve other jobs as their data folder.
     """
     out_dir = output_folder(spark, out_dir)
-    with cached(ingest.check_lines(Exports(spark, data_dir).lines())) as checked:
+    with cached(ingest.check_lines(open_exports(spark, data_dir).lines())) as checked:
         publish(ingest.quarantined_input(checked), out_dir, "export_quarantine")
         return publish(ingest.accepted_readings(checked), out_dir, "readings")
 
@@ -25,13 +27,13 @@ def validate_readings_csv(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Report, without loading anything, the columns each export lacks and its bad lines."""
-    checked = ingest.check_lines(Exports(spark, data_dir).lines())
+    checked = ingest.check_lines(open_exports(spark, data_dir).lines())
     return publish(ingest.validation_report(checked), out_dir, "export_validation")
 
 
 def parse_time_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the time labels of the exports' well-formed lines are read, beside their spelling."""
-    fields = ingest.bind_fields(Exports(spark, data_dir).lines()).where("well_shaped")
+    """The time labels of the exports' well-formed lines, as spelt and as they are read."""
+    fields = ingest.bind_fields(open_exports(spark, data_dir).lines()).where("well_shaped")
     spelt = fields.select(
         "file_name",
         F.col("datetime_hourly").alias("datetime_text"),

@@ -1,24 +1,15 @@
 """Jobs that learn from the readings of all zones."""
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridload.models import forecast, shapes, spike_risk, unusual_days
-from gridload.models.linear import LinearModel
 from gridload.scratch import output_folder
 from gridload.sources.store import Table, publish
 from gridload.sources.tables import load_readings
 
 
-def _stored_model(
-    spark: SparkSession, path: str, retrain: bool, train: Callable[[], LinearModel]
-) -> LinearModel:
-    table = Table(spark, path)
-    return LinearModel.from_table(table.replace(train().to_table(spark)) if retrain else table.read())
-
-
 def day_ahead_load_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -32,10 +23,10 @@ def day_ahead_load_forecast(
     The model is trained on the hours before that day and stored as ``forecast_model``. With
     ``retrain`` off, the stored one is used.
     """
-    examples = forecast.forecast_examples(load_readings(spark, data_dir))
-    path = f"{output_folder(spark, out_dir)}/forecast_model"
-    model = _stored_model(spark, path, retrain, lambda: forecast.train_forecast(examples, since))
-    return forecast.predict_loads(examples, model, since)
+    readings = load_readings(spark, data_dir)
+    stored = Table(spark, f"{output_folder(spark, out_dir)}/forecast_model")
+    model = stored.replace(forecast.train_forecast(readings, since)) if retrain else stored.read()
+    return forecast.predict_loads(readings, model, since)
 
 
 def price_spike_risk(
@@ -48,14 +39,14 @@ def price_spike_risk(
 ) -> DataFrame:
     """The chance of a price spike in each zone's hours after the ``training_days`` of a month.
 
-    The model is trained on those first days and stored as ``spike_model``. With ``retrain`` off, the
-    stored one is used, and ``training_days`` may be 0 to score every hour.
+    The model is trained on those first days and stored as ``spike_model``. With ``retrain`` off,
+    the stored one is used, and ``training_days`` may be 0 to score every hour.
     """
     examples = spike_risk.spike_examples(load_readings(spark, data_dir))
     is_training = spike_risk.day_of_month() <= training_days
     training = examples.where(is_training)
-    path = f"{output_folder(spark, out_dir)}/spike_model"
-    model = _stored_model(spark, path, retrain, lambda: spike_risk.train_spike_risk(training))
+    stored = Table(spark, f"{output_folder(spark, out_dir)}/spike_model")
+    model = stored.replace(spike_risk.train_spike_risk(training)) if retrain else stored.read()
     return spike_risk.score_spike_risk(examples.where(~is_training), model)
 
 
@@ -63,7 +54,8 @@ def daily_shape_clusters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, k: int = 5, seed: int = 0
 ) -> DataFrame:
     """Group all zones' days into typical load shapes, and write those as ``shape_centres``."""
-    days, centres = shapes.cluster_shapes(shapes.daily_shapes(load_readings(spark, data_dir)), k, seed)
+    daily = shapes.daily_shapes(load_readings(spark, data_dir))
+    days, centres = shapes.cluster_shapes(daily, k, seed)
     publish(centres, out_dir, "shape_centres")
     return days
 

@@ -16,7 +16,21 @@ def profile_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.profile_readings(load_readings(spark, data_dir))
 
 
-def collapse_zone_hours(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def zone_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspellings of zone names, whose readings the reports on the real zone leave out."""
+    return quality.zone_name_variants(load_readings(spark, data_dir))
+
+
+def load_glitches(
+    spark: SparkSession, data_dir: str, *, days: DayRange = CALENDAR, factor: float = 1.5
+) -> DataFrame:
+    """Lone spikes and dropouts in each zone's load, which distort its peak and duration curve."""
+    return quality.load_glitches(load_readings(spark, data_dir, days), factor)
+
+
+def collapse_zone_hours(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write ``zone_hours``, with one row per zone and clock hour.
 
     Rows that lack a zone or a timestamp are set aside in ``unplaced_readings``.
@@ -31,7 +45,9 @@ def impute_group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.impute_group_mean(load_readings(spark, data_dir), MEASURES)
 
 
-def imputation_effect(spark: SparkSession, data_dir: str, *, days: DayRange = CALENDAR) -> DataFrame:
+def imputation_effect(
+    spark: SparkSession, data_dir: str, *, days: DayRange = CALENDAR
+) -> DataFrame:
     """How filling missing measures with zone means would change each zone's cost and slope."""
     readings = load_readings(spark, data_dir)
     return prepare.imputation_effect(filter_day_range(readings, days.first, days.last), readings)

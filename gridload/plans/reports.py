@@ -30,8 +30,8 @@ def range_report(
 ) -> DataFrame:
     """Write the report on the days between two offsets, and return the points that it charts.
 
-    Each dataset gets its own folder in a new version of ``report``, which is published only when all
-    are written. ``also`` may name the supporting datasets ``models``, ``curves`` and ``cost_shares``.
+    Each dataset gets its own folder in a new version of ``report``, which is published only when
+    all are written. ``also`` may add the datasets ``models``, ``curves`` and ``cost_shares``.
     """
     days = calendar.choose(lo, hi)
     report = Report(load_readings(spark, data_dir, days), pair, heatmap_zone)
@@ -45,9 +45,9 @@ def range_report(
             return spark.read.schema(dataset.schema).parquet(path)
 
         # The datasets are independent, and most are too small to keep a cluster busy alone.
-        pending = {name: pool.submit(inheritable_thread_target(spark)(write), name) for name in names}
-        stored = {name: future.result() for name, future in pending.items()}
-    return report.points(stored)
+        pending = [pool.submit(inheritable_thread_target(spark)(write), name) for name in names]
+        stored = [future.result() for future in pending]
+    return report.points(dict(zip(names, stored, strict=True)))
 
 
 def csv_range_report(
@@ -71,6 +71,5 @@ def csv_range_report(
     out_dir = output_folder(spark, out_dir)
     if reload or not Table(spark, f"{out_dir}/readings").exists():
         ingest_readings_csv(spark, data_dir, out_dir)
-    return range_report(
-        spark, out_dir, out_dir, lo=lo, hi=hi, pair=pair, heatmap_zone=heatmap_zone, calendar=calendar
-    )
+    zones = {"pair": pair, "heatmap_zone": heatmap_zone}
+    return range_report(spark, out_dir, out_dir, lo=lo, hi=hi, calendar=calendar, **zones)

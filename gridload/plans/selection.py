@@ -72,8 +72,9 @@ def load_series(
 ) -> DataFrame:
     """Write every zone's load over time to ``load_series``, ordered by zone and time."""
     series = selection.load_series(load_readings(spark, data_dir, days))
-    # The further sort keys let the rows of one very busy hour, or even copies, span several files.
-    ordered = series.withColumn("source", F.spark_partition_id()).orderBy(*READING_KEY, "energy", "source")
+    # The further sort keys let the rows of one very busy hour, even copies, span several files.
+    tagged = series.withColumn("source", F.spark_partition_id())
+    ordered = tagged.orderBy(*READING_KEY, "energy", "source")
     return publish(ordered.drop("source"), out_dir, "load_series")
 
 

@@ -17,7 +17,9 @@ def fill_load_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.fill_load_series(load_readings(spark, data_dir))
 
 
-def simplify_load_series(spark: SparkSession, data_dir: str, *, tolerance: float = 0.05) -> DataFrame:
+def simplify_load_series(
+    spark: SparkSession, data_dir: str, *, tolerance: float = 0.05
+) -> DataFrame:
     """Each zone's load series, thinned to the points that draw nearly the same line."""
     return series.simplify_load_series(load_readings(spark, data_dir), tolerance)
 

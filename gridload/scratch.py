@@ -42,7 +42,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep a DataFrame for the actions of one block. Partitions that are lost are computed again."""
+    """Keep a DataFrame for the actions of one block. Lost partitions are computed again."""
     df.persist()
     try:
         yield df

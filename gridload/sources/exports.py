@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridload.functions import text
+from gridload.operators.arrays import expand
 from gridload.operators.ingest import HEADER_NAMES, parse_number_columns, parse_time_columns
 from gridload.operators.joins import Lookup
 from gridload.schema import EXPORT_ARCHIVE, READING_COLUMNS
@@ -20,18 +21,22 @@ from gridload.settings import SHUFFLE_PARTITIONS
 from gridload.sources.tables import arriving_files, conform, stream_parquet
 from gridload.sources.versions import Folder
 
-ARCHIVE_NAME = "reading_files.parquet"
-
+_ARCHIVE_NAME = "reading_files.parquet"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_LINE_COLUMNS = ("file_name", "line", "width", "places")
 _LINES_PER_BLOCK = 1000
-_TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": "*.{csv,CSV,csv.gz,csv.bz2}"}
+_TEXT_OPTIONS = {
+    "lineSep": "\n",
+    "pathGlobFilter": "*.{csv,CSV,csv.gz,csv.bz2}",
+    "recursiveFileLookup": "true",
+}
 
 
 def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Typed readings from trusted CSV files that all have the same header.
 
     Columns are bound by name and extra ones ignored. A missing column or an unreadable value is an
-    error; ``Exports`` is the source for input that may hold such faults.
+    error; ``open_exports`` is the source for input that may hold such faults.
     """
     raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
     missing = [name for name in HEADER_NAMES if name not in raw.columns]
@@ -41,76 +46,103 @@ def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
     return parse_number_columns(parse_time_columns(fields))
 
 
-class Exports:
-    """The exports in an input folder: its archive if it has one, else its CSV files."""
+class ExportArchive:
+    """Exports that are kept whole in the rows of a Parquet table."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._archived = Folder(spark, folder).has(ARCHIVE_NAME)
-        self._path = f"{folder}/{ARCHIVE_NAME}" if self._archived else folder
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
 
     def lines(self) -> DataFrame:
         """The lines of all exports that are there now."""
-        if self._archived:
-            return archive_lines(conform(self._spark.read.parquet(self._path), EXPORT_ARCHIVE))
-        scan = self._spark.read.options(**_TEXT_OPTIONS).text(self._path)
-        # A scan passes over files of zero bytes, so their names are taken from its listing.
-        listing = self._spark.createDataFrame([(path,) for path in scan.inputFiles()], "path string")
-        return _file_lines(_with_origin(scan), listing.select(_file_name(F.col("path"))))
+        return self.lines_of(conform(self._spark.read.parquet(self._path), EXPORT_ARCHIVE))
 
     def arrivals(self) -> DataFrame:
         """Exports as they arrive, as a stream whose batches ``lines_of`` takes."""
-        if self._archived:
-            return stream_parquet(self._spark, self._path, EXPORT_ARCHIVE)
-        return _with_origin(arriving_files(self._spark).options(**_TEXT_OPTIONS).text(self._path))
-
-    def lines_of(self, batch: DataFrame) -> DataFrame:
-        """The lines of the exports in one batch of ``arrivals``."""
-        if self._archived:
-            return archive_lines(batch)
-        return _file_lines(batch, batch.select("file_name").distinct())
-
-
-def archive_lines(archive: DataFrame) -> DataFrame:
-    """The lines of archived exports, dealt out in blocks so that no task parses a large file."""
-    content = F.replace(F.concat("content", F.lit("\n")), F.lit("\r\n"), F.lit("\n"))
-    content = F.substr(content, F.col("content").startswith(_BYTE_ORDER_MARK).cast("int") + 1)
-    files = archive.select("file_name", F.array_remove(F.split(content, "\n"), "").alias("lines"))
-    block = F.floor(F.col("number") / _LINES_PER_BLOCK)
-    return (
-        _with_layout(files, F.get("lines", 0))
-        .select("file_name", "width", "places", F.posexplode_outer("lines").alias("number", "line"))
-        .repartition(SHUFFLE_PARTITIONS.get(archive.sparkSession), "file_name", block)
-        .withColumn("line", F.when(F.col("number") > 0, F.col("line")))
-        .select("file_name", "line", "width", "places")
-    )
-
-
-def _file_name(path: Column) -> Column:
-    escaped = F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(escaped).alias("file_name")
-
-
-def _with_origin(scan: DataFrame) -> DataFrame:
-    return scan.select(
-        _file_name(F.col("_metadata.file_path")),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.regexp_replace("value", "\r\\z", "").alias("line"),
-    )
+        return stream_parquet(self._spark, self._path, EXPORT_ARCHIVE)
+
+    def lines_of(self, files: DataFrame) -> DataFrame:
+        """The lines of some exports, dealt out in blocks so that no task parses a large file."""
+        content = F.replace(F.concat("content", F.lit("\n")), F.lit("\r\n"), F.lit("\n"))
+        start = F.col("content").startswith(_BYTE_ORDER_MARK).cast("int") + 1
+        lines = F.array_remove(F.split(F.substr(content, start), "\n"), "")
+        number = F.col("number")
+        block = F.floor(number / _LINES_PER_BLOCK)
+        return (
+            _with_layout(files.withColumn("lines", lines), F.get("lines", 0))
+            .select("*", F.posexplode_outer("lines").alias("number", "line"))
+            .select(*_LINE_COLUMNS, number)
+            .repartition(SHUFFLE_PARTITIONS.get(self._spark), "file_name", block)
+            .withColumn("line", F.when(number > 0, F.col("line")))
+            .drop("number")
+        )
+
+
+class ExportFiles:
+    """Exports that are CSV files in a folder or below it, named by their path within it."""
+
+    def __init__(self, spark: SparkSession, folder: Folder):
+        self._spark, self._folder = spark, folder
 
+    def lines(self) -> DataFrame:
+        """The lines of all exports that are there now."""
+        scan = self._spark.read.options(**_TEXT_OPTIONS).text(self._folder.path)
+        # A scan passes over files of zero bytes, so every listed file is given an empty line.
+        paths = self._spark.createDataFrame([(path,) for path in scan.inputFiles()], "path string")
+        blanks = paths.select(self._name(F.col("path")), F.lit(0), F.lit(""))
+        return self.lines_of(self._with_origin(scan).union(blanks))
 
-def _file_lines(scan: DataFrame, names: DataFrame) -> DataFrame:
-    """Bind lines to headers by a join, which lets many tasks read the splits of one large file."""
-    order = F.struct("split_start", F.monotonically_increasing_id().alias("row"))
-    lines = scan.withColumn("order", order).where(F.col("line") != "")
-    first_lines = lines.groupBy("file_name").agg(
-        F.min("order").alias("header_order"), F.min_by("line", "order").alias("header")
-    )
-    headers = _with_layout(names.join(first_lines, "file_name", "left"), F.col("header"))
-    layouts = Lookup(headers.drop("header"), ["file_name"])
-    body = layouts.join(lines).where(F.col("order") != F.col("header_order"))
-    everything = body.unionByName(layouts.table, allowMissingColumns=True)
-    return everything.select("file_name", "line", "width", "places")
+    def arrivals(self) -> DataFrame:
+        """Exports as they arrive, as a stream whose batches ``lines_of`` takes.
+
+        A file must appear whole, as by a rename. One of zero bytes goes unnoticed.
+        """
+        reader = arriving_files(self._spark).options(**_TEXT_OPTIONS)
+        return self._with_origin(reader.text(self._folder.path))
+
+    def lines_of(self, scan: DataFrame) -> DataFrame:
+        """Bind lines to headers by a join, so that many tasks can read the splits of one file.
+
+        Row numbers may differ from one scan to the next, so the header is known by its text. All
+        lines of its kind are taken out, and one fewer are put back. Lines that could be no valid
+        header count as one kind, which loses the text of refused files but keeps their length.
+        """
+        line = F.col("line")
+        lines = scan.withColumn("kind", F.when((line == "") | line.contains(HEADER_NAMES[1]), line))
+        order = F.struct(line == "", "split_start", "row", line)
+        headers = (
+            lines.withColumn("row", F.monotonically_increasing_id())
+            .groupBy("file_name", "kind")
+            .agg(F.min(order).alias("first"), F.count_if(line != "").alias("n_lines"))
+            .groupBy("file_name")
+            .agg(F.min(F.struct("first", "kind", "n_lines")).alias("header"))
+        )
+        layouts = Lookup(_with_layout(headers, F.col("header.first.line")), ["file_name"])
+        is_body = (line != "") & ~F.col("kind").eqNullSafe(F.col("header.kind"))
+        body = layouts.join(lines).where(is_body)
+        put_back = expand(layouts.table, F.greatest("header.n_lines", F.lit(1)), "copy").withColumn(
+            "line", F.when(F.col("copy") > 0, F.col("header.first.line"))
+        )
+        return body.select(*_LINE_COLUMNS).union(put_back.select(*_LINE_COLUMNS))
+
+    def _name(self, url: Column) -> Column:
+        parts = F.split(F.parse_url(url, F.lit("PATH")), "/", self._folder.depth() + 2)
+        escaped = F.replace(F.element_at(parts, -1), F.lit("+"), F.lit("%2B"))
+        return F.url_decode(escaped).alias("file_name")
+
+    def _with_origin(self, scan: DataFrame) -> DataFrame:
+        return scan.select(
+            self._name(F.col("_metadata.file_path")),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.regexp_replace("value", "\r\\z", "").alias("line"),
+        )
+
+
+def open_exports(spark: SparkSession, path: str) -> ExportArchive | ExportFiles:
+    """The exports of an input folder: its archive if it has one, else its CSV files."""
+    folder = Folder(spark, path)
+    if folder.has(_ARCHIVE_NAME):
+        return ExportArchive(spark, f"{folder.path}/{_ARCHIVE_NAME}")
+    return ExportFiles(spark, folder)
 
 
 def _with_layout(files: DataFrame, header: Column) -> DataFrame:

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridload.operators.joins import Lookup, attach, join_on
-from gridload.settings import COMPACT_AFTER
 from gridload.scratch import output_folder
+from gridload.settings import COMPACT_AFTER
 from gridload.sources.versions import Folder, Version, VersionedFolder
 
-# Kinds of version. A compaction shares its number with the changes it absorbs, and sorts after them.
+# Kinds of version. A compaction has the number of the last changes in it, and sorts after them.
 _APPEND, _CHANGES, _FULL = "append", "changes", "full"
 _VERSION, _DELETED = "_version", "_deleted"
 
@@ -79,13 +79,12 @@ class Table:
             changes = changes.fillna({_DELETED: True})
         with self._folder.publishing(_CHANGES, batch) as version:
             changes.withColumn(_VERSION, F.lit(version.number)).write.parquet(version.path)
-        if len(self._live_versions()) > COMPACT_AFTER.get(self._spark):
-            self.compact()
+        self.compact()
 
     def compact(self) -> None:
-        """Rewrite the table as one version, so that reading it is a plain scan again."""
+        """Once many versions have piled up, rewrite them as one, which is a plain scan again."""
         live = self._live_versions()
-        if len(live) > 1:
+        if len(live) > COMPACT_AFTER.get(self._spark):
             with self._folder.publishing(_FULL, live[0].number) as version:
                 self.read().write.parquet(version.path)
 
@@ -152,7 +151,8 @@ class PartitionedTable:
     def replace_partitions(self, rows: DataFrame, even_if_empty: Sequence[object] = ()) -> None:
         """Replace, all at once, the partitions that ``rows`` has values for and the listed ones."""
         with self._folder.publishing("partitions") as version:
-            rows.hint("rebalance", self._column).write.partitionBy(self._column).parquet(version.path)
+            gathered = rows.hint("rebalance", self._column)
+            gathered.write.partitionBy(self._column).parquet(version.path)
             for value in even_if_empty:
                 Folder(self._spark, version.path).touch(f"{self._column}={value}/_REPLACED")
 

@@ -22,10 +22,9 @@ def conform(df: DataFrame, schema: StructType = READINGS) -> DataFrame:
     missing = [name for name in schema.names if name not in available]
     if missing:
         raise ValueError(f"the input lacks the columns {', '.join(missing)}")
-    typed = {field.name: F.col(field.name).cast(field.dataType) for field in schema}
-    return df.select(
-        [(finite(value) if name in MEASURES else value).alias(name) for name, value in typed.items()]
-    )
+    typed = df.select([F.col(field.name).cast(field.dataType) for field in schema])
+    measures = {name: finite(F.col(name)) for name in MEASURES if name in schema.names}
+    return typed.toDF(*schema.names).withColumns(measures)
 
 
 def load_readings(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:

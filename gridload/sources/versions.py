@@ -23,6 +23,10 @@ class Folder:
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def depth(self) -> int:
+        """The number of names in the folder's absolute path."""
+        return self._files.makeQualified(self._to_path(self.path)).depth()
+
     def has(self, name: str) -> bool:
         """Whether something exists under this relative name."""
         return self._files.exists(self._to_path(f"{self.path}/{name}"))

@@ -1,7 +1,7 @@
 """Each job's result stated in plain SQL, which the tests run in DuckDB and compare it with.
 
-A job's statement is ``sql/<job>.sql`` beside its module. It may use the views in ``plans/sql/views``
-by name, and those it needs are put in front of it.
+A job's statement is ``sql/<job>.sql`` beside its module. It may use the views in
+``plans/sql/views`` by name, and those it needs are put in front of it.
 """
 
 import inspect

@@ -11,12 +11,12 @@ from gridload.days import CALENDAR, DayRange
 from gridload.functions.clock import month_of
 from gridload.functions.moments import Moments
 from gridload.operators.corrections import MESSAGE_ORDER
-from gridload.operators.joins import Lookup, join_on
+from gridload.operators.joins import Lookup
 from gridload.operators.ranking import running_max
 from gridload.operators.regression import X, Y, fitted_value, pair_moments
 from gridload.operators.selection import drop_missing
 from gridload.schema import ZONE
-from gridload.scratch import cached
+from gridload.scratch import checkpoint
 from gridload.sources.tables import load_readings, stream_feed
 from gridload.streaming.runner import StreamJob
 
@@ -32,44 +32,47 @@ _RESIDUAL_ALERT_SCHEMA = (
 _SMALLEST_RMSE = 1e-6
 
 
-def _monthly_loads(rows: DataFrame) -> DataFrame:
-    return drop_missing(rows, ["location", "day", "energy"]).withColumn("month", month_of("day"))
-
-
 def stream_new_peaks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
     """Keep ``peak_alerts``: the messages that set a new monthly peak load for their zone.
 
-    A message that arrives out of order restates or withdraws the alerts published after it. One that
-    is no alert can never become one, so the standing alerts are all the state there is to keep.
+    A message that arrives out of order restates or withdraws the alerts published after it. One
+    that is no alert can never become one, so the standing alerts are all the state there is.
     """
     job = StreamJob(spark, "new_peaks", out_dir, every)
-    stored, alerts = job.table("stored_peaks"), job.table("peak_alerts", [*_ZONE_MONTH, "message_id"], _PEAK_ALERT_SCHEMA)
+    alerts = job.table("peak_alerts", [*_ZONE_MONTH, "message_id"], _PEAK_ALERT_SCHEMA)
+    stored = job.table("stored_peaks")
     if not stored.exists():
         months = _monthly_loads(load_readings(spark, data_dir)).groupBy(*_ZONE_MONTH)
         stored.replace(months.agg(F.max("energy").alias("stored_peak")))
     stored_peaks = Lookup(stored.read(), _ZONE_MONTH)
 
-    def exceeds(peak: str) -> Column:
-        return F.col(peak).isNull() | (F.col("energy") > F.col(peak))
-
     def revise(messages: DataFrame, number: int) -> None:
         standing = alerts.read(matching=messages.select(*_ZONE_MONTH))
         entrants = stored_peaks.join(standing.select(messages.columns).union(messages), "left")
-        with cached(entrants.where(exceeds("stored_peak")).distinct()) as contenders:
-            records = (
-                running_max(contenders, "energy", _ZONE_MONTH, MESSAGE_ORDER)
-                .withColumn("previous_peak", F.greatest("energy_before", "stored_peak"))
-                .where(exceeds("previous_peak"))
-            )
-            alerts.upsert(records.select(*messages.columns, "previous_peak"), number, contenders)
+        contenders = checkpoint(entrants.where(_exceeds("stored_peak")).distinct())
+        records = (
+            running_max(contenders, "energy", _ZONE_MONTH, MESSAGE_ORDER)
+            .withColumn("previous_peak", F.greatest("energy_before", "stored_peak"))
+            .where(_exceeds("previous_peak"))
+            .select(*messages.columns, "previous_peak")
+        )
+        alerts.upsert(records, number, restated=contenders)
 
     loads = _monthly_loads(stream_feed(spark, data_dir))
     job.follow(loads.select(*_ZONE_MONTH, *MESSAGE_ORDER, "energy"), revise)
     return alerts.read().drop("published_at")
 
 
+def _monthly_loads(rows: DataFrame) -> DataFrame:
+    return drop_missing(rows, ["location", "day", "energy"]).withColumn("month", month_of("day"))
+
+
+def _exceeds(peak: str) -> Column:
+    return F.col(peak).isNull() | (F.col("energy") > F.col(peak))
+
+
 def stream_residual_alerts(
     spark: SparkSession,
     data_dir: str,
@@ -85,21 +88,23 @@ def stream_residual_alerts(
     by more than ``sigmas`` times the line's root mean squared residual.
     """
     job = StreamJob(spark, "residual_alerts", out_dir, every)
-    stored, alerts = job.table("alert_models"), job.table("residual_alerts", schema=_RESIDUAL_ALERT_SCHEMA)
+    alerts = job.table("residual_alerts", schema=_RESIDUAL_ALERT_SCHEMA)
+    stored = job.table("alert_models")
     if not stored.exists():
         stored.replace(_alert_models(load_readings(spark, data_dir, days)))
     models = Lookup(stored.read(), ZONE)
 
     def score(messages: DataFrame, number: int) -> None:
-        residual = F.col(Y) - fitted_value()
         found = (
             models.join(messages)
-            .where(F.abs(residual) > sigmas * F.col("rmse"))
-            .select("message_id", "location", fitted_value().alias("y_fit"), residual.alias("residual"), "rmse")
+            .withColumns({"y_fit": fitted_value(), "residual": F.col(Y) - fitted_value()})
+            .where(F.abs("residual") > sigmas * F.col("rmse"))
         )
         # Only alerts have to be told from their redeliveries, and the table already lists those.
-        raised = alerts.read().select("message_id")
-        alerts.append(join_on(found.distinct(), raised, ["message_id"], "left_anti"), number)
+        raised = alerts.read()
+        fresh = found.select(raised.columns).distinct().join(raised, "message_id", "left_anti")
+        alerts.append(fresh, number)
+        alerts.compact()
 
     job.follow(stream_feed(spark, data_dir).select("message_id", "location", X, Y), score)
     return alerts.read()
@@ -107,6 +112,9 @@ def stream_residual_alerts(
 
 def _alert_models(readings: DataFrame) -> DataFrame:
     pairs = Moments()
-    rmse = F.sqrt(pairs.least_squared_error / pairs.n).alias("rmse")
-    models = pair_moments(drop_missing(readings, ZONE), "location").select("location", *pairs.line(), rmse)
-    return models.where(F.col("rmse") >= _SMALLEST_RMSE)
+    return (
+        pair_moments(drop_missing(readings, ZONE), "location")
+        .withColumn("rmse", F.sqrt(pairs.least_squared_error / pairs.n))
+        .where(F.col("rmse") >= _SMALLEST_RMSE)
+        .select("location", *pairs.line(), "rmse")
+    )

@@ -8,8 +8,8 @@ from gridload.operators import ingest
 from gridload.operators.corrections import latest_per
 from gridload.operators.quality import has_key, keyless_rows
 from gridload.schema import FEED, READING_COLUMNS, READING_KEY, READINGS
-from gridload.sources.exports import Exports
 from gridload.scratch import cached
+from gridload.sources.exports import open_exports
 from gridload.sources.tables import stream_feed
 from gridload.streaming.runner import StreamJob
 
@@ -22,7 +22,7 @@ def stream_csv_ingest(
     Refused files and rejected lines go to ``export_quarantine``. Returns what the table holds per
     zone and day.
     """
-    job, exports = StreamJob(spark, "csv_ingest", out_dir, every), Exports(spark, data_dir)
+    job, exports = StreamJob(spark, "csv_ingest", out_dir, every), open_exports(spark, data_dir)
     readings = job.table("readings", schema=f"file_name string, {READINGS.toDDL()}")
     quarantine = job.table("export_quarantine")
 
@@ -61,5 +61,5 @@ def stream_upsert_readings(
 
     # A message without a key competes only with its own redeliveries.
     feed = stream_feed(spark, data_dir).withColumn("stray", F.when(~has_key(), F.col("message_id")))
-    job.follow(latest_per(feed, *READING_KEY, "stray").drop("stray"), store)
+    job.follow_state(latest_per(feed, *READING_KEY, "stray").drop("stray"), store)
     return current.read().select(*READING_COLUMNS, "message_id", "published_at")

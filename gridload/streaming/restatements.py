@@ -15,10 +15,14 @@ from gridload.operators.joins import attach
 from gridload.operators.regression import X, Y, pair_moments
 from gridload.operators.selection import drop_missing
 from gridload.schema import MAIN_ZONE, READING_KEY, ZONE, zone_columns
+from gridload.scratch import checkpoint
 from gridload.sources.tables import stream_feed
 from gridload.streaming.runner import StreamJob
 
 _MODEL_SCHEMA = "location string, n_pairs long, intercept double, slope double"
+_SPREAD_SCHEMA = (
+    "location string, datetime_hourly timestamp_ntz, lmp double, `{main_lmp}` double, spread double"
+)
 _ZONE_DATE = ("location", "date")
 
 
@@ -48,7 +52,7 @@ def stream_fit_ols(
         models.upsert(pooled.select(*ZONE, *Moments().line()), number, restated=zones)
 
     winners = _current_values(spark, data_dir, [X, Y])
-    job.follow(winners.withColumn("date", F.col("datetime_hourly").cast("date")), refit)
+    job.follow_state(winners.withColumn("date", F.col("datetime_hourly").cast("date")), refit)
     return models.read()
 
 
@@ -64,21 +68,20 @@ def stream_price_spread(
 
     Either side may arrive first. A change in the main zone restates that time for all zones.
     """
-    job, main_lmp = StreamJob(spark, "price_spread", out_dir, every), f"{zone_columns([main_zone])[0]}_lmp"
-    prices = job.table("current_prices", READING_KEY)
-    schema = f"location string, datetime_hourly timestamp_ntz, lmp double, `{main_lmp}` double, spread double"
-    spreads = job.table("price_spreads", READING_KEY, schema)
+    main_lmp = f"{zone_columns([main_zone])[0]}_lmp"
     is_main = F.col("location") == main_zone
+    job = StreamJob(spark, "price_spread", out_dir, every)
+    prices = job.table("current_prices", READING_KEY)
+    spreads = job.table("price_spreads", READING_KEY, _SPREAD_SCHEMA.format(main_lmp=main_lmp))
 
     def restate(changed: DataFrame, number: int) -> None:
         prices.upsert(changed, number)
         beside_new_main = prices.read(matching=changed.where(is_main).select("datetime_hourly"))
-        affected = beside_new_main.unionByName(changed).where(~is_main).distinct()
-        main = prices.read(matching=changed.select("datetime_hourly")).where(is_main)
-        main = main.select("datetime_hourly", F.col("lmp").alias(main_lmp))
+        affected = checkpoint(beside_new_main.unionByName(changed).where(~is_main).distinct())
+        main = prices.read().where(is_main).select("datetime_hourly", F.col("lmp").alias(main_lmp))
         paired = attach(affected, main, ["datetime_hourly"])
-        paired = drop_missing(paired.withColumn("spread", F.col("lmp") - F.col(main_lmp)), ["spread"])
-        spreads.upsert(paired, number, restated=affected)
+        paired = paired.withColumn("spread", F.col("lmp") - F.col(main_lmp))
+        spreads.upsert(drop_missing(paired, ["spread"]), number, restated=affected)
 
-    job.follow(_current_values(spark, data_dir, ["lmp"]), restate)
+    job.follow_state(_current_values(spark, data_dir, ["lmp"]), restate)
     return spreads.read()

@@ -11,6 +11,8 @@ from gridload.functions.tasks import in_task
 from gridload.scratch import checkpoint, output_folder
 from gridload.sources.store import Table
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 
 class StreamJob:
     """One streaming job's tables and progress, which must be kept or discarded together.
@@ -24,23 +26,19 @@ class StreamJob:
         self._folder = output_folder(spark, out_dir)
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
 
-    def table(self, name: str, key: Sequence[str] = (), schema: StructType | str | None = None) -> Table:
+    def table(
+        self, name: str, key: Sequence[str] = (), schema: StructType | str | None = None
+    ) -> Table:
         """A table in the job's output folder."""
         return Table(self._spark, f"{self._folder}/{name}", key, schema)
 
-    def follow(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
-        """Hand ``apply`` the new or changed rows of each batch with its number, until the end."""
-
-        def handle(batch: DataFrame, number: int) -> None:
-            # The batch must be computed once and in full for its state to be saved, also when its
-            # tables then skip it, read it twice or lose an executor while reading it.
-            apply(checkpoint(batch), number)
-
+    def follow(self, stream: DataFrame, apply: BatchHandler) -> None:
+        """Hand ``apply`` each batch of a stream with its number, until the job ends."""
         query = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self._folder}/progress/{self._name}")
             .trigger(**self._trigger)
-            .foreachBatch(handle)
+            .foreachBatch(apply)
             .start()
         )
         try:
@@ -48,6 +46,14 @@ class StreamJob:
         finally:
             query.stop()
 
+    def follow_state(self, stream: DataFrame, apply: BatchHandler) -> None:
+        """``follow`` the rows that an aggregation or deduplication adds or changes.
+
+        Such a batch saves its state as it is computed. That must happen once and in full, whether
+        the tables then skip the batch, read it twice or lose an executor while reading it.
+        """
+        self.follow(stream, lambda batch, number: apply(checkpoint(batch), number))
+
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
     """Each message once, however often and however late it is delivered again.

@@ -27,7 +27,7 @@ def stream_heatmap_cells(
     feed = stream_feed(spark, data_dir).select("message_id", *_CELL, *HEATMAP_MEASURES)
     cells = heatmap_cells(first_deliveries(feed.where(F.coalesce(*HEATMAP_MEASURES).isNotNull())))
     table = job.table("heatmap_cells", _CELL, cells.schema)
-    job.follow(cells, table.upsert)
+    job.follow_state(cells, table.upsert)
     return table.read()
 
 
@@ -40,7 +40,7 @@ def stream_duration_curve(
     curves = sketch_curves(first_deliveries(loads), _CURVE_STEP, _CURVE_RANK_ERROR)
     points = curve_rows(curves, _CURVE_STEP).select("location", "percent", "n_loads", "energy")
     table = job.table("duration_curves", [*ZONE, "percent"], points.schema)
-    job.follow(points, table.upsert)
+    job.follow_state(points, table.upsert)
     return table.read()
 
 
@@ -79,5 +79,5 @@ def stream_daily_totals(
         )
         totals.upsert(updated, number)
 
-    job.follow(first_deliveries(drop_missing(stream_feed(spark, data_dir), ["day"])), add)
+    job.follow_state(first_deliveries(drop_missing(stream_feed(spark, data_dir), ["day"])), add)
     return totals.read()

@@ -15,11 +15,8 @@ from gridload.operators.ingest import HEADER_NAMES
 from gridload.schema import LABELS, MEASURES, READING_COLUMNS
 from tests.support import reading
 
-_DAYS = [
-    date.fromisoformat(first) + timedelta(days=later)
-    for first in ("2020-12-30", "2021-02-27", "2021-03-13", "2021-07-21", "2021-11-06", "2021-12-30")
-    for later in range(3)
-]
+_FIRST_DAYS = ("2020-12-30", "2021-02-27", "2021-03-13", "2021-07-21", "2021-11-06", "2021-12-30")
+_DAYS = [date.fromisoformat(first) + timedelta(days=n) for first in _FIRST_DAYS for n in range(3)]
 _ZONES = ["NEMA"] * 8 + ["VT"] * 4 + ["CT", "CT", 'Süd, "old"', "vt", "NEMA ", "ＶＴ", "", "🔌", None]
 
 # Zones in which some measures are the same in every reading.

@@ -31,7 +31,8 @@ def test_a_result_is_printed_or_stored(spark, awkward_dir, tmp_path, capsys):
     main(arguments)
     assert "stuck sensor" in capsys.readouterr().out
     main([*arguments, "--out", str(tmp_path)])
-    sql = "SELECT location, max(energy) AS peak FROM clean_readings WHERE year(day) = 2020 GROUP BY ALL"
+    sql = """SELECT location, max(energy) AS peak
+             FROM clean_readings WHERE year(day) = 2020 GROUP BY ALL"""
     assert_matches_sql(Table(spark, f"{tmp_path}/peak_load").read(), sql, awkward_dir)
 
 

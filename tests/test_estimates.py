@@ -25,7 +25,8 @@ def test_approximate_duration_curves(spark, data_dir):
     loads = query(data_dir, "SELECT * FROM selected WHERE energy IS NOT NULL")
     assert_good_curves(result, loads, ["location"], 1, 0.001)
     for curve in groups(to_pandas(result), "location").values():
-        np.testing.assert_allclose(curve.peak_fraction, curve.energy / (curve.energy.max() or np.nan))
+        peak = curve.energy.max() or np.nan
+        np.testing.assert_allclose(curve.peak_fraction, curve.energy / peak)
 
 
 def test_live_duration_curves(spark, data_dir):
@@ -34,9 +35,7 @@ def test_live_duration_curves(spark, data_dir):
 
 
 def test_requested_duration_curves(spark, data_dir, either_scale):
-    loads = query(
-        data_dir, "SELECT request_id, location, energy FROM requested_readings WHERE energy IS NOT NULL"
-    )
+    loads = query(data_dir, "SELECT request_id, location, energy FROM requested_readings").dropna()
     result = requests.approx_request_curves(spark, data_dir)
     assert_good_curves(result, loads, ["request_id", "location"], 10, 0.02)
 
@@ -65,8 +64,8 @@ def test_the_sample_is_drawn_from_each_zone_and_resembles_it(spark, data_dir):
         drawn, available = (Counter(map(str, rows[point].to_numpy())) for rows in (sample, pairs))
         assert drawn <= available
         for name in point[1:]:
-            shares = [np.sort(rows[name]).searchsorted(pairs[name], "right") / len(rows) for rows in (sample, pairs)]
-            assert np.abs(shares[0] - shares[1]).max() <= 0.15
+            in_sample = np.sort(sample[name]).searchsorted(pairs[name], "right") / len(sample)
+            assert np.abs(in_sample - pairs[name].rank(method="max", pct=True)).max() <= 0.15
 
 
 def test_the_sample_does_not_depend_on_the_order_of_rows(spark, awkward_dir):
@@ -83,7 +82,8 @@ def test_copies_are_as_likely_to_be_drawn_as_any_other_pair(spark):
         F.greatest(F.floor(F.col("id") / n_zones) - n_copies + 1.0, F.lit(0.0)).alias("t_f"),
         F.lit(0.5).alias("energy_normalized"),
     )
-    drawn = to_pandas(scatter_sample(pairs, 30)).groupby("location").t_f.agg(lambda t: (t == 0).sum())
+    sample = to_pandas(scatter_sample(pairs, 30))
+    drawn = (sample.t_f == 0).groupby(sample.location).sum()
     # The mean and variance of a hypergeometric count.
     assert drawn.mean() == pytest.approx(10, abs=0.5)
     assert drawn.var() == pytest.approx(30 * 2 / 9 * 270 / 299, rel=0.3)
@@ -94,7 +94,8 @@ def test_the_thinned_series_stays_close_to_the_full_one(spark, data_dir):
     zones = groups(query(data_dir, "SELECT * FROM hourly_loads"), "location")
     assert kept.keys() == zones.keys()
     for key, zone in zones.items():
-        full, thin = (rows.set_index("hour_start").energy.sort_index() for rows in (zone, kept[key]))
+        full = zone.set_index("hour_start").energy.sort_index()
+        thin = kept[key].set_index("hour_start").energy.sort_index()
         assert thin.index.is_unique and list(thin.index[[0, -1]]) == list(full.index[[0, -1]])
         np.testing.assert_allclose(thin, full[thin.index], atol=1e-9)
         drawn = np.interp(full.index.asi8, thin.index.asi8, thin)

@@ -160,7 +160,8 @@ def test_the_report_holds_every_dataset(readings):
 
 def test_a_zone_without_data_empties_only_what_needs_it(readings):
     report = sizes(range_report(readings, JAN_1, JAN_2, ("VT", "ME"), "ME"))
-    assert {name for name, size in report.items() if not size} == {"duration", "temperature", "price"}
+    empty = {name for name, size in report.items() if not size}
+    assert empty == {"duration", "temperature", "price"}
 
 
 def test_a_range_without_readings_gives_empty_datasets(readings):

@@ -51,12 +51,14 @@ def test_clusters_are_the_means_of_their_members(spark, sample_dir, tmp_path):
     assert np.mean(distances.argmin(axis=1) == cluster) >= 0.99
     assert (days.distance**2).sum() <= 0.5 * ((shapes - shapes.mean(axis=0)) ** 2).sum()
     stored = to_pandas(Table(spark, f"{tmp_path}/shape_centres").read())
-    np.testing.assert_allclose(stored.pivot(index="cluster", columns="hour", values="peak_fraction"), centres)
+    by_hour = stored.pivot(index="cluster", columns="hour", values="peak_fraction")
+    np.testing.assert_allclose(by_hour, centres)
 
 
 @pytest.mark.parametrize("n_distinct", [1, 3, 5])
 def test_rare_shapes_get_clusters_of_their_own(spark, n_distinct):
-    rows = [([1.0] + [0.7 + 1e-10 * number] * 23,) for number in [0] * 500 + list(range(n_distinct))]
+    variants = [0] * 500 + list(range(n_distinct))
+    rows = [([1.0] + [0.7 + 1e-10 * variant] * 23,) for variant in variants]
     days, _ = cluster_shapes(spark.createDataFrame(rows, "shape array<double>"))
     assert days.agg(F.count_distinct("cluster"), F.max("distance")).first() == (n_distinct, 0.0)
 
@@ -84,21 +86,26 @@ def test_completion_beats_the_zone_mean_on_held_out_cells(spark, sample_dir):
     for _, cells in to_pandas(heatmaps.complete_heatmaps(spark, sample_dir)).groupby("measure"):
         test = cells[cells.held_out]
         means = test.location.map(cells[~cells.held_out].groupby("location")["observed"].mean())
-        assert (test.estimate - test.observed).abs().mean() <= 0.4 * (means - test.observed).abs().mean()
+        error = (test.estimate - test.observed).abs().mean()
+        assert error <= 0.4 * (means - test.observed).abs().mean()
 
 
 def test_completion_never_sees_held_out_values_or_costs(spark, awkward_dir, tmp_path):
     held_out = (F.dayofmonth("day") + F.ascii("location")) % 10 == 0
-    other = altered(spark, awkward_dir, tmp_path, {"t_f": held_out, "lmp": held_out, "total_lmp": F.lit(True)})
-    results = [heatmaps.complete_heatmaps(spark, folder).drop("observed") for folder in (awkward_dir, other)]
-    assert_same_rows(*(result.toArrow() for result in results))
+    changes = {"t_f": held_out, "lmp": held_out, "total_lmp": F.lit(True)}
+    results = [
+        heatmaps.complete_heatmaps(spark, folder).drop("observed").toArrow()
+        for folder in (awkward_dir, altered(spark, awkward_dir, tmp_path, changes))
+    ]
+    assert_same_rows(*results)
 
 
 def test_a_lone_zone_is_completed_from_its_nearby_days(spark):
     days = {"01-01": -50.0, "07-01": 70.0, "07-02": None, "07-03": 80.0}
     rows = [reading("A", f"2021-{day} 12:00", t_f=t_f) for day, t_f in days.items()]
     cells = complete_heatmaps(readings_frame(spark, rows), hold_out_every=0)
-    assert rows_of(cells.where("day = '2021-07-02'"), "measure", "estimate") == [("lmp", None), ("t_f", 75.0)]
+    gap = cells.where("day = '2021-07-02'")
+    assert rows_of(gap, "measure", "estimate") == [("lmp", None), ("t_f", 75.0)]
 
 
 def test_every_hour_with_a_baseline_gets_a_finite_forecast(spark, data_dir):
@@ -106,14 +113,21 @@ def test_every_hour_with_a_baseline_gets_a_finite_forecast(spark, data_dir):
     sql = """
         SELECT a.location, a.hour_start, a.energy AS actual, b.energy AS baseline, true AS predicted
         FROM hourly_loads a
-        JOIN hourly_loads b ON a.location = b.location AND a.hour_start = b.hour_start + INTERVAL 1 DAY
+        JOIN hourly_loads b
+          ON a.location = b.location AND a.hour_start = b.hour_start + INTERVAL 1 DAY
         WHERE a.hour_start >= DATE '2021-11-01'"""
-    assert_matches_sql(result.withColumn("predicted", F.abs("predicted") < float("inf")), sql, data_dir)
+    is_finite = F.abs("predicted") < float("inf")
+    assert_matches_sql(result.withColumn("predicted", is_finite), sql, data_dir)
+
+
+def error_ratio(forecast):
+    hours = to_pandas(forecast)
+    errors = hours[["predicted", "baseline"]].sub(hours.actual, axis=0).abs().sum()
+    return errors.predicted / errors.baseline
 
 
 def test_the_forecast_beats_repeating_yesterday(spark, sample_dir):
-    hours = to_pandas(learning.day_ahead_load_forecast(spark, sample_dir))
-    assert (hours.predicted - hours.actual).abs().sum() <= 0.9 * (hours.baseline - hours.actual).abs().sum()
+    assert error_ratio(learning.day_ahead_load_forecast(spark, sample_dir)) <= 0.7
 
 
 def test_the_forecast_never_sees_the_last_24_hours(spark, sample_dir, tmp_path):
@@ -131,6 +145,16 @@ def test_the_forecast_never_sees_the_last_24_hours(spark, sample_dir, tmp_path):
     assert_same_rows(*results)
 
 
+def test_a_new_zone_is_forecast_with_the_shared_weights(spark, sample_dir, tmp_path):
+    is_new = (F.col("location") == "NEMA") & (F.col("datetime_hourly").cast("date") >= "2021-11-01")
+    renamed = load_readings(spark, sample_dir).withColumn(
+        "location", F.when(is_new, "new").otherwise(F.col("location"))
+    )
+    renamed.write.parquet(f"{tmp_path}/readings.parquet")
+    result = learning.day_ahead_load_forecast(spark, str(tmp_path))
+    assert error_ratio(result.where("location = 'new'")) < 0.95
+
+
 def test_without_training_hours_the_forecast_repeats_yesterday(spark, tmp_path):
     rows = [reading("A", f"2021-12-0{day} 08:00", energy=10.0 * day) for day in (1, 2)]
     result = learning.day_ahead_load_forecast(spark, write_tables(tmp_path, readings=rows))
@@ -140,12 +164,13 @@ def test_without_training_hours_the_forecast_repeats_yesterday(spark, tmp_path):
 def test_every_priced_hour_late_in_a_month_gets_a_probability(spark, data_dir):
     result = learning.price_spike_risk(spark, data_dir)
     sql = """
-        SELECT location, date_trunc('hour', datetime_hourly) AS hour_start, max(lmp) >= 100 AS spike,
-               true AS probability
+        SELECT location, date_trunc('hour', datetime_hourly) AS hour_start,
+               max(lmp) >= 100 AS spike, true AS probability
         FROM clean_readings
         WHERE location IS NOT NULL AND lmp IS NOT NULL AND dayofmonth(datetime_hourly) >= 22
         GROUP BY ALL"""
-    assert_matches_sql(result.withColumn("probability", F.col("probability").between(0, 1)), sql, data_dir)
+    in_range = F.col("probability").between(0, 1)
+    assert_matches_sql(result.withColumn("probability", in_range), sql, data_dir)
 
 
 def test_spikes_are_ranked_above_calm_hours(spark, sample_dir):
@@ -158,8 +183,8 @@ def test_spikes_are_ranked_above_calm_hours(spark, sample_dir):
 def test_spike_risk_never_sees_the_prices_it_is_tested_on(spark, sample_dir, tmp_path):
     tested = F.dayofmonth(F.col("datetime_hourly").cast("date")) >= 22
     other = altered(spark, sample_dir, tmp_path, {"lmp": tested, "total_lmp": tested})
-    results = [learning.price_spike_risk(spark, folder).drop("spike") for folder in (sample_dir, other)]
-    assert_same_rows(*(result.toArrow() for result in results))
+    results = [learning.price_spike_risk(spark, folder) for folder in (sample_dir, other)]
+    assert_same_rows(*(result.drop("spike").toArrow() for result in results))
 
 
 def test_without_a_spike_to_learn_from_the_risk_is_low_but_not_nil(spark, tmp_path):
@@ -171,8 +196,8 @@ def test_without_a_spike_to_learn_from_the_risk_is_low_but_not_nil(spark, tmp_pa
 @pytest.mark.parametrize("job", [learning.day_ahead_load_forecast, learning.price_spike_risk])
 def test_a_stored_model_is_used_without_training_again(spark, sample_dir, tmp_path, job):
     trained = job(spark, sample_dir, f"{tmp_path}/out").toArrow()
-    only_trained_on = F.col("datetime_hourly").cast("date").between(date(2021, 7, 1), date(2021, 7, 5))
-    other = altered(spark, sample_dir, tmp_path, {"energy": only_trained_on, "lmp": only_trained_on})
+    early_july = F.col("datetime_hourly").cast("date").between(date(2021, 7, 1), date(2021, 7, 5))
+    other = altered(spark, sample_dir, tmp_path, {"energy": early_july, "lmp": early_july})
     assert_same_rows(job(spark, other, f"{tmp_path}/out", retrain=False).toArrow(), trained)
 
 
@@ -185,14 +210,17 @@ def test_planted_days_rank_first_and_explained_ones_are_not_flagged(spark):
         level = 100 + 2 * max(t_f - 65, 0) + max(60 - t_f, 0) - 15 * weekend + rng.uniform(-2, 2)
         for hour in range({nightless: 10, brief: 20}.get(day, 0), 24):
             energy = (level + (30 if hour >= 12 else -30)) * planted.get(day, 1)
-            rows.append(reading("A", start + timedelta(days=day, hours=hour), energy=energy, t_f=t_f))
-    days = unusual_load_days(readings_frame(spark, rows)).withColumn("number", F.datediff("load_date", F.lit(start.date())))
+            moment = start + timedelta(days=day, hours=hour)
+            rows.append(reading("A", moment, energy=energy, t_f=t_f))
+    days = unusual_load_days(readings_frame(spark, rows))
+    days = days.withColumn("number", F.datediff("load_date", F.lit(start.date())))
     assert rows_of(days.where("unusual"), "review_rank", "number") == [(1, 20), (2, 45)]
     assert rows_of(days.where("score IS NULL"), "number", "review_rank") == [(brief, None)]
 
 
 def test_every_day_with_a_load_is_listed_and_few_are_unusual(spark, data_dir):
     days = learning.unusual_load_days(spark, data_dir)
-    sql = "SELECT location, hour_start::DATE AS load_date, count(*) AS n_hours FROM hourly_loads GROUP BY ALL"
+    sql = """SELECT location, hour_start::DATE AS load_date, count(*) AS n_hours
+             FROM hourly_loads GROUP BY ALL"""
     assert_matches_sql(days.select("location", "load_date", "n_hours"), sql, data_dir)
     assert days.where("unusual").count() <= 0.1 * days.count()

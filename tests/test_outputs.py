@@ -51,14 +51,16 @@ def test_a_matrix_is_written_with_both_axes_ascending(spark, at_scale, awkward_d
 
 def test_the_model_table_is_written(spark, awkward_dir, tmp_path):
     demand.fit_ols(spark, awkward_dir, str(tmp_path))
-    assert_matches_statement(Table(spark, f"{tmp_path}/demand_models").read(), demand.fit_ols, awkward_dir)
+    models = Table(spark, f"{tmp_path}/demand_models").read()
+    assert_matches_statement(models, demand.fit_ols, awkward_dir)
 
 
 def test_an_extract_takes_its_own_origin_zones_and_columns(spark, awkward_dir, tmp_path):
     choice = {"origin": date(2020, 12, 1), "locations": ["CT", ""], "required": ["lmp"]}
     selection.extract_selection(spark, awkward_dir, str(tmp_path), lo=30, hi=31, **choice)
     sql = """SELECT * FROM clean_readings
-             WHERE day IN ('2020-12-31', '2021-01-01') AND location IN ('CT', '') AND lmp IS NOT NULL"""
+             WHERE day IN ('2020-12-31', '2021-01-01')
+               AND location IN ('CT', '') AND lmp IS NOT NULL"""
     assert_matches_sql(Table(spark, f"{tmp_path}/extract").read(), sql, awkward_dir)
     with pytest.raises(ValueError, match="reversed"):
         selection.extract_selection(spark, awkward_dir, str(tmp_path), lo=2, hi=1)
@@ -112,11 +114,8 @@ def test_a_report_refuses_bad_offsets_before_it_writes(spark, awkward_dir, tmp_p
 def test_a_report_takes_its_own_days_and_zones(spark, awkward_dir, tmp_path):
     choice = {"lo": 57, "hi": 73, "pair": ("CT", "nowhere"), "heatmap_zone": "VT"}
     points = reports.range_report(spark, awkward_dir, str(tmp_path), also=["models"], **choice)
-    assert rows_of(points.where("dataset NOT IN ('load', 'demand')").select("dataset", "location").distinct()) == [
-        ("fit", "CT"),
-        ("price", "VT"),
-        ("temperature", "VT"),
-    ]
+    zones = rows_of(points.where("dataset NOT IN ('load', 'demand')"), "dataset", "location")
+    assert set(zones) == {("fit", "CT"), ("price", "VT"), ("temperature", "VT")}
     folders = {path.parent.name: str(path.parent) for path in tmp_path.glob("report/v*/*/_SUCCESS")}
     assert set(folders) == {"load", "demand", "fit", "duration", "temperature", "price", "models"}
     sql = """SELECT location, datetime_hourly, energy FROM selected
@@ -125,7 +124,8 @@ def test_a_report_takes_its_own_days_and_zones(spark, awkward_dir, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("job", "write"), [(reports.range_report, 0), *((reports.csv_range_report, n) for n in range(3))]
+    ("job", "write"),
+    [(reports.range_report, 0), *((reports.csv_range_report, n) for n in range(3))],
 )
 def test_a_restart_leaves_one_complete_report(spark, awkward_dir, tmp_path, job, write):
     published = VersionedFolder(spark, f"{tmp_path}/report").published
@@ -161,16 +161,16 @@ def test_applying_the_same_feed_again_writes_no_rows(spark, awkward_dir, tmp_pat
 @pytest.mark.parametrize("job", FEED_JOBS)
 def test_applying_the_feed_in_parts_equals_applying_it_whole(spark, awkward_dir, tmp_path, job):
     tables = awkward.tables()
+    stored, feed = tables["readings"], tables["reading_feed"]
     for part in range(3):
-        feed = tables["reading_feed"][part::3]
-        data_dir = write_tables(tmp_path / str(part), readings=tables["readings"], reading_feed=feed)
+        data_dir = write_tables(tmp_path / str(part), readings=stored, reading_feed=feed[part::3])
         result = job(spark, data_dir, f"{tmp_path}/out")
     # A day stays marked as restated even if a later part replaces the message that touched it.
     expected = job(spark, awkward_dir)
     assert_same_rows(result.drop("restated").toArrow(), expected.drop("restated").toArrow())
 
 
-def test_a_merged_table_serves_other_jobs_and_quarantines_keyless_messages(spark, awkward_dir, tmp_path):
+def test_a_merged_table_serves_other_jobs_and_has_a_quarantine(spark, awkward_dir, tmp_path):
     for _ in range(2):
         corrections.merge_reading_feed(spark, awkward_dir, str(tmp_path))
     merged = "SELECT * EXCLUDE (message_id) FROM merged_readings"

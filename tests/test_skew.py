@@ -12,11 +12,14 @@ from gridload.operators.arrays import count_leading, expand
 from gridload.operators.joins import PIECES, attach, large_groups
 from gridload.operators.ranges import RangeSummary
 from gridload.operators.ranking import percent_points, rank_values, running_max, value_levels
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, to_pandas
 
 N_ROWS = 90_000
 spark_examples = settings(
-    max_examples=10, deadline=None, database=None, derandomize=True, suppress_health_check=HealthCheck
+    max_examples=10,
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=[HealthCheck.function_scoped_fixture],
 )
 
 
@@ -31,8 +34,8 @@ def skewed(spark):
 
 
 def largest_share(df):
-    sizes = [row["count"] for row in df.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
-    return max(sizes) / sum(sizes)
+    tasks = to_pandas(df.select(F.spark_partition_id().alias("task")))
+    return tasks.task.value_counts(normalize=True).max()
 
 
 def test_no_task_ranks_a_whole_zone_or_all_copies(at_scale, skewed):
@@ -70,14 +73,17 @@ def test_ranks_points_and_levels_agree_with_sorting(spark, at_scale, runs):
     points = [(percent, ordered[percent * (n - 1) // 100]) for percent in range(101)]
     assert rows_of(percent_points(ranked), "percent", "value") == points
     levels = [(ordered.index(value), ordered.count(value), n) for value in set(values)]
-    assert rows_of(value_levels(df, "value", ["zone"], []), "n_before", "n", "n_overall") == sorted(levels)
+    counted = value_levels(df, "value", ["zone"], [])
+    assert rows_of(counted, "n_before", "n", "n_overall") == sorted(levels)
 
 
 def test_a_running_maximum_carries_across_slices(spark, at_scale):
     values = [i * 7919 % 1000 + i for i in range(2000)]
-    df = spark.createDataFrame([("A", i // 9, i, v) for i, v in enumerate(values)], ["zone", "a", "b", "v"])
-    result = running_max(df, "v", ["zone"], ["a", "b"])
-    assert rows_of(result, "b", "v_before") == list(enumerate([None, *accumulate(values[:-1], max)]))
+    rows = [("A", i // 9, i, value) for i, value in enumerate(values)]
+    df = spark.createDataFrame(rows, ["zone", "day", "id", "value"])
+    result = running_max(df, "value", ["zone"], ["day", "id"])
+    expected = [None, *accumulate(values[:-1], max)]
+    assert rows_of(result, "id", "value_before") == list(enumerate(expected))
 
 
 @pytest.mark.parametrize("n_days", [1, 7, 8, 64, 365])

@@ -44,7 +44,8 @@ def test_an_upsert_replaces_all_rows_of_its_keys_null_included(table, frame):
     table.upsert(frame(("A", 5), (None, 6), ("C", 7)))
     table.upsert(frame(("C", None)))
     assert rows_of(table.read()) == [(None, 6), ("A", 5), ("B", 3), ("B", 3), ("C", None)]
-    assert rows_of(table.read(matching=frame((None, 0), ("A", 0)).select("zone"))) == [(None, 6), ("A", 5)]
+    wanted = frame((None, 0), ("A", 0)).select("zone")
+    assert rows_of(table.read(matching=wanted)) == [(None, 6), ("A", 5)]
 
 
 def test_restated_keys_without_a_row_are_deleted_and_can_return(table, frame):
