@@ -16,6 +16,7 @@ from gridload.settings import BROADCAST_BYTES, SHUFFLE_PARTITIONS, SMALL_GROUP_R
 
 PIECES = "_pieces"
 _SALT = "_salt"
+_EXACT_TYPES = (T.StringType, T.IntegralType, T.DateType, T.TimestampNTZType)
 _WORD_BYTES = 8
 # Several pieces per partition even out the collisions of hash partitioning.
 _PIECES_PER_PARTITION = 4
@@ -69,9 +70,10 @@ def salted_join(
     if busy is None:
         return join_on(rows, table, keys, how)
     pieces = F.coalesce(F.col(PIECES), F.lit(1))
-    # The partition id spreads even exact copies. Unlike a random salt, this one does not depend on
-    # the order of rows, so a task that is run again sends every row where it sent it before.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), pieces)
+    # A task that is run again must send every row where it sent it before. So the salt is neither
+    # random nor taken from doubles, which may be sums. The partition id spreads even exact copies.
+    labels = [field.name for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *labels), pieces)
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
     salted = join_on(rows, busy.table, keys, "left").withColumn(_SALT, salt).drop(PIECES)
     copies = join_on(table, busy.table, keys, "left").withColumn(_SALT, every_salt).drop(PIECES)

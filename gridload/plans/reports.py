@@ -7,13 +7,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from gridload.days import CALENDAR, DayRange
-from gridload.operators.report import CHARTED, Report
+from gridload.operators.report import CHARTED, SUPPORTING, Report
 from gridload.plans.ingest import ingest_readings_csv
 from gridload.schema import DEFAULT_PAIR, MAIN_ZONE
 from gridload.scratch import output_folder
 from gridload.sources.store import Table
 from gridload.sources.tables import load_readings
-from gridload.sources.versions import VersionedFolder
+from gridload.sources.versions import Folder, VersionedFolder
 
 
 def range_report(
@@ -73,3 +73,12 @@ def csv_range_report(
         ingest_readings_csv(spark, data_dir, out_dir)
     zones = {"pair": pair, "heatmap_zone": heatmap_zone}
     return range_report(spark, out_dir, out_dir, lo=lo, hi=hi, calendar=calendar, **zones)
+
+
+def read_report(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
+    """The datasets of the newest complete report in an output folder, by name."""
+    latest = VersionedFolder(spark, f"{out_dir}/report").latest()
+    if latest is None:
+        raise FileNotFoundError(f"no report has been published in {out_dir}")
+    names = filter(Folder(spark, latest.path).has, CHARTED + SUPPORTING)
+    return {name: spark.read.parquet(f"{latest.path}/{name}") for name in names}

@@ -11,6 +11,11 @@ _DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Checkpoints hold intermediate results only, so Spark may drop them once nothing uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams keep state for as long as they run, which is more than the executors' heaps hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

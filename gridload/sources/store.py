@@ -7,11 +7,11 @@ back a whole year, so rewriting the partitions they touch would rewrite the tabl
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridload.operators.joins import Lookup, attach, join_on
+from gridload.operators.joins import Lookup, attach
 from gridload.scratch import output_folder
 from gridload.settings import COMPACT_AFTER
 from gridload.sources.versions import Folder, Version, VersionedFolder
@@ -24,8 +24,8 @@ _VERSION, _DELETED = "_version", "_deleted"
 class Table:
     """A table stored under one path.
 
-    ``key`` is needed to upsert and to read a table that was upserted; null is a value in it. With
-    a ``schema``, a table that was never written reads as empty.
+    ``key`` is needed to upsert, and null is a value in it. With a ``schema``, a table that was
+    never written reads as empty.
 
     A stream passes its ``batch`` number when it writes. A batch that is already stored is skipped,
     which makes the replay after a restart harmless.
@@ -62,11 +62,12 @@ class Table:
     def upsert(
         self, rows: DataFrame, batch: int | None = None, restated: DataFrame | None = None
     ) -> None:
-        """Put each row in the place of all stored rows with its key, which it must not share.
+        """Put each of ``rows``, whose keys are distinct, in place of all stored rows of its key.
 
-        ``restated`` lists distinct keys that were recomputed, those of ``rows`` among them. The
-        ones left without a row are deleted.
+        ``restated`` has the keys that were recomputed. Those left without a row are deleted.
         """
+        if not self._key:
+            raise ValueError(f"{self._folder.path} cannot be upserted without a key")
         if self._holds(batch):
             return
         if not self.exists():
@@ -75,10 +76,13 @@ class Table:
             return
         changes = rows.withColumn(_DELETED, F.lit(False))
         if restated is not None:
-            changes = join_on(restated.select(self._key), changes, self._key, "left")
-            changes = changes.fillna({_DELETED: True})
+            deletions = restated.select(self._key).withColumn(_DELETED, F.lit(True))
+            both = changes.unionByName(deletions, allowMissingColumns=True)
+            changes = _highest_per_key(both, self._key, ~F.col(_DELETED))
         with self._folder.publishing(_CHANGES, batch) as version:
-            changes.withColumn(_VERSION, F.lit(version.number)).write.parquet(version.path)
+            # Parquet keeps a column's metadata, so readers learn the key from the changes.
+            stamp = F.lit(version.number).alias(_VERSION, metadata={"key": self._key})
+            changes.select("*", stamp).write.parquet(version.path)
         self.compact()
 
     def compact(self) -> None:
@@ -102,12 +106,17 @@ class Table:
         wanted = None if matching is None else Lookup(matching.distinct(), matching.columns)
         stored = self._scan([v for v in live if v.kind != _CHANGES], self._schema, wanted)
         pending = [version for version in live if version.kind == _CHANGES]
-        return self._overlay(stored, self._scan(pending, None, wanted)) if pending else stored
+        return _overlay(stored, self._scan(pending, None, wanted)) if pending else stored
 
     def obsolete_folders(self) -> list[str]:
         """Replaced versions and abandoned attempts, which new readers no longer open."""
         live = self._live_versions()
-        return [v.path for v in self._folder.attempts() if live and v < live[0] and v not in live]
+        if not live:
+            return []
+        newest = (live[0].number, live[0].kind)
+        # Anything later may be a write that is still under way.
+        settled = [v for v in self._folder.attempts() if (v.number, v.kind) <= newest]
+        return [version.path for version in settled if version not in live]
 
     def _holds(self, batch: int | None) -> bool:
         return batch is not None and batch < self._folder.next_number()
@@ -127,19 +136,6 @@ class Table:
         rows = reader.parquet(*(version.path for version in versions))
         return rows if wanted is None else wanted.join(rows, "left_semi")
 
-    def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        if not self._key:
-            raise ValueError(f"{self._folder.path} was upserted, so reading it needs its key")
-        values = [name for name in changes.columns if name not in self._key]
-        newest = (
-            changes.groupBy(self._key)
-            .agg(F.max_by(F.struct(*values), _VERSION).alias("newest"))
-            .select(*self._key, "newest.*")
-            .where(~F.col(_DELETED))
-        )
-        untouched = attach(stored, changes.select(self._key), self._key, "left_anti")
-        return untouched.unionByName(newest.drop(_VERSION, _DELETED), allowMissingColumns=True)
-
 
 class PartitionedTable:
     """A table with one folder per value of a column, each replaced without touching the others."""
@@ -169,6 +165,18 @@ class PartitionedTable:
         return reduce(DataFrame.unionByName, parts)
 
 
+def _overlay(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    key = changes.schema[_VERSION].metadata["key"]
+    newest = _highest_per_key(changes, key, F.col(_VERSION)).where(~F.col(_DELETED))
+    untouched = attach(stored, changes.select(key), key, "left_anti")
+    return untouched.unionByName(newest.drop(_VERSION, _DELETED), allowMissingColumns=True)
+
+
+def _highest_per_key(rows: DataFrame, key: list[str], order: Column) -> DataFrame:
+    values = F.struct(*(name for name in rows.columns if name not in key))
+    return rows.groupBy(key).agg(F.max_by(values, order).alias("chosen")).select(*key, "chosen.*")
+
+
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(1).select(nulls).limit(0)

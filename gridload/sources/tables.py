@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from gridload.days import DayRange
 from gridload.functions.numbers import finite
 from gridload.operators.selection import filter_day_range
-from gridload.schema import FEED, MEASURES, READING_KEY, READINGS, REQUESTS
+from gridload.schema import FEED, MEASURES, READINGS, REQUESTS
 from gridload.settings import BATCH_BYTES
 from gridload.sources.store import Table
 
@@ -33,7 +33,7 @@ def load_readings(spark: SparkSession, data_dir: str, days: DayRange | None = No
     They are the table ``readings`` that a loading or merging job stored there, or else the Parquet
     file or folder ``readings.parquet``.
     """
-    stored = Table(spark, f"{data_dir}/readings", READING_KEY)
+    stored = Table(spark, f"{data_dir}/readings")
     raw = stored.read() if stored.exists() else spark.read.parquet(f"{data_dir}/readings.parquet")
     readings = conform(raw)
     return readings if days is None else filter_day_range(readings, days.first, days.last)

@@ -5,14 +5,17 @@ that stops half-way therefore leaves the previous result in place. Nothing is ev
 ``Table.obsolete_folders`` tells a retention job what it may remove.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _MARKER = "_PUBLISHED"
+_VERSION_NAME = re.compile(r"v(?P<number>\d+)-(?P<kind>[a-z]+)-\w+")
 
 
 class Folder:
@@ -20,31 +23,34 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm = spark._jvm
+        self._files = self._entry("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def depth(self) -> int:
         """The number of names in the folder's absolute path."""
-        return self._files.makeQualified(self._to_path(self.path)).depth()
+        return self._files.makeQualified(self._entry("")).depth()
 
     def has(self, name: str) -> bool:
         """Whether something exists under this relative name."""
-        return self._files.exists(self._to_path(f"{self.path}/{name}"))
+        return self._files.exists(self._entry(name))
 
     def names(self) -> list[str]:
         """The names of the folder's entries, none if it does not exist."""
         if not self.has(""):
             return []
-        entries = self._files.listStatus(self._to_path(self.path))
+        entries = self._files.listStatus(self._entry(""))
         return sorted(entry.getPath().getName() for entry in entries)
 
     def touch(self, name: str) -> None:
         """Create an empty file that must not exist yet."""
-        self._files.create(self._to_path(f"{self.path}/{name}"), False).close()
+        self._files.create(self._entry(name), False).close()
+
+    def _entry(self, name: str) -> JavaObject:
+        return self._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
 
 
 class Version(NamedTuple):
-    """One published sub-folder."""
+    """One sub-folder of a ``VersionedFolder``. Versions are ordered by number, then by kind."""
 
     number: int
     kind: str
@@ -56,12 +62,8 @@ class VersionedFolder(Folder):
 
     def attempts(self) -> list[Version]:
         """Every version that was begun, published or not, oldest first."""
-        found = []
-        for name in self.names():
-            number, *rest = name.removeprefix("v").split("-")
-            if name.startswith("v") and number.isdigit() and len(rest) == 2:
-                found.append(Version(int(number), rest[0], f"{self.path}/{name}"))
-        return sorted(found)
+        matches = filter(None, map(_VERSION_NAME.fullmatch, self.names()))
+        return sorted(Version(int(m["number"]), m["kind"], f"{self.path}/{m[0]}") for m in matches)
 
     def published(self) -> Iterator[Version]:
         """The versions that were completed, newest first."""

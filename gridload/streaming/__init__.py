@@ -5,5 +5,7 @@ and returns its table as stored. Run again with the same output folder, it resum
 With ``every`` (such as ``"1 minute"``) it keeps running and looks for new input that often.
 
 No watermark is set, because a correction or a redelivery can be any age and must still count
-exactly once. The ``sql`` folder states the final results in plain SQL, for the tests.
+exactly once. State therefore belongs on disk, and ``gridload.session`` puts it in RocksDB.
+
+The ``sql`` folder states the final results in plain SQL, for the tests.
 """

@@ -46,7 +46,7 @@ def stream_fit_ols(
 
     def refit(changed: DataFrame, number: int) -> None:
         pairs.upsert(changed, number)
-        dates, zones = changed.select(*_ZONE_DATE).distinct(), changed.select(*ZONE).distinct()
+        dates, zones = changed.select(*_ZONE_DATE), changed.select(*ZONE)
         daily.upsert(pair_moments(pairs.read(matching=dates), *_ZONE_DATE), number, restated=dates)
         pooled = daily.read(matching=zones).groupBy(*ZONE).agg(Moments().pooled().alias("moments"))
         models.upsert(pooled.select(*ZONE, *Moments().line()), number, restated=zones)

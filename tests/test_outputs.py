@@ -116,11 +116,11 @@ def test_a_report_takes_its_own_days_and_zones(spark, awkward_dir, tmp_path):
     points = reports.range_report(spark, awkward_dir, str(tmp_path), also=["models"], **choice)
     zones = rows_of(points.where("dataset NOT IN ('load', 'demand')"), "dataset", "location")
     assert set(zones) == {("fit", "CT"), ("price", "VT"), ("temperature", "VT")}
-    folders = {path.parent.name: str(path.parent) for path in tmp_path.glob("report/v*/*/_SUCCESS")}
-    assert set(folders) == {"load", "demand", "fit", "duration", "temperature", "price", "models"}
+    datasets = reports.read_report(spark, str(tmp_path))
+    assert set(datasets) == {"load", "demand", "fit", "duration", "temperature", "price", "models"}
     sql = """SELECT location, datetime_hourly, energy FROM selected
              WHERE day BETWEEN '2021-02-27' AND '2021-03-15'"""
-    assert_matches_sql(spark.read.parquet(folders["load"]), sql, awkward_dir)
+    assert_matches_sql(datasets["load"], sql, awkward_dir)
 
 
 @pytest.mark.parametrize(
@@ -175,7 +175,7 @@ def test_a_merged_table_serves_other_jobs_and_has_a_quarantine(spark, awkward_di
         corrections.merge_reading_feed(spark, awkward_dir, str(tmp_path))
     merged = "SELECT * EXCLUDE (message_id) FROM merged_readings"
     assert_matches_sql(load_readings(spark, str(tmp_path)), merged, awkward_dir)
-    quarantine = Table(spark, f"{tmp_path}/feed_quarantine", ["message_id"]).read().drop("reason")
+    quarantine = Table(spark, f"{tmp_path}/feed_quarantine").read().drop("reason")
     keyless = "SELECT * FROM messages WHERE location IS NULL OR datetime_hourly IS NULL"
     assert_matches_sql(quarantine, keyless, awkward_dir)
 

@@ -68,7 +68,8 @@ def test_compaction_keeps_the_rows_and_the_count_of_batches(spark, table, frame,
         for batch in range(3):
             table.upsert(frame(("A", batch), (f"Z{batch}", 0)), batch)
         expected = [("A", 2), ("Z0", 0), ("Z1", 0), ("Z2", 0)]
-        assert rows_of(Table(spark, str(tmp_path / "a table")).read()) == expected
+        (compacted,) = tmp_path.glob("a table/v*2-full-*")
+        assert rows_of(spark.read.parquet(str(compacted))) == expected
         assert len(table.obsolete_folders()) == 3
         table.upsert(frame(("A", 9)), 2)
         table.upsert(frame(("B", 3)), 3)

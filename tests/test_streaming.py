@@ -1,6 +1,8 @@
 """Streams reach the same tables whatever the batches, the order of arrival and the stops."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pytest import approx
@@ -85,7 +87,7 @@ def test_side_outputs_hold_each_message_once(spark, tmp_path):
         ingest.stream_upsert_readings(spark, data_dir, f"{tmp_path}/out")
     late = Table(spark, f"{tmp_path}/out/late_messages").read()
     assert_matches_sql(late, "SELECT * FROM messages WHERE published_at >= day + 2", data_dir)
-    keyless = Table(spark, f"{tmp_path}/out/keyless_messages", ["message_id"]).read().drop("reason")
+    keyless = Table(spark, f"{tmp_path}/out/keyless_messages").read().drop("reason")
     sql = "SELECT * FROM messages WHERE location IS NULL OR datetime_hourly IS NULL"
     assert_matches_sql(keyless, sql, data_dir)
 
@@ -114,6 +116,25 @@ def test_a_file_is_loaded_however_old_it_is(spark, tmp_path):
     assert set(rows_of(summary, "n_files")) == {(2,)}
 
 
+def test_a_job_can_keep_running(spark, tmp_path):
+    *_, staged = arrivals(tmp_path / "staged", 2)
+    job = summaries.stream_daily_totals
+    landing = tmp_path / "live" / "reading_feed.parquet"
+    landing.mkdir(parents=True)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, str(landing.parent), every="100 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.05)
+        (live,) = spark.streams.active
+        try:
+            for file in (tmp_path / "staged" / landing.name).iterdir():
+                os.link(file, landing / file.name)
+                live.processAllAvailable()
+        finally:
+            live.stop()
+        assert_matches_statement(running.result(), job, staged)
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Have a job take in some more messages, and give its table as it then stands."""
