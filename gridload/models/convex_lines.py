@@ -68,12 +68,12 @@ def fit_convex_lines(readings: DataFrame, loss: Loss) -> DataFrame:
     )
     if large.table.isEmpty():
         return direct
-    return reduce(DataFrame.unionByName, _fit_by_passes(large.join(pairs), loss), direct)
+    proven = _fit_by_passes(pairs, _starting_lines(large.join(pairs), loss), loss)
+    return reduce(DataFrame.unionByName, proven, direct)
 
 
-def _fit_by_passes(pairs: DataFrame, loss: Loss) -> Iterator[DataFrame]:
+def _fit_by_passes(pairs: DataFrame, open_zones: DataFrame, loss: Loss) -> Iterator[DataFrame]:
     """Yield, pass by pass, the zones whose line has just been proven."""
-    open_zones = _starting_lines(pairs, loss)
     improve = in_task(_improve_zone, loss, uses=[line_solver])
     for number in itertools.count():
         cells = _grid_cells(attach(pairs, open_zones, ZONE), loss, fineness=1 + min(number // 3, 2))

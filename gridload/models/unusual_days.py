@@ -1,7 +1,7 @@
 """Days whose load departs from what is normal for the zone, its weather and the day of the week.
 
 Each zone gets its own regression, reweighted so that the unusual days do not shape the norm they
-are judged by. A zone's task sees one row per day.
+are held to. A zone's task sees one row per day.
 """
 
 import numpy as np
@@ -33,21 +33,21 @@ def unusual_load_days(readings: DataFrame, flag_at: float = 3.5) -> DataFrame:
     """Every zone's days with a load, each with its ``expected_load`` and its departure from it.
 
     ``score`` is that departure in units of the zone's usual noise, so it compares across zones;
-    ``unusual`` says whether its size reaches ``flag_at``, and ``review_rank`` orders a zone's days
-    by it. A day is not judged, and has none of these, if it has under 12 hours of load, if no zone
-    has its temperature, or if its zone has under 10 days to learn from.
+    ``unusual`` says whether its size reaches ``flag_at``, and ``departure_rank`` orders a zone's
+    days by it. A day has none of these if it has under 12 hours of load, if no zone has its
+    temperature, or if its zone has under 10 days to learn from.
     """
     days = _daily_loads(readings)
     schema = StructType([*days.schema]).add("expected_load", "double").add("noise", "double")
     departure = F.col("mean_load") - F.col("expected_load")
     score = F.when(departure == 0, 0.0).otherwise(F.try_divide(departure, F.col("noise")))
     by_size = Window.partitionBy("location").orderBy(F.abs(score).desc_nulls_last(), "load_date")
-    judged = days.groupBy("location").applyInArrow(in_task(_learn_zone), schema)
-    return judged.withColumns(
+    scored = days.groupBy("location").applyInArrow(in_task(_learn_zone), schema)
+    return scored.withColumns(
         {
             "score": score,
             "unusual": F.abs(score) >= flag_at,
-            "review_rank": F.when(score.isNotNull(), F.row_number().over(by_size)),
+            "departure_rank": F.when(score.isNotNull(), F.row_number().over(by_size)),
         }
     ).drop("heating", "cooling", "weekday", "noise")
 
@@ -80,12 +80,12 @@ def _learn_zone(days: pa.Table) -> pa.Table:
     load, heating, cooling, weekday, n_hours = (
         days[name].to_numpy() for name in ("mean_load", "heating", "cooling", "weekday", "n_hours")
     )
-    judged = (n_hours >= _MIN_HOURS) & ~np.isnan(heating)
+    scored = (n_hours >= _MIN_HOURS) & ~np.isnan(heating)
     expected, noise = np.full(len(load), np.nan), np.full(len(load), np.nan)
-    if judged.sum() >= _MIN_DAYS:
+    if scored.sum() >= _MIN_DAYS:
         calendar = np.column_stack([weekday >= 5, np.eye(7)[weekday]])
         design = np.column_stack([np.ones(len(load)), heating, cooling, calendar])
-        expected[judged], noise[judged] = _robust_regression(design[judged], load[judged])
+        expected[scored], noise[scored] = _robust_regression(design[scored], load[scored])
     days = days.append_column("expected_load", pa.array(expected, from_pandas=True))
     return days.append_column("noise", pa.array(noise, from_pandas=True))
 

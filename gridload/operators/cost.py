@@ -19,8 +19,9 @@ def total_cost(df: DataFrame, value: str = "total_lmp", by: str = "location") ->
 
 def cost_share(df: DataFrame, value: str = "total_lmp", by: str = "location") -> DataFrame:
     """Add ``energy_cost_pct``: the row's fraction of its zone's cost, null if that cost is 0."""
-    share = F.try_divide(value, "total_cost").alias("energy_cost_pct")
-    return attach(df, total_cost(df, value, by), [by]).select(*df.columns, share)
+    totals = total_cost(df, value, by).toDF(by, "_total")
+    share = F.try_divide(value, "_total")
+    return attach(df, totals, [by]).withColumn("energy_cost_pct", share).drop("_total")
 
 
 def headline_figures() -> list[Column]:

@@ -15,8 +15,16 @@ from gridload.scratch import checkpoint
 _POSITIONS_PER_SEGMENT = 2048
 
 
-def _peak_fraction(value: str = "energy") -> Column:
-    return F.try_divide(value, "peak").alias("peak_fraction")
+def _peak_fraction() -> Column:
+    return F.try_divide("energy", "peak").alias("peak_fraction")
+
+
+def _ldc_index(length: str) -> Column:
+    return F.zeroifnull(F.try_divide("position", F.col(length) - 1))
+
+
+def _ranked(df: DataFrame, value: str, by: str) -> DataFrame:
+    return rank_values(df.select(by, value).toDF("location", "energy"), "energy", ZONE)
 
 
 def peak_load(df: DataFrame, value: str = "energy", by: str = "location") -> DataFrame:
@@ -26,28 +34,33 @@ def peak_load(df: DataFrame, value: str = "energy", by: str = "location") -> Dat
 
 def peak_normalize(df: DataFrame, value: str = "energy", by: str = "location") -> DataFrame:
     """Add ``peak_fraction``: the row's load over its zone's peak, null if that peak is 0."""
-    return attach(df, peak_load(df, value, by), [by]).select(*df.columns, _peak_fraction(value))
+    peaks = peak_load(df, value, by).toDF(by, "_peak")
+    fraction = F.try_divide(value, "_peak")
+    return attach(df, peaks, [by]).withColumn("peak_fraction", fraction).drop("_peak")
 
 
 def rank_load(df: DataFrame, value: str = "energy", by: str = "location") -> DataFrame:
     """Each zone's non-null loads with their ``position``, from 0 at the peak."""
-    return rank_values(df, value, [by]).select(by, "position", value)
-
-
-def _ldc_index() -> Column:
-    return F.zeroifnull(F.try_divide("position", F.col("n_values") - 1)).alias("ldc_index")
+    ranked = _ranked(df, value, by).select("location", "position", "energy")
+    return ranked.toDF(by, "position", value)
 
 
 def duration_index(ranked: DataFrame, by: str = "location") -> DataFrame:
     """Add ``ldc_index`` to ranked rows: their position on an even axis from 0 to 1."""
-    lengths = ranked.groupBy(by).agg(F.count("*").alias("n_values"))
-    return attach(ranked, lengths, [by]).select(*ranked.columns, _ldc_index())
+    lengths = ranked.groupBy(by).agg(F.count("*").alias("_length"))
+    indexed = attach(ranked, lengths, [by]).withColumn("ldc_index", _ldc_index("_length"))
+    return indexed.drop("_length")
 
 
 def load_duration_curve(df: DataFrame, value: str = "energy", by: str = "location") -> DataFrame:
     """Every zone's full curve: ``rank_load``, ``duration_index`` and ``peak_normalize`` at once."""
-    ranked = rank_values(df, value, [by])
-    return ranked.select(by, "position", value, _ldc_index(), _peak_fraction(value))
+    return _ranked(df, value, by).select(
+        F.col("location").alias(by),
+        "position",
+        F.col("energy").alias(value),
+        _ldc_index("n_values").alias("ldc_index"),
+        _peak_fraction(),
+    )
 
 
 def align_curves(curves: DataFrame, left: str, right: str) -> DataFrame:

@@ -18,8 +18,8 @@ PIECES = "_pieces"
 _SALT = "_salt"
 _EXACT_TYPES = (T.StringType, T.IntegralType, T.DateType, T.TimestampNTZType)
 _WORD_BYTES = 8
-# Several pieces per partition even out the collisions of hash partitioning.
-_PIECES_PER_PARTITION = 4
+# Pieces are dealt out by hash, which is even only if each task gets several of them.
+_PIECES_PER_TASK = 8
 # Enough to tell the size of any group that matters to within about a tenth.
 _SAMPLES_PER_SMALL_GROUP = 200
 
@@ -48,12 +48,12 @@ def large_groups(df: DataFrame, keys: Sequence[str]) -> LargeGroups | None:
     """
     spark = df.sparkSession
     small = SMALL_GROUP_ROWS.get(spark)
-    wanted = SHUFFLE_PARTITIONS.get(spark) * _PIECES_PER_PARTITION
+    wanted = SHUFFLE_PARTITIONS.get(spark) * _PIECES_PER_TASK
     rate = min(_SAMPLES_PER_SMALL_GROUP / small, 1.0)
     sizes = df.sample(rate, seed=0).groupBy(*keys).agg((F.count("*") / rate).alias("_rows"))
     largest = sizes.where(F.col("_rows") > small).orderBy(F.desc("_rows")).limit(wanted).toArrow()
     counts = largest["_rows"].to_pylist()
-    piece_rows = max(small, sum(counts) / wanted)
+    piece_rows = max(small / _PIECES_PER_TASK, sum(counts) / wanted, 1)
     n_large = sum(count > piece_rows for count in counts)
     if not n_large:
         return None

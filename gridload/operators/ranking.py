@@ -11,12 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridload.functions.numbers import ceil_quotient
+from gridload.functions.numbers import ceil_quotient, quotient
 from gridload.operators.arrays import count_leading, expand
 from gridload.operators.joins import LargeGroups, join_on, large_groups
 from gridload.scratch import checkpoint
+from gridload.settings import SHUFFLE_PARTITIONS
 
-_SLICE = "_slice"
+_SLICE, _PARTITION = "_slice", "_partition"
 _SAMPLES_PER_SLICE = 32
 
 
@@ -54,9 +55,14 @@ class _SlicedGroups:
     def accumulate(self, rows: DataFrame) -> DataFrame:
         """Add ``<column>_before`` and ``<column>_overall`` to ``self.rows`` or sums of them."""
         slice_key = [*self._by, _SLICE]
-        local = self._run_window(rows, slice_key, self._order)
         if self.totals is None:
-            return local.drop(_SLICE)
+            return self._run_window(rows, self._by, self._order).drop(_SLICE)
+        # Slices are dealt to the partitions in turn. They are too few for hashing to be even.
+        n_partitions = SHUFFLE_PARTITIONS.get(rows.sparkSession)
+        turn = F.hash(*self._by) + quotient(F.zeroifnull(_SLICE), 2)
+        dealt = rows.withColumn(_PARTITION, F.pmod(turn, F.lit(n_partitions)).cast("int"))
+        dealt = dealt.repartitionById(n_partitions, _PARTITION)
+        local = self._run_window(dealt, [_SLICE, *self._by, _PARTITION], self._order)
         carried = self.totals.select(*slice_key, F.struct("*").alias("_carry"))
         merged = {}
         for name in (*self._sums, *self._maxima):
@@ -69,7 +75,7 @@ class _SlicedGroups:
             merged[f"{name}_overall"] = F.coalesce(f"_carry.{name}_overall", f"{name}_overall")
         # Slices, like the cuts between them, number a few per shuffle partition at most.
         joined = join_on(local, F.broadcast(carried), slice_key, "left")
-        return joined.withColumns(merged).drop(_SLICE, "_carry")
+        return joined.withColumns(merged).drop(_SLICE, _PARTITION, "_carry")
 
     def _sample_cuts(self, df: DataFrame, large: LargeGroups) -> DataFrame:
         """Each large group's cuts, checkpointed so that every use of them sees the same sample."""

@@ -16,6 +16,10 @@ _DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The JVM never compiles a longer method, and interpreting it is slower than splitting it up.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A report or a stream's batch generates more classes than the default cache keeps.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

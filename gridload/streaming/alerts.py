@@ -1,7 +1,7 @@
-"""Streams that judge live readings against the stored ones.
+"""Streams that compare live readings with the stored ones.
 
 What they need of the stored readings is worked out and kept on the first start, so that a restart
-judges by the same standard.
+applies the same standard.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import HealthCheck, settings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -29,6 +30,14 @@ SCHEMAS = {
     "range_requests": schema.REQUESTS,
 }
 
+# Every example runs Spark jobs, so properties are tried on few, and on the same ones each time.
+few_examples = settings(
+    max_examples=10,
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow],
+)
+
 
 def reading(location: str | None, moment: str | datetime, **values: object) -> dict:
     """A reading whose labels agree with its timestamp, unless ``values`` say otherwise."""
@@ -72,10 +81,10 @@ def to_pandas(df: DataFrame) -> pd.DataFrame:
 
 
 @contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def configured(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for one block."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
+    previous = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield

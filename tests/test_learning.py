@@ -214,8 +214,8 @@ def test_planted_days_rank_first_and_explained_ones_are_not_flagged(spark):
             rows.append(reading("A", moment, energy=energy, t_f=t_f))
     days = unusual_load_days(readings_frame(spark, rows))
     days = days.withColumn("number", F.datediff("load_date", F.lit(start.date())))
-    assert rows_of(days.where("unusual"), "review_rank", "number") == [(1, 20), (2, 45)]
-    assert rows_of(days.where("score IS NULL"), "number", "review_rank") == [(brief, None)]
+    assert rows_of(days.where("unusual"), "departure_rank", "number") == [(1, 20), (2, 45)]
+    assert rows_of(days.where("score IS NULL"), "number", "departure_rank") == [(brief, None)]
 
 
 def test_every_day_with_a_load_is_listed_and_few_are_unusual(spark, data_dir):

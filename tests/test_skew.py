@@ -3,7 +3,7 @@
 from itertools import accumulate
 
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -12,15 +12,9 @@ from gridload.operators.arrays import count_leading, expand
 from gridload.operators.joins import PIECES, attach, large_groups
 from gridload.operators.ranges import RangeSummary
 from gridload.operators.ranking import percent_points, rank_values, running_max, value_levels
-from tests.support import assert_same_rows, rows_of, to_pandas
+from tests.support import assert_same_rows, few_examples, rows_of, to_pandas
 
 N_ROWS = 90_000
-spark_examples = settings(
-    max_examples=10,
-    deadline=None,
-    derandomize=True,
-    suppress_health_check=[HealthCheck.function_scoped_fixture],
-)
 
 
 @pytest.fixture
@@ -58,11 +52,11 @@ def test_no_task_joins_a_whole_zone_or_all_copies(at_scale, skewed):
 
 
 def test_only_groups_that_need_it_are_cut(at_scale, skewed):
-    assert rows_of(large_groups(skewed, ["zone"]).table, "zone", PIECES) == [(None, 32)]
+    assert rows_of(large_groups(skewed, ["zone"]).table, "zone", PIECES) == [(None, 64)]
     assert large_groups(skewed.where("zone IS NOT NULL"), ["zone"]) is None
 
 
-@spark_examples
+@few_examples
 @given(st.lists(st.tuples(st.floats(-1e6, 1e6), st.integers(1, 90)), min_size=1, max_size=40))
 def test_ranks_points_and_levels_agree_with_sorting(spark, at_scale, runs):
     values = [value for value, copies in runs for _ in range(copies)]
