@@ -1,7 +1,8 @@
 WITH chosen AS (SELECT * FROM ingested WHERE year(day) = 2021),
 lines AS (
     SELECT location,
-           CASE WHEN min(t_f) < max(t_f) THEN regr_slope(energy_normalized, t_f) ELSE 0 END AS slope,
+           CASE WHEN min(t_f) < max(t_f)
+                THEN regr_slope(energy_normalized, t_f) ELSE 0 END AS slope,
            avg(energy_normalized) - slope * avg(t_f) AS intercept
     FROM chosen
     WHERE location IN ('VT', 'NEMA') AND t_f IS NOT NULL AND energy_normalized IS NOT NULL
@@ -20,7 +21,8 @@ matrix AS (
     FROM chosen
     WHERE location = 'NEMA' AND hour IS NOT NULL
     GROUP BY ALL)
-SELECT 'load' AS dataset, location, datetime_hourly AS moment, NULL::DOUBLE AS x, energy AS y FROM chosen
+SELECT 'load' AS dataset, location, datetime_hourly AS moment, NULL::DOUBLE AS x, energy AS y
+FROM chosen
 UNION ALL
 SELECT 'demand', location, NULL, t_f, energy_normalized FROM chosen
 UNION ALL

@@ -1,7 +1,8 @@
 WITH pairs AS (SELECT *, date_trunc('month', day)::DATE AS month FROM selected_pairs),
 trained AS (
     SELECT fold.location, fold.month, count(*) AS n_train, avg(energy_normalized) AS mean_y,
-           CASE WHEN min(t_f) < max(t_f) THEN regr_slope(energy_normalized, t_f) ELSE 0 END AS slope,
+           CASE WHEN min(t_f) < max(t_f)
+                THEN regr_slope(energy_normalized, t_f) ELSE 0 END AS slope,
            mean_y - slope * avg(t_f) AS intercept
     FROM (SELECT DISTINCT location, month FROM pairs) fold
     JOIN pairs ON pairs.location = fold.location AND pairs.month <> fold.month

@@ -1,5 +1,6 @@
 WITH months AS (
-    SELECT location, date_trunc('month', day)::DATE AS month, list(energy ORDER BY energy DESC) AS loads
+    SELECT location, date_trunc('month', day)::DATE AS month,
+           list(energy ORDER BY energy DESC) AS loads
     FROM clean_readings
     WHERE day IS NOT NULL AND energy IS NOT NULL
     GROUP BY ALL)

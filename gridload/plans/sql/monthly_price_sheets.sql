@@ -1,5 +1,6 @@
 SELECT *
-FROM (SELECT location, date_trunc('month', day)::DATE AS month, hour, strftime(day, 'd%d') AS label, lmp
+FROM (SELECT location, date_trunc('month', day)::DATE AS month, hour,
+             strftime(day, 'd%d') AS label, lmp
       FROM cells
       WHERE lmp IS NOT NULL)
 PIVOT (max(lmp) FOR label IN (

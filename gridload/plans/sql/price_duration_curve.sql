@@ -6,4 +6,5 @@ FROM (SELECT location, lmp, count(*) AS n, coalesce(sum(total_lmp), 0) AS cost
       FROM selected
       WHERE lmp IS NOT NULL
       GROUP BY ALL)
-WINDOW whole_zone AS (PARTITION BY location), from_above AS (PARTITION BY location ORDER BY lmp DESC)
+WINDOW whole_zone AS (PARTITION BY location),
+       from_above AS (PARTITION BY location ORDER BY lmp DESC)

@@ -9,7 +9,8 @@ FROM (
     FROM (
         SELECT file_name, [
                    piece
-                   FOR piece IN regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n|\r$')
+                   FOR piece IN regexp_split_to_array(
+                       regexp_replace(content, '^\x{FEFF}', ''), '\r?\n|\r$')
                    IF piece <> ''
                ] AS lines
         FROM reading_files))

@@ -7,7 +7,6 @@ from datetime import datetime
 from pathlib import Path
 from unittest import mock
 
-import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -117,31 +116,33 @@ def stopping(at_write: int, published: bool = False) -> Iterator[None]:
             yield
 
 
-def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A connection with a view of each input table that the folder has."""
+def run_sql(sql: str, data_dir: str) -> pa.Table:
+    """Run SQL in DuckDB, with a view of each input table that the folder has."""
+    # Spark's threads keep this module's globals alive at exit, which DuckDB reports as a leak.
+    import duckdb
+
     connection = duckdb.connect()
     for name in SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).to_view(name)
-    return connection
+    return connection.sql(sql).to_arrow_table()
 
 
 def query(data_dir: str, sql: str) -> pd.DataFrame:
     """Run SQL, which may use the library's views, on a data folder without Spark."""
-    return duckdb_over(data_dir).sql(with_views(sql)).to_arrow_table().to_pandas()
+    return run_sql(with_views(sql), data_dir).to_pandas()
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result is what SQL, which may use the library's views, gives on the data folder."""
-    assert_same_rows(result.toArrow(), duckdb_over(data_dir).sql(with_views(sql)).to_arrow_table())
+    assert_same_rows(result.toArrow(), run_sql(with_views(sql), data_dir))
 
 
 def assert_matches_statement(result: DataFrame, job: Job, data_dir: str) -> None:
     """The result is what the job's SQL statement gives on the data folder."""
-    expected = duckdb_over(data_dir).sql(statement_of(job)).to_arrow_table()
-    assert_same_rows(result.toArrow(), expected)
+    assert_same_rows(result.toArrow(), run_sql(statement_of(job), data_dir))
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
