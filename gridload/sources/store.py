@@ -27,8 +27,9 @@ class Table:
     ``key`` is needed to upsert, and null is a value in it. With a ``schema``, a table that was
     never written reads as empty.
 
-    A stream passes its ``batch`` number when it writes. A batch that is already stored is skipped,
-    which makes the replay after a restart harmless.
+    A stream gives its id as ``writer``, and its ``batch`` number when it writes. A batch that is
+    already stored is skipped, which makes the replay after a restart harmless. A table that anyone
+    else has written to is refused, because its numbers no longer say which batches it holds.
     """
 
     def __init__(
@@ -37,9 +38,10 @@ class Table:
         path: str,
         key: Sequence[str] = (),
         schema: StructType | str | None = None,
+        writer: str = "",
     ):
         self._spark = spark
-        self._folder = VersionedFolder(spark, path)
+        self._folder = VersionedFolder(spark, path, writer)
         self._key = list(key)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
@@ -119,7 +121,12 @@ class Table:
         return [version.path for version in settled if version not in live]
 
     def _holds(self, batch: int | None) -> bool:
-        return batch is not None and batch < self._folder.next_number()
+        latest = None if batch is None else self._folder.latest()
+        if latest is None:
+            return False
+        if not self._folder.is_own(latest):
+            raise ValueError(f"{self._folder.path} was last written by another job")
+        return batch <= latest.number
 
     def _live_versions(self) -> list[Version]:
         live = []

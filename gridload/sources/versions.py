@@ -58,7 +58,18 @@ class Version(NamedTuple):
 
 
 class VersionedFolder(Folder):
-    """A folder of sub-folders named ``v<number>-<kind>-<attempt>``, with one writer at a time."""
+    """A folder of sub-folders named ``v<number>-<kind>-<attempt>``, with one writer at a time.
+
+    A ``writer`` that must know its own versions again gives an id, with which its attempts begin.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, writer: str = ""):
+        super().__init__(spark, path)
+        self._writer = writer
+
+    def is_own(self, version: Version) -> bool:
+        """Whether this writer made the version."""
+        return version.path.rpartition("-")[2].startswith(self._writer)
 
     def attempts(self) -> list[Version]:
         """Every version that was begun, published or not, oldest first."""
@@ -84,6 +95,6 @@ class VersionedFolder(Folder):
     def publishing(self, kind: str, number: int | None = None) -> Iterator[Version]:
         """Give a new version to write to, and publish it if the block ends without an error."""
         number = self.next_number() if number is None else number
-        name = f"v{number:08d}-{kind}-{uuid.uuid4().hex[:12]}"
+        name = f"v{number:08d}-{kind}-{self._writer}{uuid.uuid4().hex[:12]}"
         yield Version(number, kind, f"{self.path}/{name}")
         self.touch(f"{name}/{_MARKER}")

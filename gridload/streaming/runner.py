@@ -1,5 +1,6 @@
 """What all streaming jobs share: their folder, and running batches into tables exactly once."""
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -10,9 +11,12 @@ from pyspark.sql.types import StructType
 from gridload.functions.tasks import in_task
 from gridload.scratch import checkpoint, output_folder
 from gridload.sources.store import Table
+from gridload.sources.versions import Folder
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+_ID_PREFIX = "id-"
+
 
 class StreamJob:
     """One streaming job's tables and progress, which must be kept or discarded together.
@@ -22,21 +26,22 @@ class StreamJob:
     """
 
     def __init__(self, spark: SparkSession, name: str, out_dir: str | None, every: str | None):
-        self._spark, self._name = spark, name
-        self._folder = output_folder(spark, out_dir)
+        self._spark, self._folder = spark, output_folder(spark, out_dir)
+        self._progress = Folder(spark, f"{self._folder}/progress/{name}")
+        self._id = _stream_id(self._progress)
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
 
     def table(
         self, name: str, key: Sequence[str] = (), schema: StructType | str | None = None
     ) -> Table:
         """A table in the job's output folder."""
-        return Table(self._spark, f"{self._folder}/{name}", key, schema)
+        return Table(self._spark, f"{self._folder}/{name}", key, schema, writer=self._id)
 
     def follow(self, stream: DataFrame, apply: BatchHandler) -> None:
         """Hand ``apply`` each batch of a stream with its number, until the job ends."""
         query = (
             stream.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self._folder}/progress/{self._name}")
+            .option("checkpointLocation", self._progress.path)
             .trigger(**self._trigger)
             .foreachBatch(apply)
             .start()
@@ -55,6 +60,15 @@ class StreamJob:
         self.follow(stream, lambda batch, number: apply(checkpoint(batch), number))
 
 
+def _stream_id(progress: Folder) -> str:
+    """An id that is made at a stream's first start and lasts as long as its progress."""
+    name = next((name for name in progress.names() if name.startswith(_ID_PREFIX)), None)
+    if name is None:
+        name = _ID_PREFIX + uuid.uuid4().hex[:8]
+        progress.touch(name)
+    return name.removeprefix(_ID_PREFIX)
+
+
 def first_deliveries(messages: DataFrame) -> DataFrame:
     """Each message once, however often and however late it is delivered again.
 

@@ -5,6 +5,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pytest import approx
 
 from gridload.catalog import all_jobs
@@ -116,6 +117,12 @@ def test_a_file_is_loaded_however_old_it_is(spark, tmp_path):
     assert set(rows_of(summary, "n_files")) == {(2,)}
 
 
+def test_a_stream_refuses_a_table_that_another_job_wrote(spark, awkward_dir, tmp_path):
+    ingest_readings_csv(spark, awkward_dir, str(tmp_path))
+    with pytest.raises(StreamingQueryException, match="last written by another job"):
+        ingest.stream_csv_ingest(spark, awkward_dir, str(tmp_path))
+
+
 def test_a_job_can_keep_running(spark, tmp_path):
     *_, staged = arrivals(tmp_path / "staged", 2)
     job = summaries.stream_daily_totals
