@@ -122,11 +122,10 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     import duckdb
 
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
+    for path in Path(data_dir).glob("*.parquet"):
+        if path.stem in sql:
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).to_view(name)
+            connection.read_parquet(str(files)).to_view(path.stem)
     return connection.sql(sql).to_arrow_table()
 
 
