@@ -1,0 +1,69 @@
+"""SimHash fingerprints of sliding windows, and an exact search for those within a Hamming radius.
+
+The search is multi-index hashing (Norouzi, Punjani and Fleet, 2012). Fingerprints that differ in at
+most r of 64 bits differ in at most r // 4 within one of their four 16-bit blocks. Each indexed
+fingerprint is filed under all values that close to each of its blocks, so four lookups miss none.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+
+from gridload.llm.ragged import bounds_of, ranges
+from gridload.llm.tasks import bounded_slices
+
+# A window counts the votes for each bit in one byte.
+LONGEST_WINDOW = 255
+
+_N_BLOCKS = 4
+_BLOCK_VALUES = 2**16
+_CHECKS_AT_ONCE = 2**18
+
+
+class WindowFingerprints:
+    """The fingerprints of the windows over a run of feature hashes, for any width."""
+
+    def __init__(self, features: np.ndarray):
+        # Eight one-byte counters share a number. Their carries cancel when two totals are subtracted.
+        votes = np.unpackbits(features.view(np.uint8)).view(np.uint64).reshape(-1, 8)
+        self._votes_before = np.zeros((len(features) + 1, 8), np.uint64)
+        np.cumsum(votes, axis=0, out=self._votes_before[1:])
+
+    def of_width(self, width: int) -> np.ndarray:
+        """For each window in order, the bits that more than half of its features have."""
+        votes = (self._votes_before[width:] - self._votes_before[:-width]).view(np.uint8)
+        return np.packbits(votes > width // 2).view(np.uint64)
+
+
+class HammingIndex:
+    """Fingerprints that can be searched for all within ``radius`` bits of a query."""
+
+    def __init__(self, fingerprints: np.ndarray, radius: int):
+        self._fingerprints, self._radius = fingerprints, radius
+        values = np.arange(_BLOCK_VALUES, dtype=np.uint16)
+        flips = values[np.bitwise_count(values) <= radius // _N_BLOCKS]
+        self._tables = []
+        for block in _blocks(fingerprints):
+            keys = (block[:, None] ^ flips).ravel()
+            filed = (np.argsort(keys, kind="stable") // len(flips)).astype(np.int32)
+            counts = np.bincount(keys, minlength=_BLOCK_VALUES)
+            self._tables.append((counts > 0, bounds_of(counts).astype(np.int32), filed))
+
+    def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Numbers of queries and of fingerprints close to them. A pair may come up to four times."""
+        for block, (is_used, bounds, filed) in zip(_blocks(queries), self._tables):
+            asking = np.flatnonzero(is_used.take(block))
+            keys = block.take(asking).astype(np.intp)
+            starts = bounds.take(keys)
+            counts = bounds.take(keys + 1) - starts
+            for piece in bounded_slices(counts, _CHECKS_AT_ONCE):
+                query = np.repeat(asking[piece], counts[piece])
+                found = filed.take(ranges(starts[piece], counts[piece]))
+                distances = np.bitwise_count(queries.take(query) ^ self._fingerprints.take(found))
+                close = np.flatnonzero(distances <= self._radius)
+                if len(close):
+                    yield query[close], found[close]
+
+
+def _blocks(fingerprints: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(fingerprints.view(np.uint16).reshape(-1, _N_BLOCKS).T)
