@@ -28,11 +28,14 @@ class RepetitionRules:
     """The limits that a text must keep; one that lies exactly on a limit keeps it.
 
     ``max_ngram_coverage`` maps a length in words to the largest share of the words' characters that
-    may lie in repeats of that length. The defaults are those of Rae et al. (2021), table A1.
+    may lie in repeats of that length. The defaults are those of Rae et al. (2021), table A1. Repeats
+    of fewer than ``free_chars`` characters break no limit, so that a short text is not rejected for
+    a heading that comes again as its footer.
     """
 
     min_words: int = 50
     max_repeat_word_percent: int = 50
+    free_chars: int = 100
     max_line_coverage: float = 0.20
     max_ngram_coverage: Mapping[int, float] = field(
         default_factory=lambda: {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
@@ -84,7 +87,9 @@ def _judge(texts: pa.Array, rules: RepetitionRules) -> dict[str, np.ndarray]:
     base_failed = (found["n_words"] < rules.min_words) | (
         100 * found["n_repeat_words"] > rules.max_repeat_word_percent * found["n_words"]
     )
-    within = [found[name] <= most for name, most in rules.coverage_limits.items()]
+    free = rules.free_chars / np.maximum(found["word_chars"], 1)
+    limits = rules.coverage_limits.items()
+    within = [(found[name] <= most) | (found[name] < free) for name, most in limits]
     return {**found, "base_failed": base_failed, "kept": ~base_failed & np.all(within, axis=0)}
 
 
