@@ -1,12 +1,16 @@
 """Small made-up corpora for the tests of the corpus operators."""
 
+import os
 import random
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import sentencepiece
+import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +24,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "word",
     " two  words ",
-    "a b   c  d 　 e\u0085 f ▁ g▁ ▁h",
-    "Éé é ́ İI ſ ΟΔΟΣ 中文 字 😀 😀😀 a\x00b \x1f z",
+    "a\xa0b \xa0 c\u2003 d \u3000 e\x85 f ▁ g▁ ▁h",
+    "Éé e\u0301 \u0301 İI ſ ΟΔΟΣ 中文 字 😀 😀😀 a\x00b \x1f z",
     "line\nline\r\n\n\nline\n \n \nline",
     "<s> </s> <unk> <|endoftext|> x<|startoftext|>y it's 'll 12 345",
     "#*$%&|<> " * 3 + "y" * 700 + " " * 40 + "y" * 700,
@@ -78,3 +82,13 @@ def sample_rows(data_dir: str, name: str = "documents") -> list[dict]:
 def plan_of(df: DataFrame) -> str:
     """The physical plan."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+@cache
+def library(name: str) -> Callable[[str], list[int]]:
+    """The published library's own encoding of a whole text."""
+    path = str(Path(os.environ["TOKENIZER_DIR"], name))
+    if name.endswith(".model"):
+        return sentencepiece.SentencePieceProcessor(model_file=path).encode
+    tokenizer = tokenizers.Tokenizer.from_file(path)
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
