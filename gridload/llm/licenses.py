@@ -39,7 +39,8 @@ def license_matches(
 
     A passage states the licence of the template that it is closest to, if their coefficient reaches
     ``percent``; of equally close ones, that with the most conditions, then the last by name. Case,
-    punctuation and spacing do not matter, nor the British spelling of the word for a licence.
+    punctuation and spacing do not matter, nor the British spelling of the word for a licence. A
+    template that is wholly part of another licence's does not count where that one is found too.
     """
     if not 1 <= percent <= 100:
         raise ValueError("the percentage must be from 1 to 100")
@@ -62,15 +63,21 @@ def license_matches(
     sizes = catalogue.select("template", F.explode(F.sequence("least", "most")).alias("size"))
     common = F.size(F.array_intersect("bigrams", "template_bigrams")).cast("long")
     both = F.col("size") + F.size("template_bigrams")
-    choice = F.struct((2 * common / both).alias("dice"), "strictness", "license", "category")
-    return (
+    dice = (2 * common / both).alias("dice")
+    choice = F.struct(dice, "strictness", "license", "category", "template_bigrams")
+    closest = (
         passages.join(F.broadcast(sizes), "size")
         .join(F.broadcast(catalogue.drop("words")), "template")
         .where(200 * common >= percent * both)
         .groupBy("doc_id", "passage")
-        .agg(F.max(choice).alias("closest"))
-        .groupBy("doc_id", "closest.license", "closest.category")
-        .agg(F.max("closest.dice").alias("dice"))
+        .agg(F.max(choice).alias("match"))
+    )
+    return (
+        closest.groupBy("doc_id")
+        .agg(F.collect_set("match").alias("matches"))
+        .select("doc_id", F.inline(F.filter("matches", lambda own: ~_is_part_of_another(own))))
+        .groupBy("doc_id", "license", "category")
+        .agg(F.max("dice").alias("dice"))
     )
 
 
@@ -117,6 +124,15 @@ def _passages(text: Column, paragraphs: Column) -> Column:
     return F.array_distinct(F.concat(*pieces, *runs))
 
 
+def _is_part_of_another(own: Column) -> Column:
+    def includes(other: Column) -> Column:
+        is_larger = F.size(other.template_bigrams) > F.size(own.template_bigrams)
+        lacks = F.size(F.array_except(own.template_bigrams, other.template_bigrams))
+        return (other.license != own.license) & is_larger & (lacks == 0)
+
+    return F.exists("matches", includes)
+
+
 def _strictness(category: Column) -> Column:
     """A category's place in ``CATEGORIES``. Any other counts as the one with the most conditions."""
     place = F.nullif(F.array_position(F.lit(list(CATEGORIES)), category), F.lit(0))
