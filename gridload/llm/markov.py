@@ -26,6 +26,8 @@ _N_SYMBOLS = len(ALPHABET) + 1
 _SHAPE = (_N_SYMBOLS,) * 3
 # A context must be seen this often to count as much as the shorter context within it.
 _BACK_OFF_WEIGHT = 50.0
+# The shorter context always keeps this share, since samples never hold all words that there are.
+_LEAST_BACK_OFF = 0.1
 
 
 class RandomnessModel(NamedTuple):
@@ -83,4 +85,5 @@ def _transitions(batch: TextBytes, tokens: Spans) -> np.ndarray:
 def _smoothed(counts: np.ndarray) -> np.ndarray:
     """The probabilities along the last axis, leaning on shorter contexts where counts are few."""
     prior = _smoothed(counts.sum(axis=0)) if counts.ndim > 1 else 1 / _N_SYMBOLS
-    return (counts + _BACK_OFF_WEIGHT * prior) / (counts.sum(-1, keepdims=True) + _BACK_OFF_WEIGHT)
+    own = (counts + _BACK_OFF_WEIGHT * prior) / (counts.sum(-1, keepdims=True) + _BACK_OFF_WEIGHT)
+    return (1 - _LEAST_BACK_OFF) * own + _LEAST_BACK_OFF * prior

@@ -89,7 +89,8 @@ def _key(chance: random.Random) -> str:
 
 def _identifier(chance: random.Random, corpus_words: Sequence[str]) -> str:
     words = chance.choices(chance.choice((corpus_words, _PROGRAM_WORDS)), k=chance.randint(1, 5))
-    parts = list(map(chance.choice(_STYLES), words))
+    usual = chance.choice(_STYLES)
+    parts = [(usual if chance.random() < 0.8 else chance.choice(_STYLES))(word) for word in words]
     if chance.random() < 0.3:
         number = chance.randrange(10 ** chance.choice((1, 2, 4, 8, 16)))
         parts.insert(chance.randint(0, len(parts)), str(number))
