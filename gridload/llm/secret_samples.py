@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridload.llm.markov import ALPHABET
 from gridload.llm.tasks import Columns, ids_and_texts, map_batches
 
 # The alphabets of hexadecimal, base 32, base 36, base 62 and both kinds of base 64.
@@ -94,6 +95,7 @@ def _identifier(chance: random.Random, corpus_words: Sequence[str]) -> str:
     if chance.random() < 0.3:
         number = chance.randrange(10 ** chance.choice((1, 2, 4, 8, 16)))
         parts.insert(chance.randint(0, len(parts)), str(number))
-    if chance.random() < 0.02:
-        parts.append(chance.choice("-_/+0xXA") * chance.randint(4, 40))
+    if chance.random() < 0.04:
+        filler = chance.choice(ALPHABET) * chance.randint(4, 40)
+        parts.append(filler)
     return chance.choice(_SEPARATORS).join(parts)
