@@ -1,13 +1,12 @@
 """Demand lines under losses that have no closed form: Huber's, and that of a quantile.
 
-A zone of ordinary size is solved in one task. A larger one never is: its pairs are aggregated to a
-bounded grid around its current line, and the task solves for the cells' centroids. As the loss is
-convex, no line does better on the pairs than the best one does on the centroids. So each pass
-either proves the current line good enough or moves on to the centroids' line; two or three do.
+No task sees a zone's pairs. They are aggregated to a bounded grid around the zone's current line,
+and a task solves for the cells' centroids. As the loss is convex, no line does better on the pairs
+than the best one does on the centroids. So each pass either proves the current line good enough or
+moves on to the centroids' line; two or three do, and a zone that is never proven is an error.
 (Park and Klabjan, "An aggregate and iterative disaggregate algorithm", 2016.)
 """
 
-import itertools
 from collections.abc import Iterator
 from functools import reduce
 
@@ -19,13 +18,12 @@ from gridload.functions.moments import Moments, moments_of
 from gridload.functions.numbers import clamp, steady_mean
 from gridload.functions.tasks import in_task
 from gridload.models import line_solver
-from gridload.models.line_solver import Loss, Solution, solve_line
-from gridload.operators.joins import Lookup, attach
+from gridload.models.line_solver import Loss, solve_line
+from gridload.operators.joins import attach
 from gridload.operators.regression import X, Y, fitted_value
 from gridload.operators.selection import drop_missing
 from gridload.schema import ZONE
 from gridload.scratch import checkpoint
-from gridload.settings import SMALL_GROUP_ROWS
 
 _FIT_COLUMNS = ("location", "n_pairs", "intercept", "slope", "loss")
 _FIT_SCHEMA = "location string, n_pairs long, intercept double, slope double, loss double"
@@ -57,25 +55,13 @@ def high_load_fit(readings: DataFrame, quantile: float = 0.95) -> DataFrame:
 def fit_convex_lines(readings: DataFrame, loss: Loss) -> DataFrame:
     """Each named zone's line, proven to be near the best, with its mean ``loss``."""
     pairs = drop_missing(readings, ["location", X, Y]).select("location", X, Y)
-    sizes = pairs.groupBy("location").count()
-    limit = SMALL_GROUP_ROWS.get(readings.sparkSession)
-    large = Lookup(sizes.where(F.col("count") > limit).select("location"), ZONE)
-    direct = (
-        large.join(pairs, "left_anti")
-        .withColumn("n", F.lit(1))
-        .groupBy("location")
-        .applyInArrow(in_task(_fit_zone, loss, uses=[line_solver]), _FIT_SCHEMA)
-    )
-    if large.table.isEmpty():
-        return direct
-    proven = _fit_by_passes(pairs, _starting_lines(large.join(pairs), loss), loss)
-    return reduce(DataFrame.unionByName, proven, direct)
+    return reduce(DataFrame.unionByName, _fit_by_passes(pairs, _starting_lines(pairs, loss), loss))
 
 
 def _fit_by_passes(pairs: DataFrame, open_zones: DataFrame, loss: Loss) -> Iterator[DataFrame]:
     """Yield, pass by pass, the zones whose line has just been proven."""
     improve = in_task(_improve_zone, loss, uses=[line_solver])
-    for number in itertools.count():
+    for number in range(_MAX_PASSES):
         cells = _grid_cells(attach(pairs, open_zones, ZONE), loss, fineness=1 + min(number // 3, 2))
         zones = checkpoint(cells.groupBy("location").applyInArrow(improve, _PASS_SCHEMA))
         yield zones.where("proven").select(*_FIT_COLUMNS)
@@ -83,8 +69,7 @@ def _fit_by_passes(pairs: DataFrame, open_zones: DataFrame, loss: Loss) -> Itera
         unproven = open_zones.first()
         if unproven is None:
             return
-        if number == _MAX_PASSES:
-            raise RuntimeError(f"the line of zone {unproven.location!r} does not converge")
+    raise RuntimeError(f"the line of zone {unproven.location!r} does not converge")
 
 
 def _starting_lines(pairs: DataFrame, loss: Loss) -> DataFrame:
@@ -127,21 +112,12 @@ def _grid_cells(pairs: DataFrame, loss: Loss, fineness: int) -> DataFrame:
     )
 
 
-def _solve(points: pa.Table, loss: Loss) -> Solution:
-    points = points.sort_by([(X, "ascending"), (Y, "ascending")])
-    return solve_line(*(points[name].to_numpy() for name in (X, Y, "n")), loss)
-
-
-def _fit_zone(loss: Loss, pairs: pa.Table) -> pa.Table:
-    fit = (pairs["location"][0].as_py(), pairs.num_rows, *_solve(pairs, loss)[:3])
-    return pa.Table.from_pylist([dict(zip(_FIT_COLUMNS, fit, strict=True))])
-
-
 def _improve_zone(loss: Loss, cells: pa.Table) -> pa.Table:
     zone = cells.select(_GRID_COLUMNS).slice(0, 1).to_pylist()[0]
     zone["n_pairs"] = int(cells["n"].to_numpy().sum())
     zone["loss"] = cells["summed_loss"].to_numpy().sum() / zone["n_pairs"]
-    best = _solve(cells, loss)
+    cells = cells.sort_by([(X, "ascending"), (Y, "ascending")])
+    best = solve_line(*(cells[name].to_numpy() for name in (X, Y, "n")), loss)
     zone["proven"] = bool(zone["loss"] - best.floor <= loss.allowed_gap(best.floor))
     if not zone["proven"]:
         zone.update(intercept=best.intercept, slope=best.slope, loss=best.loss)

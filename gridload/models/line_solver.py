@@ -48,7 +48,7 @@ def solve_line(x: np.ndarray, y: np.ndarray, counts: np.ndarray, loss: Loss) ->
     """Minimise the mean loss by the ellipsoid method, to a hundredth of the allowed gap.
 
     The method needs no smoothness, is not troubled by ties or collinear points, and proves how
-    close it has come. If x never varies, the slope stays 0.
+    close it has come; an unproven line is an error. If x never varies, the slope stays 0.
     """
     weights = counts / counts.sum()
     order = np.argsort(x)
@@ -74,9 +74,9 @@ def solve_line(x: np.ndarray, y: np.ndarray, counts: np.ndarray, loss: Loss) ->
             best, least = line, value
         floor = max(floor, value - reach)
         if least - floor <= loss.allowed_gap(floor) / 100:
-            break
+            slope = best[1] / unit
+            return Solution(best[0] - slope * median, slope, least, floor)
         step = axes @ downhill / reach
         line = line + step / 3
         axes = (axes + (3**-0.5 - 1) * np.outer(step, downhill / reach)) * 2 * 3**-0.5
-    slope = best[1] / unit
-    return Solution(best[0] - slope * median, slope, least, floor)
+    raise RuntimeError(f"the line does not converge within {_MAX_CUTS} cuts")

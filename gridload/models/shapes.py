@@ -36,7 +36,8 @@ def cluster_shapes(shapes: DataFrame, k: int = 5, seed: int = 0) -> tuple[DataFr
     """The days with their ``cluster`` and ``distance`` to its centre, and the centres by hour.
 
     MLlib does the bulk of the work. Its centres need not be the means of their members, and a
-    cluster can come out empty, so further passes follow until neither is the case.
+    cluster can come out empty, so further passes follow until neither is the case. Clusters that
+    never settle are an error.
     """
     shapes = checkpoint(shapes)
     seeds = {0: [0.0] * HOURS_PER_DAY}
@@ -60,8 +61,8 @@ def cluster_shapes(shapes: DataFrame, k: int = 5, seed: int = 0) -> tuple[DataFr
         elif unsettled and unsettled > _UNSETTLED_SHARE:
             seeds = means
         else:
-            break
-    return days.drop("shape"), centres
+            return days.drop("shape"), centres
+    raise RuntimeError(f"the clusters do not converge within {_MAX_PASSES} passes")
 
 
 def _centre_hours(assigned: DataFrame) -> DataFrame:

@@ -1,26 +1,34 @@
 """Days whose load departs from what is normal for the zone, its weather and the day of the week.
 
 Each zone gets its own regression, reweighted so that the unusual days do not shape the norm they
-are held to. A zone's task sees one row per day.
+are held to. It starts from a model pooled over all zones, and leaves that as far as its own days
+give reason to. So a zone with three days is scored by the same rule as one with three hundred. A
+zone's task sees one row per day.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridload.functions.clock import HOURS_PER_DAY, hour_date, hour_of_day
+from gridload.functions.clock import HOURS_PER_DAY, hour_date, hour_of_day, is_weekend
+from gridload.functions.numbers import clamp
 from gridload.functions.tasks import in_task
 from gridload.functions.weather import cooling_degrees, heating_degrees
 from gridload.operators.selection import drop_missing
 from gridload.operators.series import by_clock_hour, with_system_means
+from gridload.scratch import checkpoint
 
-_MIN_HOURS, _MIN_DAYS = 12, 10
+_CAUSES = ("heating", "cooling", "weekend")
 _REWEIGHTINGS = 15
-# For the level, heating, cooling, the weekend and each weekday. The level is free, while a single
-# weekday must earn an effect of its own with several days of evidence.
-_PENALTIES = (0.0, 1.0, 1.0, 0.1, *[4.0] * 7)
+# For the level, each cause and each weekday. The level is free, while a single weekday must earn
+# an effect of its own with several days of evidence.
+_PENALTIES = (0.0, 25.0, 25.0, 0.5, *[4.0] * 7)
+# The pooled noise counts for as much as this many of a zone's own days.
+_POOLED_DAYS = 3.0
 # The standard deviation of normal noise over its median absolute value.
 _NORMAL_SPREAD = 1.4826
 # Residuals beyond this many standard deviations lose weight.
@@ -29,39 +37,43 @@ _FULL_WEIGHT_WITHIN = 1.5
 _SMALLEST_NOISE = 0.005
 
 
+class _PooledModel(NamedTuple):
+    """The effect of each cause, and a whole day's noise, as shares of a zone's usual load."""
+
+    effects: np.ndarray
+    noise: float
+
+
 def unusual_load_days(readings: DataFrame, flag_at: float = 3.5) -> DataFrame:
     """Every zone's days with a load, each with its ``expected_load`` and its departure from it.
 
     ``score`` is that departure in units of the zone's usual noise, so it compares across zones;
     ``unusual`` says whether its size reaches ``flag_at``, and ``departure_rank`` orders a zone's
-    days by it. A day has none of these if it has under 12 hours of load, if no zone has its
-    temperature, or if its zone has under 10 days to learn from.
+    days by it. Every day has all three. The fewer hours it has, the more noise it is allowed, and
+    if no zone has its temperature, it is taken to have had the zone's average weather.
     """
-    days = _daily_loads(readings)
+    days = checkpoint(_daily_loads(readings))
     schema = StructType([*days.schema]).add("expected_load", "double").add("noise", "double")
     departure = F.col("mean_load") - F.col("expected_load")
-    score = F.when(departure == 0, 0.0).otherwise(F.try_divide(departure, F.col("noise")))
-    by_size = Window.partitionBy("location").orderBy(F.abs(score).desc_nulls_last(), "load_date")
-    scored = days.groupBy("location").applyInArrow(in_task(_learn_zone), schema)
-    return scored.withColumns(
-        {
-            "score": score,
-            "unusual": F.abs(score) >= flag_at,
-            "departure_rank": F.when(score.isNotNull(), F.row_number().over(by_size)),
-        }
-    ).drop("heating", "cooling", "weekday", "noise")
+    score = F.when(departure == 0, 0.0).otherwise(departure / F.col("noise"))
+    by_size = Window.partitionBy("location").orderBy(F.abs(score).desc(), "load_date")
+    learn = in_task(_learn_zone, _pooled_model(days))
+    verdicts = {"unusual": F.abs(score) >= flag_at, "departure_rank": F.row_number().over(by_size)}
+    scored = days.groupBy("location").applyInArrow(learn, schema)
+    return scored.withColumns({"score": score, **verdicts}).drop(*_CAUSES, "weekday", "noise")
 
 
 def _daily_loads(readings: DataFrame) -> DataFrame:
+    """One row per zone and date, with each cause as its distance from the zone's average."""
     hours = by_clock_hour(readings, F.avg("energy").alias("energy"), F.avg("t_f").alias("t_f"))
-    t_f = F.coalesce("t_f", "system_t_f")
+    t_f, zone = F.coalesce("t_f", "system_t_f"), Window.partitionBy("location")
     # Without the zone's daily rhythm taken out, a day that lacks its night would seem high.
     level = F.col("energy") - F.col("usual_at_hour") + F.col("usual")
     is_whole = F.count("*") == HOURS_PER_DAY
     return (
         drop_missing(with_system_means(hours, ["t_f"]), ["energy"])
         .withColumn("hour", hour_of_day(F.col("clock_hour")))
-        .withColumn("usual", F.avg("energy").over(Window.partitionBy("location")))
+        .withColumn("usual", F.avg("energy").over(zone))
         .withColumn("usual_at_hour", F.avg("energy").over(Window.partitionBy("location", "hour")))
         .groupBy("location", hour_date(F.col("clock_hour")).alias("load_date"))
         .agg(
@@ -72,32 +84,41 @@ def _daily_loads(readings: DataFrame) -> DataFrame:
             F.avg(cooling_degrees(t_f)).alias("cooling"),
         )
         .withColumn("weekday", F.weekday("load_date"))
+        .withColumn("weekend", is_weekend("load_date").cast("double"))
+        .withColumns({c: F.zeroifnull(F.col(c) - F.avg(c).over(zone)) for c in _CAUSES})
     )
 
 
-def _learn_zone(days: pa.Table) -> pa.Table:
+def _pooled_model(days: DataFrame) -> _PooledModel:
+    """Least squares over all zones' days, from one aggregate of their products."""
+    usual = F.avg("mean_load").over(Window.partitionBy("location"))
+    change = clamp(F.try_divide("mean_load", usual) - 1, -1.0, 1.0)
+    terms = (*_CAUSES, "change")
+    products = (F.zeroifnull(F.avg(F.col(a) * F.col(b))) for a in terms for b in terms)
+    means = drop_missing(days.withColumn("change", change), ["change"]).agg(*products).first()
+    moments = np.nan_to_num(np.reshape(means, (len(terms), -1)), posinf=0.0, neginf=0.0)
+    effects = np.linalg.lstsq(moments[:-1, :-1], moments[:-1, -1])[0]
+    return _PooledModel(effects, max(moments[-1, -1] - effects @ moments[:-1, -1], 0.0) ** 0.5)
+
+
+def _learn_zone(pooled: _PooledModel, days: pa.Table) -> pa.Table:
+    """Ridge regression with Huber weights on what the pooled model leaves unexplained."""
     days = days.sort_by("load_date")
-    load, heating, cooling, weekday, n_hours = (
-        days[name].to_numpy() for name in ("mean_load", "heating", "cooling", "weekday", "n_hours")
-    )
-    scored = (n_hours >= _MIN_HOURS) & ~np.isnan(heating)
-    expected, noise = np.full(len(load), np.nan), np.full(len(load), np.nan)
-    if scored.sum() >= _MIN_DAYS:
-        calendar = np.column_stack([weekday >= 5, np.eye(7)[weekday]])
-        design = np.column_stack([np.ones(len(load)), heating, cooling, calendar])
-        expected[scored], noise[scored] = _robust_regression(design[scored], load[scored])
-    days = days.append_column("expected_load", pa.array(expected, from_pandas=True))
-    return days.append_column("noise", pa.array(noise, from_pandas=True))
-
-
-def _robust_regression(design: np.ndarray, load: np.ndarray) -> tuple[np.ndarray, float]:
-    """Ridge regression with Huber weights. Gives the fitted values and the spread of the noise."""
-    weights = np.ones(len(load))
+    load, usual = days["mean_load"].to_numpy(), np.median(days["mean_load"])
+    causes = np.column_stack([days[name] for name in _CAUSES])
+    design = np.column_stack([np.ones(len(load)), causes, np.eye(7)[days["weekday"].to_numpy()]])
+    start = usual * (1 + causes @ pooled.effects)
+    precision = np.sqrt(days["n_hours"].to_numpy() / HOURS_PER_DAY)
+    own_share = (len(load) - 1) / (len(load) - 1 + _POOLED_DAYS)
+    trust = np.ones(len(load))
     for _ in range(_REWEIGHTINGS):
-        weighted = design.T * weights
-        fitted = design @ np.linalg.solve(weighted @ design + np.diag(_PENALTIES), weighted @ load)
-        misses = np.abs(load - fitted)
-        noise = max(_NORMAL_SPREAD * np.median(misses), _SMALLEST_NOISE * np.abs(load).mean())
+        weighted = design.T * trust * precision**2
+        shift = np.linalg.solve(weighted @ design + np.diag(_PENALTIES), weighted @ (load - start))
+        expected = start + design @ shift
+        misses = np.abs(load - expected) * precision
+        noises = _NORMAL_SPREAD * np.median(misses), pooled.noise * abs(usual)
+        noise = max(np.dot(noises, [own_share, 1 - own_share]), _SMALLEST_NOISE * abs(load).mean())
         limit = _FULL_WEIGHT_WITHIN * noise
-        weights = np.divide(limit, misses, out=np.ones(len(load)), where=misses > limit)
-    return fitted, noise
+        trust = np.divide(limit, misses, out=np.ones(len(load)), where=misses > limit)
+    days = days.append_column("expected_load", pa.array(expected))
+    return days.append_column("noise", pa.array(noise / precision))

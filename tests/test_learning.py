@@ -1,9 +1,11 @@
 """Learned models: accurate on data they have not seen, and blind to what they must not see."""
 
 from datetime import date, datetime, timedelta
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import functions as F
 
 from gridload.models.completion import complete_heatmaps
@@ -63,6 +65,14 @@ def test_rare_shapes_get_clusters_of_their_own(spark, n_distinct):
     assert days.agg(F.count_distinct("cluster"), F.max("distance")).first() == (n_distinct, 0.0)
 
 
+def test_clusters_that_do_not_settle_in_time_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr("gridload.models.shapes._MAX_PASSES", 1)
+    rows = [([1.0] + [0.7 + 1e-10 * variant] * 23,) for variant in [0] * 500 + list(range(5))]
+    with mock.patch.object(KMeansModel, "clusterCenters", return_value=[np.zeros(24)]):
+        with pytest.raises(RuntimeError, match="do not converge"):
+            cluster_shapes(spark.createDataFrame(rows, "shape array<double>"))
+
+
 def test_completed_matrices_keep_known_cells_and_fill_the_rest(spark, data_dir, either_scale):
     estimate = F.col("estimate")
     result = heatmaps.complete_heatmaps(spark, data_dir).withColumns(
@@ -215,7 +225,24 @@ def test_planted_days_rank_first_and_explained_ones_are_not_flagged(spark):
     days = unusual_load_days(readings_frame(spark, rows))
     days = days.withColumn("number", F.datediff("load_date", F.lit(start.date())))
     assert rows_of(days.where("unusual"), "departure_rank", "number") == [(1, 20), (2, 45)]
-    assert rows_of(days.where("score IS NULL"), "number", "departure_rank") == [(brief, None)]
+    assert rows_of(days, "departure_rank") == [(rank,) for rank in range(1, 81)]
+
+
+def test_a_zone_with_few_days_is_held_to_what_the_others_do(spark):
+    def days_of(zone, temperatures, planted=None):
+        for day, t_f in enumerate(temperatures):
+            load = (100 + 2 * (t_f - 65)) * (0.6 if day == planted else 1)
+            for hour in range(24):
+                moment = datetime(2021, 7, 5) + timedelta(days=day, hours=hour)
+                yield reading(zone, moment, energy=load, t_f=t_f)
+
+    rows = [
+        *days_of("long", [66.0 + day * 7 % 30 for day in range(200)]),
+        *days_of("hot day", [75.0, 75.0, 95.0, 75.0]),
+        *days_of("outage", [75.0] * 4, planted=2),
+    ]
+    unusual = unusual_load_days(readings_frame(spark, rows)).where("unusual")
+    assert rows_of(unusual, "location", "load_date") == [("outage", date(2021, 7, 7))]
 
 
 def test_every_day_with_a_load_is_listed_and_few_are_unusual(spark, data_dir):
@@ -224,3 +251,4 @@ def test_every_day_with_a_load_is_listed_and_few_are_unusual(spark, data_dir):
              FROM hourly_loads GROUP BY ALL"""
     assert_matches_sql(days.select("location", "load_date", "n_hours"), sql, data_dir)
     assert days.where("unusual").count() <= 0.1 * days.count()
+    assert days.where("score IS NULL OR isnan(score)").isEmpty()
