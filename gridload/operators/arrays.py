@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridload.operators.joins import exact_columns
 from gridload.settings import SHUFFLE_PARTITIONS
 
 _ROWS_PER_CHUNK = 65_536
@@ -23,7 +24,7 @@ def expand(df: DataFrame, count: Column, index: str, spread: bool = False) -> Da
         .withColumn("_start", F.explode(F.sequence(F.lit(0), last, F.lit(_ROWS_PER_CHUNK))))
     )
     if spread:
-        chunks = chunks.repartition(SHUFFLE_PARTITIONS.get(df.sparkSession), *chunks.columns)
+        chunks = chunks.repartition(SHUFFLE_PARTITIONS.get(df.sparkSession), *exact_columns(chunks))
     numbers = F.sequence(start, F.least(start + (_ROWS_PER_CHUNK - 1), last))
     return chunks.withColumn(index, F.explode(numbers)).drop("_last", "_start")
 

@@ -33,6 +33,11 @@ def join_on(
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def exact_columns(df: DataFrame) -> list[str]:
+    """The columns that come out the same when a task is run again, as sums of doubles need not."""
+    return [field.name for field in df.schema if isinstance(field.dataType, _EXACT_TYPES)]
+
+
 class LargeGroups(NamedTuple):
     """Groups too large for one task: their keys with ``PIECES``, and the rows that make a piece."""
 
@@ -72,8 +77,7 @@ def salted_join(
     pieces = F.coalesce(F.col(PIECES), F.lit(1))
     # A task that is run again must send every row where it sent it before. So the salt is neither
     # random nor taken from doubles, which may be sums. The partition id spreads even exact copies.
-    labels = [field.name for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *labels), pieces)
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *exact_columns(rows)), pieces)
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
     salted = join_on(rows, busy.table, keys, "left").withColumn(_SALT, salt).drop(PIECES)
     copies = join_on(table, busy.table, keys, "left").withColumn(_SALT, every_salt).drop(PIECES)
@@ -89,11 +93,15 @@ class Lookup:
         size = self.table.agg(F.sum(_row_bytes(table.schema))).first()[0] or 0
         self._fits = size <= BROADCAST_BYTES.get(table.sparkSession)
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``rows``, as the left side, to the table. Null keys match each other."""
+    def join(self, rows: DataFrame, how: str = "inner", salted: bool = True) -> DataFrame:
+        """Join ``rows``, as the left side, to the table. Null keys match each other.
+
+        No later filter can move below a salt. With ``salted`` off they can, and a busy key is left
+        to Spark's adaptive skew join.
+        """
         if self._fits:
             return join_on(rows, F.broadcast(self.table), self._keys, how)
-        return salted_join(rows, self.table, self._keys, how)
+        return (salted_join if salted else join_on)(rows, self.table, self._keys, how)
 
 
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -43,7 +43,7 @@ def value_grid(extent: DataFrame, step: float = 1.0) -> DataFrame:
     """For each row, the points ``x = lo + grid_index * step`` that stop short of ``hi``."""
     if step <= 0:
         raise ValueError(f"the step must be positive, not {step}")
-    grid = expand(extent, F.ceil((F.col("hi") - F.col("lo")) / step), "grid_index")
+    grid = expand(extent, F.ceil((F.col("hi") - F.col("lo")) / step), "grid_index", spread=True)
     return grid.withColumn("x", F.col("lo") + F.col("grid_index") * step).drop("lo", "hi")
 
 

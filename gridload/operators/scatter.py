@@ -1,16 +1,20 @@
 """Two ways to show demand against temperature when there are too many points to draw."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridload.operators.arrays import expand
-from gridload.operators.joins import attach, join_on
+from gridload.operators.joins import attach
 from gridload.operators.regression import X, Y
 from gridload.operators.selection import drop_missing
 from gridload.schema import ZONE
 
 _LONG_LIMIT = 2.0**63
 _POINT = ("location", "datetime_hourly", X, Y)
+# Dealing a zone into buckets pays once it has this many pairs for each that is drawn.
+_PAIRS_PER_DRAW = 16
 
 
 def demand_temperature_density(readings: DataFrame, load_bins: int = 50) -> DataFrame:
@@ -32,28 +36,47 @@ def demand_temperature_density(readings: DataFrame, load_bins: int = 50) -> Data
 def scatter_sample(readings: DataFrame, size: int = 500, seed: int = 0) -> DataFrame:
     """Draw ``size`` pairs per zone uniformly without replacement, each with the ``weight`` it has.
 
-    Every pair waits an exponential time, and the first to finish are drawn. The times are hashes of
-    the pair's values, so the sample is the same however the input is ordered or partitioned. Of
-    ``c`` copies of a pair the next finishes after a fresh time over the number still waiting, so
-    only the first ``size`` of them need to be timed, however many there are.
+    The n pairs of a large zone are dealt into ``sqrt(n * size)`` buckets, which are only counted.
+    A first draw decides how many pairs each bucket gives, and a second which. So only the pairs of
+    at most ``size`` buckets are shuffled, and no task sorts many more rows than there are buckets.
+    The sample is the same however the input is ordered or partitioned.
+    """
+    pairs, n_pairs = drop_missing(readings, [X, Y]).select(*_POINT), F.col("n_pairs")
+    sizes = pairs.groupBy("location").agg(F.count("*").alias("n_pairs"))
+    bucket = F.pmod(F.xxhash64(*_POINT), F.ceil(F.sqrt(n_pairs * size)))
+    large = sizes.where(n_pairs > _PAIRS_PER_DRAW * size)
+    dealt = attach(pairs, large, ZONE, "left").withColumn("bucket", bucket)
+    in_buckets = drop_missing(dealt, ["bucket"]).withColumn("quota", F.lit(size))
+    draws = _draw(in_buckets, ["location"], ["bucket"], seed)
+    quotas = draws.groupBy("location", "bucket").agg(F.count("*").alias("quota"))
+    wanted = attach(dealt, quotas, ["location", "bucket"], "left").withColumn(
+        "quota", F.when(n_pairs.isNull(), size).otherwise(F.col("quota"))
+    )
+    group = ["location", "n_pairs", "bucket"]
+    drawn = _draw(drop_missing(wanted, ["quota"]), group, _POINT[1:], seed)
+    weight = F.greatest(F.coalesce(n_pairs, "n_rows") / size, F.lit(1.0))
+    return drawn.select(*_POINT, weight.alias("weight"))
+
+
+def _draw(rows: DataFrame, group: Sequence[str], item: Sequence[str], seed: int) -> DataFrame:
+    """``quota`` of each group's ``n_rows``, uniformly without replacement.
+
+    Every row waits an exponential time, and the first to finish are drawn. The times are hashes of
+    the row's item. Of c copies of an item the next finishes after a fresh time over the number
+    still waiting, so only the first ``quota`` of them need to be timed, however many there are.
     """
 
     def wait(copy: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(*_POINT, copy.cast("long"), F.lit(seed)), 11)
+        bits = F.shiftrightunsigned(F.xxhash64(*group, *item, copy.cast("long"), F.lit(seed)), 11)
         return -F.log((bits + 1) / 2**53) / (F.col("copies") - copy)
 
     def first_to_finish(df: DataFrame, finish: Column) -> DataFrame:
-        # Spark applies such a limit within each partition first, so no task sorts a whole zone.
-        place = F.row_number().over(Window.partitionBy("location").orderBy("finish", *_POINT[1:]))
+        place = F.row_number().over(whole.orderBy("finish", *item))
         ranked = df.withColumn("finish", finish).withColumn("place", place)
-        return ranked.where(F.col("place") <= size)
-
-    pairs = drop_missing(readings, [X, Y])
-    distinct = pairs.groupBy(*_POINT).agg(F.count("*").alias("copies"))
-    candidates = first_to_finish(distinct, wait(F.lit(0)))
-    copies = expand(candidates, F.least("copies", F.lit(size)), "copy")
-    in_turn = Window.partitionBy(*_POINT).orderBy("copy")
-    drawn = first_to_finish(copies, F.sum(wait(F.col("copy"))).over(in_turn))
-    weight = F.greatest(F.count("*") / size, F.lit(1.0))
-    weights = pairs.groupBy("location").agg(weight.alias("weight"))
-    return join_on(drawn.select(*_POINT), weights, ZONE)
+        return ranked.where(F.col("place") <= F.col("quota"))
+
+    whole, in_turn = Window.partitionBy(*group), Window.partitionBy(*group, *item).orderBy("copy")
+    items = rows.groupBy(*group, *item, "quota").agg(F.count("*").alias("copies"))
+    sized = items.withColumn("n_rows", F.sum("copies").over(whole))
+    copies = expand(first_to_finish(sized, wait(F.lit(0))), F.least("copies", "quota"), "copy")
+    return first_to_finish(copies, F.sum(wait(F.col("copy"))).over(in_turn))

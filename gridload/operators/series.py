@@ -66,11 +66,12 @@ def load_gaps(readings: DataFrame) -> DataFrame:
 def fill_load_series(readings: DataFrame) -> DataFrame:
     """An unbroken hourly series per zone, with gaps bridged by straight lines.
 
-    ``gap_hours`` is 0 for a measured hour, and the length of its gap for a filled one.
+    ``gap_hours`` is 0 for a measured hour, and the length of its gap for a filled one. A gap of
+    centuries, as one stray timestamp leaves, is filled by many tasks.
     """
     step, missing, energy = F.col("step"), F.col("n_missing"), F.col("energy")
     bridged = energy + (F.col("next_energy") - energy) * (step / (missing + 1))
-    return expand(_with_next_load(readings), missing + 1, "step").select(
+    return expand(_with_next_load(readings), missing + 1, "step", spread=True).select(
         "location",
         hour_start(F.col("clock_hour") + step).alias("hour_start"),
         F.when(step == 0, energy).otherwise(bridged).alias("energy"),

@@ -12,7 +12,17 @@ from gridload.operators.arrays import count_leading, expand
 from gridload.operators.joins import PIECES, attach, large_groups
 from gridload.operators.ranges import RangeSummary
 from gridload.operators.ranking import percent_points, rank_values, running_max, value_levels
-from tests.support import assert_same_rows, few_examples, rows_of, to_pandas
+from gridload.operators.regression import fit_lines, fit_ols, value_extent
+from gridload.operators.scatter import scatter_sample
+from gridload.operators.series import fill_load_series
+from tests.support import (
+    assert_same_rows,
+    few_examples,
+    reading,
+    readings_frame,
+    rows_of,
+    to_pandas,
+)
 
 N_ROWS = 90_000
 
@@ -51,6 +61,27 @@ def test_no_task_joins_a_whole_zone_or_all_copies(at_scale, skewed):
     assert largest_share(joined) < 0.3
 
 
+def test_a_large_sample_of_a_large_zone_is_drawn_by_many_tasks(at_scale, skewed):
+    pairs = skewed.selectExpr(
+        "'A' AS location", "TIMESTAMP_NTZ '2021-01-01' AS datetime_hourly", "value AS t_f"
+    ).withColumn("energy_normalized", F.lit(0.5))
+    sample = scatter_sample(pairs, 2000)
+    assert rows_of(sample.groupBy("weight").count()) == [(N_ROWS / 2000, 2000)]
+    assert sample.where("t_f = 7").count() == pytest.approx(2000 / 3, abs=70)
+    assert largest_share(sample.where("t_f != 7")) < 0.3
+
+
+def test_one_wild_temperature_or_year_is_expanded_by_many_tasks(spark):
+    rows = [
+        reading("A", "2021-01-01", t_f=0.0, energy_normalized=0.5, energy=1.0),
+        reading("A", "2421-01-01", t_f=3e6, energy_normalized=0.6, energy=2.0),
+    ]
+    readings = readings_frame(spark, rows)
+    lines, filled = fit_lines(fit_ols(readings), value_extent(readings)), fill_load_series(readings)
+    assert (lines.count(), filled.count()) == (3_000_000, 146_097 * 24 + 1)
+    assert max(largest_share(lines), largest_share(filled)) < 0.3
+
+
 def test_only_groups_that_need_it_are_cut(at_scale, skewed):
     assert rows_of(large_groups(skewed, ["zone"]).table, "zone", PIECES) == [(None, 64)]
     assert large_groups(skewed.where("zone IS NOT NULL"), ["zone"]) is None
