@@ -1,8 +1,8 @@
 """Published tokenizers behind one interface, and the pre-tokens that make their work reusable.
 
-Subword tokenizers never merge across the space in front of a word. A text can therefore be cut
-there into pre-tokens whose ids, end to end, are exactly those of the text. Most pre-tokens recur,
-so their results can be looked up instead of computed.
+Subword tokenizers do not merge a word with the space or punctuation after it, or with the line
+before. A text can therefore be cut there into pre-tokens whose ids, end to end, are exactly those of
+the text. Most pre-tokens recur, so their results can be looked up instead of computed.
 """
 
 import itertools
@@ -15,16 +15,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
 from gridload.llm.ragged import bounds_of, ranges
 from gridload.llm.spans import Spans, TextBytes
 
-# Made-up texts on which a way of cutting must reproduce the tokenizer before it is used.
-_TRIAL_TEXTS = [" It's  a test,\n of 12 3 ; \t cuts   at  ▁ é 中 spaces ", "a b  ", "c"]
+# The pairs of characters between which texts are cut, and an example of each kind.
+_ACROSS_A_CUT = re.compile(r"\S |[A-Za-z][.,]|\n\S")
+_CUT_EXAMPLES = ("a b", "a.", "a,", "a\nb")
+# Made-up texts on which cutting must reproduce the tokenizer before it is used.
+_TRIAL_TEXTS = [" It's  a test,\nof 12 3 ; \t cuts...\n\n  at  ▁ é 中 spaces ", "a b  ", "c."]
+# The protocol buffer "normalizer_spec { add_dummy_prefix: false }". Appended, it overrides a model's.
+_NO_PREFIX = b"\x1a\x02\x18\x00"
 _CACHE_SLOTS = 2**21
-_CACHE_IDS = 2**23
+_CACHE_IDS = 2**22
 
 
 class Vocabulary(NamedTuple):
@@ -47,47 +53,58 @@ class Vocabulary(NamedTuple):
 
 
 class Tokenizer(ABC):
-    """Encodes without begin or end tokens, truncation or padding. Ids are below ``size``."""
+    """Encodes without begin or end tokens, truncation or padding. Ids are below ``size``.
 
-    def __init__(self, size: int, special_strings: Sequence[str], stops_at_spaces: bool):
-        self.size, self.special_strings = size, tuple(special_strings)
-        # Some tokenizers supply or ignore the space before a word, while others must be given it.
-        skips = [skip for skip in (1, 0) if stops_at_spaces and self._survives_cuts(skip)]
-        self._skip = skips[0] if skips else None
+    ``prefix`` is what the model puts before a whole text, and must not put before each pre-token.
+    """
 
-    @abstractmethod
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """The ids of each text."""
+    def __init__(self, size: int, special_strings: Sequence[str], prefix: str, allows_cuts: bool):
+        self.size, self.special_strings, self._prefix = size, tuple(special_strings), prefix
+        self._cuts = allows_cuts
+        batch, spans = self.pre_tokens(pa.array(_TRIAL_TEXTS))
+        cut, whole = self.encode(batch.strings(spans, slice(None))), self._encode(_TRIAL_TEXTS, True)
+        self._cuts &= list(itertools.chain(*cut)) == list(itertools.chain(*whole))
+
+    def pre_tokens(self, texts: pa.Array) -> tuple[TextBytes, Spans]:
+        """Spans that can be encoded one by one; whole texts if this tokenizer allows no cuts."""
+        if self._cuts and self._prefix:
+            prefixed = pc.binary_replace_slice(texts, 0, 0, self._prefix)
+            texts = pc.if_else(pc.equal(texts, ""), texts, prefixed)
+        batch = TextBytes(texts)
+        is_cut = _cut_places(batch.data) if self._cuts else np.zeros(len(batch.data) + 1, bool)
+        # A cut after a text's first byte might rest on the end of the text before it.
+        is_cut[np.minimum(batch.offsets + 1, len(batch.data))] = False
+        is_cut[batch.offsets] = True
+        places = np.flatnonzero(is_cut)
+        return batch, Spans(places[:-1], places[1:], np.searchsorted(places[:-1], batch.offsets))
+
+    def encode(self, pre_tokens: list[str]) -> list[list[int]]:
+        """The ids of each pre-token."""
+        return self._encode(pre_tokens, not self._cuts)
 
     @abstractmethod
     def decode(self, ids: list[list[int]]) -> list[str]:
         """The text of each list of ids."""
 
-    def pre_tokens(self, batch: TextBytes) -> Spans:
-        """Spans that can be encoded one by one; whole texts if this tokenizer allows no cuts."""
-        if self._skip is None:
-            return batch.runs(np.ones(len(batch.data), bool))
-        return _cut_at_spaces(batch, self._skip)
-
-    def _survives_cuts(self, skip: int) -> bool:
-        batch = TextBytes(pa.array(_TRIAL_TEXTS))
-        pieces = self.encode(batch.strings(_cut_at_spaces(batch, skip), slice(None)))
-        return list(itertools.chain(*pieces)) == list(itertools.chain(*self.encode(_TRIAL_TEXTS)))
+    @abstractmethod
+    def _encode(self, texts: list[str], are_whole: bool) -> list[list[int]]: ...
 
 
 class _PieceTokenizer(Tokenizer):
     def __init__(self, content: bytes):
         self._model = sentencepiece.SentencePieceProcessor(model_proto=content)
+        self._unprefixed = sentencepiece.SentencePieceProcessor(model_proto=content + _NO_PREFIX)
         pieces = self._model.id_to_piece(list(range(len(self._model))))
-        spans_words = any(re.search("[^▁]▁", piece) for piece in pieces)
-        super().__init__(len(pieces), (), not spans_words)
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self._model.encode(texts, num_threads=1)
+        allows_cuts = not any(_ACROSS_A_CUT.search(piece.replace("▁", " ")) for piece in pieces)
+        prefix = "" if self._model.encode("a") == self._unprefixed.encode("a") else " "
+        super().__init__(len(pieces), (), prefix, allows_cuts)
 
     def decode(self, ids: list[list[int]]) -> list[str]:
         return [self._model.decode(one) for one in ids]
 
+    def _encode(self, texts: list[str], are_whole: bool) -> list[list[int]]:
+        return (self._model if are_whole else self._unprefixed).encode(texts, num_threads=1)
+
 
 class _JsonTokenizer(Tokenizer):
     def __init__(self, content: bytes):
@@ -98,29 +115,31 @@ class _JsonTokenizer(Tokenizer):
         self._model.no_padding()
         added = [token.content for token in self._model.get_added_tokens_decoder().values()]
         splitter = self._model.pre_tokenizer
-        splits = splitter is not None and len(splitter.pre_tokenize_str("a b")) > 1
-        super().__init__(self._model.get_vocab_size(), added, splits and " " not in "".join(added))
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return [one.ids for one in self._model.encode_batch_fast(texts, add_special_tokens=False)]
+        splits = splitter is not None and all(splitter.pre_tokenize_str(t)[1:] for t in _CUT_EXAMPLES)
+        allows_cuts = splits and not any(map(_ACROSS_A_CUT.search, added))
+        super().__init__(self._model.get_vocab_size(), added, "", allows_cuts)
 
     def decode(self, ids: list[list[int]]) -> list[str]:
         return self._model.decode_batch(ids, skip_special_tokens=False)
 
+    def _encode(self, texts: list[str], are_whole: bool) -> list[list[int]]:
+        return [one.ids for one in self._model.encode_batch_fast(texts, add_special_tokens=False)]
+
 
-def _cut_at_spaces(batch: TextBytes, skip: int) -> Spans:
-    """Cut at each inner space that follows a visible character, leaving out ``skip`` bytes."""
-    data = batch.data
-    is_edge = np.zeros(len(data) + 1, bool)
-    is_edge[batch.offsets] = True
-    is_cut = np.append((data == ord(" ")) & ~is_edge[:-1] & ~is_edge[1:], False)
-    is_cut[1:] &= data > ord(" ")
-    # Unicode's other spaces start with these bytes. A cut left out only makes a longer pre-token.
-    is_cut[2:] &= data[:-1] != 0xC2
-    is_cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
-    places = np.flatnonzero(is_cut | is_edge)
-    starts = places[:-1] + skip * is_cut[places[:-1]]
-    return Spans(starts, places[1:], np.searchsorted(starts, batch.offsets))
+def _cut_places(data: np.ndarray) -> np.ndarray:
+    """Whether to cut before each byte. A cut that is left out only makes a longer pre-token."""
+    # Unicode's other spaces begin with these bytes, so such characters do not count as visible.
+    leads_two, leads_three = data == 0xC2, (data >= 0xE1) & (data <= 0xE3)
+    starts_visible = (data > ord(" ")) & ~leads_two & ~leads_three
+    ends_visible = data > ord(" ")
+    ends_visible[1:] &= ~leads_two[:-1]
+    ends_visible[2:] &= ~leads_three[:-2]
+    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = ends_visible[:-1] & (data[1:] == ord(" "))
+    is_cut[1:-1] |= is_letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    is_cut[2:-1] |= ends_visible[:-2] & (data[1:-1] == ord("\n")) & starts_visible[2:]
+    return is_cut
 
 
 class HashSlots:
@@ -158,8 +177,7 @@ class CachedEncoder:
         """The ids of all texts end to end, and the bounds between texts."""
         if self._used > self._cache_ids:
             self._forget()
-        batch = TextBytes(texts)
-        spans = self.tokenizer.pre_tokens(batch)
+        batch, spans = self.tokenizer.pre_tokens(texts)
         keys = batch.hashes(spans)
         places, absent = self._places.find(keys)
         new_keys, first, which = np.unique(keys[absent], return_index=True, return_inverse=True)
