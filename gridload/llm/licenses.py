@@ -5,11 +5,10 @@ with the templates by itself, as is the whole text. Two exact bounds spare nearl
 
 - Sets of a and b bigrams reach a coefficient of t only if a * t <= b * (2 - t) and the reverse. So
   a passage is joined, on its size, only to the templates that this leaves.
-- A match lacks only so many of a template's bigrams, so it must hold one of a few telling words.
+- A match lacks only so many of a template's bigrams, so it must hold one of a few telling ones.
   Documents and passages without any are dropped at once.
 """
 
-import itertools
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -45,18 +44,12 @@ def license_matches(
     if not 1 <= percent <= 100:
         raise ValueError("the percentage must be from 1 to 100")
     catalogue = _catalogue(docs.sparkSession, templates, percent)
-    telling = _telling_words(catalogue)
-
-    def might_match(words: Column) -> Column:
-        return F.exists(words, lambda word: word.isin(telling))
-
+    telling = _telling_bigrams(catalogue)
     passages = (
-        ids_and_texts(docs)
-        .where(might_match(_words(F.col("text"))))
+        _that_might_match(ids_and_texts(docs), telling)
         .select("doc_id", "text", F.split("text", _PARAGRAPH_END).alias("paragraphs"))
-        .select("doc_id", F.explode(_passages(F.col("text"), F.col("paragraphs"))).alias("passage"))
-        .select("doc_id", _words(F.col("passage")).alias("words"))
-        .where(might_match(F.col("words")))
+        .select("doc_id", F.explode(_passages(F.col("text"), F.col("paragraphs"))).alias("text"))
+        .transform(_that_might_match, telling)
         .select("doc_id", F.xxhash64("words").alias("passage"), _bigrams("words").alias("bigrams"))
         .withColumn("size", F.size("bigrams").cast("long"))
     )
@@ -67,7 +60,7 @@ def license_matches(
     choice = F.struct(dice, "strictness", "license", "category", "template_bigrams")
     closest = (
         passages.join(F.broadcast(sizes), "size")
-        .join(F.broadcast(catalogue.drop("words")), "template")
+        .join(F.broadcast(catalogue), "template")
         .where(200 * common >= percent * both)
         .groupBy("doc_id", "passage")
         .agg(F.max(choice).alias("match"))
@@ -134,12 +127,14 @@ def _is_part_of_another(own: Column) -> Column:
 
 
 def _strictness(category: Column) -> Column:
-    """A category's place in ``CATEGORIES``. Any other counts as the one with the most conditions."""
+    """A category's place in ``CATEGORIES``. Any other counts as having the most conditions."""
     place = F.nullif(F.array_position(F.lit(list(CATEGORIES)), category), F.lit(0))
     return F.coalesce(place, F.lit(len(CATEGORIES) + 1)).alias("strictness")
 
 
-def _catalogue(spark: SparkSession, templates: Sequence[LicenseTemplate], percent: int) -> DataFrame:
+def _catalogue(
+    spark: SparkSession, templates: Sequence[LicenseTemplate], percent: int
+) -> DataFrame:
     """The templates with a bigram, and the ``least`` and ``most`` that a match of each can have."""
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"the templates have more than {MAX_TEMPLATE_CHARS} characters")
@@ -157,20 +152,28 @@ def _catalogue(spark: SparkSession, templates: Sequence[LicenseTemplate], percen
         .withColumn("least", ceil_quotient(size * percent, 200 - percent))
         .withColumn("most", quotient(size * (200 - percent), percent))
         .where(size > 0)
-        .drop("text")
+        .drop("text", "words")
     )
 
 
-def _telling_words(catalogue: DataFrame) -> list[str]:
-    """Words such that a passage without any has too few of every template's bigrams.
+def _telling_bigrams(catalogue: DataFrame) -> set[str]:
+    """Bigrams such that a passage without any has fewer than ``least`` of every template's.
 
-    A match shares at least ``least`` of them. Long words are taken first, as they are the rarest.
+    The longest are taken, as they are the rarest.
     """
     telling: set[str] = set()
-    for words, least in catalogue.select("words", "least").collect():
-        free = {pair for pair in itertools.pairwise(words) if telling.isdisjoint(pair)}
-        while len(free) >= least:
-            longest = max(itertools.chain(*free), key=lambda word: (len(word), word))
-            telling.add(longest)
-            free = {pair for pair in free if longest not in pair}
-    return sorted(telling)
+    for bigrams, least in catalogue.select("template_bigrams", "least").collect():
+        telling.update(sorted(bigrams, key=len)[least - 1 :])
+    return telling
+
+
+def _that_might_match(texts: DataFrame, telling: set[str]) -> DataFrame:
+    """The rows whose ``text`` has a telling bigram, with its ``words``."""
+    openers = {bigram.partition(" ")[0] for bigram in telling}
+
+    def opens_one(word: Column, place: Column) -> Column:
+        return word.isin(openers) & F.concat_ws(" ", word, F.get("words", place + 1)).isin(telling)
+
+    # Behind a generator, the words are found once and not again wherever the filter uses them.
+    split = texts.withColumn("words", F.explode(F.array(_words(F.col("text")))))
+    return split.where(F.size(F.filter("words", opens_one)) > 0)

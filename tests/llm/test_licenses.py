@@ -28,15 +28,18 @@ def bigrams(text):
 def brute_force(text, templates):
     paragraphs = re.split(r"\n[^\w\n]*\n\W*", text)
     runs = ["\n".join(paragraphs[i : i + n]) for i in range(len(paragraphs)) for n in range(1, 7)]
-    found = {}
+    matches = []
     for own in map(bigrams, {text, *runs, *text.split("\n"), *re.split(r"(?<=[.!?])\s", text)}):
-        dice, _, name = max(
-            (2 * len(own & theirs) / (len(own) + len(theirs)), CATEGORIES.index(t.category), t.license)
-            for t, theirs in templates
+        dice, _, name, theirs = max(
+            (2 * len(own & other) / (len(own) + len(other)), CATEGORIES.index(kind), name, other)
+            for (name, kind, _), other in templates
         )
-        if dice >= 0.8:
-            found[name] = max(found.get(name, 0), dice)
-    return found
+        matches += [(dice, name, theirs)] * (dice >= 0.8)
+    return {
+        name: dice
+        for dice, name, own in sorted(matches)
+        if not any(own < theirs and name != other for _, other, theirs in matches)
+    }
 
 
 def test_pruning_loses_no_match(spark):
@@ -47,7 +50,9 @@ def test_pruning_loses_no_match(spark):
         for seed, template in enumerate(chosen)
     ]
     templates = [(template, bigrams(template.text)) for template in DEFAULT_TEMPLATES]
-    expected = [(i, *hit) for i, text in enumerate(texts) for hit in brute_force(text, templates).items()]
+    expected = [
+        (i, *hit) for i, text in enumerate(texts) for hit in brute_force(text, templates).items()
+    ]
     assert 0.5 * len(texts) < len({i for i, *_ in expected}) < len(texts)
     found = license_matches(documents(spark, texts))
     assert rows_of(found, "doc_id", "license", "dice") == sorted(expected)
@@ -59,7 +64,9 @@ def test_hand_worked_cases(spark):
     cases = {
         "Intro. RELEASED  under the mit licence! More.": (["MIT"], "permissive", 1.0),
         "Now released under the MIT License": (["MIT"], "permissive", approx(8 / 9)),
-        f"/* A made-up file.\n *\n{header} */\n\n{prose(1, 99)}": (["BSD-3-Clause"], "permissive", 1.0),
+        f"/* A made-up file.\n *\n{header} */\n\n{prose(1, 99)}": (
+            ["BSD-3-Clause"], "permissive", 1.0
+        ),
         "Licensed under CC BY 4.0.\nLicense: CC BY-ND 4.0": (
             ["CC-BY-4.0", "CC-BY-ND-4.0"],
             "restricted",
