@@ -3,6 +3,8 @@
 Spark's casts alone are too lenient: they take ``2021`` for a date and ``1d`` for a number.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,11 +17,19 @@ _FIELD = r'(?:"((?:[^"]++|"")*+)"|([^",]*+))'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _YEAR = r"(?!0000)\d{4}"
 _TIME_OF_DAY = r"(?:[ T](?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d)?)?"
-_ISO_DATE = rf"{_YEAR}-\d\d-\d\d"
-_US_DATE = rf"(\d\d?)/(\d\d?)/({_YEAR})"
 _WHOLE = r" *+[+-]?\d++(?:\.0*+)? *+"
 _DECIMAL = r" *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+"
 
+# The ways in which exports spell a date: a pattern, and how its groups make year-month-day.
+DATE_SPELLINGS = {
+    "yyyy-MM-dd": (rf"{_YEAR}-\d\d-\d\d", None),
+    "yyyy/M/d": (rf"({_YEAR})/(\d\d?)/(\d\d?)", "$1-$2-$3"),
+    "yyyyMMdd": (rf"({_YEAR})(\d\d)(\d\d)", "$1-$2-$3"),
+    "M/d/yyyy": (rf"(\d\d?)/(\d\d?)/({_YEAR})", "$3-$1-$2"),
+    "d/M/yyyy": (rf"(\d\d?)/(\d\d?)/({_YEAR})", "$3-$2-$1"),
+}
+USUAL_SPELLINGS = ("yyyy-MM-dd", "M/d/yyyy")
+
 
 def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
@@ -39,12 +49,19 @@ def present(text: Column) -> Column:
     return F.when(~text.isin(*MISSING_TOKENS), text)
 
 
-def read_timestamp(text: Column) -> Column:
-    """``yyyy-MM-dd`` or ``M/d/yyyy``, optionally with ``H:mm[:ss]``, as wall-clock time."""
-    iso = F.when(_matches(text, _ISO_DATE + _TIME_OF_DAY), text).when(
-        _matches(text, _US_DATE + _TIME_OF_DAY), F.regexp_replace(text, _US_DATE, "$3-$1-$2")
-    )
-    return iso.try_cast("timestamp_ntz")
+def read_timestamp(text: Column, spellings: Sequence[str] | Column = USUAL_SPELLINGS) -> Column:
+    """A date, optionally with ``H:mm[:ss]``, as wall-clock time.
+
+    ``spellings`` lists the ``DATE_SPELLINGS`` to try, or is a column that names one for each row.
+    """
+    is_named = isinstance(spellings, Column)
+    attempts = []
+    for name in DATE_SPELLINGS if is_named else spellings:
+        pattern, order = DATE_SPELLINGS[name]
+        fits = _matches(text, pattern + _TIME_OF_DAY)
+        iso = F.regexp_replace(text, pattern, order) if order else text
+        attempts.append(F.when((spellings == name) & fits if is_named else fits, iso))
+    return F.coalesce(*attempts).try_cast("timestamp_ntz")
 
 
 def read_whole(text: Column) -> Column:

@@ -4,10 +4,14 @@ A message is about one key, its zone and timestamp. Of a key's messages the one
 wins, and then the one with the highest id, so the order of arrival never matters.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridload.functions.numbers import total
+from gridload.days import DayRange
+from gridload.functions.sums import total
 from gridload.operators.joins import Lookup
 from gridload.operators.quality import has_key
 from gridload.operators.selection import drop_missing
@@ -54,21 +58,32 @@ def daily_summary(readings: DataFrame) -> DataFrame:
 
 
 def restate_days(
-    readings: DataFrame, applied: DataFrame, news: DataFrame
+    readings_of: Callable[[DayRange | None], DataFrame], applied: DataFrame, news: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The zone-days that new corrections touch, and the ``daily_summary`` of those with rows left.
 
-    ``applied`` holds the corrections that were made to ``readings`` before. A correction touches
-    its own day and the days of the rows it replaces, which may be labelled differently.
+    ``readings_of`` gives the readings of some days, and ``applied`` the corrections made to them
+    before. A correction touches its own day and the days of the rows it replaces, which may be
+    labelled differently. So one scan looks up labels, pruned to the corrected timestamps, and a
+    second reads the touched days.
     """
     new_keys = Lookup(news.select(*READING_KEY), READING_KEY)
-    before = (
-        Lookup(applied.select(*READING_KEY), READING_KEY)
-        .join(readings, "left_anti")
-        .unionByName(applied.select(*READING_COLUMNS))
-    )
-    replaced = new_keys.join(before.select(*READING_KEY, "day"), "left_semi")
-    days = replaced.select(*ZONE_DAY).unionByName(news.select(*ZONE_DAY))
-    touched = Lookup(drop_missing(days, ZONE_DAY).distinct(), ZONE_DAY)
-    remaining = new_keys.join(touched.join(before, "left_semi"), "left_anti")
+    old_keys = Lookup(applied.select(*READING_KEY), READING_KEY)
+
+    def before(days: DayRange | None, wanted: Column) -> DataFrame:
+        uncorrected = old_keys.join(readings_of(days).where(wanted), "left_anti")
+        return uncorrected.unionByName(applied.where(wanted).select(*READING_COLUMNS))
+
+    on_date = F.col("datetime_hourly").cast("date")
+    dates = _distinct_dates(news, on_date)
+    replaced = new_keys.join(before(None, on_date.between(dates[0], dates[-1])), "left_semi")
+    labels = replaced.select(*ZONE_DAY).unionByName(news.select(*ZONE_DAY))
+    touched = Lookup(drop_missing(labels, ZONE_DAY).distinct(), ZONE_DAY)
+    days = _distinct_dates(touched.table, F.col("day"))
+    there = before(DayRange(days[0], days[-1]) if days else None, F.col("day").isin(days))
+    remaining = new_keys.join(touched.join(there, "left_semi"), "left_anti")
     return touched.table, daily_summary(remaining.unionByName(news.select(*READING_COLUMNS)))
+
+
+def _distinct_dates(rows: DataFrame, day: Column) -> list[date]:
+    return sorted(found for (found,) in rows.select(day).distinct().collect())

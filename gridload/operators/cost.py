@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridload.functions.clock import month_of
-from gridload.functions.numbers import quotient, total
+from gridload.functions.numbers import quotient
+from gridload.functions.sums import SplitSum, total
 from gridload.operators.joins import attach, attach_single
 from gridload.operators.ranking import value_levels
 from gridload.operators.selection import drop_missing
@@ -48,24 +49,26 @@ def cost_rollup(readings: DataFrame) -> DataFrame:
     A zone's month is given as a share of that zone; every other row as a share of the grand total.
     """
     priced = F.col("total_lmp").isNotNull() & F.col("energy").isNotNull()
-    months = checkpoint(
-        drop_missing(readings, ["location", "day"])
-        .groupBy("location", month_of("day").alias("month"))
-        .agg(
-            total("total_lmp").alias("total_cost"),
-            total(F.when(priced, F.col("total_lmp"))).alias("priced_cost"),
-            total(F.when(priced, F.col("energy"))).alias("priced_energy"),
-        )
-    )
+    terms = {
+        "total_cost": F.col("total_lmp"),
+        "priced_cost": F.when(priced, F.col("total_lmp")),
+        "priced_energy": F.when(priced, F.col("energy")),
+    }
+    dated = drop_missing(readings, ["location", "day"])
+    for name, term in terms.items():
+        dated = dated.withColumns(SplitSum(name).split(term))
+    summed = [part for name in terms for part in SplitSum(name).summed()]
+    months = checkpoint(dated.groupBy("location", month_of("day").alias("month")).agg(*summed))
     level_names = F.lit(["zone_month", "zone", "month", "all"])
     levels = months.cube("location", "month").agg(
         F.get(level_names, F.grouping_id().cast("int")).alias("level"),
-        *(total(name).alias(name) for name in ("total_cost", "priced_cost", "priced_energy")),
+        *(SplitSum(name).total(F.sum).alias(name) for name in terms),
     )
+    grand_total = months.agg(SplitSum("total_cost").total(F.sum).alias("grand_total"))
     zone_row_cost = F.when(F.col("level") == "zone", F.col("total_cost"))
     zone_cost = F.max(zone_row_cost).over(Window.partitionBy("location"))
     whole = F.when(F.col("level") == "zone_month", zone_cost).otherwise(F.col("grand_total"))
-    return attach_single(levels, months.agg(total("total_cost").alias("grand_total"))).select(
+    return attach_single(levels, grand_total).select(
         "level",
         "location",
         "month",
@@ -77,16 +80,17 @@ def cost_rollup(readings: DataFrame) -> DataFrame:
 
 def cost_by_load_decile(readings: DataFrame) -> DataFrame:
     """The cost that falls in each tenth of a zone's duration curve; tied loads stay together."""
-    decile = 1 + quotient(10 * F.col("n_before"), F.col("n_overall"))
+    decile, cost = 1 + quotient(10 * F.col("n_before"), F.col("n_overall")), SplitSum("cost")
     deciles = (
-        value_levels(readings, "energy", ZONE, sums=["total_lmp"])
+        value_levels(readings.withColumns(cost.split("total_lmp")), "energy", ZONE, cost.names)
         .groupBy("location", decile.cast("int").alias("decile"))
         .agg(
             F.sum("n").alias("n_loads"),
             F.min("energy").alias("low"),
             F.max("energy").alias("high"),
-            total("total_lmp").alias("total_cost"),
+            *cost.summed(),
         )
     )
-    zone_cost = total("total_cost", over=Window.partitionBy("location"))
-    return deciles.withColumn("cost_share", F.try_divide("total_cost", zone_cost))
+    zone_cost = cost.total(lambda part: F.sum(part).over(Window.partitionBy("location")))
+    figures = {"total_cost": cost.total(), "cost_share": F.try_divide(cost.total(), zone_cost)}
+    return deciles.withColumns(figures).drop(*cost.names)

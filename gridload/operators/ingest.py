@@ -11,11 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridload.functions import text
-from gridload.schema import MEASURES, READING_COLUMNS
+from gridload.schema import MEASURES, READING_COLUMNS, SET_ASIDE
 
 # The header names that an export must have, in the order of the readings' columns.
 HEADER_NAMES = ("Location", *READING_COLUMNS[1:])
 
+# One of Spark's datetime patterns, a column that names one of the known spellings, or the default.
+TimeFormat = str | Column | None
+
 _TIME_COLUMNS = ("datetime_hourly", "day")
 _NUMBER_COLUMNS = ("hour", *MEASURES)
 _ACCEPTED, _REFUSED = "accepted", "missing_columns"
@@ -23,7 +26,7 @@ _LINE_FAULTS = ("bad_shape", "bad_time", "bad_number")
 
 
 def parse_time_columns(
-    df: DataFrame, day_format: str | None = None, ts_format: str | None = None, strict: bool = True
+    df: DataFrame, day_format: TimeFormat = None, ts_format: TimeFormat = None, strict: bool = True
 ) -> DataFrame:
     """Convert ``datetime_hourly`` and ``day`` from text to wall-clock time and a date.
 
@@ -31,9 +34,11 @@ def parse_time_columns(
     null if ``strict`` is off.
     """
 
-    def moment(name: str, pattern: str | None) -> Column:
+    def moment(name: str, pattern: TimeFormat) -> Column:
         if pattern is None:
             return text.read_timestamp(F.col(name))
+        if isinstance(pattern, Column):
+            return text.read_timestamp(F.col(name), pattern)
         options = {"timestampNTZFormat": pattern, "sep": "\u001f"}
         return F.from_csv(name, F.lit("moment timestamp_ntz"), options)["moment"]
 
@@ -72,15 +77,18 @@ def bind_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
+def check_lines(
+    lines: DataFrame, day_format: TimeFormat = None, ts_format: TimeFormat = None
+) -> DataFrame:
     """Type every line and give it a ``verdict``: its first fault, or that it is accepted.
 
-    The row that stands for a file has a verdict only if the file is refused.
+    The row that stands for a file has a verdict only if the file is skipped or refused.
     """
     written = bind_fields(lines).withColumns(
         {f"has_{name}": F.col(name).isNotNull() for name in _TIME_COLUMNS + _NUMBER_COLUMNS}
     )
-    typed = parse_number_columns(parse_time_columns(written, strict=False), strict=False)
+    timed = parse_time_columns(written, day_format, ts_format, strict=False)
+    typed = parse_number_columns(timed, strict=False)
 
     def any_unreadable(names: Sequence[str]) -> Column:
         return reduce(or_, (F.col(f"has_{name}") & F.col(name).isNull() for name in names))
@@ -96,35 +104,35 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .otherwise(_ACCEPTED)
     )
     absent = [F.when(F.col("places")[i] == 0, name) for i, name in enumerate(HEADER_NAMES)]
-    return typed.withColumn("verdict", verdict).select(
+    is_read = is_file & F.isnull("skip_reason")
+    return typed.withColumn("verdict", F.coalesce("skip_reason", verdict)).select(
         "file_name",
         is_file.alias("is_file"),
         "verdict",
-        F.when(is_file, F.concat_ws(",", *absent)).alias("absent"),
+        "skip_reason",
+        F.when(is_read, F.concat_ws(",", *absent)).alias("absent"),
         F.when(F.col("verdict").isin(*_LINE_FAULTS), F.col("line")).alias("line"),
         *READING_COLUMNS,
     )
 
 
-def accepted_readings(checked: DataFrame) -> DataFrame:
-    """The typed readings among checked lines, each with its file's name.
+def readings_and_faults(checked: DataFrame) -> DataFrame:
+    """The typed readings among checked lines, each with its file's name, and the rest set aside.
 
-    Each partition is sorted by day, so that once stored, a date range skips most of the others.
+    What is set aside is the ``file_name``, the ``reason`` and, as ``detail``, the names that a
+    refused file lacks or the rejected line.
     """
-    accepted = checked.where(F.col("verdict") == _ACCEPTED).select("file_name", *READING_COLUMNS)
-    return accepted.sortWithinPartitions("day")
-
-
-def quarantined_input(checked: DataFrame) -> DataFrame:
-    """One row per refused file or rejected line. ``detail`` is the absent names, or the line."""
-    refused_file = F.col("is_file") & (F.col("verdict") == _REFUSED)
-    return checked.where(refused_file | F.col("verdict").isin(*_LINE_FAULTS)).select(
-        "file_name", F.col("verdict").alias("reason"), F.coalesce("line", "absent").alias("detail")
-    )
+    detail = F.coalesce("line", "absent").alias("detail")
+    fault = F.struct("file_name", F.col("verdict").alias("reason"), detail)
+    verdict = F.col("verdict")
+    is_fault = verdict.isin(*_LINE_FAULTS) | (F.col("is_file") & verdict.isNotNull())
+    # A filter on the verdict would be pushed below the parsing and repeat it. A generator is not.
+    outcome = F.when(verdict == _ACCEPTED, F.array(F.lit(None))).when(is_fault, F.array(fault))
+    return checked.select("file_name", *READING_COLUMNS, F.explode(outcome).alias(SET_ASIDE))
 
 
 def validation_report(checked: DataFrame) -> DataFrame:
-    """Per file: the columns it lacks, and its lines counted by verdict."""
+    """Per file: the columns it lacks, its lines counted by verdict, and any ``skip_reason``."""
     counts = [
         F.count_if(F.col("verdict") == verdict).alias(f"n_{verdict}")
         for verdict in (*_LINE_FAULTS, _ACCEPTED)
@@ -133,4 +141,37 @@ def validation_report(checked: DataFrame) -> DataFrame:
         F.array_remove(F.split(F.max("absent"), ","), "").alias("missing_columns"),
         F.count_if(~F.col("is_file")).alias("n_lines"),
         *counts,
+        F.max("skip_reason").alias("skip_reason"),
+    )
+
+
+def infer_date_formats(lines: DataFrame) -> DataFrame:
+    """Per file, the ``date_format`` that reads most of its time labels, and what it makes of them.
+
+    The labels are those of well-formed lines in files with all required columns. A tie goes to the
+    earlier of ``DATE_SPELLINGS`` and makes the file ``ambiguous``.
+    """
+    has_labels = F.col("well_shaped") & ~F.array_contains("places", 0)
+    labels = F.explode_outer(F.when(has_labels, F.array(*_TIME_COLUMNS))).alias("label")
+    tallies = []
+    for place, name in enumerate(text.DATE_SPELLINGS):
+        day = text.read_timestamp(F.col("label"), [name]).cast("date")
+        figures = {"n_read": F.count(day), "earliness": F.lit(-place), "name": F.lit(name)}
+        figures |= {"first_date": F.min(day), "last_date": F.max(day)}
+        tallies.append(F.struct(*(figure.alias(key) for key, figure in figures.items())))
+    n_read = F.col("best.n_read")
+    n_best = F.size(F.filter("tallies", lambda tally: tally["n_read"] == n_read))
+    return (
+        bind_fields(lines)
+        .select("file_name", labels)
+        .groupBy("file_name")
+        .agg(F.count("label").alias("n_values"), F.array(*tallies).alias("tallies"))
+        .withColumn("best", F.array_max("tallies"))
+        .select(
+            "file_name",
+            F.when(n_read > 0, F.col("best.name")).alias("date_format"),
+            "n_values",
+            *(f"best.{name}" for name in ("n_read", "first_date", "last_date")),
+            ((n_read > 0) & (n_best > 1)).alias("ambiguous"),
+        )
     )

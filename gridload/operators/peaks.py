@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridload.functions.clock import hour_date, hour_start, month_of
-from gridload.functions.numbers import total
+from gridload.functions.sums import total
 from gridload.operators.duration import load_duration_curve
 from gridload.operators.joins import join_on
 from gridload.operators.selection import drop_missing

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from gridload.functions.moments import Moments, moments_of
-from gridload.functions.numbers import steady_mean, total
+from gridload.functions.numbers import steady_mean
+from gridload.functions.sums import total
 from gridload.operators.joins import attach
 from gridload.operators.regression import X, Y
 from gridload.schema import ZONE

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridload.functions.clock import hour_start
-from gridload.functions.numbers import total, without_noise
+from gridload.functions.sums import SplitSum
 from gridload.operators.ranking import value_levels
 from gridload.operators.selection import drop_missing
 from gridload.operators.series import by_clock_hour
@@ -18,19 +18,19 @@ _BANDS = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 def price_duration_curve(readings: DataFrame) -> DataFrame:
     """Each of a zone's distinct prices, with the share of time and of cost at or above it."""
-    cost = F.coalesce("total_lmp", F.lit(0.0))
-    costs = readings.withColumns({"net": cost, "gross": F.abs(cost)})
+    cost = SplitSum("cost")
+    costs = readings.withColumns(cost.split(F.zeroifnull("total_lmp")))
 
     def at_or_above(name: str) -> Column:
         return F.col(f"{name}_before") + F.col(name)
 
-    zone_cost = without_noise(F.col("net_overall"), F.col("gross_overall"))
-    return value_levels(costs, "lmp", ZONE, sums=["net", "gross"]).select(
+    zone_cost = cost.total(lambda part: F.col(f"{part}_overall"))
+    return value_levels(costs, "lmp", ZONE, cost.names).select(
         "location",
         "lmp",
         at_or_above("n").alias("n_at_or_above"),
         (at_or_above("n") / F.col("n_overall")).alias("time_share"),
-        F.try_divide(at_or_above("net"), zone_cost).alias("cost_share"),
+        F.try_divide(cost.total(at_or_above), zone_cost).alias("cost_share"),
     )
 
 
@@ -45,12 +45,13 @@ def approx_price_bands(readings: DataFrame, rank_error: float = 0.005) -> DataFr
 
 def price_spike_episodes(readings: DataFrame, threshold: float = SPIKE_PRICE) -> DataFrame:
     """Each zone's runs of consecutive hours with a price at the threshold, and what they cost."""
-    hours = by_clock_hour(readings, F.max("lmp").alias("lmp"), total("total_lmp").alias("cost"))
-    zone = Window.partitionBy("location")
+    cost, zone = SplitSum("cost"), Window.partitionBy("location")
+    costs = readings.withColumns(cost.split("total_lmp"))
+    hours = by_clock_hour(costs, F.max("lmp").alias("lmp"), *cost.summed())
     # Along a run, the hour and the count of spikes so far go up together.
     run = F.col("clock_hour") - F.row_number().over(zone.orderBy("clock_hour"))
     return (
-        hours.withColumn("zone_cost", total("cost", over=zone))
+        hours.withColumn("zone_cost", cost.total(lambda part: F.sum(part).over(zone)))
         .where(F.col("lmp") >= threshold)
         .withColumn("run", run)
         .groupBy("location", "run")
@@ -59,8 +60,8 @@ def price_spike_episodes(readings: DataFrame, threshold: float = SPIKE_PRICE) ->
             hour_start(F.max("clock_hour")).alias("last_hour"),
             F.count("*").alias("n_hours"),
             F.max("lmp").alias("max_lmp"),
-            total("cost").alias("total_cost"),
-            F.try_divide(total("cost"), F.first("zone_cost")).alias("cost_share"),
+            cost.total(F.sum).alias("total_cost"),
+            F.try_divide(cost.total(F.sum), F.first("zone_cost")).alias("cost_share"),
         )
         .drop("run")
     )

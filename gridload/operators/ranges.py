@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from gridload.functions.numbers import ceil_quotient, quotient
 
 OFFSETS = ("lo_offset", "hi_offset")
+BLOCK = ("block_days", "block")
 
 _BRANCHING = 8
-_BLOCK = ("block_days", "block")
 
 
 class RangeSummary:
@@ -33,14 +33,14 @@ class RangeSummary:
         while self._sizes[-1] * _BRANCHING <= n_days:
             self._sizes.append(self._sizes[-1] * _BRANCHING)
 
+    def in_blocks(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every block that holds the day at its ``offset``."""
+        sized = rows.withColumn("block_days", F.explode(F.lit(self._sizes)))
+        return sized.withColumn("block", quotient(F.col("offset"), F.col("block_days")))
+
     def blocks(self, daily: DataFrame) -> DataFrame:
         """Summaries of all blocks, from rows that each summarise the day at their ``offset``."""
-        return (
-            daily.withColumn("block_days", F.explode(F.lit(self._sizes)))
-            .withColumn("block", quotient(F.col("offset"), F.col("block_days")))
-            .groupBy(*self._by, *_BLOCK, *self._detail)
-            .agg(*self._merge)
-        )
+        return self.in_blocks(daily).groupBy(*self._by, *BLOCK, *self._detail).agg(*self._merge)
 
     def cover(self, ranges: DataFrame) -> DataFrame:
         """A row for each block that lies within a range while the next larger block does not."""
@@ -63,7 +63,7 @@ class RangeSummary:
 
         A calendar has only so many distinct ranges, which bounds the rows that meet in one block.
         """
-        return self.cover(ranges.distinct()).join(blocks, [*self._by, *_BLOCK])
+        return self.cover(ranges.distinct()).join(blocks, [*self._by, *BLOCK])
 
     def answer(self, ranges: DataFrame, blocks: DataFrame) -> DataFrame:
         """The summary of each distinct range that has data, with all the columns of ``ranges``."""

@@ -147,16 +147,21 @@ def percent_points(ranked: DataFrame) -> DataFrame:
     return ranked.where(first <= last).withColumn("percent", F.explode(F.sequence(first, last)))
 
 
-def value_levels(df: DataFrame, value: str, by: Sequence[str], sums: Sequence[str]) -> DataFrame:
+def value_levels(
+    df: DataFrame, value: str, by: Sequence[str], sums: Sequence[str], maxima: Sequence[str] = ()
+) -> DataFrame:
     """One row per group and distinct non-null value, with running totals from the highest down.
 
-    ``n`` counts the rows at the value and each column in ``sums`` adds them up. For all of these,
-    ``<column>_before`` covers the higher values and ``<column>_overall`` the whole group.
+    ``n`` counts the rows at the value, each column in ``sums`` adds them up, and each in ``maxima``
+    has their highest. For all of these, ``<column>_before`` covers the higher values and
+    ``<column>_overall`` the whole group.
     """
-    values = df.where(F.col(value).isNotNull()).select(*by, value, F.lit(1).alias("n"), *sums)
-    summed = ["n", *sums]
-    groups = _SlicedGroups(values, by, value, descending=True, sums=summed)
-    levels = groups.rows.groupBy(*by, _SLICE, value).agg(*(F.sum(c).alias(c) for c in summed))
+    present, summed = df.where(F.col(value).isNotNull()), ["n", *sums]
+    values = present.select(*by, value, F.lit(1).alias("n"), *sums, *maxima)
+    groups = _SlicedGroups(values, by, value, descending=True, sums=summed, maxima=maxima)
+    levels = groups.rows.groupBy(*by, _SLICE, value).agg(
+        *(F.sum(c).alias(c) for c in summed), *(F.max(c).alias(c) for c in maxima)
+    )
     return groups.accumulate(levels)
 
 

@@ -13,18 +13,22 @@ from gridload.operators import cost, duration, heatmaps, regression, selection
 # What a report draws, and the further tables that lie behind it.
 CHARTED = ("load", "demand", "fit", "duration", "temperature", "price")
 SUPPORTING = ("models", "curves", "cost_shares")
+OF_ALL_ZONES = ("load", "demand", "cost_shares")
 
 
 @dataclass(frozen=True)
 class Report:
     """The report on the ``selected`` readings. Each method gives the dataset of its name.
 
-    A zone without data empties the datasets that need it and leaves the others as they are.
+    A zone without data empties the datasets that need it and leaves the others as they are. Once
+    ``focus`` and ``demand`` are stored, giving them as ``kept_`` spares scans of the readings.
     """
 
     selected: DataFrame
     pair: tuple[str, str]
     heatmap_zone: str
+    kept_focus: DataFrame | None = None
+    kept_demand: DataFrame | None = None
 
     def dataset(self, name: str) -> DataFrame:
         """The dataset called ``name``."""
@@ -32,25 +36,31 @@ class Report:
             raise ValueError(f"a report has no dataset {name!r}")
         return getattr(self, name)()
 
+    def focus(self) -> DataFrame:
+        """The readings of the pair and the heat-map zone, which is all that most datasets need."""
+        columns = ["location", "day", "hour", "energy", "energy_normalized", "t_f", "lmp"]
+        zones = [*self.pair, self.heatmap_zone]
+        return self.kept_focus or selection.select_locations(self.selected, zones, columns)
+
     def load(self) -> DataFrame:
         """Load over time, for all zones."""
         return selection.load_series(self.selected)
 
     def demand(self) -> DataFrame:
         """Normalised load against temperature, for all zones."""
-        return selection.demand_temperature_points(self.selected)
+        return self.kept_demand or selection.demand_temperature_points(self.selected)
 
     def models(self) -> DataFrame:
         """The coefficients of the pair's demand lines."""
-        return regression.fit_ols(selection.select_locations(self.selected, self.pair))
+        return regression.fit_ols(selection.select_locations(self.focus(), self.pair))
 
     def fit(self) -> DataFrame:
         """The pair's demand lines across the temperatures of all zones."""
-        return regression.fit_lines(self.models(), regression.value_extent(self.selected))
+        return regression.fit_lines(self.models(), regression.value_extent(self.demand()))
 
     def curves(self) -> DataFrame:
         """The pair's full duration curves."""
-        return duration.load_duration_curve(selection.select_locations(self.selected, self.pair))
+        return duration.load_duration_curve(selection.select_locations(self.focus(), self.pair))
 
     def duration(self) -> DataFrame:
         """The pair's duration curves side by side."""
@@ -58,11 +68,11 @@ class Report:
 
     def temperature(self) -> DataFrame:
         """The heat-map zone's temperature matrix."""
-        return heatmaps.temperature_heatmap(self.selected, self.heatmap_zone)
+        return heatmaps.temperature_heatmap(self.focus(), self.heatmap_zone)
 
     def price(self) -> DataFrame:
         """The heat-map zone's price matrix."""
-        return heatmaps.price_heatmap(self.selected, self.heatmap_zone)
+        return heatmaps.price_heatmap(self.focus(), self.heatmap_zone)
 
     def cost_shares(self) -> DataFrame:
         """Every reading's share of its zone's cost."""

@@ -10,15 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridload.days import DayRange
-from gridload.functions.moments import Moments
-from gridload.functions.numbers import total
+from gridload.functions.clock import midnight
+from gridload.functions.moments import Moments, moments_of
+from gridload.functions.sums import total
 from gridload.operators.arrays import count_leading
 from gridload.operators.cost import headline_figures
 from gridload.operators.duration import curve_rows, inner_quantiles
 from gridload.operators.heatmaps import HEATMAP_MEASURES, heatmap_cells
 from gridload.operators.joins import Lookup, attach
-from gridload.operators.ranges import OFFSETS, RangeSummary
-from gridload.operators.regression import pair_moments
+from gridload.operators.ranges import BLOCK, OFFSETS, RangeSummary
+from gridload.operators.ranking import value_levels
+from gridload.operators.regression import X, Y
 from gridload.operators.selection import drop_missing, filter_day_range
 from gridload.schema import ZONE
 from gridload.scratch import checkpoint
@@ -77,15 +79,14 @@ def request_totals(requests: DataFrame, readings: DataFrame, calendar: DayRange)
 def request_fits(requests: DataFrame, readings: DataFrame, calendar: DayRange) -> DataFrame:
     """Each zone's line in each request, with the extent of all zones' temperatures in its range."""
     questions = _questions(requests, calendar)
-    dated = _with_offsets(readings, calendar)
+    days = _with_offsets(drop_missing(readings, [X]), calendar).groupBy("location", "offset")
+    ends = F.min(X).alias("grid_lo"), F.max(X).alias("grid_hi")
+    daily = checkpoint(days.agg(moments_of(X, Y).alias("moments"), *ends))
     lines = RangeSummary(len(calendar), ZONE, [Moments().pooled().alias("moments")]).over(
-        questions.select(*_ZONE_RANGE), pair_moments(dated, "location", "offset")
+        questions.select(*_ZONE_RANGE), daily.where(Moments().n > 0)
     )
     extent = [F.min("grid_lo").alias("grid_lo"), F.max("grid_hi").alias("grid_hi")]
-    grids = RangeSummary(len(calendar), [], extent).over(
-        questions.select(*OFFSETS),
-        dated.groupBy("offset").agg(F.min("t_f").alias("grid_lo"), F.max("t_f").alias("grid_hi")),
-    )
+    grids = RangeSummary(len(calendar), [], extent).over(questions.select(*OFFSETS), daily)
     answers = attach(lines.select(*_ZONE_RANGE, *Moments().line()), grids, OFFSETS)
     return attach(questions, answers, _ZONE_RANGE).drop(*OFFSETS)
 
@@ -209,3 +210,67 @@ def _daily_tallies(ranges: DataFrame, readings: DataFrame, calendar: DayRange) -
         .groupBy("location", "offset", F.get("peaks", F.col("n_reached") - 1).alias("reached"))
         .agg(*(F.count_if(F.col("percent") == p).alias(f"n_{p}") for p in _PEAK_PERCENTS))
     )
+
+
+def outdated_requests(requests: DataFrame, feed: DataFrame, calendar: DayRange) -> DataFrame:
+    """For each valid request, the messages about its zones and days that were published after it.
+
+    It has their number, that of their days, the first and last of those, and when the first came.
+    No request is joined to a message, since most requests name a zone that many messages are about.
+    """
+    valid = requests.where(request_fault(calendar).isNull())
+    messages = checkpoint(
+        _with_offsets(drop_missing(feed, ZONE), calendar)
+        .where(F.col("published_at") > valid.agg(F.min("requested_at")).scalar())
+        .select("message_id", "location", "offset", "published_at")
+        .distinct()
+    )
+    latest = messages.groupBy("location", "offset").agg(F.max("published_at").alias("latest"))
+    by_day = F.collect_list(F.struct("offset", "latest")).alias("days")
+    zones = Lookup(latest.groupBy("location").agg(by_day), ZONE)
+
+    def is_touched(day: Column) -> Column:
+        return day["offset"].between(*map(F.col, OFFSETS)) & (day["latest"] > F.col("requested_at"))
+
+    touched = valid.withColumn("offsets", F.array().cast("array<int>"))
+    for side in _SIDES:
+        own = F.coalesce(F.filter("days", is_touched)["offset"], F.array())
+        touched = zones.join(touched.withColumn("location", F.col(side)), "left")
+        touched = touched.withColumn("offsets", F.array_union("offsets", own)).drop("days")
+    days = touched.select(
+        "request_id",
+        F.size("offsets").cast("long").alias("n_days"),
+        F.date_add(F.lit(calendar.first), F.array_min("offsets")).alias("first_day"),
+        F.date_add(F.lit(calendar.first), F.array_max("offsets")).alias("last_day"),
+    )
+    counted = days.join(_later_messages(valid, messages, calendar), "request_id", "left")
+    n_messages = F.zeroifnull("n_messages").alias("n_messages")
+    return counted.select("request_id", n_messages, *days.columns[1:], "outdated_at")
+
+
+def _later_messages(valid: DataFrame, messages: DataFrame, calendar: DayRange) -> DataFrame:
+    """Per request, the number of its later messages and the time of the first.
+
+    Each zone's blocks of days get running totals from the last moment back, which a request reads
+    off at its own moment, in each block of its cover.
+    """
+    summary, origin = RangeSummary(len(calendar), ZONE, []), midnight(calendar.first)
+    zone = F.explode(F.array_compact(F.array_distinct(F.array(*_SIDES)))).alias("location")
+    asked = valid.select("request_id", zone, *OFFSETS, F.col("requested_at").alias("moment"))
+    probes, block = summary.cover(asked), [*ZONE, *BLOCK]
+    events = summary.in_blocks(messages).select(
+        *block,
+        F.col("published_at").alias("moment"),
+        F.lit(1).alias("messages"),
+        (origin - F.col("published_at")).alias("earliness"),
+    )
+    moments = events.unionByName(probes.select(*block, "moment"), allowMissingColumns=True)
+    totals = value_levels(moments, "moment", block, ["messages"], ["earliness"])
+    return (
+        probes.join(totals, [*block, "moment"])
+        .groupBy("request_id")
+        .agg(
+            F.sum("messages_before").alias("n_messages"),
+            (origin - F.max("earliness_before")).alias("outdated_at"),
+        )
+    )

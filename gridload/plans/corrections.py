@@ -4,6 +4,8 @@ Both remember which message they applied to each key. So they can be run again w
 a longer one or only its newest part, and an old message never undoes a newer one.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +20,11 @@ from gridload.sources.tables import load_feed, load_readings
 def merge_reading_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the feed into the table ``readings``, and return that table as stored.
 
-    The first run fills the table from the data folder. Messages that lack a zone or a timestamp go
-    to ``feed_quarantine``.
+    The first run fills the table from the data folder, unless a loading job or stream already has.
+    Messages that lack a zone or a timestamp go to ``feed_quarantine``.
     """
     out_dir, feed = output_folder(spark, out_dir), load_feed(spark, data_dir)
-    target = Table(spark, f"{out_dir}/readings", READING_KEY, FEED)
+    target = Table(spark, f"{out_dir}/readings", READING_KEY, FEED, dated_by="day")
     if not target.exists():
         target.replace(load_readings(spark, data_dir))
     quarantine = Table(spark, f"{out_dir}/feed_quarantine", ["message_id"])
@@ -42,15 +44,16 @@ def refresh_daily_summary(
     The first run summarises the readings. Corrections are recorded in ``applied_corrections`` only
     after the summary has them, so a run that stops in between is made good by running it again.
     """
-    out_dir, readings = output_folder(spark, out_dir), load_readings(spark, data_dir)
-    summary = Table(spark, f"{out_dir}/daily_summary", corrections.ZONE_DAY)
+    out_dir, readings_of = output_folder(spark, out_dir), partial(load_readings, spark, data_dir)
+    summary = Table(spark, f"{out_dir}/daily_summary", corrections.ZONE_DAY, dated_by="day")
     if not summary.exists():
-        summary.replace(corrections.daily_summary(readings).withColumn("restated", F.lit(False)))
-    applied = Table(spark, f"{out_dir}/applied_corrections", READING_KEY, FEED)
-    winners = corrections.current_messages(load_feed(spark, data_dir))
-    news = checkpoint(corrections.not_yet_applied(winners, applied.read()))
+        uncorrected = corrections.daily_summary(readings_of())
+        summary.replace(uncorrected.withColumn("restated", F.lit(False)))
+    applied = Table(spark, f"{out_dir}/applied_corrections", READING_KEY, FEED, "datetime_hourly")
+    winners, earlier = corrections.current_messages(load_feed(spark, data_dir)), applied.read()
+    news = checkpoint(corrections.not_yet_applied(winners, earlier))
     if not news.isEmpty():
-        touched, restated = corrections.restate_days(readings, applied.read(), news)
+        touched, restated = corrections.restate_days(readings_of, earlier, news)
         summary.upsert(restated.withColumn("restated", F.lit(True)), restated=touched)
         applied.upsert(news)
     return summary.read()

@@ -7,7 +7,6 @@ from gridload.models import neighbours
 from gridload.operators import duration, peaks
 from gridload.operators.selection import select_locations
 from gridload.schema import DEFAULT_PAIR, zone_columns
-from gridload.scratch import checkpoint
 from gridload.sources.tables import load_readings, load_requests
 
 
@@ -28,7 +27,7 @@ def rank_load(spark: SparkSession, data_dir: str, *, days: DayRange = CALENDAR)
 
 def duration_index(spark: SparkSession, data_dir: str, *, days: DayRange = CALENDAR) -> DataFrame:
     """Each zone's ranked loads in MWh, on an axis of time from 0 to 1."""
-    return duration.duration_index(checkpoint(rank_load(spark, data_dir, days=days)))
+    return load_duration_curve(spark, data_dir, days=days).drop("peak_fraction")
 
 
 def load_duration_curve(

@@ -9,7 +9,7 @@ from gridload.models import completion
 from gridload.operators import heatmaps
 from gridload.schema import MAIN_ZONE
 from gridload.scratch import output_folder
-from gridload.sources.store import PartitionedTable, publish
+from gridload.sources.store import Table, publish
 from gridload.sources.tables import load_readings
 
 
@@ -49,13 +49,15 @@ def monthly_price_sheets(
 ) -> DataFrame:
     """Publish every zone's price matrix to ``price_sheets``, one folder per month.
 
-    Given a day as ``month``, only its month is published again. Returns all months as stored.
+    Given a day as ``month``, only its month is published again; without one, the new sheets
+    replace all earlier months. Returns all months as stored.
     """
     days = None if month is None else DayRange.month_of(month)
     sheets = heatmaps.monthly_price_sheets(load_readings(spark, data_dir, days))
-    path = f"{output_folder(spark, out_dir)}/price_sheets"
-    table = PartitionedTable(spark, path, "month", sheets.schema)
-    table.replace_partitions(sheets, [] if days is None else [days.first])
+    table = Table(spark, f"{output_folder(spark, out_dir)}/price_sheets", dated_by="month")
+    if month is None:
+        return table.replace(sheets)
+    table.replace_month(sheets, month)
     return table.read()
 
 

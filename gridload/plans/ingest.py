@@ -1,44 +1,121 @@
-"""Jobs that check and load CSV exports, from a folder of files or from an archive of them."""
+"""Jobs that check and load CSV exports, from a folder of files or from an archive of them.
+
+In a folder, exports are the files whose names match the regular expression ``file_pattern``, in any
+case; all others are reported. Dates are read as ``yyyy-MM-dd`` or ``M/d/yyyy``, unless a
+``day_format`` or ``ts_format`` gives another of Spark's datetime patterns.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridload.operators import ingest
-from gridload.scratch import cached, output_folder
-from gridload.sources.exports import open_exports
-from gridload.sources.store import publish
+from gridload.operators.joins import attach
+from gridload.scratch import output_folder
+from gridload.sources import exports
+from gridload.sources.exports import CSV_NAMES, open_exports
+from gridload.sources.store import Table, publish
+
+
+def read_readings_csv(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    day_format: str | None = None,
+    ts_format: str | None = None,
+) -> DataFrame:
+    """Read trusted CSV files that share one header as typed readings; any fault is an error."""
+    return exports.read_readings_csv(spark, data_dir, day_format, ts_format)
 
 
 def ingest_readings_csv(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    day_format: str | None = None,
+    ts_format: str | None = None,
+    file_pattern: str = CSV_NAMES,
+    reload: bool = True,
 ) -> DataFrame:
     """Load all CSV exports into the typed table ``readings``, and return it.
 
     Refused files and rejected lines go to ``export_quarantine`` with the reason. A rerun replaces
-    both tables. The output folder can then serve other jobs as their data folder.
+    both tables; with ``reload`` off, only if an export or an option has changed since. The output
+    folder can then serve other jobs as their data folder.
+    """
+    out_dir, source = output_folder(spark, out_dir), open_exports(spark, data_dir, file_pattern)
+    origin = repr((source.fingerprint(), day_format, ts_format))
+    stored = Table(spark, f"{out_dir}/readings")
+    if not reload and stored.origin() == origin:
+        return stored.read()
+    if not reload and stored.is_streamed():
+        raise ValueError(f"a stream keeps {out_dir}/readings; report on that folder, or reload")
+    return _store(ingest.check_lines(source.lines(), day_format, ts_format), out_dir, origin)
+
+
+def infer_export_dates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, file_pattern: str = CSV_NAMES
+) -> DataFrame:
+    """Work out how each export spells its dates, and load it that way.
+
+    ``readings`` and ``export_quarantine`` are as ``ingest_readings_csv`` writes them. Returns the
+    table ``export_dates``, in which a file is ``ambiguous`` if another spelling fits it as well.
     """
     out_dir = output_folder(spark, out_dir)
-    with cached(ingest.check_lines(open_exports(spark, data_dir).lines())) as checked:
-        publish(ingest.quarantined_input(checked), out_dir, "export_quarantine")
-        return publish(ingest.accepted_readings(checked), out_dir, "readings")
+    lines = open_exports(spark, data_dir, file_pattern).lines()
+    inferred = publish(ingest.infer_date_formats(lines), out_dir, "export_dates")
+    spelt = attach(lines, inferred.select("file_name", "date_format"), ["file_name"])
+    _store(ingest.check_lines(spelt, F.col("date_format"), F.col("date_format")), out_dir)
+    return inferred
 
 
 def validate_readings_csv(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    day_format: str | None = None,
+    ts_format: str | None = None,
+    file_pattern: str = CSV_NAMES,
 ) -> DataFrame:
-    """Report, without loading anything, the columns each export lacks and its bad lines."""
-    checked = ingest.check_lines(open_exports(spark, data_dir).lines())
-    return publish(ingest.validation_report(checked), out_dir, "export_validation")
+    """Report, without loading anything, the columns each export lacks and its bad lines.
 
+    The report on a folder also has a ``skip_reason`` for each file that would not be read at all.
+    """
+    source = open_exports(spark, data_dir, file_pattern)
+    report = ingest.validation_report(ingest.check_lines(source.lines(), day_format, ts_format))
+    if isinstance(source, exports.ExportArchive):
+        report = report.drop("skip_reason")
+    return publish(report, out_dir, "export_validation")
+
+
+def parse_time_columns(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    day_format: str | None = None,
+    ts_format: str | None = None,
+    file_pattern: str = CSV_NAMES,
+) -> DataFrame:
+    """The time labels of the exports' well-formed lines, as spelt and as they are read.
 
-def parse_time_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time labels of the exports' well-formed lines, as spelt and as they are read."""
-    fields = ingest.bind_fields(open_exports(spark, data_dir).lines()).where("well_shaped")
-    spelt = fields.select(
+    A file that is not read at all has one row of nulls; ``validate_readings_csv`` says why.
+    """
+    fields = ingest.bind_fields(open_exports(spark, data_dir, file_pattern).lines())
+    spelt = fields.where(F.col("well_shaped") | F.col("skip_reason").isNotNull()).select(
         "file_name",
         F.col("datetime_hourly").alias("datetime_text"),
         F.col("day").alias("day_text"),
         "datetime_hourly",
         "day",
     )
-    return ingest.parse_time_columns(spelt, strict=False)
+    return ingest.parse_time_columns(spelt, day_format, ts_format, strict=False)
+
+
+def _store(checked: DataFrame, out_dir: str, origin: str | None = None) -> DataFrame:
+    readings = Table(checked.sparkSession, f"{out_dir}/readings", dated_by="day")
+    return readings.replace(
+        ingest.readings_and_faults(checked),
+        origin,
+        on_aside=lambda faults: publish(faults, out_dir, "export_quarantine"),
+    )

@@ -1,13 +1,13 @@
-"""Jobs that audit, reduce, fill and reshape the readings."""
+"""Jobs that audit, repair, reduce, fill and reshape the readings."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridload.days import CALENDAR, DayRange
-from gridload.operators import prepare, quality
+from gridload.operators import prepare, quality, repair
 from gridload.operators.selection import filter_day_range
 from gridload.schema import LABELS, MEASURES
 from gridload.scratch import output_folder
-from gridload.sources.store import publish
+from gridload.sources.store import Table, publish
 from gridload.sources.tables import load_readings
 
 
@@ -18,14 +18,31 @@ def profile_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Misspellings of zone names, whose readings the reports on the real zone leave out."""
-    return quality.zone_name_variants(load_readings(spark, data_dir))
+    return repair.zone_name_variants(load_readings(spark, data_dir))
 
 
 def load_glitches(
     spark: SparkSession, data_dir: str, *, days: DayRange = CALENDAR, factor: float = 1.5
 ) -> DataFrame:
     """Lone spikes and dropouts in each zone's load, which distort its peak and duration curve."""
-    return quality.load_glitches(load_readings(spark, data_dir, days), factor)
+    return repair.load_glitches(load_readings(spark, data_dir, days), factor)
+
+
+def repair_readings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, factor: float = 1.5
+) -> DataFrame:
+    """Write ``readings`` with misspelt zone names mended and load glitches blanked.
+
+    The output folder can then serve the reports as their data folder. Each changed reading is
+    recorded in ``repairs`` with its former values and the reason.
+    """
+    out_dir = output_folder(spark, out_dir)
+    if out_dir.rstrip("/") == data_dir.rstrip("/"):
+        raise ValueError("repaired readings would hide their input; choose another folder")
+    marked = repair.mark_repairs(load_readings(spark, data_dir), factor)
+    return Table(spark, f"{out_dir}/readings", dated_by="day").replace(
+        repair.apply_repairs(marked), on_aside=lambda records: publish(records, out_dir, "repairs")
+    )
 
 
 def collapse_zone_hours(

@@ -2,18 +2,23 @@
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from gridload.days import CALENDAR, DayRange
-from gridload.operators.report import CHARTED, SUPPORTING, Report
+from gridload.operators.cost import cost_share
+from gridload.operators.joins import attach
+from gridload.operators.regression import fit_ols
+from gridload.operators.report import CHARTED, OF_ALL_ZONES, Report
 from gridload.plans.ingest import ingest_readings_csv
-from gridload.schema import DEFAULT_PAIR, MAIN_ZONE
-from gridload.scratch import output_folder
-from gridload.sources.store import Table
+from gridload.schema import DEFAULT_PAIR, MAIN_ZONE, READING_KEY, ZONE
+from gridload.scratch import checkpoint, output_folder
+from gridload.sources.exports import CSV_NAMES
+from gridload.sources.store import Table, publish
 from gridload.sources.tables import load_readings
-from gridload.sources.versions import Folder, VersionedFolder
+from gridload.sources.versions import VersionedFolder
 
 
 def range_report(
@@ -31,23 +36,31 @@ def range_report(
     """Write the report on the days between two offsets, and return the points that it charts.
 
     Each dataset gets its own folder in a new version of ``report``, which is published only when
-    all are written. ``also`` may add the datasets ``models``, ``curves`` and ``cost_shares``.
+    all are written. ``also`` may add the datasets ``models``, ``curves`` and ``cost_shares``. The
+    charts take three scans of the readings: two of all zones, and one of the zones in focus.
     """
-    days = calendar.choose(lo, hi)
-    report = Report(load_readings(spark, data_dir, days), pair, heatmap_zone)
+    report = Report(load_readings(spark, data_dir, calendar.choose(lo, hi)), pair, heatmap_zone)
     names = list(dict.fromkeys([*CHARTED, *also]))
     folder = VersionedFolder(spark, f"{output_folder(spark, out_dir)}/report")
-    with folder.publishing("report") as version, ThreadPoolExecutor(len(names)) as pool:
+    version = folder.new_version("report")
 
-        def write(name: str) -> DataFrame:
-            dataset, path = report.dataset(name), f"{version.path}/{name}"
-            dataset.write.parquet(path)
-            return spark.read.schema(dataset.schema).parquet(path)
+    @inheritable_thread_target(spark)
+    def write(source: Report, name: str) -> DataFrame:
+        dataset, path = source.dataset(name), f"{folder.path}/{version}/{name}"
+        dataset.write.parquet(path)
+        return spark.read.schema(dataset.schema).parquet(path)
 
-        # The datasets are independent, and most are too small to keep a cluster busy alone.
-        pending = [pool.submit(inheritable_thread_target(spark)(write), name) for name in names]
-        stored = [future.result() for future in pending]
-    return report.points(dict(zip(names, stored, strict=True)))
+    # The datasets are written side by side, as most are too small to keep a cluster busy alone.
+    with ThreadPoolExecutor(len(names)) as pool:
+        writes = {name: pool.submit(write, report, name) for name in names if name in OF_ALL_ZONES}
+        report = replace(report, kept_focus=checkpoint(report.focus()))
+        for name in set(names) - {*writes, "fit"}:
+            writes[name] = pool.submit(write, report, name)
+        report = replace(report, kept_demand=writes["demand"].result())
+        writes["fit"] = pool.submit(write, report, "fit")
+        stored = {name: future.result() for name, future in writes.items()}
+    folder.publish(version, {name: f"{version}/{name}" for name in names})
+    return report.points(stored)
 
 
 def csv_range_report(
@@ -60,25 +73,54 @@ def csv_range_report(
     pair: tuple[str, str] = DEFAULT_PAIR,
     heatmap_zone: str = MAIN_ZONE,
     calendar: DayRange = CALENDAR,
+    also: Sequence[str] = (),
+    day_format: str | None = None,
+    ts_format: str | None = None,
+    file_pattern: str = CSV_NAMES,
     reload: bool = False,
 ) -> DataFrame:
     """Go from CSV exports to the written report in one run.
 
-    The typed readings are written once. A restart, or a later run for another range, finds them in
-    the output folder and does not parse the exports again unless told to ``reload``.
+    The typed readings are written once. A restart, or a later run for another range, parses the
+    exports again only if one was added, changed or removed, or if told to ``reload``.
     """
     calendar.choose(lo, hi)
     out_dir = output_folder(spark, out_dir)
-    if reload or not Table(spark, f"{out_dir}/readings").exists():
-        ingest_readings_csv(spark, data_dir, out_dir)
-    zones = {"pair": pair, "heatmap_zone": heatmap_zone}
-    return range_report(spark, out_dir, out_dir, lo=lo, hi=hi, calendar=calendar, **zones)
+    spelling = {"day_format": day_format, "ts_format": ts_format, "file_pattern": file_pattern}
+    ingest_readings_csv(spark, data_dir, out_dir, reload=reload, **spelling)
+    choice = {"pair": pair, "heatmap_zone": heatmap_zone, "also": also}
+    return range_report(spark, out_dir, out_dir, lo=lo, hi=hi, calendar=calendar, **choice)
+
+
+def csv_models_and_shares(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    lo: int = 0,
+    hi: int = len(CALENDAR) - 1,
+    calendar: DayRange = CALENDAR,
+    day_format: str | None = None,
+    ts_format: str | None = None,
+    file_pattern: str = CSV_NAMES,
+) -> DataFrame:
+    """Go from CSV exports to every zone's ``demand_models`` and every line's ``cost_shares``.
+
+    The exports are loaded as by ``csv_range_report``. Returns each share beside its zone's model.
+    """
+    days, out_dir = calendar.choose(lo, hi), output_folder(spark, out_dir)
+    spelling = {"day_format": day_format, "ts_format": ts_format, "file_pattern": file_pattern}
+    ingest_readings_csv(spark, data_dir, out_dir, reload=False, **spelling)
+    selected = Table(spark, f"{out_dir}/readings").read(days=days)
+    models = publish(fit_ols(selected), out_dir, "demand_models")
+    costs = selected.select("file_name", *READING_KEY, "total_lmp")
+    shares = publish(cost_share(costs), out_dir, "cost_shares")
+    return attach(shares, models, ZONE, "left").fillna({"n_pairs": 0})
 
 
 def read_report(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """The datasets of the newest complete report in an output folder, by name."""
-    latest = VersionedFolder(spark, f"{out_dir}/report").latest()
-    if latest is None:
+    paths = VersionedFolder(spark, f"{out_dir}/report").latest()
+    if paths is None:
         raise FileNotFoundError(f"no report has been published in {out_dir}")
-    names = filter(Folder(spark, latest.path).has, CHARTED + SUPPORTING)
-    return {name: spark.read.parquet(f"{latest.path}/{name}") for name in names}
+    return {name: spark.read.parquet(f"{out_dir}/report/{path}") for name, path in paths.items()}

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridload.days import CALENDAR, DayRange
 from gridload.operators import requests
 from gridload.sources.store import publish
-from gridload.sources.tables import load_readings, load_requests
+from gridload.sources.tables import load_feed, load_readings, load_requests
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -48,3 +48,11 @@ def approx_request_curves(
 ) -> DataFrame:
     """Estimates of both zones' load duration curves for every request."""
     return requests.approx_request_curves(*_inputs(spark, data_dir), calendar, step)
+
+
+def outdated_requests(
+    spark: SparkSession, data_dir: str, *, calendar: DayRange = CALENDAR
+) -> DataFrame:
+    """For each request, the new and corrected readings that its zones have received since."""
+    asked, feed = load_requests(spark, data_dir), load_feed(spark, data_dir)
+    return requests.outdated_requests(asked, feed, calendar)

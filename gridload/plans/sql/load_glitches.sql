@@ -4,12 +4,15 @@ WITH hours AS (
            max(max(energy)) OVER (PARTITION BY location) AS peak
     FROM selected
     WHERE location IS NOT NULL AND datetime_hourly IS NOT NULL AND energy IS NOT NULL
-    GROUP BY location, hour_start)
-SELECT h.location, h.hour_start, kind, energy, a.mean AS load_before, b.mean AS load_after,
-       energy = h.peak AS sets_peak
-FROM (SELECT * FROM hours UNPIVOT (energy FOR kind IN (spike, dropout))) h
-JOIN hours a ON a.location = h.location AND a.hour_start = h.hour_start - INTERVAL 1 HOUR
-JOIN hours b ON b.location = h.location AND b.hour_start = h.hour_start + INTERVAL 1 HOUR
-WHERE a.mean > 0 AND b.mean > 0
-  AND CASE kind WHEN 'spike' THEN energy > greatest(a.mean, b.mean) * 1.5
-                ELSE energy * 1.5 < least(a.mean, b.mean) END
+    GROUP BY location, hour_start),
+medians AS (
+    SELECT *, quantile_disc(mean, 0.5) OVER nearby AS lower,
+           -quantile_disc(-mean, 0.5) OVER nearby AS upper
+    FROM hours
+    WINDOW nearby AS (PARTITION BY location ORDER BY hour_start
+                      RANGE BETWEEN INTERVAL 3 HOUR PRECEDING AND INTERVAL 3 HOUR FOLLOWING)
+    QUALIFY count(*) OVER nearby >= 3 AND lower > 0)
+SELECT location, hour_start, kind, energy, if(kind = 'spike', upper, lower) AS usual_load,
+       energy = peak AS sets_peak
+FROM medians UNPIVOT (energy FOR kind IN (spike, dropout))
+WHERE if(kind = 'spike', energy > upper * 1.5, energy * 1.5 < lower)

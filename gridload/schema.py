@@ -17,6 +17,9 @@ READING_KEY = ("location", "datetime_hourly")
 DEFAULT_PAIR = ("VT", "NEMA")
 MAIN_ZONE = "NEMA"
 
+# Rows in which this struct column is not null are written with a table's own, but kept out of it.
+SET_ASIDE = "set_aside"
+
 READINGS = T.StructType(
     [
         T.StructField("location", T.StringType()),
@@ -53,6 +56,10 @@ EXPORT_ARCHIVE = T.StructType(
     ]
 )
 
+RECEIVED_EXPORTS = T.StructType(
+    [*EXPORT_ARCHIVE, T.StructField("received_at", T.TimestampNTZType())]
+)
+
 
 def zone_columns(zones: Sequence[str]) -> list[str]:
     """Plain lower-case column names for zones, numbered if they would otherwise clash."""

@@ -11,11 +11,6 @@ _DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Checkpoints hold intermediate results only, so Spark may drop them once nothing uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams keep state for as long as they run, which is more than the executors' heaps hold.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The JVM never compiles a longer method, and interpreting it is slower than splitting it up.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A report or a stream's batch generates more classes than the default cache keeps.

@@ -6,9 +6,11 @@ reader, as that binds one header to all of its input.
 
 Either source gives the columns ``file_name``, ``line``, ``width`` (the header's field count) and
 ``places`` (where the header has each required column, from 1, or 0 where it lacks it). Each file
-also has exactly one row with a null ``line``, which stands for the file itself.
+also has exactly one row with a null ``line``, which stands for the file itself. That row has a
+``skip_reason`` if the file is not read at all.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,23 +18,24 @@ from gridload.functions import text
 from gridload.operators.arrays import expand
 from gridload.operators.ingest import HEADER_NAMES, parse_number_columns, parse_time_columns
 from gridload.operators.joins import Lookup
-from gridload.schema import EXPORT_ARCHIVE, READING_COLUMNS
+from gridload.schema import EXPORT_ARCHIVE, READING_COLUMNS, RECEIVED_EXPORTS
 from gridload.settings import SHUFFLE_PARTITIONS
 from gridload.sources.tables import arriving_files, conform, stream_parquet
 from gridload.sources.versions import Folder
 
+# The names of exports in a folder, unless a job is told otherwise.
+CSV_NAMES = r"\.csv(\.gz|\.bz2)?$"
+
 _ARCHIVE_NAME = "reading_files.parquet"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _LINE_COLUMNS = ("file_name", "line", "width", "places")
 _LINES_PER_BLOCK = 1000
-_TEXT_OPTIONS = {
-    "lineSep": "\n",
-    "pathGlobFilter": "*.{csv,CSV,csv.gz,csv.bz2}",
-    "recursiveFileLookup": "true",
-}
+_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
-def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_readings_csv(
+    spark: SparkSession, path: str, day_format: str | None = None, ts_format: str | None = None
+) -> DataFrame:
     """Typed readings from trusted CSV files that all have the same header.
 
     Columns are bound by name and extra ones ignored. A missing column or an unreadable value is an
@@ -43,7 +46,7 @@ def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     fields = raw.select([text.present(F.col(name)) for name in HEADER_NAMES]).toDF(*READING_COLUMNS)
-    return parse_number_columns(parse_time_columns(fields))
+    return parse_number_columns(parse_time_columns(fields, day_format, ts_format))
 
 
 class ExportArchive:
@@ -58,7 +61,11 @@ class ExportArchive:
 
     def arrivals(self) -> DataFrame:
         """Exports as they arrive, as a stream whose batches ``lines_of`` takes."""
-        return stream_parquet(self._spark, self._path, EXPORT_ARCHIVE)
+        return stream_parquet(self._spark, self._path, RECEIVED_EXPORTS)
+
+    def fingerprint(self) -> str:
+        """A text that changes when an export is added, changed or removed."""
+        return _fingerprint(_listing(self._spark, self._path))
 
     def lines_of(self, files: DataFrame) -> DataFrame:
         """The lines of some exports, dealt out in blocks so that no task parses a large file."""
@@ -73,32 +80,49 @@ class ExportArchive:
             .select(*_LINE_COLUMNS, number)
             .repartition(SHUFFLE_PARTITIONS.get(self._spark), "file_name", block)
             .withColumn("line", F.when(number > 0, F.col("line")))
-            .drop("number")
+            .select(*_LINE_COLUMNS, F.lit(None).cast("string").alias("skip_reason"))
         )
 
 
 class ExportFiles:
-    """Exports that are CSV files in a folder or below it, named by their path within it."""
+    """Exports that are files in a folder or below it, named by their path within it.
+
+    A file is skipped as ``other_name`` if ``pattern`` is not found in that, in any case. Spark
+    cannot read a file or folder whose name starts with ``_`` or ``.``; its reason is ``hidden``.
+    """
 
-    def __init__(self, spark: SparkSession, folder: Folder):
+    def __init__(self, spark: SparkSession, folder: Folder, pattern: str):
         self._spark, self._folder = spark, folder
+        self._is_export = F.col("file_name").rlike(f"(?i){pattern}")
 
     def lines(self) -> DataFrame:
-        """The lines of all exports that are there now."""
+        """The lines of all exports that are there now, and a row for each file that is skipped."""
         scan = self._spark.read.options(**_TEXT_OPTIONS).text(self._folder.path)
-        # A scan passes over files of zero bytes, so every listed file is given an empty line.
-        paths = self._spark.createDataFrame([(path,) for path in scan.inputFiles()], "path string")
-        blanks = paths.select(self._name(F.col("path")), F.lit(0), F.lit(""))
-        return self.lines_of(self._with_origin(scan).union(blanks))
+        return self.lines_of(self._with_origin(scan)).unionByName(self.unread_files())
 
     def arrivals(self) -> DataFrame:
         """Exports as they arrive, as a stream whose batches ``lines_of`` takes.
 
-        A file must appear whole, as by a rename. One of zero bytes goes unnoticed.
+        A file must appear whole, as by a rename. The stream holds nothing of ``unread_files``.
         """
         reader = arriving_files(self._spark).options(**_TEXT_OPTIONS)
         return self._with_origin(reader.text(self._folder.path))
 
+    def fingerprint(self) -> str:
+        """A text that changes when an export is added, changed or removed."""
+        files = _listing(self._spark, self._folder.path)
+        return _fingerprint(files.select("*", self._name(F.col("path"))).where(self._is_export))
+
+    def unread_files(self) -> DataFrame:
+        """A row for each file of which a scan gives no line: a skipped or an empty one."""
+        visible = _visible_paths(self._spark, self._folder.path).select(self._name(F.col("path")))
+        filled = _listing(self._spark, self._folder.path).select(self._name(F.col("path")))
+        unread = visible.join(filled.where(self._is_export), "file_name", "left_anti")
+        names = pa.table({"file_name": pa.array(self._folder.hidden_names(), pa.string())})
+        hidden = self._spark.createDataFrame(names).withColumn("skip_reason", F.lit("hidden"))
+        files = hidden.union(unread.select("file_name", F.when(~self._is_export, "other_name")))
+        return _with_layout(files, F.lit("")).withColumn("line", F.lit(None).cast("string"))
+
     def lines_of(self, scan: DataFrame) -> DataFrame:
         """Bind lines to headers by a join, so that many tasks can read the splits of one file.
 
@@ -122,7 +146,8 @@ class ExportFiles:
         put_back = expand(layouts.table, F.greatest("header.n_lines", F.lit(1)), "copy").withColumn(
             "line", F.when(F.col("copy") > 0, F.col("header.first.line"))
         )
-        return body.select(*_LINE_COLUMNS).union(put_back.select(*_LINE_COLUMNS))
+        bound = body.select(*_LINE_COLUMNS).union(put_back.select(*_LINE_COLUMNS))
+        return bound.withColumn("skip_reason", F.lit(None).cast("string"))
 
     def _name(self, url: Column) -> Column:
         parts = F.split(F.parse_url(url, F.lit("PATH")), "/", self._folder.depth() + 2)
@@ -133,16 +158,40 @@ class ExportFiles:
         return scan.select(
             self._name(F.col("_metadata.file_path")),
             F.col("_metadata.file_block_start").alias("split_start"),
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
             F.regexp_replace("value", "\r\\z", "").alias("line"),
-        )
+        ).where(self._is_export)
 
 
-def open_exports(spark: SparkSession, path: str) -> ExportArchive | ExportFiles:
+def open_exports(
+    spark: SparkSession, path: str, file_pattern: str = CSV_NAMES
+) -> ExportArchive | ExportFiles:
     """The exports of an input folder: its archive if it has one, else its CSV files."""
     folder = Folder(spark, path)
     if folder.has(_ARCHIVE_NAME):
         return ExportArchive(spark, f"{folder.path}/{_ARCHIVE_NAME}")
-    return ExportFiles(spark, folder)
+    return ExportFiles(spark, folder, file_pattern)
+
+
+def _listing(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, size and time of each non-empty file that Spark sees, without opening any."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.select(F.col("_metadata.file_path").alias("path"), "length", "modificationTime")
+
+
+def _visible_paths(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path`` of each file that Spark sees, empty or not, from its index in the JVM."""
+    jvm = spark._jvm
+    paths = spark.read.options(**_TEXT_OPTIONS).text(path)._jdf.inputFiles()
+    strings = jvm.org.apache.spark.sql.Encoders.STRING()
+    sequence = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths)
+    listed = spark._jsparkSession.createDataset(sequence, strings)
+    return DataFrame(listed.toDF(), spark).toDF("path")
+
+
+def _fingerprint(files: DataFrame) -> str:
+    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
+    return f"{count} files, {digest}"
 
 
 def _with_layout(files: DataFrame, header: Column) -> DataFrame:

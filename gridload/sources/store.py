@@ -4,32 +4,68 @@ An upsert writes only its changes, and reading lays them over the older rows. Co
 back a whole year, so rewriting the partitions they touch would rewrite the table every time.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, field
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridload.operators.joins import Lookup, attach
+from gridload.days import DayRange
+from gridload.operators.joins import Lookup
+from gridload.schema import SET_ASIDE
 from gridload.scratch import output_folder
 from gridload.settings import COMPACT_AFTER
-from gridload.sources.versions import Folder, Version, VersionedFolder
+from gridload.sources.versions import VERSION, VersionedFolder
+
+AsideHandler = Callable[[DataFrame], object]
 
-# Kinds of version. A compaction has the number of the last changes in it, and sorts after them.
 _APPEND, _CHANGES, _FULL = "append", "changes", "full"
-_VERSION, _DELETED = "_version", "_deleted"
+_MONTH, _NO_MONTH = "in_month", "none"
+_DELETED, _CHANGED_IN = "_deleted", "_changed_in"
+
+
+class _Part(NamedTuple):
+    """A version's ``months`` that are still current, and how often its rows have been merged."""
+
+    version: str
+    kind: str
+    months: list[str]
+    level: int = 0
+
+
+@dataclass
+class _Manifest:
+    """What a table consists of, oldest part first, and the last batch of each stream in it."""
+
+    key: list[str]
+    dated_by: str | None
+    owner: str
+    origin: str | None = None
+    columns: dict[str, dict] = field(default_factory=dict)
+    parts: list[_Part] = field(default_factory=list)
+    batches: dict[str, int] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        self.parts = [_Part(*part) for part in self.parts]
+
+    def drop_months(self, months: Collection[str]) -> None:
+        rest = (p._replace(months=[m for m in p.months if m not in months]) for p in self.parts)
+        self.parts = [part for part in rest if part.months]
 
 
 class Table:
     """A table stored under one path.
 
-    ``key`` is needed to upsert, and null is a value in it. With a ``schema``, a table that was
-    never written reads as empty.
+    ``key`` is needed to upsert, and null is a value in it. A table that is ``dated_by`` a column
+    has a folder per month and files of few days. With a ``schema``, the table has at least those
+    columns, and reads as empty before it is written.
 
     A stream gives its id as ``writer``, and its ``batch`` number when it writes. A batch that is
-    already stored is skipped, which makes the replay after a restart harmless. A table that anyone
-    else has written to is refused, because its numbers no longer say which batches it holds.
+    already stored is skipped, which makes the replay after a restart harmless. Other jobs may add
+    to or correct a stream's table, but the stream refuses one that another job filled.
     """
 
     def __init__(
@@ -38,154 +74,223 @@ class Table:
         path: str,
         key: Sequence[str] = (),
         schema: StructType | str | None = None,
+        dated_by: str | None = None,
         writer: str = "",
     ):
-        self._spark = spark
-        self._folder = VersionedFolder(spark, path, writer)
-        self._key = list(key)
+        self._spark, self._folder = spark, VersionedFolder(spark, path)
+        self._key, self._dated_by, self._writer = list(key), dated_by, writer
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def exists(self) -> bool:
         """Whether any write has completed."""
         return self._folder.latest() is not None
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored."""
-        with self._folder.publishing(_FULL) as version:
-            rows.write.parquet(version.path)
-        return self._spark.read.schema(rows.schema).parquet(version.path)
+    def origin(self) -> str | None:
+        """What the last ``replace`` said that the table was made from."""
+        return self._manifest().origin
+
+    def is_streamed(self) -> bool:
+        """Whether a stream keeps the table."""
+        return bool(self._manifest().owner)
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows to a table without a key."""
-        if not self._holds(batch):
-            with self._folder.publishing(_APPEND, batch) as version:
-                rows.write.parquet(version.path)
+    def replace(
+        self, rows: DataFrame, origin: str | None = None, on_aside: AsideHandler | None = None
+    ) -> DataFrame:
+        """Make ``rows`` the whole table and return them as stored.
+
+        A dated table writes the rows that are ``SET_ASIDE`` to a folder of their own, in the same
+        pass, and hands that column's fields to ``on_aside`` before it publishes the others.
+        """
+        manifest = _Manifest(self._key, self._dated_by, self._writer, origin)
+        self._write(manifest, _FULL, rows, on_aside)
+        return self.read()
+
+    def replace_month(self, rows: DataFrame, month: date) -> None:
+        """Put ``rows``, even none, in place of one month of a dated table."""
+        manifest = self._manifest()
+        manifest.drop_months([_month_name(month)])
+        self._write(manifest, _FULL, rows)
+
+    def append(
+        self, rows: DataFrame, batch: int | None = None, on_aside: AsideHandler | None = None
+    ) -> None:
+        """Add rows. Earlier upserts do not apply to them."""
+        if manifest := self._manifest_for(batch):
+            self._write(manifest, _APPEND, rows, on_aside)
+            self._merge_appends(manifest)
 
     def upsert(
         self, rows: DataFrame, batch: int | None = None, restated: DataFrame | None = None
     ) -> None:
-        """Put each of ``rows``, whose keys are distinct, in place of all stored rows of its key.
+        """Put ``rows`` in place of all stored rows of their keys.
 
         ``restated`` has the keys that were recomputed. Those left without a row are deleted.
         """
         if not self._key:
             raise ValueError(f"{self._folder.path} cannot be upserted without a key")
-        if self._holds(batch):
-            return
-        if not self.exists():
-            with self._folder.publishing(_FULL, batch) as version:
-                rows.write.parquet(version.path)
+        if not (manifest := self._manifest_for(batch)):
             return
-        changes = rows.withColumn(_DELETED, F.lit(False))
-        if restated is not None:
-            deletions = restated.select(self._key).withColumn(_DELETED, F.lit(True))
-            both = changes.unionByName(deletions, allowMissingColumns=True)
-            changes = _highest_per_key(both, self._key, ~F.col(_DELETED))
-        with self._folder.publishing(_CHANGES, batch) as version:
-            # Parquet keeps a column's metadata, so readers learn the key from the changes.
-            stamp = F.lit(version.number).alias(_VERSION, metadata={"key": self._key})
-            changes.select("*", stamp).write.parquet(version.path)
-        self.compact()
-
-    def compact(self) -> None:
-        """Once many versions have piled up, rewrite them as one, which is a plain scan again."""
-        live = self._live_versions()
-        if len(live) > COMPACT_AFTER.get(self._spark):
-            with self._folder.publishing(_FULL, live[0].number) as version:
-                self.read().write.parquet(version.path)
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows.
-
-        ``matching`` holds some of the key columns. Only rows that agree with one of its rows are
-        read, and the others are dropped at the scan, before any versions are merged.
+        manifest.key = self._key
+        if manifest.parts and restated is not None:
+            deletions = restated.select(self._key).distinct().withColumn(_DELETED, F.lit(True))
+            rows = rows.unionByName(deletions, allowMissingColumns=True)
+        self._write(manifest, _CHANGES if manifest.parts else _FULL, rows)
+        self._fold_changes(manifest)
+
+    def read(self, matching: DataFrame | None = None, days: DayRange | None = None) -> DataFrame:
+        """The current rows, or those of some ``days``. Later filters reach the scan as well.
+
+        ``matching`` holds some of the table's columns. Only rows that agree with one of its rows
+        are read, and if it has the column that dates the table, only their days are scanned.
         """
-        live = self._live_versions()
-        if not live:
-            if self._schema is None:
-                raise FileNotFoundError(f"no table has been published in {self._folder.path}")
-            return _no_rows(self._spark, self._schema)
-        wanted = None if matching is None else Lookup(matching.distinct(), matching.columns)
-        stored = self._scan([v for v in live if v.kind != _CHANGES], self._schema, wanted)
-        pending = [version for version in live if version.kind == _CHANGES]
-        return _overlay(stored, self._scan(pending, None, wanted)) if pending else stored
+        manifest, wanted, months, in_time = self._manifest(), None, F.lit(True), F.lit(True)
+        if not (manifest.columns or self._schema):
+            raise FileNotFoundError(f"no table has been published in {self._folder.path}")
+        if days and manifest.dated_by:
+            months &= F.col(_MONTH).between(_month_name(days.first), _month_name(days.last))
+            in_time &= _day(manifest).between(days.first, days.last)
+        if matching is not None:
+            wanted = Lookup(matching.distinct(), matching.columns)
+        if wanted and manifest.dated_by in matching.columns:
+            found = wanted.table.select(_month(manifest), _day(manifest)).distinct().collect()
+            months &= F.col(_MONTH).isin({month for month, _ in found})
+            dates = {day for _, day in found if day}
+            in_time &= _day(manifest).isin(dates) | _day(manifest).isNull()
+        rows = self._current(manifest, months).where(in_time).drop(VERSION, _MONTH)
+        return wanted.join(rows, "left_semi", salted=False) if wanted else rows
 
     def obsolete_folders(self) -> list[str]:
-        """Replaced versions and abandoned attempts, which new readers no longer open."""
-        live = self._live_versions()
-        if not live:
-            return []
-        newest = (live[0].number, live[0].kind)
-        # Anything later may be a write that is still under way.
-        settled = [v for v in self._folder.attempts() if (v.number, v.kind) <= newest]
-        return [version.path for version in settled if version not in live]
-
-    def _holds(self, batch: int | None) -> bool:
-        latest = None if batch is None else self._folder.latest()
-        if latest is None:
-            return False
-        if not self._folder.is_own(latest):
-            raise ValueError(f"{self._folder.path} was last written by another job")
-        return batch <= latest.number
-
-    def _live_versions(self) -> list[Version]:
-        live = []
-        for version in self._folder.published():
-            live.append(version)
-            if version.kind == _FULL:
-                break
-        return live
-
-    def _scan(
-        self, versions: list[Version], schema: StructType | None, wanted: Lookup | None
-    ) -> DataFrame:
-        reader = self._spark.read if schema is None else self._spark.read.schema(schema)
-        rows = reader.parquet(*(version.path for version in versions))
-        return rows if wanted is None else wanted.join(rows, "left_semi")
-
-
-class PartitionedTable:
-    """A table with one folder per value of a column, each replaced without touching the others."""
-
-    def __init__(self, spark: SparkSession, path: str, column: str, schema: StructType):
-        self._spark, self._column, self._schema = spark, column, schema
-        self._folder = VersionedFolder(spark, path)
-
-    def replace_partitions(self, rows: DataFrame, even_if_empty: Sequence[object] = ()) -> None:
-        """Replace, all at once, the partitions that ``rows`` has values for and the listed ones."""
-        with self._folder.publishing("partitions") as version:
-            gathered = rows.hint("rebalance", self._column)
-            gathered.write.partitionBy(self._column).parquet(version.path)
-            for value in even_if_empty:
-                Folder(self._spark, version.path).touch(f"{self._column}={value}/_REPLACED")
-
-    def read(self) -> DataFrame:
-        """Each partition from the newest version that has it."""
-        parts, seen = [_no_rows(self._spark, self._schema)], set()
-        for version in self._folder.published():
-            entries = Folder(self._spark, version.path).names()
-            names = {name for name in entries if name.startswith(f"{self._column}=")} - seen
-            seen |= names
-            if names:
-                reader = self._spark.read.schema(self._schema).option("basePath", version.path)
-                parts.append(reader.parquet(*(f"{version.path}/{name}" for name in sorted(names))))
-        return reduce(DataFrame.unionByName, parts)
-
-
-def _overlay(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    key = changes.schema[_VERSION].metadata["key"]
-    newest = _highest_per_key(changes, key, F.col(_VERSION)).where(~F.col(_DELETED))
-    untouched = attach(stored, changes.select(key), key, "left_anti")
-    return untouched.unionByName(newest.drop(_VERSION, _DELETED), allowMissingColumns=True)
-
-
-def _highest_per_key(rows: DataFrame, key: list[str], order: Column) -> DataFrame:
-    values = F.struct(*(name for name in rows.columns if name not in key))
-    return rows.groupBy(key).agg(F.max_by(values, order).alias("chosen")).select(*key, "chosen.*")
-
-
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+        """Replaced versions or months and abandoned attempts, which new readers no longer open."""
+        manifest = self._manifest()
+        live = set(self._paths(manifest, manifest.parts))
+        partly_live = {part.version for part in manifest.parts if manifest.dated_by}
+        stored = []
+        for version in self._folder.settled_versions():
+            if version in partly_live:
+                stored += self._paths(manifest, [_Part(version, _FULL, self._months_in(version))])
+            else:
+                stored.append(f"{self._folder.path}/{version}")
+        return [path for path in stored if path not in live]
+
+    def _manifest(self) -> _Manifest:
+        stored = self._folder.latest()
+        return _Manifest(**stored) if stored else _Manifest(self._key, self._dated_by, self._writer)
+
+    def _manifest_for(self, batch: int | None) -> _Manifest | None:
+        """The manifest with a batch entered in it, or None if the table holds that batch."""
+        manifest = self._manifest()
+        if self._writer and manifest.owner != self._writer:
+            raise ValueError(f"{self._folder.path} was filled by another job")
+        if batch is not None:
+            if batch <= manifest.batches.get(self._writer, -1):
+                return None
+            manifest.batches[self._writer] = batch
+        return manifest
+
+    def _write(
+        self,
+        manifest: _Manifest,
+        kind: str,
+        rows: DataFrame,
+        on_aside: AsideHandler | None = None,
+        level: int = 0,
+    ) -> None:
+        """Write a new part, add it to the manifest and publish that."""
+        version = self._folder.new_version(kind)
+        path = f"{self._folder.path}/{version}"
+        if manifest.dated_by:
+            is_aside = F.col(SET_ASIDE).isNotNull() if on_aside else F.lit(False)
+            month = F.when(is_aside, SET_ASIDE).otherwise(_month(manifest))
+            dated = rows.withColumns({_MONTH: month, "_day": _day(manifest)})
+            by_day = dated.hint("rebalance", "_day").sortWithinPartitions(_MONTH, "_day")
+            by_day.drop("_day").write.partitionBy(_MONTH).parquet(path)
+        else:
+            rows.write.parquet(path)
+        months = self._months_in(version) if manifest.dated_by else [_NO_MONTH]
+        if on_aside:
+            paths = [f"{path}/{_MONTH}={SET_ASIDE}"] if SET_ASIDE in months else []
+            on_aside(_read(self._spark, rows.schema, paths).select(f"{SET_ASIDE}.*"))
+        own = (column for column in rows.schema if column.name not in (SET_ASIDE, _DELETED))
+        manifest.columns |= {column.name: column.jsonValue() for column in own}
+        manifest.parts.append(_Part(version, kind, months, level))
+        manifest.drop_months([SET_ASIDE])
+        self._folder.publish(version, asdict(manifest))
+
+    def _merge_appends(self, manifest: _Manifest) -> None:
+        """Rewrite a run of like appends as one, so that a row is rewritten only a few times."""
+        count = max(COMPACT_AFTER.get(self._spark), 2)
+        while len(run := manifest.parts[-count:]) == count:
+            if {(part.kind, part.level) for part in run} != {(_APPEND, run[0].level)}:
+                return
+            rows = self._scan(manifest, run).drop(VERSION, _MONTH, _DELETED)
+            del manifest.parts[-count:]
+            self._write(manifest, _APPEND, rows, level=run[0].level + 1)
+
+    def _fold_changes(self, manifest: _Manifest) -> None:
+        """Once many upserts have piled up, rewrite the months that they touch as plain rows."""
+        pending = [part for part in manifest.parts if part.kind == _CHANGES]
+        if not pending or len(pending) < COMPACT_AFTER.get(self._spark):
+            return
+        months = {month for part in pending for month in part.months}
+        if manifest.dated_by not in (None, *manifest.key):
+            changed = Lookup(self._scan(manifest, pending).select(manifest.key), manifest.key)
+            replaced = changed.join(self._scan(manifest, manifest.parts), "left_semi")
+            months |= {month for (month,) in replaced.select(_MONTH).distinct().collect()}
+        rows = self._current(manifest, F.col(_MONTH).isin(months)).drop(VERSION, _MONTH)
+        manifest.drop_months(months)
+        self._write(manifest, _FULL, rows)
+
+    def _current(self, manifest: _Manifest, months: Column) -> DataFrame:
+        rows = self._scan(manifest, manifest.parts).where(months)
+        pending = [part for part in manifest.parts if part.kind == _CHANGES]
+        if not pending:
+            return rows.drop(_DELETED)
+        changes = self._scan(manifest, pending)
+        # Unless the key fixes the date, a change in any month may replace a row of these.
+        if manifest.dated_by in manifest.key:
+            changes = changes.where(months)
+        newest = changes.groupBy(manifest.key).agg(F.max(_version_number()).alias(_CHANGED_IN))
+        is_current = _version_number() >= F.zeroifnull(_CHANGED_IN)
+        overlaid = Lookup(newest, manifest.key).join(rows, "left", salted=False)
+        return overlaid.where(is_current & F.isnull(_DELETED)).drop(_DELETED, _CHANGED_IN)
+
+    def _scan(self, manifest: _Manifest, parts: Sequence[_Part]) -> DataFrame:
+        declared = {column.name: column.jsonValue() for column in self._schema or ()}
+        schema = StructType.fromJson({"fields": list((declared | manifest.columns).values())})
+        schema.add(_DELETED, "boolean").add(VERSION, "string").add(_MONTH, "string")
+        rows = _read(self._spark, schema, self._paths(manifest, parts), basePath=self._folder.path)
+        return rows if manifest.dated_by else rows.withColumn(_MONTH, F.lit(_NO_MONTH))
+
+    def _paths(self, manifest: _Manifest, parts: Sequence[_Part]) -> list[str]:
+        if not manifest.dated_by:
+            return [f"{self._folder.path}/{part.version}" for part in parts]
+        return [f"{self._folder.path}/{p.version}/{_MONTH}={m}" for p in parts for m in p.months]
+
+    def _months_in(self, version: str) -> list[str]:
+        folders = (name.partition("=") for name in self._folder.names(version))
+        return [month for column, _, month in folders if column == _MONTH]
+
+
+def _day(manifest: _Manifest) -> Column:
+    return F.col(manifest.dated_by).cast("date")
+
+
+def _month(manifest: _Manifest) -> Column:
+    return F.coalesce(F.substring(_day(manifest).cast("string"), 1, 7), F.lit(_NO_MONTH))
+
+
+def _month_name(day: date) -> str:
+    return day.isoformat()[:7]
+
+
+def _version_number() -> Column:
+    return F.substring_index(VERSION, "-", 1).cast("long")
+
+
+def _read(spark: SparkSession, schema: StructType, paths: list[str], **options: str) -> DataFrame:
+    if paths:
+        return spark.read.schema(schema).options(**options).parquet(*paths)
+    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
     return spark.range(1).select(nulls).limit(0)
 
 

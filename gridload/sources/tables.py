@@ -34,8 +34,10 @@ def load_readings(spark: SparkSession, data_dir: str, days: DayRange | None = No
     file or folder ``readings.parquet``.
     """
     stored = Table(spark, f"{data_dir}/readings")
-    raw = stored.read() if stored.exists() else spark.read.parquet(f"{data_dir}/readings.parquet")
-    readings = conform(raw)
+    if stored.exists():
+        readings = conform(stored.read(days=days))
+    else:
+        readings = conform(spark.read.parquet(f"{data_dir}/readings.parquet"))
     return readings if days is None else filter_day_range(readings, days.first, days.last)
 
 

@@ -1,21 +1,20 @@
 """Output folders that are published all at once and never overwritten.
 
-Every write goes to a new sub-folder, which counts only once a marker file is put into it. A job
-that stops half-way therefore leaves the previous result in place. Nothing is ever deleted here;
-``Table.obsolete_folders`` tells a retention job what it may remove.
+Every write goes to a new sub-folder, which counts only once a new manifest lists it. A job that
+stops half-way therefore leaves the previous result in place. Manifests are numbered without gaps,
+so the newest is found by a few probes, however many there are. Nothing is ever deleted here;
+``obsolete_folders`` tells a retention job what it may remove.
 """
 
-import re
+import json
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-_MARKER = "_PUBLISHED"
-_VERSION_NAME = re.compile(r"v(?P<number>\d+)-(?P<kind>[a-z]+)-\w+")
+# Sub-folders are named like partitions, so that one scan of several can tell them apart.
+VERSION = "version"
+_MANIFESTS = "_manifests"
 
 
 class Folder:
@@ -23,7 +22,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._jvm = spark._jvm
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._entry("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def depth(self) -> int:
@@ -34,67 +33,82 @@ class Folder:
         """Whether something exists under this relative name."""
         return self._files.exists(self._entry(name))
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries, none if it does not exist."""
-        if not self.has(""):
+    def names(self, within: str = "") -> list[str]:
+        """The names of the entries of the folder or of a sub-folder, none if it does not exist."""
+        if not self.has(within):
             return []
-        entries = self._files.listStatus(self._entry(""))
+        entries = self._files.listStatus(self._entry(within))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def touch(self, name: str) -> None:
-        """Create an empty file that must not exist yet."""
-        self._files.create(self._entry(name), False).close()
+    def hidden_names(self) -> list[str]:
+        """The relative names, at any depth, of the folders and non-empty files that Spark hides."""
+        found, level, depth = [], "", self.depth()
+        while self._files.globStatus(self._entry(f"{level}*")):
+            for entry in self._files.globStatus(self._entry(f"{level}[_.]*")):
+                if entry.isDirectory() or entry.getLen():
+                    found.append(entry.getPath().toUri().getPath().split("/", depth + 1)[-1])
+            level += "[^_.]*/"
+        return found
+
+    def read(self, name: str) -> bytes:
+        """The content of a small file."""
+        stream = self._files.open(self._entry(name))
+        try:
+            return stream.readAllBytes()
+        finally:
+            stream.close()
+
+    def create(self, name: str, content: bytes = b"") -> None:
+        """Make a small file, which must not exist yet, appear whole."""
+        draft = self._entry(f"{name}.{uuid.uuid4().hex}.draft")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        if self.has(name) or not self._files.rename(draft, self._entry(name)):
+            raise FileExistsError(f"another job has written {self.path}/{name}")
 
     def _entry(self, name: str) -> JavaObject:
-        return self._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        return self._hadoop_path(f"{self.path}/{name}")
 
 
-class Version(NamedTuple):
-    """One sub-folder of a ``VersionedFolder``. Versions are ordered by number, then by kind."""
+class VersionedFolder(Folder):
+    """A folder of versions and of the manifests that publish them, with one writer at a time."""
 
-    number: int
-    kind: str
-    path: str
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._n_seen = 0
 
+    def latest(self) -> dict | None:
+        """The newest manifest, if there is one."""
+        step = 1
+        while self.has(_manifest_name(self._n_seen + step - 1)):
+            self._n_seen += step
+            step *= 2
+        while step := step // 2:
+            if self.has(_manifest_name(self._n_seen + step - 1)):
+                self._n_seen += step
+        return json.loads(self.read(_manifest_name(self._n_seen - 1))) if self._n_seen else None
 
-class VersionedFolder(Folder):
-    """A folder of sub-folders named ``v<number>-<kind>-<attempt>``, with one writer at a time.
+    def new_version(self, kind: str) -> str:
+        """The name of a sub-folder to write to. Published ones sort by name from old to new."""
+        self.latest()
+        return f"{VERSION}={self._n_seen:010d}-{kind}-{uuid.uuid4().hex[:12]}"
 
-    A ``writer`` that must know its own versions again gives an id, with which its attempts begin.
-    """
+    def publish(self, version: str, manifest: dict) -> None:
+        """Make a written version count. This fails if another was published since it was begun."""
+        self.create(_manifest_name(_number_of(version)), json.dumps(manifest).encode())
 
-    def __init__(self, spark: SparkSession, path: str, writer: str = ""):
-        super().__init__(spark, path)
-        self._writer = writer
-
-    def is_own(self, version: Version) -> bool:
-        """Whether this writer made the version."""
-        return version.path.rpartition("-")[2].startswith(self._writer)
-
-    def attempts(self) -> list[Version]:
-        """Every version that was begun, published or not, oldest first."""
-        matches = filter(None, map(_VERSION_NAME.fullmatch, self.names()))
-        return sorted(Version(int(m["number"]), m["kind"], f"{self.path}/{m[0]}") for m in matches)
-
-    def published(self) -> Iterator[Version]:
-        """The versions that were completed, newest first."""
-        for version in reversed(self.attempts()):
-            if self.has(f"{version.path.rpartition('/')[2]}/{_MARKER}"):
-                yield version
-
-    def latest(self) -> Version | None:
-        """The newest completed version, if there is one."""
-        return next(self.published(), None)
-
-    def next_number(self) -> int:
-        """The number that follows the newest completed version."""
-        latest = self.latest()
-        return latest.number + 1 if latest else 0
-
-    @contextmanager
-    def publishing(self, kind: str, number: int | None = None) -> Iterator[Version]:
-        """Give a new version to write to, and publish it if the block ends without an error."""
-        number = self.next_number() if number is None else number
-        name = f"v{number:08d}-{kind}-{self._writer}{uuid.uuid4().hex[:12]}"
-        yield Version(number, kind, f"{self.path}/{name}")
-        self.touch(f"{name}/{_MARKER}")
+    def settled_versions(self) -> list[str]:
+        """All versions up to the manifest last seen. Later ones may be writes still under way."""
+        versions = (name for name in self.names() if name.startswith(f"{VERSION}="))
+        return [name for name in versions if _number_of(name) < self._n_seen]
+
+
+def _manifest_name(number: int) -> str:
+    return f"{_MANIFESTS}/{number:010d}.json"
+
+
+def _number_of(version: str) -> int:
+    return int(version.removeprefix(f"{VERSION}=").partition("-")[0])

@@ -26,7 +26,8 @@ _PEAK_ALERT_SCHEMA = (
     "published_at timestamp_ntz"
 )
 _RESIDUAL_ALERT_SCHEMA = (
-    "message_id long, location string, y_fit double, residual double, rmse double"
+    "message_id long, location string, y_fit double, residual double, rmse double, "
+    "published_at timestamp_ntz"
 )
 # A line that fits better than this has no noise to measure a departure by.
 _SMALLEST_RMSE = 1e-6
@@ -41,7 +42,7 @@ def stream_new_peaks(
     that is no alert can never become one, so the standing alerts are all the state there is.
     """
     job = StreamJob(spark, "new_peaks", out_dir, every)
-    alerts = job.table("peak_alerts", [*_ZONE_MONTH, "message_id"], _PEAK_ALERT_SCHEMA)
+    alerts = job.table("peak_alerts", [*_ZONE_MONTH, "message_id"], _PEAK_ALERT_SCHEMA, "month")
     stored = job.table("stored_peaks")
     if not stored.exists():
         months = _monthly_loads(load_readings(spark, data_dir)).groupBy(*_ZONE_MONTH)
@@ -88,26 +89,26 @@ def stream_residual_alerts(
     by more than ``sigmas`` times the line's root mean squared residual.
     """
     job = StreamJob(spark, "residual_alerts", out_dir, every)
-    alerts = job.table("residual_alerts", schema=_RESIDUAL_ALERT_SCHEMA)
+    alerts = job.table("residual_alerts", schema=_RESIDUAL_ALERT_SCHEMA, dated_by="published_at")
     stored = job.table("alert_models")
     if not stored.exists():
         stored.replace(_alert_models(load_readings(spark, data_dir, days)))
     models = Lookup(stored.read(), ZONE)
 
     def score(messages: DataFrame, number: int) -> None:
-        found = (
+        found = checkpoint(
             models.join(messages)
             .withColumns({"y_fit": fitted_value(), "residual": F.col(Y) - fitted_value()})
             .where(F.abs("residual") > sigmas * F.col("rmse"))
+            .select(*MESSAGE_ORDER, "location", "y_fit", "residual", "rmse")
+            .distinct()
         )
         # Only alerts have to be told from their redeliveries, and the table already lists those.
-        raised = alerts.read()
-        fresh = found.select(raised.columns).distinct().join(raised, "message_id", "left_anti")
-        alerts.append(fresh, number)
-        alerts.compact()
+        raised = alerts.read(matching=found.select(*MESSAGE_ORDER))
+        alerts.append(found.join(raised, "message_id", "left_anti"), number)
 
-    job.follow(stream_feed(spark, data_dir).select("message_id", "location", X, Y), score)
-    return alerts.read()
+    job.follow(stream_feed(spark, data_dir).select(*MESSAGE_ORDER, "location", X, Y), score)
+    return alerts.read().drop("published_at")
 
 
 def _alert_models(readings: DataFrame) -> DataFrame:

@@ -1,35 +1,54 @@
 """Streams that keep tables of readings."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridload.functions.numbers import total
+from gridload.functions.sums import total
 from gridload.operators import ingest
 from gridload.operators.corrections import latest_per
 from gridload.operators.quality import has_key, keyless_rows
-from gridload.schema import FEED, READING_COLUMNS, READING_KEY, READINGS
-from gridload.scratch import cached
-from gridload.sources.exports import open_exports
+from gridload.schema import FEED, READING_COLUMNS, READING_KEY, READINGS, SET_ASIDE
+from gridload.sources.exports import CSV_NAMES, ExportArchive, ExportFiles, open_exports
+from gridload.sources.store import Table
 from gridload.sources.tables import stream_feed
 from gridload.streaming.runner import StreamJob
 
 
+def export_quarantine(job: StreamJob, exports: ExportArchive | ExportFiles) -> Table:
+    """A stream's table of bad input. Files that it will never see are entered as it starts."""
+    table = job.table("export_quarantine", schema="file_name string, reason string, detail string")
+    if isinstance(exports, ExportFiles):
+        unread = ingest.readings_and_faults(ingest.check_lines(exports.unread_files()))
+        table.append(unread.select(f"{SET_ASIDE}.*").join(table.read(), "file_name", "left_anti"))
+    return table
+
+
 def stream_csv_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    every: str | None = None,
+    day_format: str | None = None,
+    ts_format: str | None = None,
+    file_pattern: str = CSV_NAMES,
 ) -> DataFrame:
     """Append the readings of arriving CSV exports to ``readings``, each file exactly once.
 
-    Refused files and rejected lines go to ``export_quarantine``. Returns what the table holds per
-    zone and day.
+    Refused files and rejected lines go to ``export_quarantine``. Between runs, the feed may be
+    merged into the same table. Returns what the table holds per zone and day.
     """
-    job, exports = StreamJob(spark, "csv_ingest", out_dir, every), open_exports(spark, data_dir)
-    readings = job.table("readings", schema=f"file_name string, {READINGS.toDDL()}")
-    quarantine = job.table("export_quarantine")
+    job = StreamJob(spark, "csv_ingest", out_dir, every)
+    exports = open_exports(spark, data_dir, file_pattern)
+    readings = job.table("readings", schema=f"file_name string, {READINGS.toDDL()}", dated_by="day")
+    quarantine = export_quarantine(job, exports)
 
     def load(arrived: DataFrame, number: int) -> None:
-        with cached(ingest.check_lines(exports.lines_of(arrived))) as checked:
-            quarantine.append(ingest.quarantined_input(checked), number)
-            readings.append(ingest.accepted_readings(checked), number)
+        checked = ingest.check_lines(exports.lines_of(arrived), day_format, ts_format)
+        set_aside = partial(quarantine.append, batch=number)
+        readings.append(ingest.readings_and_faults(checked), number, set_aside)
 
     job.follow(exports.arrivals(), load)
     return (
@@ -52,7 +71,7 @@ def stream_upsert_readings(
     Messages that lack a zone or a timestamp go to ``keyless_messages``.
     """
     job = StreamJob(spark, "upsert_readings", out_dir, every)
-    current = job.table("current_readings", READING_KEY, FEED)
+    current = job.table("current_readings", READING_KEY, FEED, dated_by="datetime_hourly")
     quarantine = job.table("keyless_messages", ["message_id"])
 
     def store(changed: DataFrame, number: int) -> None:

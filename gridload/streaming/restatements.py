@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridload.functions.clock import month_of
 from gridload.functions.moments import Moments
 from gridload.operators.corrections import MESSAGE_ORDER, current_messages
 from gridload.operators.joins import attach
@@ -16,6 +17,7 @@ from gridload.operators.regression import X, Y, pair_moments
 from gridload.operators.selection import drop_missing
 from gridload.schema import MAIN_ZONE, READING_KEY, ZONE, zone_columns
 from gridload.scratch import checkpoint
+from gridload.sources.store import Table
 from gridload.sources.tables import stream_feed
 from gridload.streaming.runner import StreamJob
 
@@ -23,7 +25,8 @@ _MODEL_SCHEMA = "location string, n_pairs long, intercept double, slope double"
 _SPREAD_SCHEMA = (
     "location string, datetime_hourly timestamp_ntz, lmp double, `{main_lmp}` double, spread double"
 )
-_ZONE_DATE = ("location", "date")
+_ZONE_MONTH = ("location", "month")
+_ZONE_DATE = (*_ZONE_MONTH, "date")
 
 
 def _current_values(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
@@ -36,23 +39,30 @@ def stream_fit_ols(
 ) -> DataFrame:
     """Keep ``live_models``: each zone's demand line over the feed's current messages.
 
-    A touched date's moments are recomputed from its current pairs and pooled with the zone's other
-    dates. Nothing is subtracted, so even a wild value leaves no trace once it is corrected.
+    A touched date's moments are recomputed from its current pairs, pooled into its month's, and
+    those with the zone's other months. So a batch reads only the dates and months that it touches,
+    and as nothing is subtracted, even a wild value leaves no trace once it is corrected.
     """
     job = StreamJob(spark, "fit_ols", out_dir, every)
-    pairs = job.table("current_pairs", [*_ZONE_DATE, "datetime_hourly"])
-    daily = job.table("daily_moments", _ZONE_DATE)
+    pairs = job.table("current_pairs", [*_ZONE_DATE, "datetime_hourly"], dated_by="date")
+    daily = job.table("daily_moments", _ZONE_DATE, dated_by="month")
+    monthly = job.table("monthly_moments", _ZONE_MONTH)
     models = job.table("live_models", ZONE, _MODEL_SCHEMA)
 
+    def pooled(parts: Table, wholes: DataFrame) -> DataFrame:
+        groups = parts.read(matching=wholes).groupBy(wholes.columns)
+        return groups.agg(Moments().pooled().alias("moments"))
+
     def refit(changed: DataFrame, number: int) -> None:
         pairs.upsert(changed, number)
-        dates, zones = changed.select(*_ZONE_DATE), changed.select(*ZONE)
+        dates, months, zones = (changed.select(*key) for key in (_ZONE_DATE, _ZONE_MONTH, ZONE))
         daily.upsert(pair_moments(pairs.read(matching=dates), *_ZONE_DATE), number, restated=dates)
-        pooled = daily.read(matching=zones).groupBy(*ZONE).agg(Moments().pooled().alias("moments"))
-        models.upsert(pooled.select(*ZONE, *Moments().line()), number, restated=zones)
+        monthly.upsert(pooled(daily, months), number, restated=months)
+        models.upsert(pooled(monthly, zones).select(*ZONE, *Moments().line()), number, zones)
 
+    date = F.col("datetime_hourly").cast("date")
     winners = _current_values(spark, data_dir, [X, Y])
-    job.follow_state(winners.withColumn("date", F.col("datetime_hourly").cast("date")), refit)
+    job.follow_state(winners.withColumns({"date": date, "month": month_of(date)}), refit)
     return models.read()
 
 
@@ -71,14 +81,16 @@ def stream_price_spread(
     main_lmp = f"{zone_columns([main_zone])[0]}_lmp"
     is_main = F.col("location") == main_zone
     job = StreamJob(spark, "price_spread", out_dir, every)
-    prices = job.table("current_prices", READING_KEY)
-    spreads = job.table("price_spreads", READING_KEY, _SPREAD_SCHEMA.format(main_lmp=main_lmp))
+    schema = _SPREAD_SCHEMA.format(main_lmp=main_lmp)
+    prices = job.table("current_prices", READING_KEY, dated_by="datetime_hourly")
+    spreads = job.table("price_spreads", READING_KEY, schema, dated_by="datetime_hourly")
 
     def restate(changed: DataFrame, number: int) -> None:
         prices.upsert(changed, number)
         beside_new_main = prices.read(matching=changed.where(is_main).select("datetime_hourly"))
         affected = checkpoint(beside_new_main.unionByName(changed).where(~is_main).distinct())
-        main = prices.read().where(is_main).select("datetime_hourly", F.col("lmp").alias(main_lmp))
+        main = prices.read(matching=affected.select("datetime_hourly")).where(is_main)
+        main = main.select("datetime_hourly", F.col("lmp").alias(main_lmp))
         paired = attach(affected, main, ["datetime_hourly"])
         paired = paired.withColumn("spread", F.col("lmp") - F.col(main_lmp))
         spreads.upsert(drop_missing(paired, ["spread"]), number, restated=affected)

@@ -1,5 +1,6 @@
 """What all streaming jobs share: their folder, and running batches into tables exactly once."""
 
+import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 
@@ -16,6 +17,13 @@ from gridload.sources.versions import Folder
 BatchHandler = Callable[[DataFrame, int], None]
 
 _ID_PREFIX = "id-"
+# Streams keep state for as long as they run, which is more than the executors' heaps hold.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob:
@@ -32,13 +40,22 @@ class StreamJob:
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
 
     def table(
-        self, name: str, key: Sequence[str] = (), schema: StructType | str | None = None
+        self,
+        name: str,
+        key: Sequence[str] = (),
+        schema: StructType | str | None = None,
+        dated_by: str | None = None,
     ) -> Table:
         """A table in the job's output folder."""
-        return Table(self._spark, f"{self._folder}/{name}", key, schema, writer=self._id)
+        return Table(self._spark, f"{self._folder}/{name}", key, schema, dated_by, self._id)
 
     def follow(self, stream: DataFrame, apply: BatchHandler) -> None:
-        """Hand ``apply`` each batch of a stream with its number, until the job ends."""
+        """Hand ``apply`` each batch of a stream with its number, until the job ends.
+
+        State goes to RocksDB, unless the session names a store of its own.
+        """
+        for key, value in _STATE_ON_DISK.items():
+            self._spark.conf.set(key, self._spark.conf.get(key, value))
         query = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", self._progress.path)
@@ -62,10 +79,10 @@ class StreamJob:
 
 def _stream_id(progress: Folder) -> str:
     """An id that is made at a stream's first start and lasts as long as its progress."""
-    name = next((name for name in progress.names() if name.startswith(_ID_PREFIX)), None)
+    name = next(filter(re.compile(rf"{_ID_PREFIX}\w+").fullmatch, progress.names()), None)
     if name is None:
         name = _ID_PREFIX + uuid.uuid4().hex[:8]
-        progress.touch(name)
+        progress.create(name)
     return name.removeprefix(_ID_PREFIX)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridload.functions.numbers import total
+from gridload.functions.sums import total
 from gridload.operators.corrections import ZONE_DAY
 from gridload.operators.duration import curve_rows, sketch_curves
 from gridload.operators.heatmaps import HEATMAP_MEASURES, heatmap_cells
@@ -26,7 +26,7 @@ def stream_heatmap_cells(
     job = StreamJob(spark, "heatmap_cells", out_dir, every)
     feed = stream_feed(spark, data_dir).select("message_id", *_CELL, *HEATMAP_MEASURES)
     cells = heatmap_cells(first_deliveries(feed.where(F.coalesce(*HEATMAP_MEASURES).isNotNull())))
-    table = job.table("heatmap_cells", _CELL, cells.schema)
+    table = job.table("heatmap_cells", _CELL, cells.schema, dated_by="day")
     job.follow_state(cells, table.upsert)
     return table.read()
 
@@ -58,7 +58,8 @@ def stream_daily_totals(
     the time of publication, so it does not depend on when or in what order messages arrive.
     """
     job = StreamJob(spark, "daily_totals", out_dir, every)
-    totals, late = job.table("daily_totals", ZONE_DAY, _TOTALS_SCHEMA), job.table("late_messages")
+    totals = job.table("daily_totals", ZONE_DAY, _TOTALS_SCHEMA, dated_by="day")
+    late = job.table("late_messages")
     is_late = F.datediff(F.col("published_at").cast("date"), "day") > grace_days
 
     def add(messages: DataFrame, number: int) -> None:

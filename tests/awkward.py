@@ -148,7 +148,11 @@ def _files(rng: random.Random) -> list[dict]:
     contents = [_export(rng, n_lines) for n_lines in (1200, 0, *[40] * 10)]
     contents += [contents[2], contents[3].replace("Location", "location"), "", "\n\n", "a,b\n1,2\n"]
     return [
-        {"file_name": f"export {number}+ü.csv", "content": content}
+        {
+            "file_name": f"export {number}+ü.csv",
+            "content": content,
+            "received_at": datetime.combine(rng.choice(_DAYS), datetime.min.time()),
+        }
         for number, content in enumerate(contents)
     ]
 

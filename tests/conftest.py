@@ -55,6 +55,8 @@ def either_scale(request: pytest.FixtureRequest) -> None:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables with about 50,000 readings."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -24,7 +24,7 @@ from gridload.statements import statement_of, with_views
 
 SCHEMAS = {
     "readings": schema.READINGS,
-    "reading_files": schema.EXPORT_ARCHIVE,
+    "reading_files": schema.RECEIVED_EXPORTS,
     "reading_feed": schema.FEED,
     "range_requests": schema.REQUESTS,
 }
@@ -74,6 +74,11 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
+def explained(df: DataFrame) -> str:
+    """The physical plan, with each scan's filters in full."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
 def to_pandas(df: DataFrame) -> pd.DataFrame:
     """A result for checking with NumPy."""
     return df.toArrow().to_pandas()
@@ -102,16 +107,16 @@ class Stopped(Exception):
 @contextmanager
 def stopping(at_write: int, published: bool = False) -> Iterator[None]:
     """Expect a job to be stopped at one of its writes, just before or after that is published."""
-    touch, writes = Folder.touch, itertools.count()
+    create, writes = Folder.create, itertools.count()
 
-    def touch_or_stop(folder: Folder, name: str) -> None:
+    def create_or_stop(folder: Folder, *file: object) -> None:
         stops = next(writes) == at_write
         if published or not stops:
-            touch(folder, name)
+            create(folder, *file)
         if stops:
             raise Stopped("stopped by the test")
 
-    with mock.patch.object(Folder, "touch", touch_or_stop):
+    with mock.patch.object(Folder, "create", create_or_stop):
         with pytest.raises(Exception, match="stopped by the test"):
             yield
 

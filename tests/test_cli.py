@@ -6,6 +6,8 @@ import pytest
 
 from gridload.catalog import all_jobs
 from gridload.cli import build_parser, main
+from gridload.operators.ingest import HEADER_NAMES
+from gridload.plans.reports import read_report
 from gridload.sources.store import Table
 from tests.support import assert_matches_sql
 
@@ -40,3 +42,19 @@ def test_bad_offsets_end_in_a_message(spark, awkward_dir, tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["range_report", "--data", awkward_dir, "--out", str(tmp_path), "--hi", "400"])
     assert "must lie within 0 to 364" in capsys.readouterr().err
+
+
+def test_exports_in_another_spelling_give_models_and_shares(spark, tmp_path, capsys):
+    (tmp_path / "in").mkdir()
+    row = "VT,2021/08/01 05h,2021/08/01,5,1,0.5,70,2,2"
+    (tmp_path / "in" / "a.txt").write_text(f"{','.join(HEADER_NAMES)}\n{row}")
+    options = [
+        "--data", f"{tmp_path}/in", "--day-format", "yyyy/MM/dd", "--ts-format", "yyyy/MM/dd HH'h'"
+    ]
+    main(["read_readings_csv", *options])
+    assert "2021-08-01 05:00:00" in capsys.readouterr().out
+    also = ["--also", "models", "cost_shares"]
+    main(["csv_range_report", *options, "--out", str(tmp_path), "--file-pattern", "txt$", *also])
+    report = read_report(spark, str(tmp_path))
+    assert report["models"].collect() == [("VT", 1, 0.5, 0.0)]
+    assert report["cost_shares"].first().energy_cost_pct == 1.0

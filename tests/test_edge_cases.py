@@ -9,6 +9,7 @@ from pytest import approx
 
 from gridload.days import CALENDAR, DayRange
 from gridload.operators import cost, duration, heatmaps, peaks, prepare, regression, scatter, series
+from gridload.operators.prices import price_duration_curve, price_spike_episodes
 from gridload.operators.selection import filter_day_range
 from gridload.schema import zone_columns
 from gridload.sources.tables import conform
@@ -64,6 +65,27 @@ def test_costs_that_cancel_or_are_missing_have_no_shares(spark, costs):
     assert set(rows_of(cost.cost_share(readings), "energy_cost_pct")) == {(None,)}
 
 
+@pytest.mark.parametrize("n_partitions", [1, 7])
+def test_many_costs_that_cancel_have_no_shares_in_any_order(spark, either_scale, n_partitions):
+    costs = [1234.56] * 500 + [-617.28] * 1000
+    readings = hourly(spark, total_lmp=costs, lmp=costs, energy=map(float, range(1500)))
+    readings = readings.repartition(n_partitions)
+    assert rows_of(cost.total_cost(readings)) == [("A", 0.0)]
+    assert set(rows_of(cost.cost_share(readings), "energy_cost_pct")) == {(None,)}
+    for shares in (
+        cost.cost_rollup, cost.cost_by_load_decile, price_duration_curve, price_spike_episodes
+    ):
+        assert set(rows_of(shares(readings), "cost_share")) == {(None,)}
+
+
+@pytest.mark.parametrize(
+    ("costs", "expected"),
+    [([1e15, -1e15, 1.0], 1), ([1.7e308, 0.25, -1.7e308], 0.25), ([3e-30, 1e-30], 4e-30)],
+)
+def test_small_costs_survive_beside_any_others(spark, costs, expected):
+    assert cost.total_cost(hourly(spark, total_lmp=costs)).first()[1] == approx(expected, 1e-12, 0)
+
+
 def test_a_cent_left_over_from_large_costs_is_not_noise(spark):
     readings = hourly(spark, total_lmp=[1e9, -1e9, 0.01])
     assert cost.total_cost(readings).first().total_cost == approx(0.01, rel=1e-4)

@@ -1,21 +1,24 @@
 """What batch jobs write, and that running them again or after a stop does no harm."""
 
 import math
+import re
 from datetime import date, datetime
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from gridload.days import CALENDAR, DayRange
 from gridload.plans import corrections, demand, heatmaps, preparation, reports, requests, selection
 from gridload.sources.store import Table
 from gridload.sources.tables import load_readings
-from gridload.sources.versions import VersionedFolder
 from tests import awkward
 from tests.support import (
     assert_matches_sql,
     assert_matches_statement,
     assert_same_rows,
+    explained,
     message,
     reading,
     rows_of,
@@ -31,7 +34,8 @@ FEED_JOBS = {
 
 def written_rows(folder):
     """The rows of a table's only version, in the order of its files."""
-    return pa.concat_tables(map(pq.read_table, sorted(folder.glob("v*/*.parquet"))))
+    files = sorted(folder.glob("v*/*.parquet"))
+    return pa.concat_tables(pq.read_table(file, partitioning=None) for file in files)
 
 
 def test_the_load_series_is_written_in_order(spark, at_scale, awkward_dir, tmp_path):
@@ -98,9 +102,11 @@ def test_publishing_a_month_again_replaces_that_month_only(spark, tmp_path):
 
     old, new = prices("old", 10.0, [1, 2, 3]), prices("new", 20.0, [1, 2])
     assert publish(old) == [(1, 10), (2, 10), (3, 10)]
-    assert len(list(tmp_path.glob("price_sheets/v*/month=2021-*"))) == 3
+    assert len(list(tmp_path.glob("price_sheets/v*/in_month=2021-*"))) == 3
     assert publish(new, month=date(2021, 2, 14)) == [(1, 10), (2, 20), (3, 10)]
     assert publish(new, month=date(2021, 3, 1)) == [(1, 10), (2, 20)]
+    assert publish(old) == [(1, 10), (2, 10), (3, 10)]
+    assert publish(new) == [(1, 20), (2, 20)]
 
 
 @pytest.mark.parametrize("job", [reports.range_report, reports.csv_range_report])
@@ -128,12 +134,12 @@ def test_a_report_takes_its_own_days_and_zones(spark, awkward_dir, tmp_path):
     [(reports.range_report, 0), *((reports.csv_range_report, n) for n in range(3))],
 )
 def test_a_restart_leaves_one_complete_report(spark, awkward_dir, tmp_path, job, write):
-    published = VersionedFolder(spark, f"{tmp_path}/report").published
     with stopping(write):
         job(spark, awkward_dir, str(tmp_path))
-    assert not list(published())
+    with pytest.raises(FileNotFoundError):
+        reports.read_report(spark, str(tmp_path))
     assert_matches_statement(job(spark, awkward_dir, str(tmp_path)), job, awkward_dir)
-    assert len(list(published())) == 1
+    assert len(list(tmp_path.glob("report/_manifests/*.json"))) == 1
 
 
 def test_later_reports_reuse_the_typed_readings(spark, awkward_dir, tmp_path):
@@ -142,6 +148,48 @@ def test_later_reports_reuse_the_typed_readings(spark, awkward_dir, tmp_path):
     assert len(list(tmp_path.glob("readings/v*"))) == 1
 
 
+def test_a_report_scans_the_readings_three_times(spark, either_scale, awkward_dir):
+    n_read, readings = spark.sparkContext.accumulator(0), load_readings(
+        spark, awkward_dir, CALENDAR
+    )
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    counted = readings.mapInArrow(count, readings.schema)
+    with mock.patch.object(reports, "load_readings", return_value=counted):
+        points = reports.range_report(spark, awkward_dir)
+    assert_matches_statement(points, reports.range_report, awkward_dir)
+    assert n_read.value == 3 * readings.count()
+
+
+def test_repairs_are_recorded_and_leave_no_variant_of_a_name(spark, tmp_path):
+    loads = {"Süd": [100.0, 100.0, None, 100.0], "su\u0308d ": [None, None, 400.0], "SÜD": [101.0]}
+    rows = [
+        reading(name, f"2021-05-01 0{hour}:00", energy=load, total_lmp=7.0, t_f=50.0)
+        for name, own in loads.items()
+        for hour, load in enumerate(own)
+        if load
+    ]
+    data_dir, out_dir = write_tables(tmp_path, readings=rows), f"{tmp_path}/out"
+    for _ in range(2):
+        repaired = preparation.repair_readings(spark, data_dir, out_dir)
+    assert rows_of(repaired, "location", "energy", "total_lmp", "t_f", "renamed", "glitch") == [
+        ("Süd", None, None, 50, True, "spike"),
+        *[("Süd", 100, 7, 50, False, None)] * 3,
+        ("Süd", 101, 7, 50, True, None),
+    ]
+    assert rows_of(Table(spark, f"{out_dir}/repairs").read(), "location", "energy", "reason") == [
+        ("SÜD", 101, "renamed"),
+        ("su\u0308d ", 400, "renamed+spike"),
+    ]
+    assert preparation.zone_name_variants(spark, out_dir).collect() == []
+    with pytest.raises(ValueError, match="another folder"):
+        preparation.repair_readings(spark, data_dir, data_dir)
+
+
 @pytest.mark.parametrize("job", FEED_JOBS)
 @pytest.mark.parametrize("write", range(3))
 def test_applying_the_feed_survives_a_stop_at_any_write(spark, awkward_dir, tmp_path, job, write):
@@ -191,4 +239,20 @@ def test_a_refresh_writes_only_touched_days_and_deletes_emptied_ones(spark, tmp_
         (date(2021, 5, 3), 3.0, False),
     ]
     changes = spark.read.parquet(*map(str, tmp_path.glob("daily_summary/v*-changes-*")))
-    assert rows_of(changes, "day") == [(date(2021, 5, 1),), (date(2021, 5, 2),)]
+    assert set(rows_of(changes, "day")) == {(date(2021, 5, 1),), (date(2021, 5, 2),)}
+
+
+def test_a_merged_table_is_pruned_by_day_though_a_correction_moves_one(spark, at_scale, tmp_path):
+    may, june = (DayRange.month_of(date(2021, month, 1)) for month in (5, 6))
+    mislabelled = reading("A", "2021-06-01 00:00", day=may.last, energy=1.0)
+    stored = [*[mislabelled] * 500, reading("A", "2021-05-03 00:00", energy=3.0)]
+    feed = [message(1, "2021-07-01", reading("A", "2021-06-01 00:00", energy=2.0))]
+    data_dir = write_tables(tmp_path, readings=stored, reading_feed=feed)
+    corrections.merge_reading_feed(spark, data_dir, data_dir)
+    plan = explained(load_readings(spark, data_dir, may))
+    assert "SortMergeJoin" in plan and re.search(
+        r"PartitionFilters: .*in_month#\d+ >= 2021-05", plan
+    )
+    assert "GreaterThanOrEqual(day,2021-05-01), LessThanOrEqual(day,2021-05-31)" in plan
+    assert rows_of(load_readings(spark, data_dir, may), "energy") == [(3,)]
+    assert rows_of(load_readings(spark, data_dir, june), "energy") == [(2,)]

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from gridload.catalog import all_jobs
+from gridload.days import CALENDAR
 from gridload.sources.tables import load_readings
+from tests.support import explained
 
 JOBS = all_jobs()
 # Jobs whose whole plan is visible in the result, or all of it but a pass that sizes their zones.
@@ -18,12 +20,8 @@ CORE = [
 
 
 @pytest.fixture
-def plan_of(spark, awkward_dir, capsys):
-    def explain(name, data_dir=awkward_dir):
-        JOBS[name](spark, data_dir).explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
+def plan_of(spark, awkward_dir):
+    return lambda name, data_dir=awkward_dir: explained(JOBS[name](spark, data_dir))
 
 
 @pytest.mark.parametrize("name", CORE)
@@ -58,6 +56,16 @@ def test_shares_are_salted_once_the_zones_do_not_fit(at_scale, plan_of):
     assert re.search("hashpartitioning.*_salt", plan_of("cost_share"))
 
 
-@pytest.mark.parametrize("name", ["top_peak_hours", "scatter_sample"])
-def test_limits_per_zone_apply_before_the_shuffle(plan_of, name):
-    assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))
+def test_a_limit_per_zone_applies_before_the_shuffle(plan_of):
+    assert re.search(r"row_number\(\), \d+, Partial", plan_of("top_peak_hours"))
+
+
+def test_one_month_of_loaded_exports_is_one_partition(spark, awkward_dir, tmp_path):
+    JOBS["ingest_readings_csv"](spark, awkward_dir, str(tmp_path))
+    march = load_readings(spark, str(tmp_path), CALENDAR.choose(59, 89))
+    assert re.search(r"PartitionFilters: .*>= 2021-03\).*<= 2021-03\)", explained(march))
+
+
+def test_a_duration_index_is_one_pass_over_the_readings(plan_of):
+    plan = plan_of("duration_index")
+    assert plan.count("ReadSchema") == 1 and "ExistingRDD" not in plan

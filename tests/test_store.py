@@ -1,13 +1,17 @@
 """Stored tables, and the shared folder that intermediate results go to."""
 
+import re
+from datetime import date
 from pathlib import Path
 from unittest import mock
 
 import pytest
 
+from gridload.days import DayRange
 from gridload.scratch import checkpoint, output_folder, shared_folder
 from gridload.sources.store import Table
-from tests.support import configured, rows_of, stopping
+from gridload.sources.versions import Folder, VersionedFolder
+from tests.support import configured, explained, rows_of, stopping
 
 SCHEMA = "zone string, value int"
 
@@ -68,7 +72,7 @@ def test_compaction_keeps_the_rows_and_the_count_of_batches(spark, table, frame,
         for batch in range(3):
             table.upsert(frame(("A", batch), (f"Z{batch}", 0)), batch)
         expected = [("A", 2), ("Z0", 0), ("Z1", 0), ("Z2", 0)]
-        (compacted,) = tmp_path.glob("a table/v*2-full-*")
+        (compacted,) = tmp_path.glob("a table/v*3-full-*")
         assert rows_of(spark.read.parquet(str(compacted))) == expected
         assert len(table.obsolete_folders()) == 3
         table.upsert(frame(("A", 9)), 2)
@@ -76,6 +80,60 @@ def test_compaction_keeps_the_rows_and_the_count_of_batches(spark, table, frame,
         assert rows_of(table.read()) == sorted([*expected, ("B", 3)])
 
 
+def test_appends_are_merged_and_a_batch_costs_the_same_as_they_pile_up(spark, table, frame):
+    calls = []
+    spying = mock.patch.object(Folder, "_entry", autospec=True, side_effect=Folder._entry)
+    with configured(spark, {"spark.gridload.compactAfter": "3"}):
+        for batch in range(11):
+            with spying as spy:
+                table.append(frame(("A", batch)).coalesce(1), batch)
+            calls.append(spy.call_count)
+    assert rows_of(table.read()) == [("A", batch) for batch in range(11)]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    assert calls[1] == calls[4] == calls[10]
+
+
+def test_two_writers_cannot_both_publish(spark, tmp_path):
+    one, other = (VersionedFolder(spark, str(tmp_path)) for _ in range(2))
+    first, second = one.new_version("full"), other.new_version("full")
+    one.publish(first, {"by": "one"})
+    with pytest.raises(FileExistsError):
+        other.publish(second, {"by": "other"})
+    assert other.latest() == {"by": "one"}
+
+
+JAN, FEB, MAR, APR = (date(2021, month, 9) for month in range(1, 5))
+
+
+@pytest.fixture
+def dated(spark):
+    return lambda *rows: spark.createDataFrame(list(rows), "zone string, day date, value int")
+
+
+def test_a_batch_of_one_day_scans_one_month(spark, either_scale, dated, tmp_path):
+    table = Table(spark, str(tmp_path), ["zone", "day"], dated_by="day")
+    table.replace(dated(("A", JAN, 1), ("A", FEB, 2), ("B", FEB, 3), ("A", None, 4)))
+    table.upsert(dated(("A", FEB, 5), ("A", MAR, 6)))
+    rows = table.read(matching=dated(("A", FEB, 0)).drop("value"))
+    assert re.search(r"PartitionFilters: .*in_month#\d+ = 2021-02", explained(rows))
+    assert rows_of(rows) == [("A", FEB, 5)]
+    assert rows_of(table.read(matching=dated(("A", None, 0)).select("day"))) == [("A", None, 4)]
+
+
+def test_compaction_rewrites_only_the_months_that_changes_touch(spark, dated, tmp_path):
+    table = Table(spark, str(tmp_path), ["zone"], dated_by="day")
+    table.replace(dated(("A", JAN, 1), ("B", FEB, 2), ("C", FEB, 3)))
+    with configured(spark, {"spark.gridload.compactAfter": "2"}):
+        table.upsert(dated(("B", MAR, 4)))
+        assert rows_of(table.read(days=DayRange.month_of(FEB))) == [("C", FEB, 3)]
+        table.upsert(dated(("D", APR, 5)))
+    assert rows_of(table.read(), "value") == [(1,), (3,), (4,), (5,)]
+    rewritten = sorted(folder.name[-2:] for folder in tmp_path.glob("v*3-full-*/in_month=*"))
+    assert rewritten == ["02", "03", "04"]
+    obsolete = [Path(folder).name[:16] for folder in table.obsolete_folders()]
+    assert obsolete == ["in_month=2021-02", "version=00000000", "version=00000000"]
+
+
 def test_work_goes_to_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     kept = checkpoint(spark.range(3))

@@ -3,16 +3,19 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pytest import approx
 
 from gridload.catalog import all_jobs
+from gridload.operators.ingest import HEADER_NAMES
+from gridload.plans.corrections import merge_reading_feed
 from gridload.plans.ingest import ingest_readings_csv
 from gridload.sources.store import Table
 from gridload.statements import statement_of
-from gridload.streaming import alerts, ingest, restatements, summaries
+from gridload.streaming import alerts, consolidation, ingest, restatements, summaries
 from tests import awkward
 from tests.support import (
     assert_good_curves,
@@ -30,10 +33,11 @@ from tests.support import (
 
 # The writes that each stream makes for a batch after a restart.
 WRITES = {
+    "consolidate_readings": 3,
     "stream_csv_ingest": 2,
     "stream_daily_totals": 2,
     "stream_duration_curve": 1,
-    "stream_fit_ols": 3,
+    "stream_fit_ols": 4,
     "stream_heatmap_cells": 1,
     "stream_new_peaks": 1,
     "stream_price_spread": 2,
@@ -41,7 +45,7 @@ WRITES = {
     "stream_residual_alerts": 1,
     "stream_upsert_readings": 2,
 }
-STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
+STREAMS = {name: job for name, job in all_jobs().items() if ".streaming." in job.__module__}
 
 
 def arrivals(folder, n_parts):
@@ -98,7 +102,7 @@ def test_csv_files_that_land_in_a_folder_are_loaded_once_each(spark, tmp_path):
     landing.mkdir()
     assert ingest.stream_csv_ingest(spark, str(landing), f"{tmp_path}/live").collect() == []
     for part in (files[::2], files[1::2]):
-        for file in filter(lambda file: file["content"], part):
+        for file in [*part, *({"file_name": name, "content": "?"} for name in ("a.txt", "_b.csv"))]:
             (landing / file["file_name"]).write_bytes(file["content"].encode())
         ingest.stream_csv_ingest(spark, str(landing), f"{tmp_path}/live")
     ingest_readings_csv(spark, str(landing), f"{tmp_path}/batch")
@@ -119,10 +123,59 @@ def test_a_file_is_loaded_however_old_it_is(spark, tmp_path):
 
 def test_a_stream_refuses_a_table_that_another_job_wrote(spark, awkward_dir, tmp_path):
     ingest_readings_csv(spark, awkward_dir, str(tmp_path))
-    with pytest.raises(StreamingQueryException, match="last written by another job"):
+    with pytest.raises(StreamingQueryException, match="filled by another job"):
         ingest.stream_csv_ingest(spark, awkward_dir, str(tmp_path))
 
 
+def test_a_stream_resumes_after_the_feed_is_merged_into_its_table(spark, tmp_path):
+    def loads_after(job):
+        job(spark, str(tmp_path), f"{tmp_path}/out")
+        return rows_of(Table(spark, f"{tmp_path}/out/readings").read(), "hour", "energy")
+
+    write_tables(tmp_path, reading_files=[export("a", (0, 1), (1, 2))])
+    assert loads_after(ingest.stream_csv_ingest) == [(0, 1), (1, 2)]
+    write_tables(tmp_path, reading_feed=[report(1, "VT", 1, energy=9.0)])
+    assert loads_after(merge_reading_feed) == [(0, 1), (1, 9)]
+    write_tables(tmp_path, reading_files=[export("b", (2, 3))])
+    for job in (ingest.stream_csv_ingest, merge_reading_feed, ingest.stream_csv_ingest):
+        assert loads_after(job) == [(0, 1), (1, 9), (2, 3)]
+
+
+def test_the_latest_source_of_each_hour_prevails_with_all_its_rows(spark, tmp_path):
+    def loads_after(files, feed):
+        data_dir = write_tables(tmp_path, reading_files=files, reading_feed=feed)
+        table = consolidation.consolidate_readings(spark, data_dir, f"{tmp_path}/out")
+        return rows_of(table, "hour", "energy", "file_name", "message_id")
+
+    resent = [export(name, (0, 1), (0, 1), (1, 2), received=5) for name in "ab"]
+    repeats = [(0, 1, "b", None)] * 2
+    assert loads_after(resent, [report(4, "VT", 1, energy=8.0)]) == [*repeats, (1, 2, "b", None)]
+    late = export("c", (0, 7), (2, 3), received=2)
+    tied = [report(5, "VT", 1, energy=9.0), report(6, None, 1)] * 2
+    assert loads_after([late], tied) == [*repeats, (1, 9, None, 5), (2, 3, "c", None)]
+    newer = export("d", (0, 4), received=9)
+    assert loads_after([newer], tied)[:2] == [(0, 4, "d", None), (1, 9, None, 5)]
+    keyless = Table(spark, f"{tmp_path}/out/keyless_rows").read()
+    assert rows_of(keyless, "message_id", "reason") == [(6, "no_location")]
+
+
+def test_a_folder_of_exports_is_consolidated_with_a_feed_elsewhere(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for name, load, modified in (("new.csv", 1, 2e9), ("old.csv", 2, 1e9)):
+        (tmp_path / "landing" / name).write_text(export(name, (0, load), (load, load))["content"])
+        os.utime(tmp_path / "landing" / name, (modified, modified))
+    feed_dir = write_tables(tmp_path, reading_feed=[report(n, "VT", n, energy=9.0) for n in (1, 2)])
+    job = consolidation.consolidate_readings
+    table = job(spark, f"{tmp_path}/landing", f"{tmp_path}/out", feed_dir=feed_dir)
+    assert rows_of(table, "hour", "energy") == [(0, 1), (1, 1), (2, 9)]
+
+
+def test_state_is_kept_in_rocksdb_in_a_session_that_names_no_store(spark, awkward_dir, tmp_path):
+    summaries.stream_heatmap_cells(spark.newSession(), awkward_dir, str(tmp_path))
+    settings = (tmp_path / "progress/heatmap_cells/offsets/0").read_text()
+    assert "RocksDBStateStoreProvider" in settings
+
+
 def test_a_job_can_keep_running(spark, tmp_path):
     *_, staged = arrivals(tmp_path / "staged", 2)
     job = summaries.stream_daily_totals
@@ -157,6 +210,13 @@ def report(number, location, hour, **measures):
     return message(number, f"2021-12-31 {number:02d}:00", row)
 
 
+def export(name, *loads, received=0):
+    """A file with loads for hours of the day that ``report`` is about, received the day after."""
+    lines = [f"VT,2021-12-30 {hour}:00,2021-12-30,{hour},{load},,,," for hour, load in loads]
+    content = "\n".join([",".join(HEADER_NAMES), *lines])
+    return {"file_name": name, "content": content, "received_at": datetime(2021, 12, 31, received)}
+
+
 def test_a_late_message_withdraws_and_restates_peak_alerts(deliver):
     def alerts_after(*loads):
         messages = [report(number, "VT", number, energy=energy) for number, energy in loads]
