@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,10 +18,16 @@ def all_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                leading = list(inspect.signature(function).parameters)[:2]
-                is_own = function.__module__ == found.name and not name.startswith("_")
-                if is_own and leading == ["spark", "data_dir"]:
-                    jobs[name] = function
+            jobs |= jobs_of(importlib.import_module(found.name))
     return dict(sorted(jobs.items()))
+
+
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The jobs that one module defines."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }

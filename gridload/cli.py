@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from gridload.catalog import Job, all_jobs
@@ -24,13 +24,13 @@ _OPTION_FORMS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs. It leaves the chosen one in the attribute ``job``."""
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """The parser for some jobs, or for all. It leaves the chosen one in the attribute ``job``."""
     parser = argparse.ArgumentParser(
         prog="gridload", description="Hourly electricity load, price and temperature analytics."
     )
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         about = inspect.getdoc(job).replace("``", "")
         summary = about.partition("\n")[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=about), job)
@@ -55,9 +55,9 @@ def _stores_output(job: Job) -> bool:
     return "out_dir" in inspect.signature(job).parameters
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the job that the arguments name."""
-    parser = build_parser()
+    parser = build_parser(jobs)
     options = vars(parser.parse_args(argv))
     job, data_dir, out_dir = options.pop("job"), options.pop("data"), options.pop("out")
     spark = build_session(f"gridload {job.__name__}")
