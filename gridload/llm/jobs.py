@@ -1,13 +1,16 @@
 """The corpus operators applied to the tables of a data folder.
 
-The folder holds ``documents.parquet`` (``doc_id``, ``text``) and, for decontamination,
-``benchmark.parquet`` (``item_id``, ``text``). Tokenizer paths may be relative to ``TOKENIZER_DIR``.
+The folder holds whichever of these a job needs: ``documents.parquet`` (``doc_id``, ``text``),
+``benchmark.parquet`` (``item_id``, ``text``) and ``conversations.parquet`` (``conv_id``, ``turn``,
+``role``, ``text``). Tokenizer paths may be relative to ``TOKENIZER_DIR``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridload.llm import decontamination, licenses, packing, repetition, sharding
+from gridload.llm import chat, decontamination, fixity, licenses, packing, repetition, sharding
 from gridload.llm.jaccard.join import similarity_classes
 from gridload.llm.jaccard.sets import Similarity
 from gridload.llm.markov import train_randomness_model
@@ -16,6 +19,8 @@ from gridload.llm.secret_scan import KNOWN_KINDS, SecretScanner, find_secrets
 from gridload.llm.tasks import ids_and_texts
 from gridload.llm.token_counts import count_tokens
 from gridload.llm.tokenizer import Vocabulary
+from gridload.llm.warc import list_records, read_replicas
+from gridload.sources.versions import Folder
 
 # What a stored record takes besides its text: its id and its length.
 _RECORD_HEADER_BYTES = 16
@@ -26,6 +31,13 @@ def load_table(spark: SparkSession, folder: str, name: str = "documents") -> Dat
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def archive_audit(spark: SparkSession, data_dir: str, *, replicas: Sequence[str] = ()) -> DataFrame:
+    """Locate the damaged records in copies of a web archive, each a sub-folder of the data."""
+    replicas = replicas or Folder(spark, data_dir).names()
+    files = read_replicas(spark, {replica: f"{data_dir}/{replica}" for replica in replicas})
+    return fixity.audit_replicas(fixity.build_trees(list_records(files)), replicas)
+
+
 def token_counts(
     spark: SparkSession, data_dir: str, *, tokenizer: str = "piece_bpe_32k.model", limit: int = 4096
 ) -> DataFrame:
@@ -44,6 +56,14 @@ def license_scan(spark: SparkSession, data_dir: str, *, percent: int = 80) -> Da
     return licenses.scan_licenses(load_table(spark, data_dir), percent=percent)
 
 
+def chat_examples(
+    spark: SparkSession, data_dir: str, *, tokenizer: str = "byte_bpe_50k.json"
+) -> DataFrame:
+    """Turn each conversation into token ids, with a loss mask over the assistant's texts."""
+    turns = load_table(spark, data_dir, "conversations")
+    return chat.format_chats(turns, Vocabulary.read(tokenizer))
+
+
 def packing_plan(
     spark: SparkSession,
     data_dir: str,

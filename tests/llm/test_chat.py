@@ -7,9 +7,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from gridload.catalog import jobs_of
+from gridload.cli import main
+from gridload.llm import jobs
 from gridload.llm.chat import ChatTemplate, Escaper, digest_chats, format_chats, read_chats
 from gridload.llm.tokenizer import Vocabulary
-from tests.llm.support import ODD_TEXTS, by_id, frame, library, prose
+from gridload.sources.store import Table
+from tests.llm.support import ODD_TEXTS, by_id, frame, library, prose, sample_rows
 
 TOKENIZER = "byte_bpe_50k.json"
 TURN, TEXT, END = 50257, 50258, 50259
@@ -58,7 +62,9 @@ def test_odd_and_long_conversations_come_back_whole(spark, vocabulary, max_turns
     texts = [*ODD_TEXTS, FORGERY, FORGERY, prose(1, 60_000)]
     in_order = {
         1: [(turn - 5, "assistant", text) for turn, text in enumerate(texts)],
-        2: [(0, None, "a"), (0, "assistant", "b"), *[(0, "user", "c")] * 7, (None, "assistant", "d")],
+        2: [
+            (0, None, "a"), (0, "assistant", "b"), *[(0, "user", "c")] * 7, (None, "assistant", "d")
+        ],
         3: [(10**15, "user", None), (10**18, "system", "far apart")],
         None: [(0, "assistant", "no conversation")],
     }
@@ -83,3 +89,9 @@ def test_odd_and_long_conversations_come_back_whole(spark, vocabulary, max_turns
 def test_no_turns_give_no_conversations(spark, vocabulary):
     read = read_chats(format_chats(turns_of(spark, []), vocabulary), vocabulary)
     assert digest_chats(read).collect() == []
+
+
+def test_the_command_line_stores_one_example_per_conversation(spark, sample_dir, tmp_path):
+    main(["chat_examples", "--data", sample_dir, "--out", str(tmp_path)], jobs_of(jobs))
+    stored = by_id(Table(spark, f"{tmp_path}/chat_examples").read(), "conv_id")
+    assert stored.keys() == {row["conv_id"] for row in sample_rows(sample_dir, "conversations")}

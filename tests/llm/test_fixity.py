@@ -5,13 +5,13 @@ import gzip
 import hashlib
 import itertools
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gridload.llm.fixity import MerkleTrees, audit_replicas, build_trees
-from gridload.llm.warc import archive_pages, list_records, read_replicas, split_records
+from gridload.llm.jobs import archive_audit
+from gridload.llm.warc import archive_pages, list_records, split_records
 from tests.llm.support import ODD_TEXTS, frame, prose
 from tests.support import rows_of
 
@@ -91,9 +91,10 @@ def test_the_findings_are_enough_to_repair_real_files(spark, tmp_path):
     intact = {"2024/a b.warc": PLAIN, "b.WARC.gz": b"".join(MEMBERS)}
     for (name, content), replica in itertools.product(intact.items(), "xy"):
         (tmp_path / replica / name).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / replica / name).write_bytes(flipped(content, {"x": 300, "y": -20}[replica] % len(content)))
-    files = read_replicas(spark, {replica: str(tmp_path / replica) for replica in "xy"})
-    findings = audit_replicas(build_trees(list_records(files)), "xy").collect()
+        (tmp_path / replica / name).write_bytes(
+            flipped(content, {"x": 300, "y": -20}[replica] % len(content))
+        )
+    findings = archive_audit(spark, str(tmp_path)).collect()
     assert len(findings) == 4
     for found in findings:
         source = (tmp_path / found.repair_from[0] / found.file_name).read_bytes()
@@ -127,7 +128,9 @@ def test_archived_pages_are_sound_records_whatever_they_hold(spark):
     records = list_records(files.withColumn("replica", F.lit("a")))
     expected = sorted((url or "about:blank", True) for _, url, *_ in rows)
     assert rows_of(records, "target_uri", "is_sound") == expected
-    assert rows_of(archive_pages(table.repartition(5), "2024-01-01T00:00:00Z", 100_000)) == rows_of(files)
+    assert rows_of(
+        archive_pages(table.repartition(5), "2024-01-01T00:00:00Z", 100_000)
+    ) == rows_of(files)
 
 
 def test_no_files_have_no_faults(spark):
