@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridload.functions.numbers import quotient
+from gridload.llm.groups import map_sorted_groups
 from gridload.llm.ragged import bounds_of, from_lists, ranges, sums, to_lists
-from gridload.llm.tasks import Columns, PerWorker, arrow_schema, bounded_slices, map_batches
+from gridload.llm.tasks import Columns, PerWorker, bounded_slices, map_batches
 from gridload.llm.tokenizer import CachedEncoder, Vocabulary
 from gridload.operators.joins import attach
 
@@ -33,7 +34,6 @@ _DIGESTS = """conv_id long, n_turns long, turns_sha256 string, loss_chars long,
     formatted_chars long"""
 _LAST_SECTION = 2**63 - 1
 _SIZE_AT_ONCE = 2**18
-_ROWS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -127,18 +127,11 @@ def digest_chats(read: DataFrame) -> DataFrame:
             for name, content in contents.items()
         ),
     )
-    schema = arrow_schema(_DIGESTS)
+    in_order = parts.repartition("conv_id").sortWithinPartitions(*_PLACE)
+    return map_sorted_groups(in_order, ["conv_id"], _digest, _DIGESTS)
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = itertools.chain.from_iterable(batch.to_pylist() for batch in batches)
-        digests = (_digest(own) for _, own in itertools.groupby(rows, lambda row: row["conv_id"]))
-        while some := list(itertools.islice(digests, _ROWS_AT_ONCE)):
-            yield pa.RecordBatch.from_pylist(some, schema)
 
-    return parts.repartition("conv_id").sortWithinPartitions(*_PLACE).mapInArrow(digest, _DIGESTS)
-
-
-def _digest(parts: Iterator[dict]) -> dict:
+def _digest(parts: Iterator[dict]) -> Iterator[dict]:
     totals = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)
     hashes = {"turns": hashlib.sha256(), "loss": hashlib.sha256()}
     for part in parts:
@@ -149,7 +142,7 @@ def _digest(parts: Iterator[dict]) -> dict:
         f"{name}_sha256": part[name] if part["is_whole"] else running.hexdigest()
         for name, running in hashes.items()
     }
-    return {"conv_id": part["conv_id"], **totals, **digests}
+    yield {"conv_id": part["conv_id"], **totals, **digests}
 
 
 def _places(rows: pa.RecordBatch) -> Columns:
@@ -160,8 +153,8 @@ def _gather_turns(turns: DataFrame, max_turns: int) -> DataFrame:
     """The turns of each conversation, or of each part of a long one, as an ordered array."""
     rows = turns.select(
         *(F.col(name).cast("long").alias(name) for name in ("conv_id", "turn")),
-        *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
-    )
+        *(F.col(name).cast("string").alias(name) for name in ("role", "text")),
+    ).fillna("")
     long_ones = rows.groupBy("conv_id").count().where(F.col("count") > max_turns)
     is_whole = F.col("count").isNull()
     section = F.coalesce(quotient(F.col("turn"), max_turns), F.lit(_LAST_SECTION))
@@ -217,7 +210,8 @@ class _ChatCodec:
         (ids, bounds), (mask, _) = from_lists(input_ids), from_lists(loss_mask)
         is_marker = ids >= self._tokenizer.size
         opens, middles, closes = np.flatnonzero(is_marker).reshape(-1, 3).T
-        turns = list(zip(self._decode(ids, opens + 1, middles), self._decode(ids, middles + 1, closes)))
+        roles, texts = self._decode(ids, opens + 1, middles), self._decode(ids, middles + 1, closes)
+        turns = list(zip(roles, texts))
         each = [turns[a:b] for a, b in itertools.pairwise(np.searchsorted(opens, bounds))]
         is_learnt = mask & ~is_marker
         learnt_bounds = bounds_of(sums(is_learnt, bounds))

@@ -9,32 +9,32 @@ keeps a huge family from costing the square of its size: its most typical set, t
 portion, and all that connect to it there become one group.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridload.functions.numbers import ceil_quotient
+from gridload.llm.groups import map_sorted_groups
 from gridload.llm.jaccard.bundles import Bundle, Links, contains
 from gridload.llm.jaccard.sets import Similarity
 from gridload.llm.ragged import bounds_of, sums
-from gridload.llm.tasks import arrow_schema
 from gridload.operators.arrays import expand
 from gridload.operators.joins import attach
 from gridload.scratch import checkpoint
-from gridload.settings import Setting
+from gridload.settings import SHUFFLE_PARTITIONS, Setting
 
 # About the most sets that one task compares with each other.
-PORTION_SETS = Setting("spark.gridload.portionSets", 256)
+PORTION_SETS = Setting("spark.gridload.portionSets", 192)
 
 # A set with more shingles than this counts as several towards the size of a portion.
 _SHINGLES_PER_SET = 2048
 # Below this Jaccard index, a set's differences from a leader save nothing over the set itself.
 _LEAST_KINSHIP = 0.5
 _PORTION = ("family", "portion")
+_NOMINEES = "family long, n_portions long, doc_id long, shingles binary, distance double"
 _BUNDLES = """
     group long, number long, is_connected boolean, bundle binary,
     left_id array<long>, right_id array<long>, jaccard array<double>
@@ -51,12 +51,16 @@ def bundle_sets(sets: DataFrame, similarity: Similarity, all_links: bool) -> Dat
     members = placed.select(*_PORTION, "doc_id", "shingles", F.lit(False).alias("is_hub"))
     if not all_links:
         members = members.unionByName(_visiting_hubs(placed))
-    schema = arrow_schema(_BUNDLES)
+    bundle = partial(_bundle_portion, similarity, all_links)
+    return checkpoint(_map_portions(members, bundle, _BUNDLES))
 
-    def bundle(portion: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(list(_bundle_portion(portion, similarity, all_links)), schema)
 
-    return checkpoint(members.groupBy(*_PORTION).applyInArrow(bundle, _BUNDLES))
+def _map_portions(rows: DataFrame, function: Callable, ddl: str) -> DataFrame:
+    # A family's portions go to the tasks in turn. Hashing would give some tasks several.
+    n_tasks = SHUFFLE_PARTITIONS.get(rows.sparkSession)
+    task = F.pmod(F.hash("family") + F.col("portion"), F.lit(n_tasks)).cast("int")
+    in_order = rows.repartitionById(n_tasks, task).sortWithinPartitions(*_PORTION, "doc_id")
+    return map_sorted_groups(in_order, _PORTION, function, ddl)
 
 
 def _portions(sets: DataFrame) -> DataFrame:
@@ -78,8 +82,7 @@ def _portions(sets: DataFrame) -> DataFrame:
 
 def _visiting_hubs(placed: DataFrame) -> DataFrame:
     """The hub of each family that has several portions, once for each of them."""
-    divided = placed.where(F.col("n_portions") > 1).withColumn("distance", F.lit(0.0))
-    nominees = divided.groupBy(*_PORTION).applyInArrow(_most_typical, divided.schema)
+    nominees = _map_portions(placed.where(F.col("n_portions") > 1), _most_typical, _NOMINEES)
     order = F.struct("distance", "doc_id")
     hubs = nominees.groupBy("family", "n_portions").agg(
         *(F.min_by(name, order).alias(name) for name in ("doc_id", "shingles"))
@@ -88,19 +91,13 @@ def _visiting_hubs(placed: DataFrame) -> DataFrame:
     return visits.select(*_PORTION, "doc_id", "shingles", F.lit(True).alias("is_hub"))
 
 
-def _sets_of(portion: pa.Table) -> list[np.ndarray]:
-    return [np.frombuffer(content, np.int64) for content in portion["shingles"].to_pylist()]
-
-
-def _most_typical(portion: pa.Table) -> pa.Table:
+def _most_typical(portion: Iterator[dict]) -> Iterator[dict]:
     """The row whose set is closest to the shingles that most sets of the portion have."""
-    portion = portion.sort_by("doc_id")
-    sets = _sets_of(portion)
+    rows = list(portion)
+    sets = [np.frombuffer(row["shingles"], np.int64) for row in rows]
     shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
     distances = 1 - _jaccard_with(shingles[2 * counts > counts.max()], sets)
-    best = int(distances.argmin())
-    nominee = portion.slice(best, 1).drop_columns("distance")
-    return nominee.append_column("distance", pa.array([distances[best]]))
+    yield {**rows[distances.argmin()], "distance": distances.min()}
 
 
 def _jaccard_with(shingles: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
@@ -109,15 +106,20 @@ def _jaccard_with(shingles: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
     return common / (sizes + len(shingles) - common)
 
 
-def _bundle_portion(portion: pa.Table, similarity: Similarity, all_links: bool) -> Iterator[dict]:
-    ids = portion["doc_id"].to_pylist()
-    hub = next((i for i, is_hub in zip(ids, portion["is_hub"].to_pylist()) if is_hub), None)
-    waiting = dict(sorted(zip(ids, _sets_of(portion)), key=lambda one: (one[0] != hub, one[0])))
+def _bundle_portion(
+    similarity: Similarity, all_links: bool, portion: Iterator[dict]
+) -> Iterator[dict]:
+    """The hub leads the first bundle, and the smallest id that is left over each further one."""
+    waiting, hub = {}, None
+    for row in portion:
+        waiting[row["doc_id"]] = np.frombuffer(row["shingles"], np.int64)
+        hub = row["doc_id"] if row["is_hub"] else hub
     gather = partial(_bundle_of, waiting)
     while waiting:
-        leader = next(iter(waiting))
-        kinship = _jaccard_with(waiting[leader], list(waiting.values()))
-        bundle = gather(np.fromiter(waiting, np.int64)[kinship >= _LEAST_KINSHIP])
+        ids = np.array(sorted(waiting, key=lambda member: member != hub))
+        leader, others = int(ids[0]), [waiting[member] for member in ids[1:]]
+        is_kin = _jaccard_with(waiting[leader], others) >= _LEAST_KINSHIP if others else []
+        bundle = gather(ids[[True, *is_kin]])
         links = _inner_links(bundle, similarity, all_links)
         if leader == hub:
             roots = dict(zip(links.right_id, links.left_id))
@@ -127,7 +129,7 @@ def _bundle_portion(portion: pa.Table, similarity: Similarity, all_links: bool)
             del waiting[member]
         yield {
             "group": leader,
-            "number": portion["portion"][0].as_py() if leader == hub else 0,
+            "number": row["portion"] if leader == hub else 0,
             "is_connected": leader == hub,
             "bundle": bundle.to_bytes(),
             **links._asdict(),

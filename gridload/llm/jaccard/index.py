@@ -28,6 +28,7 @@ _BUNDLES_AT_ONCE = 64
 _PAIRS_AT_ONCE = 2**20
 # An index entry is so much lighter than a set that a task can take this many for each.
 _ENTRIES_PER_SET = 2
+_HOLDINGS = "group long, number long, least_shared int, shingle long"
 _LISTED = """
     group long, number long, is_connected boolean, bundle binary,
     shingle array<long>, size array<long>, position array<long>
@@ -40,9 +41,8 @@ def list_bundles(bundles: DataFrame, similarity: Similarity) -> DataFrame:
     A shingle that one group has alone comes first in the order and needs no list, which leaves most
     bundles without any entry.
     """
-    holdings = map_batches(
-        bundles.select(*_BUNDLE_KEY, "bundle"), _holdings, "group long, number long, shingle long"
-    )
+    keyed = bundles.select(*_BUNDLE_KEY, "is_connected", "bundle")
+    holdings = map_batches(keyed, partial(_holdings, similarity), _HOLDINGS)
     # Counting the first bundles stands in for counting groups: any order gives the same links.
     frequency = F.count_if(F.col("number") == 0).alias("frequency")
     shared = (
@@ -51,9 +51,14 @@ def list_bundles(bundles: DataFrame, similarity: Similarity) -> DataFrame:
         .where("is_shared")
         .drop("is_shared")
     )
-    in_order = F.sort_array(F.collect_set(F.struct("frequency", "shingle")))["shingle"]
-    orders = attach(holdings, shared, ["shingle"]).groupBy(_BUNDLE_KEY).agg(in_order.alias("order"))
-    contested = bundles.select(*_BUNDLE_KEY, "is_connected", "bundle").join(orders, _BUNDLE_KEY)
+    in_order = F.sort_array(F.collect_list(F.struct("frequency", "shingle")))["shingle"]
+    orders = (
+        attach(holdings, shared, ["shingle"])
+        .groupBy(*_BUNDLE_KEY, "least_shared")
+        .agg(in_order.alias("order"))
+        .where(F.size("order") >= F.col("least_shared"))
+    )
+    contested = attach(keyed, orders, _BUNDLE_KEY)
     return checkpoint(map_batches(contested, partial(_with_entries, similarity), _LISTED))
 
 
@@ -107,15 +112,17 @@ def skipping_search(
     return np.repeat(probes, n_read), ranges(block_starts[visited], n_read)
 
 
-def _holdings(batch: pa.RecordBatch) -> Iterator[Columns]:
-    """One row for each shingle that any member of a bundle has."""
+def _holdings(similarity: Similarity, batch: pa.RecordBatch) -> Iterator[Columns]:
+    """Each shingle that any member of a bundle has, and how many it must share to link at all."""
     for start in range(0, len(batch), _BUNDLES_AT_ONCE):
         rows = batch.slice(start, _BUNDLES_AT_ONCE)
-        bundles = map(Bundle.from_bytes, rows["bundle"].to_pylist())
+        bundles = [Bundle.from_bytes(content) for content in rows["bundle"].to_pylist()]
         held = [np.union1d(b.leader, b.changes) if len(b.changes) else b.leader for b in bundles]
+        smallest = np.array([b.sizes().min() if len(b.changes) else len(b.leader) for b in bundles])
         owners = owners_of(np.array([len(shingles) for shingles in held]))
         keys = {name: rows[name].take(owners) for name in _BUNDLE_KEY}
-        yield {**keys, "shingle": np.concatenate(held)}
+        least_shared = similarity.least_partner(smallest)[owners]
+        yield {**keys, "least_shared": least_shared, "shingle": np.concatenate(held)}
 
 
 def _with_entries(similarity: Similarity, batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -133,7 +140,8 @@ def _member_entries(
 ) -> Iterator[np.ndarray]:
     """Rows of shingle, size and position, for each member with enough shared shingles to link."""
     sizes = bundle.sizes()
-    n_private, slack = sizes - bundle.overlaps_with(np.sort(shared_in_order)), similarity.slack(sizes)
+    slack = similarity.slack(sizes)
+    n_private = sizes - bundle.overlaps_with(np.sort(shared_in_order))
     for member in np.flatnonzero(n_private <= slack):
         positions = np.arange(n_private[member], slack[member] + 1)
         own = shared_in_order[contains(bundle.member(member), shared_in_order)][: len(positions)]
