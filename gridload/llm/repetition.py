@@ -28,9 +28,9 @@ class RepetitionRules:
     """The limits that a text must keep; one that lies exactly on a limit keeps it.
 
     ``max_ngram_coverage`` maps a length in words to the largest share of the words' characters that
-    may lie in repeats of that length. The defaults are those of Rae et al. (2021), table A1. Repeats
-    of fewer than ``free_chars`` characters break no limit, so that a short text is not rejected for
-    a heading that comes again as its footer.
+    may lie in repeats of that length. The defaults are those of Rae et al. (2021), table A1.
+    Repeats of fewer than ``free_chars`` characters break no limit, so that a short text is not
+    rejected for a heading that comes again as its footer.
     """
 
     min_words: int = 50
@@ -78,7 +78,7 @@ def measure_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules
 
 def drop_repetitive(docs: DataFrame, rules: RepetitionRules = RepetitionRules()) -> DataFrame:
     """The rows of ``docs`` that ``measure_repetition`` calls ``kept``, unchanged."""
-    is_kept = map_text("text", lambda texts: pa.array(_judge(texts, rules)["kept"]), "boolean")
+    is_kept = map_text(docs, lambda texts: pa.array(_judge(texts, rules)["kept"]), "boolean")
     return docs.where(is_kept)
 
 

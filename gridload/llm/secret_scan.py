@@ -108,7 +108,7 @@ def redact_secrets(
 ) -> DataFrame:
     """All rows of ``docs``, with the secrets in ``text`` replaced. A null text stays null."""
     shared = PerWorker(docs.sparkSession, lambda: scanner)
-    redacted = map_text("text", lambda texts: shared.get().redact(texts, placeholder), "string")
+    redacted = map_text(docs, lambda texts: shared.get().redact(texts, placeholder), "string")
     return docs.withColumn("text", redacted)
 
 
@@ -121,7 +121,7 @@ def _of_known_form(texts: pa.Array) -> Iterator[tuple[int, Secret]]:
 
 
 def _matching(texts: pa.Array, pattern: str) -> np.ndarray:
-    """The numbers of the texts with a match. Arrow's automaton rules out the rest at little cost."""
+    """The numbers of the texts with a match. Arrow's automaton rules out the rest cheaply."""
     matches = pc.match_substring_regex(texts, pattern).fill_null(False)
     return np.flatnonzero(matches.to_numpy(zero_copy_only=False))
 

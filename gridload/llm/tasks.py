@@ -21,6 +21,9 @@ Columns = Mapping[str, object]
 # Working arrays take some twenty times the bytes of their texts, and should stay in the CPU cache.
 _PIECE_BYTES = 2**19
 _MAX_SHARED_BYTES = 64 * 2**20
+# A batch is held several times over outside the heap, by the JVM and by Python, and both keep the
+# memory afterwards. Spark's default of 64 MiB makes that hundreds of MB per core.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * 2**20
 
 
 class PerWorker:
@@ -69,7 +72,7 @@ def map_batches(
             for columns in function(batch):
                 yield record_batch(columns, schema)
 
-    return df.mapInArrow(run, ddl)
+    return _in_small_batches(df).mapInArrow(run, ddl)
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
@@ -90,13 +93,13 @@ def map_documents(
     return map_batches(ids_and_texts(docs), run, ddl)
 
 
-def map_text(text: str, function: Callable[[pa.Array], pa.Array], kind: str) -> Column:
-    """The value that ``function(texts)`` gives each text. No other column passes through Python."""
+def map_text(docs: DataFrame, function: Callable[[pa.Array], pa.Array], kind: str) -> Column:
+    """What ``function(texts)`` makes of each ``text``. No other column passes through Python."""
 
     def run(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[piece]) for piece in text_pieces(texts)])
 
-    return F.arrow_udf(run, kind)(F.col(text).cast("string"))
+    return F.arrow_udf(run, kind)(_in_small_batches(docs)["text"].cast("string"))
 
 
 def text_pieces(texts: pa.Array) -> Iterator[slice]:
@@ -113,3 +116,10 @@ def bounded_slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
         stop = max(int(np.searchsorted(through, allowed, "right")), start + 1)
         yield slice(start, stop)
         start = stop
+
+
+def _in_small_batches(df: DataFrame) -> DataFrame:
+    """Bound the bytes of the batches that the session hands to Python, unless it already does."""
+    settings = df.sparkSession.conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, str(_BATCH_BYTES)))
+    return df
