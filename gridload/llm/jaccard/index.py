@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from gridload.functions.numbers import ceil_quotient
 from gridload.llm.jaccard.bundles import Bundle, contains
 from gridload.llm.jaccard.families import PORTION_SETS
-from gridload.llm.jaccard.sets import Similarity
+from gridload.llm.jaccard.sets import Similarity, count_unshared
 from gridload.llm.ragged import owners_of, ranges
 from gridload.llm.tasks import Columns, bounded_slices, map_batches
-from gridload.operators.joins import attach
+from gridload.operators.joins import attach, salted_join
 from gridload.scratch import checkpoint
 
 _BUNDLE_KEY = ["group", "number"]
@@ -28,7 +28,7 @@ _BUNDLES_AT_ONCE = 64
 _PAIRS_AT_ONCE = 2**20
 # An index entry is so much lighter than a set that a task can take this many for each.
 _ENTRIES_PER_SET = 2
-_HOLDINGS = "group long, number long, least_shared int, shingle long"
+_HOLDINGS = "group long, number long, most_unshared int, shingle long"
 _LISTED = """
     group long, number long, is_connected boolean, bundle binary,
     shingle array<long>, size array<long>, position array<long>
@@ -38,11 +38,17 @@ _LISTED = """
 def list_bundles(bundles: DataFrame, similarity: Similarity) -> DataFrame:
     """The bundles that might link to another group, with their index entries as three arrays.
 
-    A shingle that one group has alone comes first in the order and needs no list, which leaves most
-    bundles without any entry.
+    A shingle that one group has alone comes first in the order and needs no list. Most bundles have
+    so many of those that they have no entry, and are dropped before any order is worked out.
     """
+
+    def holdings_of(some: DataFrame) -> DataFrame:
+        return map_batches(some, partial(_holdings, similarity), _HOLDINGS)
+
     keyed = bundles.select(*_BUNDLE_KEY, "is_connected", "bundle")
-    holdings = map_batches(keyed, partial(_holdings, similarity), _HOLDINGS)
+    apart = count_unshared(holdings_of(keyed)).where(F.col("n_unshared") > F.col("most_unshared"))
+    contested = checkpoint(attach(keyed, apart.select(_BUNDLE_KEY), _BUNDLE_KEY, "left_anti"))
+    holdings = holdings_of(contested)
     # Counting the first bundles stands in for counting groups: any order gives the same links.
     frequency = F.count_if(F.col("number") == 0).alias("frequency")
     shared = (
@@ -52,14 +58,9 @@ def list_bundles(bundles: DataFrame, similarity: Similarity) -> DataFrame:
         .drop("is_shared")
     )
     in_order = F.sort_array(F.collect_list(F.struct("frequency", "shingle")))["shingle"]
-    orders = (
-        attach(holdings, shared, ["shingle"])
-        .groupBy(*_BUNDLE_KEY, "least_shared")
-        .agg(in_order.alias("order"))
-        .where(F.size("order") >= F.col("least_shared"))
-    )
-    contested = attach(keyed, orders, _BUNDLE_KEY)
-    return checkpoint(map_batches(contested, partial(_with_entries, similarity), _LISTED))
+    orders = salted_join(holdings, shared, ["shingle"]).groupBy(_BUNDLE_KEY).agg(in_order)
+    ordered = contested.join(orders.toDF(*_BUNDLE_KEY, "order"), _BUNDLE_KEY)
+    return checkpoint(map_batches(ordered, partial(_with_entries, similarity), _LISTED))
 
 
 def candidate_groups(listed: DataFrame, similarity: Similarity) -> DataFrame:
@@ -113,16 +114,16 @@ def skipping_search(
 
 
 def _holdings(similarity: Similarity, batch: pa.RecordBatch) -> Iterator[Columns]:
-    """Each shingle that any member of a bundle has, and how many it must share to link at all."""
+    """Each shingle that any member of a bundle has, and how many may be unshared for a link."""
     for start in range(0, len(batch), _BUNDLES_AT_ONCE):
         rows = batch.slice(start, _BUNDLES_AT_ONCE)
         bundles = [Bundle.from_bytes(content) for content in rows["bundle"].to_pylist()]
         held = [np.union1d(b.leader, b.changes) if len(b.changes) else b.leader for b in bundles]
         smallest = np.array([b.sizes().min() if len(b.changes) else len(b.leader) for b in bundles])
-        owners = owners_of(np.array([len(shingles) for shingles in held]))
+        n_held = np.array([len(shingles) for shingles in held])
+        owners, most_unshared = owners_of(n_held), n_held - similarity.least_partner(smallest)
         keys = {name: rows[name].take(owners) for name in _BUNDLE_KEY}
-        least_shared = similarity.least_partner(smallest)[owners]
-        yield {**keys, "least_shared": least_shared, "shingle": np.concatenate(held)}
+        yield {**keys, "most_unshared": most_unshared[owners], "shingle": np.concatenate(held)}
 
 
 def _with_entries(similarity: Similarity, batch: pa.RecordBatch) -> Iterator[Columns]:

@@ -1,6 +1,7 @@
 """The Jaccard self-join of documents: its links, its classes, and one document of each class.
 
-``doc_id`` names a text, so repeated rows are one document. Rows without an id link to nothing.
+``doc_id`` names a text, so repeated rows are one document. Rows without an id take no part: they
+are in no class, and are never dropped.
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ from gridload.llm.jaccard.index import candidate_groups, list_bundles
 from gridload.llm.jaccard.sets import Similarity, proven_loners, whole_sets
 from gridload.llm.rows import without_documents
 from gridload.llm.tasks import Columns, ids_and_texts, map_batches
-from gridload.operators.joins import attach, join_on
+from gridload.operators.joins import attach
 from gridload.scratch import checkpoint
 
 _PAIRS_AT_ONCE = 32
@@ -71,18 +72,18 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _distinct_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """The ``members`` of all sets, and one of each set that the screen did not prove a loner."""
-    texts = ids_and_texts(docs)
+    texts = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
     loners = checkpoint(proven_loners(texts, similarity))
-    others = join_on(texts.select("doc_id"), loners.select("doc_id"), ["doc_id"], "left_anti")
+    others = texts.select("doc_id").join(loners, "doc_id", "left_anti")
     sets = checkpoint(whole_sets(attach(texts, others, ["doc_id"], "left_semi"), similarity))
-    can_link = (F.col("size") > 0) & F.col("doc_id").isNotNull()
+    can_link = F.col("size") > 0
     copied = (
         sets.where(can_link)
         .groupBy("digest")
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
         .where(F.col("n") > 1)
     )
-    set_id = F.coalesce(F.when(can_link, F.col("first_id")), "doc_id")
+    set_id = F.coalesce("first_id", "doc_id")
     named = attach(sets, copied.drop("n"), ["digest"], "left").withColumn("set_id", set_id)
     members = (
         named.select("doc_id", "size", "set_id")

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridload.llm.ragged import bounds_of, ranges, sums, to_lists
@@ -78,7 +78,7 @@ def proven_loners(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     If two sets link, their k-th common shingle is among the first ``slack + k`` of either. So each
     document shows only that many, with k about half its slack, and is a loner if too few of them
-    are shown by anyone else. This is a count per shingle, which no frequent one can skew.
+    are shown by anyone else.
     """
     shown = map_documents(
         docs,
@@ -87,16 +87,25 @@ def proven_loners(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
     # Both sizes travel as one number, since this is the largest shuffle of the join.
     sizes = F.shiftleft(F.col("size").cast("long"), 32) + F.col("most_unshared")
-    unshared = (
-        shown.select("doc_id", sizes.alias("sizes"), F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("n"), _any("doc_id"), _any("sizes"))
+    holdings = shown.select("doc_id", sizes.alias("sizes"), F.explode("shingles").alias("shingle"))
+    most_unshared = F.col("sizes").bitwiseAND(2**32 - 1)
+    loners = count_unshared(holdings).where(F.col("n_unshared") > most_unshared)
+    return loners.select("doc_id", F.shiftright("sizes", 32).alias("size"))
+
+
+def count_unshared(holdings: DataFrame) -> DataFrame:
+    """``n_unshared`` for each holder, which all columns but ``shingle`` describe, that has any.
+
+    Nothing is joined back, and both counts are begun on the map side, so no shingle can skew this.
+    """
+    holder = [name for name in holdings.columns if name != "shingle"]
+    return (
+        holdings.groupBy("shingle")
+        .agg(F.count("*").alias("n"), *(F.max(name).alias(name) for name in holder))
         .where(F.col("n") == 1)
-        .groupBy("doc_id", "sizes")
-        .count()
+        .groupBy(holder)
+        .agg(F.count("*").alias("n_unshared"))
     )
-    loners = unshared.where(F.col("count") > F.col("sizes").bitwiseAND(2**32 - 1))
-    return loners.select("doc_id", F.shiftright("sizes", 32).alias("size"))
 
 
 def whole_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -108,10 +117,6 @@ def whole_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _any(name: str) -> Column:
-    return F.max(name).alias(name)
-
-
 def _leading_shingles(similarity: Similarity, ids: pa.Array, texts: pa.Array) -> Columns:
     def extra(size: np.ndarray) -> np.ndarray:
         return 1 + similarity.slack(size) // 2
