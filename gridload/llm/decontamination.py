@@ -34,6 +34,8 @@ from gridload.scratch import checkpoint
 _IS_WORD_BYTE = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _OTHER_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN]"
 _WORDS_AT_ONCE = 2**14
+_CELLS_AT_ONCE = 2**18
+_ITEMS = "item_id long, words array<long>, shingles array<long>"
 _LEAKS = "doc_id long, item_id long, similarity double, start long, end long"
 
 
@@ -85,7 +87,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     return reduce(DataFrame.unionByName, passes)
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
+) -> DataFrame:
     """The rows of the documents in which ``find_leaks`` finds nothing, unchanged."""
     return without_documents(docs, find_leaks(docs, items, rules))
 
@@ -116,7 +120,7 @@ def _weighted_items(items: DataFrame, shingle_words: int) -> DataFrame:
         }
 
     distinct = items.select(F.col("item_id").alias("doc_id"), "text").distinct()
-    hashed = map_documents(distinct, prepare, "item_id long, words array<long>, shingles array<long>")
+    hashed = map_documents(distinct, prepare, _ITEMS)
     hashed = checkpoint(hashed.withColumn("item", F.monotonically_increasing_id()))
     holdings = hashed.select("item", F.explode("shingles").alias("shingle"))
     weights = holdings.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
@@ -132,28 +136,35 @@ def _search(docs: DataFrame, items: pa.Table, rules: LeakRules) -> DataFrame:
     return map_documents(docs, lambda ids, texts: finder.get().leaks(ids, texts), _LEAKS)
 
 
-class _Passage(NamedTuple):
-    similarity: float
-    first_word: int
-    last_word: int
-
-
 class _Item(NamedTuple):
     words: np.ndarray
     shingles: np.ndarray
     weights: np.ndarray
 
-    def passage(self, text: np.ndarray, start: int, shingle_words: int) -> _Passage:
-        """How much of the item lies at a place in a text, give or take a quarter of its length."""
-        width, leeway = min(shingle_words, len(self.words)), len(self.words) // 4
-        first = max(start - leeway, 0)
-        there = _shingles(text[first : start + len(self.words) + leeway], width).view(np.int64)
-        places = np.searchsorted(self.shingles, there)
-        hits = np.flatnonzero(self.shingles.take(places, mode="clip") == there)
-        if not len(hits):
-            return _Passage(0.0, first, first)
-        share = self.weights[np.unique(places[hits])].sum() / self.weights.sum()
-        return _Passage(round(share, 12), first + hits[0], first + hits[-1] + width - 1)
+    def closest_passages(
+        self, words: np.ndarray, bounds: np.ndarray, candidates: np.ndarray, rules: LeakRules
+    ) -> dict[int, tuple[float, int, int]]:
+        """For each text that leaks the item, the similarity, first word and last word of that.
+
+        A candidate is a text and the word at which the item would begin. Its shingles are looked
+        for there, give or take a quarter of its length.
+        """
+        width, leeway = min(rules.shingle_words, len(self.words)), len(self.words) // 4
+        steps, closest = np.arange(-leeway, len(self.words) + leeway - width + 1), {}
+        for some in np.array_split(candidates, len(candidates) * len(steps) // _CELLS_AT_ONCE + 1):
+            texts, places = some[:, :1], some[:, 1:] + steps
+            there = reduce(roll, (words.take(places + n, mode="clip") for n in range(width)))
+            slots = np.searchsorted(self.shingles, there.view(np.int64))
+            hits = self.shingles.take(slots, mode="clip") == there.view(np.int64)
+            hits &= (places >= bounds[texts]) & (places + width <= bounds[texts + 1])
+            is_present = np.zeros((len(some), len(self.shingles)), bool)
+            is_present[np.nonzero(hits)[0], slots[hits]] = True
+            shares = (is_present @ self.weights / self.weights.sum()).round(12)
+            for row in np.flatnonzero(shares >= rules.similarity):
+                text, found = texts[row, 0], places[row, hits[row]]
+                passage = shares[row], found[0], found[-1] + width - 1
+                closest[text] = max(closest.get(text, passage), passage, key=lambda p: p[0])
+        return closest
 
 
 class _Windows(NamedTuple):
@@ -179,22 +190,19 @@ class _LeakFinder:
     def leaks(self, ids: pa.Array, texts: pa.Array) -> Columns:
         """The rows of ``find_leaks`` for some documents."""
         batch, words, hashes = _words_of(texts)
-        closest: dict[tuple[int, int], _Passage] = {}
-        for text, item, start in self._candidates(hashes, words.bounds):
-            own = hashes[words.bounds[text] : words.bounds[text + 1]]
-            passage = self._items[item].passage(own, start, self._rules.shingle_words)
-            if passage.similarity >= self._rules.similarity:
-                rivals = passage, closest.get((text, item), passage)
-                closest[text, item] = min(rivals, key=lambda p: (-p.similarity, p[1:]))
-        places = np.array([(*key, *p[1:]) for key, p in closest.items()], np.int64).reshape(-1, 4)
-        text, item, first_word, last_word = places.T.copy()
-        origins = batch.chars_before(batch.offsets[text])
+        places, similarities = [], []
+        for item, starts in self._candidates(hashes, words.bounds):
+            found = self._items[item].closest_passages(hashes, words.bounds, starts, self._rules)
+            places += [(text, item, first, last) for text, (_, first, last) in found.items()]
+            similarities += [similarity for similarity, _, _ in found.values()]
+        texts, items, first_words, last_words = np.array(places, np.int64).reshape(-1, 4).T.copy()
+        origins = batch.chars_before(batch.offsets[texts])
         return {
-            "doc_id": ids.take(text),
-            "item_id": self._item_ids.take(item),
-            "similarity": [passage.similarity for passage in closest.values()],
-            "start": batch.chars_before(words.starts[words.bounds[text] + first_word]) - origins,
-            "end": batch.chars_before(words.ends[words.bounds[text] + last_word]) - origins,
+            "doc_id": ids.take(texts),
+            "item_id": self._item_ids.take(items),
+            "similarity": similarities,
+            "start": batch.chars_before(words.starts[first_words]) - origins,
+            "end": batch.chars_before(words.ends[last_words]) - origins,
         }
 
     def _index(self, size: int, numbers: list[int]) -> _Windows:
@@ -203,15 +211,17 @@ class _LeakFinder:
         index = HammingIndex(np.concatenate(prints), self._rules.radius)
         return _Windows(index, np.array(numbers)[owners_of(counts)], ranges(0, counts))
 
-    def _candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[list[int]]:
-        """A text, an item, and the word of the text at which the item would begin."""
-        reach = _WORDS_AT_ONCE + max(self._windows, default=0)
-        for first in range(0, len(hashes), _WORDS_AT_ONCE):
-            prints = WindowFingerprints(hashes[first : first + reach])
-            found = set()
+    def _candidates(
+        self, words: np.ndarray, bounds: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each item that has candidates, and those in order."""
+        reach, found = _WORDS_AT_ONCE + max(self._windows, default=0), defaultdict(set)
+        for first in range(0, len(words), _WORDS_AT_ONCE):
+            prints = WindowFingerprints(words[first : first + reach])
             for size, windows in self._windows.items():
                 for at, window in windows.index.search(prints.of_width(size)[:_WORDS_AT_ONCE]):
                     texts = np.searchsorted(bounds, first + at, "right") - 1
-                    starts = first + at - windows.places[window] - bounds[texts]
-                    found.update(zip(texts.tolist(), windows.items[window].tolist(), starts.tolist()))
-            yield from found
+                    matches = windows.items[window], texts, first + at - windows.places[window]
+                    for item, text, start in np.transpose(matches).tolist():
+                        found[item].add((text, start))
+        return ((item, np.array(sorted(candidates))) for item, candidates in found.items())
