@@ -77,7 +77,8 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
 def _transitions(batch: TextBytes, tokens: Spans) -> np.ndarray:
     """For each character of the tokens, its cell in a table of it and the two before it."""
     lengths = tokens.ends - tokens.starts
-    symbols, places = _SYMBOL_OF_BYTE[batch.data[ranges(tokens.starts, lengths)]], ranges(0, lengths)
+    symbols = _SYMBOL_OF_BYTE[batch.data[ranges(tokens.starts, lengths)]]
+    places = ranges(0, lengths)
     history = [np.where(places >= back, np.roll(symbols, back), 0) for back in (2, 1, 0)]
     return np.ravel_multi_index(history, _SHAPE)
 

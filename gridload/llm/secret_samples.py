@@ -31,19 +31,20 @@ _KEY_ALPHABETS = (
 # Words that names in programs and paths are commonly made of.
 _PROGRAM_WORDS = """
     abstract access account action add address api application array async attribute auth base batch
-    block buffer build bytes cache callback change check child class client close code column command
-    common component config connection content context controller count create current data database
-    date default delete description directory display document download element enable engine entry
-    environment error event exception execute export factory field file filter find first format frame
-    function generate get global group handler header helper http image import index information init
-    input instance interface internal item java job json key label layout length level library line
-    link list load local location lock log main manager map max message method min model module name
-    network new next node number object offset open option order output package page parameter parent
-    parse path point policy position process product project property provider public query queue range
-    read record reference register remove request resource response result return row run schema search
-    security select server service session set settings size source src start state static status
-    storage stream string style support system table target task template test text thread time timeout
-    to transaction type update url user util validate value version view width window with worker write
+    block buffer build bytes cache callback change check child class client close code column
+    command common component config connection content context controller count create current data
+    database date default delete description directory display document download element enable
+    engine entry environment error event exception execute export factory field file filter find
+    first format frame function generate get global group handler header helper http image import
+    index information init input instance interface internal item java job json key label layout
+    length level library line link list load local location lock log main manager map max message
+    method min model module name network new next node number object offset open option order output
+    package page parameter parent parse path point policy position process product project property
+    provider public query queue range read record reference register remove request resource
+    response result return row run schema search security select server service session set settings
+    size source src start state static status storage stream string style support system table
+    target task template test text thread time timeout to transaction type update url user util
+    validate value version view width window with worker write
 """.split()
 
 _STYLES = (str.lower, str.capitalize, str.upper)

@@ -24,7 +24,7 @@ class WindowFingerprints:
     """The fingerprints of the windows over a run of feature hashes, for any width."""
 
     def __init__(self, features: np.ndarray):
-        # Eight one-byte counters share a number. Their carries cancel when two totals are subtracted.
+        # Eight one-byte counters share a number. Carries cancel when totals are subtracted.
         votes = np.unpackbits(features.view(np.uint8)).view(np.uint64).reshape(-1, 8)
         self._votes_before = np.zeros((len(features) + 1, 8), np.uint64)
         np.cumsum(votes, axis=0, out=self._votes_before[1:])
@@ -50,7 +50,7 @@ class HammingIndex:
             self._tables.append((counts > 0, bounds_of(counts).astype(np.int32), filed))
 
     def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Numbers of queries and of fingerprints close to them. A pair may come up to four times."""
+        """Numbers of queries and of fingerprints close to them. A pair may come several times."""
         for block, (is_used, bounds, filed) in zip(_blocks(queries), self._tables):
             asking = np.flatnonzero(is_used.take(block))
             keys = block.take(asking).astype(np.intp)

@@ -11,8 +11,6 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from gridload.llm.ragged import bounds_of
-
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 # Spans up to this length are hashed together, eight bytes at a time, and longer ones one by one.

@@ -63,7 +63,7 @@ def archive_pages(pages: DataFrame, fetched_at: str, file_bytes: int = 2**22) ->
 
 
 def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """The ``.warc`` and ``.warc.gz`` files below each ``replica``'s folder, named by path within."""
+    """The ``.warc`` and ``.warc.gz`` files below each ``replica``'s folder, by relative path."""
 
     def files_of(replica: str, path: str) -> DataFrame:
         folder = Folder(spark, path)
@@ -155,7 +155,8 @@ def _has_digest(block: memoryview, stated: str) -> bool:
     if name not in _DIGEST_NAMES:
         return True
     digest = hashlib.new(name, block).digest()
-    return value.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+    in_base_32 = base64.b32encode(digest).decode().lower()
+    return value.rstrip("=") in (digest.hex(), in_base_32.rstrip("="))
 
 
 def _resource_record(fetched_at: str) -> Column:

@@ -49,7 +49,9 @@ def test_items_of_every_size_are_found_wherever_they_lie(spark, words_per_pass):
     rules = LeakRules(words_per_pass=words_per_pass)
     docs = documents(spark, [*texts, *ODD_TEXTS], "item_id", "start")
     leaks = find_leaks(docs, benchmark(spark, [*items, None, "", "?!"]), rules)
-    assert rows_of(leaks) == [(n, n, 1.0, t.index("«") + 1, t.index("»")) for n, t in enumerate(texts)]
+    assert rows_of(leaks) == [
+        (n, n, 1.0, t.index("«") + 1, t.index("»")) for n, t in enumerate(texts)
+    ]
     assert "Exchange" not in plan_of(leaks)
 
 
@@ -63,7 +65,7 @@ def test_an_excerpt_leaks_from_exactly_the_threshold_on(spark):
 
 def test_nearly_all_edited_copies_are_found(spark):
     items = [prose(seed, 30 + seed % 40) for seed in range(400)]
-    texts = [f"{prose(-n - 500, 50)} {edited(item, 1, n)} {prose(n + 900, 9)}" for n, item in enumerate(items)]
+    texts = [f"{prose(500 + n, 50)} {edited(item, 1, n)} end" for n, item in enumerate(items)]
     found = pairs_of(find_leaks(documents(spark, texts), benchmark(spark, items)))
     assert all(doc_id == item_id for doc_id, item_id in found) and len(found) >= 0.98 * len(items)
 

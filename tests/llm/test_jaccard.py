@@ -76,7 +76,9 @@ def test_every_link_between_different_sets_is_listed_once(spark, at_scale):
     with configured(spark, {PORTION_SETS.key: "6"}):
         found = similar_pairs(documents(spark, texts), similarity)
         assert rows_of(found.members, "doc_id", "set_id") == list(enumerate(first))
-        expected = [(i, j, index) for (i, j), index in links.items() if (first[i], first[j]) == (i, j)]
+        expected = [
+            (i, j, index) for (i, j), index in links.items() if (first[i], first[j]) == (i, j)
+        ]
         assert rows_of(found.links) == expected
 
 

@@ -10,7 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gridload.llm import jobs
-from gridload.llm.packing import ID_TYPE, assemble_sequences, pack_pieces, plan_patterns, token_pieces
+from gridload.llm.packing import (
+    ID_TYPE,
+    assemble_sequences,
+    pack_pieces,
+    plan_patterns,
+    token_pieces,
+)
 from gridload.llm.tokenizer import Vocabulary
 from tests.llm.support import ODD_TEXTS, documents, frame, library, prose, sample_rows
 from tests.support import rows_of
@@ -79,7 +85,9 @@ def test_the_sequences_give_every_document_back(spark):
 def test_a_sequence_at_a_power_of_two_is_not_padded(spark):
     pieces = token_pieces(documents(spark, [None] * 4), Vocabulary.read(TOKENIZER), 2, 16)
     (sequence,) = assemble_sequences(pack_pieces(pieces, 16), 16, pad_id=0).collect()
-    assert (sequence.offsets, np.frombuffer(sequence.ids, ID_TYPE).tolist()) == ([0, 1, 2, 3], [2] * 4)
+    assert (
+        sequence.offsets, np.frombuffer(sequence.ids, ID_TYPE).tolist()
+    ) == ([0, 1, 2, 3], [2] * 4)
 
 
 def test_the_job_covers_every_token_with_little_padding(spark, sample_dir):

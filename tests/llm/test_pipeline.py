@@ -26,7 +26,9 @@ TEXTS = {
 def corpus(spark, folder, texts):
     rows = [(i, text, None, "web", text and len(text) or None, "mine") for i, text in texts.items()]
     frame(spark, rows + rows[1:3], SCHEMA).write.parquet(f"{folder}/documents.parquet")
-    frame(spark, [(0, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    frame(
+        spark, [(0, ITEM)], "item_id long, text string"
+    ).write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
@@ -45,7 +47,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 @pytest.mark.parametrize(("texts", "survivors"), [(TEXTS, [1, 6, 7]), ({}, [])])
 def test_the_packed_tokens_are_those_of_the_clean_texts(spark, tmp_path, texts, survivors):
     packed = corpus_pipeline.run(spark, corpus(spark, tmp_path, texts))
-    ids = np.frombuffer(b"".join(row[2] for row in rows_of(packed, "doc_id", "start", "ids")), ID_TYPE)
+    ids = np.frombuffer(
+        b"".join(row[2] for row in rows_of(packed, "doc_id", "start", "ids")), ID_TYPE
+    )
     encode = library(corpus_pipeline.TOKENIZER)
     cleaned = [texts[doc_id].replace("hunter22", "[REDACTED]") for doc_id in survivors]
     assert ids.tolist() == [i for text in cleaned for i in (*encode(text), corpus_pipeline.END_ID)]

@@ -51,7 +51,9 @@ def test_every_figure_is_that_of_plain_counting(spark):
 
 
 def test_job_matches_the_counts_in_sql(spark, sample_dir):
-    expected = run_sql((files("gridload.llm") / "sql/repetition_counts.sql").read_text(), sample_dir)
+    expected = run_sql(
+        (files("gridload.llm") / "sql/repetition_counts.sql").read_text(), sample_dir
+    )
     result = jobs.repetition_quality(spark, sample_dir)
     assert_same_rows(result.select(expected.column_names).toArrow(), expected)
     assert "Exchange" not in plan_of(result)
@@ -67,7 +69,9 @@ def test_verdicts(spark):
         f"{paragraph} {prose(3, 79)} {paragraph}": (True, False),
         f"{paragraph} {prose(3, 500)} {paragraph}": (False, True),
     }
-    found = rows_of(measure_repetition(documents(spark, list(cases))), "doc_id", "base_failed", "kept")
+    found = rows_of(
+        measure_repetition(documents(spark, list(cases))), "doc_id", "base_failed", "kept"
+    )
     assert [row[1:] for row in found] == list(cases.values())
 
 

@@ -23,7 +23,9 @@ HEX_KEY = hashlib.sha1(b"made up").hexdigest()
 
 @pytest.fixture(scope="module")
 def scanner(spark, sample_dir):
-    return SecretScanner(train_randomness_model(labelled_samples(jobs.load_table(spark, sample_dir))))
+    return SecretScanner(
+        train_randomness_model(labelled_samples(jobs.load_table(spark, sample_dir)))
+    )
 
 
 def share_flagged(scanner, texts):
@@ -37,7 +39,9 @@ def test_keys_that_training_never_saw_are_caught(scanner):
 
 
 def test_identifiers_that_training_never_saw_are_left_alone(scanner):
-    modules = (np, np.ma, pd, pd.errors, pd.offsets, pd.api.types, pd.DataFrame, pa, pa.compute, pytest)
+    modules = (
+        np, np.ma, pd, pd.errors, pd.offsets, pd.api.types, pd.DataFrame, pa, pa.compute, pytest
+    )
     names = sorted({name for module in modules for name in dir(module) if len(name) >= 16})
     assert len(names) > 300 and share_flagged(scanner, names) <= 0.01
 
@@ -69,7 +73,9 @@ def test_redaction_changes_nothing_but_the_secrets(spark, scanner):
 
 def test_the_job_reports_the_known_forms_and_no_false_alarm(spark, sample_dir):
     forms = {
-        "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+        "assign": (
+            r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6
+        ),
         "access": ("()(AKIA[A-Z0-9]+)", 20),
         "hex": ("()([0-9a-f]+)", 24),
     }
@@ -98,6 +104,8 @@ def test_a_corpus_without_documents_still_trains_a_model(spark):
 
 
 def test_training_needs_both_labels(spark):
-    samples = frame(spark, [("abc", True), (None, False), ("x", None)], "text string, is_random boolean")
+    samples = frame(
+        spark, [("abc", True), (None, False), ("x", None)], "text string, is_random boolean"
+    )
     with pytest.raises(ValueError, match="both"):
         train_randomness_model(samples)
