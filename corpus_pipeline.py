@@ -42,9 +42,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder, and bring ``n_chars`` up to date."""
+    """Replace every secret by a placeholder, and change ``n_chars`` by as much as the text."""
     scanner = SecretScanner(train_randomness_model(labelled_samples(docs)))
-    return redact_secrets(docs, scanner).withColumn("n_chars", F.length("text").cast("long"))
+    length = F.zeroifnull(F.length("text"))
+    redacted = redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length), scanner)
+    return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
