@@ -13,8 +13,8 @@ from gridload.schema import ZONE
 
 _LONG_LIMIT = 2.0**63
 _POINT = ("location", "datetime_hourly", X, Y)
-# Dealing a zone into buckets pays once it has this many pairs for each that is drawn.
-_PAIRS_PER_DRAW = 16
+# A zone with up to this many pairs, over two years of hourly readings, is a single bucket.
+_ORDINARY_PAIRS = 20_000
 
 
 def demand_temperature_density(readings: DataFrame, load_bins: int = 50) -> DataFrame:
@@ -44,7 +44,7 @@ def scatter_sample(readings: DataFrame, size: int = 500, seed: int = 0) -> DataF
     pairs, n_pairs = drop_missing(readings, [X, Y]).select(*_POINT), F.col("n_pairs")
     sizes = pairs.groupBy("location").agg(F.count("*").alias("n_pairs"))
     bucket = F.pmod(F.xxhash64(*_POINT), F.ceil(F.sqrt(n_pairs * size)))
-    large = sizes.where(n_pairs > _PAIRS_PER_DRAW * size)
+    large = sizes.where(n_pairs > _ORDINARY_PAIRS)
     dealt = attach(pairs, large, ZONE, "left").withColumn("bucket", bucket)
     in_buckets = drop_missing(dealt, ["bucket"]).withColumn("quota", F.lit(size))
     draws = _draw(in_buckets, ["location"], ["bucket"], seed)

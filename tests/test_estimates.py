@@ -74,9 +74,10 @@ def test_the_sample_does_not_depend_on_the_order_of_rows(spark, awkward_dir):
     assert_same_rows(scatter_sample(readings, 20).toArrow(), scatter_sample(shuffled, 20).toArrow())
 
 
-@pytest.mark.parametrize("n_pairs", [300, 900])
-def test_copies_are_as_likely_to_be_drawn_as_any_other_pair(spark, n_pairs):
-    n_zones, n_copies = 400, n_pairs // 3
+@pytest.mark.parametrize("ordinary", [1000, 100])
+def test_copies_are_as_likely_to_be_drawn_as_any_other_pair(spark, monkeypatch, ordinary):
+    monkeypatch.setattr("gridload.operators.scatter._ORDINARY_PAIRS", ordinary)
+    n_zones, n_pairs, n_copies = 400, 300, 100
     pairs = spark.range(n_zones * n_pairs).select(
         (F.col("id") % n_zones).cast("string").alias("location"),
         F.lit(None).cast("timestamp_ntz").alias("datetime_hourly"),
@@ -87,7 +88,7 @@ def test_copies_are_as_likely_to_be_drawn_as_any_other_pair(spark, n_pairs):
     drawn = (sample.t_f == 0).groupby(sample.location).sum()
     # The mean and variance of a hypergeometric count.
     assert drawn.mean() == pytest.approx(10, abs=0.5)
-    assert drawn.var() == pytest.approx(30 * 2 / 9 * (n_pairs - 30) / (n_pairs - 1), rel=0.3)
+    assert drawn.var() == pytest.approx(30 * 2 / 9 * 270 / 299, rel=0.3)
 
 
 def test_the_thinned_series_stays_close_to_the_full_one(spark, data_dir):
