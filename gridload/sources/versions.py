@@ -79,32 +79,36 @@ class VersionedFolder(Folder):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self._n_seen = 0
+        self._catch_up()
 
     def latest(self) -> dict | None:
         """The newest manifest, if there is one."""
-        step = 1
-        while self.has(_manifest_name(self._n_seen + step - 1)):
-            self._n_seen += step
-            step *= 2
-        while step := step // 2:
-            if self.has(_manifest_name(self._n_seen + step - 1)):
-                self._n_seen += step
+        self._catch_up()
         return json.loads(self.read(_manifest_name(self._n_seen - 1))) if self._n_seen else None
 
     def new_version(self, kind: str) -> str:
-        """The name of a sub-folder to write to. Published ones sort by name from old to new."""
-        self.latest()
+        """The name of a sub-folder to write to, which is to follow the manifest last seen."""
         return f"{VERSION}={self._n_seen:010d}-{kind}-{uuid.uuid4().hex[:12]}"
 
     def publish(self, version: str, manifest: dict) -> None:
-        """Make a written version count. This fails if another was published since it was begun."""
+        """Make a written version count. This fails if another has taken its place meanwhile."""
         self.create(_manifest_name(_number_of(version)), json.dumps(manifest).encode())
+        self._n_seen = _number_of(version) + 1
 
     def settled_versions(self) -> list[str]:
         """All versions up to the manifest last seen. Later ones may be writes still under way."""
         versions = (name for name in self.names() if name.startswith(f"{VERSION}="))
         return [name for name in versions if _number_of(name) < self._n_seen]
 
+    def _catch_up(self) -> None:
+        step = 1
+        while self.has(_manifest_name(self._n_seen + step - 1)):
+            self._n_seen += step
+            step *= 2
+        while step := step // 2:
+            if self.has(_manifest_name(self._n_seen + step - 1)):
+                self._n_seen += step
+
 
 def _manifest_name(number: int) -> str:
     return f"{_MANIFESTS}/{number:010d}.json"
