@@ -1,8 +1,8 @@
 """Published tokenizers behind one interface, and the pre-tokens that make their work reusable.
 
 Subword tokenizers do not merge a word with the space or punctuation after it, or with the line
-before. A text can therefore be cut there into pre-tokens whose ids, end to end, are exactly those of
-the text. Most pre-tokens recur, so their results can be looked up instead of computed.
+before. A text can therefore be cut there into pre-tokens whose ids, end to end, are exactly those
+of the text. Most pre-tokens recur, so their results can be looked up instead of computed.
 """
 
 import itertools
@@ -27,10 +27,11 @@ _ACROSS_A_CUT = re.compile(r"\S |[A-Za-z][.,]|\n\S")
 _CUT_EXAMPLES = ("a b", "a.", "a,", "a\nb")
 # Made-up texts on which cutting must reproduce the tokenizer before it is used.
 _TRIAL_TEXTS = [" It's  a test,\nof 12 3 ; \t cuts...\n\n  at  ▁ é 中 spaces ", "a b  ", "c."]
-# The protocol buffer "normalizer_spec { add_dummy_prefix: false }". Appended, it overrides a model's.
+# The protocol buffer "normalizer_spec { add_dummy_prefix: false }", to be appended to a model.
 _NO_PREFIX = b"\x1a\x02\x18\x00"
 _CACHE_SLOTS = 2**21
-_CACHE_IDS = 2**22
+_CACHE_IDS = 2**24
+_SEPARATOR, _WORDS_PER_CALL = " |", 500
 
 
 class Vocabulary(NamedTuple):
@@ -62,7 +63,8 @@ class Tokenizer(ABC):
         self.size, self.special_strings, self._prefix = size, tuple(special_strings), prefix
         self._cuts = allows_cuts
         batch, spans = self.pre_tokens(pa.array(_TRIAL_TEXTS))
-        cut, whole = self.encode(batch.strings(spans, slice(None))), self._encode(_TRIAL_TEXTS, True)
+        cut = self.encode(batch.strings(spans, slice(None)))
+        whole = self._encode(_TRIAL_TEXTS, are_whole=True)
         self._cuts &= list(itertools.chain(*cut)) == list(itertools.chain(*whole))
 
     def pre_tokens(self, texts: pa.Array) -> tuple[TextBytes, Spans]:
@@ -80,7 +82,7 @@ class Tokenizer(ABC):
 
     def encode(self, pre_tokens: list[str]) -> list[list[int]]:
         """The ids of each pre-token."""
-        return self._encode(pre_tokens, not self._cuts)
+        return self._encode(pre_tokens, are_whole=not self._cuts)
 
     @abstractmethod
     def decode(self, ids: list[list[int]]) -> list[str]:
@@ -115,16 +117,35 @@ class _JsonTokenizer(Tokenizer):
         self._model.no_padding()
         added = [token.content for token in self._model.get_added_tokens_decoder().values()]
         splitter = self._model.pre_tokenizer
-        splits = splitter is not None and all(splitter.pre_tokenize_str(t)[1:] for t in _CUT_EXAMPLES)
-        allows_cuts = splits and not any(map(_ACROSS_A_CUT.search, added))
+        splits = [splitter and splitter.pre_tokenize_str(text)[1:] for text in _CUT_EXAMPLES]
+        allows_cuts = all(splits) and not any(map(_ACROSS_A_CUT.search, added))
         super().__init__(self._model.get_vocab_size(), added, "", allows_cuts)
 
+    def encode(self, pre_tokens: list[str]) -> list[list[int]]:
+        """Words are encoded many to a text, as the library's price per text exceeds a word's."""
+        words = [one for one in pre_tokens if self._cuts and one[0] == " " and one[1:].isalpha()]
+        found = {}
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL]
+            found.update(zip(some, self._encode_together(some)))
+        others = [one for one in pre_tokens if one not in found]
+        found.update(zip(others, super().encode(others)))
+        return [found[one] for one in pre_tokens]
+
     def decode(self, ids: list[list[int]]) -> list[str]:
         return self._model.decode_batch(ids, skip_special_tokens=False)
 
     def _encode(self, texts: list[str], are_whole: bool) -> list[list[int]]:
         return [one.ids for one in self._model.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_together(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word, or of none if the separator's cannot be told from theirs."""
+        separator, ids = self._encode([_SEPARATOR, _SEPARATOR.join([*words, ""])], are_whole=False)
+        ends = np.flatnonzero(np.isin(ids, separator)).tolist()
+        if len(ends) != len(words):
+            return []
+        return [ids[last + 1 : end] for last, end in itertools.pairwise([-1, *ends])]
+
 
 def _cut_places(data: np.ndarray) -> np.ndarray:
     """Whether to cut before each byte. A cut that is left out only makes a longer pre-token."""
@@ -184,7 +205,7 @@ class CachedEncoder:
         new_places = self._keep(self.tokenizer.encode(batch.strings(spans, absent[first])))
         self._places.put(new_keys, new_places)
         places[absent] = new_places[which]
-        ids = self._pool.take(ranges(places["start"], places["length"]))
+        ids = self._pool.take(ranges(places["start"], places["length"])).astype(np.int32)
         return ids, bounds_of(places["length"])[spans.bounds]
 
     def _keep(self, encoded: list[list[int]]) -> np.ndarray:
@@ -199,4 +220,5 @@ class CachedEncoder:
 
     def _forget(self) -> None:
         self._places = HashSlots(_CACHE_SLOTS, self._PLACE)
-        self._pool, self._used = np.zeros(self._cache_ids * 9 // 8, np.int32), 0
+        self._pool = np.zeros(self._cache_ids * 9 // 8, np.min_scalar_type(self.tokenizer.size))
+        self._used = 0
