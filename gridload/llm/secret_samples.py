@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gridload.llm.markov import ALPHABET
 from gridload.llm.tasks import Columns, ids_and_texts, map_batches
+from gridload.scratch import checkpoint
 
 # The alphabets of hexadecimal, base 32, base 36, base 62 and both kinds of base 64.
 _KEY_ALPHABETS = (
@@ -71,7 +72,8 @@ def labelled_samples(
         yield {"text": texts, "is_random": labels}
 
     numbers = docs.sparkSession.range(0, n_samples, 1, n_samples // _SAMPLES_PER_TASK + 1)
-    return map_batches(numbers, make, "text string, is_random boolean")
+    # Feeding training directly would start a second Python worker per core, which then stays.
+    return checkpoint(map_batches(numbers, make, "text string, is_random boolean"))
 
 
 def _common_words(texts: DataFrame, sample_docs: int, n_words: int) -> list[str]:
