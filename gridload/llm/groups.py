@@ -16,9 +16,10 @@ _ROWS_AT_ONCE = 128
 
 
 def map_sorted_groups(
-    df: DataFrame, key: Sequence[str], function: Callable[
-        [Iterator[dict]], Iterable[dict]
-    ], ddl: str
+    df: DataFrame,
+    key: Sequence[str],
+    function: Callable[[Iterator[dict]], Iterable[dict]],
+    ddl: str,
 ) -> DataFrame:
     """The rows that ``function`` yields for each run of rows with one key in a partition."""
     schema = arrow_schema(ddl)

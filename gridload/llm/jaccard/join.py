@@ -18,8 +18,8 @@ from gridload.llm.jaccard.bundles import Bundle, Links
 from gridload.llm.jaccard.families import bundle_sets
 from gridload.llm.jaccard.index import candidate_groups, list_bundles
 from gridload.llm.jaccard.sets import Similarity, proven_loners, whole_sets
-from gridload.llm.rows import without_documents
-from gridload.llm.tasks import Columns, ids_and_texts, map_batches
+from gridload.llm.rows import ids_and_texts, without_documents
+from gridload.llm.tasks import Columns, map_batches
 from gridload.operators.joins import attach
 from gridload.scratch import checkpoint
 

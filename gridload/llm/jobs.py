@@ -14,9 +14,9 @@ from gridload.llm import chat, decontamination, fixity, licenses, packing, repet
 from gridload.llm.jaccard.join import similarity_classes
 from gridload.llm.jaccard.sets import Similarity
 from gridload.llm.markov import train_randomness_model
+from gridload.llm.rows import ids_and_texts
 from gridload.llm.secret_samples import labelled_samples
 from gridload.llm.secret_scan import KNOWN_KINDS, SecretScanner, find_secrets
-from gridload.llm.tasks import ids_and_texts
 from gridload.llm.token_counts import count_tokens
 from gridload.llm.tokenizer import Vocabulary
 from gridload.llm.warc import list_records, read_replicas

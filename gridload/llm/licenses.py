@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gridload.functions.numbers import ceil_quotient, quotient
 from gridload.llm.license_templates import CATEGORIES, DEFAULT_TEMPLATES, LicenseTemplate
-from gridload.llm.tasks import ids_and_texts
+from gridload.llm.rows import ids_and_texts
 from gridload.operators.joins import join_on
 
 # Templates are broadcast, and this bounds their size.

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridload.llm.markov import ALPHABET
-from gridload.llm.tasks import Columns, ids_and_texts, map_batches
+from gridload.llm.rows import ids_and_texts
+from gridload.llm.tasks import Columns, map_batches
 from gridload.scratch import checkpoint
 
 # The alphabets of hexadecimal, base 32, base 36, base 62 and both kinds of base 64.

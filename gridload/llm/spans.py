@@ -90,6 +90,11 @@ class TextBytes:
         """The text of some of the spans."""
         return [content.decode(errors="replace") for content in self._slices(spans, chosen)]
 
+    def cut_at(self, starts: np.ndarray) -> pa.Array:
+        """The strings from each byte position to the next or the end, without copying them."""
+        buffers = [None, pa.py_buffer(np.append(starts, len(self.data))), pa.py_buffer(self.data)]
+        return pa.Array.from_buffers(pa.large_string(), len(starts), buffers)
+
     def char_counts(self, spans: Spans) -> np.ndarray:
         """The number of code points in each span."""
         return self.chars_before(spans.ends) - self.chars_before(spans.starts)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gridload.llm.rows import ids_and_texts
+
 # Tasks carry this package's code with them, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
@@ -61,24 +63,28 @@ def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([typed(columns[f.name], f.type) for f in schema], schema=schema)
 
 
-def map_batches(
-    df: DataFrame, function: Callable[[pa.RecordBatch], Iterable[Columns]], ddl: str
+def map_partitions(
+    df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], ddl: str
 ) -> DataFrame:
-    """Replace each batch of rows by the sets of columns that ``function`` yields for it."""
+    """Replace each partition by the sets of columns that ``function`` yields for its batches."""
     schema = arrow_schema(ddl)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for columns in function(batch):
-                yield record_batch(columns, schema)
+        return (record_batch(columns, schema) for columns in function(batches))
 
     return _in_small_batches(df).mapInArrow(run, ddl)
 
 
-def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` alone, with null texts as empty ones."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
+def map_batches(
+    df: DataFrame, function: Callable[[pa.RecordBatch], Iterable[Columns]], ddl: str
+) -> DataFrame:
+    """Replace each batch of rows by the sets of columns that ``function`` yields for it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            yield from function(batch)
+
+    return map_partitions(df, run, ddl)
 
 
 def map_documents(
