@@ -9,9 +9,10 @@ with the templates by itself, as is the whole text. Two exact bounds spare nearl
   Documents and passages without any are dropped at once.
 """
 
+import json
+import re
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,12 +24,14 @@ from gridload.operators.joins import join_on
 # Templates are broadcast, and this bounds their size.
 MAX_TEMPLATE_CHARS = 5_000_000
 
+_TEMPLATES = "array<struct<template: int, license: string, category: string, text: string>>"
 _WORD = r"[\p{L}\p{N}]+"
 _LINE_END = r"\n"
 _SENTENCE_END = r"(?<=[.!?])\s"
 # A line without a word, such as the bare comment sign between two paragraphs of a file's header.
 _PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*+\n[^\p{L}\p{N}]*+"
-_LONGEST_RUN = 6
+# Runs of these many paragraphs are always tried, as a notice may be set out unlike its template.
+_SHORT_RUNS = range(1, 7)
 
 
 def license_matches(
@@ -45,10 +48,11 @@ def license_matches(
         raise ValueError("the percentage must be from 1 to 100")
     catalogue = _catalogue(docs.sparkSession, templates, percent)
     telling = _telling_bigrams(catalogue)
+    each_passage = F.explode(_passages(F.col("text"), F.col("paragraphs"), _run_lengths(templates)))
     passages = (
         _that_might_match(ids_and_texts(docs), telling)
         .select("doc_id", "text", F.split("text", _PARAGRAPH_END).alias("paragraphs"))
-        .select("doc_id", F.explode(_passages(F.col("text"), F.col("paragraphs"))).alias("text"))
+        .select("doc_id", each_passage.alias("text"))
         .transform(_that_might_match, telling)
         .select("doc_id", F.xxhash64("words").alias("passage"), _bigrams("words").alias("bigrams"))
         .withColumn("size", F.size("bigrams").cast("long"))
@@ -106,13 +110,19 @@ def _bigrams(words: str) -> Column:
     return F.array_distinct(F.zip_with(firsts, seconds, lambda a, b: F.concat_ws(" ", a, b)))
 
 
-def _passages(text: Column, paragraphs: Column) -> Column:
+def _run_lengths(templates: Sequence[LicenseTemplate]) -> list[int]:
+    """How many paragraphs a passage may have: a few, or as many as some template."""
+    own = (len(re.split(r"\n\s*\n", template.text.strip())) for template in templates)
+    return sorted({*_SHORT_RUNS, *own})
+
+
+def _passages(text: Column, paragraphs: Column, run_lengths: Sequence[int]) -> Column:
     def runs_of(length: int) -> Column:
         return F.transform(
             paragraphs, lambda _, at: F.array_join(F.slice(paragraphs, at + 1, length), "\n")
         )
 
-    runs = map(runs_of, range(1, _LONGEST_RUN + 1))
+    runs = map(runs_of, run_lengths)
     pieces = F.split(text, _LINE_END), F.split(text, _SENTENCE_END), F.array(text)
     return F.array_distinct(F.concat(*pieces, *runs))
 
@@ -138,14 +148,11 @@ def _catalogue(
     """The templates with a bigram, and the ``least`` and ``most`` that a match of each can have."""
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"the templates have more than {MAX_TEMPLATE_CHARS} characters")
-    columns = {
-        name: pa.array([getattr(template, name) for template in templates], pa.string())
-        for name in LicenseTemplate._fields
-    }
-    listed = pa.table({"template": pa.array(range(len(templates)), pa.int32()), **columns})
+    listed = json.dumps([{"template": n, **one._asdict()} for n, one in enumerate(templates)])
     size = F.size("template_bigrams").cast("long")
     return (
-        spark.createDataFrame(listed)
+        spark.range(1, numPartitions=1)
+        .select(F.inline(F.from_json(F.lit(listed), _TEMPLATES)))
         .withColumn("words", _words(F.col("text")))
         .withColumn("template_bigrams", _bigrams("words"))
         .withColumn("strictness", _strictness(F.col("category")))

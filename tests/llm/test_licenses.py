@@ -90,6 +90,14 @@ def test_the_job_finds_the_notices_of_the_sample_without_python(spark, sample_di
     )
 
 
+def test_a_licence_of_many_paragraphs_is_found_inside_a_longer_text(spark):
+    # A made-up licence with twenty clauses.
+    clauses = "\n\n".join(f"{prose(seed, 15)}." for seed in range(20))
+    docs = documents(spark, [f"{prose(98, 500)}\n\n{clauses}\n\n{prose(99, 500)}"])
+    found = license_matches(docs, [LicenseTemplate("long", "copyleft", clauses)])
+    assert rows_of(found) == [(0, "long", "copyleft", 1.0)]
+
+
 def test_a_tie_goes_to_the_stricter_licence_in_every_repeated_row(spark):
     templates = [
         LicenseTemplate("loose", "permissive", "one two three four five six"),
