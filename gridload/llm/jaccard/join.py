@@ -1,7 +1,7 @@
 """The Jaccard self-join of documents: its links, its classes, and one document of each class.
 
-``doc_id`` names a text, so repeated rows are one document. Rows without an id take no part: they
-are in no class, and are never dropped.
+Rows with one ``doc_id`` are one document. Should their texts differ, it is compared by the one that
+sorts last. Rows without an id take no part: they are in no class, and are never dropped.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,7 @@ from gridload.llm.jaccard.bundles import Bundle, Links
 from gridload.llm.jaccard.families import bundle_sets
 from gridload.llm.jaccard.index import candidate_groups, list_bundles
 from gridload.llm.jaccard.sets import Similarity, proven_loners, whole_sets
-from gridload.llm.rows import ids_and_texts, without_documents
+from gridload.llm.rows import ids_and_texts, unwrap, without_documents, without_repeats, wrap
 from gridload.llm.tasks import Columns, map_batches
 from gridload.operators.joins import attach
 from gridload.scratch import checkpoint
@@ -65,14 +65,18 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows of the document with the smallest id in each class, unchanged."""
+    """The document with the smallest id in each class, unchanged.
+
+    Of its rows that repeat both id and text, one stays.
+    """
     classes = similarity_classes(docs, similarity)
-    return without_documents(docs, classes.where(F.col("doc_id") != F.col("component_id")))
+    once = unwrap(without_repeats(wrap(docs, doc_id=F.col("doc_id"), text=F.col("text")), "text"))
+    return without_documents(once, classes.where(F.col("doc_id") != F.col("component_id")))
 
 
 def _distinct_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """The ``members`` of all sets, and one of each set that the screen did not prove a loner."""
-    texts = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
+    texts = without_repeats(ids_and_texts(docs).where(F.col("doc_id").isNotNull()))
     loners = checkpoint(proven_loners(texts, similarity))
     others = texts.select("doc_id").join(loners, "doc_id", "left_anti")
     sets = checkpoint(whole_sets(attach(texts, others, ["doc_id"], "left_semi"), similarity))
@@ -85,11 +89,8 @@ def _distinct_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame,
     )
     set_id = F.coalesce("first_id", "doc_id")
     named = attach(sets, copied.drop("n"), ["digest"], "left").withColumn("set_id", set_id)
-    members = (
-        named.select("doc_id", "size", "set_id")
-        .distinct()
-        .unionByName(loners.withColumn("set_id", F.col("doc_id")))
-    )
+    by_themselves = loners.withColumn("set_id", F.col("doc_id"))
+    members = named.select("doc_id", "size", "set_id").unionByName(by_themselves)
     firsts = named.where(can_link & (F.col("doc_id") == F.col("set_id")))
     return members.withColumnRenamed("size", "n_shingles"), firsts
 

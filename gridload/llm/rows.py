@@ -6,7 +6,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridload.operators.joins import attach
+from gridload.operators.arrays import expand
+from gridload.operators.joins import Lookup, attach
+from gridload.scratch import checkpoint
 
 _MOST_BUCKETS = 2**16
 _LEAST_BUCKET_ROWS = 64
@@ -42,6 +44,42 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return unwrap(attach(wrap(docs, doc_id=F.col("doc_id")), ids, ["doc_id"], "left_anti"))
 
 
+def without_repeats(rows: DataFrame, *key: str) -> DataFrame:
+    """One of the rows that agree in ``doc_id`` and ``key``: the last by ``text``, then as JSON.
+
+    Only rows whose id recurs are shuffled. Rows without an id all stay.
+    """
+    counts = rows.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count()
+    ids = counts.where(F.col("count") > 1).select("doc_id")
+    if ids.count() == 0:
+        return rows
+    recurring, whole = Lookup(ids, ["doc_id"]), F.struct(*rows.columns)
+    last = F.max_by(whole, F.struct("text", F.to_json(whole))).alias("last")
+    chosen = recurring.join(rows, "left_semi").groupBy("doc_id", *key).agg(last)
+    return recurring.join(rows, "left_anti").unionByName(chosen.select("last.*"))
+
+
+def number_in_order(rows: DataFrame, group: str) -> DataFrame:
+    """Add ``place``, which numbers each group's rows from 0 in the order of their other columns.
+
+    No task sorts a whole group, however its rows tie. Equal rows are only counted, the distinct
+    ones are cut into ranges, and each range is moved up by the sizes of the earlier ones.
+    """
+
+    def before(within: Sequence[str], order: Sequence[str]) -> Column:
+        return F.sum("copies").over(Window.partitionBy(*within).orderBy(*order)) - F.col("copies")
+
+    others, own_range = [name for name in rows.columns if name != group], [group, "range"]
+    distinct = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+    in_ranges = distinct.repartitionByRange(group, *others)
+    ranged = checkpoint(in_ranges.withColumn("range", F.spark_partition_id()))
+    sizes = ranged.groupBy(own_range).agg(F.sum("copies").alias("copies"))
+    starts = sizes.select(*own_range, before([group], ["range"]).alias("start"))
+    placed = attach(ranged.withColumn("within", before(own_range, others)), starts, own_range)
+    place = (F.col("start") + F.col("within") + F.col("copy")).alias("place")
+    return expand(placed, F.col("copies"), "copy", spread=True).select(*rows.columns, place)
+
+
 def group_sizes(df: DataFrame, group: str) -> dict[int, int]:
     """The row count of each value of a column that has a bounded number of whole values."""
     return dict(df.groupBy(group).count().collect())

@@ -85,7 +85,7 @@ def test_every_link_between_different_sets_is_listed_once(spark, at_scale):
 def test_one_document_of_each_class_stays_with_all_its_columns(spark):
     letters = "a b c d e f g h i j"
     rows = [
-        *[(5, letters, "kept twice")] * 2,
+        *[(5, letters, "delivered twice")] * 2,
         (7, letters[:-2], "exactly 9 of 10"),
         (8, letters[4:], "only 8 of 10"),
         (None, letters, "no id"),
@@ -94,7 +94,13 @@ def test_one_document_of_each_class_stays_with_all_its_columns(spark):
     docs = frame(spark, rows, "doc_id long, text string, component_id string")
     kept = drop_near_duplicates(docs, Similarity(1, 90))
     assert kept.columns == docs.columns
-    assert [row[0] for row in rows_of(kept)] == [None, 1, 2, 5, 5, 8]
+    assert [row[0] for row in rows_of(kept)] == [None, 1, 2, 5, 8]
+
+
+def test_an_id_with_several_texts_is_compared_by_the_last(spark):
+    rows = [(1, "a b"), (1, "x y z"), (1, None), (2, "a b"), (3, "x y z"), (3, "x y z")]
+    classes = similarity_classes(frame(spark, rows, "doc_id long, text string"), Similarity(1, 90))
+    assert rows_of(classes) == [(1, 3, 1), (2, 2, 2), (3, 3, 1)]
 
 
 def test_no_documents_have_no_classes(spark):

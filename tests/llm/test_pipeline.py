@@ -25,10 +25,9 @@ TEXTS = {
 
 def corpus(spark, folder, texts):
     rows = [(i, text, None, "web", text and len(text) or None, "mine") for i, text in texts.items()]
-    frame(spark, rows + rows[1:3], SCHEMA).write.parquet(f"{folder}/documents.parquet")
-    frame(
-        spark, [(0, ITEM)], "item_id long, text string"
-    ).write.parquet(f"{folder}/benchmark.parquet")
+    frame(spark, rows + rows[:3], SCHEMA).write.parquet(f"{folder}/documents.parquet")
+    items = frame(spark, [(0, ITEM)], "item_id long, text string")
+    items.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
@@ -40,7 +39,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         assert load_table(spark, data_dir, name).schema == docs.schema
         docs = load_table(spark, data_dir, name)
         kept.append([doc_id for (doc_id,) in rows_of(docs, "doc_id")])
-    assert kept == [[1, 3, 3, 4, 5, 6, 7], [1, 5, 6, 7], [1, 6, 7], [1, 6, 7]]
+    assert kept == [[1, 1, 3, 3, 4, 5, 6, 7], [1, 5, 6, 7], [1, 6, 7], [1, 6, 7]]
     assert all(len(text) == n_chars for text, n_chars in rows_of(docs, "text", "n_chars"))
 
 
