@@ -15,24 +15,24 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridload.functions.numbers import quotient
 from gridload.llm.groups import map_sorted_groups
 from gridload.llm.ragged import bounds_of, from_lists, ranges, sums, to_lists
+from gridload.llm.rows import number_in_order
 from gridload.llm.tasks import Columns, PerWorker, bounded_slices, map_batches
 from gridload.llm.tokenizer import CachedEncoder, Vocabulary
-from gridload.operators.joins import attach
+from gridload.operators.joins import Lookup
 
-_PLACE = ("conv_id", "section", "part", "is_whole")
-_PLACE_TYPES = "conv_id long, section long, part long, is_whole boolean"
+_PLACE = ("conv_id", "part", "is_whole")
+_PLACE_TYPES = "conv_id long, part long, is_whole boolean"
 _FORMATTED = f"{_PLACE_TYPES}, input_ids array<int>, loss_mask array<boolean>"
 _READ_BACK = f"""{_PLACE_TYPES},
     turns array<struct<role: string, text: string>>, loss_text string, formatted string"""
 _DIGESTS = """conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
     formatted_chars long"""
-_LAST_SECTION = 2**63 - 1
 _SIZE_AT_ONCE = 2**18
 
 
@@ -74,8 +74,8 @@ def format_chats(
 ) -> DataFrame:
     """``input_ids`` and ``loss_mask`` for turns given as ``conv_id``, ``turn``, ``role``, ``text``.
 
-    A conversation is one row that ``is_whole``. One of more than ``max_turns`` turns is several of
-    at most that many, in the order of ``section`` and ``part``, so that no task holds all of it.
+    A conversation is one row that ``is_whole``. A longer one than ``max_turns`` turns is cut
+    after every so many, into rows whose ``part`` counts from 0, so that no task holds all of it.
 
     A null role or text is empty. Null turns come last, and equal turns in the order of role and
     text; repeated rows are repeated turns. All rows without a ``conv_id`` are one conversation.
@@ -151,24 +151,26 @@ def _places(rows: pa.RecordBatch) -> Columns:
 
 def _gather_turns(turns: DataFrame, max_turns: int) -> DataFrame:
     """The turns of each conversation, or of each part of a long one, as an ordered array."""
+    turn = F.col("turn").cast("long")
     rows = turns.select(
-        *(F.col(name).cast("long").alias(name) for name in ("conv_id", "turn")),
+        F.col("conv_id").cast("long").alias("conv_id"),
+        F.struct(turn.isNull().alias("comes_last"), turn.alias("turn")).alias("order"),
         *(F.col(name).cast("string").alias(name) for name in ("role", "text")),
     ).fillna("")
-    long_ones = rows.groupBy("conv_id").count().where(F.col("count") > max_turns)
-    is_whole = F.col("count").isNull()
-    section = F.coalesce(quotient(F.col("turn"), max_turns), F.lit(_LAST_SECTION))
-    in_order = Window.partitionBy("conv_id", "section").orderBy(
-        F.asc_nulls_last("turn"), "role", "text"
-    )
+    too_long = rows.groupBy("conv_id").count().where(F.col("count") > max_turns)
+    long_ones = Lookup(too_long.select("conv_id"), ["conv_id"])
+    placed = rows.withColumns({"part": F.lit(0), "is_whole": F.lit(True)})
+    if long_ones.table.count():
+        parts = number_in_order(long_ones.join(rows, "left_semi"), "conv_id").withColumns(
+            {"part": quotient(F.col("place"), max_turns), "is_whole": F.lit(False)}
+        )
+        placed = long_ones.join(placed, "left_anti").unionByName(parts.drop("place"))
+    # Shuffled first, since gathering turns on the map side would save nothing.
     return (
-        attach(rows, long_ones, ["conv_id"], "left")
-        .withColumns({"is_whole": is_whole, "section": F.when(is_whole, 0).otherwise(section)})
-        .withColumn("place", F.row_number().over(in_order) - 1)
-        .withColumn("part", quotient(F.col("place"), max_turns))
+        placed.repartition("conv_id", "part")
         .groupBy(*_PLACE)
         .agg(
-            F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns"),
+            F.sort_array(F.collect_list(F.struct("order", "role", "text"))).alias("turns"),
             F.sum(F.octet_length("text")).alias("n_bytes"),
         )
     )

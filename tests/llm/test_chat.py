@@ -86,6 +86,16 @@ def test_odd_and_long_conversations_come_back_whole(spark, vocabulary, max_turns
         }
 
 
+def test_a_long_conversation_of_tied_turns_is_cut_evenly_and_in_order(spark, vocabulary, at_scale):
+    turns = sorted([*(("user", prose(n, 3)) for n in range(700)), *[("user", "go on")] * 350])
+    formatted = format_chats(
+        turns_of(spark, [(1, None, *turn) for turn in reversed(turns)]), vocabulary, max_turns=100
+    )
+    parts = read_chats(formatted, vocabulary).orderBy("part").collect()
+    assert [(row.part, len(row.turns)) for row in parts] == list(enumerate([100] * 10 + [50]))
+    assert [turn for row in parts for turn in row.turns] == turns
+
+
 def test_no_turns_give_no_conversations(spark, vocabulary):
     read = read_chats(format_chats(turns_of(spark, []), vocabulary), vocabulary)
     assert digest_chats(read).collect() == []
