@@ -159,21 +159,22 @@ def _gather_turns(turns: DataFrame, max_turns: int) -> DataFrame:
     ).fillna("")
     too_long = rows.groupBy("conv_id").count().where(F.col("count") > max_turns)
     long_ones = Lookup(too_long.select("conv_id"), ["conv_id"])
-    placed = rows.withColumns({"part": F.lit(0), "is_whole": F.lit(True)})
-    if long_ones.table.count():
-        parts = number_in_order(long_ones.join(rows, "left_semi"), "conv_id").withColumns(
-            {"part": quotient(F.col("place"), max_turns), "is_whole": F.lit(False)}
-        )
-        placed = long_ones.join(placed, "left_anti").unionByName(parts.drop("place"))
-    # Shuffled first, since gathering turns on the map side would save nothing.
-    return (
-        placed.repartition("conv_id", "part")
-        .groupBy(*_PLACE)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("order", "role", "text"))).alias("turns"),
-            F.sum(F.octet_length("text")).alias("n_bytes"),
-        )
+    whole = _gather_by(long_ones.join(rows, "left_anti"), "conv_id").withColumns(
+        {"part": F.lit(0), "is_whole": F.lit(True)}
     )
+    if long_ones.table.count() == 0:
+        return whole
+    numbered = number_in_order(long_ones.join(rows, "left_semi"), "conv_id")
+    cut = numbered.withColumn("part", quotient(F.col("place"), max_turns))
+    parts = _gather_by(cut, "conv_id", "part").withColumn("is_whole", F.lit(False))
+    return whole.unionByName(parts)
+
+
+def _gather_by(rows: DataFrame, *key: str) -> DataFrame:
+    turns = F.sort_array(F.collect_list(F.struct("order", "role", "text"))).alias("turns")
+    n_bytes = F.sum(F.octet_length("text")).alias("n_bytes")
+    # Shuffled first, since gathering turns on the map side would save nothing.
+    return rows.repartition(*key).groupBy(*key).agg(turns, n_bytes)
 
 
 class _ChatCodec:
