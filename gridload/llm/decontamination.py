@@ -1,21 +1,15 @@
 """Finding the documents that hold an item of a benchmark, whole or lightly edited.
 
-A fingerprint of a whole document says nothing about a short passage in it, so windows the size of
-the items slide over every document, word by word. A window whose SimHash is within the radius of an
-item's is a candidate, and the exact weighted share of the item's shingles found there decides.
-
-To keep the number of sizes small, they are rounded down to a ladder with steps of a quarter, and an
-item is indexed under each of its own windows of that size. The size is that of the shortest excerpt
-that still counts as a leak. An unbroken copy or excerpt thus has a window at distance 0 and is
-always found; one with edits inside is found if any of its windows stays within the radius.
+A passage that leaks an item lacks only so much of the weight of its shingles, so it must hold one
+of a few telling ones: the heaviest, until the others together stay below the threshold. Every
+shingle of every document is looked up among these, and every passage around a hit is weighed
+exactly. No leak is missed, wherever its edits lie and whatever its item shares with other items.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridload.llm.ragged import owners_of, ranges, to_lists
+from gridload.llm.ragged import ranges, to_lists
 from gridload.llm.rows import without_documents
-from gridload.llm.simhash import LONGEST_WINDOW, HammingIndex, WindowFingerprints
 from gridload.llm.spans import Spans, TextBytes, roll
 from gridload.llm.tasks import Columns, PerWorker, map_documents
 from gridload.operators.joins import attach
@@ -33,41 +26,34 @@ from gridload.scratch import checkpoint
 
 _IS_WORD_BYTE = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _OTHER_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN]"
-_WORDS_AT_ONCE = 2**14
-_CELLS_AT_ONCE = 2**18
+# An item's weight is split into whole units, so that running totals gather no rounding errors.
+_WEIGHT_UNITS = 2**60
+# A table of hashes' leading bits spares most shingles a binary search.
+_FILTER_BITS = 22
 _ITEMS = "item_id long, words array<long>, shingles array<long>"
 _LEAKS = "doc_id long, item_id long, similarity double, start long, end long"
 
 
 @dataclass(frozen=True)
 class LeakRules:
-    """What counts as a leak, and how far the search for one reaches.
+    """What counts as a leak, and how much of a benchmark is searched for at once.
 
     A passage leaks an item if it has ``similarity`` of the weight of the item's shingles, which are
-    ``shingle_words`` long. ``radius`` is in bits of 64. A benchmark of more than ``words_per_pass``
-    words is searched for in blocks, which bounds what is broadcast and held by a task.
+    ``shingle_words`` long. A passage is any run of words up to half as long again as the item. A
+    benchmark of more than ``words_per_pass`` words is searched for in blocks, which bounds what is
+    broadcast and held by a task.
     """
 
     shingle_words: int = 5
     similarity: float = 0.8
-    radius: int = 7
     words_per_pass: int = 500_000
 
     def __post_init__(self) -> None:
-        if min(self.shingle_words, self.words_per_pass) < 1 or self.radius < 0:
-            raise ValueError("sizes must be positive and the radius not negative")
+        if min(self.shingle_words, self.words_per_pass) < 1:
+            raise ValueError("sizes must be positive")
         if not 0 < self.similarity <= 1:
             raise ValueError("the similarity must be above 0 and at most 1")
 
-    def window_words(self, item_words: int) -> int:
-        """The size of the windows that look for an item."""
-        overlap = min(self.shingle_words, item_words) - 1
-        shortest_leak = math.ceil(self.similarity * (item_words - overlap) - 1e-9) + overlap
-        size = 1
-        while (larger := size + max(size // 4, 1)) <= min(shortest_leak, LONGEST_WINDOW):
-            size = larger
-        return size
-
 
 def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """One row for each row of ``docs`` and each item (``item_id``, ``text``) that it leaks.
@@ -136,65 +122,116 @@ def _search(docs: DataFrame, items: pa.Table, rules: LeakRules) -> DataFrame:
     return map_documents(docs, lambda ids, texts: finder.get().leaks(ids, texts), _LEAKS)
 
 
-class _Item(NamedTuple):
-    words: np.ndarray
-    shingles: np.ndarray
-    weights: np.ndarray
+def _places_of(wanted: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    """Every place at which a sorted array has one of the wanted values."""
+    starts = np.searchsorted(ascending, wanted)
+    return ranges(starts, np.searchsorted(ascending, wanted, "right") - starts)
+
+
+def _previous_equal(values: np.ndarray) -> np.ndarray:
+    """For each value, the place at which it last occurred before, or -1."""
+    order, previous = np.argsort(values, kind="stable"), np.full(len(values), -1)
+    repeats = np.flatnonzero(np.diff(values[order]) == 0)
+    previous[order[repeats + 1]] = order[repeats]
+    return previous
+
+
+class _Item:
+    """An item's shingles of ``width`` words, of which every leak has one of the ``telling``."""
+
+    def __init__(self, n_words: int, shingles: np.ndarray, weights: np.ndarray, rules: LeakRules):
+        self.width = min(rules.shingle_words, n_words)
+        self._shingles, self._similarity = shingles, rules.similarity
+        self._units = (weights / weights.sum() * _WEIGHT_UNITS).astype(np.int64)
+        self._reach = n_words + n_words // 2 - self.width
+        lightest = np.argsort(self._units, kind="stable")
+        suffice = self._share(np.cumsum(self._units[lightest])) >= rules.similarity
+        self.telling = shingles[lightest[suffice]]
 
     def closest_passages(
-        self, words: np.ndarray, bounds: np.ndarray, candidates: np.ndarray, rules: LeakRules
-    ) -> dict[int, tuple[float, int, int]]:
-        """For each text that leaks the item, the similarity, first word and last word of that.
+        self, shingles: np.ndarray, bounds: np.ndarray, candidates: np.ndarray
+    ) -> Iterator[tuple[int, float, int, int]]:
+        """Each text that leaks the item, with the similarity, first word and last word of that.
 
-        A candidate is a text and the word at which the item would begin. Its shingles are looked
-        for there, give or take a quarter of its length.
+        The candidates are the places, in order, at which ``shingles`` has a telling one.
         """
-        width, leeway = min(rules.shingle_words, len(self.words)), len(self.words) // 4
-        steps, closest = np.arange(-leeway, len(self.words) + leeway - width + 1), {}
-        for some in np.array_split(candidates, len(candidates) * len(steps) // _CELLS_AT_ONCE + 1):
-            texts, places = some[:, :1], some[:, 1:] + steps
-            there = reduce(roll, (words.take(places + n, mode="clip") for n in range(width)))
-            slots = np.searchsorted(self.shingles, there.view(np.int64))
-            hits = self.shingles.take(slots, mode="clip") == there.view(np.int64)
-            hits &= (places >= bounds[texts]) & (places + width <= bounds[texts + 1])
-            is_present = np.zeros((len(some), len(self.shingles)), bool)
-            is_present[np.nonzero(hits)[0], slots[hits]] = True
-            shares = (is_present @ self.weights / self.weights.sum()).round(12)
-            for row in np.flatnonzero(shares >= rules.similarity):
-                text, found = texts[row, 0], places[row, hits[row]]
-                passage = shares[row], found[0], found[-1] + width - 1
-                closest[text] = max(closest.get(text, passage), passage, key=lambda p: p[0])
-        return closest
-
-
-class _Windows(NamedTuple):
-    """The windows of one size over some items: their index, items and places in those."""
-
-    index: HammingIndex
-    items: np.ndarray
-    places: np.ndarray
+        texts, places, slots = self._hits_around(shingles, bounds, candidates)
+        # A passage begins at each hit. A hit counts in those that reach it and lack its shingle.
+        earliest = np.searchsorted(places, np.maximum(places - self._reach, bounds[texts]))
+        earliest = np.maximum(earliest, _previous_equal(slots) + 1)
+        changes = np.append(0, -self._units[slots])
+        np.add.at(changes, earliest, self._units[slots])
+        shares = self._share(np.cumsum(changes[:-1]))
+        for text in np.unique(texts[shares >= self._similarity]):
+            start, stop = np.searchsorted(texts, (text, text + 1))
+            first = start + shares[start:stop].argmax()
+            # Hits at either end that only repeat a shingle are no part of the passage.
+            last = first + np.flatnonzero(earliest[first:stop] <= first)[-1]
+            first = last - np.unique(slots[first : last + 1][::-1], return_index=True)[1].max()
+            yield text, shares[first], places[first], places[last] + self.width - 1
+
+    def _hits_around(
+        self, shingles: np.ndarray, bounds: np.ndarray, candidates: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The texts, places and numbers of the item's shingles within reach of a candidate."""
+        stops = np.minimum(candidates + self._reach + 1, len(shingles))
+        starts = np.maximum(candidates - self._reach, np.append(0, stops[:-1]))
+        places = ranges(starts, stops - starts)
+        slots = np.searchsorted(self._shingles, shingles[places])
+        hits = self._shingles.take(slots, mode="clip") == shingles[places]
+        places, slots = places[hits], slots[hits]
+        texts = np.searchsorted(bounds, places, "right") - 1
+        whole = places + self.width <= bounds[texts + 1]
+        return texts[whole], places[whole], slots[whole]
+
+    @staticmethod
+    def _share(units: np.ndarray) -> np.ndarray:
+        return (units / _WEIGHT_UNITS).round(12)
+
+
+class _TellingIndex:
+    """The telling shingles of some numbered items, all of one width."""
+
+    def __init__(self, telling: dict[int, np.ndarray]):
+        shingles = np.concatenate(list(telling.values()))
+        items = np.repeat(list(telling), [len(own) for own in telling.values()])
+        order = np.argsort(shingles)
+        self._telling, self._shingles, self._items = telling, shingles[order], items[order]
+        self._is_used = np.zeros(2**_FILTER_BITS, bool)
+        self._is_used[shingles >> (64 - _FILTER_BITS)] = True
+
+    def search(self, shingles: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each item that has telling shingles among these, and their places in order."""
+        places = np.flatnonzero(self._is_used[shingles >> (64 - _FILTER_BITS)])
+        places = places[np.argsort(shingles[places])]
+        there = shingles[places]
+        for item in np.unique(self._items[_places_of(np.unique(there), self._shingles)]):
+            yield item, np.sort(places[_places_of(self._telling[item], there)])
 
 
 class _LeakFinder:
     """A worker's index of one block of the benchmark."""
 
     def __init__(self, items: pa.Table, rules: LeakRules):
-        self._rules, self._item_ids = rules, items["item_id"].combine_chunks()
+        self._item_ids = items["item_id"].combine_chunks()
         columns = (items[name].to_numpy() for name in ("words", "shingle", "weight"))
-        self._items = [_Item(*fields) for fields in zip(*columns)]
-        by_size = defaultdict(list)
+        self._items = [_Item(len(words), *weighted, rules) for words, *weighted in zip(*columns)]
+        by_width = defaultdict(dict)
         for number, item in enumerate(self._items):
-            by_size[rules.window_words(len(item.words))].append(number)
-        self._windows = {size: self._index(size, numbers) for size, numbers in by_size.items()}
+            by_width[item.width][number] = item.telling
+        self._indexes = {width: _TellingIndex(telling) for width, telling in by_width.items()}
 
     def leaks(self, ids: pa.Array, texts: pa.Array) -> Columns:
         """The rows of ``find_leaks`` for some documents."""
         batch, words, hashes = _words_of(texts)
         places, similarities = [], []
-        for item, starts in self._candidates(hashes, words.bounds):
-            found = self._items[item].closest_passages(hashes, words.bounds, starts, self._rules)
-            places += [(text, item, first, last) for text, (_, first, last) in found.items()]
-            similarities += [similarity for similarity, _, _ in found.values()]
+        for width, index in self._indexes.items():
+            shingles = _shingles(hashes, width).view(np.int64)
+            for item, candidates in index.search(shingles):
+                found = self._items[item].closest_passages(shingles, words.bounds, candidates)
+                for text, similarity, first, last in found:
+                    places.append((text, item, first, last))
+                    similarities.append(similarity)
         texts, items, first_words, last_words = np.array(places, np.int64).reshape(-1, 4).T.copy()
         origins = batch.chars_before(batch.offsets[texts])
         return {
@@ -204,24 +241,3 @@ class _LeakFinder:
             "start": batch.chars_before(words.starts[first_words]) - origins,
             "end": batch.chars_before(words.ends[last_words]) - origins,
         }
-
-    def _index(self, size: int, numbers: list[int]) -> _Windows:
-        prints = [WindowFingerprints(self._items[n].words).of_width(size) for n in numbers]
-        counts = np.array([len(own) for own in prints])
-        index = HammingIndex(np.concatenate(prints), self._rules.radius)
-        return _Windows(index, np.array(numbers)[owners_of(counts)], ranges(0, counts))
-
-    def _candidates(
-        self, words: np.ndarray, bounds: np.ndarray
-    ) -> Iterator[tuple[int, np.ndarray]]:
-        """Each item that has candidates, and those in order."""
-        reach, found = _WORDS_AT_ONCE + max(self._windows, default=0), defaultdict(set)
-        for first in range(0, len(words), _WORDS_AT_ONCE):
-            prints = WindowFingerprints(words[first : first + reach])
-            for size, windows in self._windows.items():
-                for at, window in windows.index.search(prints.of_width(size)[:_WORDS_AT_ONCE]):
-                    texts = np.searchsorted(bounds, first + at, "right") - 1
-                    matches = windows.items[window], texts, first + at - windows.places[window]
-                    for item, text, start in np.transpose(matches).tolist():
-                        found[item].add((text, start))
-        return ((item, np.array(sorted(candidates))) for item, candidates in found.items())

@@ -79,6 +79,17 @@ def test_an_instruction_that_all_items_share_weighs_little(spark):
     assert rows_of(lenient, "similarity") == [approx((0.5,))] * 9
 
 
+def test_a_question_leaks_without_the_instruction_that_all_items_share(spark):
+    # Made-up questions behind one made-up instruction.
+    instruction, questions = prose(0, 20), [prose(seed, 30) for seed in range(1, 201)]
+    items = benchmark(spark, [f"{instruction} {question}" for question in questions])
+    texts = [f"{prose(500, n % 2 * 40)} «{question}»" for n, question in enumerate(questions)]
+    leaks = find_leaks(documents(spark, [*texts, instruction]), items)
+    assert rows_of(leaks, "doc_id", "item_id", "start", "end") == [
+        (n, n, text.index("«") + 1, text.index("»")) for n, text in enumerate(texts)
+    ]
+
+
 def test_the_filter_drops_every_row_of_a_leaking_document(spark):
     item = prose(1, 20)
     docs = documents(spark, [f"{item} " * 500, None, prose(2, 20)], "row")
