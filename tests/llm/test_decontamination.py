@@ -1,5 +1,8 @@
 """Decontamination: the fingerprints and their search by brute force, and planted leaks."""
 
+import random
+from collections import Counter
+
 import numpy as np
 import pytest
 from pytest import approx
@@ -70,6 +73,41 @@ def test_nearly_all_edited_copies_are_found(spark):
     assert all(doc_id == item_id for doc_id, item_id in found) and len(found) >= 0.98 * len(items)
 
 
+def test_every_copy_with_a_phrase_put_into_its_middle_is_found(spark):
+    # Made-up items: their words, and how many are added and removed in the middle.
+    cases = [(30, 5, 0), (40, 8, 0), (50, 10, 0), (59, 6, 6), (84, 42, 0)] * 20
+    items, texts = [prose(seed, size) for seed, (size, _, _) in enumerate(cases)], []
+    for item, (size, added, removed) in zip(items, cases):
+        words = item.split()
+        words[size // 2 : size // 2 + removed] = prose(500, added).split()
+        texts.append(f"{prose(501, 50)} {' '.join(words)} end")
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, items))
+    assert pairs_of(leaks) == [(n, n) for n in range(len(cases))]
+
+
+@pytest.mark.parametrize("similarity", [0.3, 0.8, 0.95])
+def test_the_search_equals_weighing_every_passage(spark, similarity):
+    def shingles(words):
+        return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+
+    # Made-up items of so few different words that shingles repeat within and between them.
+    chance = random.Random(0)
+    items = [f"{prose(0, n % 3 * 8)} {prose(n, 5 + 2 * n, 3)}".strip() for n in range(1, 25)]
+    copies = [edited(chance.choice(items), n % 3, n) for n in range(120)]
+    texts = [" ".join(copies[n : n + 2]) for n in range(0, 120, 2)]
+    holders, expected = Counter(s for item in items for s in shingles(item.split())), {}
+    for item_id, item in enumerate(map(str.split, items)):
+        weights, span = {s: 1 / holders[s] for s in shingles(item)}, len(item) * 3 // 2
+        for doc_id, words in enumerate(map(str.split, texts)):
+            passages = (shingles(words[at : at + span]) for at in range(len(words)))
+            best = max(sum(weights.get(s, 0) for s in passage) for passage in passages)
+            if (share := round(best / sum(weights.values()), 12)) >= similarity:
+                expected[doc_id, item_id] = share
+    docs, rules = documents(spark, texts).coalesce(1), LeakRules(similarity=similarity)
+    leaks = find_leaks(docs, benchmark(spark, items), rules).collect()
+    assert expected and {(r.doc_id, r.item_id): r.similarity for r in leaks} == approx(expected)
+
+
 def test_an_instruction_that_all_items_share_weighs_little(spark):
     instruction = prose(0, 94)
     items = benchmark(spark, [f"{instruction} {prose(seed, 10)}" for seed in range(1, 10)])
