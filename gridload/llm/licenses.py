@@ -7,13 +7,17 @@ with the templates by itself, as is the whole text. Two exact bounds spare nearl
   a passage is joined, on its size, only to the templates that this leaves.
 - A match lacks only so many of a template's bigrams, so it must hold one of a few telling ones.
   Documents and passages without any are dropped at once.
+
+A notice may also share its sentence with other words. So each template is compared with every
+window of as many words as its own that holds a telling bigram, whatever the punctuation.
 """
 
 import json
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridload.functions.numbers import ceil_quotient, quotient
@@ -25,6 +29,7 @@ from gridload.operators.joins import join_on
 MAX_TEMPLATE_CHARS = 5_000_000
 
 _TEMPLATES = "array<struct<template: int, license: string, category: string, text: string>>"
+_TELLING = "array<struct<length: int, telling: array<string>>>"
 _WORD = r"[\p{L}\p{N}]+"
 _LINE_END = r"\n"
 _SENTENCE_END = r"(?<=[.!?])\s"
@@ -43,34 +48,42 @@ def license_matches(
     ``percent``; of equally close ones, that with the most conditions, then the last by name. Case,
     punctuation and spacing do not matter, nor the British spelling of the word for a licence. A
     template that is wholly part of another licence's does not count where that one is found too.
+
+    Any window of as many words as a template can match that one too. Where such windows overlap,
+    the one that agrees best with its template says which licence is meant.
     """
     if not 1 <= percent <= 100:
         raise ValueError("the percentage must be from 1 to 100")
     catalogue = _catalogue(docs.sparkSession, templates, percent)
-    telling = _telling_bigrams(catalogue)
+    telling_by_length = _telling_bigrams(catalogue)
+    telling = set().union(*telling_by_length.values())
+    candidates = _that_might_match(ids_and_texts(docs), telling)
     each_passage = F.explode(_passages(F.col("text"), F.col("paragraphs"), _run_lengths(templates)))
     passages = (
-        _that_might_match(ids_and_texts(docs), telling)
-        .select("doc_id", "text", F.split("text", _PARAGRAPH_END).alias("paragraphs"))
+        candidates.select("doc_id", "text", F.split("text", _PARAGRAPH_END).alias("paragraphs"))
         .select("doc_id", each_passage.alias("text"))
         .transform(_that_might_match, telling)
         .select("doc_id", F.xxhash64("words").alias("passage"), _bigrams("words").alias("bigrams"))
         .withColumn("size", F.size("bigrams").cast("long"))
     )
     sizes = catalogue.select("template", F.explode(F.sequence("least", "most")).alias("size"))
-    common = F.size(F.array_intersect("bigrams", "template_bigrams")).cast("long")
-    both = F.col("size") + F.size("template_bigrams")
-    dice = (2 * common / both).alias("dice")
-    choice = F.struct(dice, "strictness", "license", "category", "template_bigrams")
     closest = (
         passages.join(F.broadcast(sizes), "size")
         .join(F.broadcast(catalogue), "template")
-        .where(200 * common >= percent * both)
+        .transform(_that_match, percent)
         .groupBy("doc_id", "passage")
-        .agg(F.max(choice).alias("match"))
+        .agg(F.max("match").alias("match"))
+    )
+    in_windows = (
+        _windows(candidates, telling_by_length)
+        .join(F.broadcast(catalogue), "length")
+        .transform(_that_match, percent)
+        .transform(_best_readings)
     )
     return (
-        closest.groupBy("doc_id")
+        closest.select("doc_id", "match")
+        .unionByName(in_windows)
+        .groupBy("doc_id")
         .agg(F.collect_set("match").alias("matches"))
         .select("doc_id", F.inline(F.filter("matches", lambda own: ~_is_part_of_another(own))))
         .groupBy("doc_id", "license", "category")
@@ -127,6 +140,85 @@ def _passages(text: Column, paragraphs: Column, run_lengths: Sequence[int]) -> C
     return F.array_distinct(F.concat(*pieces, *runs))
 
 
+def _windows(docs: DataFrame, telling: dict[int, set[str]]) -> DataFrame:
+    """``start``, ``length`` and ``bigrams`` of the windows with a bigram telling at that length.
+
+    The ``words`` are first cut into overlapping stretches, so that no row repeats a whole document.
+    """
+    step, length = max(telling, default=1), F.col("length")
+    listed = json.dumps([{"length": n, "telling": sorted(own)} for n, own in telling.items()])
+
+    def stretch(offset: Column) -> Column:
+        words = F.slice("words", offset + 1, 2 * step)
+        return F.struct(offset.alias("offset"), words.alias("words"))
+
+    def mark(word: Column, at: Column) -> Column:
+        bigram = F.concat_ws(" ", word, F.get("words", at + 1))
+        return F.struct(at.alias("at"), bigram.alias("bigram"))
+
+    def new_starts(own: Column, number: Column) -> Column:
+        first = F.greatest(own.at - length + 2, F.get("own", number - 1).at + 1, F.lit(0))
+        last = F.least(own.at, F.size("words") - length, F.lit(step - 1))
+        return F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
+
+    stretches = F.transform(F.sequence(F.lit(0), F.size("words") - 1, F.lit(step)), stretch)
+    any_length = set().union(*telling.values())
+    marks = F.filter(F.transform("words", mark), lambda one: one.bigram.isin(any_length))
+    return (
+        docs.select("doc_id", F.xxhash64("words").alias("passage"), F.inline(stretches))
+        .withColumn("marks", F.explode(F.array(marks)))
+        .where(F.size("marks") > 0)
+        .select("*", F.inline(F.from_json(F.lit(listed), _TELLING)))
+        .withColumn("own", F.filter("marks", lambda one: F.array_contains("telling", one.bigram)))
+        .withColumn("at", F.explode(F.flatten(F.transform("own", new_starts))))
+        .withColumn("words", F.slice("words", F.col("at") + 1, length))
+        .withColumn("start", F.col("offset") + F.col("at"))
+        .select("doc_id", "passage", "start", "length", _bigrams("words").alias("bigrams"))
+    )
+
+
+def _that_match(pairs: DataFrame, percent: int) -> DataFrame:
+    """The close pairs of ``bigrams`` and a template, with their ``match`` and ``agreement``.
+
+    The agreement is the number of bigrams that both have, less those that only one has.
+    """
+    common = F.size(F.array_intersect("bigrams", "template_bigrams")).cast("long")
+    both = F.size("bigrams").cast("long") + F.size("template_bigrams")
+    dice = (2 * common / both).alias("dice")
+    match = F.struct(dice, "strictness", "license", "category", "template_bigrams")
+    close = pairs.where(200 * common >= percent * both)
+    return close.withColumns({"match": match, "agreement": 3 * common - both})
+
+
+def _best_readings(windows: DataFrame) -> DataFrame:
+    """``doc_id`` and ``match`` of the windows whose licence prevails where they overlap.
+
+    Notices of related licences differ in a word or two, so each resembles the others' templates.
+    Windows claim their words in order of agreement, and a licence left without words is not meant.
+    """
+
+    def claim(taken: Column, own: Column) -> Column:
+        clashes = F.exists(taken, lambda other: (other.start < own.end) & (own.start < other.end))
+        return F.when(clashes, taken).otherwise(F.concat(taken, F.array(own)))
+
+    def is_meant(own: Column) -> Column:
+        return F.array_contains("taken.match.license", own.license)
+
+    in_order = Window.partitionBy("doc_id", "passage").orderBy("start")
+    reached = F.max("end").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    readings = F.collect_set(F.struct("agreement", "match", "start", "end"))
+    claims = F.aggregate("readings", F.slice("readings", 1, 1), claim)
+    return (
+        windows.withColumn("end", F.col("start") + F.col("length"))
+        .withColumn("is_apart", F.col("start") >= reached)
+        .withColumn("overlap", F.count_if("is_apart").over(in_order))
+        .groupBy("doc_id", "passage", "overlap")
+        .agg(F.sort_array(readings, asc=False).alias("readings"))
+        .withColumn("taken", F.explode(F.array(claims)))
+        .select("doc_id", F.explode(F.filter("readings.match", is_meant)).alias("match"))
+    )
+
+
 def _is_part_of_another(own: Column) -> Column:
     def includes(other: Column) -> Column:
         is_larger = F.size(other.template_bigrams) > F.size(own.template_bigrams)
@@ -154,6 +246,7 @@ def _catalogue(
         spark.range(1, numPartitions=1)
         .select(F.inline(F.from_json(F.lit(listed), _TEMPLATES)))
         .withColumn("words", _words(F.col("text")))
+        .withColumn("length", F.size("words"))
         .withColumn("template_bigrams", _bigrams("words"))
         .withColumn("strictness", _strictness(F.col("category")))
         .withColumn("least", ceil_quotient(size * percent, 200 - percent))
@@ -163,14 +256,14 @@ def _catalogue(
     )
 
 
-def _telling_bigrams(catalogue: DataFrame) -> set[str]:
+def _telling_bigrams(catalogue: DataFrame) -> dict[int, set[str]]:
     """Bigrams such that a passage without any has fewer than ``least`` of every template's.
 
-    The longest are taken, as they are the rarest.
+    They are listed by the templates' ``length``. The longest are taken, as they are the rarest.
     """
-    telling: set[str] = set()
-    for bigrams, least in catalogue.select("template_bigrams", "least").collect():
-        telling.update(sorted(bigrams, key=len)[least - 1 :])
+    telling = defaultdict(set)
+    for length, bigrams, least in catalogue.select("length", "template_bigrams", "least").collect():
+        telling[length].update(sorted(bigrams, key=len)[least - 1 :])
     return telling
 
 

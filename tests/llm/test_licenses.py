@@ -21,14 +21,34 @@ NOTICES = {
 }
 
 
+def words(text):
+    return re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
+
+
 def bigrams(text):
-    return set(itertools.pairwise(re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))))
+    return set(itertools.pairwise(words(text)))
+
+
+def in_every_window(text, templates):
+    all_words, readings = words(text), []
+    for (name, kind, wording), other in templates:
+        length = len(words(wording))
+        for start in range(len(all_words) - length + 1):
+            own = set(itertools.pairwise(all_words[start : start + length]))
+            if (dice := 2 * len(own & other) / (len(own) + len(other))) >= 0.8:
+                rank = len(own & other) - len(own ^ other), dice, CATEGORIES.index(kind), name
+                readings.append((rank, set(range(start, start + length)), (dice, name, other)))
+    taken = {}
+    for (*_, name), places, _ in sorted(readings, key=lambda one: one[0], reverse=True):
+        if places.isdisjoint(taken):
+            taken |= dict.fromkeys(places, name)
+    return [match for *_, match in readings if match[1] in taken.values()]
 
 
 def brute_force(text, templates):
     paragraphs = re.split(r"\n[^\w\n]*\n\W*", text)
     runs = ["\n".join(paragraphs[i : i + n]) for i in range(len(paragraphs)) for n in range(1, 7)]
-    matches = []
+    matches = in_every_window(text, templates)
     for own in map(bigrams, {text, *runs, *text.split("\n"), *re.split(r"(?<=[.!?])\s", text)}):
         dice, _, name, theirs = max(
             (2 * len(own & other) / (len(own) + len(other)), CATEGORIES.index(kind), name, other)
@@ -63,7 +83,8 @@ def test_hand_worked_cases(spark):
     header = "".join(f" * {line}\n" for line in three_clauses.split("\n"))
     cases = {
         "Intro. RELEASED  under the mit licence! More.": (["MIT"], "permissive", 1.0),
-        "Now released under the MIT License": (["MIT"], "permissive", approx(8 / 9)),
+        "Now released under the MIT License": (["MIT"], "permissive", 1.0),
+        "Work is licensed under the MIT": (["MIT"], "permissive", approx(10 / 12)),
         f"/* A made-up file.\n *\n{header} */\n\n{prose(1, 99)}": (
             ["BSD-3-Clause"], "permissive", 1.0
         ),
@@ -81,6 +102,30 @@ def test_hand_worked_cases(spark):
         assert tuple(found[doc_id][name] for name in ("licenses", "category", "dice")) == expected
 
 
+def test_a_notice_is_found_amid_other_words_of_its_sentence(spark):
+    # Made-up sentences and a made-up owner.
+    reserved = "LicenseRef-All-Rights-Reserved"
+    cases = {
+        "This software is licensed under the MIT License.": ["MIT"],
+        "Copyright 2024 Acme, all rights reserved.": [reserved],
+        "All our code is released under\nthe ISC License, as it always was.": ["ISC"],
+        "It is licensed under the Apache License, Version 2.0, all rights reserved by Acme.": [
+            "Apache-2.0", reserved
+        ],
+        "This software is licensed under the terms that Acme sets.": [],
+    }
+    found = scan_licenses(documents(spark, list(cases)))
+    assert rows_of(found, "doc_id", "licenses") == list(enumerate(cases.values()))
+
+
+def test_every_template_amid_prose_gives_its_own_licence_and_no_related_one(spark):
+    # Notices without their punctuation, amid made-up prose.
+    bare = [" ".join(re.findall(r"\w+", template.text)) for template in DEFAULT_TEMPLATES]
+    texts = [f"{prose(n, n)} {notice} {prose(999, 40)}" for n, notice in enumerate(bare)]
+    found = rows_of(license_matches(documents(spark, texts)), "doc_id", "license", "dice")
+    assert found == [(n, template.license, 1.0) for n, template in enumerate(DEFAULT_TEMPLATES)]
+
+
 def test_the_job_finds_the_notices_of_the_sample_without_python(spark, sample_dir):
     result = jobs.license_scan(spark, sample_dir)
     assert not re.search("Python|Arrow|Pandas|CartesianProduct|NestedLoop", plan_of(result))
