@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from gridload.llm import chat, decontamination, fixity, licenses, packing, repetition, sharding
 from gridload.llm.jaccard.join import similarity_classes
 from gridload.llm.jaccard.sets import Similarity
+from gridload.llm.language import NgramFeatures, identify_languages, train_language_model
 from gridload.llm.markov import train_randomness_model
+from gridload.llm.periodic import MIN_RUN_WORDS, find_runs
 from gridload.llm.rows import ids_and_texts
 from gridload.llm.secret_samples import labelled_samples
 from gridload.llm.secret_scan import KNOWN_KINDS, SecretScanner, find_secrets
 from gridload.llm.token_counts import count_tokens
 from gridload.llm.tokenizer import Vocabulary
+from gridload.llm.trie import build_trie, with_end_digests
 from gridload.llm.warc import list_records, read_replicas
 from gridload.sources.versions import Folder
 
@@ -130,3 +133,30 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """Group the documents whose word n-grams are nearly the same."""
     return similarity_classes(load_table(spark, data_dir), Similarity(words, percent))
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every distinct opening of the conversations, with what sharing it would save."""
+    return with_end_digests(build_trie(load_table(spark, data_dir, "conversations")))
+
+
+def document_languages(
+    spark: SparkSession, data_dir: str, *, folds: int = 3, test_fold: int = 1, bits: int = 17
+) -> DataFrame:
+    """Learn the languages in the documents' column ``lang``, and predict every document's.
+
+    The CRC-32 of its id deals each document into one of ``folds``. Those of ``test_fold`` are
+    ``held_out`` of training, so that their predictions show how good the model is.
+    """
+    fold = F.crc32(F.col("doc_id").cast("string")) % folds
+    docs, held_out = load_table(spark, data_dir), fold.eqNullSafe(test_fold)
+    model = train_language_model(docs.where(~held_out), NgramFeatures(bits=bits))
+    predictions = identify_languages(docs, model)
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def periodic_runs(
+    spark: SparkSession, data_dir: str, *, min_words: int = MIN_RUN_WORDS
+) -> DataFrame:
+    """Find the stretches in which each document loops, and give its text without the repeats."""
+    return find_runs(load_table(spark, data_dir), min_words)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gridload.operators.arrays import expand
 from gridload.operators.joins import Lookup, attach
 from gridload.scratch import checkpoint
+from gridload.settings import SMALL_GROUP_ROWS
 
 _MOST_BUCKETS = 2**16
 _LEAST_BUCKET_ROWS = 64
@@ -59,24 +60,39 @@ def without_repeats(rows: DataFrame, *key: str) -> DataFrame:
     return recurring.join(rows, "left_anti").unionByName(chosen.select("last.*"))
 
 
-def number_in_order(rows: DataFrame, group: str) -> DataFrame:
+def number_in_groups(rows: DataFrame, group: str) -> DataFrame:
+    """``number_in_order`` for groups of which most are small, and need only be shuffled once."""
+    is_large = F.col("count") > SMALL_GROUP_ROWS.get(rows.sparkSession)
+    large = Lookup(rows.groupBy(group).count().where(is_large).select(group), [group])
+    in_order = Window.partitionBy(group).orderBy(*(name for name in rows.columns if name != group))
+    place = F.row_number().over(in_order).cast("long") - 1
+    if large.table.isEmpty():
+        return rows.withColumn("place", place)
+    small = large.join(rows, "left_anti").withColumn("place", place)
+    return small.unionByName(number_in_order(large.join(rows, "left_semi"), group))
+
+
+def number_in_order(rows: DataFrame, group: str, weight: Column | int = 1) -> DataFrame:
     """Add ``place``, which numbers each group's rows from 0 in the order of their other columns.
 
-    No task sorts a whole group, however its rows tie. Equal rows are only counted, the distinct
-    ones are cut into ranges, and each range is moved up by the sizes of the earlier ones.
+    A row takes up as many numbers as its ``weight``. No task sorts a whole group, however its rows
+    tie. Equal rows are only counted, the distinct ones are cut into ranges, and each range is moved
+    up by the sizes of the earlier ones.
     """
 
     def before(within: Sequence[str], order: Sequence[str]) -> Column:
-        return F.sum("copies").over(Window.partitionBy(*within).orderBy(*order)) - F.col("copies")
+        return F.sum("taken").over(Window.partitionBy(*within).orderBy(*order)) - F.col("taken")
 
     others, own_range = [name for name in rows.columns if name != group], [group, "range"]
     distinct = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
     in_ranges = distinct.repartitionByRange(group, *others)
-    ranged = checkpoint(in_ranges.withColumn("range", F.spark_partition_id()))
-    sizes = ranged.groupBy(own_range).agg(F.sum("copies").alias("copies"))
+    ranged = checkpoint(
+        in_ranges.withColumns({"range": F.spark_partition_id(), "taken": F.col("copies") * weight})
+    )
+    sizes = ranged.groupBy(own_range).agg(F.sum("taken").alias("taken"))
     starts = sizes.select(*own_range, before([group], ["range"]).alias("start"))
     placed = attach(ranged.withColumn("within", before(own_range, others)), starts, own_range)
-    place = (F.col("start") + F.col("within") + F.col("copy")).alias("place")
+    place = (F.col("start") + F.col("within") + F.col("copy") * weight).alias("place")
     return expand(placed, F.col("copies"), "copy", spread=True).select(*rows.columns, place)
 
 
