@@ -23,7 +23,7 @@ from gridload.llm.token_counts import count_tokens
 from gridload.llm.tokenizer import Vocabulary
 from gridload.llm.trie import build_trie, with_end_digests
 from gridload.llm.warc import list_records, read_replicas
-from gridload.sources.versions import Folder
+from gridload.sources.folders import Folder
 
 # What a stored record takes besides its text: its id and its length.
 _RECORD_HEADER_BYTES = 16

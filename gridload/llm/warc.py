@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridload.llm.tasks import Columns, map_batches
-from gridload.sources.versions import Folder
+from gridload.sources.folders import Folder
 
 _VERSION_PREFIX, _GZIP_MAGIC, _BLANK_LINE = b"WARC/1.", b"\x1f\x8b\x08", b"\r\n\r\n"
 _HEADER = re.compile(rb"WARC/1\.\d\r\n(?:[^\r\n]+\r\n)+\r\n")
