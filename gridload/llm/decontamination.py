@@ -1,15 +1,14 @@
 """Finding the documents that hold an item of a benchmark, whole or lightly edited.
 
-A passage that leaks an item lacks only so much of the weight of its shingles, so it must hold one
-of a few telling ones: the heaviest, until the others together stay below the threshold. Every
-shingle of every document is looked up among these, and every passage around a hit is weighed
-exactly. No leak is missed, wherever its edits lie and whatever its item shares with other items.
+A text that leaks an item lacks only so much of the weight of its shingles, so it must hold one of a
+few telling ones: the heaviest, until the others together stay below the threshold. The corpus is
+scanned once, against Bloom filters of bounded size. The few hits are joined to their items and
+weighed exactly. No leak is missed, wherever its edits lie and however large the benchmark is.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,40 +16,47 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridload.llm.ragged import ranges, to_lists
+from gridload.llm.bloom import BloomFilter
+from gridload.llm.ragged import ranges
 from gridload.llm.rows import without_documents
 from gridload.llm.spans import Spans, TextBytes, roll
-from gridload.llm.tasks import Columns, PerWorker, map_documents
-from gridload.operators.joins import attach
+from gridload.llm.tasks import Columns, PerWorker, map_batches, map_documents
+from gridload.operators.joins import attach, salted_join
 from gridload.scratch import checkpoint
 
 _IS_WORD_BYTE = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _OTHER_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN]"
 # An item's weight is split into whole units, so that running totals gather no rounding errors.
 _WEIGHT_UNITS = 2**60
-# A table of hashes' leading bits spares most shingles a binary search.
-_FILTER_BITS = 22
-_ITEMS = "item_id long, words array<long>, shingles array<long>"
+# The items that one text may leak are dealt into this many lots, since it may hold all of them.
+_LOTS = 256
+# A shingle of a text, the number of its first word, and where it starts and ends in code points.
+_HIT = np.dtype([(name, "<i8") for name in ("shingle", "place", "start", "end")])
+_HASHED = "item_id long, n_words long, shingles array<long>"
+_ITEMS = """item long, item_id long, n_words long, shingles array<long>, units array<long>,
+    telling array<long>, fewest_hits long"""
+_SUSPECTS = "doc_id long, telling array<long>, n_hits long, hits binary"
 _LEAKS = "doc_id long, item_id long, similarity double, start long, end long"
 
 
 @dataclass(frozen=True)
 class LeakRules:
-    """What counts as a leak, and how much of a benchmark is searched for at once.
+    """What counts as a leak, and how much memory the search for one may take.
 
-    A passage leaks an item if it has ``similarity`` of the weight of the item's shingles, which are
-    ``shingle_words`` long. A passage is any run of words up to half as long again as the item. A
-    benchmark of more than ``words_per_pass`` words is searched for in blocks, which bounds what is
-    broadcast and held by a task.
+    A text leaks an item if it has ``similarity`` of the weight of the item's shingles, which are
+    ``shingle_words`` long, however far apart they lie. With a ``reach``, they must lie within that
+    many times the item's words. Each of two filters takes at most ``filter_bytes``; too few for the
+    benchmark make more texts be weighed, and change no result.
     """
 
     shingle_words: int = 5
     similarity: float = 0.8
-    words_per_pass: int = 500_000
+    reach: float | None = None
+    filter_bytes: int = 16 * 2**20
 
     def __post_init__(self) -> None:
-        if min(self.shingle_words, self.words_per_pass) < 1:
-            raise ValueError("sizes must be positive")
+        if min(self.shingle_words, self.filter_bytes, 1 if self.reach is None else self.reach) < 1:
+            raise ValueError("sizes and the reach must be at least 1")
         if not 0 < self.similarity <= 1:
             raise ValueError("the similarity must be above 0 and at most 1")
 
@@ -58,19 +64,27 @@ class LeakRules:
 def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """One row for each row of ``docs`` and each item (``item_id``, ``text``) that it leaks.
 
-    ``similarity`` is that of the closest passage, the first among equals, and ``start`` and ``end``
-    are its place in code points. Words are runs of letters and digits, whatever their case. A
-    shingle that n items have weighs 1 / n, so that their common instructions flag nothing.
+    ``start`` and ``end`` are the place, in code points, of the first passage that has the text's
+    whole ``similarity``. Words are runs of letters and digits, whatever their case. A shingle that
+    n items have weighs 1 / n, so that their common instructions flag nothing.
 
     An item shorter than a shingle must occur whole. Null or wordless items and texts match nothing,
-    and repeated items count once. The documents are not shuffled.
+    and repeated items count once. The texts are read once, and are not shuffled.
     """
-    prepared = checkpoint(_weighted_items(items, rules.shingle_words))
-    n_words = prepared.agg(F.sum(F.size("words"))).first()[0] or 1
-    n_passes = -(-n_words // rules.words_per_pass)
-    block = F.pmod(F.xxhash64("item_id", "words"), F.lit(n_passes))
-    passes = (_search(docs, prepared.where(block == n).toArrow(), rules) for n in range(n_passes))
-    return reduce(DataFrame.unionByName, passes)
+    prepared = checkpoint(_prepared_items(items, rules))
+    suspects = _suspects(docs, prepared, rules)
+    suspects = checkpoint(suspects.withColumn("row", F.monotonically_increasing_id()))
+    shown = suspects.select("row", "n_hits", F.explode("telling").alias("shingle"))
+    wanted = prepared.select("item", "fewest_hits", F.explode("telling").alias("shingle"))
+    pairs = salted_join(shown, wanted, ["shingle"]).where(F.col("n_hits") >= F.col("fewest_hits"))
+    whole = F.struct("item_id", "n_words", "shingles", "units").alias("whole")
+    lots = (
+        attach(pairs.select("row", "item").distinct(), prepared.select("item", whole), ["item"])
+        .groupBy("row", F.pmod(F.hash("item"), F.lit(_LOTS)))
+        .agg(F.collect_list("whole").alias("items"))
+    )
+    cases = suspects.join(lots, "row").select("doc_id", "hits", "items")
+    return map_batches(cases, partial(_weigh, rules), _LEAKS)
 
 
 def drop_contaminated(
@@ -92,34 +106,118 @@ def _shingles(words: np.ndarray, width: int) -> np.ndarray:
     return reduce(roll, (words[place : place + count] for place in range(1, width)), words[:count])
 
 
-def _weighted_items(items: DataFrame, shingle_words: int) -> DataFrame:
-    """Each item's word hashes, and its distinct shingles in ascending order with their weights."""
+def _share(units: np.ndarray) -> np.ndarray:
+    return (units / _WEIGHT_UNITS).round(12)
+
 
-    def prepare(ids: pa.Array, texts: pa.Array) -> Columns:
+def _prepared_items(items: DataFrame, rules: LeakRules) -> DataFrame:
+    """Each numbered item's distinct shingles in ascending order, weighted across all items."""
+
+    def hash_items(ids: pa.Array, texts: pa.Array) -> Columns:
         _, words, hashes = _words_of(texts)
         each = np.split(hashes, words.bounds[1:-1])
-        shingles = [np.unique(_shingles(own, min(shingle_words, len(own)))) for own in each]
-        return {
-            "item_id": ids,
-            "words": to_lists(hashes.view(np.int64), words.bounds),
-            "shingles": [own.view(np.int64) for own in shingles],
-        }
+        shingles = (_shingles(own, min(rules.shingle_words, len(own))) for own in each)
+        distinct = [np.unique(own.view(np.int64)) for own in shingles]
+        return {"item_id": ids, "n_words": words.counts, "shingles": distinct}
 
     distinct = items.select(F.col("item_id").alias("doc_id"), "text").distinct()
-    hashed = map_documents(distinct, prepare, _ITEMS)
+    hashed = map_documents(distinct, hash_items, _HASHED)
     hashed = checkpoint(hashed.withColumn("item", F.monotonically_increasing_id()))
-    holdings = hashed.select("item", F.explode("shingles").alias("shingle"))
+    holdings = hashed.select("item", "item_id", "n_words", F.explode("shingles").alias("shingle"))
     weights = holdings.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
-    listed = F.sort_array(F.collect_list(F.struct("shingle", "weight"))).alias("weighted")
-    weighted = attach(holdings, weights, ["shingle"]).groupBy("item").agg(listed)
-    return hashed.join(weighted, "item").select(
-        "item_id", "words", "weighted.shingle", "weighted.weight"
+    listed = F.sort_array(F.collect_list(F.struct("shingle", "weight")))
+    weighted = (
+        attach(holdings, weights, ["shingle"])
+        .groupBy("item", "item_id", "n_words")
+        .agg(listed["shingle"].alias("shingles"), listed["weight"].alias("weights"))
     )
-
-
-def _search(docs: DataFrame, items: pa.Table, rules: LeakRules) -> DataFrame:
-    finder = PerWorker(docs.sparkSession, _LeakFinder, items.combine_chunks(), rules)
-    return map_documents(docs, lambda ids, texts: finder.get().leaks(ids, texts), _LEAKS)
+    return map_batches(weighted, partial(_with_telling, rules.similarity), _ITEMS)
+
+
+def _with_telling(similarity: float, batch: pa.RecordBatch) -> Iterator[Columns]:
+    """Add the shingles of which every leak has one, and the fewest shingles that a leak has."""
+    items = batch.to_pylist()
+    for item in items:
+        shingles, weights = np.array(item["shingles"]), np.array(item["weights"])
+        units = (weights / weights.sum() * _WEIGHT_UNITS).astype(np.int64)
+        lightest = np.argsort(units, kind="stable")
+        item.update(
+            units=units,
+            telling=shingles[lightest[_share(units[lightest].cumsum()) >= similarity]],
+            fewest_hits=1 + np.sum(_share(units[lightest[::-1]].cumsum()) < similarity),
+        )
+    yield {name: [item[name] for item in items] for name in items[0]}
+
+
+def _suspects(docs: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
+    """The texts that seem to have a telling shingle, with all that seem to be of any item."""
+    widths = items.select(F.least("n_words", F.lit(rules.shingle_words))).distinct().collect()
+    listed = (items.select(F.explode(name)) for name in ("shingles", "telling"))
+    filters = (BloomFilter.of(shingles, rules.filter_bytes) for shingles in listed)
+    screen = PerWorker(docs.sparkSession, partial, _screen, [n for (n,) in widths], *filters)
+    return map_documents(docs, lambda ids, texts: screen.get()(ids, texts), _SUSPECTS)
+
+
+def _screen(
+    widths: Sequence[int], known: BloomFilter, telling: BloomFilter, ids: pa.Array, texts: pa.Array
+) -> Columns:
+    batch, words, hashes = _words_of(texts)
+    found = [np.empty((4, 0), np.int64)]
+    for width in widths:
+        shingles = _shingles(hashes, width).view(np.int64)
+        places = known.find(shingles)
+        owners = np.searchsorted(words.bounds, places, "right") - 1
+        is_whole = places + width <= words.bounds[owners + 1]
+        found.append(np.stack([owners, shingles[places], places, places + width - 1])[:, is_whole])
+    hits = np.concatenate(found, axis=1)
+    owners, shingles, firsts, lasts = hits[:, np.lexsort(hits[1::-1])]
+    origins = batch.chars_before(batch.offsets[owners])
+    ends = (batch.chars_before(at) - origins for at in (words.starts[firsts], words.ends[lasts]))
+    described = np.column_stack([shingles, firsts, *ends])
+    is_telling = np.zeros(len(shingles), bool)
+    is_telling[telling.find(shingles)] = True
+    suspects = np.unique(owners[is_telling])
+    each = list(map(slice, *np.searchsorted(owners, [suspects, suspects + 1])))
+    return {
+        "doc_id": ids.take(suspects),
+        "telling": [np.unique(shingles[own][is_telling[own]]) for own in each],
+        "n_hits": [own.stop - own.start for own in each],
+        "hits": [described[own].tobytes() for own in each],
+    }
+
+
+def _weigh(rules: LeakRules, cases: pa.RecordBatch) -> Iterator[Columns]:
+    leaks = [
+        (case["doc_id"], item["item_id"], *passage)
+        for case in cases.to_pylist()
+        for item in case["items"]
+        if (passage := _closest_passage(np.frombuffer(case["hits"], _HIT), item, rules))
+    ]
+    if leaks:
+        yield dict(zip(("doc_id", "item_id", "similarity", "start", "end"), zip(*leaks)))
+
+
+def _closest_passage(hits: np.ndarray, item: dict, rules: LeakRules) -> tuple | None:
+    """The similarity, start and end of a leak among a text's hits, which are sorted by shingle."""
+    shingles, units = np.array(item["shingles"]), np.array(item["units"])
+    hits = hits[_places_of(shingles, hits["shingle"])]
+    hits = hits[np.argsort(hits["place"])]
+    slots = np.searchsorted(shingles, hits["shingle"])
+    # A passage begins at each hit. A hit counts in those that reach it and lack its shingle.
+    earliest = _previous_equal(slots) + 1
+    if rules.reach:
+        farthest = int(item["n_words"] * rules.reach) - min(rules.shingle_words, item["n_words"])
+        earliest = np.maximum(earliest, np.searchsorted(hits["place"], hits["place"] - farthest))
+    changes = np.append(0, -units[slots])
+    np.add.at(changes, earliest, units[slots])
+    shares = _share(np.cumsum(changes))
+    best = shares.argmax()
+    if shares[best] < rules.similarity:
+        return None
+    # Hits at either end that only repeat a shingle are no part of the passage.
+    last = best + np.flatnonzero(earliest[best:] <= best)[-1]
+    first = last - np.unique(slots[best : last + 1][::-1], return_index=True)[1].max()
+    return shares[best], hits["start"][first], hits["end"][last]
 
 
 def _places_of(wanted: np.ndarray, ascending: np.ndarray) -> np.ndarray:
@@ -134,110 +232,3 @@ def _previous_equal(values: np.ndarray) -> np.ndarray:
     repeats = np.flatnonzero(np.diff(values[order]) == 0)
     previous[order[repeats + 1]] = order[repeats]
     return previous
-
-
-class _Item:
-    """An item's shingles of ``width`` words, of which every leak has one of the ``telling``."""
-
-    def __init__(self, n_words: int, shingles: np.ndarray, weights: np.ndarray, rules: LeakRules):
-        self.width = min(rules.shingle_words, n_words)
-        self._shingles, self._similarity = shingles, rules.similarity
-        self._units = (weights / weights.sum() * _WEIGHT_UNITS).astype(np.int64)
-        self._reach = n_words + n_words // 2 - self.width
-        lightest = np.argsort(self._units, kind="stable")
-        suffice = self._share(np.cumsum(self._units[lightest])) >= rules.similarity
-        self.telling = shingles[lightest[suffice]]
-
-    def closest_passages(
-        self, shingles: np.ndarray, bounds: np.ndarray, candidates: np.ndarray
-    ) -> Iterator[tuple[int, float, int, int]]:
-        """Each text that leaks the item, with the similarity, first word and last word of that.
-
-        The candidates are the places, in order, at which ``shingles`` has a telling one.
-        """
-        texts, places, slots = self._hits_around(shingles, bounds, candidates)
-        # A passage begins at each hit. A hit counts in those that reach it and lack its shingle.
-        earliest = np.searchsorted(places, np.maximum(places - self._reach, bounds[texts]))
-        earliest = np.maximum(earliest, _previous_equal(slots) + 1)
-        changes = np.append(0, -self._units[slots])
-        np.add.at(changes, earliest, self._units[slots])
-        shares = self._share(np.cumsum(changes[:-1]))
-        for text in np.unique(texts[shares >= self._similarity]):
-            start, stop = np.searchsorted(texts, (text, text + 1))
-            first = start + shares[start:stop].argmax()
-            # Hits at either end that only repeat a shingle are no part of the passage.
-            last = first + np.flatnonzero(earliest[first:stop] <= first)[-1]
-            first = last - np.unique(slots[first : last + 1][::-1], return_index=True)[1].max()
-            yield text, shares[first], places[first], places[last] + self.width - 1
-
-    def _hits_around(
-        self, shingles: np.ndarray, bounds: np.ndarray, candidates: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The texts, places and numbers of the item's shingles within reach of a candidate."""
-        stops = np.minimum(candidates + self._reach + 1, len(shingles))
-        starts = np.maximum(candidates - self._reach, np.append(0, stops[:-1]))
-        places = ranges(starts, stops - starts)
-        slots = np.searchsorted(self._shingles, shingles[places])
-        hits = self._shingles.take(slots, mode="clip") == shingles[places]
-        places, slots = places[hits], slots[hits]
-        texts = np.searchsorted(bounds, places, "right") - 1
-        whole = places + self.width <= bounds[texts + 1]
-        return texts[whole], places[whole], slots[whole]
-
-    @staticmethod
-    def _share(units: np.ndarray) -> np.ndarray:
-        return (units / _WEIGHT_UNITS).round(12)
-
-
-class _TellingIndex:
-    """The telling shingles of some numbered items, all of one width."""
-
-    def __init__(self, telling: dict[int, np.ndarray]):
-        shingles = np.concatenate(list(telling.values()))
-        items = np.repeat(list(telling), [len(own) for own in telling.values()])
-        order = np.argsort(shingles)
-        self._telling, self._shingles, self._items = telling, shingles[order], items[order]
-        self._is_used = np.zeros(2**_FILTER_BITS, bool)
-        self._is_used[shingles >> (64 - _FILTER_BITS)] = True
-
-    def search(self, shingles: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each item that has telling shingles among these, and their places in order."""
-        places = np.flatnonzero(self._is_used[shingles >> (64 - _FILTER_BITS)])
-        places = places[np.argsort(shingles[places])]
-        there = shingles[places]
-        for item in np.unique(self._items[_places_of(np.unique(there), self._shingles)]):
-            yield item, np.sort(places[_places_of(self._telling[item], there)])
-
-
-class _LeakFinder:
-    """A worker's index of one block of the benchmark."""
-
-    def __init__(self, items: pa.Table, rules: LeakRules):
-        self._item_ids = items["item_id"].combine_chunks()
-        columns = (items[name].to_numpy() for name in ("words", "shingle", "weight"))
-        self._items = [_Item(len(words), *weighted, rules) for words, *weighted in zip(*columns)]
-        by_width = defaultdict(dict)
-        for number, item in enumerate(self._items):
-            by_width[item.width][number] = item.telling
-        self._indexes = {width: _TellingIndex(telling) for width, telling in by_width.items()}
-
-    def leaks(self, ids: pa.Array, texts: pa.Array) -> Columns:
-        """The rows of ``find_leaks`` for some documents."""
-        batch, words, hashes = _words_of(texts)
-        places, similarities = [], []
-        for width, index in self._indexes.items():
-            shingles = _shingles(hashes, width).view(np.int64)
-            for item, candidates in index.search(shingles):
-                found = self._items[item].closest_passages(shingles, words.bounds, candidates)
-                for text, similarity, first, last in found:
-                    places.append((text, item, first, last))
-                    similarities.append(similarity)
-        texts, items, first_words, last_words = np.array(places, np.int64).reshape(-1, 4).T.copy()
-        origins = batch.chars_before(batch.offsets[texts])
-        return {
-            "doc_id": ids.take(texts),
-            "item_id": self._item_ids.take(items),
-            "similarity": similarities,
-            "start": batch.chars_before(words.starts[first_words]) - origins,
-            "end": batch.chars_before(words.ends[last_words]) - origins,
-        }

@@ -1,4 +1,4 @@
-"""Decontamination: the fingerprints and their search by brute force, and planted leaks."""
+"""Decontamination: planted leaks, and the search against weighing every passage."""
 
 import random
 from collections import Counter
@@ -8,8 +8,8 @@ import pytest
 from pytest import approx
 
 from gridload.llm import jobs
+from gridload.llm.bloom import BloomFilter
 from gridload.llm.decontamination import LeakRules, drop_contaminated, find_leaks
-from gridload.llm.simhash import HammingIndex, WindowFingerprints
 from tests.llm.support import ODD_TEXTS, documents, edited, frame, plan_of, prose, sample_rows
 from tests.support import rows_of
 
@@ -22,40 +22,42 @@ def pairs_of(leaks):
     return rows_of(leaks, "doc_id", "item_id")
 
 
-@pytest.mark.parametrize("width", [1, 8, 255, 700])
-def test_sliding_fingerprints_are_the_majority_bits_of_each_window(width):
-    features = np.random.default_rng(0).integers(0, 2**64, 600, np.uint64) | np.uint64(0xFF00)
-    bits = (features[:, None] >> np.arange(64, dtype=np.uint64)) & 1
-    votes = [bits[start : start + width].sum(axis=0) for start in range(600 - width + 1)]
-    expected = [sum(2**int(bit) for bit in np.flatnonzero(2 * own > width)) for own in votes]
-    assert WindowFingerprints(features).of_width(width).tolist() == expected
+def test_the_filter_loses_no_hash_and_passes_few_others(spark):
+    hashes = np.random.default_rng(0).integers(-(2**63), 2**63, 200_000)
+    held = frame(spark, [(value,) for value in hashes[:5000].tolist()], "hash long")
+    found = BloomFilter.of(held, max_bytes=2**20).find(hashes)
+    assert found[:5000].tolist() == list(range(5000)) and len(found) < 5020
+    assert BloomFilter.of(held, max_bytes=1000).words.nbytes == 512
 
 
-@pytest.mark.parametrize("radius", [0, 3, 7, 11])
-def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
-    chance = np.random.default_rng(radius)
-    indexed = chance.integers(0, 2**64, 200, np.uint64)
-    flips = [sum(2**int(b) for b in chance.choice(64, n % 14, replace=False)) for n in range(3000)]
-    queries = np.resize(indexed, 3000) ^ np.array(flips, np.uint64)
-    expected = set(zip(*np.nonzero(np.bitwise_count(queries[:, None] ^ indexed) <= radius)))
-    found = HammingIndex(indexed, radius).search(queries)
-    assert {pair for some in found for pair in zip(*some)} == expected
-
-
-@pytest.mark.parametrize("words_per_pass", [10**6, 1500])
-def test_items_of_every_size_are_found_wherever_they_lie(spark, words_per_pass):
+@pytest.mark.parametrize("filter_bytes", [2**20, 16])
+def test_items_of_every_size_are_found_wherever_they_lie(spark, filter_bytes):
     items = [prose(n, n, 10**6) for n in (1, 2, 4, 5, 6, *range(7, 70, 3), 300, 1000)]
     texts = [
         f"{prose(-1, [0, 30, 16_380][n % 3])} «{item.upper().replace(' ', ', ')}»{' x' * (n % 2)}"
         for n, item in enumerate(items)
     ]
-    rules = LeakRules(words_per_pass=words_per_pass)
+    rules = LeakRules(filter_bytes=filter_bytes)
     docs = documents(spark, [*texts, *ODD_TEXTS], "item_id", "start")
     leaks = find_leaks(docs, benchmark(spark, [*items, None, "", "?!"]), rules)
     assert rows_of(leaks) == [
         (n, n, 1.0, t.index("«") + 1, t.index("»")) for n, t in enumerate(texts)
     ]
-    assert "Exchange" not in plan_of(leaks)
+    assert "text#" not in plan_of(leaks)
+
+
+def test_two_million_words_of_benchmark_take_one_scan_of_the_texts(spark):
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    words = "array_join(transform(sequence(1, 100), n -> hex(xxhash64(id, n))), ' ') AS text"
+    items, n_read = spark.range(20_000).selectExpr("id AS item_id", words), spark.sparkContext.accumulator(0)
+    docs = spark.range(0, 40_000, 200).selectExpr("id AS doc_id", words)
+    leaks = find_leaks(docs.mapInArrow(count, docs.schema), items)
+    assert pairs_of(leaks) == [(n, n) for n in range(0, 20_000, 200)]
+    assert n_read.value == 200
 
 
 def test_an_excerpt_leaks_from_exactly_the_threshold_on(spark):
@@ -76,6 +78,7 @@ def test_nearly_all_edited_copies_are_found(spark):
 def test_every_copy_with_a_phrase_put_into_its_middle_is_found(spark):
     # Made-up items: their words, and how many are added and removed in the middle.
     cases = [(30, 5, 0), (40, 8, 0), (50, 10, 0), (59, 6, 6), (84, 42, 0)] * 20
+    cases += [(30, 17, 0), (30, 40, 0), (30, 400, 0), (30, 50_000, 0)]
     items, texts = [prose(seed, size) for seed, (size, _, _) in enumerate(cases)], []
     for item, (size, added, removed) in zip(items, cases):
         words = item.split()
@@ -85,8 +88,8 @@ def test_every_copy_with_a_phrase_put_into_its_middle_is_found(spark):
     assert pairs_of(leaks) == [(n, n) for n in range(len(cases))]
 
 
-@pytest.mark.parametrize("similarity", [0.3, 0.8, 0.95])
-def test_the_search_equals_weighing_every_passage(spark, similarity):
+@pytest.mark.parametrize(("similarity", "reach"), [(0.3, 1.5), (0.8, 1.5), (0.95, 1.5), (0.8, None)])
+def test_the_search_equals_weighing_every_passage(spark, similarity, reach):
     def shingles(words):
         return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
 
@@ -97,13 +100,13 @@ def test_the_search_equals_weighing_every_passage(spark, similarity):
     texts = [" ".join(copies[n : n + 2]) for n in range(0, 120, 2)]
     holders, expected = Counter(s for item in items for s in shingles(item.split())), {}
     for item_id, item in enumerate(map(str.split, items)):
-        weights, span = {s: 1 / holders[s] for s in shingles(item)}, len(item) * 3 // 2
+        weights, span = {s: 1 / holders[s] for s in shingles(item)}, int(len(item) * (reach or 99))
         for doc_id, words in enumerate(map(str.split, texts)):
             passages = (shingles(words[at : at + span]) for at in range(len(words)))
             best = max(sum(weights.get(s, 0) for s in passage) for passage in passages)
             if (share := round(best / sum(weights.values()), 12)) >= similarity:
                 expected[doc_id, item_id] = share
-    docs, rules = documents(spark, texts).coalesce(1), LeakRules(similarity=similarity)
+    docs, rules = documents(spark, texts).coalesce(1), LeakRules(5, similarity, reach)
     leaks = find_leaks(docs, benchmark(spark, items), rules).collect()
     assert expected and {(r.doc_id, r.item_id): r.similarity for r in leaks} == approx(expected)
 
