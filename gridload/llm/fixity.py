@@ -3,15 +3,18 @@
 Each file of each replica gets a tree. Its leaves are the digests of the records, and a node hashes,
 in order, its children within one range of offsets. The ranges are fixed, so damage in one never
 moves the edges of another, and trees made at different sites or times can be compared. The audit
-compares the roots, and below them looks only at the children of nodes that disagree.
+compares the roots, and below them looks only at the children of nodes that disagree or hold an
+unsound record. There it pairs the leaves by digest, since lost or added bytes move all that follows.
 """
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridload.llm.diagnosis import FAULT_COLUMNS, diagnose
+from gridload.llm.groups import map_sorted_groups
 from gridload.operators.joins import attach
 from gridload.scratch import checkpoint
 
@@ -19,12 +22,15 @@ from gridload.scratch import checkpoint
 NODE_SPANS = (2**16, 2**21, 2**26, 2**62)
 
 _NODE = ("file_name", "offset")
+# Records that have only moved are merged within ranges of this many bytes.
+_RUN_SPAN = 2**26
 
 
 class MerkleTrees(NamedTuple):
     """The levels of all trees, from the records up to the roots, and the spans of the nodes.
 
-    Each level has ``replica``, ``file_name``, the ``offset`` where a node begins, and ``digest``.
+    Each level has ``replica``, ``file_name``, the ``offset`` where a node begins, its ``digest``, and
+    whether all below it ``is_sound``.
     """
 
     levels: Sequence[DataFrame]
@@ -45,10 +51,11 @@ def build_trees(records: DataFrame, spans: Sequence[int] = NODE_SPANS) -> Merkle
     for span in spans:
         children = F.sort_array(F.collect_set(F.struct("offset", "digest")))
         listing = F.transform(children, lambda child: F.concat_ws(":", child.offset, child.digest))
+        digest = F.sha2(F.concat_ws(",", F.lit(span), listing), 256)
         nodes = (
             levels[-1]
             .groupBy("replica", "file_name", _range_start(span).alias("start"))
-            .agg(F.sha2(F.concat_ws(",", F.lit(span), listing), 256).alias("digest"))
+            .agg(digest.alias("digest"), F.every("is_sound").alias("is_sound"))
         )
         levels.append(checkpoint(nodes.withColumnRenamed("start", "offset")))
     return MerkleTrees(levels, spans)
@@ -58,32 +65,36 @@ def audit_replicas(trees: MerkleTrees, replicas: Sequence[str]) -> DataFrame:
     """One row for each file or record in which one of ``replicas`` departs from the others.
 
     The right version of a record is the sound one that most replicas have. ``fault`` says how the
-    ``replica`` differs at the ``offset`` of the ``file_name``:
+    ``replica`` differs at the ``offset`` that the record has in the intact ``file_name``:
 
-    - ``altered``: it has other bytes there. ``missing``: no record of it begins there.
-    - ``unexpected``: a record of it begins there, though most replicas have none or none is sound.
-    - ``disputed``: all have a record there, but no version prevails.
+    - ``altered``: it has other bytes for the record. ``missing``: it has none.
+    - ``unexpected``: it has bytes there, though most replicas have none or none is sound.
+    - ``shifted``: a run of intact records lies elsewhere, as an earlier fault changed the length.
+    - ``disputed``: no sound version prevails. ``unsound_everywhere``: there is no sound one.
     - ``missing_file``: it lacks the file, and ``offset`` is 0.
 
-    ``length``, ``target_uri`` and ``expected_digest`` are those of the right version, and
-    ``repair_from`` lists the replicas that have it. Replicas that agree give no rows, even if they
-    share a damaged record; the records' ``is_sound`` shows those.
+    ``length``, ``target_uri`` and ``expected_digest`` are those of the right version, and the columns
+    ``found_*`` describe the replica's own bytes. ``repair_from`` lists the replicas that have the
+    right version, the first of them at ``repair_offset``. Intact replicas give no rows.
     """
     *lower, roots = (level.where(F.col("replica").isin(*replicas)) for level in trees.levels)
     files = checkpoint(
         roots.groupBy(*_NODE).agg(
             F.sort_array(F.collect_set("replica")).alias("holders"),
-            (F.min("digest") != F.max("digest")).alias("differs"),
+            ((F.min("digest") != F.max("digest")) | ~F.every("is_sound")).alias("is_suspect"),
         )
     )
-    suspects = files.where("differs")
+    suspects = files.where("is_suspect")
     for level, parent_span in zip(reversed(lower), reversed(trees.spans)):
         parents = suspects.select("file_name", F.col("offset").alias("parent"), "holders")
         children = attach(
             level.withColumn("parent", _range_start(parent_span)), parents, ["file_name", "parent"]
         )
         suspects = _disagreements(children)
-    return _record_faults(suspects).unionByName(_missing_files(files, replicas), True)
+    leaves = _with_runs_merged(checkpoint(suspects.select(*_NODE, "holders", F.inline("copies"))))
+    in_order = leaves.repartition("file_name").sortWithinPartitions(*_NODE, "replica")
+    faults = map_sorted_groups(in_order, ["file_name"], diagnose, FAULT_COLUMNS)
+    return faults.unionByName(_missing_files(files, replicas), True)
 
 
 def _range_start(span: int) -> Column:
@@ -91,50 +102,44 @@ def _range_start(span: int) -> Column:
 
 
 def _disagreements(nodes: DataFrame) -> DataFrame:
-    """The nodes that the holders of their file do not all have alike, with each one's copy."""
+    """The nodes that the holders of their file do not all have sound and alike, with each copy."""
     own = [name for name in nodes.columns if name not in (*_NODE, "parent", "holders")]
     n_versions = F.size(F.array_distinct("copies.digest"))
+    are_sound = F.array_min("copies.is_sound")
     return (
         nodes.groupBy(*_NODE, "holders")
         .agg(F.collect_set(F.struct(*own)).alias("copies"))
-        .where((n_versions > 1) | (F.size("copies") < F.size("holders")))
+        .where((n_versions > 1) | (F.size("copies") < F.size("holders")) | ~are_sound)
     )
 
 
-def _record_faults(suspects: DataFrame) -> DataFrame:
-    def equal_to(version: Column) -> Column:
-        return F.filter("copies", lambda copy: copy.digest == version.digest)
-
-    sound = F.filter("copies", lambda copy: copy.is_sound)
-    most_votes = F.array_max(F.transform(sound, lambda copy: F.size(equal_to(copy))))
-    leading = F.filter(sound, lambda copy: F.size(equal_to(copy)) == F.col("most_votes"))
-    n_without = F.size("holders") - F.size("copies")
-    is_stray = n_without > F.col("most_votes")
-    prevails = ~is_stray & (F.size(leading) == F.col("most_votes"))
-    right, own = F.col("right"), F.col("own")
-    fault = (
-        F.when(is_stray, F.when(own.isNotNull(), "unexpected"))
-        .when(right.isNull(), "disputed")
-        .when(own.isNull(), "missing")
-        .when(own.digest != right.digest, "altered")
+def _with_runs_merged(leaves: DataFrame) -> DataFrame:
+    """Make one leaf of each run of sound records that every holder has once, and in a row.
+
+    What a task then has to align of a file is as much as was damaged, not as much as has moved.
+    """
+    version, first = ["file_name", "holders", "digest"], F.col("offsets")[0]
+    common = (
+        leaves.where("is_sound")
+        .groupBy(*version, "length", "replica")
+        .agg(F.min("offset").alias("offset"), F.count("*").alias("n"))
+        .where(F.col("n") == 1)
+        .groupBy(*version, "length")
+        .agg(F.sort_array(F.collect_list(F.struct("replica", "offset")))["offset"].alias("offsets"))
+        .where(F.size("offsets") == F.size("holders"))
     )
-    return (
-        suspects.withColumn("most_votes", F.zeroifnull(most_votes))
-        .withColumn("right", F.when(prevails, F.get(leading, 0)))
-        .withColumn("replica", F.explode("holders"))
-        .withColumn("own", F.get(F.filter("copies", lambda c: c.replica == F.col("replica")), 0))
-        .select(
-            "replica",
-            *_NODE,
-            fault.alias("fault"),
-            F.coalesce(right, own)["length"].alias("length"),
-            F.coalesce(right, own)["target_uri"].alias("target_uri"),
-            right.digest.alias("expected_digest"),
-            own.digest.alias("found_digest"),
-            F.sort_array(equal_to(right)["replica"]).alias("repair_from"),
-        )
-        .where(F.col("fault").isNotNull())
+    alike = ["file_name", "holders", "shifts", "range"]
+    through = F.sum("length").over(Window.partitionBy(alike).orderBy("offset"))
+    runs = (
+        common.withColumns({"offset": first, "shifts": F.transform("offsets", lambda at: at - first)})
+        .withColumn("range", _range_start(_RUN_SPAN))
+        .withColumn("bytes_between", F.col("offset") + F.col("length") - through)
+        .groupBy(*alike, "bytes_between")
+        .agg(F.min("offsets").alias("offsets"), F.sum("length").alias("length"), F.min("digest").alias("digest"))
     )
+    copies = F.inline(F.arrays_zip("holders", "offsets")).alias("replica", "offset")
+    merged = runs.select(*version, "length", F.lit(True).alias("is_sound"), copies)
+    return leaves.join(common, version, "left_anti").unionByName(merged, allowMissingColumns=True)
 
 
 def _missing_files(files: DataFrame, replicas: Sequence[str]) -> DataFrame:

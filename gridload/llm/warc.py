@@ -1,32 +1,37 @@
 """Web archives in the WARC format (ISO 28500): making them, and listing their records.
 
-An archive is a DataFrame with a row per file: its ``file_name`` and its bytes as ``content``. A
-task holds one file at a time, and Spark limits a file to 2 GiB; the format recommends 1 GB.
+Here an archive is a DataFrame with a row per file: its ``file_name`` and its bytes as ``content``.
+Files in folders, which may be of any size, are read by ``replicas``.
 """
 
 import base64
+import gzip
 import hashlib
+import io
+import itertools
 import re
 import zlib
-from collections.abc import Iterator, Mapping
-from functools import reduce
-from typing import NamedTuple
+from collections import deque
+from collections.abc import Iterator
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridload.llm.tasks import Columns, map_batches
-from gridload.sources.folders import Folder
+from gridload.llm.tasks import Columns, map_batches, map_partitions
+
+RECORD_COLUMNS = """replica string, file_name string, offset long, length long, digest string,
+    is_sound boolean, target_uri string"""
 
 _VERSION_PREFIX, _GZIP_MAGIC, _BLANK_LINE = b"WARC/1.", b"\x1f\x8b\x08", b"\r\n\r\n"
 _HEADER = re.compile(rb"WARC/1\.\d\r\n(?:[^\r\n]+\r\n)+\r\n")
 _FIELD = re.compile(r"^([\w-]+):[ \t]*(.*?)[ \t]*\r$", re.MULTILINE)
 _DIGEST_NAMES = ("md5", "sha1", "sha256", "sha512")
-_INFLATE_BYTES = 2**14
-_RECORD_OVERHEAD = 400
-_RECORDS = """replica string, file_name string, offset long, length long, digest string,
-    is_sound boolean, target_uri string"""
+_COMPRESSED_NAME = re.compile(r"(?i)\.gz(\.open)?$")
+# Reads begin small, as most records are, and grow to the most that is held of a record at once.
+_FIRST_READ, _LONGEST_READ = 2**12, 2**20
+_RECORDS_AT_ONCE = 4096
 
 
 class Record(NamedTuple):
@@ -42,41 +47,28 @@ class Record(NamedTuple):
     target_uri: str | None
 
 
-def archive_pages(pages: DataFrame, fetched_at: str, file_bytes: int = 2**22) -> DataFrame:
-    """Pages (``page_id``, ``url``, ``html``) as files of about ``file_bytes``, numbered from 0.
+def archive_pages(
+    pages: DataFrame, fetched_at: str, file_bytes: int = 2**22, compress: bool = False
+) -> DataFrame:
+    """Pages (``page_id``, ``url``, ``html``) as files of about ``file_bytes``, named by content.
 
-    Each row becomes a resource record dated ``fetched_at``. A hash picks its file, in which records
-    are in order of id. A null page is empty, and a null address is ``about:blank``.
+    Each row becomes a resource record dated ``fetched_at``, in a file with the rows around it, so
+    nothing is shuffled. A null page is empty, and a null address is ``about:blank``.
     """
-    size = F.coalesce(F.octet_length("html"), F.lit(0)) + _RECORD_OVERHEAD
-    n_files = (pages.agg(F.sum(size)).first()[0] or 0) // file_bytes + 1
-    number = F.pmod(F.xxhash64("page_id", "url"), F.lit(n_files)).alias("file_number")
-    records = pages.select(number, "page_id", _resource_record(fetched_at).alias("record"))
-    in_order = F.sort_array(F.collect_list(F.struct("page_id", "record")))["record"]
-    # Shuffled first, since gathering parts of every file on the map side would save nothing.
-    return (
-        records.repartition("file_number")
-        .groupBy("file_number")
-        .agg(F.array_join(in_order, "").cast("binary").alias("content"))
-        .withColumn("file_name", F.format_string("pages-%06d.warc", "file_number"))
-    )
-
 
-def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """The ``.warc`` and ``.warc.gz`` files below each ``replica``'s folder, by relative path."""
+    def fill_files(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        records = (record for batch in batches for record in batch[0].to_pylist())
+        for first in records:
+            content = bytearray()
+            for record in itertools.chain([first], records):
+                content += gzip.compress(record, mtime=0) if compress else record
+                if len(content) >= file_bytes:
+                    break
+            name = f"pages-{hashlib.sha256(content).hexdigest()[:24]}.warc{'.gz' * compress}"
+            yield {"file_name": [name], "content": [content]}
 
-    def files_of(replica: str, path: str) -> DataFrame:
-        folder = Folder(spark, path)
-        reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        names = F.split(F.regexp_replace("path", r"^[^/]*(//[^/]*)?", ""), "/", folder.depth() + 2)
-        return (
-            reader.load(folder.path)
-            .where(F.col("path").rlike(r"(?i)\.warc(\.gz)?$"))
-            .select(F.lit(replica), F.element_at(names, -1), "content")
-            .toDF("replica", "file_name", "content")
-        )
-
-    return reduce(DataFrame.unionByName, (files_of(*folder) for folder in folders.items()))
+    records = pages.select(_resource_record(fetched_at).cast("binary").alias("record"))
+    return map_partitions(records, fill_files, "file_name string, content binary")
 
 
 def list_records(files: DataFrame) -> DataFrame:
@@ -87,76 +79,122 @@ def list_records(files: DataFrame) -> DataFrame:
     """
 
     def split(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for replica, file_name, content in zip(*batch.columns):
-            is_compressed = (file_name.as_py() or "").lower().endswith(".gz")
-            records = list(split_records(content.as_py() or b"", is_compressed))
-            yield {
-                "replica": pa.repeat(replica, len(records)),
-                "file_name": pa.repeat(file_name, len(records)),
-                **dict(zip(Record._fields, zip(*records))),
-            }
-
-    return map_batches(files.select("replica", "file_name", "content"), split, _RECORDS)
-
-
-def split_records(content: bytes, is_compressed: bool) -> Iterator[Record]:
-    """The records of one file. In a compressed one, each is a gzip member."""
-    read, start = (_read_member, _GZIP_MAGIC) if is_compressed else (_read_plain, _VERSION_PREFIX)
-    offset = 0
-    while True:
-        end, is_sound, target_uri = read(content, offset)
-        if end is None:
-            following = content.find(start, offset + 1)
-            end = len(content) if following < 0 else following
-        digest = hashlib.sha256(memoryview(content)[offset:end]).hexdigest()
-        yield Record(offset, end - offset, digest, is_sound, target_uri)
-        if (offset := end) == len(content):
-            return
+        for row in batch.to_pylist():
+            archive = ArchiveFile(io.BytesIO(row.pop("content")), row["file_name"] or "")
+            yield from as_columns(archive.records(0, archive.size), row)
+
+    return map_batches(files.select("replica", "file_name", "content"), split, RECORD_COLUMNS)
+
+
+def as_columns(records: Iterator[Record], origin: dict) -> Iterator[Columns]:
+    """Records as columns, a bounded number at a time, each with the same values of ``origin``."""
+    while some := list(itertools.islice(records, _RECORDS_AT_ONCE)):
+        repeated = {name: [value] * len(some) for name, value in origin.items()}
+        yield repeated | dict(zip(Record._fields, zip(*some)))
+
+
+class ArchiveFile:
+    """The records of an open file, read in bounded memory. If compressed, each is a gzip member."""
+
+    def __init__(self, file: BinaryIO, name: str):
+        self._file, self.size = file, file.seek(0, io.SEEK_END)
+        self._read, self._opening = _read_plain, _VERSION_PREFIX
+        if _COMPRESSED_NAME.search(name):
+            self._read, self._opening = _read_member, _GZIP_MAGIC
+
+    def records(self, offset: int, stop: int) -> Iterator[Record]:
+        """The record at an offset, and all that follow it and begin before ``stop``."""
+        while True:
+            length, is_sound, target_uri = self._read(self._chunks(offset, self.size))
+            end = self._next_opening(offset + 1, self.size) if length is None else offset + length
+            digest = hashlib.sha256()
+            for chunk in self._chunks(offset, end):
+                digest.update(chunk)
+            yield Record(offset, end - offset, digest.hexdigest(), is_sound, target_uri)
+            if (offset := end) >= stop:
+                return
+
+    def first_sound(self, start: int, stop: int) -> int | None:
+        """The first offset in a range at which a sound record begins, if only inside another."""
+        while (start := self._next_opening(start, stop)) < stop:
+            if self._read(self._chunks(start, self.size)).is_sound:
+                return start
+            start += 1
+        return None
+
+    def _next_opening(self, start: int, stop: int) -> int:
+        seen, overlap = b"", len(self._opening) - 1
+        for chunk in self._chunks(start, min(stop + overlap, self.size)):
+            seen, start = seen[-overlap:] + chunk, start + len(chunk)
+            if (found := seen.find(self._opening)) >= 0:
+                return start - len(seen) + found
+        return stop
+
+    def _chunks(self, start: int, stop: int) -> Iterator[bytes]:
+        size = _FIRST_READ
+        while start < stop:
+            self._file.seek(start)
+            yield self._file.read(min(size, stop - start))
+            start, size = start + size, min(2 * size, _LONGEST_READ)
 
 
 class _Reading(NamedTuple):
-    """What a record says of itself. ``end`` is None if it cannot be told from its framing."""
+    """What a record says of itself. ``length`` is None if it cannot be told from its framing."""
 
-    end: int | None = None
+    length: int | None = None
     is_sound: bool = False
     target_uri: str | None = None
 
 
-def _read_plain(content: bytes, offset: int) -> _Reading:
-    header = _HEADER.match(content, offset)
+def _read_plain(chunks: Iterator[bytes]) -> _Reading:
+    head = b""
+    for chunk in chunks:
+        head += chunk
+        if _BLANK_LINE in head or len(head) >= _LONGEST_READ:
+            break
+    header = _HEADER.match(head)
     if not header:
         return _Reading()
     fields = {k.lower(): v for k, v in _FIELD.findall(header[0].decode(errors="replace"))}
     target_uri, length = fields.get("warc-target-uri"), fields.get("content-length", "")
-    block_end = header.end() + int(length) if re.fullmatch("[0-9]{1,18}", length) else None
-    if block_end is None or not content.startswith(_BLANK_LINE, block_end):
+    if not re.fullmatch("[0-9]{1,18}", length):
+        return _Reading(target_uri=target_uri)
+    name, _, stated = fields.get("warc-block-digest", "").lower().partition(":")
+    block, n_left, ending = hashlib.new(name if name in _DIGEST_NAMES else "sha1"), int(length), b""
+    for chunk in itertools.chain([head[header.end() :]], chunks):
+        block.update(chunk[:n_left])
+        ending += chunk[n_left : n_left + len(_BLANK_LINE)]
+        n_left = max(n_left - len(chunk), 0)
+        if len(ending) >= len(_BLANK_LINE):
+            break
+    if not ending.startswith(_BLANK_LINE):
         return _Reading(target_uri=target_uri)
-    block = memoryview(content)[header.end() : block_end]
-    is_sound = _has_digest(block, fields.get("warc-block-digest", ""))
-    return _Reading(block_end + len(_BLANK_LINE), is_sound, target_uri)
+    is_sound = name not in _DIGEST_NAMES or stated.rstrip("=") in _spellings(block.digest())
+    return _Reading(header.end() + int(length) + len(_BLANK_LINE), is_sound, target_uri)
+
 
+def _read_member(chunks: Iterator[bytes]) -> _Reading:
+    inflater, n_read = zlib.decompressobj(zlib.MAX_WBITS | 16), 0
+
+    def inflate() -> Iterator[bytes]:
+        nonlocal n_read
+        while not inflater.eof and (chunk := next(chunks, None)):
+            n_read += len(chunk)
+            while chunk and not inflater.eof:
+                yield inflater.decompress(chunk, _LONGEST_READ)
+                chunk = inflater.unconsumed_tail
 
-def _read_member(content: bytes, offset: int) -> _Reading:
-    inflater, parts = zlib.decompressobj(zlib.MAX_WBITS | 16), []
     try:
-        while not inflater.eof and offset < len(content):
-            parts.append(inflater.decompress(content[offset : offset + _INFLATE_BYTES]))
-            offset = min(offset + _INFLATE_BYTES, len(content))
+        reading = _read_plain(content := inflate())
+        deque(content, maxlen=0)
     except zlib.error:
         return _Reading()
-    if not inflater.eof:
-        return _Reading()
-    return _read_plain(b"".join(parts), 0)._replace(end=offset - len(inflater.unused_data))
+    return reading._replace(length=n_read - len(inflater.unused_data)) if inflater.eof else _Reading()
 
 
-def _has_digest(block: memoryview, stated: str) -> bool:
-    """Whether a block has the digest stated in hexadecimal or base 32, if a known one is stated."""
-    name, _, value = stated.lower().partition(":")
-    if name not in _DIGEST_NAMES:
-        return True
-    digest = hashlib.new(name, block).digest()
-    in_base_32 = base64.b32encode(digest).decode().lower()
-    return value.rstrip("=") in (digest.hex(), in_base_32.rstrip("="))
+def _spellings(digest: bytes) -> tuple[str, str]:
+    """A digest in hexadecimal and in base 32."""
+    return digest.hex(), base64.b32encode(digest).decode().lower().rstrip("=")
 
 
 def _resource_record(fetched_at: str) -> Column:

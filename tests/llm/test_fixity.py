@@ -3,16 +3,21 @@
 import base64
 import gzip
 import hashlib
+import io
 import itertools
+import random
+import tracemalloc
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gridload.llm.fixity import MerkleTrees, audit_replicas, build_trees
 from gridload.llm.jobs import archive_audit
-from gridload.llm.warc import archive_pages, list_records, split_records
-from tests.llm.support import ODD_TEXTS, frame, prose
+from gridload.llm.replicas import list_files, read_files
+from gridload.llm.warc import ArchiveFile, archive_pages, list_records
+from tests.llm.support import ODD_TEXTS, frame, plan_of, prose
 from tests.support import rows_of
 
 SPANS = (2**10, 2**13, 2**62)
@@ -38,6 +43,18 @@ def flipped(content, place):
     return content[:place] + bytes([content[place] ^ 1]) + content[place + 1 :]
 
 
+def split_records(content, is_compressed):
+    archive = ArchiveFile(io.BytesIO(content), "a.warc" + ".gz" * is_compressed)
+    return archive.records(0, archive.size)
+
+
+def write_replicas(folder, files):
+    for (replica, name), content in files.items():
+        (folder / replica / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / replica / name).write_bytes(content)
+    return str(folder)
+
+
 def trees_of(spark, files):
     rows = [(replica, name, content) for (replica, name), content in files]
     return build_trees(
@@ -71,6 +88,7 @@ def test_each_kind_of_damage_is_located(spark, either_scale):
         "lost": [PLAIN, PLAIN],
         "void": [RECORDS[0], None, b""],
         "split": same_size,
+        "rotten": [flipped(PLAIN, OFFSETS[9] - 9)] * 3,
     }
     files = [((r, name), one) for name, each in copies.items() for r, one in zip("abc", each)]
     assert faults(trees_of(spark, [*files, files[0]]), "abc") == [
@@ -80,6 +98,7 @@ def test_each_kind_of_damage_is_located(spark, either_scale):
         ("long", "a", OFFSETS[100], "unexpected"),
         ("lost", "c", 0, "missing_file"),
         *(("outvoted", replica, 0, "altered") for replica in "bc"),
+        *(("rotten", replica, OFFSETS[8], "unsound_everywhere") for replica in "abc"),
         ("short", "c", OFFSETS[98], "altered"),
         ("short", "c", OFFSETS[99], "missing"),
         *(("split", replica, 0, "disputed") for replica in "abc"),
@@ -87,24 +106,93 @@ def test_each_kind_of_damage_is_located(spark, either_scale):
     ]
 
 
+def test_a_change_of_length_gives_one_fault_and_one_shifted_run(spark):
+    inside, between, following = OFFSETS[41] - 9, OFFSETS[40], OFFSETS[41]
+    damaged = {
+        "byte added": (PLAIN[:inside] + b"!" + PLAIN[inside:], "altered", following, 1),
+        "byte between": (PLAIN[:between] + b"!" + PLAIN[between:], "unexpected", between, 1),
+        "byte lost": (PLAIN[:inside] + PLAIN[inside + 1 :], "altered", following, -1),
+        "record lost": (PLAIN[:between] + PLAIN[following:], "missing", following, -len(RECORDS[40])),
+    }
+    files = [((r, name), case[0] if r == "a" else PLAIN) for name, case in damaged.items() for r in "abc"]
+    found = audit_replicas(trees_of(spark, files), "abc").cache()
+    assert rows_of(found.where("fault != 'shifted'"), "file_name", "replica", "offset", "fault") == [
+        (name, "a", between, fault) for name, (_, fault, *_) in damaged.items()
+    ]
+    assert rows_of(found.where("fault = 'shifted'"), "file_name", "offset", "found_offset", "length") == [
+        (name, start, start + shift, len(PLAIN) - start) for name, (*_, start, shift) in damaged.items()
+    ]
+
+
+def test_random_damage_is_what_comparing_every_record_finds(spark):
+    chance, files, expected = random.Random(0), [], []
+    for number in range(60):
+        name, intact = (f"{number}.gz", MEMBERS) if number % 2 else (str(number), RECORDS)
+        held = {}
+        for replica in "abc":
+            content = bytearray(b"".join(intact))
+            for place in chance.sample(range(len(content)), chance.randrange(3)):
+                n_lost, n_added = chance.choice([(1, 1), (1, 0), (0, 5), (900, 900), (2000, 0)])
+                content[place : place + n_lost] = chance.randbytes(n_added)
+            files.append(((replica, name), bytes(content)))
+            held[replica] = [one in content for one in intact]
+        for replica, (n, one) in itertools.product(held, enumerate(intact)):
+            if not held[replica][n] and sum(own[n] for own in held.values()) == 2:
+                expected.append((name, replica, hashlib.sha256(one).hexdigest()))
+    found = audit_replicas(trees_of(spark, files), "abc").where("size(repair_from) = 2")
+    assert rows_of(found, "file_name", "replica", "expected_digest") == sorted(expected)
+
+
 def test_the_findings_are_enough_to_repair_real_files(spark, tmp_path):
     intact = {"2024/a b.warc": PLAIN, "b.WARC.gz": b"".join(MEMBERS)}
-    for (name, content), replica in itertools.product(intact.items(), "xy"):
-        (tmp_path / replica / name).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / replica / name).write_bytes(
-            flipped(content, {"x": 300, "y": -20}[replica] % len(content))
-        )
-    findings = archive_audit(spark, str(tmp_path)).collect()
+    files = {("x", name): content[:300] + content[302:] for name, content in intact.items()}
+    files |= {("y", name): flipped(content, len(content) - 20) for name, content in intact.items()}
+    findings = archive_audit(spark, write_replicas(tmp_path / "the copies", files))
+    findings = findings.where("fault != 'shifted'").collect()
     assert len(findings) == 4
     for found in findings:
-        source = (tmp_path / found.repair_from[0] / found.file_name).read_bytes()
-        patch = source[found.offset :][: found.length]
+        patch = files[found.repair_from[0], found.file_name][found.repair_offset :][: found.length]
         assert hashlib.sha256(patch).hexdigest() == found.expected_digest
-        content = bytearray((tmp_path / found.replica / found.file_name).read_bytes())
-        content[found.offset : found.offset + found.length] = patch
+        content = bytearray(files[found.replica, found.file_name])
+        content[found.found_offset : found.found_offset + found.found_length] = patch
         assert content == intact[found.file_name]
 
 
+def test_every_file_is_audited_or_reported(spark, tmp_path):
+    names = ["x.warc.wet", "y.warc.open", "_z.warc", ".old/w.warc"]
+    files = {(r, name): flipped(PLAIN, 300) if r == "b" else PLAIN for r in "ab" for name in names}
+    files |= {("a", "void.warc"): RECORDS[0], ("b", "void.warc"): b"", ("b", "index.cdx"): b"?"}
+    found = archive_audit(spark, write_replicas(tmp_path, files))
+    assert rows_of(found, "replica", "fault", "file_name") == [
+        *(("b", "altered", name) for name in sorted([*names, "void.warc"])),
+        ("b", "not_an_archive", "index.cdx"),
+    ]
+
+
+def test_ranges_give_the_records_of_reading_each_file_through(spark, tmp_path):
+    files = {
+        ("a", "nested.warc"): RECORDS[0] + record(1, PLAIN[:9000]) + PLAIN,
+        ("a", "zeroed.warc"): PLAIN[:3000] + bytes(5000) + PLAIN[8000:],
+        ("a", "unsound.warc"): b"".join(flipped(one, 300) for one in RECORDS[:9]) + PLAIN,
+        ("a", "members.warc.gz"): flipped(b"".join(MEMBERS), 4100),
+    }
+    listed = list_files(spark, {"a": f"{write_replicas(tmp_path, files)}/a"})
+    assert rows_of(read_files(listed, range_bytes=2000)) == sorted(
+        (*file, *one) for file, content in files.items() for one in split_records(content, "gz" in file[1])
+    )
+
+
+@pytest.mark.parametrize("is_compressed", [False, True])
+def test_a_huge_record_is_never_held_whole(is_compressed):
+    huge = record(0, bytes(2**26))
+    content = gzip.compress(huge, 1) if is_compressed else huge
+    tracemalloc.start()
+    (found,) = split_records(content, is_compressed)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found.is_sound and found.length == len(content) and peak < 2**23
+
+
 def test_records_below_nodes_that_agree_are_never_compared(spark):
     trees = trees_of(spark, [(("a", "f"), PLAIN), (("b", "f"), flipped(PLAIN, 300))])
     decoy = F.when(F.col("offset") >= SPANS[0], F.col("replica")).otherwise(F.col("digest"))
@@ -128,9 +216,10 @@ def test_archived_pages_are_sound_records_whatever_they_hold(spark):
     records = list_records(files.withColumn("replica", F.lit("a")))
     expected = sorted((url or "about:blank", True) for _, url, *_ in rows)
     assert rows_of(records, "target_uri", "is_sound") == expected
-    assert rows_of(
-        archive_pages(table.repartition(5), "2024-01-01T00:00:00Z", 100_000)
-    ) == rows_of(files)
+    assert "Exchange" not in plan_of(records)
+    packed = archive_pages(table.coalesce(1), "2024-01-01T00:00:00Z", 1000, compress=True).collect()
+    unpacked = b"".join(gzip.decompress(file.content) for file in packed)
+    assert len(packed) > 3 and unpacked == b"".join(file.content for file in files.collect())
 
 
 def test_no_files_have_no_faults(spark):
