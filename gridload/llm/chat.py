@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridload.functions.numbers import quotient
@@ -24,7 +24,10 @@ from gridload.llm.ragged import bounds_of, from_lists, ranges, sums, to_lists
 from gridload.llm.rows import number_in_order
 from gridload.llm.tasks import Columns, PerWorker, bounded_slices, map_batches
 from gridload.llm.tokenizer import CachedEncoder, Vocabulary
-from gridload.operators.joins import Lookup
+from gridload.operators.joins import Lookup, attach
+from gridload.scratch import checkpoint
+
+PART_BYTES = 2**20
 
 _PLACE = ("conv_id", "part", "is_whole")
 _PLACE_TYPES = "conv_id long, part long, is_whole boolean"
@@ -34,6 +37,8 @@ _READ_BACK = f"""{_PLACE_TYPES},
 _DIGESTS = """conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
     formatted_chars long"""
 _SIZE_AT_ONCE = 2**18
+# What a turn weighs besides its role and text, so that even empty ones fill a part.
+_TURN_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -70,12 +75,15 @@ def format_chats(
     turns: DataFrame,
     vocabulary: Vocabulary,
     template: ChatTemplate = ChatTemplate(),
-    max_turns: int = 1024,
+    part_bytes: int = PART_BYTES,
+    cut_before: str | None = None,
 ) -> DataFrame:
     """``input_ids`` and ``loss_mask`` for turns given as ``conv_id``, ``turn``, ``role``, ``text``.
 
-    A conversation is one row that ``is_whole``. A longer one than ``max_turns`` turns is cut
-    after every so many, into rows whose ``part`` counts from 0, so that no task holds all of it.
+    So that no task holds all of a long conversation, it travels in rows of about ``part_bytes`` of
+    text. Each ``part`` has the conversation's ids from ``token_offset`` on; ``join_parts`` puts them
+    together. With a role to ``cut_before``, only its turns begin a further part, so that each can
+    serve as an example of its own. A conversation within the size is one row that ``is_whole``.
 
     A null role or text is empty. Null turns come last, and equal turns in the order of role and
     text; repeated rows are repeated turns. All rows without a ``conv_id`` are one conversation.
@@ -87,7 +95,26 @@ def format_chats(
             rows = batch[piece]
             yield {**_places(rows), **codec.get().assemble(rows["turns"])}
 
-    return map_batches(_gather_turns(turns, max_turns), assemble, _FORMATTED)
+    rows = _sized_turns(turns)
+    too_long = rows.groupBy("conv_id").agg((F.sum("n_bytes") > part_bytes).alias("is_long"))
+    long_ones = Lookup(too_long.where("is_long").select("conv_id"), ["conv_id"])
+    short = _gather_by(long_ones.join(rows, "left_anti"), "conv_id")
+    whole = short.withColumns({"part": F.lit(0), "is_whole": F.lit(True)})
+    no_offset = F.lit(0).cast("long")
+    formatted = map_batches(whole, assemble, _FORMATTED).withColumn("token_offset", no_offset)
+    if long_ones.table.count() == 0:
+        return formatted
+    cut = _cut(long_ones.join(rows, "left_semi"), part_bytes, cut_before)
+    parts = _gather_by(cut, "conv_id", "part").withColumn("is_whole", F.lit(False))
+    return formatted.unionByName(_with_offsets(checkpoint(map_batches(parts, assemble, _FORMATTED))))
+
+
+def join_parts(formatted: DataFrame) -> DataFrame:
+    """One example per conversation of ``format_chats``, the same whatever the size of its parts."""
+    contents = "input_ids", "loss_mask"
+    in_order = F.sort_array(F.collect_list(F.struct("token_offset", *contents)))
+    conversations = formatted.repartition("conv_id").groupBy("conv_id")
+    return conversations.agg(*(F.flatten(in_order[name]).alias(name) for name in contents))
 
 
 def read_chats(
@@ -149,30 +176,43 @@ def _places(rows: pa.RecordBatch) -> Columns:
     return {name: rows[name] for name in _PLACE}
 
 
-def _gather_turns(turns: DataFrame, max_turns: int) -> DataFrame:
-    """The turns of each conversation, or of each part of a long one, as an ordered array."""
+def _sized_turns(turns: DataFrame) -> DataFrame:
     turn = F.col("turn").cast("long")
     rows = turns.select(
         F.col("conv_id").cast("long").alias("conv_id"),
         F.struct(turn.isNull().alias("comes_last"), turn.alias("turn")).alias("order"),
         *(F.col(name).cast("string").alias(name) for name in ("role", "text")),
     ).fillna("")
-    too_long = rows.groupBy("conv_id").count().where(F.col("count") > max_turns)
-    long_ones = Lookup(too_long.select("conv_id"), ["conv_id"])
-    whole = _gather_by(long_ones.join(rows, "left_anti"), "conv_id").withColumns(
-        {"part": F.lit(0), "is_whole": F.lit(True)}
+    n_bytes = F.octet_length("role").cast("long") + F.octet_length("text") + _TURN_BYTES
+    return rows.withColumn("n_bytes", n_bytes)
+
+
+def _cut(rows: DataFrame, part_bytes: int, cut_before: str | None) -> DataFrame:
+    """Give each turn the ``part`` in which it begins, or in which the last turn of a role did."""
+    numbered = number_in_order(rows, "conv_id", F.col("n_bytes"))
+    cut = numbered.withColumn("part", quotient(F.col("place"), part_bytes))
+    if cut_before is None:
+        return cut
+    opening = F.min(F.when(F.col("role") == cut_before, F.col("place"))).alias("opening")
+    before = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    last_opened = F.max(F.when(F.col("opening").isNotNull(), F.col("part"))).over(before)
+    openings = cut.groupBy("conv_id", "part").agg(opening).withColumn("earlier", last_opened)
+    own = F.when(F.col("place") >= F.col("opening"), F.col("part"))
+    return attach(cut, openings, ["conv_id", "part"]).withColumn(
+        "part", F.coalesce(own, "earlier", F.lit(0))
     )
-    if long_ones.table.count() == 0:
-        return whole
-    numbered = number_in_order(long_ones.join(rows, "left_semi"), "conv_id")
-    cut = numbered.withColumn("part", quotient(F.col("place"), max_turns))
-    parts = _gather_by(cut, "conv_id", "part").withColumn("is_whole", F.lit(False))
-    return whole.unionByName(parts)
+
+
+def _with_offsets(parts: DataFrame) -> DataFrame:
+    lengths = parts.select("conv_id", "part", F.size("input_ids").alias("length"))
+    through = F.sum("length").over(Window.partitionBy("conv_id").orderBy("part"))
+    offsets = lengths.select("conv_id", "part", (through - F.col("length")).alias("token_offset"))
+    return attach(parts, offsets, ["conv_id", "part"])
 
 
 def _gather_by(rows: DataFrame, *key: str) -> DataFrame:
     turns = F.sort_array(F.collect_list(F.struct("order", "role", "text"))).alias("turns")
-    n_bytes = F.sum(F.octet_length("text")).alias("n_bytes")
+    n_bytes = F.sum("n_bytes").alias("n_bytes")
     # Shuffled first, since gathering turns on the map side would save nothing.
     return rows.repartition(*key).groupBy(*key).agg(turns, n_bytes)
 

@@ -16,13 +16,14 @@ from gridload.llm.jaccard.sets import Similarity
 from gridload.llm.language import NgramFeatures, identify_languages, train_language_model
 from gridload.llm.markov import train_randomness_model
 from gridload.llm.periodic import MIN_RUN_WORDS, find_runs
+from gridload.llm.replicas import list_files, read_files
 from gridload.llm.rows import ids_and_texts
 from gridload.llm.secret_samples import labelled_samples
 from gridload.llm.secret_scan import KNOWN_KINDS, SecretScanner, find_secrets
 from gridload.llm.token_counts import count_tokens
 from gridload.llm.tokenizer import Vocabulary
 from gridload.llm.trie import build_trie, with_end_digests
-from gridload.llm.warc import list_records, read_replicas
+from gridload.scratch import checkpoint
 from gridload.sources.folders import Folder
 
 # What a stored record takes besides its text: its id and its length.
@@ -35,10 +36,15 @@ def load_table(spark: SparkSession, folder: str, name: str = "documents") -> Dat
 
 
 def archive_audit(spark: SparkSession, data_dir: str, *, replicas: Sequence[str] = ()) -> DataFrame:
-    """Locate the damaged records in copies of a web archive, each a sub-folder of the data."""
+    """Locate the damaged records in copies of a web archive, each a sub-folder of the data.
+
+    A file whose name is not that of a WARC, WET or WAT file is reported as ``not_an_archive``.
+    """
     replicas = replicas or Folder(spark, data_dir).names()
-    files = read_replicas(spark, {replica: f"{data_dir}/{replica}" for replica in replicas})
-    return fixity.audit_replicas(fixity.build_trees(list_records(files)), replicas)
+    files = list_files(spark, {replica: f"{data_dir}/{replica}" for replica in replicas})
+    faults = fixity.audit_replicas(fixity.build_trees(read_files(files.where("is_archive"))), replicas)
+    others = files.where("NOT is_archive").select("replica", "file_name", F.col("size").alias("found_length"))
+    return faults.unionByName(others.withColumn("fault", F.lit("not_an_archive")), True)
 
 
 def token_counts(
@@ -60,11 +66,29 @@ def license_scan(spark: SparkSession, data_dir: str, *, percent: int = 80) -> Da
 
 
 def chat_examples(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tokenizer: str = "byte_bpe_50k.json",
+    example_bytes: int = 0,
+) -> DataFrame:
+    """Turn each conversation into token ids, with a loss mask over the assistant's texts.
+
+    A conversation is one example. Given ``example_bytes``, a longer one is cut into several of
+    about that size instead, each numbered as a ``part`` and beginning with a turn of the user.
+    """
+    turns, vocabulary = load_table(spark, data_dir, "conversations"), Vocabulary.read(tokenizer)
+    if example_bytes:
+        return chat.format_chats(turns, vocabulary, part_bytes=example_bytes, cut_before="user")
+    return chat.join_parts(chat.format_chats(turns, vocabulary))
+
+
+def chat_digests(
     spark: SparkSession, data_dir: str, *, tokenizer: str = "byte_bpe_50k.json"
 ) -> DataFrame:
-    """Turn each conversation into token ids, with a loss mask over the assistant's texts."""
-    turns = load_table(spark, data_dir, "conversations")
-    return chat.format_chats(turns, Vocabulary.read(tokenizer))
+    """Format each conversation and digest what its ids read back as, to prove a tokenizer lossless."""
+    turns, vocabulary = load_table(spark, data_dir, "conversations"), Vocabulary.read(tokenizer)
+    return chat.digest_chats(chat.read_chats(chat.format_chats(turns, vocabulary), vocabulary))
 
 
 def packing_plan(
@@ -124,8 +148,9 @@ def shard_manifest(spark: SparkSession, data_dir: str, *, shards: int = 40) -> D
         F.crc32("text").alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    grown = sharding.shard_of(F.col("doc_id"), [1.0] * (shards + 1))
-    return sharding.assign_shards(records, [1.0] * shards).withColumn("grown_shard", grown)
+    own, grown = (sharding.shard_of(F.col("doc_id"), [1.0] * n) for n in (shards, shards + 1))
+    placed = checkpoint(records.withColumns({"shard": own, "grown_shard": grown}))
+    return sharding.assign_slots(placed).select(*records.columns, "shard", "slot", "grown_shard")
 
 
 def near_duplicate_classes(

@@ -36,13 +36,19 @@ def shard_of(key: Column, weights: Sequence[float]) -> Column:
 def assign_shards(
     records: DataFrame, weights: Sequence[float], key: str = "doc_id", identity: str = "doc_id"
 ) -> DataFrame:
-    """Add ``shard``, which ``key`` decides, and ``slot``, the place in it from 0 without gaps.
+    """Add ``shard``, which ``key`` decides, and the ``slot`` that ``assign_slots`` gives."""
+    return assign_slots(records.withColumn("shard", shard_of(F.col(key), weights)), identity)
+
+
+def assign_slots(placed: DataFrame, identity: str = "doc_id") -> DataFrame:
+    """Add ``slot``, each record's place in its ``shard``, from 0 without gaps.
 
     Slots are in a pseudo-random order of ``identity``, which should tell records apart; that keeps
-    the work even when many share a key. Repeated rows take neighbouring slots of one shard.
+    the work even when many share a key. Repeated rows take neighbouring slots of one shard. These
+    two columns are read three times, so narrow records are best checkpointed first.
     """
-    placed = wrap(records, shard=shard_of(F.col(key), weights), identity=F.col(identity))
-    ranked = rank_in_groups(placed, "shard", group_sizes(placed, "shard"), ["identity"])
+    wrapped = wrap(placed, shard=F.col("shard"), identity=F.col(identity))
+    ranked = rank_in_groups(wrapped, "shard", group_sizes(wrapped, "shard"), ["identity"])
     return unwrap(ranked, shard=F.col("shard"), slot=F.col("rank"))
 
 

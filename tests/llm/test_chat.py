@@ -10,10 +10,18 @@ from pyspark.sql import functions as F
 from gridload.catalog import jobs_of
 from gridload.cli import main
 from gridload.llm import jobs
-from gridload.llm.chat import ChatTemplate, Escaper, digest_chats, format_chats, read_chats
+from gridload.llm.chat import (
+    ChatTemplate,
+    Escaper,
+    digest_chats,
+    format_chats,
+    join_parts,
+    read_chats,
+)
 from gridload.llm.tokenizer import Vocabulary
 from gridload.sources.store import Table
 from tests.llm.support import ODD_TEXTS, by_id, frame, library, prose, sample_rows
+from tests.support import assert_matches_statement, rows_of
 
 TOKENIZER = "byte_bpe_50k.json"
 TURN, TEXT, END = 50257, 50258, 50259
@@ -57,8 +65,8 @@ def test_content_cannot_forge_a_turn(spark, vocabulary):
     assert [read.formatted.count(marker) for marker in ChatTemplate().markers] == [1, 1, 1]
 
 
-@pytest.mark.parametrize("max_turns", [1024, 3])
-def test_odd_and_long_conversations_come_back_whole(spark, vocabulary, max_turns):
+@pytest.mark.parametrize("part_bytes", [2**20, 50])
+def test_odd_and_long_conversations_come_back_whole(spark, vocabulary, part_bytes):
     texts = [*ODD_TEXTS, FORGERY, FORGERY, prose(1, 60_000)]
     in_order = {
         1: [(turn - 5, "assistant", text) for turn, text in enumerate(texts)],
@@ -69,9 +77,9 @@ def test_odd_and_long_conversations_come_back_whole(spark, vocabulary, max_turns
         None: [(0, "assistant", "no conversation")],
     }
     rows = [(conv_id, *turn) for conv_id, turns in in_order.items() for turn in reversed(turns)]
-    formatted = format_chats(turns_of(spark, rows), vocabulary, max_turns=max_turns)
+    formatted = format_chats(turns_of(spark, rows), vocabulary, part_bytes=part_bytes)
     read = read_chats(formatted, vocabulary).cache()
-    assert read.agg(F.max(F.size("turns"))).first()[0] <= max_turns
+    assert read.agg(F.max(F.size("turns"))).first()[0] <= part_bytes // 16
     digests = by_id(digest_chats(read), "conv_id")
     for conv_id, turns in in_order.items():
         transcript = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in turns)
@@ -88,14 +96,37 @@ def test_odd_and_long_conversations_come_back_whole(spark, vocabulary, max_turns
 
 def test_a_long_conversation_of_tied_turns_is_cut_evenly_and_in_order(spark, vocabulary, at_scale):
     turns = sorted([*(("user", prose(n, 3)) for n in range(700)), *[("user", "go on")] * 350])
-    formatted = format_chats(
-        turns_of(spark, [(1, None, *turn) for turn in reversed(turns)]), vocabulary, max_turns=100
-    )
+    rows = turns_of(spark, [(1, None, *turn) for turn in reversed(turns)])
+    formatted = format_chats(rows, vocabulary, part_bytes=4000)
     parts = read_chats(formatted, vocabulary).orderBy("part").collect()
-    assert [(row.part, len(row.turns)) for row in parts] == list(enumerate([100] * 10 + [50]))
+    sizes = [sum(len(f"{role}{text}".encode()) + 16 for role, text in row.turns) for row in parts]
+    assert len(parts) > 9 and all(abs(size - 4000) < 60 for size in sizes[:-1])
     assert [turn for row in parts for turn in row.turns] == turns
 
 
+def test_a_long_conversation_is_one_example_whatever_the_size_of_its_parts(spark, vocabulary):
+    turns = turns_of(spark, [(1, n, ["assistant", "user"][n % 2], prose(n, 9)) for n in range(1025)])
+    (whole,) = format_chats(turns, vocabulary).collect()
+    parts = format_chats(turns, vocabulary, part_bytes=3000)
+    assert rows_of(join_parts(parts)) == [(1, whole.input_ids, whole.loss_mask)]
+    placed = rows_of(parts, "token_offset", "input_ids")
+    assert len(placed) > 20 and all(whole.input_ids[at:][: len(ids)] == ids for at, ids in placed)
+
+
+def test_separate_examples_begin_with_a_prompt(spark, vocabulary):
+    roles = ["system", *["user", "assistant"] * 20, *["tool", "assistant"] * 9, "user", "assistant"]
+    turns = [(role, prose(n, n % 7)) for n, role in enumerate(roles)]
+    rows = turns_of(spark, [(None, n, *turn) for n, turn in enumerate(turns)])
+    formatted = format_chats(rows, vocabulary, part_bytes=200, cut_before="user")
+    examples = [own for _, own in rows_of(read_chats(formatted, vocabulary), "part", "turns")]
+    assert len(examples) > 9 and {own[0].role for own in examples[1:]} == {"user"}
+    assert [turn for own in examples for turn in own] == turns
+
+
+def test_the_job_reads_back_what_its_statement_gives(spark, sample_dir):
+    assert_matches_statement(jobs.chat_digests(spark, sample_dir), jobs.chat_digests, sample_dir)
+
+
 def test_no_turns_give_no_conversations(spark, vocabulary):
     read = read_chats(format_chats(turns_of(spark, []), vocabulary), vocabulary)
     assert digest_chats(read).collect() == []
