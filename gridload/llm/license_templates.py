@@ -1,32 +1,56 @@
 """The licence notices and texts that a scan looks for by default, under their SPDX identifiers."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 
 class LicenseTemplate(NamedTuple):
-    """One way in which a licence is stated. Paragraphs are separated by an empty line."""
+    """One way in which a licence is stated.
+
+    A match must hold the ``required`` phrases of the text, each of two words or more. If there are
+    any words in ``followed_by``, one of them must come soon after it.
+    """
 
     license: str
     category: str
     text: str
+    required: tuple[str, ...] = ()
+    followed_by: str = ""
 
 
 PUBLIC_DOMAIN, PERMISSIVE, COPYLEFT = "public_domain", "permissive", "copyleft"
-RESTRICTED, RESERVED = "restricted", "reserved"
+RESTRICTED, UNKNOWN, RESERVED = "restricted", "unknown", "reserved"
 
 # From the fewest conditions to the most.
-CATEGORIES = (PUBLIC_DOMAIN, PERMISSIVE, COPYLEFT, RESTRICTED, RESERVED)
-
-# The usual one-sentence notices, each with a gap for a licence's name.
-_NOTICES = (
-    "Licensed under {}.",
-    "Released under {}.",
-    "Distributed under the terms of {}.",
-    "This work is licensed under {}.",
-    "This project is licensed under {}.",
-    "Text is available under {}.",
-    "License: {}",
+CATEGORIES = (PUBLIC_DOMAIN, PERMISSIVE, COPYLEFT, RESTRICTED, UNKNOWN, RESERVED)
+
+# What a text states that has a notice, but of no licence that the templates know.
+UNKNOWN_LICENSE = "LicenseRef-Unknown"
+
+# The verbs of the usual notices, which go on with "under" and a licence's name.
+_VERBS = ("Licensed", "Released", "Distributed", "Available", "Published")
+
+# Licences with their category, and the names by which notices call them.
+_NAMED_LICENSES = (
+    ("MIT", PERMISSIVE, ("MIT License",)),
+    ("ISC", PERMISSIVE, ("ISC License",)),
+    ("Zlib", PERMISSIVE, ("zlib License",)),
+    ("BSD-2-Clause", PERMISSIVE, ("BSD 2-Clause", "2-Clause BSD", "Simplified BSD")),
+    ("BSD-3-Clause", PERMISSIVE, ("BSD 3-Clause", "3-Clause BSD", "New BSD")),
+    ("CC0-1.0", PUBLIC_DOMAIN, ("CC0", "Creative Commons CC0", "Creative Commons Zero")),
+    ("Unlicense", PUBLIC_DOMAIN, ("Unlicense",)),
+)
+
+# Licences that come in versions: their short name, category, further names and versions.
+_VERSIONED_LICENSES = (
+    ("Apache", PERMISSIVE, ("Apache License", "Apache Software License"), ("1.0", "1.1", "2.0")),
+    ("MPL", COPYLEFT, ("Mozilla Public License",), ("1.1", "2.0")),
+    ("EPL", COPYLEFT, ("Eclipse Public License",), ("1.0", "2.0")),
+    ("GPL", COPYLEFT, ("GNU General Public License",), ("1.0", "2.0", "3.0")),
+    ("LGPL", COPYLEFT, ("GNU Lesser General Public License",), ("2.0", "2.1", "3.0")),
+    ("AGPL", COPYLEFT, ("GNU Affero General Public License",), ("3.0",)),
+    ("GFDL", COPYLEFT, ("GNU Free Documentation License",), ("1.2", "1.3")),
+    ("Elastic", RESTRICTED, ("Elastic License",), ("2.0",)),
 )
 
 # The elements of Creative Commons licences: their short and long names, and what they amount to.
@@ -38,13 +62,7 @@ _COMMONS_ELEMENTS = (
     ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", RESTRICTED),
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", RESTRICTED),
 )
-
-# The GNU licences: their short and long names, and their versions.
-_GNU_LICENSES = (
-    ("GPL", "GNU General Public License", ("2", "3")),
-    ("LGPL", "GNU Lesser General Public License", ("2.1", "3")),
-    ("AGPL", "GNU Affero General Public License", ("3",)),
-)
+_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 
 # The grants and file headers below are worded as their stewards publish them.
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -92,41 +110,57 @@ License, or (at your option) any later version."""
 _UNLICENSE_GRANT = "This is free and unencumbered software released into the public domain."
 
 
-def _named_licenses() -> Iterator[tuple[str, str, tuple[str, ...]]]:
-    """Each licence's identifier and category, and the names by which notices call it."""
-    yield "MIT", PERMISSIVE, ("the MIT License",)
-    yield "ISC", PERMISSIVE, ("the ISC License",)
-    yield "BSD-2-Clause", PERMISSIVE, ("the BSD 2-Clause License",)
-    yield "BSD-3-Clause", PERMISSIVE, ("the BSD 3-Clause License",)
-    yield "Apache-2.0", PERMISSIVE, ("the Apache License, Version 2.0", "the Apache 2.0 License")
-    yield "MPL-2.0", COPYLEFT, ("the Mozilla Public License 2.0",)
-    yield "CC0-1.0", PUBLIC_DOMAIN, ("CC0 1.0",)
-    for short, name, versions in _GNU_LICENSES:
-        for version in versions:
-            names = f"the {name}, version {version}", f"the GNU {short} v{version}"
-            yield f"{short}-{float(version)}", COPYLEFT, names
+def _versioned_licenses() -> Iterator[tuple[str, str, tuple[str, ...], tuple[str, ...]]]:
+    yield from _VERSIONED_LICENSES
     for short, name, category in _COMMONS_ELEMENTS:
-        for version, reach in (("3.0", "Unported"), ("4.0", "International")):
-            names = f"CC {short} {version}", f"a Creative Commons {name} {version} {reach} License"
-            yield f"CC-{short}-{version}", category, names
+        # Before 4.0, "NoDerivatives" was shortened and "ShareAlike" often two words.
+        older = name.replace("NoDerivatives", "NoDerivs").replace("ShareAlike", "Share Alike")
+        names = (f"Creative Commons {spelling}" for spelling in dict.fromkeys([name, older, short]))
+        yield f"CC-{short}", category, tuple(names), _COMMONS_VERSIONS
+
+
+def _notices(identifier: str, category: str, names: Iterable[str]) -> Iterator[LicenseTemplate]:
+    """Each name after "under", as a label's value, and as the second of two licences."""
+    for name in names:
+        for verb in _VERBS:
+            yield LicenseTemplate(identifier, category, f"{verb} under {name}", (f"under {name}",))
+        for lead in ("License:", "License or"):
+            yield _word_for_word(identifier, category, f"{lead} {name}")
+
+
+def _tags(identifier: str, category: str) -> Iterator[LicenseTemplate]:
+    for lead in ("SPDX-License-Identifier:", "License:", "Licensed under"):
+        yield _word_for_word(identifier, category, f"{lead} {identifier}")
+
+
+def _word_for_word(identifier: str, category: str, text: str) -> LicenseTemplate:
+    return LicenseTemplate(identifier, category, text, (text,))
 
 
 def _default_templates() -> Iterator[LicenseTemplate]:
-    for identifier, category, names in _named_licenses():
-        yield LicenseTemplate(identifier, category, f"SPDX-License-Identifier: {identifier}")
-        for text in (notice.format(name) for notice in _NOTICES for name in names):
-            yield LicenseTemplate(identifier, category, text)
-    for short, name, versions in _GNU_LICENSES:
+    for identifier, category, names in _NAMED_LICENSES:
+        yield from (*_tags(identifier, category), *_notices(identifier, category, names))
+    for short, category, names, versions in _versioned_licenses():
+        abbreviations = [short] * short.isupper()
+        yield from _notices(f"LicenseRef-{short}-Unknown-Version", UNKNOWN, [*abbreviations, *names])
         for version in versions:
-            header = _GNU_HEADER.format(name=name, version=version)
-            yield LicenseTemplate(f"{short}-{float(version)}", COPYLEFT, header)
+            identifier, spellings = f"{short}-{version}", [f"{n} {version}" for n in (short, *names)]
+            yield from (*_tags(identifier, category), *_notices(identifier, category, spellings))
+            if short.endswith("GPL"):
+                header = _GNU_HEADER.format(name=names[0], version=version)
+                required = f"under the {names[0]}", f"Foundation, either version {version}"
+                yield LicenseTemplate(identifier, category, header, required)
+    yield _word_for_word(UNKNOWN_LICENSE, UNKNOWN, "SPDX-License-Identifier:")
+    for verb in _VERBS:
+        notice = _word_for_word(UNKNOWN_LICENSE, UNKNOWN, f"{verb} under")
+        yield notice._replace(followed_by="license licenses proprietary EULA")
     yield LicenseTemplate("MIT", PERMISSIVE, _MIT_GRANT)
     yield LicenseTemplate("ISC", PERMISSIVE, _ISC_GRANT)
     yield LicenseTemplate("BSD-2-Clause", PERMISSIVE, _BSD_GRANT)
     yield LicenseTemplate("BSD-3-Clause", PERMISSIVE, f"{_BSD_GRANT}\n\n{_BSD_THIRD_CLAUSE}")
-    yield LicenseTemplate("Apache-2.0", PERMISSIVE, _APACHE_HEADER)
-    yield LicenseTemplate("MPL-2.0", COPYLEFT, _MOZILLA_HEADER)
-    yield LicenseTemplate("Unlicense", PUBLIC_DOMAIN, _UNLICENSE_GRANT)
+    yield LicenseTemplate("Apache-2.0", PERMISSIVE, _APACHE_HEADER, ("Apache License 2.0",))
+    yield LicenseTemplate("MPL-2.0", COPYLEFT, _MOZILLA_HEADER, ("Mozilla Public License 2.0",))
+    yield LicenseTemplate("Unlicense", PUBLIC_DOMAIN, _UNLICENSE_GRANT, ("public domain",))
     yield LicenseTemplate("LicenseRef-All-Rights-Reserved", RESERVED, "All rights reserved.")
 
 

@@ -1,21 +1,18 @@
 """Recognising licences by the Dice coefficient over word bigrams, in built-in functions alone.
 
-A notice is a small part of its document, so each sentence, line and run of paragraphs is compared
-with the templates by itself, as is the whole text. Two exact bounds spare nearly all comparisons:
-
-- Sets of a and b bigrams reach a coefficient of t only if a * t <= b * (2 - t) and the reverse. So
-  a passage is joined, on its size, only to the templates that this leaves.
-- A match lacks only so many of a template's bigrams, so it must hold one of a few telling ones.
-  Documents and passages without any are dropped at once.
-
-A notice may also share its sentence with other words. So each template is compared with every
-window of as many words as its own that holds a telling bigram, whatever the punctuation.
+A notice is a small part of its document, so templates are compared with passages. Sets of a and b
+bigrams reach a coefficient of t only if a * t <= b * (2 - t) and the reverse. These size bounds say
+how long a passage can be, rule out the templates that a text is too short for, and mean that a match
+must hold one of a few telling bigrams. A template is tried only where the text has one of those.
+
+Notices of different licences share most of their words. So a match must also hold the bigrams of the
+licence's name and version, and where matches overlap, only the best agreeing one counts. Each text is
+split once, into stretches of bounded size, and the work is linear in its length.
 """
 
 import json
-import re
-from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,19 +21,23 @@ from gridload.functions.numbers import ceil_quotient, quotient
 from gridload.llm.license_templates import CATEGORIES, DEFAULT_TEMPLATES, LicenseTemplate
 from gridload.llm.rows import ids_and_texts
 from gridload.operators.joins import join_on
+from gridload.scratch import checkpoint
 
 # Templates are broadcast, and this bounds their size.
 MAX_TEMPLATE_CHARS = 5_000_000
+# Words that notices of the same licence have or lack at will.
+FILLERS = ("a", "an", "the", "terms", "of", "either", "gnu", "v", "version")
+# How many words after a passage may hold one that its template is ``followed_by``.
+FOLLOWING_WORDS = 6
 
-_TEMPLATES = "array<struct<template: int, license: string, category: string, text: string>>"
-_TELLING = "array<struct<length: int, telling: array<string>>>"
-_WORD = r"[\p{L}\p{N}]+"
-_LINE_END = r"\n"
-_SENTENCE_END = r"(?<=[.!?])\s"
-# A line without a word, such as the bare comment sign between two paragraphs of a file's header.
-_PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*+\n[^\p{L}\p{N}]*+"
-# Runs of these many paragraphs are always tried, as a notice may be set out unlike its template.
-_SHORT_RUNS = range(1, 7)
+_TEMPLATES = """array<struct<template: int, license: string, category: string, text: string,
+    required: array<string>, followed_by: string>>"""
+# Letters, or a number without a final ".0".
+_WORD = r"(\p{L}++|\p{N}++(?:\.[1-9]\p{N}*+)?)(?:\.0\b)?"
+_SPELLINGS = {"licenc": "licens", "gplv": "gpl "}
+_SPDX_TAG = "spdx-license-identifier:"
+# An identifier that follows the tag or the last match, and the operator after it.
+_SPDX_OPERAND = rf"((?:{_SPDX_TAG}|\G(?!^))[ (]*+[\w.+-]++(?: with [\w.-]++)?\)*+) (?:or|and) "
 
 
 def license_matches(
@@ -44,48 +45,24 @@ def license_matches(
 ) -> DataFrame:
     """``doc_id``, ``license``, ``category`` and best ``dice`` for each licence of each document.
 
-    A passage states the licence of the template that it is closest to, if their coefficient reaches
-    ``percent``; of equally close ones, that with the most conditions, then the last by name. Case,
-    punctuation and spacing do not matter, nor the British spelling of the word for a licence. A
-    template that is wholly part of another licence's does not count where that one is found too.
-
-    Any window of as many words as a template can match that one too. Where such windows overlap,
-    the one that agrees best with its template says which licence is meant.
+    A passage states a template's licence if their coefficient reaches ``percent``, it has all that
+    the template requires, and "not" does not precede it. Of equally good readings, that with the
+    most conditions counts, then the last by name. Case, punctuation, line breaks and ``FILLERS`` do
+    not matter, nor the British spelling. An SPDX expression states each licence that it names.
     """
     if not 1 <= percent <= 100:
         raise ValueError("the percentage must be from 1 to 100")
-    catalogue = _catalogue(docs.sparkSession, templates, percent)
-    telling_by_length = _telling_bigrams(catalogue)
-    telling = set().union(*telling_by_length.values())
-    candidates = _that_might_match(ids_and_texts(docs), telling)
-    each_passage = F.explode(_passages(F.col("text"), F.col("paragraphs"), _run_lengths(templates)))
-    passages = (
-        candidates.select("doc_id", "text", F.split("text", _PARAGRAPH_END).alias("paragraphs"))
-        .select("doc_id", each_passage.alias("text"))
-        .transform(_that_might_match, telling)
-        .select("doc_id", F.xxhash64("words").alias("passage"), _bigrams("words").alias("bigrams"))
-        .withColumn("size", F.size("bigrams").cast("long"))
-    )
-    sizes = catalogue.select("template", F.explode(F.sequence("least", "most")).alias("size"))
-    closest = (
-        passages.join(F.broadcast(sizes), "size")
-        .join(F.broadcast(catalogue), "template")
-        .transform(_that_match, percent)
-        .groupBy("doc_id", "passage")
-        .agg(F.max("match").alias("match"))
-    )
-    in_windows = (
-        _windows(candidates, telling_by_length)
-        .join(F.broadcast(catalogue), "length")
-        .transform(_that_match, percent)
-        .transform(_best_readings)
+    catalogue = checkpoint(_catalogue(docs.sparkSession, templates, percent))
+    anchors = checkpoint(_anchors(catalogue))
+    cues, longest = anchors.agg(F.collect_set("cue"), F.max("longest")).first()
+    candidates = (
+        _stretches(ids_and_texts(docs), cues, (longest or 0) + FOLLOWING_WORDS + 2)
+        .join(F.broadcast(anchors.drop("longest")), "bigram")
+        .join(F.broadcast(catalogue.drop("words")), "template")
+        .where(F.size("bigrams") >= F.col("least"))
     )
     return (
-        closest.select("doc_id", "match")
-        .unionByName(in_windows)
-        .groupBy("doc_id")
-        .agg(F.collect_set("match").alias("matches"))
-        .select("doc_id", F.inline(F.filter("matches", lambda own: ~_is_part_of_another(own))))
+        _best_readings(_that_match(_passages(candidates), percent))
         .groupBy("doc_id", "license", "category")
         .agg(F.max("dice").alias("dice"))
     )
@@ -112,168 +89,162 @@ def scan_licenses(
     )
 
 
-def _words(text: Column) -> Column:
-    plain = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    return F.regexp_extract_all(plain, F.lit(_WORD), 0)
+def _once(value: Column) -> Column:
+    """A value behind a generator, so that no filter on it is pushed down to compute it again."""
+    return F.explode(F.array(value))
 
 
-def _bigrams(words: str) -> Column:
-    n_pairs = F.greatest(F.size(words) - 1, F.lit(0))
-    firsts, seconds = F.slice(words, 1, n_pairs), F.slice(words, 2, n_pairs)
-    return F.array_distinct(F.zip_with(firsts, seconds, lambda a, b: F.concat_ws(" ", a, b)))
+def _all_words(text: Column) -> Column:
+    plain = F.lower(text)
+    for spelling, usual in _SPELLINGS.items():
+        plain = F.replace(plain, F.lit(spelling), F.lit(usual))
+    tagged = F.regexp_replace(plain, _SPDX_OPERAND, f"$1 {_SPDX_TAG} ")
+    return F.regexp_extract_all(F.when(plain.contains(_SPDX_TAG), tagged).otherwise(plain), F.lit(_WORD))
 
 
-def _run_lengths(templates: Sequence[LicenseTemplate]) -> list[int]:
-    """How many paragraphs a passage may have: a few, or as many as some template."""
-    own = (len(re.split(r"\n\s*\n", template.text.strip())) for template in templates)
-    return sorted({*_SHORT_RUNS, *own})
+def _without_fillers(words: Column) -> Column:
+    return reduce(F.array_remove, FILLERS, words)
 
 
-def _passages(text: Column, paragraphs: Column, run_lengths: Sequence[int]) -> Column:
-    def runs_of(length: int) -> Column:
-        return F.transform(
-            paragraphs, lambda _, at: F.array_join(F.slice(paragraphs, at + 1, length), "\n")
-        )
+def _hashes(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
 
-    runs = map(runs_of, run_lengths)
-    pieces = F.split(text, _LINE_END), F.split(text, _SENTENCE_END), F.array(text)
-    return F.array_distinct(F.concat(*pieces, *runs))
 
+def _bigrams(hashes: Column) -> Column:
+    n_pairs = F.greatest(F.size(hashes) - 1, F.lit(0))
+    firsts, seconds = F.slice(hashes, 1, n_pairs), F.slice(hashes, 2, n_pairs)
+    return F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
 
-def _windows(docs: DataFrame, telling: dict[int, set[str]]) -> DataFrame:
-    """``start``, ``length`` and ``bigrams`` of the windows with a bigram telling at that length.
 
-    The ``words`` are first cut into overlapping stretches, so that no row repeats a whole document.
-    """
-    step, length = max(telling, default=1), F.col("length")
-    listed = json.dumps([{"length": n, "telling": sorted(own)} for n, own in telling.items()])
+def _strictness(category: Column) -> Column:
+    """A category's place in ``CATEGORIES``. Any other counts as having the most conditions."""
+    place = F.nullif(F.array_position(F.lit(list(CATEGORIES)), category), F.lit(0))
+    return F.coalesce(place, F.lit(len(CATEGORIES) + 1)).alias("strictness")
 
-    def stretch(offset: Column) -> Column:
-        words = F.slice("words", offset + 1, 2 * step)
-        return F.struct(offset.alias("offset"), words.alias("words"))
 
-    def mark(word: Column, at: Column) -> Column:
-        bigram = F.concat_ws(" ", word, F.get("words", at + 1))
-        return F.struct(at.alias("at"), bigram.alias("bigram"))
+def _catalogue(
+    spark: SparkSession, templates: Sequence[LicenseTemplate], percent: int
+) -> DataFrame:
+    """The templates, the ``least`` bigrams that a match shares, and the ``longest`` it can be."""
+    if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
+        raise ValueError(f"the templates have more than {MAX_TEMPLATE_CHARS} characters")
 
-    def new_starts(own: Column, number: Column) -> Column:
-        first = F.greatest(own.at - length + 2, F.get("own", number - 1).at + 1, F.lit(0))
-        last = F.least(own.at, F.size("words") - length, F.lit(step - 1))
-        return F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
+    def bigrams_of(text: Column) -> Column:
+        return _bigrams(_hashes(_without_fillers(_all_words(text))))
 
-    stretches = F.transform(F.sequence(F.lit(0), F.size("words") - 1, F.lit(step)), stretch)
-    any_length = set().union(*telling.values())
-    marks = F.filter(F.transform("words", mark), lambda one: one.bigram.isin(any_length))
+    listed = json.dumps([{"template": n, **one._asdict()} for n, one in enumerate(templates)])
+    size, length = F.size("wording").cast("long"), F.size("words") - 1
+    most = quotient(size * (200 - percent), percent)
     return (
-        docs.select("doc_id", F.xxhash64("words").alias("passage"), F.inline(stretches))
-        .withColumn("marks", F.explode(F.array(marks)))
-        .where(F.size("marks") > 0)
-        .select("*", F.inline(F.from_json(F.lit(listed), _TELLING)))
-        .withColumn("own", F.filter("marks", lambda one: F.array_contains("telling", one.bigram)))
-        .withColumn("at", F.explode(F.flatten(F.transform("own", new_starts))))
-        .withColumn("words", F.slice("words", F.col("at") + 1, length))
-        .withColumn("start", F.col("offset") + F.col("at"))
-        .select("doc_id", "passage", "start", "length", _bigrams("words").alias("bigrams"))
+        spark.range(1, numPartitions=1)
+        .select(F.inline(F.from_json(F.lit(listed), _TEMPLATES)))
+        .withColumn("words", _without_fillers(_all_words(F.col("text"))))
+        .withColumn("wording", F.array_distinct(_bigrams(_hashes(F.col("words")))))
+        .withColumn("required", F.flatten(F.transform("required", bigrams_of)))
+        .withColumn("followed_by", _hashes(_all_words(F.col("followed_by"))))
+        .withColumn("strictness", _strictness(F.col("category")))
+        .withColumn("least", ceil_quotient(size * percent, 200 - percent))
+        .withColumns({"length": length, "longest": (length + most - size).cast("int")})
+        .drop("text")
     )
 
 
-def _that_match(pairs: DataFrame, percent: int) -> DataFrame:
-    """The close pairs of ``bigrams`` and a template, with their ``match`` and ``agreement``.
+def _anchors(catalogue: DataFrame) -> DataFrame:
+    """For each template its telling bigrams, each with its ``place`` and its longer word as ``cue``.
 
-    The agreement is the number of bigrams that both have, less those that only one has.
+    One required bigram is enough; without any, so many that the others are too few for a match.
+    Those of the fewest templates are taken, and then the longest, as they are the rarest.
     """
-    common = F.size(F.array_intersect("bigrams", "template_bigrams")).cast("long")
-    both = F.size("bigrams").cast("long") + F.size("template_bigrams")
-    dice = (2 * common / both).alias("dice")
-    match = F.struct(dice, "strictness", "license", "category", "template_bigrams")
-    close = pairs.where(200 * common >= percent * both)
-    return close.withColumns({"match": match, "agreement": 3 * common - both})
+    first, second = (F.get("words", F.col("place") + step) for step in (0, 1))
+    is_free = F.size("required") == 0
+    pairs = catalogue.select("*", F.posexplode(_bigrams(_hashes("words"))).alias("place", "bigram"))
+    eligible = pairs.where(is_free | F.array_contains("required", F.col("bigram"))).select(
+        *("template", "longest", "place", "bigram"),
+        F.when(F.length(first) < F.length(second), second).otherwise(first).alias("cue"),
+        F.when(is_free, F.size("wording") - F.col("least") + 1).otherwise(1).alias("n_telling"),
+    )
+    rarest = Window.partitionBy("template").orderBy("n_holders", -F.length("cue"), "bigram")
+    return (
+        eligible.withColumn("n_holders", F.count("*").over(Window.partitionBy("bigram")))
+        .withColumn("rank", F.dense_rank().over(rarest))
+        .where(F.col("rank") <= F.col("n_telling"))
+        .drop("n_holders", "n_telling", "rank")
+    )
 
 
-def _best_readings(windows: DataFrame) -> DataFrame:
-    """``doc_id`` and ``match`` of the windows whose licence prevails where they overlap.
+def _stretches(docs: DataFrame, cues: Sequence[str], margin: int) -> DataFrame:
+    """Each ``bigram`` of the texts with a cue, ``at`` its place among the ``bigrams`` around it.
 
-    Notices of related licences differ in a word or two, so each resembles the others' templates.
-    Windows claim their words in order of agreement, and a licence left without words is not meant.
+    Those and their words' ``hashes`` begin at an ``offset`` and reach a ``margin`` either way.
     """
 
-    def claim(taken: Column, own: Column) -> Column:
-        clashes = F.exists(taken, lambda other: (other.start < own.end) & (own.start < other.end))
-        return F.when(clashes, taken).otherwise(F.concat(taken, F.array(own)))
-
-    def is_meant(own: Column) -> Column:
-        return F.array_contains("taken.match.license", own.license)
+    def stretch(start: Column) -> Column:
+        offset = F.greatest(start - margin, F.lit(0))
+        hashes = F.slice("hashes", offset + 1, start - offset + 2 * margin)
+        return F.struct(offset.alias("offset"), (start - offset).alias("lead"), hashes.alias("hashes"))
 
-    in_order = Window.partitionBy("doc_id", "passage").orderBy("start")
-    reached = F.max("end").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
-    readings = F.collect_set(F.struct("agreement", "match", "start", "end"))
-    claims = F.aggregate("readings", F.slice("readings", 1, 1), claim)
+    starts = F.sequence(F.lit(0), F.size("hashes") - 1, F.lit(margin))
+    own = F.posexplode(F.slice("bigrams", F.col("lead") + 1, margin)).alias("at", "bigram")
     return (
-        windows.withColumn("end", F.col("start") + F.col("length"))
-        .withColumn("is_apart", F.col("start") >= reached)
-        .withColumn("overlap", F.count_if("is_apart").over(in_order))
-        .groupBy("doc_id", "passage", "overlap")
-        .agg(F.sort_array(readings, asc=False).alias("readings"))
-        .withColumn("taken", F.explode(F.array(claims)))
-        .select("doc_id", F.explode(F.filter("readings.match", is_meant)).alias("match"))
+        docs.withColumn("words", _once(_all_words(F.col("text"))))
+        .where(F.exists("words", lambda word: word.isin(cues)))
+        .withColumn("text_hash", F.xxhash64("text"))
+        .withColumn("hashes", _once(_hashes(_without_fillers(F.col("words")))))
+        .select("doc_id", "text_hash", F.inline(F.transform(starts, stretch)))
+        .withColumn("bigrams", _once(_bigrams(F.col("hashes"))))
+        .select("*", own)
+        .withColumn("at", F.col("at") + F.col("lead"))
     )
 
 
-def _is_part_of_another(own: Column) -> Column:
-    def includes(other: Column) -> Column:
-        is_larger = F.size(other.template_bigrams) > F.size(own.template_bigrams)
-        lacks = F.size(F.array_except(own.template_bigrams, other.template_bigrams))
-        return (other.license != own.license) & is_larger & (lacks == 0)
-
-    return F.exists("matches", includes)
+def _passages(candidates: DataFrame) -> DataFrame:
+    """Lay each template over its anchor, and find the ``first`` and ``last`` of its bigrams there.
 
+    Its window is also widened to the upper size bound, on either side, to take in added words.
+    """
+    aligned, spare = F.col("at") - F.col("place"), F.col("longest") - F.col("length")
 
-def _strictness(category: Column) -> Column:
-    """A category's place in ``CATEGORIES``. Any other counts as having the most conditions."""
-    place = F.nullif(F.array_position(F.lit(list(CATEGORIES)), category), F.lit(0))
-    return F.coalesce(place, F.lit(len(CATEGORIES) + 1)).alias("strictness")
+    def window(before: Column | int, after: Column | int) -> Column:
+        start = F.greatest(aligned - before, F.lit(0))
+        bigrams = F.slice("bigrams", start + 1, aligned + F.col("length") + after - start)
+        return F.struct(start.alias("start"), bigrams.alias("window"))
 
+    def place_of(number: int) -> Column:
+        within = F.array_position("window", F.try_element_at("common", F.lit(number)))
+        return F.col("start") + within.cast("int") - 1
 
-def _catalogue(
-    spark: SparkSession, templates: Sequence[LicenseTemplate], percent: int
-) -> DataFrame:
-    """The templates with a bigram, and the ``least`` and ``most`` that a match of each can have."""
-    if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
-        raise ValueError(f"the templates have more than {MAX_TEMPLATE_CHARS} characters")
-    listed = json.dumps([{"template": n, **one._asdict()} for n, one in enumerate(templates)])
-    size = F.size("template_bigrams").cast("long")
     return (
-        spark.range(1, numPartitions=1)
-        .select(F.inline(F.from_json(F.lit(listed), _TEMPLATES)))
-        .withColumn("words", _words(F.col("text")))
-        .withColumn("length", F.size("words"))
-        .withColumn("template_bigrams", _bigrams("words"))
-        .withColumn("strictness", _strictness(F.col("category")))
-        .withColumn("least", ceil_quotient(size * percent, 200 - percent))
-        .withColumn("most", quotient(size * (200 - percent), percent))
-        .where(size > 0)
-        .drop("text", "words")
+        candidates.where(~F.get("hashes", aligned - 1).eqNullSafe(F.xxhash64(F.lit("not"))))
+        .select("*", F.inline(F.array(window(0, 0), window(spare, 0), window(0, spare))))
+        .withColumn("common", _once(F.array_intersect("window", "wording")))
+        .where(F.size("common") >= F.col("least"))
+        .withColumns({"first": place_of(1), "last": place_of(-1)})
     )
 
 
-def _telling_bigrams(catalogue: DataFrame) -> dict[int, set[str]]:
-    """Bigrams such that a passage without any has fewer than ``least`` of every template's.
-
-    They are listed by the templates' ``length``. The longest are taken, as they are the rarest.
-    """
-    telling = defaultdict(set)
-    for length, bigrams, least in catalogue.select("length", "template_bigrams", "least").collect():
-        telling[length].update(sorted(bigrams, key=len)[least - 1 :])
-    return telling
-
-
-def _that_might_match(texts: DataFrame, telling: set[str]) -> DataFrame:
-    """The rows whose ``text`` has a telling bigram, with its ``words``."""
-    openers = {bigram.partition(" ")[0] for bigram in telling}
+def _that_match(passages: DataFrame, percent: int) -> DataFrame:
+    """The matches, with their ``agreement``: the bigrams that both have, less those only one has."""
+    first, last = F.col("first"), F.col("last")
+    size = F.size(F.array_distinct(F.slice("bigrams", first + 1, last - first + 1)))
+    common, both = F.size("common").cast("long"), size.cast("long") + F.size("wording")
+    following = F.slice("hashes", last + 3, FOLLOWING_WORDS)
+    return (
+        passages.where(F.size(F.array_except("required", "common")) == 0)
+        .where((F.size("followed_by") == 0) | F.arrays_overlap(following, "followed_by"))
+        .where(200 * common >= percent * both)
+        .withColumns({"dice": 2 * common / both, "agreement": 3 * common - both})
+    )
 
-    def opens_one(word: Column, place: Column) -> Column:
-        return word.isin(openers) & F.concat_ws(" ", word, F.get("words", place + 1)).isin(telling)
 
-    # Behind a generator, the words are found once and not again wherever the filter uses them.
-    split = texts.withColumn("words", F.explode(F.array(_words(F.col("text")))))
-    return split.where(F.size(F.filter("words", opens_one)) > 0)
+def _best_readings(matches: DataFrame) -> DataFrame:
+    """The matches that agree best of all that cover their middle."""
+    first, last = F.col("offset") + F.col("first"), F.col("offset") + F.col("last")
+    is_middle = (F.col("position") == quotient(first + last, 2)).alias("is_middle")
+    reading = F.struct("agreement", "dice", "strictness", "license", "category", is_middle)
+    return (
+        matches.withColumn("position", F.explode(F.sequence(first, last)))
+        .groupBy("doc_id", "text_hash", "position")
+        .agg(F.max(reading).alias("reading"))
+        .where("reading.is_middle")
+        .select("doc_id", "reading.*")
+    )

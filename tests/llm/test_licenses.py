@@ -2,13 +2,20 @@
 
 import itertools
 import re
+import time
 
 import pytest
 from pytest import approx
 
 from gridload.llm import jobs
-from gridload.llm.license_templates import CATEGORIES, DEFAULT_TEMPLATES, LicenseTemplate
-from gridload.llm.licenses import license_matches, scan_licenses
+from gridload.llm.license_templates import (
+    CATEGORIES,
+    DEFAULT_TEMPLATES,
+    UNKNOWN_LICENSE,
+    LicenseTemplate,
+)
+from gridload.llm.licenses import FILLERS, FOLLOWING_WORDS, license_matches, scan_licenses
+from tests.llm.labelled_notices import LABELLED
 from tests.llm.support import ODD_TEXTS, by_id, documents, edited, plan_of, prose, sample_rows
 from tests.support import rows_of
 
@@ -22,44 +29,32 @@ NOTICES = {
 
 
 def words(text):
-    return re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
+    plain = text.lower().replace("licenc", "licens").replace("gplv", "gpl ")
+    found = re.findall(r"[^\W\d_]+|\d+(?:\.\d+)?", plain)
+    return [word.removesuffix(".0") for word in found if word not in FILLERS]
 
 
-def bigrams(text):
-    return set(itertools.pairwise(words(text)))
-
-
-def in_every_window(text, templates):
-    all_words, readings = words(text), []
-    for (name, kind, wording), other in templates:
-        length = len(words(wording))
-        for start in range(len(all_words) - length + 1):
-            own = set(itertools.pairwise(all_words[start : start + length]))
-            if (dice := 2 * len(own & other) / (len(own) + len(other))) >= 0.8:
-                rank = len(own & other) - len(own ^ other), dice, CATEGORIES.index(kind), name
-                readings.append((rank, set(range(start, start + length)), (dice, name, other)))
-    taken = {}
-    for (*_, name), places, _ in sorted(readings, key=lambda one: one[0], reverse=True):
-        if places.isdisjoint(taken):
-            taken |= dict.fromkeys(places, name)
-    return [match for *_, match in readings if match[1] in taken.values()]
+def bigrams(*texts):
+    return {pair for text in texts for pair in itertools.pairwise(words(text))}
 
 
 def brute_force(text, templates):
-    paragraphs = re.split(r"\n[^\w\n]*\n\W*", text)
-    runs = ["\n".join(paragraphs[i : i + n]) for i in range(len(paragraphs)) for n in range(1, 7)]
-    matches = in_every_window(text, templates)
-    for own in map(bigrams, {text, *runs, *text.split("\n"), *re.split(r"(?<=[.!?])\s", text)}):
-        dice, _, name, theirs = max(
-            (2 * len(own & other) / (len(own) + len(other)), CATEGORIES.index(kind), name, other)
-            for (name, kind, _), other in templates
-        )
-        matches += [(dice, name, theirs)] * (dice >= 0.8)
-    return {
-        name: dice
-        for dice, name, own in sorted(matches)
-        if not any(own < theirs and name != other for _, other, theirs in matches)
-    }
+    """The best coefficient of each licence that prevails, over all runs of words."""
+    all_words, readings = words(text), []
+    pairs = list(itertools.pairwise(all_words))
+    for template, wording, required in templates:
+        hits = [at for at, pair in enumerate(pairs) if pair in wording]
+        for first, last in itertools.combinations_with_replacement(hits, 2):
+            own, wanted = set(pairs[first : last + 1]), set(words(template.followed_by))
+            dice = 2 * len(own & wording) / (len(own) + len(wording))
+            goes_on = not wanted or wanted & set(all_words[last + 2 :][:FOLLOWING_WORDS])
+            if dice >= 0.8 and required <= own and goes_on:
+                agreement = len(own & wording) - len(own ^ wording)
+                rank = agreement, dice, CATEGORIES.index(template.category), template.license
+                readings.append((rank, first, last))
+    best = {at: rank for rank, first, last in sorted(readings) for at in range(first, last + 1)}
+    meant = (rank for rank, first, last in readings if best[(first + last) // 2] == rank)
+    return {name: dice for dice, name in sorted(rank[1::2] for rank in meant)}
 
 
 def test_pruning_loses_no_match(spark):
@@ -69,7 +64,7 @@ def test_pruning_loses_no_match(spark):
         f"{prose(seed, 20)}\n\n{edited(template.text, seed % (2 + len(template.text) // 30), seed)}"
         for seed, template in enumerate(chosen)
     ]
-    templates = [(template, bigrams(template.text)) for template in DEFAULT_TEMPLATES]
+    templates = [(one, bigrams(one.text), bigrams(*one.required)) for one in DEFAULT_TEMPLATES]
     expected = [
         (i, *hit) for i, text in enumerate(texts) for hit in brute_force(text, templates).items()
     ]
@@ -78,13 +73,52 @@ def test_pruning_loses_no_match(spark):
     assert rows_of(found, "doc_id", "license", "dice") == sorted(expected)
 
 
+def test_a_notice_states_only_the_licence_that_it_names_wherever_it_is_wrapped(spark):
+    # Made-up sentences and a made-up company.
+    commons = "a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License"
+    cases = {
+        "Distributed under the terms of the Acme Proprietary Agreement.": [UNKNOWN_LICENSE],
+        "This project is licensed under the Elastic License 2.0.": ["Elastic-2.0"],
+        "The aid was distributed under the terms of the peace treaty of 1920.": [],
+        "This project is licensed under the Apache License, Version 1.1.": ["Apache-1.1"],
+        f"This work is licensed under {commons}.": ["CC-BY-NC-ND-3.0"],
+        "This work is licensed under CC BY-NC 2.0.": ["CC-BY-NC-2.0"],
+        "Released under the GNU GPL, version 2.5.": ["LicenseRef-GPL-Unknown-Version"],
+        "It is not released under the MIT License.": [],
+    }
+    texts = {
+        f"{text[: gap.start()]}\n{text[gap.end() :]}": licenses
+        for text, licenses in cases.items()
+        for gap in re.finditer(" |$", text)
+    }
+    texts["SPDX-License-Identifier: MIT OR GPL-3.0"] = ["GPL-3.0", "MIT"]
+    texts["SPDX-License-Identifier: (Zlib OR Acme-1.0) AND ISC"] = ["ISC", UNKNOWN_LICENSE, "Zlib"]
+    found = scan_licenses(documents(spark, list(texts)))
+    assert rows_of(found, "doc_id", "licenses") == list(enumerate(texts.values()))
+
+
+def test_precision_and_recall_on_texts_labelled_by_hand(spark, record_property):
+    found = set(rows_of(license_matches(documents(spark, list(LABELLED))), "doc_id", "license"))
+    labels = {(n, name) for n, names in enumerate(LABELLED.values()) for name in names.split()}
+    record_property("right, found, labelled", (len(found & labels), len(found), len(labels)))
+    assert len(found & labels) >= 0.9 * len(found) and len(found & labels) >= 0.75 * len(labels)
+
+
+def test_ten_thousand_notices_in_one_text_take_seconds(spark):
+    started = time.monotonic()
+    found = license_matches(documents(spark, ["This work is licensed under CC BY 4.0. " * 10_000]))
+    assert rows_of(found) == [(0, "CC-BY-4.0", "permissive", 1.0)]
+    assert time.monotonic() - started < 60
+
+
 def test_hand_worked_cases(spark):
     three_clauses = next(t.text for t in reversed(DEFAULT_TEMPLATES) if t.license == "BSD-3-Clause")
     header = "".join(f" * {line}\n" for line in three_clauses.split("\n"))
     cases = {
         "Intro. RELEASED  under the mit licence! More.": (["MIT"], "permissive", 1.0),
         "Now released under the MIT License": (["MIT"], "permissive", 1.0),
-        "Work is licensed under the MIT": (["MIT"], "permissive", approx(10 / 12)),
+        "Work is licensed under the MIT": (["MIT"], "permissive", 1.0),
+        "Shared under the MIT License": (["MIT"], "permissive", approx(4 / 5)),
         f"/* A made-up file.\n *\n{header} */\n\n{prose(1, 99)}": (
             ["BSD-3-Clause"], "permissive", 1.0
         ),
@@ -120,8 +154,11 @@ def test_a_notice_is_found_amid_other_words_of_its_sentence(spark):
 
 def test_every_template_amid_prose_gives_its_own_licence_and_no_related_one(spark):
     # Notices without their punctuation, amid made-up prose.
-    bare = [" ".join(re.findall(r"\w+", template.text)) for template in DEFAULT_TEMPLATES]
-    texts = [f"{prose(n, n)} {notice} {prose(999, 40)}" for n, notice in enumerate(bare)]
+    bare = [" ".join(re.findall(r"\w+(?:\.\d)?", one.text)) for one in DEFAULT_TEMPLATES]
+    texts = [
+        f"{prose(n, n % 400)} {notice} {template.followed_by} {prose(999, 40)}"
+        for n, (notice, template) in enumerate(zip(bare, DEFAULT_TEMPLATES))
+    ]
     found = rows_of(license_matches(documents(spark, texts)), "doc_id", "license", "dice")
     assert found == [(n, template.license, 1.0) for n, template in enumerate(DEFAULT_TEMPLATES)]
 
@@ -151,7 +188,7 @@ def test_a_tie_goes_to_the_stricter_licence_in_every_repeated_row(spark):
     ]
     docs = documents(spark, ["one two three four five eight"])
     found = scan_licenses(docs.union(docs), templates)
-    assert rows_of(found) == [(0, ["tight"], "tight", "copyleft", 0.8)] * 2
+    assert rows_of(found) == [(0, ["tight"], "tight", "copyleft", 8 / 9)] * 2
 
 
 @pytest.mark.parametrize(("texts", "templates"), [([], DEFAULT_TEMPLATES), (list(NOTICES), [])])
