@@ -5,6 +5,7 @@ The method is that of Wang, Qin, Lin, Zhang and Chang (2017), spread over a clus
 - ``sets`` makes the shingle sets, and proves of most that they can link to nothing.
 - ``families`` brings highly similar sets together, in portions of bounded size.
 - ``bundles`` keeps them as differences from one of them, and derives their answers from its own.
+- ``templates`` tells apart the many sets that fill one template, by signatures of their slots.
 - ``index`` finds the bundles worth comparing in lists whose blocks are skipped by position.
 - ``join`` puts these together. Its functions are the ones to call.
 """

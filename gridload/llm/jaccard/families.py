@@ -36,7 +36,7 @@ _LEAST_KINSHIP = 0.5
 _PORTION = ("family", "portion")
 _NOMINEES = "family long, n_portions long, doc_id long, shingles binary, distance double"
 _BUNDLES = """
-    group long, number long, is_connected boolean, bundle binary,
+    group long, number long, is_connected boolean, bundle binary, family long, n_members long,
     left_id array<long>, right_id array<long>, jaccard array<double>
 """
 
@@ -132,6 +132,8 @@ def _bundle_portion(
             "number": row["portion"] if leader == hub else 0,
             "is_connected": leader == hub,
             "bundle": bundle.to_bytes(),
+            "family": row["family"],
+            "n_members": len(bundle.ids),
             **links._asdict(),
         }
 

@@ -64,31 +64,36 @@ def list_bundles(bundles: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def candidate_groups(listed: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct pairs of groups, ``low`` and ``high``, that no bound rules out.
-
-    A long list is dealt into segments, and each task searches one segment or one pair of them.
-    """
+    """The distinct pairs of groups, ``low`` and ``high``, that no bound rules out."""
     entries = checkpoint(
         listed.select("group", F.inline(F.arrays_zip("shingle", "size", "position")))
         .groupBy("shingle", "group", "size")
         .agg(F.min("position").alias("position"))
     )
-    per_segment = _ENTRIES_PER_SET * PORTION_SETS.get(listed.sparkSession)
-    lists = entries.groupBy("shingle").agg(
+    tiles = tiles_of(entries, "shingle", "group", "size", "position")
+    return map_batches(tiles, partial(_search_tiles, similarity), "low long, high long").distinct()
+
+
+def tiles_of(entries: DataFrame, key: str, holder: str, *details: str) -> DataFrame:
+    """Lists of ``entries`` of bounded length, in which any two of one key and two holders meet.
+
+    A long list is dealt into segments, and a tile is one segment or one pair of them.
+    """
+    per_segment = _ENTRIES_PER_SET * PORTION_SETS.get(entries.sparkSession)
+    lists = entries.groupBy(key).agg(
         ceil_quotient(F.count("*"), per_segment).alias("n_segments"),
-        (F.min("group") < F.max("group")).alias("is_shared"),
+        (F.min(holder) < F.max(holder)).alias("is_shared"),
     )
     segment, partner = F.col("segment"), F.col("partner")
-    entry = F.struct("group", "size", "position", (segment - partner).alias("side"))
-    tiles = (
-        attach(entries, lists.where("is_shared"), ["shingle"])
-        .withColumn("segment", F.pmod(F.xxhash64("group", "size"), "n_segments"))
+    entry = F.struct(holder, *details, (segment - partner).alias("side"))
+    return (
+        attach(entries, lists.where("is_shared"), [key])
+        .withColumn("segment", F.pmod(F.xxhash64(holder, *details), "n_segments"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_segments") - 1)))
-        .groupBy("shingle", F.least(segment, partner), F.greatest(segment, partner))
+        .groupBy(key, F.least(segment, partner), F.greatest(segment, partner))
         .agg(F.collect_list(entry).alias("entries"))
+        .select("entries")
     )
-    search = partial(_search_tiles, similarity)
-    return map_batches(tiles.select("entries"), search, "low long, high long").distinct()
 
 
 def skipping_search(

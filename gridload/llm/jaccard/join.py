@@ -5,7 +5,7 @@ sorts last. Rows without an id take no part: they are in no class, and are never
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,12 +18,14 @@ from gridload.llm.jaccard.bundles import Bundle, Links
 from gridload.llm.jaccard.families import bundle_sets
 from gridload.llm.jaccard.index import candidate_groups, list_bundles
 from gridload.llm.jaccard.sets import Similarity, proven_loners, whole_sets
+from gridload.llm.jaccard.templates import regroup_by_template
 from gridload.llm.rows import ids_and_texts, unwrap, without_documents, without_repeats, wrap
 from gridload.llm.tasks import Columns, map_batches
 from gridload.operators.joins import attach
 from gridload.scratch import checkpoint
 
 _PAIRS_AT_ONCE = 32
+_HOST, _GUEST = ["host", "host_number"], ["guest", "guest_number"]
 _COMPARED = """
     host long, guest long, guest_number long, is_settled boolean,
     left_id array<long>, right_id array<long>, jaccard array<double>
@@ -102,29 +104,35 @@ def _links(sets: DataFrame, similarity: Similarity, all_links: bool) -> DataFram
     bundle, and goes on to the others only if it has a member that is not yet connected to the host.
     """
     bundles = bundle_sets(sets, similarity, all_links)
-    listed = list_bundles(bundles, similarity)
-    hosts = listed.select("group", "number", "bundle").toDF("host", "host_number", "host_bundle")
-    guests = listed.select("group", "number", "is_connected", "bundle").toDF(
-        "guest", "guest_number", "is_connected", "guest_bundle"
-    )
+    regrouped, rivals = regroup_by_template(bundles, similarity)
+    listed = list_bundles(regrouped, similarity)
+    hosts, guests = _as_side(listed, "host"), _as_side(listed, "guest")
     groups = checkpoint(
         listed.groupBy("group").agg(F.count("*").alias("n"), F.min("number").alias("first"))
     )
     visits = _hosts_and_guests(candidate_groups(listed, similarity), groups)
     compare = partial(_compare, similarity, all_links)
-    first_meetings = visits.join(hosts, ["host", "host_number"]).join(guests, "guest")
+    first_meetings = visits.join(hosts, _HOST).join(guests, "guest")
     met = checkpoint(map_batches(first_meetings, compare, _COMPARED))
     first_bundles = groups.select(F.col("group").alias("host"), F.col("first").alias("host_number"))
     further_meetings = (
         met.where(~F.col("is_settled"))
         .select("host", "guest", "guest_number")
-        .join(hosts.join(first_bundles, ["host", "host_number"], "left_anti"), "host")
-        .join(guests, ["guest", "guest_number"])
+        .join(hosts.join(first_bundles, _HOST, "left_anti"), "host")
+        .join(guests, _GUEST)
     )
     each_link = F.inline(F.arrays_zip(*Links._fields))
+    if rivals is not None:
+        named = rivals.select("group", "low", "group", "high").toDF(*_HOST, *_GUEST)
+        within_groups = named.join(_as_side(regrouped, "host"), _HOST).join(_as_side(regrouped, "guest"), _GUEST)
+        further_meetings = further_meetings.unionByName(within_groups)
     found = bundles, met, map_batches(further_meetings, compare, _COMPARED)
-    inner, first, further = (table.select(each_link) for table in found)
-    return inner.unionByName(first).unionByName(further)
+    return reduce(DataFrame.unionByName, (table.select(each_link) for table in found))
+
+
+def _as_side(bundles: DataFrame, side: str) -> DataFrame:
+    columns = "number", "is_connected", "bundle"
+    return bundles.select("group", *columns).toDF(side, *(f"{side}_{name}" for name in columns))
 
 
 def _hosts_and_guests(pairs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -146,7 +154,8 @@ def _compare(similarity: Similarity, all_links: bool, batch: pa.RecordBatch) ->
             guest = Bundle.from_bytes(meeting["guest_bundle"])
             links = Links.between(Bundle.from_bytes(meeting["host_bundle"]), guest, similarity)
             reached = np.isin(guest.ids, links.right_id)
-            is_settled = reached.any() if meeting["is_connected"] else reached.all()
+            is_reached = reached.any() if meeting["guest_is_connected"] else reached.all()
+            is_settled = is_reached and meeting["host_is_connected"]
             links = links if all_links else links.spanning()
             meeting.update(links._asdict(), is_settled=bool(is_settled))
         yield {name: [meeting[name] for meeting in meetings] for name in meetings[0]}

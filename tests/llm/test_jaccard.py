@@ -10,9 +10,10 @@ from gridload.llm import jobs
 from gridload.llm.components import smallest_reachable
 from gridload.llm.jaccard.bundles import Bundle, overlaps
 from gridload.llm.jaccard.families import PORTION_SETS, bundle_sets
-from gridload.llm.jaccard.index import skipping_search
+from gridload.llm.jaccard.index import candidate_groups, list_bundles, skipping_search
 from gridload.llm.jaccard.join import drop_near_duplicates, similar_pairs, similarity_classes
 from gridload.llm.jaccard.sets import Similarity, proven_loners, whole_sets
+from gridload.llm.jaccard.templates import covering_masks, regroup_by_template
 from gridload.statements import statement_of
 from tests.llm.support import ODD_TEXTS, by_id, documents, edited, frame, prose, words_of
 from tests.support import assert_same_rows, configured, rows_of, run_sql
@@ -127,6 +128,46 @@ def test_near_copies_that_link_only_through_their_original_need_few_groups(spark
     assert groups.count(300) >= 25 and len(set(groups)) <= 8
 
 
+def filled_templates(n_pages, seed=0):
+    """Made-up pages of 400 words, of which 31 are each one of three."""
+    chance, words = random.Random(seed), prose(1, 400, 10**6).split()
+    for _ in range(n_pages):
+        words[10:382:12] = [f"slot{slot}-{chance.randrange(3)}" for slot in range(31)]
+        yield " ".join(words)
+
+
+def test_pages_of_one_template_link_as_all_pairs_do(spark):
+    texts, similarity = list(filled_templates(400)), Similarity(3, 90)
+    for number, other in enumerate(filled_templates(150, seed=1)):
+        words, n_refilled = texts[number - 75].split(), 12 * (4 + number % 10)
+        words[:n_refilled] = other.split()[:n_refilled]
+        texts.append(edited(" ".join(words), number % 25 == 0, number))
+    texts += [texts[n].replace(f"slot{n}-", "rare") for n in range(5)]
+    _, links, classes = brute_force(texts, similarity)
+    docs = documents(spark, texts)
+    bundles = bundle_sets(whole_sets(docs, similarity), similarity, False)
+    assert len(links) > 70 and regroup_by_template(bundles, similarity)[1].count() > 0
+    assert rows_of(similarity_classes(docs, similarity), "doc_id", "component_id") == [*enumerate(classes)]
+
+
+@pytest.mark.parametrize(("similarity", "radius"), [(Similarity(3, 90), 6), (Similarity(5, 80), 8)])
+def test_bundles_of_one_template_are_compared_only_where_they_link(spark, similarity, radius):
+    texts = list(filled_templates(2000))
+    slots = np.array([text.split()[10:382:12] for text in texts]).T
+    n_links = np.triu(sum(slot[:, None] != slot for slot in slots) <= radius, 1).sum()
+    sets = whole_sets(documents(spark, texts), similarity)
+    regrouped, rivals = regroup_by_template(bundle_sets(sets, similarity, False), similarity)
+    assert regrouped.count() > 10 and rivals.count() <= n_links
+    assert candidate_groups(list_bundles(regrouped, similarity), similarity).count() <= 2
+
+
+@pytest.mark.parametrize(("n_slots", "radius"), [(12, 0), (12, 4), (14, 10)])
+def test_some_mask_leaves_out_any_slots_within_the_radius(n_slots, radius):
+    masks = covering_masks(n_slots, radius, seed=0)
+    for slots in itertools.combinations(range(n_slots), radius):
+        assert not masks[:, list(slots)].any(axis=1).all()
+
+
 def test_derived_overlaps_are_exact():
     chance = np.random.default_rng(0)
     left, right = ([np.unique(chance.integers(0, 9000, 7000)) for _ in range(n)] for n in (5, 7))
