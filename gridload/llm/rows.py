@@ -13,6 +13,7 @@ from gridload.settings import SMALL_GROUP_ROWS
 
 _MOST_BUCKETS = 2**16
 _LEAST_BUCKET_ROWS = 64
+_SAMPLING_STEPS = 2**40
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
@@ -21,6 +22,12 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
 
 
+def hash_sample(docs: DataFrame, n_docs: int) -> DataFrame:
+    """About so many documents from all over the table, always the same, by a hash of their id."""
+    steps_taken = _SAMPLING_STEPS * min(n_docs / max(docs.count(), 1), 1)
+    return docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(_SAMPLING_STEPS)) < steps_taken)
+
+
 def wrap(df: DataFrame, **working: Column) -> DataFrame:
     """Working columns beside ``row``, a struct of the caller's, so that no two names can clash."""
     named = (column.alias(name) for name, column in working.items())

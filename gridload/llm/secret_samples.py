@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridload.llm.markov import ALPHABET
-from gridload.llm.rows import ids_and_texts
+from gridload.llm.rows import hash_sample, ids_and_texts
 from gridload.llm.tasks import Columns, map_batches
 from gridload.scratch import checkpoint
 
@@ -52,7 +52,6 @@ _PROGRAM_WORDS = """
 _STYLES = (str.lower, str.capitalize, str.upper)
 _SEPARATORS = ("", "", "_", "-", "/")
 _SAMPLES_PER_TASK = 20_000
-_SAMPLING_STEPS = 2**40
 
 
 def labelled_samples(
@@ -78,12 +77,10 @@ def labelled_samples(
 
 
 def _common_words(texts: DataFrame, sample_docs: int, n_words: int) -> list[str]:
-    steps_taken = _SAMPLING_STEPS * sample_docs // max(texts.count(), 1)
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(_SAMPLING_STEPS))
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]{2,20}"), 0)).alias("word")
     # Whatever has a digit in it might be a key, and must not be learnt as ordinary.
     plain = F.regexp_replace("text", r"(?<!\S)[^\s0-9]*+[0-9]\S*+", "")
-    sample = texts.where(draw < steps_taken).select(plain.alias("text"))
+    sample = hash_sample(texts, sample_docs).select(plain.alias("text"))
     counts = sample.select(word).groupBy("word").count()
     return counts.orderBy(F.desc("count"), "word").limit(n_words).toArrow()["word"].to_pylist()
 

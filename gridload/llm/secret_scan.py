@@ -38,6 +38,8 @@ _FORMS = {
 KNOWN_KINDS = tuple(_FORMS)
 RANDOM_KIND = "random"
 
+# The form of a UUID, which is as random as any key but names things in public.
+_UUID, _UUID_CHARS = r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", 36
 _FINDINGS = "doc_id long, secrets array<struct<kind: string, start: long, end: long>>"
 
 
@@ -53,7 +55,8 @@ class Secret(NamedTuple):
 class SecretScanner:
     """A token of ``min_length`` characters is a secret if ``model`` scores it ``min_score`` nats.
 
-    The default score asks for odds of about 20,000 to 1, since most long tokens are harmless.
+    The default score asks for odds of about 20,000 to 1, since most long tokens are harmless. A
+    UUID is not scored, and is a secret only where it is assigned to a telling name.
     """
 
     model: RandomnessModel
@@ -80,7 +83,7 @@ class SecretScanner:
 
     def _random_tokens(self, texts: pa.Array) -> Iterator[tuple[int, Secret]]:
         numbers = _matching(texts, f"[{re.escape(ALPHABET)}]{{{self.min_length}}}")
-        batch = TextBytes(texts.take(numbers))
+        batch = TextBytes(pc.replace_substring_regex(texts.take(numbers), _UUID, " " * _UUID_CHARS))
         tokens = tokens_of(batch, self.min_length)
         is_random = self.model.scores(batch, tokens) >= self.min_score
         owners = owners_of(tokens.counts)[is_random]

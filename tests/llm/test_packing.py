@@ -67,7 +67,7 @@ def test_the_plan_for_trillions_of_pieces_is_small():
 
 
 def test_the_sequences_give_every_document_back(spark):
-    texts = [*ODD_TEXTS, *(prose(seed, seed) for seed in range(60)), prose(0, 5000)]
+    texts = [*ODD_TEXTS, *(prose(seed, seed) for seed in range(60)), prose(0, 150_000)]
     docs = documents(spark, texts, "length", "ids")
     packed = pack_pieces(token_pieces(docs, Vocabulary.read(TOKENIZER), 2, 100), 100)
     sequences = {}

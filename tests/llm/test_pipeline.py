@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from gridload.llm.jobs import load_table
@@ -52,3 +53,34 @@ def test_the_packed_tokens_are_those_of_the_clean_texts(spark, tmp_path, texts,
     encode = library(corpus_pipeline.TOKENIZER)
     cleaned = [texts[doc_id].replace("hunter22", "[REDACTED]") for doc_id in survivors]
     assert ids.tolist() == [i for text in cleaned for i in (*encode(text), corpus_pipeline.END_ID)]
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("quality_rules", [None, 3, 3, 4]),
+        ("ngram_jaccard_join", [None, 1, 2, 3, 4]),
+        ("benchmark_decontamination", [None, 1, 2, 3, 3, 4]),
+        ("secret_scans", [None, 1, 2, 3, 3, 4]),
+        ("packing", [None, 1, 2, 3, 3, 4]),
+    ],
+)
+def test_each_stage_by_itself_on_odd_rows_and_clashing_columns(spark, tmp_path, name, kept):
+    rows = [(None, TEXTS[1]), (1, None), (2, ""), *[(3, TEXTS[1])] * 2, (4, prose(7, 100_000))]
+    clashing = dict.fromkeys(("n_chars", "row", "size", "count", "ids", "start"), F.lit("mine"))
+    docs = frame(spark, rows, "doc_id long, text string").withColumns(clashing)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, corpus(spark, tmp_path, {}))
+    if name == "packing":
+        result = result.where("start = 0")
+    else:
+        assert result.columns == docs.columns and result.exceptAll(docs).isEmpty()
+    assert [doc_id for (doc_id,) in rows_of(result, "doc_id")] == kept
+
+
+def test_ids_and_texts_are_enough_and_a_uuid_survives(spark, tmp_path):
+    text = f"{prose(8, 80)} 123e4567-e89b-12d3-a456-426614174000"
+    docs = frame(spark, [(1, text)], "doc_id long, text string")
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, corpus(spark, tmp_path / stage.__name__, {})).checkpoint()
+    ids = np.frombuffer(docs.first().ids, ID_TYPE).tolist()
+    assert ids == [*library(corpus_pipeline.TOKENIZER)(text), corpus_pipeline.END_ID]

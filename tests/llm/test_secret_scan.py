@@ -2,7 +2,10 @@
 
 import base64
 import hashlib
+import math
 import re
+import uuid
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -10,9 +13,10 @@ import pyarrow as pa
 import pytest
 
 from gridload.llm import jobs
-from gridload.llm.markov import train_randomness_model
+from gridload.llm.markov import ALPHABET, tokens_of, train_randomness_model
 from gridload.llm.secret_samples import labelled_samples
 from gridload.llm.secret_scan import SecretScanner, find_secrets, redact_secrets
+from gridload.llm.spans import TextBytes
 from tests.llm.support import ODD_TEXTS, by_id, documents, frame, prose, sample_rows
 from tests.support import rows_of
 
@@ -46,6 +50,35 @@ def test_identifiers_that_training_never_saw_are_left_alone(scanner):
     assert len(names) > 300 and share_flagged(scanner, names) <= 0.01
 
 
+def test_a_uuid_is_a_secret_only_under_a_telling_name(scanner):
+    names = [str(uuid.uuid5(uuid.NAMESPACE_URL, str(number))) for number in range(200)]
+    public = [text for name in names for text in (name, name.upper(), f"/api/items/{name}/photo")]
+    assert share_flagged(scanner, public) == 0
+    found = scanner.scan(pa.array([f"token={names[0]}", f"é {names[0]} {RANDOM_KEY}"]))
+    assert found == [[("assign", 6, 42)], [("random", 39, 63)]]
+
+
+def test_scores_are_those_of_counting_every_trigram(spark):
+    def trigrams(text):
+        return [f"  {text}"[at : at + 3] for at in range(len(text))]
+
+    def probability(seen, gram):
+        shorter = probability(seen, gram[1:]) if len(gram) > 1 else 1 / (len(ALPHABET) + 1)
+        after = Counter(other[-1] for other in seen if other[:-1].endswith(gram[:-1]))
+        return 0.9 * (after[gram[-1]] + 50 * shorter) / (after.total() + 50) + 0.1 * shorter
+
+    rows = [(RANDOM_KEY, True), (HEX_KEY, True), ("user_name", False), *[("userId", False)] * 40]
+    model = train_randomness_model(frame(spark, rows, "text string, is_random boolean"))
+    seen = [[g for text, own in rows if own == label for g in trigrams(text)] for label in (0, 1)]
+    texts = [RANDOM_KEY[3:], "username", "a", "+/_-"]
+    expected = [
+        sum(math.log(probability(seen[1], g) / probability(seen[0], g)) for g in trigrams(text))
+        for text in texts
+    ]
+    batch = TextBytes(pa.array(texts))
+    assert model.scores(batch, tokens_of(batch)) == pytest.approx(expected, rel=1e-5)
+
+
 def test_hand_worked_cases(spark, scanner):
     long_text = prose(1, 100_000)
     cases = {

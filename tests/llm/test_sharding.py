@@ -1,9 +1,11 @@
 """Rendezvous hashing: shares follow the weights, and a change moves only what it must."""
 
+import math
 import zlib
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -85,3 +87,15 @@ def test_no_records_give_no_rows(spark):
 def test_unusable_weights_are_refused(spark, weights):
     with pytest.raises(ValueError):
         shard_of(F.col("doc_id"), weights)
+
+
+def test_each_key_goes_to_the_shard_with_the_shortest_wait(spark):
+    def wait(key, shard):
+        seed = xxhash.xxh64_intdigest(str(key).encode(), 42)
+        bits = xxhash.xxh64_intdigest(shard.to_bytes(4, "little"), seed) >> 12
+        return -math.log((bits + 0.5) / 2**52) / weights[shard]
+
+    weights = [1.0, 0.0, 2.5, 0.5, 1.0]
+    found = spark.range(-500, 500).select("id", shard_of(F.col("id"), weights))
+    expected = [(key, min((wait(key, n), n) for n in (0, 2, 3, 4))[1]) for key in range(-500, 500)]
+    assert rows_of(found) == expected
