@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. Its
 result is written as Parquet to the shared folder and read again, so a lost executor costs at most
-part of one stage.
+part of one stage. The documents need only ``doc_id`` and ``text``. Every stage takes texts of any
+length whole, and gives no rows for none; all but the last pass other columns on, whatever their name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,30 +28,47 @@ SEQUENCE_TOKENS = 4096
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short or repeat themselves too much."""
+    """Drop the documents that are too short or repeat themselves too much.
+
+    Null and empty texts are too short. Each row is judged alone, so repeated rows fare alike.
+    """
     return drop_repetitive(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id out of each class of copies and near copies."""
+    """Keep the document with the smallest id out of each class of copies and near copies.
+
+    Of repeated rows one stays. Rows without an id or without a word are compared with none, and stay.
+    """
     return drop_near_duplicates(docs, NEAR_DUPLICATES)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the data folder's benchmark."""
+    """Drop the documents that hold an item of the data folder's benchmark.
+
+    Null and empty texts stay. Rows with one id go together, as do all rows without an id.
+    """
     return drop_contaminated(docs, load_table(spark, sf_dir, "benchmark"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder, and change ``n_chars`` by as much as the text."""
+    """Replace every secret by a placeholder, and change any ``n_chars`` by as much as the text.
+
+    Every row stays, repeated or not, and so do null and empty texts and a count that is no number.
+    """
     scanner = SecretScanner(train_randomness_model(labelled_samples(docs)))
+    if dict(docs.dtypes).get("n_chars") not in ("int", "bigint"):
+        return redact_secrets(docs, scanner)
     length = F.zeroifnull(F.length("text"))
     redacted = redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length), scanner)
     return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its ids, their checksum, and its sequence and offset."""
+    """One row per piece of a document: its ids, their checksum, and its sequence and offset.
+
+    A null or empty text is the end id alone. Repeated rows, and rows without an id, are all packed.
+    """
     pieces = token_pieces(docs, Vocabulary.read(TOKENIZER), END_ID, SEQUENCE_TOKENS)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
 
