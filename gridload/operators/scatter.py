@@ -13,8 +13,6 @@ from gridload.schema import ZONE
 
 _LONG_LIMIT = 2.0**63
 _POINT = ("location", "datetime_hourly", X, Y)
-# A zone with up to this many pairs, over two years of hourly readings, is a single bucket.
-_ORDINARY_PAIRS = 20_000
 
 
 def demand_temperature_density(readings: DataFrame, load_bins: int = 50) -> DataFrame:
@@ -36,30 +34,29 @@ def demand_temperature_density(readings: DataFrame, load_bins: int = 50) -> Data
 def scatter_sample(readings: DataFrame, size: int = 500, seed: int = 0) -> DataFrame:
     """Draw ``size`` pairs per zone uniformly without replacement, each with the ``weight`` it has.
 
-    The n pairs of a large zone are dealt into ``sqrt(n * size)`` buckets, which are only counted.
-    A first draw decides how many pairs each bucket gives, and a second which. So only the pairs of
-    at most ``size`` buckets are shuffled, and no task sorts many more rows than there are buckets.
-    The sample is the same however the input is ordered or partitioned.
+    The n pairs of a zone are dealt into ``sqrt(n * size)`` buckets, which are only counted. A first
+    draw decides how many pairs each bucket gives, and a second which. So only the pairs of at most
+    ``size`` buckets are shuffled, a quarter of an hourly zone's year, and no task sorts many more
+    rows than there are buckets. The sample is the same however the input is ordered or partitioned.
     """
-    pairs, n_pairs = drop_missing(readings, [X, Y]).select(*_POINT), F.col("n_pairs")
+    group = ["location", "n_pairs", "bucket"]
+    drawn = _draw(shortlist_pairs(readings, size, seed), group, _POINT[1:], seed)
+    return drawn.select(*_POINT, F.greatest(F.col("n_pairs") / size, F.lit(1.0)).alias("weight"))
+
+
+def shortlist_pairs(readings: DataFrame, size: int, seed: int) -> DataFrame:
+    """The pairs of each ``bucket`` that gives a ``quota`` to the sample of its zone's ``n_pairs``."""
+    pairs = drop_missing(readings, [X, Y]).select(*_POINT)
     sizes = pairs.groupBy("location").agg(F.count("*").alias("n_pairs"))
-    bucket = F.pmod(F.xxhash64(*_POINT), F.ceil(F.sqrt(n_pairs * size)))
-    large = sizes.where(n_pairs > _ORDINARY_PAIRS)
-    dealt = attach(pairs, large, ZONE, "left").withColumn("bucket", bucket)
-    in_buckets = drop_missing(dealt, ["bucket"]).withColumn("quota", F.lit(size))
-    draws = _draw(in_buckets, ["location"], ["bucket"], seed)
+    bucket = F.pmod(F.xxhash64(*_POINT), F.ceil(F.sqrt(F.col("n_pairs") * size)))
+    dealt = attach(pairs, sizes, ZONE).withColumn("bucket", bucket)
+    draws = _draw(dealt.withColumn("quota", F.lit(size)), ZONE, ["bucket"], seed)
     quotas = draws.groupBy("location", "bucket").agg(F.count("*").alias("quota"))
-    wanted = attach(dealt, quotas, ["location", "bucket"], "left").withColumn(
-        "quota", F.when(n_pairs.isNull(), size).otherwise(F.col("quota"))
-    )
-    group = ["location", "n_pairs", "bucket"]
-    drawn = _draw(drop_missing(wanted, ["quota"]), group, _POINT[1:], seed)
-    weight = F.greatest(F.coalesce(n_pairs, "n_rows") / size, F.lit(1.0))
-    return drawn.select(*_POINT, weight.alias("weight"))
+    return attach(dealt, quotas, ["location", "bucket"])
 
 
 def _draw(rows: DataFrame, group: Sequence[str], item: Sequence[str], seed: int) -> DataFrame:
-    """``quota`` of each group's ``n_rows``, uniformly without replacement.
+    """``quota`` of each group's rows, uniformly without replacement.
 
     Every row waits an exponential time, and the first to finish are drawn. The times are hashes of
     the row's item. Of c copies of an item the next finishes after a fresh time over the number
@@ -77,6 +74,5 @@ def _draw(rows: DataFrame, group: Sequence[str], item: Sequence[str], seed: int)
 
     whole, in_turn = Window.partitionBy(*group), Window.partitionBy(*group, *item).orderBy("copy")
     items = rows.groupBy(*group, *item, "quota").agg(F.count("*").alias("copies"))
-    sized = items.withColumn("n_rows", F.sum("copies").over(whole))
-    copies = expand(first_to_finish(sized, wait(F.lit(0))), F.least("copies", "quota"), "copy")
+    copies = expand(first_to_finish(items, wait(F.lit(0))), F.least("copies", "quota"), "copy")
     return first_to_finish(copies, F.sum(wait(F.col("copy"))).over(in_turn))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridload.operators.scatter import scatter_sample
+from gridload.operators.scatter import scatter_sample, shortlist_pairs
 from gridload.plans import cost, demand, duration, requests, series
 from gridload.sources.tables import load_readings
 from gridload.streaming.summaries import stream_duration_curve
@@ -14,6 +14,7 @@ from tests.support import (
     assert_good_curves,
     assert_near_rank,
     assert_same_rows,
+    explained,
     groups,
     query,
     to_pandas,
@@ -74,9 +75,16 @@ def test_the_sample_does_not_depend_on_the_order_of_rows(spark, awkward_dir):
     assert_same_rows(scatter_sample(readings, 20).toArrow(), scatter_sample(shuffled, 20).toArrow())
 
 
-@pytest.mark.parametrize("ordinary", [1000, 100])
-def test_copies_are_as_likely_to_be_drawn_as_any_other_pair(spark, monkeypatch, ordinary):
-    monkeypatch.setattr("gridload.operators.scatter._ORDINARY_PAIRS", ordinary)
+def test_most_pairs_of_an_hourly_zone_are_never_shuffled(spark):
+    year = spark.range(8760).selectExpr(
+        "'A' AS location", "NULL AS datetime_hourly", "id AS t_f", "0.5 AS energy_normalized"
+    )
+    shortlist = shortlist_pairs(year, size=500, seed=0)
+    assert "hashpartitioning" not in explained(shortlist)
+    assert 500 <= shortlist.count() < 8760 / 3
+
+
+def test_copies_are_as_likely_to_be_drawn_as_any_other_pair(spark):
     n_zones, n_pairs, n_copies = 400, 300, 100
     pairs = spark.range(n_zones * n_pairs).select(
         (F.col("id") % n_zones).cast("string").alias("location"),
