@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Mapping, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from gridload.catalog import Job, all_jobs
 from gridload.days import DayRange
@@ -18,8 +18,10 @@ _OPTION_FORMS = {
     str | None: {},
     date: {"type": date.fromisoformat},
     date | None: {"type": date.fromisoformat},
+    datetime: {"type": datetime.fromisoformat},
     DayRange: {"type": DayRange.parse, "metavar": "FIRST:LAST"},
     Sequence[str]: {"nargs": "*"},
+    Sequence[int]: {"type": int, "nargs": "+"},
     tuple[str, str]: {"nargs": 2, "metavar": ("LEFT", "RIGHT")},
 }
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridload.functions.clock import hour_number, hour_start
+from gridload.functions.clock import HOURS_PER_DAY, hour_date, hour_number, hour_start
 from gridload.functions.tasks import in_task
 from gridload.operators.arrays import expand
 from gridload.operators.joins import attach
@@ -33,6 +33,17 @@ def hourly_loads(readings: DataFrame) -> DataFrame:
     return by_clock_hour(drop_missing(readings, ["energy"]), F.avg("energy").alias("energy"))
 
 
+def complete_days(hours: DataFrame, value: str, *by: str) -> DataFrame:
+    """Each zone and ``load_date`` with a value for all its clock hours, listed as ``profile``."""
+    in_order = F.sort_array(F.collect_list(F.struct("clock_hour", value)))[value]
+    return (
+        drop_missing(hours, [value])
+        .groupBy(*by, "location", hour_date(F.col("clock_hour")).alias("load_date"))
+        .agg(in_order.alias("profile"))
+        .where(F.size("profile") == HOURS_PER_DAY)
+    )
+
+
 def with_system_means(hours: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``system_<column>`` to rows of ``by_clock_hour``: the hour's mean over all zones."""
     hours = checkpoint(hours)
