@@ -23,8 +23,8 @@ ZONE_DAY = ("location", "day")
 
 def latest_per(messages: DataFrame, *key: str) -> DataFrame:
     """The winning message of each group, whole. One aggregation, so it also runs on a stream."""
-    others = [name for name in messages.columns if name not in (*key, *MESSAGE_ORDER)]
-    winners = messages.groupBy(*key).agg(F.max(F.struct(*MESSAGE_ORDER, *others)).alias("winner"))
+    ranked = (name for name in dict.fromkeys([*MESSAGE_ORDER, *messages.columns]) if name not in key)
+    winners = messages.groupBy(*key).agg(F.max(F.struct(*ranked)).alias("winner"))
     return winners.select(*key, "winner.*").select(messages.columns)
 
 
@@ -35,9 +35,8 @@ def current_messages(feed: DataFrame) -> DataFrame:
 
 def not_yet_applied(winners: DataFrame, applied: DataFrame) -> DataFrame:
     """The winners that are newer than the message last applied to their key, if there was one."""
-    held = drop_missing(applied, ["message_id"]).select(
-        *READING_KEY, F.struct(*MESSAGE_ORDER).alias("held")
-    )
+    last = F.max(F.struct(*MESSAGE_ORDER)).alias("held")
+    held = drop_missing(applied, ["message_id"]).groupBy(*READING_KEY).agg(last)
     is_news = F.col("held").isNull() | (F.struct(*MESSAGE_ORDER) > F.col("held"))
     return winners.join(held, list(READING_KEY), "left").where(is_news).select(winners.columns)
 
@@ -59,8 +58,8 @@ def daily_summary(readings: DataFrame) -> DataFrame:
 
 def restate_days(
     readings_of: Callable[[DayRange | None], DataFrame], applied: DataFrame, news: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The zone-days that new corrections touch, and the ``daily_summary`` of those with rows left.
+) -> DataFrame:
+    """The ``daily_summary`` of the zone-days that new corrections touch, if only to empty them.
 
     ``readings_of`` gives the readings of some days, and ``applied`` the corrections made to them
     before. A correction touches its own day and the days of the rows it replaces, which may be
@@ -82,7 +81,8 @@ def restate_days(
     days = _distinct_dates(touched.table, F.col("day"))
     there = before(DayRange(days[0], days[-1]) if days else None, F.col("day").isin(days))
     remaining = new_keys.join(touched.join(there, "left_semi"), "left_anti")
-    return touched.table, daily_summary(remaining.unionByName(news.select(*READING_COLUMNS)))
+    summary = daily_summary(remaining.unionByName(news.select(*READING_COLUMNS)))
+    return touched.table.join(summary, list(ZONE_DAY), "left").fillna(0, ["n_rows", "total_cost"])
 
 
 def _distinct_dates(rows: DataFrame, day: Column) -> list[date]:

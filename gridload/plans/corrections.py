@@ -1,20 +1,22 @@
 """Jobs that bring stored tables in step with the feed of new and corrected readings.
 
-Both remember which message they applied to each key. So they can be run again with the same feed,
-a longer one or only its newest part, and an old message never undoes a newer one.
+Merging and refreshing remember which message they applied to each key. So they can be run again with
+the same feed, a longer one or only its newest part, and an old message never undoes a newer one.
 """
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridload.operators import corrections
+from gridload.operators import corrections, history
 from gridload.operators.quality import keyless_rows
+from gridload.operators.revisions import newest_per_key
 from gridload.schema import FEED, READING_COLUMNS, READING_KEY
-from gridload.scratch import checkpoint, output_folder
-from gridload.sources.store import Table
-from gridload.sources.tables import load_feed, load_readings
+from gridload.scratch import checkpoint, other_folder, output_folder
+from gridload.sources.store import CHANGES, Table, publish
+from gridload.sources.tables import current_readings, load_feed, load_readings
 
 
 def merge_reading_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -24,16 +26,15 @@ def merge_reading_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
     Messages that lack a zone or a timestamp go to ``feed_quarantine``.
     """
     out_dir, feed = output_folder(spark, out_dir), load_feed(spark, data_dir)
-    target = Table(spark, f"{out_dir}/readings", READING_KEY, FEED, dated_by="day")
+    target = Table(spark, f"{out_dir}/readings", FEED, dated_by="day")
     if not target.exists():
         target.replace(load_readings(spark, data_dir))
-    quarantine = Table(spark, f"{out_dir}/feed_quarantine", ["message_id"])
-    quarantine.upsert(keyless_rows(feed).distinct())
+    _quarantine(feed, out_dir)
     winners = corrections.current_messages(feed)
     news = checkpoint(corrections.not_yet_applied(winners, target.read()))
     if not news.isEmpty():
-        target.upsert(news)
-    return target.read().select(*READING_COLUMNS, "message_id")
+        target.append(news, kind=CHANGES)
+    return current_readings(target).select(*READING_COLUMNS, "message_id")
 
 
 def refresh_daily_summary(
@@ -41,19 +42,57 @@ def refresh_daily_summary(
 ) -> DataFrame:
     """Restate the zone-days of ``daily_summary`` that the feed touches, and return it as stored.
 
-    The first run summarises the readings. Corrections are recorded in ``applied_corrections`` only
-    after the summary has them, so a run that stops in between is made good by running it again.
+    The first run summarises the readings. A restated day is written again, with a count of 0 if it
+    has lost its rows. Corrections are recorded in ``applied_corrections`` only after the summary
+    has them, so a run that stops in between is made good by running it again.
     """
     out_dir, readings_of = output_folder(spark, out_dir), partial(load_readings, spark, data_dir)
-    summary = Table(spark, f"{out_dir}/daily_summary", corrections.ZONE_DAY, dated_by="day")
+    summary = Table(spark, f"{out_dir}/daily_summary", dated_by="day")
     if not summary.exists():
         uncorrected = corrections.daily_summary(readings_of())
         summary.replace(uncorrected.withColumn("restated", F.lit(False)))
-    applied = Table(spark, f"{out_dir}/applied_corrections", READING_KEY, FEED, "datetime_hourly")
-    winners, earlier = corrections.current_messages(load_feed(spark, data_dir)), applied.read()
+    applied = Table(spark, f"{out_dir}/applied_corrections", FEED, dated_by="datetime_hourly")
+    winners, earlier = map(corrections.current_messages, (load_feed(spark, data_dir), applied.read()))
     news = checkpoint(corrections.not_yet_applied(winners, earlier))
     if not news.isEmpty():
-        touched, restated = corrections.restate_days(readings_of, earlier, news)
-        summary.upsert(restated.withColumn("restated", F.lit(True)), restated=touched)
-        applied.upsert(news)
-    return summary.read()
+        restated = corrections.restate_days(readings_of, earlier, news)
+        summary.append(restated.withColumn("restated", F.lit(True)), kind=CHANGES)
+        applied.append(news)
+    return newest_per_key(summary.history(), corrections.ZONE_DAY).where(F.col("n_rows") > 0)
+
+
+def reading_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write ``reading_history``: every version of each reading, with the time it was in force.
+
+    Messages that lack a zone or a timestamp go to ``feed_quarantine``.
+    """
+    out_dir, feed = output_folder(spark, out_dir), load_feed(spark, data_dir)
+    _quarantine(feed, out_dir)
+    versions = history.reading_history(load_readings(spark, data_dir), feed)
+    return publish(versions, out_dir, "reading_history", dated_by="day")
+
+
+def readings_as_of(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    moment: datetime = datetime(2022, 1, 1),
+) -> DataFrame:
+    """Write ``readings`` as they stood at a ``moment``, so that an old report can be made again.
+
+    They come from the data folder's ``reading_history``, or else from its readings and feed. The
+    output folder can then serve the reports as their data folder.
+    """
+    stored = Table(spark, f"{data_dir}/reading_history")
+    if stored.exists():
+        versions = stored.read()
+    else:
+        versions = history.reading_history(load_readings(spark, data_dir), load_feed(spark, data_dir))
+    then = history.in_force_at(versions, moment)
+    return publish(then, other_folder(spark, data_dir, out_dir), "readings", dated_by="day")
+
+
+def _quarantine(feed: DataFrame, out_dir: str) -> None:
+    table = Table(feed.sparkSession, f"{out_dir}/feed_quarantine")
+    table.append_new(keyless_rows(feed).distinct(), ["message_id"])

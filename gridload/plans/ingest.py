@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from gridload.operators import ingest
 from gridload.operators.joins import attach
+from gridload.operators.reconciliation import Reconciliation
 from gridload.scratch import output_folder
 from gridload.sources import exports
 from gridload.sources.exports import CSV_NAMES, open_exports
 from gridload.sources.store import Table, publish
+from gridload.sources.tables import current_readings, load_readings
 
 
 def read_readings_csv(
@@ -46,8 +48,8 @@ def ingest_readings_csv(
     out_dir, source = output_folder(spark, out_dir), open_exports(spark, data_dir, file_pattern)
     origin = repr((source.fingerprint(), day_format, ts_format))
     stored = Table(spark, f"{out_dir}/readings")
-    if not reload and stored.origin() == origin:
-        return stored.read()
+    if not reload and stored.is_made_from(origin):
+        return current_readings(stored)
     if not reload and stored.is_streamed():
         raise ValueError(f"a stream keeps {out_dir}/readings; report on that folder, or reload")
     return _store(ingest.check_lines(source.lines(), day_format, ts_format), out_dir, origin)
@@ -89,6 +91,30 @@ def validate_readings_csv(
     return publish(report, out_dir, "export_validation")
 
 
+def reconcile_exports(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    readings_dir: str | None = None,
+    day_format: str | None = None,
+    ts_format: str | None = None,
+    file_pattern: str = CSV_NAMES,
+) -> DataFrame:
+    """Write ``reconciliation``: per zone and day, how the exports agree with the stored readings.
+
+    Those are the readings of ``readings_dir``, or else of the exports' folder. Each reading that the
+    two hold unequally often goes to ``reading_differences``. The exports are parsed once, into
+    ``exported_readings`` and ``export_quarantine``.
+    """
+    out_dir, source = output_folder(spark, out_dir), open_exports(spark, data_dir, file_pattern)
+    checked = ingest.check_lines(source.lines(), day_format, ts_format)
+    exported = _store(checked, out_dir, name="exported_readings")
+    compared = Reconciliation(exported, load_readings(spark, readings_dir or data_dir))
+    differences = publish(compared.differences(), out_dir, "reading_differences")
+    return publish(compared.summary(differences), out_dir, "reconciliation")
+
+
 def parse_time_columns(
     spark: SparkSession,
     data_dir: str,
@@ -112,8 +138,8 @@ def parse_time_columns(
     return ingest.parse_time_columns(spelt, day_format, ts_format, strict=False)
 
 
-def _store(checked: DataFrame, out_dir: str, origin: str | None = None) -> DataFrame:
-    readings = Table(checked.sparkSession, f"{out_dir}/readings", dated_by="day")
+def _store(checked: DataFrame, out_dir: str, origin: str = "", name: str = "readings") -> DataFrame:
+    readings = Table(checked.sparkSession, f"{out_dir}/{name}", dated_by="day")
     return readings.replace(
         ingest.readings_and_faults(checked),
         origin,

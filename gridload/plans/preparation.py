@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridload.days import CALENDAR, DayRange
-from gridload.operators import prepare, quality, repair
+from gridload.operators import prepare, quality, repair, utc
 from gridload.operators.selection import filter_day_range
 from gridload.schema import LABELS, MEASURES
-from gridload.scratch import output_folder
+from gridload.scratch import other_folder, output_folder
 from gridload.sources.store import Table, publish
 from gridload.sources.tables import load_readings
 
@@ -36,9 +36,7 @@ def repair_readings(
     The output folder can then serve the reports as their data folder. Each changed reading is
     recorded in ``repairs`` with its former values and the reason.
     """
-    out_dir = output_folder(spark, out_dir)
-    if out_dir.rstrip("/") == data_dir.rstrip("/"):
-        raise ValueError("repaired readings would hide their input; choose another folder")
+    out_dir = other_folder(spark, data_dir, out_dir)
     marked = repair.mark_repairs(load_readings(spark, data_dir), factor)
     return Table(spark, f"{out_dir}/readings", dated_by="day").replace(
         repair.apply_repairs(marked), on_aside=lambda records: publish(records, out_dir, "repairs")
@@ -57,6 +55,21 @@ def collapse_zone_hours(
     return publish(quality.collapse_zone_hours(readings), out_dir, "zone_hours")
 
 
+def readings_utc(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    time_zone: str = utc.LOCAL_TIME_ZONE,
+) -> DataFrame:
+    """Write ``readings_utc``: all readings on a UTC axis, with skipped and repeated hours marked.
+
+    A reading of a repeated hour comes twice, at half its weight, as nothing says which is meant.
+    """
+    converted = utc.to_utc(load_readings(spark, data_dir), time_zone)
+    return publish(converted, out_dir, "readings_utc")
+
+
 def impute_group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """All readings, with missing measures filled by their zone's mean."""
     return prepare.impute_group_mean(load_readings(spark, data_dir), MEASURES)

@@ -16,9 +16,8 @@ from gridload.plans.ingest import ingest_readings_csv
 from gridload.schema import DEFAULT_PAIR, MAIN_ZONE, READING_KEY, ZONE
 from gridload.scratch import checkpoint, output_folder
 from gridload.sources.exports import CSV_NAMES
-from gridload.sources.store import Table, publish
-from gridload.sources.tables import load_readings
-from gridload.sources.versions import VersionedFolder
+from gridload.sources.store import FULL, BatchFolders, Table, publish
+from gridload.sources.tables import current_readings, load_readings
 
 
 def range_report(
@@ -35,18 +34,18 @@ def range_report(
 ) -> DataFrame:
     """Write the report on the days between two offsets, and return the points that it charts.
 
-    Each dataset gets its own folder in a new version of ``report``, which is published only when
+    Each dataset gets its own folder in a new batch of ``report``, which counts only when
     all are written. ``also`` may add the datasets ``models``, ``curves`` and ``cost_shares``. The
     charts take three scans of the readings: two of all zones, and one of the zones in focus.
     """
     report = Report(load_readings(spark, data_dir, calendar.choose(lo, hi)), pair, heatmap_zone)
     names = list(dict.fromkeys([*CHARTED, *also]))
-    folder = VersionedFolder(spark, f"{output_folder(spark, out_dir)}/report")
-    version = folder.new_version("report")
+    folder = BatchFolders(spark, f"{output_folder(spark, out_dir)}/report")
+    batch = folder.begin(FULL)
 
     @inheritable_thread_target(spark)
     def write(source: Report, name: str) -> DataFrame:
-        dataset, path = source.dataset(name), f"{folder.path}/{version}/{name}"
+        dataset, path = source.dataset(name), f"{folder.path}/{batch.name}/{name}"
         dataset.write.parquet(path)
         return spark.read.schema(dataset.schema).parquet(path)
 
@@ -59,7 +58,7 @@ def range_report(
         report = replace(report, kept_demand=writes["demand"].result())
         writes["fit"] = pool.submit(write, report, "fit")
         stored = {name: future.result() for name, future in writes.items()}
-    folder.publish(version, {name: f"{version}/{name}" for name in names})
+    folder.complete(batch)
     return report.points(stored)
 
 
@@ -111,7 +110,7 @@ def csv_models_and_shares(
     days, out_dir = calendar.choose(lo, hi), output_folder(spark, out_dir)
     spelling = {"day_format": day_format, "ts_format": ts_format, "file_pattern": file_pattern}
     ingest_readings_csv(spark, data_dir, out_dir, reload=False, **spelling)
-    selected = Table(spark, f"{out_dir}/readings").read(days=days)
+    selected = current_readings(Table(spark, f"{out_dir}/readings", dated_by="day"), days)
     models = publish(fit_ols(selected), out_dir, "demand_models")
     costs = selected.select("file_name", *READING_KEY, "total_lmp")
     shares = publish(cost_share(costs), out_dir, "cost_shares")
@@ -120,7 +119,8 @@ def csv_models_and_shares(
 
 def read_report(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """The datasets of the newest complete report in an output folder, by name."""
-    paths = VersionedFolder(spark, f"{out_dir}/report").latest()
-    if paths is None:
+    folder = BatchFolders(spark, f"{out_dir}/report")
+    if not (batches := folder.batches()):
         raise FileNotFoundError(f"no report has been published in {out_dir}")
-    return {name: spark.read.parquet(f"{out_dir}/report/{path}") for name, path in paths.items()}
+    names = [name for name in folder.names(batches[-1].name) if name[0].isalpha()]
+    return {name: spark.read.parquet(f"{folder.path}/{batches[-1].name}/{name}") for name in names}

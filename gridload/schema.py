@@ -20,6 +20,9 @@ MAIN_ZONE = "NEMA"
 # Rows in which this struct column is not null are written with a table's own, but kept out of it.
 SET_ASIDE = "set_aside"
 
+# The number of the write that stored a row. Later writes have higher ones.
+BATCH = "batch"
+
 READINGS = T.StructType(
     [
         T.StructField("location", T.StringType()),

@@ -30,6 +30,13 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
+def other_folder(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
+    """The ``output_folder`` for readings made from those of a data folder, which they would hide."""
+    if out_dir and out_dir.rstrip("/") == data_dir.rstrip("/"):
+        raise ValueError("the new readings would hide their input; choose another folder")
+    return output_folder(spark, out_dir)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once and keep it in the shared folder, safe from executor loss."""
     context = df.sparkSession.sparkContext

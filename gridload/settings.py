@@ -25,8 +25,5 @@ BROADCAST_BYTES = Setting("spark.gridload.broadcastBytes", 64 * 2**20)
 # A group of at most this many rows is not worth splitting and is left to one task.
 SMALL_GROUP_ROWS = Setting("spark.gridload.smallGroupRows", 100_000)
 
-# This many upserts or appends to a table are rewritten as one version.
-COMPACT_AFTER = Setting("spark.gridload.compactAfter", 48)
-
 # A stream takes on at most this much input per micro-batch.
 BATCH_BYTES = Setting("spark.gridload.batchBytes", 16 * 2**30)

@@ -1,11 +1,13 @@
-"""Result tables in plain Parquet that can be replaced, appended to and upserted safely.
+"""Results as plain Parquet, partitioned by the batch that wrote them and by month.
 
-An upsert writes only its changes, and reading lays them over the older rows. Corrections reach
-back a whole year, so rewriting the partitions they touch would rewrite the table every time.
+Every write goes to a new batch folder, which counts once an empty marker file is in it. A job that
+stops half-way therefore leaves the previous result in place. Nothing is changed or deleted here: a
+corrected row is simply written again, and ``operators.revisions`` picks the newest.
 """
 
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+import hashlib
+import uuid
+from collections.abc import Callable, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -14,287 +16,245 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridload.days import DayRange
-from gridload.operators.joins import Lookup
-from gridload.schema import SET_ASIDE
+from gridload.operators.joins import Lookup, attach
+from gridload.schema import BATCH, SET_ASIDE
 from gridload.scratch import output_folder
-from gridload.settings import COMPACT_AFTER
-from gridload.sources.versions import VERSION, VersionedFolder
+from gridload.sources.folders import Folder
 
 AsideHandler = Callable[[DataFrame], object]
 
-_APPEND, _CHANGES, _FULL = "append", "changes", "full"
+# What a batch holds: the whole table, the whole of one month, further rows, or corrected ones.
+FULL, ONE_MONTH, APPEND, CHANGES = "full", "month", "append", "changes"
+
+_MARKER = "_COMPLETE"
 _MONTH, _NO_MONTH = "in_month", "none"
-_DELETED, _CHANGED_IN = "_deleted", "_changed_in"
 
 
-class _Part(NamedTuple):
-    """A version's ``months`` that are still current, and how often its rows have been merged."""
+class Batch(NamedTuple):
+    """The parts of a batch folder's name.
+
+    ``writer`` is a stream's id, and ``label`` its number for the batch. Other jobs have no id, and
+    label a batch with its month or with a digest of what they made it from.
+    """
 
-    version: str
+    number: int
     kind: str
-    months: list[str]
-    level: int = 0
+    writer: str
+    label: str
+    attempt: str
+
+    @classmethod
+    def parse(cls, name: str) -> "Batch":
+        """The batch in the folder of this name."""
+        number, *rest = name.removeprefix(f"{BATCH}=").split("-")
+        return cls(int(number), *rest)
+
+    @property
+    def name(self) -> str:
+        """The name of its folder."""
+        return "-".join([f"{BATCH}={self.number:010d}", *self[1:]])
 
 
-@dataclass
-class _Manifest:
-    """What a table consists of, oldest part first, and the last batch of each stream in it."""
+class BatchFolders(Folder):
+    """A folder of batches, with one writer at a time."""
 
-    key: list[str]
-    dated_by: str | None
-    owner: str
-    origin: str | None = None
-    columns: dict[str, dict] = field(default_factory=dict)
-    parts: list[_Part] = field(default_factory=list)
-    batches: dict[str, int] = field(default_factory=dict)
+    def batches(self) -> list[Batch]:
+        """The complete ones, oldest first."""
+        return [Batch.parse(name) for name in self.marked(_MARKER)]
 
-    def __post_init__(self) -> None:
-        self.parts = [_Part(*part) for part in self.parts]
+    def begin(self, kind: str, writer: str = "", label: str = "") -> Batch:
+        """A batch to write, whose folder no earlier attempt has used."""
+        number = max((batch.number + 1 for batch in self.batches()), default=0)
+        return Batch(number, kind, writer, label, uuid.uuid4().hex[:12])
 
-    def drop_months(self, months: Collection[str]) -> None:
-        rest = (p._replace(months=[m for m in p.months if m not in months]) for p in self.parts)
-        self.parts = [part for part in rest if part.months]
+    def complete(self, batch: Batch) -> None:
+        """Make a written batch count. This fails if another has taken its place meanwhile."""
+        if any(other.number >= batch.number for other in self.batches()):
+            raise FileExistsError(f"another job has written to {self.path}")
+        self.create(f"{batch.name}/{_MARKER}")
 
 
 class Table:
-    """A table stored under one path.
+    """The rows of the batches under one path, from the last full one on.
 
-    ``key`` is needed to upsert, and null is a value in it. A table that is ``dated_by`` a column
-    has a folder per month and files of few days. With a ``schema``, the table has at least those
-    columns, and reads as empty before it is written.
+    A table that is ``dated_by`` a column has a folder per month and files of few days. With a
+    ``schema`` it reads as empty before it is written; without, its columns are those of its files.
 
-    A stream gives its id as ``writer``, and its ``batch`` number when it writes. A batch that is
-    already stored is skipped, which makes the replay after a restart harmless. Other jobs may add
-    to or correct a stream's table, but the stream refuses one that another job filled.
+    A stream gives its id as ``writer``, and its own number for each batch. One that is already
+    stored is skipped, which makes the replay after a restart harmless. Other jobs may add to a
+    stream's table, but the stream refuses one that another job filled.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        key: Sequence[str] = (),
         schema: StructType | str | None = None,
         dated_by: str | None = None,
         writer: str = "",
     ):
-        self._spark, self._folder = spark, VersionedFolder(spark, path)
-        self._key, self._dated_by, self._writer = list(key), dated_by, writer
+        self._spark, self._folder = spark, BatchFolders(spark, path)
+        self._dated_by, self._writer = dated_by, writer
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
+    def batches(self, kind: str | None = None) -> list[Batch]:
+        """The batches that the table now consists of, or those of one kind."""
+        stored = self._folder.batches()
+        start = max((n for n, batch in enumerate(stored) if batch.kind == FULL), default=0)
+        return [batch for batch in stored[start:] if kind in (None, batch.kind)]
+
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return self._folder.latest() is not None
+        return bool(self.batches())
 
-    def origin(self) -> str | None:
-        """What the last ``replace`` said that the table was made from."""
-        return self._manifest().origin
+    def is_made_from(self, origin: str) -> bool:
+        """Whether the last ``replace`` gave this origin."""
+        return any(batch.label == _digest(origin) for batch in self.batches(FULL))
 
     def is_streamed(self) -> bool:
         """Whether a stream keeps the table."""
-        return bool(self._manifest().owner)
+        return any(batch.writer for batch in self.batches())
 
     def replace(
-        self, rows: DataFrame, origin: str | None = None, on_aside: AsideHandler | None = None
+        self, rows: DataFrame, origin: str = "", on_aside: AsideHandler | None = None
     ) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored.
 
         A dated table writes the rows that are ``SET_ASIDE`` to a folder of their own, in the same
-        pass, and hands that column's fields to ``on_aside`` before it publishes the others.
+        pass, and hands that column's fields to ``on_aside`` before the others count.
         """
-        manifest = _Manifest(self._key, self._dated_by, self._writer, origin)
-        self._write(manifest, _FULL, rows, on_aside)
-        return self.read()
+        batch = self._folder.begin(FULL, self._writer, _digest(origin))
+        self._write(batch, rows, on_aside)
+        return self._scan([batch]).drop(BATCH, _MONTH)
 
     def replace_month(self, rows: DataFrame, month: date) -> None:
         """Put ``rows``, even none, in place of one month of a dated table."""
-        manifest = self._manifest()
-        manifest.drop_months([_month_name(month)])
-        self._write(manifest, _FULL, rows)
+        self._write(self._folder.begin(ONE_MONTH, label=_month_name(month).replace("-", "_")), rows)
 
-    def append(
-        self, rows: DataFrame, batch: int | None = None, on_aside: AsideHandler | None = None
-    ) -> None:
-        """Add rows. Earlier upserts do not apply to them."""
-        if manifest := self._manifest_for(batch):
-            self._write(manifest, _APPEND, rows, on_aside)
-            self._merge_appends(manifest)
+    def rewrite(self, rows: DataFrame) -> DataFrame:
+        """``replace`` the table by rows made from it, in the name of the job that keeps it."""
+        batches = self.batches()
+        keepers = [(b.writer, b.label) for b in batches if b.writer or b.kind == FULL] or [("", "")]
+        self._write(self._folder.begin(FULL, *keepers[-1]), rows)
+        return self.read()
 
-    def upsert(
-        self, rows: DataFrame, batch: int | None = None, restated: DataFrame | None = None
+    def append(
+        self,
+        rows: DataFrame,
+        batch: int | None = None,
+        on_aside: AsideHandler | None = None,
+        kind: str = APPEND,
     ) -> None:
-        """Put ``rows`` in place of all stored rows of their keys.
-
-        ``restated`` has the keys that were recomputed. Those left without a row are deleted.
-        """
-        if not self._key:
-            raise ValueError(f"{self._folder.path} cannot be upserted without a key")
-        if not (manifest := self._manifest_for(batch)):
-            return
-        manifest.key = self._key
-        if manifest.parts and restated is not None:
-            deletions = restated.select(self._key).distinct().withColumn(_DELETED, F.lit(True))
-            rows = rows.unionByName(deletions, allowMissingColumns=True)
-        self._write(manifest, _CHANGES if manifest.parts else _FULL, rows)
-        self._fold_changes(manifest)
+        """Add rows, unless they are a stream's ``batch`` that is stored already."""
+        stored, label = self.batches(), "" if batch is None else str(batch)
+        if self._writer and stored and stored[0].writer != self._writer:
+            raise ValueError(f"{self._folder.path} was filled by another job")
+        self._adopt_columns(rows)
+        if not (label and (self._writer, label) in {(b.writer, b.label) for b in stored}):
+            begun = self._folder.begin(kind if stored else FULL, self._writer, label)
+            self._write(begun, rows, on_aside)
+
+    def append_new(self, rows: DataFrame, identity: Sequence[str]) -> None:
+        """Add the rows whose ``identity`` the table does not hold yet, so a rerun adds none."""
+        self._adopt_columns(rows)
+        if self.exists():
+            known = self.read(matching=rows.select(*identity)).select(*identity).distinct()
+            rows = attach(rows, known, identity, "left_anti")
+        self.append(rows)
 
     def read(self, matching: DataFrame | None = None, days: DayRange | None = None) -> DataFrame:
-        """The current rows, or those of some ``days``. Later filters reach the scan as well.
+        """All rows, or those of some ``days``. Later filters reach the scan as well.
 
         ``matching`` holds some of the table's columns. Only rows that agree with one of its rows
         are read, and if it has the column that dates the table, only their days are scanned.
         """
-        manifest, wanted, months, in_time = self._manifest(), None, F.lit(True), F.lit(True)
-        if not (manifest.columns or self._schema):
-            raise FileNotFoundError(f"no table has been published in {self._folder.path}")
-        if days and manifest.dated_by:
-            months &= F.col(_MONTH).between(_month_name(days.first), _month_name(days.last))
-            in_time &= _day(manifest).between(days.first, days.last)
-        if matching is not None:
-            wanted = Lookup(matching.distinct(), matching.columns)
-        if wanted and manifest.dated_by in matching.columns:
-            found = wanted.table.select(_month(manifest), _day(manifest)).distinct().collect()
-            months &= F.col(_MONTH).isin({month for month, _ in found})
-            dates = {day for _, day in found if day}
-            in_time &= _day(manifest).isin(dates) | _day(manifest).isNull()
-        rows = self._current(manifest, months).where(in_time).drop(VERSION, _MONTH)
-        return wanted.join(rows, "left_semi", salted=False) if wanted else rows
+        return self.history(matching, days).drop(BATCH)
 
-    def obsolete_folders(self) -> list[str]:
-        """Replaced versions or months and abandoned attempts, which new readers no longer open."""
-        manifest = self._manifest()
-        live = set(self._paths(manifest, manifest.parts))
-        partly_live = {part.version for part in manifest.parts if manifest.dated_by}
-        stored = []
-        for version in self._folder.settled_versions():
-            if version in partly_live:
-                stored += self._paths(manifest, [_Part(version, _FULL, self._months_in(version))])
-            else:
-                stored.append(f"{self._folder.path}/{version}")
-        return [path for path in stored if path not in live]
-
-    def _manifest(self) -> _Manifest:
-        stored = self._folder.latest()
-        return _Manifest(**stored) if stored else _Manifest(self._key, self._dated_by, self._writer)
-
-    def _manifest_for(self, batch: int | None) -> _Manifest | None:
-        """The manifest with a batch entered in it, or None if the table holds that batch."""
-        manifest = self._manifest()
-        if self._writer and manifest.owner != self._writer:
-            raise ValueError(f"{self._folder.path} was filled by another job")
-        if batch is not None:
-            if batch <= manifest.batches.get(self._writer, -1):
-                return None
-            manifest.batches[self._writer] = batch
-        return manifest
-
-    def _write(
+    def history(
         self,
-        manifest: _Manifest,
-        kind: str,
-        rows: DataFrame,
-        on_aside: AsideHandler | None = None,
-        level: int = 0,
-    ) -> None:
-        """Write a new part, add it to the manifest and publish that."""
-        version = self._folder.new_version(kind)
-        path = f"{self._folder.path}/{version}"
-        if manifest.dated_by:
+        matching: DataFrame | None = None,
+        days: DayRange | None = None,
+        kind: str | None = None,
+    ) -> DataFrame:
+        """``read``, from all batches or those of one ``kind``, with each row's ``BATCH`` number."""
+        rows = self._scan(self.batches(kind))
+        if days and self._dated_by:
+            months = F.col(_MONTH).between(_month_name(days.first), _month_name(days.last))
+            rows = rows.where(months & self._day().between(days.first, days.last))
+        if matching is None:
+            return rows.drop(_MONTH)
+        wanted = Lookup(matching.distinct(), matching.columns)
+        if self._dated_by in matching.columns:
+            found = wanted.table.select(self._month(), self._day()).distinct().collect()
+            on_dates = self._day().isin({day for _, day in found if day}) | self._day().isNull()
+            rows = rows.where(F.col(_MONTH).isin({month for month, _ in found}) & on_dates)
+        return wanted.join(rows.drop(_MONTH), "left_semi", salted=False)
+
+    def obsolete_folders(self) -> list[str]:
+        """Replaced batches and abandoned attempts, which a retention job may remove."""
+        live = self.batches()
+        begun = (Batch.parse(name) for name in self._folder.names() if name.startswith(BATCH))
+        settled = (batch for batch in begun if live and batch.number <= live[-1].number)
+        return [f"{self._folder.path}/{batch.name}" for batch in settled if batch not in live]
+
+    def _adopt_columns(self, rows: DataFrame) -> None:
+        self._schema = self._schema or rows.drop(SET_ASIDE).schema
+
+    def _write(self, batch: Batch, rows: DataFrame, on_aside: AsideHandler | None = None) -> None:
+        path = f"{self._folder.path}/{batch.name}"
+        self._adopt_columns(rows)
+        if self._dated_by:
             is_aside = F.col(SET_ASIDE).isNotNull() if on_aside else F.lit(False)
-            month = F.when(is_aside, SET_ASIDE).otherwise(_month(manifest))
-            dated = rows.withColumns({_MONTH: month, "_day": _day(manifest)})
+            month = F.when(is_aside, SET_ASIDE).otherwise(self._month())
+            dated = rows.withColumns({_MONTH: month, "_day": self._day()})
             by_day = dated.hint("rebalance", "_day").sortWithinPartitions(_MONTH, "_day")
             by_day.drop("_day").write.partitionBy(_MONTH).parquet(path)
+            # Without a row there would be no file, and so nothing to tell a reader the columns.
+            if not any(name.startswith(_MONTH) for name in self._folder.names(batch.name)):
+                rows.limit(0).write.parquet(f"{path}/{_MONTH}={_NO_MONTH}")
         else:
             rows.write.parquet(path)
-        months = self._months_in(version) if manifest.dated_by else [_NO_MONTH]
         if on_aside:
-            paths = [f"{path}/{_MONTH}={SET_ASIDE}"] if SET_ASIDE in months else []
-            on_aside(_read(self._spark, rows.schema, paths).select(f"{SET_ASIDE}.*"))
-        own = (column for column in rows.schema if column.name not in (SET_ASIDE, _DELETED))
-        manifest.columns |= {column.name: column.jsonValue() for column in own}
-        manifest.parts.append(_Part(version, kind, months, level))
-        manifest.drop_months([SET_ASIDE])
-        self._folder.publish(version, asdict(manifest))
-
-    def _merge_appends(self, manifest: _Manifest) -> None:
-        """Rewrite a run of like appends as one, so that a row is rewritten only a few times."""
-        count = max(COMPACT_AFTER.get(self._spark), 2)
-        while len(run := manifest.parts[-count:]) == count:
-            if {(part.kind, part.level) for part in run} != {(_APPEND, run[0].level)}:
-                return
-            rows = self._scan(manifest, run).drop(VERSION, _MONTH, _DELETED)
-            del manifest.parts[-count:]
-            self._write(manifest, _APPEND, rows, level=run[0].level + 1)
-
-    def _fold_changes(self, manifest: _Manifest) -> None:
-        """Once many upserts have piled up, rewrite the months that they touch as plain rows."""
-        pending = [part for part in manifest.parts if part.kind == _CHANGES]
-        if not pending or len(pending) < COMPACT_AFTER.get(self._spark):
-            return
-        months = {month for part in pending for month in part.months}
-        if manifest.dated_by not in (None, *manifest.key):
-            changed = Lookup(self._scan(manifest, pending).select(manifest.key), manifest.key)
-            replaced = changed.join(self._scan(manifest, manifest.parts), "left_semi")
-            months |= {month for (month,) in replaced.select(_MONTH).distinct().collect()}
-        rows = self._current(manifest, F.col(_MONTH).isin(months)).drop(VERSION, _MONTH)
-        manifest.drop_months(months)
-        self._write(manifest, _FULL, rows)
-
-    def _current(self, manifest: _Manifest, months: Column) -> DataFrame:
-        rows = self._scan(manifest, manifest.parts).where(months)
-        pending = [part for part in manifest.parts if part.kind == _CHANGES]
-        if not pending:
-            return rows.drop(_DELETED)
-        changes = self._scan(manifest, pending)
-        # Unless the key fixes the date, a change in any month may replace a row of these.
-        if manifest.dated_by in manifest.key:
-            changes = changes.where(months)
-        newest = changes.groupBy(manifest.key).agg(F.max(_version_number()).alias(_CHANGED_IN))
-        is_current = _version_number() >= F.zeroifnull(_CHANGED_IN)
-        overlaid = Lookup(newest, manifest.key).join(rows, "left", salted=False)
-        return overlaid.where(is_current & F.isnull(_DELETED)).drop(_DELETED, _CHANGED_IN)
-
-    def _scan(self, manifest: _Manifest, parts: Sequence[_Part]) -> DataFrame:
-        declared = {column.name: column.jsonValue() for column in self._schema or ()}
-        schema = StructType.fromJson({"fields": list((declared | manifest.columns).values())})
-        schema.add(_DELETED, "boolean").add(VERSION, "string").add(_MONTH, "string")
-        rows = _read(self._spark, schema, self._paths(manifest, parts), basePath=self._folder.path)
-        return rows if manifest.dated_by else rows.withColumn(_MONTH, F.lit(_NO_MONTH))
-
-    def _paths(self, manifest: _Manifest, parts: Sequence[_Part]) -> list[str]:
-        if not manifest.dated_by:
-            return [f"{self._folder.path}/{part.version}" for part in parts]
-        return [f"{self._folder.path}/{p.version}/{_MONTH}={m}" for p in parts for m in p.months]
-
-    def _months_in(self, version: str) -> list[str]:
-        folders = (name.partition("=") for name in self._folder.names(version))
-        return [month for column, _, month in folders if column == _MONTH]
-
-
-def _day(manifest: _Manifest) -> Column:
-    return F.col(manifest.dated_by).cast("date")
-
-
-def _month(manifest: _Manifest) -> Column:
-    return F.coalesce(F.substring(_day(manifest).cast("string"), 1, 7), F.lit(_NO_MONTH))
+            written = self._spark.read.schema(dated.drop("_day").schema).parquet(path)
+            on_aside(written.where(F.col(_MONTH) == SET_ASIDE).select(f"{SET_ASIDE}.*"))
+        self._folder.complete(batch)
 
+    def _scan(self, batches: Sequence[Batch]) -> DataFrame:
+        if not (batches or self._schema):
+            raise FileNotFoundError(f"no table has been published in {self._folder.path}")
+        paths = [f"{self._folder.path}/{batch.name}" for batch in batches]
+        schema = self._schema and StructType([*self._schema]).add(BATCH, "string").add(_MONTH, "string")
+        rows = _read(self._spark, self._folder.path, paths, schema)
+        rows = rows.withColumn(BATCH, F.substring_index(BATCH, "-", 1).cast("long")).drop(SET_ASIDE)
+        renewed = {b.label.replace("_", "-"): b.number for b in batches if b.kind == ONE_MONTH}
+        for month, number in renewed.items():
+            rows = rows.where((F.col(_MONTH) != month) | (F.col(BATCH) >= number))
+        return rows.where(~F.col(_MONTH).eqNullSafe(SET_ASIDE)) if _MONTH in rows.columns else rows
 
-def _month_name(day: date) -> str:
-    return day.isoformat()[:7]
+    def _day(self) -> Column:
+        return F.col(self._dated_by).cast("date")
 
+    def _month(self) -> Column:
+        return F.coalesce(F.substring(self._day().cast("string"), 1, 7), F.lit(_NO_MONTH))
 
-def _version_number() -> Column:
-    return F.substring_index(VERSION, "-", 1).cast("long")
 
+def publish(rows: DataFrame, out_dir: str | None, name: str, dated_by: str | None = None) -> DataFrame:
+    """Store ``rows`` as the table ``name`` of a job's output folder and return them as stored."""
+    spark = rows.sparkSession
+    return Table(spark, f"{output_folder(spark, out_dir)}/{name}", dated_by=dated_by).replace(rows)
 
-def _read(spark: SparkSession, schema: StructType, paths: list[str], **options: str) -> DataFrame:
-    if paths:
-        return spark.read.schema(schema).options(**options).parquet(*paths)
-    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-    return spark.range(1).select(nulls).limit(0)
 
+def _read(spark: SparkSession, base: str, paths: list[str], schema: StructType | None) -> DataFrame:
+    if not paths:
+        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+        return spark.range(1).select(nulls).limit(0)
+    reader = spark.read.options(basePath=base, mergeSchema=True)
+    return (reader.schema(schema) if schema else reader).parquet(*paths)
 
-def publish(rows: DataFrame, out_dir: str | None, name: str) -> DataFrame:
-    """Store ``rows`` as the table ``name`` of a job's output folder and return them as stored."""
-    spark = rows.sparkSession
-    return Table(spark, f"{output_folder(spark, out_dir)}/{name}").replace(rows)
+
+def _month_name(day: date) -> str:
+    return day.isoformat()[:7]
+
+
+def _digest(origin: str) -> str:
+    return origin and hashlib.sha256(origin.encode()).hexdigest()[:16]

@@ -10,10 +10,11 @@ from pyspark.sql.types import StructType
 
 from gridload.days import DayRange
 from gridload.functions.numbers import finite
+from gridload.operators.revisions import without_superseded
 from gridload.operators.selection import filter_day_range
-from gridload.schema import FEED, MEASURES, READINGS, REQUESTS
+from gridload.schema import FEED, MEASURES, READING_KEY, READINGS, REQUESTS
 from gridload.settings import BATCH_BYTES
-from gridload.sources.store import Table
+from gridload.sources.store import CHANGES, Table
 
 
 def conform(df: DataFrame, schema: StructType = READINGS) -> DataFrame:
@@ -33,14 +34,21 @@ def load_readings(spark: SparkSession, data_dir: str, days: DayRange | None = No
     They are the table ``readings`` that a loading or merging job stored there, or else the Parquet
     file or folder ``readings.parquet``.
     """
-    stored = Table(spark, f"{data_dir}/readings")
+    stored = Table(spark, f"{data_dir}/readings", READINGS, dated_by="day")
     if stored.exists():
-        readings = conform(stored.read(days=days))
+        readings = conform(current_readings(stored, days))
     else:
         readings = conform(spark.read.parquet(f"{data_dir}/readings.parquet"))
     return readings if days is None else filter_day_range(readings, days.first, days.last)
 
 
+def current_readings(table: Table, days: DayRange | None = None) -> DataFrame:
+    """The rows of a table of readings that no later correction of their key has replaced."""
+    if not table.batches(CHANGES):
+        return table.read(days=days)
+    return without_superseded(table.history(days=days), table.history(kind=CHANGES), READING_KEY)
+
+
 def load_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages with new and corrected readings that have arrived so far."""
     return conform(spark.read.parquet(f"{data_dir}/reading_feed.parquet"), FEED)

@@ -14,6 +14,7 @@ from gridload.operators.corrections import MESSAGE_ORDER
 from gridload.operators.joins import Lookup
 from gridload.operators.ranking import running_max
 from gridload.operators.regression import X, Y, fitted_value, pair_moments
+from gridload.operators.revisions import newest_per_key
 from gridload.operators.selection import drop_missing
 from gridload.schema import ZONE
 from gridload.scratch import checkpoint
@@ -38,32 +39,40 @@ def stream_new_peaks(
 ) -> DataFrame:
     """Keep ``peak_alerts``: the messages that set a new monthly peak load for their zone.
 
-    A message that arrives out of order restates or withdraws the alerts published after it. One
-    that is no alert can never become one, so the standing alerts are all the state there is.
+    A message that arrives out of order restates the alerts published after it, and those that no
+    longer exceed their ``previous_peak`` have lapsed. A message that is no alert can never become
+    one, so the standing alerts are all the state there is.
     """
     job = StreamJob(spark, "new_peaks", out_dir, every)
-    alerts = job.table("peak_alerts", [*_ZONE_MONTH, "message_id"], _PEAK_ALERT_SCHEMA, "month")
+    alerts = job.table("peak_alerts", _PEAK_ALERT_SCHEMA, dated_by="month")
     stored = job.table("stored_peaks")
     if not stored.exists():
         months = _monthly_loads(load_readings(spark, data_dir)).groupBy(*_ZONE_MONTH)
         stored.replace(months.agg(F.max("energy").alias("stored_peak")))
     stored_peaks = Lookup(stored.read(), _ZONE_MONTH)
 
+    def standing(matching: DataFrame | None = None) -> DataFrame:
+        stated = newest_per_key(alerts.history(matching), ["message_id"])
+        return stated.where(_exceeds("previous_peak"))
+
     def revise(messages: DataFrame, number: int) -> None:
-        standing = alerts.read(matching=messages.select(*_ZONE_MONTH))
-        entrants = stored_peaks.join(standing.select(messages.columns).union(messages), "left")
-        contenders = checkpoint(entrants.where(_exceeds("stored_peak")).distinct())
-        records = (
+        before = standing(messages.select(*_ZONE_MONTH)).withColumn("alerted", F.lit(True))
+        entrants = stored_peaks.join(before.unionByName(messages, allowMissingColumns=True), "left")
+        contenders = checkpoint(
+            entrants.where(_exceeds("stored_peak"))
+            .groupBy(*messages.columns, "stored_peak")
+            .agg(F.count("alerted").alias("n_alerted"))
+        )
+        restated = (
             running_max(contenders, "energy", _ZONE_MONTH, MESSAGE_ORDER)
             .withColumn("previous_peak", F.greatest("energy_before", "stored_peak"))
-            .where(_exceeds("previous_peak"))
-            .select(*messages.columns, "previous_peak")
+            .where(_exceeds("previous_peak") | (F.col("n_alerted") > 0))
         )
-        alerts.upsert(records, number, restated=contenders)
+        alerts.append(restated.select(*messages.columns, "previous_peak"), number)
 
     loads = _monthly_loads(stream_feed(spark, data_dir))
     job.follow(loads.select(*_ZONE_MONTH, *MESSAGE_ORDER, "energy"), revise)
-    return alerts.read().drop("published_at")
+    return standing().drop("published_at")
 
 
 def _monthly_loads(rows: DataFrame) -> DataFrame:

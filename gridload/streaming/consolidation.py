@@ -9,12 +9,14 @@ from gridload.operators.quality import has_key, keyless_rows
 from gridload.schema import READING_COLUMNS, READING_KEY, READINGS, SET_ASIDE
 from gridload.scratch import checkpoint
 from gridload.sources.exports import CSV_NAMES, open_exports
-from gridload.sources.tables import stream_feed
+from gridload.sources.store import CHANGES
+from gridload.sources.tables import current_readings, stream_feed
 from gridload.streaming.ingest import export_quarantine
 from gridload.streaming.runner import StreamJob
 
 _SOURCE = ("file_name", "message_id", "issued_at")
 _SOURCE_TYPES = "file_name string, message_id long, issued_at timestamp_ntz"
+_KEY_TYPES = "location string, datetime_hourly timestamp_ntz"
 
 
 def consolidate_readings(
@@ -34,12 +36,16 @@ def consolidate_readings(
     received and a message when it was published. A tie goes to a message, then to the highest id or
     the last name. The feed is that of ``feed_dir``, or else of the exports' folder. Bad files and
     lines go to ``export_quarantine``, and rows without a zone or timestamp to ``keyless_rows``.
+
+    A batch never reads the readings. It looks its keys up in the narrow table ``reading_sources``,
+    and there only in the days of their timestamps.
     """
     job = StreamJob(spark, "consolidate_readings", out_dir, every)
     exports = open_exports(spark, data_dir, file_pattern)
-    readings = job.table("readings", READING_KEY, f"{READINGS.toDDL()}, {_SOURCE_TYPES}", "day")
+    readings = job.table("readings", f"{READINGS.toDDL()}, {_SOURCE_TYPES}", dated_by="day")
+    sources = job.table("reading_sources", f"{_KEY_TYPES}, {_SOURCE_TYPES}", "datetime_hourly")
     quarantine = export_quarantine(job, exports)
-    keyless = job.table("keyless_rows", _SOURCE, dated_by="issued_at")
+    keyless = job.table("keyless_rows", dated_by="issued_at")
 
     def consolidate(arrived: DataFrame, number: int) -> None:
         files, messages = (_unpacked(arrived, side) for side in ("export", "message"))
@@ -50,15 +56,17 @@ def consolidate_readings(
         from_files = attach(loaded.where(F.isnull(SET_ASIDE)), received, ["file_name"])
         from_feed = messages.distinct().withColumnRenamed("published_at", "issued_at")
         rows = from_files.unionByName(from_feed, True).select(*READING_COLUMNS, *_SOURCE)
-        keyless.upsert(keyless_rows(rows), number)
+        keyless.append_new(keyless_rows(rows), _SOURCE)
         entrants = rows.where(has_key())
-        stored = readings.read(matching=entrants.select(*READING_KEY))
-        readings.upsert(_prevailing(entrants, stored), number)
+        winners = checkpoint(_prevailing(entrants, sources.read(entrants.select(*READING_KEY))))
+        readings.append(attach(entrants, winners, winners.columns), number, kind=CHANGES)
+        # Written last, so that a replay finds either the old sources or its rows already stored.
+        sources.append(winners, number)
 
     files = exports.arrivals().select(F.struct("*").alias("export"))
     feed = stream_feed(spark, feed_dir or data_dir).select(F.struct("*").alias("message"))
     job.follow(files.unionByName(feed, allowMissingColumns=True), consolidate)
-    return readings.read().drop("issued_at")
+    return current_readings(readings).drop("issued_at")
 
 
 def _unpacked(rows: DataFrame, struct: str) -> DataFrame:
@@ -71,12 +79,11 @@ def _precedence() -> Column:
 
 
 def _prevailing(entrants: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows of each key's latest entrant, unless what is stored is as late or later."""
+    """The source of each key's latest entrant, unless what is stored is as late or later."""
 
     def latest(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy(*READING_KEY).agg(F.max(_precedence()).alias(name))
 
     contests = latest(entrants, "best").join(latest(stored, "held"), list(READING_KEY), "left")
     news = contests.where(F.col("held").isNull() | (F.col("best") > F.col("held")))
-    winners = news.select(*READING_KEY, "best.*")
-    return attach(entrants, winners, winners.columns, "left_semi")
+    return news.select(*READING_KEY, "best.*")

@@ -9,10 +9,11 @@ from gridload.functions.sums import total
 from gridload.operators import ingest
 from gridload.operators.corrections import latest_per
 from gridload.operators.quality import has_key, keyless_rows
+from gridload.operators.revisions import newest_per_key
 from gridload.schema import FEED, READING_COLUMNS, READING_KEY, READINGS, SET_ASIDE
 from gridload.sources.exports import CSV_NAMES, ExportArchive, ExportFiles, open_exports
 from gridload.sources.store import Table
-from gridload.sources.tables import stream_feed
+from gridload.sources.tables import current_readings, stream_feed
 from gridload.streaming.runner import StreamJob
 
 
@@ -52,7 +53,7 @@ def stream_csv_ingest(
 
     job.follow(exports.arrivals(), load)
     return (
-        readings.read()
+        current_readings(readings)
         .groupBy("location", "day")
         .agg(
             F.count_distinct("file_name").alias("n_files"),
@@ -68,17 +69,19 @@ def stream_upsert_readings(
 ) -> DataFrame:
     """Keep ``current_readings``: the latest message for each zone and timestamp of the feed.
 
-    Messages that lack a zone or a timestamp go to ``keyless_messages``.
+    Spark's state holds the winners, and those that a batch changes are written again. Messages that
+    lack a zone or a timestamp go to ``keyless_messages``.
     """
     job = StreamJob(spark, "upsert_readings", out_dir, every)
-    current = job.table("current_readings", READING_KEY, FEED, dated_by="datetime_hourly")
-    quarantine = job.table("keyless_messages", ["message_id"])
+    current = job.table("current_readings", FEED, dated_by="datetime_hourly")
+    quarantine = job.table("keyless_messages")
 
     def store(changed: DataFrame, number: int) -> None:
-        quarantine.upsert(keyless_rows(changed), number)
-        current.upsert(changed.where(has_key()), number)
+        quarantine.append_new(keyless_rows(changed), ["message_id"])
+        current.append(changed.where(has_key()), number)
 
     # A message without a key competes only with its own redeliveries.
     feed = stream_feed(spark, data_dir).withColumn("stray", F.when(~has_key(), F.col("message_id")))
     job.follow_state(latest_per(feed, *READING_KEY, "stray").drop("stray"), store)
-    return current.read().select(*READING_COLUMNS, "message_id", "published_at")
+    winners = newest_per_key(current.history(), READING_KEY)
+    return winners.select(*READING_COLUMNS, "message_id", "published_at")

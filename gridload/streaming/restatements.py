@@ -6,14 +6,15 @@ results that depend on them are computed again.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from gridload.functions.clock import month_of
-from gridload.functions.moments import Moments
+from gridload.functions.moments import Moments, moments_of
 from gridload.operators.corrections import MESSAGE_ORDER, current_messages
 from gridload.operators.joins import attach
-from gridload.operators.regression import X, Y, pair_moments
+from gridload.operators.regression import X, Y
+from gridload.operators.revisions import newest_per_key
 from gridload.operators.selection import drop_missing
 from gridload.schema import MAIN_ZONE, READING_KEY, ZONE, zone_columns
 from gridload.scratch import checkpoint
@@ -41,29 +42,29 @@ def stream_fit_ols(
 
     A touched date's moments are recomputed from its current pairs, pooled into its month's, and
     those with the zone's other months. So a batch reads only the dates and months that it touches,
-    and as nothing is subtracted, even a wild value leaves no trace once it is corrected.
+    and as nothing is subtracted, even a wild value leaves no trace once it is corrected. What
+    has lost all its pairs is stored with a count of 0.
     """
     job = StreamJob(spark, "fit_ols", out_dir, every)
-    pairs = job.table("current_pairs", [*_ZONE_DATE, "datetime_hourly"], dated_by="date")
-    daily = job.table("daily_moments", _ZONE_DATE, dated_by="month")
-    monthly = job.table("monthly_moments", _ZONE_MONTH)
-    models = job.table("live_models", ZONE, _MODEL_SCHEMA)
-
-    def pooled(parts: Table, wholes: DataFrame) -> DataFrame:
-        groups = parts.read(matching=wholes).groupBy(wholes.columns)
-        return groups.agg(Moments().pooled().alias("moments"))
+    pairs = job.table("current_pairs", dated_by="date")
+    daily, monthly = job.table("daily_moments", dated_by="month"), job.table("monthly_moments")
+    models = job.table("live_models", _MODEL_SCHEMA)
 
     def refit(changed: DataFrame, number: int) -> None:
-        pairs.upsert(changed, number)
-        dates, months, zones = (changed.select(*key) for key in (_ZONE_DATE, _ZONE_MONTH, ZONE))
-        daily.upsert(pair_moments(pairs.read(matching=dates), *_ZONE_DATE), number, restated=dates)
-        monthly.upsert(pooled(daily, months), number, restated=months)
-        models.upsert(pooled(monthly, zones).select(*ZONE, *Moments().line()), number, zones)
+        def touched(parts: Table, key: Sequence[str], whole: Sequence[str]) -> GroupedData:
+            return newest_per_key(parts.history(changed.select(*whole)), key).groupBy(*whole)
+
+        fresh, pooled = moments_of(X, Y).alias("moments"), Moments().pooled().alias("moments")
+        pairs.append(changed, number)
+        daily.append(touched(pairs, READING_KEY, _ZONE_DATE).agg(fresh), number)
+        monthly.append(touched(daily, _ZONE_DATE, _ZONE_MONTH).agg(pooled), number)
+        zones = touched(monthly, _ZONE_MONTH, ZONE).agg(pooled)
+        models.append(zones.select(*ZONE, *Moments().line()), number)
 
     date = F.col("datetime_hourly").cast("date")
     winners = _current_values(spark, data_dir, [X, Y])
     job.follow_state(winners.withColumns({"date": date, "month": month_of(date)}), refit)
-    return models.read()
+    return newest_per_key(models.history(), ZONE).where(F.col("n_pairs") > 0)
 
 
 def stream_price_spread(
@@ -76,24 +77,26 @@ def stream_price_spread(
 ) -> DataFrame:
     """Keep ``price_spreads``: each zone's current price beside the main zone's for the same time.
 
-    Either side may arrive first. A change in the main zone restates that time for all zones.
+    Either side may arrive first. A change in the main zone restates that time for all zones. A
+    price that has no counterpart is stored with a null spread.
     """
     main_lmp = f"{zone_columns([main_zone])[0]}_lmp"
     is_main = F.col("location") == main_zone
     job = StreamJob(spark, "price_spread", out_dir, every)
     schema = _SPREAD_SCHEMA.format(main_lmp=main_lmp)
-    prices = job.table("current_prices", READING_KEY, dated_by="datetime_hourly")
-    spreads = job.table("price_spreads", READING_KEY, schema, dated_by="datetime_hourly")
+    prices = job.table("current_prices", dated_by="datetime_hourly")
+    spreads = job.table("price_spreads", schema, dated_by="datetime_hourly")
+
+    def prices_at(times: DataFrame) -> DataFrame:
+        return newest_per_key(prices.history(times.select("datetime_hourly")), READING_KEY)
 
     def restate(changed: DataFrame, number: int) -> None:
-        prices.upsert(changed, number)
-        beside_new_main = prices.read(matching=changed.where(is_main).select("datetime_hourly"))
+        prices.append(changed, number)
+        beside_new_main = prices_at(changed.where(is_main))
         affected = checkpoint(beside_new_main.unionByName(changed).where(~is_main).distinct())
-        main = prices.read(matching=affected.select("datetime_hourly")).where(is_main)
-        main = main.select("datetime_hourly", F.col("lmp").alias(main_lmp))
-        paired = attach(affected, main, ["datetime_hourly"])
-        paired = paired.withColumn("spread", F.col("lmp") - F.col(main_lmp))
-        spreads.upsert(drop_missing(paired, ["spread"]), number, restated=affected)
+        main = prices_at(affected).where(is_main).select("datetime_hourly", "lmp")
+        paired = attach(affected, main.toDF("datetime_hourly", main_lmp), ["datetime_hourly"], "left")
+        spreads.append(paired.withColumn("spread", F.col("lmp") - F.col(main_lmp)), number)
 
     job.follow_state(_current_values(spark, data_dir, ["lmp"]), restate)
-    return spreads.read()
+    return drop_missing(newest_per_key(spreads.history(), READING_KEY), ["spread"])

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 
 from gridload.functions.tasks import in_task
 from gridload.scratch import checkpoint, output_folder
+from gridload.sources.folders import Folder
 from gridload.sources.store import Table
-from gridload.sources.versions import Folder
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -40,29 +40,26 @@ class StreamJob:
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
 
     def table(
-        self,
-        name: str,
-        key: Sequence[str] = (),
-        schema: StructType | str | None = None,
-        dated_by: str | None = None,
+        self, name: str, schema: StructType | str | None = None, dated_by: str | None = None
     ) -> Table:
         """A table in the job's output folder."""
-        return Table(self._spark, f"{self._folder}/{name}", key, schema, dated_by, self._id)
+        return Table(self._spark, f"{self._folder}/{name}", schema, dated_by, self._id)
 
     def follow(self, stream: DataFrame, apply: BatchHandler) -> None:
         """Hand ``apply`` each batch of a stream with its number, until the job ends.
 
         State goes to RocksDB, unless the session names a store of its own.
         """
-        for key, value in _STATE_ON_DISK.items():
-            self._spark.conf.set(key, self._spark.conf.get(key, value))
-        query = (
-            stream.writeStream.outputMode("update")
-            .option("checkpointLocation", self._progress.path)
-            .trigger(**self._trigger)
-            .foreachBatch(apply)
-            .start()
-        )
+        writer = stream.writeStream.outputMode("update").trigger(**self._trigger).foreachBatch(apply)
+        unset = [key for key in _STATE_ON_DISK if self._spark.conf.get(key, None) is None]
+        # A query copies the session's settings as it starts, so they need not stay changed.
+        try:
+            for key in unset:
+                self._spark.conf.set(key, _STATE_ON_DISK[key])
+            query = writer.option("checkpointLocation", self._progress.path).start()
+        finally:
+            for key in unset:
+                self._spark.conf.unset(key)
         try:
             query.awaitTermination()
         finally:

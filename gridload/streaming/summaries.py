@@ -7,6 +7,7 @@ from gridload.functions.sums import total
 from gridload.operators.corrections import ZONE_DAY
 from gridload.operators.duration import curve_rows, sketch_curves
 from gridload.operators.heatmaps import HEATMAP_MEASURES, heatmap_cells
+from gridload.operators.revisions import newest_per_key
 from gridload.operators.selection import drop_missing
 from gridload.schema import ZONE
 from gridload.sources.tables import stream_feed
@@ -26,9 +27,9 @@ def stream_heatmap_cells(
     job = StreamJob(spark, "heatmap_cells", out_dir, every)
     feed = stream_feed(spark, data_dir).select("message_id", *_CELL, *HEATMAP_MEASURES)
     cells = heatmap_cells(first_deliveries(feed.where(F.coalesce(*HEATMAP_MEASURES).isNotNull())))
-    table = job.table("heatmap_cells", _CELL, cells.schema, dated_by="day")
-    job.follow_state(cells, table.upsert)
-    return table.read()
+    table = job.table("heatmap_cells", cells.schema, dated_by="day")
+    job.follow_state(cells, table.append)
+    return newest_per_key(table.history(), _CELL)
 
 
 def stream_duration_curve(
@@ -39,9 +40,9 @@ def stream_duration_curve(
     loads = stream_feed(spark, data_dir).select("message_id", "location", "energy")
     curves = sketch_curves(first_deliveries(loads), _CURVE_STEP, _CURVE_RANK_ERROR)
     points = curve_rows(curves, _CURVE_STEP).select("location", "percent", "n_loads", "energy")
-    table = job.table("duration_curves", [*ZONE, "percent"], points.schema)
-    job.follow_state(points, table.upsert)
-    return table.read()
+    table = job.table("duration_curves", points.schema)
+    job.follow_state(points, table.append)
+    return newest_per_key(table.history(), [*ZONE, "percent"])
 
 
 def stream_daily_totals(
@@ -58,7 +59,7 @@ def stream_daily_totals(
     the time of publication, so it does not depend on when or in what order messages arrive.
     """
     job = StreamJob(spark, "daily_totals", out_dir, every)
-    totals = job.table("daily_totals", ZONE_DAY, _TOTALS_SCHEMA, dated_by="day")
+    totals = job.table("daily_totals", _TOTALS_SCHEMA, dated_by="day")
     late = job.table("late_messages")
     is_late = F.datediff(F.col("published_at").cast("date"), "day") > grace_days
 
@@ -71,14 +72,14 @@ def stream_daily_totals(
             F.when(~is_late, F.col("total_lmp")).alias("total_cost"),
             F.when(~is_late, F.col("energy")).alias("peak"),
         )
-        so_far = totals.read(matching=messages.select(*ZONE_DAY))
+        so_far = newest_per_key(totals.history(matching=messages.select(*ZONE_DAY)), ZONE_DAY)
         updated = so_far.unionByName(additions).groupBy(*ZONE_DAY).agg(
             F.sum("n_on_time").alias("n_on_time"),
             F.sum("n_late").alias("n_late"),
             total("total_cost").alias("total_cost"),
             F.max("peak").alias("peak"),
         )
-        totals.upsert(updated, number)
+        totals.append(updated, number)
 
     job.follow_state(first_deliveries(drop_missing(stream_feed(spark, data_dir), ["day"])), add)
-    return totals.read()
+    return newest_per_key(totals.history(), ZONE_DAY)

@@ -33,8 +33,8 @@ FEED_JOBS = {
 
 
 def written_rows(folder):
-    """The rows of a table's only version, in the order of its files."""
-    files = sorted(folder.glob("v*/*.parquet"))
+    """The rows of a table's only batch, in the order of its files."""
+    files = sorted(folder.glob("batch=*/*.parquet"))
     return pa.concat_tables(pq.read_table(file, partitioning=None) for file in files)
 
 
@@ -102,7 +102,7 @@ def test_publishing_a_month_again_replaces_that_month_only(spark, tmp_path):
 
     old, new = prices("old", 10.0, [1, 2, 3]), prices("new", 20.0, [1, 2])
     assert publish(old) == [(1, 10), (2, 10), (3, 10)]
-    assert len(list(tmp_path.glob("price_sheets/v*/in_month=2021-*"))) == 3
+    assert len(list(tmp_path.glob("price_sheets/batch=*/in_month=2021-*"))) == 3
     assert publish(new, month=date(2021, 2, 14)) == [(1, 10), (2, 20), (3, 10)]
     assert publish(new, month=date(2021, 3, 1)) == [(1, 10), (2, 20)]
     assert publish(old) == [(1, 10), (2, 10), (3, 10)]
@@ -139,13 +139,13 @@ def test_a_restart_leaves_one_complete_report(spark, awkward_dir, tmp_path, job,
     with pytest.raises(FileNotFoundError):
         reports.read_report(spark, str(tmp_path))
     assert_matches_statement(job(spark, awkward_dir, str(tmp_path)), job, awkward_dir)
-    assert len(list(tmp_path.glob("report/_manifests/*.json"))) == 1
+    assert len(list(tmp_path.glob("report/*/_COMPLETE"))) == 1
 
 
 def test_later_reports_reuse_the_typed_readings(spark, awkward_dir, tmp_path):
     for lo in (0, 100):
         reports.csv_range_report(spark, awkward_dir, str(tmp_path), lo=lo)
-    assert len(list(tmp_path.glob("readings/v*"))) == 1
+    assert len(list(tmp_path.glob("readings/batch=*"))) == 1
 
 
 def test_a_report_scans_the_readings_three_times(spark, either_scale, awkward_dir):
@@ -238,7 +238,7 @@ def test_a_refresh_writes_only_touched_days_and_deletes_emptied_ones(spark, tmp_
         (date(2021, 5, 2), None, True),
         (date(2021, 5, 3), 3.0, False),
     ]
-    changes = spark.read.parquet(*map(str, tmp_path.glob("daily_summary/v*-changes-*")))
+    changes = spark.read.parquet(*map(str, tmp_path.glob("daily_summary/batch=*-changes-*")))
     assert set(rows_of(changes, "day")) == {(date(2021, 5, 1),), (date(2021, 5, 2),)}
 
 

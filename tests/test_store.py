@@ -8,10 +8,11 @@ from unittest import mock
 import pytest
 
 from gridload.days import DayRange
+from gridload.operators.revisions import newest_per_key, without_superseded
+from gridload.plans.maintenance import compact_table
 from gridload.scratch import checkpoint, output_folder, shared_folder
-from gridload.sources.store import Table
-from gridload.sources.versions import Folder, VersionedFolder
-from tests.support import configured, explained, rows_of, stopping
+from gridload.sources.store import CHANGES, FULL, BatchFolders, Table
+from tests.support import explained, rows_of, stopping
 
 SCHEMA = "zone string, value int"
 
@@ -23,7 +24,7 @@ def frame(spark):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "a table"), ["zone"])
+    return Table(spark, str(tmp_path / "a table"))
 
 
 def test_an_unwritten_table_is_an_error_unless_its_schema_is_known(spark, table, tmp_path):
@@ -43,63 +44,61 @@ def test_a_write_that_stops_leaves_the_table_as_it_was(table, frame):
     assert [Path(folder).exists() for folder in table.obsolete_folders()] == [True, True]
 
 
-def test_an_upsert_replaces_all_rows_of_its_keys_null_included(table, frame):
+def test_changes_supersede_all_earlier_rows_of_their_keys_null_included(table, frame):
+    def current(matching=None):
+        changes = table.history(kind=CHANGES)
+        return rows_of(without_superseded(table.history(matching), changes, ["zone"]))
+
     table.replace(frame(("A", 1), ("A", 2), ("B", 3), ("B", 3), (None, 4)))
-    table.upsert(frame(("A", 5), (None, 6), ("C", 7)))
-    table.upsert(frame(("C", None)))
-    assert rows_of(table.read()) == [(None, 6), ("A", 5), ("B", 3), ("B", 3), ("C", None)]
-    wanted = frame((None, 0), ("A", 0)).select("zone")
-    assert rows_of(table.read(matching=wanted)) == [(None, 6), ("A", 5)]
+    table.append(frame(("A", 5), (None, 6), ("C", 7)), kind=CHANGES)
+    table.append(frame(("C", None)), kind=CHANGES)
+    assert current() == [(None, 6), ("A", 5), ("B", 3), ("B", 3), ("C", None)]
+    assert current(frame((None, 0), ("A", 0)).select("zone")) == [(None, 6), ("A", 5)]
 
 
-def test_restated_keys_without_a_row_are_deleted_and_can_return(table, frame):
-    table.replace(frame(("A", 1), ("B", 2), ("C", 3)))
-    table.upsert(frame(("A", 4)), restated=frame(("A", 0), ("B", 0)))
-    assert rows_of(table.read()) == [("A", 4), ("C", 3)]
-    table.upsert(frame(("B", 5)))
-    assert rows_of(table.read()) == [("A", 4), ("B", 5), ("C", 3)]
+def test_the_newest_row_of_a_key_counts_even_if_it_is_empty(table, frame):
+    table.replace(frame(("A", 1), ("B", 2), (None, 3)))
+    table.append(frame((None, 4), ("B", None)))
+    assert rows_of(newest_per_key(table.history(), ["zone"])) == [(None, 4), ("A", 1), ("B", None)]
+    table.append(frame(("B", 5)))
+    assert rows_of(newest_per_key(table.history(), ["zone"])) == [(None, 4), ("A", 1), ("B", 5)]
 
 
-@pytest.mark.parametrize("write", [Table.append, Table.upsert])
-def test_a_batch_is_stored_once(table, frame, write):
+def test_a_batch_is_stored_once(table, frame):
     for batch, row in [(0, ("A", 1)), (0, ("A", 9)), (1, ("B", 2)), (1, ("B", 9))]:
-        write(table, frame(row), batch)
+        table.append(frame(row), batch)
     assert rows_of(table.read()) == [("A", 1), ("B", 2)]
 
 
-def test_compaction_keeps_the_rows_and_the_count_of_batches(spark, table, frame, tmp_path):
-    with configured(spark, {"spark.gridload.compactAfter": "2"}):
-        for batch in range(3):
-            table.upsert(frame(("A", batch), (f"Z{batch}", 0)), batch)
-        expected = [("A", 2), ("Z0", 0), ("Z1", 0), ("Z2", 0)]
-        (compacted,) = tmp_path.glob("a table/v*3-full-*")
-        assert rows_of(spark.read.parquet(str(compacted))) == expected
-        assert len(table.obsolete_folders()) == 3
-        table.upsert(frame(("A", 9)), 2)
-        table.upsert(frame(("B", 3)), 3)
-        assert rows_of(table.read()) == sorted([*expected, ("B", 3)])
-
-
-def test_appends_are_merged_and_a_batch_costs_the_same_as_they_pile_up(spark, table, frame):
-    calls = []
-    spying = mock.patch.object(Folder, "_entry", autospec=True, side_effect=Folder._entry)
-    with configured(spark, {"spark.gridload.compactAfter": "3"}):
-        for batch in range(11):
-            with spying as spy:
-                table.append(frame(("A", batch)).coalesce(1), batch)
-            calls.append(spy.call_count)
-    assert rows_of(table.read()) == [("A", batch) for batch in range(11)]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
-    assert calls[1] == calls[4] == calls[10]
+def test_only_rows_of_a_new_identity_are_added(table, frame):
+    table.append_new(frame(("A", 1), (None, 2)), ["zone"])
+    table.append_new(frame(("A", 9), (None, 9), ("B", 3), ("B", 3)), ["zone"])
+    assert rows_of(table.read()) == [(None, 2), ("A", 1), ("B", 3), ("B", 3)]
+
+
+@pytest.mark.parametrize(("key", "kept"), [(["zone"], [2]), ([], [0, 1, 2])])
+def test_compaction_keeps_the_rows_and_the_count_of_batches(spark, frame, tmp_path, key, kept):
+    table = Table(spark, f"{tmp_path}/counts", writer="stream")
+    for batch in range(3):
+        table.append(frame(("A", batch), (f"Z{batch}", 0)), batch)
+    compact_table(spark, str(tmp_path), str(tmp_path), table="counts", key=key, dated_by="")
+    expected = [*(("A", batch) for batch in kept), ("Z0", 0), ("Z1", 0), ("Z2", 0)]
+    (compacted,) = tmp_path.glob("counts/batch=*3-full-*")
+    assert rows_of(spark.read.parquet(str(compacted))) == expected
+    assert len(table.obsolete_folders()) == 3
+    table.append(frame(("A", 9)), 2)
+    table.append(frame(("B", 3)), 3)
+    assert rows_of(table.read()) == sorted([*expected, ("B", 3)])
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
 def test_two_writers_cannot_both_publish(spark, tmp_path):
-    one, other = (VersionedFolder(spark, str(tmp_path)) for _ in range(2))
-    first, second = one.new_version("full"), other.new_version("full")
-    one.publish(first, {"by": "one"})
+    one, other = (BatchFolders(spark, str(tmp_path)) for _ in range(2))
+    first, second = one.begin(FULL), other.begin(FULL)
+    one.complete(first)
     with pytest.raises(FileExistsError):
-        other.publish(second, {"by": "other"})
-    assert other.latest() == {"by": "one"}
+        other.complete(second)
+    assert other.batches() == [first]
 
 
 JAN, FEB, MAR, APR = (date(2021, month, 9) for month in range(1, 5))
@@ -111,27 +110,19 @@ def dated(spark):
 
 
 def test_a_batch_of_one_day_scans_one_month(spark, either_scale, dated, tmp_path):
-    table = Table(spark, str(tmp_path), ["zone", "day"], dated_by="day")
+    table = Table(spark, str(tmp_path), dated_by="day")
     table.replace(dated(("A", JAN, 1), ("A", FEB, 2), ("B", FEB, 3), ("A", None, 4)))
-    table.upsert(dated(("A", FEB, 5), ("A", MAR, 6)))
-    rows = table.read(matching=dated(("A", FEB, 0)).drop("value"))
+    table.append(dated(("A", FEB, 5), ("A", MAR, 6)))
+    rows = newest_per_key(table.history(dated(("A", FEB, 0)).drop("value")), ["zone", "day"])
     assert re.search(r"PartitionFilters: .*in_month#\d+ = 2021-02", explained(rows))
     assert rows_of(rows) == [("A", FEB, 5)]
     assert rows_of(table.read(matching=dated(("A", None, 0)).select("day"))) == [("A", None, 4)]
+    assert rows_of(table.read(days=DayRange(MAR, APR))) == [("A", MAR, 6)]
 
 
-def test_compaction_rewrites_only_the_months_that_changes_touch(spark, dated, tmp_path):
-    table = Table(spark, str(tmp_path), ["zone"], dated_by="day")
-    table.replace(dated(("A", JAN, 1), ("B", FEB, 2), ("C", FEB, 3)))
-    with configured(spark, {"spark.gridload.compactAfter": "2"}):
-        table.upsert(dated(("B", MAR, 4)))
-        assert rows_of(table.read(days=DayRange.month_of(FEB))) == [("C", FEB, 3)]
-        table.upsert(dated(("D", APR, 5)))
-    assert rows_of(table.read(), "value") == [(1,), (3,), (4,), (5,)]
-    rewritten = sorted(folder.name[-2:] for folder in tmp_path.glob("v*3-full-*/in_month=*"))
-    assert rewritten == ["02", "03", "04"]
-    obsolete = [Path(folder).name[:16] for folder in table.obsolete_folders()]
-    assert obsolete == ["in_month=2021-02", "version=00000000", "version=00000000"]
+def test_a_dated_table_without_rows_still_has_its_columns(spark, dated, tmp_path):
+    Table(spark, str(tmp_path), dated_by="day").replace(dated())
+    assert Table(spark, str(tmp_path)).read().columns == ["zone", "day", "value"]
 
 
 def test_work_goes_to_the_folder_that_the_session_names(spark):

@@ -1,9 +1,11 @@
 """Streams reach the same tables whatever the batches, the order of arrival and the stops."""
 
 import os
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,9 +15,11 @@ from gridload.catalog import all_jobs
 from gridload.operators.ingest import HEADER_NAMES
 from gridload.plans.corrections import merge_reading_feed
 from gridload.plans.ingest import ingest_readings_csv
+from gridload.plans.maintenance import compact_table
 from gridload.sources.store import Table
+from gridload.sources.tables import load_readings
 from gridload.statements import statement_of
-from gridload.streaming import alerts, consolidation, ingest, restatements, summaries
+from gridload.streaming import alerts, consolidation, ingest, restatements, silence, summaries
 from tests import awkward
 from tests.support import (
     assert_good_curves,
@@ -23,6 +27,7 @@ from tests.support import (
     assert_matches_statement,
     assert_same_rows,
     configured,
+    explained,
     message,
     query,
     reading,
@@ -33,7 +38,7 @@ from tests.support import (
 
 # The writes that each stream makes for a batch after a restart.
 WRITES = {
-    "consolidate_readings": 3,
+    "consolidate_readings": 4,
     "stream_csv_ingest": 2,
     "stream_daily_totals": 2,
     "stream_duration_curve": 1,
@@ -43,6 +48,7 @@ WRITES = {
     "stream_price_spread": 2,
     "stream_range_requests": 2,
     "stream_residual_alerts": 1,
+    "stream_silence_alerts": 2,
     "stream_upsert_readings": 2,
 }
 STREAMS = {name: job for name, job in all_jobs().items() if ".streaming." in job.__module__}
@@ -65,9 +71,9 @@ def assert_final(result, job, data_dir):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_many_small_batches_and_compactions(spark, at_scale, tmp_path, name):
+def test_many_small_batches(spark, at_scale, tmp_path, name):
     *_, data_dir = arrivals(tmp_path, 4)
-    with configured(spark, {"spark.gridload.batchBytes": "1", "spark.gridload.compactAfter": "2"}):
+    with configured(spark, {"spark.gridload.batchBytes": "1"}):
         result = STREAMS[name](spark, data_dir, f"{tmp_path}/out")
     assert len(list(tmp_path.glob("out/progress/*/commits/[0-9]*"))) == 4
     assert_final(result, STREAMS[name], data_dir)
@@ -130,12 +136,13 @@ def test_a_stream_refuses_a_table_that_another_job_wrote(spark, awkward_dir, tmp
 def test_a_stream_resumes_after_the_feed_is_merged_into_its_table(spark, tmp_path):
     def loads_after(job):
         job(spark, str(tmp_path), f"{tmp_path}/out")
-        return rows_of(Table(spark, f"{tmp_path}/out/readings").read(), "hour", "energy")
+        return rows_of(load_readings(spark, f"{tmp_path}/out"), "hour", "energy")
 
     write_tables(tmp_path, reading_files=[export("a", (0, 1), (1, 2))])
     assert loads_after(ingest.stream_csv_ingest) == [(0, 1), (1, 2)]
     write_tables(tmp_path, reading_feed=[report(1, "VT", 1, energy=9.0)])
     assert loads_after(merge_reading_feed) == [(0, 1), (1, 9)]
+    compact_table(spark, f"{tmp_path}/out", f"{tmp_path}/out")
     write_tables(tmp_path, reading_files=[export("b", (2, 3))])
     for job in (ingest.stream_csv_ingest, merge_reading_feed, ingest.stream_csv_ingest):
         assert loads_after(job) == [(0, 1), (1, 9), (2, 3)]
@@ -159,6 +166,17 @@ def test_the_latest_source_of_each_hour_prevails_with_all_its_rows(spark, tmp_pa
     assert rows_of(keyless, "message_id", "reason") == [(6, "no_location")]
 
 
+def test_consolidating_one_day_looks_up_one_month_of_sources(spark, tmp_path):
+    earlier = [message(n, "2021-12-01", reading("VT", datetime(2021, n, 1))) for n in range(9, 13)]
+    spying = mock.patch.object(consolidation, "_prevailing", wraps=consolidation._prevailing)
+    for feed in (earlier, [report(1, "VT", 1)]):
+        data_dir = write_tables(tmp_path, reading_files=[], reading_feed=feed)
+        with spying as spy:
+            consolidation.consolidate_readings(spark, data_dir, f"{tmp_path}/out")
+    plan = explained(spy.call_args.args[1])
+    assert re.search(r"PartitionFilters: .*in_month#\d+ = 2021-12", plan) and "energy" not in plan
+
+
 def test_a_folder_of_exports_is_consolidated_with_a_feed_elsewhere(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     for name, load, modified in (("new.csv", 1, 2e9), ("old.csv", 2, 1e9)):
@@ -171,7 +189,9 @@ def test_a_folder_of_exports_is_consolidated_with_a_feed_elsewhere(spark, tmp_pa
 
 
 def test_state_is_kept_in_rocksdb_in_a_session_that_names_no_store(spark, awkward_dir, tmp_path):
-    summaries.stream_heatmap_cells(spark.newSession(), awkward_dir, str(tmp_path))
+    session = spark.newSession()
+    summaries.stream_heatmap_cells(session, awkward_dir, str(tmp_path))
+    assert session.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
     settings = (tmp_path / "progress/heatmap_cells/offsets/0").read_text()
     assert "RocksDBStateStoreProvider" in settings
 
@@ -227,6 +247,19 @@ def test_a_late_message_withdraws_and_restates_peak_alerts(deliver):
     assert alerts_after((3, 110.0), (5, 130.0)) == [(2, 100), (5, 120)]
 
 
+def test_silences_are_raised_by_the_clock_and_revised_by_late_messages(deliver):
+    def alerts_after(*heard):
+        messages = [report(hour, zone, 0) for zone, hour in heard]
+        table = deliver(silence.stream_silence_alerts, *messages)
+        return [(zone, *(at and at.hour for at in times)) for zone, *times in rows_of(table)]
+
+    assert alerts_after(("VT", 5), (None, 8)) == []
+    assert alerts_after((None, 9)) == [("VT", 5, 8, None)]
+    assert alerts_after(("VT", 20), ("VT", 0)) == [("VT", 0, 3, 5), ("VT", 5, 8, 20)]
+    assert alerts_after(("VT", 2), ("VT", 12), ("VT", 20)) == [("VT", 5, 8, 12), ("VT", 12, 15, 20)]
+    assert alerts_after(("VT", 7), ("VT", 15), ("VT", 17)) == [("VT", 7, 10, 12)]
+
+
 def test_spreads_follow_corrections_on_either_side(deliver):
     def spreads_after(*messages):
         return rows_of(deliver(restatements.stream_price_spread, *messages), "location", "spread")
