@@ -1,9 +1,11 @@
 """Preparing text corpora for training language models.
 
-- ``warc``, ``fixity``: web archives, and the audit that locates damage in their replicas.
-- ``repetition``, ``licenses``, ``secret_scan``: what a document holds that training should avoid.
+- ``warc``, ``replicas``, ``fixity``: web archives, and an audit that finds damage in copies.
+- ``language``: what language a document is in.
+- ``repetition``, ``periodic``, ``licenses``, ``secret_scan``: what training should avoid in it.
 - ``jaccard``, ``decontamination``: documents that copy each other, or a benchmark.
 - ``token_counts``, ``chat``, ``packing``, ``sharding``: from texts to training examples.
+- ``trie``: the openings that conversations share.
 - ``jobs``: these operators applied to the tables of a data folder.
 
 Operators on documents read the columns ``doc_id`` and ``text`` and treat a null text as empty.

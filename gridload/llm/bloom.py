@@ -20,7 +20,7 @@ class BloomFilter(NamedTuple):
 
     @classmethod
     def of(cls, hashes: DataFrame, max_bytes: int) -> "BloomFilter":
-        """The filter of a column of hashes. Only its words, ``max_bytes`` at most, are collected."""
+        """The filter of a hash column. Only its words, up to ``max_bytes``, are collected."""
         key, wanted = hashes[0], (hashes.count() * _WORDS_PER_KEY).bit_length()
         n_bits = max(min(wanted, (max_bytes // 8).bit_length() - 1), 1)
         places = (F.shiftright(key, field).bitwiseAND(63).cast("int") for field in _BIT_FIELDS)

@@ -30,9 +30,8 @@ from gridload.scratch import checkpoint
 PART_BYTES = 2**20
 
 _PLACE = ("conv_id", "part", "is_whole")
-_PLACE_TYPES = "conv_id long, part long, is_whole boolean"
-_FORMATTED = f"{_PLACE_TYPES}, input_ids array<int>, loss_mask array<boolean>"
-_READ_BACK = f"""{_PLACE_TYPES},
+_FORMATTED = "conv_id long, part long, input_ids array<int>, loss_mask array<boolean>"
+_READ_BACK = """conv_id long, part long, is_whole boolean,
     turns array<struct<role: string, text: string>>, loss_text string, formatted string"""
 _DIGESTS = """conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
     formatted_chars long"""
@@ -81,9 +80,9 @@ def format_chats(
     """``input_ids`` and ``loss_mask`` for turns given as ``conv_id``, ``turn``, ``role``, ``text``.
 
     So that no task holds all of a long conversation, it travels in rows of about ``part_bytes`` of
-    text. Each ``part`` has the conversation's ids from ``token_offset`` on; ``join_parts`` puts them
-    together. With a role to ``cut_before``, only its turns begin a further part, so that each can
-    serve as an example of its own. A conversation within the size is one row that ``is_whole``.
+    text. Each ``part`` has the conversation's ids from ``token_offset`` on; ``join_parts`` puts
+    them together. With a role to ``cut_before``, only its turns begin a further part, so that each
+    can serve as an example of its own. A conversation within the size is one row that ``is_whole``.
 
     A null role or text is empty. Null turns come last, and equal turns in the order of role and
     text; repeated rows are repeated turns. All rows without a ``conv_id`` are one conversation.
@@ -93,28 +92,30 @@ def format_chats(
     def assemble(batch: pa.RecordBatch) -> Iterator[Columns]:
         for piece in bounded_slices(batch["n_bytes"].to_numpy(), _SIZE_AT_ONCE):
             rows = batch[piece]
-            yield {**_places(rows), **codec.get().assemble(rows["turns"])}
+            names = {"conv_id": rows["conv_id"], "part": rows["part"]}
+            yield {**names, **codec.get().assemble(rows["turns"])}
 
-    rows = _sized_turns(turns)
+    def encode(placed: DataFrame) -> DataFrame:
+        return map_batches(_gather_by(placed, "conv_id", "part"), assemble, _FORMATTED)
+
+    rows, zero = _sized_turns(turns), F.lit(0).cast("long")
     too_long = rows.groupBy("conv_id").agg((F.sum("n_bytes") > part_bytes).alias("is_long"))
     long_ones = Lookup(too_long.where("is_long").select("conv_id"), ["conv_id"])
-    short = _gather_by(long_ones.join(rows, "left_anti"), "conv_id")
-    whole = short.withColumns({"part": F.lit(0), "is_whole": F.lit(True)})
-    no_offset = F.lit(0).cast("long")
-    formatted = map_batches(whole, assemble, _FORMATTED).withColumn("token_offset", no_offset)
+    short = encode(long_ones.join(rows, "left_anti").withColumn("part", zero))
+    whole = short.withColumns({"token_offset": zero, "is_whole": F.lit(True)})
     if long_ones.table.count() == 0:
-        return formatted
-    cut = _cut(long_ones.join(rows, "left_semi"), part_bytes, cut_before)
-    parts = _gather_by(cut, "conv_id", "part").withColumn("is_whole", F.lit(False))
-    return formatted.unionByName(_with_offsets(checkpoint(map_batches(parts, assemble, _FORMATTED))))
+        return whole
+    parts = checkpoint(encode(_cut(long_ones.join(rows, "left_semi"), part_bytes, cut_before)))
+    return whole.unionByName(_with_offsets(parts).withColumn("is_whole", F.lit(False)))
 
 
 def join_parts(formatted: DataFrame) -> DataFrame:
     """One example per conversation of ``format_chats``, the same whatever the size of its parts."""
     contents = "input_ids", "loss_mask"
     in_order = F.sort_array(F.collect_list(F.struct("token_offset", *contents)))
-    conversations = formatted.repartition("conv_id").groupBy("conv_id")
-    return conversations.agg(*(F.flatten(in_order[name]).alias(name) for name in contents))
+    long_ones = formatted.where("NOT is_whole").groupBy("conv_id")
+    joined = long_ones.agg(*(F.flatten(in_order[name]).alias(name) for name in contents))
+    return formatted.where("is_whole").select(joined.columns).union(joined)
 
 
 def read_chats(
@@ -194,7 +195,8 @@ def _cut(rows: DataFrame, part_bytes: int, cut_before: str | None) -> DataFrame:
     if cut_before is None:
         return cut
     opening = F.min(F.when(F.col("role") == cut_before, F.col("place"))).alias("opening")
-    before = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("conv_id").orderBy("part")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     last_opened = F.max(F.when(F.col("opening").isNotNull(), F.col("part"))).over(before)
     openings = cut.groupBy("conv_id", "part").agg(opening).withColumn("earlier", last_opened)
     own = F.when(F.col("place") >= F.col("opening"), F.col("part"))

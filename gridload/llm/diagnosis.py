@@ -1,7 +1,7 @@
 """Aligning the replicas' versions of a damaged stretch of an archive, and naming what is wrong.
 
-A leaf is a row of ``warc.list_records`` with the ``holders`` of its file. A slot is one place in the
-sequence of records, and maps each replica to the leaf that it has there.
+A leaf is a row of ``warc.list_records`` with the ``holders`` of its file. A slot is one place in
+the sequence of records, and maps each replica to the leaf that it has there.
 """
 
 import itertools
@@ -38,7 +38,8 @@ def _faults(stretch: list[dict]) -> list[dict]:
     for slot in _align(stretch, holders):
         usual, verdict = _vote(slot, len(holders))
         for replica in holders:
-            own, place = slot.get(replica), {"replica": replica, "file_name": file_name, "offset": offset}
+            own = slot.get(replica)
+            place = {"replica": replica, "file_name": file_name, "offset": offset}
             if verdict is None and own and own["digest"] == usual["digest"]:
                 if own["offset"] == offset:
                     continue

@@ -4,7 +4,8 @@ Each file of each replica gets a tree. Its leaves are the digests of the records
 in order, its children within one range of offsets. The ranges are fixed, so damage in one never
 moves the edges of another, and trees made at different sites or times can be compared. The audit
 compares the roots, and below them looks only at the children of nodes that disagree or hold an
-unsound record. There it pairs the leaves by digest, since lost or added bytes move all that follows.
+unsound record. There it pairs the leaves by digest, since lost or added bytes move all that
+follows.
 """
 
 from collections.abc import Sequence
@@ -29,8 +30,8 @@ _RUN_SPAN = 2**26
 class MerkleTrees(NamedTuple):
     """The levels of all trees, from the records up to the roots, and the spans of the nodes.
 
-    Each level has ``replica``, ``file_name``, the ``offset`` where a node begins, its ``digest``, and
-    whether all below it ``is_sound``.
+    Each level has ``replica``, ``file_name``, the ``offset`` where a node begins, its ``digest``,
+    and whether all below it ``is_sound``.
     """
 
     levels: Sequence[DataFrame]
@@ -73,9 +74,9 @@ def audit_replicas(trees: MerkleTrees, replicas: Sequence[str]) -> DataFrame:
     - ``disputed``: no sound version prevails. ``unsound_everywhere``: there is no sound one.
     - ``missing_file``: it lacks the file, and ``offset`` is 0.
 
-    ``length``, ``target_uri`` and ``expected_digest`` are those of the right version, and the columns
-    ``found_*`` describe the replica's own bytes. ``repair_from`` lists the replicas that have the
-    right version, the first of them at ``repair_offset``. Intact replicas give no rows.
+    ``length``, ``target_uri`` and ``expected_digest`` are those of the right version, and the
+    columns ``found_*`` describe the replica's own bytes. ``repair_from`` lists the replicas that
+    have the right version, the first of them at ``repair_offset``. Intact replicas give no rows.
     """
     *lower, roots = (level.where(F.col("replica").isin(*replicas)) for level in trees.levels)
     files = checkpoint(
@@ -130,12 +131,13 @@ def _with_runs_merged(leaves: DataFrame) -> DataFrame:
     )
     alike = ["file_name", "holders", "shifts", "range"]
     through = F.sum("length").over(Window.partitionBy(alike).orderBy("offset"))
+    shifts = F.transform("offsets", lambda offset: offset - first)
     runs = (
-        common.withColumns({"offset": first, "shifts": F.transform("offsets", lambda at: at - first)})
+        common.withColumns({"offset": first, "shifts": shifts})
         .withColumn("range", _range_start(_RUN_SPAN))
         .withColumn("bytes_between", F.col("offset") + F.col("length") - through)
         .groupBy(*alike, "bytes_between")
-        .agg(F.min("offsets").alias("offsets"), F.sum("length").alias("length"), F.min("digest").alias("digest"))
+        .agg(F.sum("length").alias("length"), *(F.min(c).alias(c) for c in ("offsets", "digest")))
     )
     copies = F.inline(F.arrays_zip("holders", "offsets")).alias("replica", "offset")
     merged = runs.select(*version, "length", F.lit(True).alias("is_sound"), copies)

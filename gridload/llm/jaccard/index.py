@@ -6,7 +6,7 @@ that two sets share, they share at most what follows it. So within a block, the
 lies too far back to reach the least overlap ends the search: all later ones are skipped unread.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -70,27 +70,27 @@ def candidate_groups(listed: DataFrame, similarity: Similarity) -> DataFrame:
         .groupBy("shingle", "group", "size")
         .agg(F.min("position").alias("position"))
     )
-    tiles = tiles_of(entries, "shingle", "group", "size", "position")
+    tiles = tiles_of(entries, ["shingle"], "group", "size", "position")
     return map_batches(tiles, partial(_search_tiles, similarity), "low long, high long").distinct()
 
 
-def tiles_of(entries: DataFrame, key: str, holder: str, *details: str) -> DataFrame:
+def tiles_of(entries: DataFrame, key: Sequence[str], holder: str, *details: str) -> DataFrame:
     """Lists of ``entries`` of bounded length, in which any two of one key and two holders meet.
 
     A long list is dealt into segments, and a tile is one segment or one pair of them.
     """
     per_segment = _ENTRIES_PER_SET * PORTION_SETS.get(entries.sparkSession)
-    lists = entries.groupBy(key).agg(
+    lists = entries.groupBy(*key).agg(
         ceil_quotient(F.count("*"), per_segment).alias("n_segments"),
         (F.min(holder) < F.max(holder)).alias("is_shared"),
     )
     segment, partner = F.col("segment"), F.col("partner")
     entry = F.struct(holder, *details, (segment - partner).alias("side"))
     return (
-        attach(entries, lists.where("is_shared"), [key])
+        attach(entries, lists.where("is_shared"), key)
         .withColumn("segment", F.pmod(F.xxhash64(holder, *details), "n_segments"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_segments") - 1)))
-        .groupBy(key, F.least(segment, partner), F.greatest(segment, partner))
+        .groupBy(*key, F.least(segment, partner), F.greatest(segment, partner))
         .agg(F.collect_list(entry).alias("entries"))
         .select("entries")
     )

@@ -102,6 +102,7 @@ def _links(sets: DataFrame, similarity: Similarity, all_links: bool) -> DataFram
 
     Of two candidate groups the larger is the host. Every bundle of the guest meets the host's first
     bundle, and goes on to the others only if it has a member that is not yet connected to the host.
+    Within a template's group, only the bundles that its signatures name meet.
     """
     bundles = bundle_sets(sets, similarity, all_links)
     regrouped, rivals = regroup_by_template(bundles, similarity)
@@ -124,7 +125,8 @@ def _links(sets: DataFrame, similarity: Similarity, all_links: bool) -> DataFram
     each_link = F.inline(F.arrays_zip(*Links._fields))
     if rivals is not None:
         named = rivals.select("group", "low", "group", "high").toDF(*_HOST, *_GUEST)
-        within_groups = named.join(_as_side(regrouped, "host"), _HOST).join(_as_side(regrouped, "guest"), _GUEST)
+        hosted = named.join(_as_side(regrouped, "host"), _HOST)
+        within_groups = hosted.join(_as_side(regrouped, "guest"), _GUEST)
         further_meetings = further_meetings.unionByName(within_groups)
     found = bundles, met, map_batches(further_meetings, compare, _COMPARED)
     return reduce(DataFrame.unionByName, (table.select(each_link) for table in found))

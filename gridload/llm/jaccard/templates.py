@@ -6,7 +6,6 @@ mask, while two sets taken at random hardly ever do. Only bundles with members t
 compared. The template is a guess, which decides how much work is saved and never the result.
 """
 
-import itertools
 import pickle
 from collections.abc import Iterator
 from functools import partial
@@ -32,8 +31,9 @@ _LARGEST_RADIUS = 8
 # Signatures pay only if they are few, and leave at most this share of all pairs.
 _MOST_FILLINGS, _MOST_MASKS, _MOST_PAIRS_LEFT = 1024, 1024, 0.01
 _FAMILIES_TRIED = 64
-_BUNDLES = "group long, number long, is_connected boolean, bundle binary"
-_SIGNED = "number long, radius int, fillings binary, signatures array<long>"
+_LEARNT = "family long, crowd long, template binary"
+_BUNDLES = "group long, number long, is_connected boolean, bundle binary, family long"
+_SIGNED = "group long, number long, radius int, fillings binary, signatures array<long>"
 
 
 class Template(NamedTuple):
@@ -98,8 +98,9 @@ def learn_template(sample: Bundle, similarity: Similarity) -> Template | None:
 def covering_masks(n_slots: int, radius: int, seed: int) -> np.ndarray:
     """Masks over the slots, such that for any ``radius`` of them some mask keeps none.
 
-    Some part has at most r of those. Its slots get vectors of r + 1 bits, and a mask keeps the slots
-    not orthogonal to its own vector. Any r vectors are all orthogonal to some vector other than 0.
+    Some part has at most r of those. Its slots get vectors of r + 1 bits, and a mask keeps the
+    slots not orthogonal to its own vector. Any r vectors are all orthogonal to some vector other
+    than 0.
     """
     n_parts = radius // (_LARGEST_RADIUS + 1) + 1
     vectors, chance = np.arange(1, 2 ** (radius // n_parts + 1)), np.random.default_rng(seed)
@@ -108,8 +109,10 @@ def covering_masks(n_slots: int, radius: int, seed: int) -> np.ndarray:
     return np.concatenate([kept & (parts == part) for part in range(n_parts)])
 
 
-def regroup_by_template(bundles: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame | None]:
-    """Make one group of a family's loose sets that fit its template, so the index pairs none of them.
+def regroup_by_template(
+    bundles: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame | None]:
+    """Make a group of each family's loose sets that fit a template, so the index passes them by.
 
     Returns all bundles, and within those groups the ``low`` and ``high`` numbers still to compare.
     """
@@ -121,16 +124,15 @@ def regroup_by_template(bundles: DataFrame, similarity: Similarity) -> tuple[Dat
         .agg(sample, F.count("*").alias("n"))
         .where(F.col("n") > 1)
     )
-    learn = partial(_learn, similarity)
-    learnt = Lookup(map_batches(samples, learn, "family long, crowd long, template binary"), ["family"])
+    learnt = Lookup(map_batches(samples, partial(_learn, similarity), _LEARNT), ["family"])
     if learnt.table.isEmpty():
         return bundles, None
     marked = learnt.join(bundles, "left")
     is_candidate = is_loose & F.col("template").isNotNull()
-    split = checkpoint(map_batches(marked.where(is_candidate), _split, f"{_BUNDLES}, family long"))
-    signed = map_batches(learnt.join(split), _sign, f"group long, {_SIGNED}")
+    split = checkpoint(map_batches(marked.where(is_candidate), _split, _BUNDLES))
+    signed = map_batches(learnt.join(split), _sign, _SIGNED)
     entries = checkpoint(signed).withColumn("signature", F.explode("signatures"))
-    tiles = tiles_of(entries, "signature", "number", "fillings", "radius", "group")
+    tiles = tiles_of(entries, ["group", "signature"], "number", "fillings", "radius", "group")
     pairs = map_batches(tiles, _close_bundles, "group long, low long, high long").distinct()
     return marked.where(~is_candidate).select(split.columns).union(split), pairs
 
@@ -154,7 +156,8 @@ def _learn(similarity: Similarity, batch: pa.RecordBatch) -> Iterator[Columns]:
     for row in batch.to_pylist():
         group, content = row["sample"].values()
         if template := learn_template(Bundle.from_bytes(content), similarity):
-            yield {"family": [row["family"]], "crowd": [group], "template": [pickle.dumps([*template])]}
+            fields = pickle.dumps(tuple(template))
+            yield {"family": [row["family"]], "crowd": [group], "template": [fields]}
 
 
 def _opened(batch: pa.RecordBatch) -> Iterator[tuple[dict, Template, Bundle]]:
@@ -163,7 +166,7 @@ def _opened(batch: pa.RecordBatch) -> Iterator[tuple[dict, Template, Bundle]]:
 
 
 def _split(batch: pa.RecordBatch) -> Iterator[Columns]:
-    """Each bundle's members that fit, in their template's group, and the others without a family."""
+    """Each bundle's members that fit, in their template's group, and the rest without a family."""
     for row, template, bundle in _opened(batch):
         fits, _ = template.read(bundle)
         for fit in np.unique(fits):
@@ -196,13 +199,10 @@ def _sign(batch: pa.RecordBatch) -> Iterator[Columns]:
 def _close_bundles(tiles: pa.RecordBatch) -> Iterator[Columns]:
     """The pairs of bundles whose members in one tile differ in few enough slots."""
     for tile in tiles["entries"].to_pylist():
-        tile.sort(key=lambda entry: entry["group"])
-        for group, own in itertools.groupby(tile, lambda entry: entry["group"]):
-            entries = list(own)
-            numbers = np.array([entry["number"] for entry in entries])
-            fillings = np.array([np.frombuffer(entry["fillings"], np.uint8) for entry in entries])
-            n_different = sum(slot[:, None] != slot for slot in fillings.T)
-            low, high = np.nonzero((n_different <= entries[0]["radius"]) & (numbers[:, None] < numbers))
-            if len(low):
-                low, high = np.unique([numbers[low], numbers[high]], axis=1).copy()
-                yield {"group": [group] * len(low), "low": low, "high": high}
+        numbers = np.array([entry["number"] for entry in tile])
+        fillings = np.array([np.frombuffer(entry["fillings"], np.uint8) for entry in tile])
+        n_different = sum(slot[:, None] != slot for slot in fillings.T)
+        low, high = np.nonzero((n_different <= tile[0]["radius"]) & (numbers[:, None] < numbers))
+        if len(low):
+            low, high = np.unique([numbers[low], numbers[high]], axis=1).copy()
+            yield {"group": [tile[0]["group"]] * len(low), "low": low, "high": high}

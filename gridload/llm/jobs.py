@@ -42,9 +42,11 @@ def archive_audit(spark: SparkSession, data_dir: str, *, replicas: Sequence[str]
     """
     replicas = replicas or Folder(spark, data_dir).names()
     files = list_files(spark, {replica: f"{data_dir}/{replica}" for replica in replicas})
-    faults = fixity.audit_replicas(fixity.build_trees(read_files(files.where("is_archive"))), replicas)
-    others = files.where("NOT is_archive").select("replica", "file_name", F.col("size").alias("found_length"))
-    return faults.unionByName(others.withColumn("fault", F.lit("not_an_archive")), True)
+    trees = fixity.build_trees(read_files(files.where("is_archive")))
+    others = files.where("NOT is_archive").select(
+        "replica", "file_name", F.lit("not_an_archive").alias("fault")
+    )
+    return fixity.audit_replicas(trees, replicas).unionByName(others, allowMissingColumns=True)
 
 
 def token_counts(
@@ -86,7 +88,7 @@ def chat_examples(
 def chat_digests(
     spark: SparkSession, data_dir: str, *, tokenizer: str = "byte_bpe_50k.json"
 ) -> DataFrame:
-    """Format each conversation and digest what its ids read back as, to prove a tokenizer lossless."""
+    """Digest what each formatted conversation reads back as, to show that nothing was lost."""
     turns, vocabulary = load_table(spark, data_dir, "conversations"), Vocabulary.read(tokenizer)
     return chat.digest_chats(chat.read_chats(chat.format_chats(turns, vocabulary), vocabulary))
 

@@ -49,7 +49,7 @@ class NgramFeatures:
 
 
 class LanguageModel(NamedTuple):
-    """The sorted ``languages``, their ``log_priors``, and ``log_likelihoods`` by bucket and language."""
+    """Sorted ``languages``, their ``log_priors``, and a row of ``log_likelihoods`` per bucket."""
 
     features: NgramFeatures
     languages: tuple[str, ...]
@@ -78,7 +78,7 @@ def train_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, the likeliest language ``lang_pred`` and its ``score``.
+    """One row per row of ``docs``: ``doc_id``, its likeliest ``lang_pred`` and a ``score``.
 
     The whole text decides, and nothing else; a tie goes to the first language by name. The score is
     the posterior probability, tempered because each character is counted in several n-grams. A text

@@ -141,10 +141,11 @@ def _default_templates() -> Iterator[LicenseTemplate]:
     for identifier, category, names in _NAMED_LICENSES:
         yield from (*_tags(identifier, category), *_notices(identifier, category, names))
     for short, category, names, versions in _versioned_licenses():
-        abbreviations = [short] * short.isupper()
-        yield from _notices(f"LicenseRef-{short}-Unknown-Version", UNKNOWN, [*abbreviations, *names])
+        unmistakable = [short, *names] if short.isupper() else names
+        yield from _notices(f"LicenseRef-{short}-Unknown-Version", UNKNOWN, unmistakable)
         for version in versions:
-            identifier, spellings = f"{short}-{version}", [f"{n} {version}" for n in (short, *names)]
+            identifier = f"{short}-{version}"
+            spellings = [f"{name} {version}" for name in (short, *names)]
             yield from (*_tags(identifier, category), *_notices(identifier, category, spellings))
             if short.endswith("GPL"):
                 header = _GNU_HEADER.format(name=names[0], version=version)

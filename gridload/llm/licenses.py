@@ -2,12 +2,13 @@
 
 A notice is a small part of its document, so templates are compared with passages. Sets of a and b
 bigrams reach a coefficient of t only if a * t <= b * (2 - t) and the reverse. These size bounds say
-how long a passage can be, rule out the templates that a text is too short for, and mean that a match
-must hold one of a few telling bigrams. A template is tried only where the text has one of those.
+how long a passage can be, rule out the templates that a text is too short for, and mean that a
+match must hold one of a few telling bigrams. A template is tried only where the text has one of
+those.
 
-Notices of different licences share most of their words. So a match must also hold the bigrams of the
-licence's name and version, and where matches overlap, only the best agreeing one counts. Each text is
-split once, into stretches of bounded size, and the work is linear in its length.
+Notices of different licences share most of their words. So a match must also hold the bigrams of
+the licence's name and version, and where matches overlap, only the best agreeing one counts. Each
+text is split once, into stretches of bounded size, and the work is linear in its length.
 """
 
 import json
@@ -99,7 +100,8 @@ def _all_words(text: Column) -> Column:
     for spelling, usual in _SPELLINGS.items():
         plain = F.replace(plain, F.lit(spelling), F.lit(usual))
     tagged = F.regexp_replace(plain, _SPDX_OPERAND, f"$1 {_SPDX_TAG} ")
-    return F.regexp_extract_all(F.when(plain.contains(_SPDX_TAG), tagged).otherwise(plain), F.lit(_WORD))
+    spelt_out = F.when(plain.contains(_SPDX_TAG), tagged).otherwise(plain)
+    return F.regexp_extract_all(spelt_out, F.lit(_WORD))
 
 
 def _without_fillers(words: Column) -> Column:
@@ -150,7 +152,7 @@ def _catalogue(
 
 
 def _anchors(catalogue: DataFrame) -> DataFrame:
-    """For each template its telling bigrams, each with its ``place`` and its longer word as ``cue``.
+    """Each template's telling bigrams, with their ``place`` and their longer word as ``cue``.
 
     One required bigram is enough; without any, so many that the others are too few for a match.
     Those of the fewest templates are taken, and then the longest, as they are the rarest.
@@ -180,8 +182,8 @@ def _stretches(docs: DataFrame, cues: Sequence[str], margin: int) -> DataFrame:
 
     def stretch(start: Column) -> Column:
         offset = F.greatest(start - margin, F.lit(0))
-        hashes = F.slice("hashes", offset + 1, start - offset + 2 * margin)
-        return F.struct(offset.alias("offset"), (start - offset).alias("lead"), hashes.alias("hashes"))
+        hashes = F.slice("hashes", offset + 1, start - offset + 2 * margin).alias("hashes")
+        return F.struct(offset.alias("offset"), (start - offset).alias("lead"), hashes)
 
     starts = F.sequence(F.lit(0), F.size("hashes") - 1, F.lit(margin))
     own = F.posexplode(F.slice("bigrams", F.col("lead") + 1, margin)).alias("at", "bigram")
@@ -223,7 +225,7 @@ def _passages(candidates: DataFrame) -> DataFrame:
 
 
 def _that_match(passages: DataFrame, percent: int) -> DataFrame:
-    """The matches, with their ``agreement``: the bigrams that both have, less those only one has."""
+    """The matches, with their ``agreement``: the shared bigrams less the unshared ones."""
     first, last = F.col("first"), F.col("last")
     size = F.size(F.array_distinct(F.slice("bigrams", first + 1, last - first + 1)))
     common, both = F.size("common").cast("long"), size.cast("long") + F.size("wording")

@@ -29,12 +29,13 @@ _NOT_ONE_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
 
 def find_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``n_words`` and its ``runs`` of ``min_words`` or more.
+    """One row per row of ``docs``: ``doc_id``, ``n_words``, its ``runs`` and its collapsed text.
 
-    A run has the number of the word at its ``start``, from 0, its ``length`` and its smallest
-    ``period``; they are listed by start and then period. ``collapsed`` is the text without the
-    ``n_dropped`` words that any run has after its first period, and without the white space before
-    them. A null text is empty, and has no runs. Repeated rows give repeated results.
+    A run has ``min_words`` or more. It has the number of the word at its ``start``, from 0, its
+    ``length`` and its smallest ``period``; they are listed by start and then period. ``collapsed``
+    is the text without the ``n_dropped`` words that any run has after its first period, and without
+    the white space before them. A null text is empty, and has no runs. Repeated rows give repeated
+    results.
     """
 
     def describe(ids: pa.Array, texts: pa.Array) -> Columns:
@@ -128,7 +129,7 @@ class _Loops:
         return pa.Array.from_buffers(pa.large_string(), len(lost_before) - 1, buffers)
 
     def _symbols(self, places: np.ndarray) -> np.ndarray:
-        """Numbers that are equal for equal words of one text, with a unique one around each text."""
+        """One number for equal words of a text, and a unique one before and after each text."""
         edges = np.column_stack([self.words.starts, self.words.ends]).ravel()
         spellings = self._batch.cut_at(edges)[::2].dictionary_encode()
         symbols = -1 - np.arange(len(places) + len(self.words.bounds))

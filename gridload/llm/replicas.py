@@ -1,7 +1,7 @@
 """Reading copies of a web archive from their folders, by ranges of bytes.
 
-Tasks list and open the files themselves, through PyArrow's file systems. So no file is hidden by its
-name or left out for being empty, none passes through the JVM, and none is too large.
+Tasks list and open the files themselves, through PyArrow's file systems. So no file is hidden by
+its name or left out for being empty, none passes through the JVM, and none is too large.
 """
 
 import io
@@ -25,6 +25,7 @@ from gridload.sources.folders import Folder
 # WARC files and their text and metadata extracts, also while a crawler still has them open.
 ARCHIVE_NAMES = r"(?i)\.(warc|wet|wat)(\.gz)?(\.open)?$"
 
+_FILES = "replica string, folder string, file_name string, size long"
 _RANGE = ["replica", "file_name", "start"]
 _BUFFER_BYTES = 2**22
 
@@ -37,12 +38,12 @@ def list_files(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     # Hadoop and PyArrow have different names for the same scheme.
     uris = [re.sub("^s3a:", "s3:", Folder(spark, path).uri()) for path in folders.values()]
     roots = spark.createDataFrame(pa.table({"replica": list(folders), "folder": uris}))
-    files = map_batches(roots, _list_folders, "replica string, folder string, file_name string, size long")
+    files = map_batches(roots, _list_folders, _FILES)
     return checkpoint(files.withColumn("is_archive", F.col("file_name").rlike(ARCHIVE_NAMES)))
 
 
 def read_files(files: DataFrame, range_bytes: int = 2**27) -> DataFrame:
-    """What ``warc.list_records`` would give for rows of ``list_files``, whatever the ``range_bytes``.
+    """What ``warc.list_records`` gives, for rows of ``list_files`` and any ``range_bytes``.
 
     The task of a range guesses that its records begin at the first sound one. That is wrong after
     damage, or inside a record that holds an archive itself. A range whose guess is not where the
@@ -79,8 +80,8 @@ def _read_some(ranges: pa.RecordBatch) -> Iterator[Columns]:
     for row in ranges.to_pylist():
         storage, root = fs.FileSystem.from_uri(row["folder"])
         with storage.open_input_file(f"{root.rstrip('/')}/{row['file_name']}") as file:
-            archive, entry = ArchiveFile(io.BufferedReader(file, _BUFFER_BYTES), row["file_name"]), row["entry"]
-            if entry is None:
+            archive = ArchiveFile(io.BufferedReader(file, _BUFFER_BYTES), row["file_name"])
+            if (entry := row["entry"]) is None:
                 entry = archive.first_sound(row["start"], row["stop"])
             if entry is not None:
                 origin = {name: row[name] for name in _RANGE}

@@ -1,13 +1,15 @@
 -- Every node is spelt out as the digests of its turns, and a subtree is found by that prefix.
 WITH turns AS (
-    SELECT conv_id, turn, strlen(coalesce(text, '')) AS size,
-           sha256(concat_ws(':', length(coalesce(role, '')), coalesce(role, ''), coalesce(text, '')))
-               AS digest
-    FROM conversations WHERE conv_id IS NOT NULL
+    SELECT conv_id, turn, strlen(text) AS size,
+           sha256(concat_ws(':', length(role), role, text)) AS digest
+    FROM (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text
+          FROM conversations WHERE conv_id IS NOT NULL)
 ), steps AS (
     SELECT conv_id, count(*) OVER so_far AS depth, size, string_agg(digest, '') OVER so_far AS path
     FROM turns
-    WINDOW so_far AS (PARTITION BY conv_id ORDER BY turn NULLS FIRST, digest ROWS UNBOUNDED PRECEDING)
+    WINDOW so_far AS (
+        PARTITION BY conv_id ORDER BY turn NULLS FIRST, digest ROWS UNBOUNDED PRECEDING
+    )
     UNION ALL
     SELECT DISTINCT conv_id, 0, 0, '' FROM turns
 ), nodes AS (

@@ -23,7 +23,8 @@ _CHECKS_AT_ONCE = 2**20
 class EnhancedSuffixArray(NamedTuple):
     """The starts of all ``suffixes`` in order, and the ``ranks`` that undo that order.
 
-    ``lcp[k]`` is the length that the suffixes of rank ``k - 1`` and ``k`` share, and 0 at both ends.
+    ``lcp[k]`` is the length that the suffixes of rank ``k - 1`` and ``k`` share, and 0 at both
+    ends.
     """
 
     suffixes: np.ndarray
@@ -133,8 +134,8 @@ def _match_lengths(
     while len(matching):
         stride = max(min(done, _CHECKS_AT_ONCE // len(matching)), 1)
         steps = direction * np.arange(done, done + stride)
-        one, other = (symbols.take(at[matching, None] + steps, mode="clip") for at in (places, others))
-        differs = one != other
+        one, other = places[matching, None] + steps, others[matching, None] + steps
+        differs = symbols.take(one, mode="clip") != symbols.take(other, mode="clip")
         lengths[matching] = done + differs.argmax(axis=1)
         matching, done = matching[~differs.any(axis=1)], done + stride
     return lengths

@@ -53,8 +53,8 @@ def build_trie(
     ``size`` of a turn is its text's UTF-8 bytes, unless a column such as a token count is given.
 
     A null role or text is empty, and a null size 0. Null turns come first, and equal turns in the
-    order of their digests; repeated rows are repeated turns. Rows without a ``conv_id`` belong to no
-    conversation. Without any conversation there is no node, not even a root.
+    order of their digests; repeated rows are repeated turns. Rows without a ``conv_id`` belong to
+    no conversation. Without any conversation there is no node, not even a root.
     """
     if band_height < 2:
         raise ValueError("a band must be at least two levels high")

@@ -189,7 +189,8 @@ def _read_member(chunks: Iterator[bytes]) -> _Reading:
         deque(content, maxlen=0)
     except zlib.error:
         return _Reading()
-    return reading._replace(length=n_read - len(inflater.unused_data)) if inflater.eof else _Reading()
+    length = n_read - len(inflater.unused_data)
+    return reading._replace(length=length) if inflater.eof else _Reading()
 
 
 def _spellings(digest: bytes) -> tuple[str, str]:

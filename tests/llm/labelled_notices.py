@@ -1,4 +1,4 @@
-"""Texts in the style of READMEs, file headers and news, with the licences that a reader finds in them.
+"""Texts in the style of READMEs, file headers and news, with the licences that they state.
 
 They are made up for the tests, without regard to the templates, and so are their names.
 """
@@ -11,30 +11,40 @@ LABELLED = {
     "Code released under the MIT License. Docs released under CC BY 3.0.": "MIT CC-BY-3.0",
     "# Distributed under the 3-clause BSD licence; see COPYING.": "BSD-3-Clause",
     "Use of this source code is governed by a BSD-style license.": "LicenseRef-Unknown",
-    "Acme licenses this file to You under the Apache License, Version 2.0 (the License).": "Apache-2.0",
+    "Acme licenses this file to You under the Apache License, Version 2.0 (the License).": (
+        "Apache-2.0"
+    ),
     "Dual-licensed under the MIT license or the Apache License, Version 2.0.": "MIT Apache-2.0",
     "Licensed under either of Apache License, Version 2.0 or MIT license.": "Apache-2.0 MIT",
     "// SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note": "GPL-2.0",
     "/* SPDX-License-Identifier: (LGPL-2.1+ OR BSD-2-Clause) */": "LGPL-2.1 BSD-2-Clause",
     "# SPDX-License-Identifier: BUSL-1.1": "LicenseRef-Unknown",
     "Plugin Name: Gallery\nLicense: GPLv2 or later\nAuthor: Acme": "GPL-2.0",
-    "You may modify it under the terms of the GNU General Public License version 2 only.": "GPL-2.0",
+    "You may modify it under the terms of the GNU General Public License version 2 only.": (
+        "GPL-2.0"
+    ),
     "The server is published under the GNU AGPL v3, the client under MPL 2.0.": "AGPL-3.0 MPL-2.0",
-    "This library is free software; you can redistribute it and/or\n * modify it under the terms of "
-    "the GNU Lesser General Public\n * License as published by the Free Software Foundation; either"
-    "\n * version 2.1 of the License, or (at your option) any later version.": "LGPL-2.1",
+    "This library is free software; you can redistribute it and/or\n * modify it under the terms "
+    "of the GNU Lesser General Public\n * License as published by the Free Software Foundation; "
+    "either\n * version 2.1 of the License, or (at your option) any later version.": "LGPL-2.1",
     "The engine was released under the GPL in 1999.": "LicenseRef-GPL-Unknown-Version",
     "Made available under the terms of the Eclipse Public License v1.0.": "EPL-1.0",
-    "Text is available under the Creative Commons Attribution-ShareAlike License 4.0.": "CC-BY-SA-4.0",
+    "Text is available under the Creative Commons Attribution-ShareAlike License 4.0.": (
+        "CC-BY-SA-4.0"
+    ),
     "This file is licensed under the Creative Commons Attribution-Share Alike 2.5 Generic "
     "license.": "CC-BY-SA-2.5",
     "Open access article distributed under the terms of the Creative Commons Attribution 4.0 "
     "International License, which permits unrestricted use.": "CC-BY-4.0",
     "Photo: Acme Studio / CC BY-NC-ND 2.0": "CC-BY-NC-ND-2.0",
     "The data are released under CC0 1.0 Universal.": "CC0-1.0",
-    "Copy this document under the terms of the GNU Free Documentation License, Version 1.3.": "GFDL-1.3",
+    "Copy this document under the terms of the GNU Free Documentation License, Version 1.3.": (
+        "GFDL-1.3"
+    ),
     "The weights are released under the Acme Community License Agreement.": "LicenseRef-Unknown",
-    "This Font Software is licensed under the SIL Open Font License, Version 1.1.": "LicenseRef-Unknown",
+    "This Font Software is licensed under the SIL Open Font License, Version 1.1.": (
+        "LicenseRef-Unknown"
+    ),
     "Distributed under the Boost Software License, Version 1.0.": "LicenseRef-Unknown",
     "© 2019 Acme Ltd. ALL RIGHTS RESERVED | Privacy | Terms": "LicenseRef-All-Rights-Reserved",
     "The prisoner was released under supervision, and lost their driving licence.": "",

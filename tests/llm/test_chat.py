@@ -105,7 +105,8 @@ def test_a_long_conversation_of_tied_turns_is_cut_evenly_and_in_order(spark, voc
 
 
 def test_a_long_conversation_is_one_example_whatever_the_size_of_its_parts(spark, vocabulary):
-    turns = turns_of(spark, [(1, n, ["assistant", "user"][n % 2], prose(n, 9)) for n in range(1025)])
+    roles = "assistant", "user"
+    turns = turns_of(spark, [(1, n, roles[n % 2], prose(n, 9)) for n in range(1025)])
     (whole,) = format_chats(turns, vocabulary).collect()
     parts = format_chats(turns, vocabulary, part_bytes=3000)
     assert rows_of(join_parts(parts)) == [(1, whole.input_ids, whole.loss_mask)]

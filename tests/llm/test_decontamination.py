@@ -53,7 +53,8 @@ def test_two_million_words_of_benchmark_take_one_scan_of_the_texts(spark):
             yield batch
 
     words = "array_join(transform(sequence(1, 100), n -> hex(xxhash64(id, n))), ' ') AS text"
-    items, n_read = spark.range(20_000).selectExpr("id AS item_id", words), spark.sparkContext.accumulator(0)
+    items = spark.range(20_000).selectExpr("id AS item_id", words)
+    n_read = spark.sparkContext.accumulator(0)
     docs = spark.range(0, 40_000, 200).selectExpr("id AS doc_id", words)
     leaks = find_leaks(docs.mapInArrow(count, docs.schema), items)
     assert pairs_of(leaks) == [(n, n) for n in range(0, 20_000, 200)]
@@ -88,7 +89,9 @@ def test_every_copy_with_a_phrase_put_into_its_middle_is_found(spark):
     assert pairs_of(leaks) == [(n, n) for n in range(len(cases))]
 
 
-@pytest.mark.parametrize(("similarity", "reach"), [(0.3, 1.5), (0.8, 1.5), (0.95, 1.5), (0.8, None)])
+@pytest.mark.parametrize(
+    ("similarity", "reach"), [(0.3, 1.5), (0.8, 1.5), (0.95, 1.5), (0.8, None)]
+)
 def test_the_search_equals_weighing_every_passage(spark, similarity, reach):
     def shingles(words):
         return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}

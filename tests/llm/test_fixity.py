@@ -112,15 +112,16 @@ def test_a_change_of_length_gives_one_fault_and_one_shifted_run(spark):
         "byte added": (PLAIN[:inside] + b"!" + PLAIN[inside:], "altered", following, 1),
         "byte between": (PLAIN[:between] + b"!" + PLAIN[between:], "unexpected", between, 1),
         "byte lost": (PLAIN[:inside] + PLAIN[inside + 1 :], "altered", following, -1),
-        "record lost": (PLAIN[:between] + PLAIN[following:], "missing", following, -len(RECORDS[40])),
+        "no record": (PLAIN.replace(RECORDS[40], b""), "missing", following, between - following),
     }
-    files = [((r, name), case[0] if r == "a" else PLAIN) for name, case in damaged.items() for r in "abc"]
-    found = audit_replicas(trees_of(spark, files), "abc").cache()
-    assert rows_of(found.where("fault != 'shifted'"), "file_name", "replica", "offset", "fault") == [
+    files = [(("a", name), content) for name, (content, *_) in damaged.items()]
+    files += [((replica, name), PLAIN) for name in damaged for replica in "bc"]
+    found, is_shift = audit_replicas(trees_of(spark, files), "abc"), F.col("fault") == "shifted"
+    assert rows_of(found.where(~is_shift), "file_name", "replica", "offset", "fault") == [
         (name, "a", between, fault) for name, (_, fault, *_) in damaged.items()
     ]
-    assert rows_of(found.where("fault = 'shifted'"), "file_name", "offset", "found_offset", "length") == [
-        (name, start, start + shift, len(PLAIN) - start) for name, (*_, start, shift) in damaged.items()
+    assert rows_of(found.where(is_shift), "file_name", "offset", "found_offset", "length") == [
+        (name, at, at + shift, len(PLAIN) - at) for name, (*_, at, shift) in damaged.items()
     ]
 
 
@@ -178,7 +179,9 @@ def test_ranges_give_the_records_of_reading_each_file_through(spark, tmp_path):
     }
     listed = list_files(spark, {"a": f"{write_replicas(tmp_path, files)}/a"})
     assert rows_of(read_files(listed, range_bytes=2000)) == sorted(
-        (*file, *one) for file, content in files.items() for one in split_records(content, "gz" in file[1])
+        (*file, *one)
+        for file, content in files.items()
+        for one in split_records(content, "gz" in file[1])
     )
 
 

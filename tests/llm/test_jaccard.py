@@ -147,7 +147,8 @@ def test_pages_of_one_template_link_as_all_pairs_do(spark):
     docs = documents(spark, texts)
     bundles = bundle_sets(whole_sets(docs, similarity), similarity, False)
     assert len(links) > 70 and regroup_by_template(bundles, similarity)[1].count() > 0
-    assert rows_of(similarity_classes(docs, similarity), "doc_id", "component_id") == [*enumerate(classes)]
+    found = similarity_classes(docs, similarity)
+    assert rows_of(found, "doc_id", "component_id") == list(enumerate(classes))
 
 
 @pytest.mark.parametrize(("similarity", "radius"), [(Similarity(3, 90), 6), (Similarity(5, 80), 8)])

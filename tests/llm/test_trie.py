@@ -1,4 +1,4 @@
-"""The prefix trie against one built in a dictionary. All conversations are made up for the tests."""
+"""The prefix trie against one built in a dictionary. All conversations are made up."""
 
 import hashlib
 import random
