@@ -3,7 +3,8 @@
 Each stage takes the session, the documents that the stage before it kept, and the data folder. Its
 result is written as Parquet to the shared folder and read again, so a lost executor costs at most
 part of one stage. The documents need only ``doc_id`` and ``text``. Every stage takes texts of any
-length whole, and gives no rows for none; all but the last pass other columns on, whatever their name.
+length whole, and gives no rows for none; all but the last pass other columns on, whatever their
+name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +39,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id out of each class of copies and near copies.
 
-    Of repeated rows one stays. Rows without an id or without a word are compared with none, and stay.
+    Of repeated rows one stays. Rows without an id or without a word are compared with none, and
+    stay.
     """
     return drop_near_duplicates(docs, NEAR_DUPLICATES)
 

@@ -26,7 +26,7 @@ _TIE = 1e-9
 
 @dataclass(frozen=True)
 class SplitRules:
-    """A segment needs ``min_days`` with pairs, and costs a ``penalty`` share of the unsplit error."""
+    """A segment has ``min_days`` of pairs, and costs a ``penalty`` share of the zone's error."""
 
     min_days: int = 14
     penalty: float = 0.02

@@ -1,8 +1,8 @@
 """The periods at which a zone's load repeats, by a periodogram that allows for missing hours.
 
 A wave and a constant are fitted to the hourly loads by least squares for each period (Zechmeister
-and Kürster, 2009). Spark reduces a zone to its clock hours first, so a task's share of it is bounded
-by the calendar, and the sums for all periods are then a few matrix products.
+and Kürster, 2009). Spark reduces a zone to its clock hours first, so a task's share of it is
+bounded by the calendar, and the sums for all periods are then a few matrix products.
 """
 
 import numpy as np

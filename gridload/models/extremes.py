@@ -1,4 +1,4 @@
-"""Loads beyond the top of a duration curve, from a generalised Pareto tail of peaks over a threshold.
+"""Loads beyond the top of a duration curve, from a generalised Pareto tail fitted to its peaks.
 
 The hours of one heat wave are not independent, so they count as one event. The tail is fitted to
 the events by L-moments (Hosking and Wallis, 1987), which need a sort but no iteration. All windows

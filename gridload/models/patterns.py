@@ -76,8 +76,8 @@ def _scatter_of(profiles: np.ndarray) -> _Scatter:
 def _pooled(parts: Iterable[Sequence]) -> _Scatter:
     counts, means, products, lows, highs = map(np.array, zip(*parts))
     mean = np.average(means, axis=0, weights=counts)
-    between = (means - mean).T * counts @ (means - mean)
-    return _Scatter(counts.sum(), mean, products.sum(0) + between.ravel(), lows.min(0), highs.max(0))
+    between = ((means - mean).T * counts @ (means - mean)).ravel()
+    return _Scatter(counts.sum(), mean, products.sum(0) + between, lows.min(0), highs.max(0))
 
 
 def _pooled_rows(rows: pa.Table) -> _Scatter:

@@ -27,8 +27,8 @@ def daily_time_shift(readings: DataFrame, main_zone: str = MAIN_ZONE, band: int
     """Compare each zone's complete days with the main zone's, both scaled to run from 0 to 1.
 
     ``distance`` is left once hours up to ``band`` apart may be matched, ``unshifted_distance``
-    without that. ``shift_hours`` is the mean lag of the best match: positive if the zone runs later.
-    Among equally good matches, steps along the diagonal are preferred.
+    without that. ``shift_hours`` is the mean lag of the best match: positive if the zone runs
+    later. Among equally good matches, steps along the diagonal are preferred.
     """
     if band < 0:
         raise ValueError("the band cannot be negative")

@@ -23,7 +23,7 @@ ZONE_DAY = ("location", "day")
 
 def latest_per(messages: DataFrame, *key: str) -> DataFrame:
     """The winning message of each group, whole. One aggregation, so it also runs on a stream."""
-    ranked = (name for name in dict.fromkeys([*MESSAGE_ORDER, *messages.columns]) if name not in key)
+    ranked = dict.fromkeys(name for name in (*MESSAGE_ORDER, *messages.columns) if name not in key)
     winners = messages.groupBy(*key).agg(F.max(F.struct(*ranked)).alias("winner"))
     return winners.select(*key, "winner.*").select(messages.columns)
 

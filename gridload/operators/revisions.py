@@ -10,7 +10,7 @@ from gridload.schema import BATCH
 
 
 def newest_per_key(history: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key's row of the highest ``BATCH``, where no batch has a key twice. Null is a key too."""
+    """Each key's row of the highest ``BATCH``, if no batch has a key twice. Null is a key too."""
     columns = [name for name in history.columns if name != BATCH]
     newest = F.max_by(F.struct(*(name for name in columns if name not in key)), BATCH)
     return history.groupBy(*key).agg(newest.alias("_row")).select(*key, "_row.*").select(columns)

@@ -45,7 +45,7 @@ def scatter_sample(readings: DataFrame, size: int = 500, seed: int = 0) -> DataF
 
 
 def shortlist_pairs(readings: DataFrame, size: int, seed: int) -> DataFrame:
-    """The pairs of each ``bucket`` that gives a ``quota`` to the sample of its zone's ``n_pairs``."""
+    """The pairs of each ``bucket`` that gives a ``quota`` of its zone's ``n_pairs``."""
     pairs = drop_missing(readings, [X, Y]).select(*_POINT)
     sizes = pairs.groupBy("location").agg(F.count("*").alias("n_pairs"))
     bucket = F.pmod(F.xxhash64(*_POINT), F.ceil(F.sqrt(F.col("n_pairs") * size)))

@@ -55,4 +55,5 @@ def silences(spells: DataFrame, hours: int, known: DataFrame | None = None) -> D
         F.sum("step").over(in_time).alias("n_open"),
     ).where(F.col("n_open") == 0)
     timed = attach_single(pauses, spells.agg(F.max("last_heard").alias("clock")))
-    return timed.where(F.coalesce("resumed_at", "clock") > F.col("alert_at")).drop("n_open", "clock")
+    is_too_long = F.coalesce("resumed_at", "clock") > F.col("alert_at")
+    return timed.where(is_too_long).drop("n_open", "clock")

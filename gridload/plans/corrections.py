@@ -1,7 +1,8 @@
 """Jobs that bring stored tables in step with the feed of new and corrected readings.
 
-Merging and refreshing remember which message they applied to each key. So they can be run again with
-the same feed, a longer one or only its newest part, and an old message never undoes a newer one.
+Merging and refreshing remember which message they applied to each key. So they can be run again
+with the same feed, a longer one or only its newest part, and an old message never undoes a newer
+one.
 """
 
 from datetime import datetime
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 from gridload.operators import corrections, history
 from gridload.operators.quality import keyless_rows
 from gridload.operators.revisions import newest_per_key
-from gridload.schema import FEED, READING_COLUMNS, READING_KEY
+from gridload.schema import FEED, READING_COLUMNS
 from gridload.scratch import checkpoint, other_folder, output_folder
-from gridload.sources.store import CHANGES, Table, publish
+from gridload.sources.store import Table, publish
 from gridload.sources.tables import current_readings, load_feed, load_readings
 
 
@@ -33,7 +34,7 @@ def merge_reading_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
     winners = corrections.current_messages(feed)
     news = checkpoint(corrections.not_yet_applied(winners, target.read()))
     if not news.isEmpty():
-        target.append(news, kind=CHANGES)
+        target.revise(news)
     return current_readings(target).select(*READING_COLUMNS, "message_id")
 
 
@@ -52,12 +53,13 @@ def refresh_daily_summary(
         uncorrected = corrections.daily_summary(readings_of())
         summary.replace(uncorrected.withColumn("restated", F.lit(False)))
     applied = Table(spark, f"{out_dir}/applied_corrections", FEED, dated_by="datetime_hourly")
-    winners, earlier = map(corrections.current_messages, (load_feed(spark, data_dir), applied.read()))
+    winners = corrections.current_messages(load_feed(spark, data_dir))
+    earlier = corrections.current_messages(applied.read())
     news = checkpoint(corrections.not_yet_applied(winners, earlier))
     if not news.isEmpty():
         restated = corrections.restate_days(readings_of, earlier, news)
-        summary.append(restated.withColumn("restated", F.lit(True)), kind=CHANGES)
-        applied.append(news)
+        summary.revise(restated.withColumn("restated", F.lit(True)))
+        applied.revise(news)
     return newest_per_key(summary.history(), corrections.ZONE_DAY).where(F.col("n_rows") > 0)
 
 
@@ -66,10 +68,9 @@ def reading_history(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Messages that lack a zone or a timestamp go to ``feed_quarantine``.
     """
-    out_dir, feed = output_folder(spark, out_dir), load_feed(spark, data_dir)
-    _quarantine(feed, out_dir)
-    versions = history.reading_history(load_readings(spark, data_dir), feed)
-    return publish(versions, out_dir, "reading_history", dated_by="day")
+    out_dir = output_folder(spark, out_dir)
+    _quarantine(load_feed(spark, data_dir), out_dir)
+    return publish(_versions(spark, data_dir), out_dir, "reading_history", dated_by="day")
 
 
 def readings_as_of(
@@ -85,14 +86,15 @@ def readings_as_of(
     output folder can then serve the reports as their data folder.
     """
     stored = Table(spark, f"{data_dir}/reading_history")
-    if stored.exists():
-        versions = stored.read()
-    else:
-        versions = history.reading_history(load_readings(spark, data_dir), load_feed(spark, data_dir))
+    versions = stored.read() if stored.exists() else _versions(spark, data_dir)
     then = history.in_force_at(versions, moment)
     return publish(then, other_folder(spark, data_dir, out_dir), "readings", dated_by="day")
 
 
+def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.reading_history(load_readings(spark, data_dir), load_feed(spark, data_dir))
+
+
 def _quarantine(feed: DataFrame, out_dir: str) -> None:
     table = Table(feed.sparkSession, f"{out_dir}/feed_quarantine")
     table.append_new(keyless_rows(feed).distinct(), ["message_id"])

@@ -103,8 +103,8 @@ def reconcile_exports(
 ) -> DataFrame:
     """Write ``reconciliation``: per zone and day, how the exports agree with the stored readings.
 
-    Those are the readings of ``readings_dir``, or else of the exports' folder. Each reading that the
-    two hold unequally often goes to ``reading_differences``. The exports are parsed once, into
+    Those are the readings of ``readings_dir``, or else of the exports' folder. Each reading that
+    the two hold unequally often goes to ``reading_differences``. The exports are parsed once, into
     ``exported_readings`` and ``export_quarantine``.
     """
     out_dir, source = output_folder(spark, out_dir), open_exports(spark, data_dir, file_pattern)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridload.operators.revisions import newest_per_key
 from gridload.scratch import output_folder
-from gridload.sources.store import Table
+from gridload.sources.store import CHANGES, Table
 from gridload.sources.tables import current_readings, load_readings
 
 
@@ -17,17 +17,20 @@ def compact_table(
     *,
     table: str = "readings",
     key: Sequence[str] = (),
-    dated_by: str = "day",
 ) -> DataFrame:
     """Write a table's current rows as one batch, without the rows that were replaced.
 
     Give the data folder as the output folder to compact in place, between the runs of whatever
-    keeps the table. Tables other than ``readings`` keep the newest row per ``key``, or without one
-    all rows. ``dated_by`` must be the column that the table is partitioned by, or empty if none is.
+    keeps the table. A table with revised rows, other than ``readings``, needs its ``key``.
     """
-    source = Table(spark, f"{data_dir}/{table}")
+    source = Table(spark, f"{data_dir}/{table}", dated_by="day" if table == "readings" else None)
     if table == "readings":
         rows = current_readings(source) if source.exists() else load_readings(spark, data_dir)
+    elif not source.batches(CHANGES):
+        rows = source.read()
+    elif key:
+        rows = newest_per_key(source.history(), key)
     else:
-        rows = newest_per_key(source.history(), key) if key else source.read()
-    return Table(spark, f"{output_folder(spark, out_dir)}/{table}", dated_by=dated_by).rewrite(rows)
+        raise ValueError(f"{table} has revised rows; name the key that they share")
+    path = f"{output_folder(spark, out_dir)}/{table}"
+    return Table(spark, path, dated_by=source.dated_by).rewrite(rows)

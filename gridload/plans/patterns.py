@@ -27,7 +27,9 @@ def demand_change_points(
     return change_points.demand_change_points(load_readings(spark, data_dir, days), rules)
 
 
-def load_cycles(spark: SparkSession, data_dir: str, *, longest: int = cycles.TWO_WEEKS) -> DataFrame:
+def load_cycles(
+    spark: SparkSession, data_dir: str, *, longest: int = cycles.TWO_WEEKS
+) -> DataFrame:
     """Measure how strongly each zone's load repeats at every period, and rank its cycles."""
     return cycles.load_cycles(load_readings(spark, data_dir), longest)
 

@@ -110,7 +110,7 @@ def csv_models_and_shares(
     days, out_dir = calendar.choose(lo, hi), output_folder(spark, out_dir)
     spelling = {"day_format": day_format, "ts_format": ts_format, "file_pattern": file_pattern}
     ingest_readings_csv(spark, data_dir, out_dir, reload=False, **spelling)
-    selected = current_readings(Table(spark, f"{out_dir}/readings", dated_by="day"), days)
+    selected = current_readings(Table(spark, f"{out_dir}/readings"), days)
     models = publish(fit_ols(selected), out_dir, "demand_models")
     costs = selected.select("file_name", *READING_KEY, "total_lmp")
     shares = publish(cost_share(costs), out_dir, "cost_shares")

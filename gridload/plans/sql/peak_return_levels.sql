@@ -26,5 +26,6 @@ WITH zones AS (
 )
 SELECT location, return_years, threshold, n_events, tail_shape, tail_scale,
        threshold + tail_scale
-           * if(abs(tail_shape) < 1e-8, ln(k), (pow(k, tail_shape) - 1) / tail_shape) AS return_level
+           * if(abs(tail_shape) < 1e-8, ln(k), (pow(k, tail_shape) - 1) / tail_shape)
+           AS return_level
 FROM tails

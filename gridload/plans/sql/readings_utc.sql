@@ -1,7 +1,8 @@
 -- Both offsets of the zone are tried, and those kept that lead back to the local time.
 WITH tried AS (
     SELECT *, [
-        instant FOR instant IN [datetime_hourly + INTERVAL 4 HOUR, datetime_hourly + INTERVAL 5 HOUR]
+        instant
+        FOR instant IN [datetime_hourly + INTERVAL 4 HOUR, datetime_hourly + INTERVAL 5 HOUR]
         IF timezone('America/New_York', timezone('UTC', instant)) = datetime_hourly
     ] AS instants
     FROM clean_readings

@@ -31,7 +31,7 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 
 
 def other_folder(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
-    """The ``output_folder`` for readings made from those of a data folder, which they would hide."""
+    """The ``output_folder`` for readings made from a data folder's, which they must not hide."""
     if out_dir and out_dir.rstrip("/") == data_dir.rstrip("/"):
         raise ValueError("the new readings would hide their input; choose another folder")
     return output_folder(spark, out_dir)

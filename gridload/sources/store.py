@@ -41,6 +41,7 @@ class Batch(NamedTuple):
     kind: str
     writer: str
     label: str
+    dated_by: str
     attempt: str
 
     @classmethod
@@ -62,10 +63,10 @@ class BatchFolders(Folder):
         """The complete ones, oldest first."""
         return [Batch.parse(name) for name in self.marked(_MARKER)]
 
-    def begin(self, kind: str, writer: str = "", label: str = "") -> Batch:
+    def begin(self, kind: str, writer: str = "", label: str = "", dated_by: str = "") -> Batch:
         """A batch to write, whose folder no earlier attempt has used."""
         number = max((batch.number + 1 for batch in self.batches()), default=0)
-        return Batch(number, kind, writer, label, uuid.uuid4().hex[:12])
+        return Batch(number, kind, writer, label, dated_by, uuid.uuid4().hex[:12])
 
     def complete(self, batch: Batch) -> None:
         """Make a written batch count. This fails if another has taken its place meanwhile."""
@@ -103,6 +104,11 @@ class Table:
         start = max((n for n, batch in enumerate(stored) if batch.kind == FULL), default=0)
         return [batch for batch in stored[start:] if kind in (None, batch.kind)]
 
+    @property
+    def dated_by(self) -> str:
+        """The column that the table is partitioned by, as given or as written; empty if none."""
+        return self._dated_by or next((batch.dated_by for batch in self.batches()), "")
+
     def exists(self) -> bool:
         """Whether any write has completed."""
         return bool(self.batches())
@@ -123,36 +129,30 @@ class Table:
         A dated table writes the rows that are ``SET_ASIDE`` to a folder of their own, in the same
         pass, and hands that column's fields to ``on_aside`` before the others count.
         """
-        batch = self._folder.begin(FULL, self._writer, _digest(origin))
+        batch = self._begin(FULL, self._writer, _digest(origin))
         self._write(batch, rows, on_aside)
         return self._scan([batch]).drop(BATCH, _MONTH)
 
     def replace_month(self, rows: DataFrame, month: date) -> None:
         """Put ``rows``, even none, in place of one month of a dated table."""
-        self._write(self._folder.begin(ONE_MONTH, label=_month_name(month).replace("-", "_")), rows)
+        self._write(self._begin(ONE_MONTH, "", _month_name(month).replace("-", "_")), rows)
 
     def rewrite(self, rows: DataFrame) -> DataFrame:
         """``replace`` the table by rows made from it, in the name of the job that keeps it."""
         batches = self.batches()
         keepers = [(b.writer, b.label) for b in batches if b.writer or b.kind == FULL] or [("", "")]
-        self._write(self._folder.begin(FULL, *keepers[-1]), rows)
+        self._write(self._begin(FULL, *keepers[-1]), rows)
         return self.read()
 
     def append(
-        self,
-        rows: DataFrame,
-        batch: int | None = None,
-        on_aside: AsideHandler | None = None,
-        kind: str = APPEND,
+        self, rows: DataFrame, batch: int | None = None, on_aside: AsideHandler | None = None
     ) -> None:
         """Add rows, unless they are a stream's ``batch`` that is stored already."""
-        stored, label = self.batches(), "" if batch is None else str(batch)
-        if self._writer and stored and stored[0].writer != self._writer:
-            raise ValueError(f"{self._folder.path} was filled by another job")
-        self._adopt_columns(rows)
-        if not (label and (self._writer, label) in {(b.writer, b.label) for b in stored}):
-            begun = self._folder.begin(kind if stored else FULL, self._writer, label)
-            self._write(begun, rows, on_aside)
+        self._add(APPEND, rows, batch, on_aside)
+
+    def revise(self, rows: DataFrame, batch: int | None = None) -> None:
+        """``append`` newer versions of rows. The older ones stay, for readers to pass over."""
+        self._add(CHANGES, rows, batch)
 
     def append_new(self, rows: DataFrame, identity: Sequence[str]) -> None:
         """Add the rows whose ``identity`` the table does not hold yet, so a rerun adds none."""
@@ -177,16 +177,16 @@ class Table:
         kind: str | None = None,
     ) -> DataFrame:
         """``read``, from all batches or those of one ``kind``, with each row's ``BATCH`` number."""
-        rows = self._scan(self.batches(kind))
-        if days and self._dated_by:
+        rows, dated_by = self._scan(self.batches(kind)), self.dated_by
+        if days and dated_by:
             months = F.col(_MONTH).between(_month_name(days.first), _month_name(days.last))
-            rows = rows.where(months & self._day().between(days.first, days.last))
+            rows = rows.where(months & _day(dated_by).between(days.first, days.last))
         if matching is None:
             return rows.drop(_MONTH)
         wanted = Lookup(matching.distinct(), matching.columns)
-        if self._dated_by in matching.columns:
-            found = wanted.table.select(self._month(), self._day()).distinct().collect()
-            on_dates = self._day().isin({day for _, day in found if day}) | self._day().isNull()
+        if dated_by in matching.columns:
+            found = wanted.table.select(_month(dated_by), _day(dated_by)).distinct().collect()
+            on_dates = _day(dated_by).isin({day for _, day in found if day}) | F.isnull(dated_by)
             rows = rows.where(F.col(_MONTH).isin({month for month, _ in found}) & on_dates)
         return wanted.join(rows.drop(_MONTH), "left_semi", salted=False)
 
@@ -197,16 +197,29 @@ class Table:
         settled = (batch for batch in begun if live and batch.number <= live[-1].number)
         return [f"{self._folder.path}/{batch.name}" for batch in settled if batch not in live]
 
+    def _begin(self, kind: str, writer: str, label: str) -> Batch:
+        return self._folder.begin(kind, writer, label, self.dated_by)
+
+    def _add(
+        self, kind: str, rows: DataFrame, number: int | None, on_aside: AsideHandler | None = None
+    ) -> None:
+        stored, label = self.batches(), "" if number is None else str(number)
+        if self._writer and stored and stored[0].writer != self._writer:
+            raise ValueError(f"{self._folder.path} was filled by another job")
+        self._adopt_columns(rows)
+        if not (label and (self._writer, label) in {(b.writer, b.label) for b in stored}):
+            self._write(self._begin(kind if stored else FULL, self._writer, label), rows, on_aside)
+
     def _adopt_columns(self, rows: DataFrame) -> None:
         self._schema = self._schema or rows.drop(SET_ASIDE).schema
 
     def _write(self, batch: Batch, rows: DataFrame, on_aside: AsideHandler | None = None) -> None:
         path = f"{self._folder.path}/{batch.name}"
         self._adopt_columns(rows)
-        if self._dated_by:
+        if batch.dated_by:
             is_aside = F.col(SET_ASIDE).isNotNull() if on_aside else F.lit(False)
-            month = F.when(is_aside, SET_ASIDE).otherwise(self._month())
-            dated = rows.withColumns({_MONTH: month, "_day": self._day()})
+            month = F.when(is_aside, SET_ASIDE).otherwise(_month(batch.dated_by))
+            dated = rows.withColumns({_MONTH: month, "_day": _day(batch.dated_by)})
             by_day = dated.hint("rebalance", "_day").sortWithinPartitions(_MONTH, "_day")
             by_day.drop("_day").write.partitionBy(_MONTH).parquet(path)
             # Without a row there would be no file, and so nothing to tell a reader the columns.
@@ -223,28 +236,24 @@ class Table:
         if not (batches or self._schema):
             raise FileNotFoundError(f"no table has been published in {self._folder.path}")
         paths = [f"{self._folder.path}/{batch.name}" for batch in batches]
-        schema = self._schema and StructType([*self._schema]).add(BATCH, "string").add(_MONTH, "string")
-        rows = _read(self._spark, self._folder.path, paths, schema)
+        rows = _read(self._spark, self._folder.path, paths, self._schema)
         rows = rows.withColumn(BATCH, F.substring_index(BATCH, "-", 1).cast("long")).drop(SET_ASIDE)
         renewed = {b.label.replace("_", "-"): b.number for b in batches if b.kind == ONE_MONTH}
         for month, number in renewed.items():
             rows = rows.where((F.col(_MONTH) != month) | (F.col(BATCH) >= number))
         return rows.where(~F.col(_MONTH).eqNullSafe(SET_ASIDE)) if _MONTH in rows.columns else rows
 
-    def _day(self) -> Column:
-        return F.col(self._dated_by).cast("date")
-
-    def _month(self) -> Column:
-        return F.coalesce(F.substring(self._day().cast("string"), 1, 7), F.lit(_NO_MONTH))
 
-
-def publish(rows: DataFrame, out_dir: str | None, name: str, dated_by: str | None = None) -> DataFrame:
+def publish(
+    rows: DataFrame, out_dir: str | None, name: str, dated_by: str | None = None
+) -> DataFrame:
     """Store ``rows`` as the table ``name`` of a job's output folder and return them as stored."""
     spark = rows.sparkSession
     return Table(spark, f"{output_folder(spark, out_dir)}/{name}", dated_by=dated_by).replace(rows)
 
 
 def _read(spark: SparkSession, base: str, paths: list[str], schema: StructType | None) -> DataFrame:
+    schema = schema and StructType([*schema]).add(BATCH, "string").add(_MONTH, "string")
     if not paths:
         nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
         return spark.range(1).select(nulls).limit(0)
@@ -252,6 +261,14 @@ def _read(spark: SparkSession, base: str, paths: list[str], schema: StructType |
     return (reader.schema(schema) if schema else reader).parquet(*paths)
 
 
+def _day(column: str) -> Column:
+    return F.col(column).cast("date")
+
+
+def _month(column: str) -> Column:
+    return F.coalesce(F.substring(_day(column).cast("string"), 1, 7), F.lit(_NO_MONTH))
+
+
 def _month_name(day: date) -> str:
     return day.isoformat()[:7]
 

@@ -34,7 +34,7 @@ def load_readings(spark: SparkSession, data_dir: str, days: DayRange | None = No
     They are the table ``readings`` that a loading or merging job stored there, or else the Parquet
     file or folder ``readings.parquet``.
     """
-    stored = Table(spark, f"{data_dir}/readings", READINGS, dated_by="day")
+    stored = Table(spark, f"{data_dir}/readings", READINGS)
     if stored.exists():
         readings = conform(current_readings(stored, days))
     else:

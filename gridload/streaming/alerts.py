@@ -68,7 +68,7 @@ def stream_new_peaks(
             .withColumn("previous_peak", F.greatest("energy_before", "stored_peak"))
             .where(_exceeds("previous_peak") | (F.col("n_alerted") > 0))
         )
-        alerts.append(restated.select(*messages.columns, "previous_peak"), number)
+        alerts.revise(restated.select(*messages.columns, "previous_peak"), number)
 
     loads = _monthly_loads(stream_feed(spark, data_dir))
     job.follow(loads.select(*_ZONE_MONTH, *MESSAGE_ORDER, "energy"), revise)

@@ -9,7 +9,6 @@ from gridload.operators.quality import has_key, keyless_rows
 from gridload.schema import READING_COLUMNS, READING_KEY, READINGS, SET_ASIDE
 from gridload.scratch import checkpoint
 from gridload.sources.exports import CSV_NAMES, open_exports
-from gridload.sources.store import CHANGES
 from gridload.sources.tables import current_readings, stream_feed
 from gridload.streaming.ingest import export_quarantine
 from gridload.streaming.runner import StreamJob
@@ -59,9 +58,9 @@ def consolidate_readings(
         keyless.append_new(keyless_rows(rows), _SOURCE)
         entrants = rows.where(has_key())
         winners = checkpoint(_prevailing(entrants, sources.read(entrants.select(*READING_KEY))))
-        readings.append(attach(entrants, winners, winners.columns), number, kind=CHANGES)
+        readings.revise(attach(entrants, winners, winners.columns), number)
         # Written last, so that a replay finds either the old sources or its rows already stored.
-        sources.append(winners, number)
+        sources.revise(winners, number)
 
     files = exports.arrivals().select(F.struct("*").alias("export"))
     feed = stream_feed(spark, feed_dir or data_dir).select(F.struct("*").alias("message"))

@@ -78,7 +78,7 @@ def stream_upsert_readings(
 
     def store(changed: DataFrame, number: int) -> None:
         quarantine.append_new(keyless_rows(changed), ["message_id"])
-        current.append(changed.where(has_key()), number)
+        current.revise(changed.where(has_key()), number)
 
     # A message without a key competes only with its own redeliveries.
     feed = stream_feed(spark, data_dir).withColumn("stray", F.when(~has_key(), F.col("message_id")))

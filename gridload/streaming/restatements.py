@@ -55,11 +55,11 @@ def stream_fit_ols(
             return newest_per_key(parts.history(changed.select(*whole)), key).groupBy(*whole)
 
         fresh, pooled = moments_of(X, Y).alias("moments"), Moments().pooled().alias("moments")
-        pairs.append(changed, number)
-        daily.append(touched(pairs, READING_KEY, _ZONE_DATE).agg(fresh), number)
-        monthly.append(touched(daily, _ZONE_DATE, _ZONE_MONTH).agg(pooled), number)
+        pairs.revise(changed, number)
+        daily.revise(touched(pairs, READING_KEY, _ZONE_DATE).agg(fresh), number)
+        monthly.revise(touched(daily, _ZONE_DATE, _ZONE_MONTH).agg(pooled), number)
         zones = touched(monthly, _ZONE_MONTH, ZONE).agg(pooled)
-        models.append(zones.select(*ZONE, *Moments().line()), number)
+        models.revise(zones.select(*ZONE, *Moments().line()), number)
 
     date = F.col("datetime_hourly").cast("date")
     winners = _current_values(spark, data_dir, [X, Y])
@@ -91,12 +91,12 @@ def stream_price_spread(
         return newest_per_key(prices.history(times.select("datetime_hourly")), READING_KEY)
 
     def restate(changed: DataFrame, number: int) -> None:
-        prices.append(changed, number)
+        prices.revise(changed, number)
         beside_new_main = prices_at(changed.where(is_main))
         affected = checkpoint(beside_new_main.unionByName(changed).where(~is_main).distinct())
-        main = prices_at(affected).where(is_main).select("datetime_hourly", "lmp")
-        paired = attach(affected, main.toDF("datetime_hourly", main_lmp), ["datetime_hourly"], "left")
-        spreads.append(paired.withColumn("spread", F.col("lmp") - F.col(main_lmp)), number)
+        main = prices_at(affected).where(is_main).withColumnRenamed("lmp", main_lmp)
+        paired = attach(affected, main.drop("location"), ["datetime_hourly"], "left")
+        spreads.revise(paired.withColumn("spread", F.col("lmp") - F.col(main_lmp)), number)
 
     job.follow_state(_current_values(spark, data_dir, ["lmp"]), restate)
     return drop_missing(newest_per_key(spreads.history(), READING_KEY), ["spread"])

@@ -50,13 +50,14 @@ class StreamJob:
 
         State goes to RocksDB, unless the session names a store of its own.
         """
-        writer = stream.writeStream.outputMode("update").trigger(**self._trigger).foreachBatch(apply)
+        writer = stream.writeStream.outputMode("update").foreachBatch(apply)
+        writer = writer.trigger(**self._trigger).option("checkpointLocation", self._progress.path)
         unset = [key for key in _STATE_ON_DISK if self._spark.conf.get(key, None) is None]
         # A query copies the session's settings as it starts, so they need not stay changed.
         try:
             for key in unset:
                 self._spark.conf.set(key, _STATE_ON_DISK[key])
-            query = writer.option("checkpointLocation", self._progress.path).start()
+            query = writer.start()
         finally:
             for key in unset:
                 self._spark.conf.unset(key)

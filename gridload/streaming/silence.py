@@ -42,7 +42,7 @@ def stream_silence_alerts(
         now = checkpoint(silences(spells, hours, known=before))
         news = now.exceptAll(before).withColumn("stands", F.lit(True))
         withdrawn = before.join(now, _KEY, "left_anti").withColumn("stands", F.lit(False))
-        alerts.append(news.unionByName(withdrawn), number)
+        alerts.revise(news.unionByName(withdrawn), number)
         # Written last, so that a replay finds either the old spans or its alerts already stored.
         spans.replace(spans_of(spells))
 

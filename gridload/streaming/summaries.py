@@ -28,7 +28,7 @@ def stream_heatmap_cells(
     feed = stream_feed(spark, data_dir).select("message_id", *_CELL, *HEATMAP_MEASURES)
     cells = heatmap_cells(first_deliveries(feed.where(F.coalesce(*HEATMAP_MEASURES).isNotNull())))
     table = job.table("heatmap_cells", cells.schema, dated_by="day")
-    job.follow_state(cells, table.append)
+    job.follow_state(cells, table.revise)
     return newest_per_key(table.history(), _CELL)
 
 
@@ -41,7 +41,7 @@ def stream_duration_curve(
     curves = sketch_curves(first_deliveries(loads), _CURVE_STEP, _CURVE_RANK_ERROR)
     points = curve_rows(curves, _CURVE_STEP).select("location", "percent", "n_loads", "energy")
     table = job.table("duration_curves", points.schema)
-    job.follow_state(points, table.append)
+    job.follow_state(points, table.revise)
     return newest_per_key(table.history(), [*ZONE, "percent"])
 
 
@@ -79,7 +79,7 @@ def stream_daily_totals(
             total("total_cost").alias("total_cost"),
             F.max("peak").alias("peak"),
         )
-        totals.append(updated, number)
+        totals.revise(updated, number)
 
     job.follow_state(first_deliveries(drop_missing(stream_feed(spark, data_dir), ["day"])), add)
     return newest_per_key(totals.history(), ZONE_DAY)

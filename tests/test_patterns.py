@@ -66,10 +66,11 @@ def test_a_planted_change_is_dated_and_a_tie_ends_the_first_segment_early(spark)
     hours = np.arange(0, 365 * 24, 6)
     t_f = np.random.default_rng(0).uniform(0, 90, len(hours))
     load = np.where(hours < 100 * 24, 0.9 - 0.005 * t_f, 0.1 + 0.008 * t_f)
+    step = [-1] * 14 + [0] + [1] * 14
     rows = [
         *series("changing", hours, t_f=t_f, energy_normalized=load),
         *series("steady", hours, t_f=t_f, energy_normalized=0.2 + 0.001 * t_f),
-        *series("tied", range(0, 29 * 24, 24), t_f=[5] * 29, energy_normalized=np.sign(np.r_[-14:15])),
+        *series("tied", range(0, 29 * 24, 24), t_f=[5] * 29, energy_normalized=step),
     ]
     segments = demand_change_points(readings_frame(spark, rows), SplitRules())
     assert rows_of(segments, "location", "first_day", "slope") == [
@@ -192,7 +193,8 @@ def test_every_complete_day_meets_that_of_the_main_zone(spark, either_scale, sam
                  SELECT location, hour_start::DATE AS day, list(energy ORDER BY hour_start) AS loads
                  FROM hourly_loads GROUP BY ALL
                  HAVING count(*) = 24 AND max(energy) - min(energy) > 1e-6)
-             SELECT own.location, day, own.loads, main.loads FROM days own JOIN days main USING (day)
+             SELECT own.location, day, own.loads, main.loads
+             FROM days own JOIN days main USING (day)
              WHERE main.location = 'NEMA' AND own.location <> 'NEMA'"""
     found = {row[:2]: row[2:] for row in patterns.daily_time_shift(spark, sample_dir).collect()}
     expected = {}

@@ -49,7 +49,8 @@ def test_each_version_holds_until_the_next(spark, tmp_path):
         return reading("A", "2021-03-01 00:00", energy=energy)
 
     skipped, later = datetime(2021, 3, 14, 2, 30), datetime(2021, 11, 7, 1, 30)
-    feed = [message(n, str(at), load(float(n))) for n, at in [(2, later), (7, skipped), (8, skipped)]]
+    published = {2: later, 7: skipped, 8: skipped}
+    feed = [message(number, str(at), load(float(number))) for number, at in published.items()]
     data_dir = write_tables(tmp_path, readings=[load(1.0)] * 2, reading_feed=feed * 2)
     history = reading_history(load_readings(spark, data_dir), load_feed(spark, data_dir))
     assert rows_of(history, "energy", "message_id", "valid_from", "valid_to") == [
@@ -65,7 +66,8 @@ def test_each_version_holds_until_the_next(spark, tmp_path):
 def test_a_key_with_very_many_versions_has_an_unbroken_history(spark, at_scale, tmp_path):
     times = [datetime(2021, 5, 1) + timedelta(seconds=n) for n in range(2000)]
     feed = [message(n, str(at), reading("A", "2021-04-01 00:00")) for n, at in enumerate(times)]
-    history = corrections.reading_history(spark, write_tables(tmp_path, readings=[], reading_feed=feed))
+    data_dir = write_tables(tmp_path, readings=[], reading_feed=feed)
+    history = corrections.reading_history(spark, data_dir)
     assert rows_of(history, "valid_from", "valid_to") == list(zip(times, [*times[1:], None]))
 
 
@@ -84,7 +86,7 @@ def test_a_stored_history_gives_the_readings_of_any_moment(spark, awkward_dir, t
 
 def test_rows_pair_off_as_equal_and_then_as_changed(spark):
     def rows(*loads):
-        return [reading("A", f"2021-05-01 0{h}:00", energy=load, total_lmp=1.0) for h, load in loads]
+        return [reading("A", datetime(2021, 5, 1, h), energy=e, total_lmp=1.0) for h, e in loads]
 
     exported = rows((0, 5.0), (0, 5.0), (0, 5.0), (1, -0.0), (2, 7.0), (2, None), (3, None))
     stored = rows((0, 5.0), (1, 0.0), (2, 8.0), (3, None), (4, 1.0))

@@ -50,23 +50,24 @@ def test_changes_supersede_all_earlier_rows_of_their_keys_null_included(table, f
         return rows_of(without_superseded(table.history(matching), changes, ["zone"]))
 
     table.replace(frame(("A", 1), ("A", 2), ("B", 3), ("B", 3), (None, 4)))
-    table.append(frame(("A", 5), (None, 6), ("C", 7)), kind=CHANGES)
-    table.append(frame(("C", None)), kind=CHANGES)
+    table.revise(frame(("A", 5), (None, 6), ("C", 7)))
+    table.revise(frame(("C", None)))
     assert current() == [(None, 6), ("A", 5), ("B", 3), ("B", 3), ("C", None)]
     assert current(frame((None, 0), ("A", 0)).select("zone")) == [(None, 6), ("A", 5)]
 
 
 def test_the_newest_row_of_a_key_counts_even_if_it_is_empty(table, frame):
     table.replace(frame(("A", 1), ("B", 2), (None, 3)))
-    table.append(frame((None, 4), ("B", None)))
+    table.revise(frame((None, 4), ("B", None)))
     assert rows_of(newest_per_key(table.history(), ["zone"])) == [(None, 4), ("A", 1), ("B", None)]
-    table.append(frame(("B", 5)))
+    table.revise(frame(("B", 5)))
     assert rows_of(newest_per_key(table.history(), ["zone"])) == [(None, 4), ("A", 1), ("B", 5)]
 
 
-def test_a_batch_is_stored_once(table, frame):
+@pytest.mark.parametrize("write", [Table.append, Table.revise])
+def test_a_batch_is_stored_once(table, frame, write):
     for batch, row in [(0, ("A", 1)), (0, ("A", 9)), (1, ("B", 2)), (1, ("B", 9))]:
-        table.append(frame(row), batch)
+        write(table, frame(row), batch)
     assert rows_of(table.read()) == [("A", 1), ("B", 2)]
 
 
@@ -76,12 +77,12 @@ def test_only_rows_of_a_new_identity_are_added(table, frame):
     assert rows_of(table.read()) == [(None, 2), ("A", 1), ("B", 3), ("B", 3)]
 
 
-@pytest.mark.parametrize(("key", "kept"), [(["zone"], [2]), ([], [0, 1, 2])])
-def test_compaction_keeps_the_rows_and_the_count_of_batches(spark, frame, tmp_path, key, kept):
+@pytest.mark.parametrize(("write", "kept"), [(Table.revise, [2]), (Table.append, [0, 1, 2])])
+def test_compaction_keeps_the_rows_and_the_count_of_batches(spark, frame, tmp_path, write, kept):
     table = Table(spark, f"{tmp_path}/counts", writer="stream")
     for batch in range(3):
-        table.append(frame(("A", batch), (f"Z{batch}", 0)), batch)
-    compact_table(spark, str(tmp_path), str(tmp_path), table="counts", key=key, dated_by="")
+        write(table, frame(("A", batch), (f"Z{batch}", 0)), batch)
+    compact_table(spark, str(tmp_path), str(tmp_path), table="counts", key=["zone"])
     expected = [*(("A", batch) for batch in kept), ("Z0", 0), ("Z1", 0), ("Z2", 0)]
     (compacted,) = tmp_path.glob("counts/batch=*3-full-*")
     assert rows_of(spark.read.parquet(str(compacted))) == expected
@@ -112,7 +113,7 @@ def dated(spark):
 def test_a_batch_of_one_day_scans_one_month(spark, either_scale, dated, tmp_path):
     table = Table(spark, str(tmp_path), dated_by="day")
     table.replace(dated(("A", JAN, 1), ("A", FEB, 2), ("B", FEB, 3), ("A", None, 4)))
-    table.append(dated(("A", FEB, 5), ("A", MAR, 6)))
+    table.revise(dated(("A", FEB, 5), ("A", MAR, 6)))
     rows = newest_per_key(table.history(dated(("A", FEB, 0)).drop("value")), ["zone", "day"])
     assert re.search(r"PartitionFilters: .*in_month#\d+ = 2021-02", explained(rows))
     assert rows_of(rows) == [("A", FEB, 5)]
@@ -120,6 +121,18 @@ def test_a_batch_of_one_day_scans_one_month(spark, either_scale, dated, tmp_path
     assert rows_of(table.read(days=DayRange(MAR, APR))) == [("A", MAR, 6)]
 
 
+def test_compaction_needs_the_key_of_revised_rows_and_keeps_the_months(spark, dated, tmp_path):
+    table = Table(spark, f"{tmp_path}/counts", dated_by="day")
+    table.replace(dated(("A", JAN, 1), ("B", FEB, 2)))
+    table.revise(dated(("B", MAR, 4)))
+    with pytest.raises(ValueError, match="name the key"):
+        compact_table(spark, str(tmp_path), str(tmp_path), table="counts")
+    compact_table(spark, str(tmp_path), str(tmp_path), table="counts", key=["zone"])
+    assert rows_of(table.read(), "value") == [(1,), (4,)]
+    months = tmp_path.glob("counts/batch=*2-full-*/in_month=*")
+    assert sorted(folder.name[-2:] for folder in months) == ["01", "03"]
+
+
 def test_a_dated_table_without_rows_still_has_its_columns(spark, dated, tmp_path):
     Table(spark, str(tmp_path), dated_by="day").replace(dated())
     assert Table(spark, str(tmp_path)).read().columns == ["zone", "day", "value"]
