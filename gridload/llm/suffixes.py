@@ -17,7 +17,7 @@ import numpy as np
 from gridload.llm.ragged import owners_of, ranges
 from gridload.llm.tasks import bounded_slices
 
-_CHECKS_AT_ONCE = 2**20
+_SPLITS_AT_ONCE, _CHECKS_AT_ONCE = 2**16, 2**18
 
 
 class EnhancedSuffixArray(NamedTuple):
@@ -63,11 +63,20 @@ def branching_squares(index: EnhancedSuffixArray) -> Iterator[np.ndarray]:
     children from ``k`` on. Only the suffixes of the smaller side ask whether the suffix one depth
     further on, or back, is on the other side. So each suffix asks at most log n times.
     """
-    suffixes, ranks, lcp = index
-    splits, last = np.flatnonzero(lcp), len(lcp) - 1
-    depths = lcp[splits]
-    lows = last - _next_below(lcp[::-1], last - splits + 1, depths + 1)
-    highs = _next_below(lcp, splits + 1, depths)
+    splits, last = np.flatnonzero(index.lcp), len(index.lcp) - 1
+    forwards, backwards = _pairwise_minima(index.lcp), _pairwise_minima(index.lcp[::-1])
+    for start in range(0, len(splits), _SPLITS_AT_ONCE):
+        some = splits[start : start + _SPLITS_AT_ONCE]
+        lows = last - _next_below(backwards, last - some + 1, index.lcp[some] + 1)
+        highs = _next_below(forwards, some + 1, index.lcp[some])
+        yield from _squares_across(index, lows, some, highs)
+
+
+def _squares_across(
+    index: EnhancedSuffixArray, lows: np.ndarray, splits: np.ndarray, highs: np.ndarray
+) -> Iterator[np.ndarray]:
+    """The squares whose halves begin suffixes on opposite sides of a split in a range of ranks."""
+    suffixes, ranks, depths = index.suffixes, index.ranks, index.lcp[splits]
     left_asks = splits - lows <= highs - splits
     first_asking, n_asking = np.where(left_asks, [lows, splits - lows], [splits, highs - splits])
     other_low, other_high = np.where(left_asks, [splits, highs], [lows, splits])
@@ -141,15 +150,22 @@ def _match_lengths(
     return lengths
 
 
-def _next_below(values: np.ndarray, starts: np.ndarray, limits: np.ndarray) -> np.ndarray:
+def _pairwise_minima(values: np.ndarray) -> list[np.ndarray]:
+    """The values, the minima of their pairs, the minima of those pairs, and so on."""
+    levels = [values]
+    while len(levels[-1]) > 1:
+        levels.append(np.minimum.reduceat(levels[-1], np.arange(0, len(levels[-1]), 2)))
+    return levels
+
+
+def _next_below(levels: list[np.ndarray], starts: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """From each start on, the first place with a value below its limit, as the last value must be.
 
-    Searches that fail at once go on among the minima of pairs of values, which are half as many.
+    Searches that do not succeed at once go on one level of ``_pairwise_minima`` higher.
     """
+    values, *higher = levels
     found, further = starts.copy(), np.flatnonzero(values[starts] >= limits)
     if len(further):
-        minima = values[::2].copy()
-        minima[: len(values) // 2] = np.minimum(values[:-1:2], values[1::2])
-        firsts = 2 * _next_below(minima, (starts[further] + 1) // 2, limits[further])
+        firsts = 2 * _next_below(higher, (starts[further] + 1) // 2, limits[further])
         found[further] = firsts + (values[firsts] >= limits[further])
     return found
