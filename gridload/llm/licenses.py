@@ -152,25 +152,24 @@ def _catalogue(
 
 
 def _anchors(catalogue: DataFrame) -> DataFrame:
-    """Each template's telling bigrams, with their ``place`` and their longer word as ``cue``.
+    """Each template's telling bigrams, with their ``place`` and as ``cue`` a word of any match.
 
-    One required bigram is enough; without any, so many that the others are too few for a match.
-    Those of the fewest templates are taken, and then the longest, as they are the rarest.
+    One required bigram is enough, that of the fewest templates. Without any it takes so many that
+    the others are too few for a match; those with the longest words, as they are the rarest.
     """
-    first, second = (F.get("words", F.col("place") + step) for step in (0, 1))
-    is_free = F.size("required") == 0
+    is_free, own = F.size("required") == 0, Window.partitionBy("template")
+    words = (F.get("words", F.col("place") + step).alias("word") for step in (0, 1))
+    longer = F.greatest(*(F.struct(F.length(word).alias("length"), word) for word in words))
     pairs = catalogue.select("*", F.posexplode(_bigrams(_hashes("words"))).alias("place", "bigram"))
-    eligible = pairs.where(is_free | F.array_contains("required", F.col("bigram"))).select(
-        *("template", "longest", "place", "bigram"),
-        F.when(F.length(first) < F.length(second), second).otherwise(first).alias("cue"),
-        F.when(is_free, F.size("wording") - F.col("least") + 1).otherwise(1).alias("n_telling"),
-    )
-    rarest = Window.partitionBy("template").orderBy("n_holders", -F.length("cue"), "bigram")
+    n_holders = F.count("*").over(Window.partitionBy("bigram"))
+    n_telling = F.when(is_free, F.size("wording") - F.col("least") + 1).otherwise(1)
     return (
-        eligible.withColumn("n_holders", F.count("*").over(Window.partitionBy("bigram")))
-        .withColumn("rank", F.dense_rank().over(rarest))
-        .where(F.col("rank") <= F.col("n_telling"))
-        .drop("n_holders", "n_telling", "rank")
+        pairs.where(is_free | F.array_contains("required", F.col("bigram")))
+        .withColumn("commonness", F.when(is_free, -longer.length).otherwise(n_holders))
+        .withColumn("cue", F.when(is_free, longer).otherwise(F.max(longer).over(own)).word)
+        .withColumn("rank", F.dense_rank().over(own.orderBy("commonness", "bigram")))
+        .where(F.col("rank") <= n_telling)
+        .select("template", "longest", "place", "bigram", "cue")
     )
 
 
