@@ -95,17 +95,17 @@ def format_chats(
             names = {"conv_id": rows["conv_id"], "part": rows["part"]}
             yield {**names, **codec.get().assemble(rows["turns"])}
 
-    def encode(placed: DataFrame) -> DataFrame:
-        return map_batches(_gather_by(placed, "conv_id", "part"), assemble, _FORMATTED)
-
     rows, zero = _sized_turns(turns), F.lit(0).cast("long")
     too_long = rows.groupBy("conv_id").agg((F.sum("n_bytes") > part_bytes).alias("is_long"))
     long_ones = Lookup(too_long.where("is_long").select("conv_id"), ["conv_id"])
-    short = encode(long_ones.join(rows, "left_anti").withColumn("part", zero))
-    whole = short.withColumns({"token_offset": zero, "is_whole": F.lit(True)})
+    short = _gather_by(long_ones.join(rows, "left_anti"), "conv_id").withColumn("part", zero)
+    whole = map_batches(short, assemble, _FORMATTED).withColumns(
+        {"token_offset": zero, "is_whole": F.lit(True)}
+    )
     if long_ones.table.count() == 0:
         return whole
-    parts = checkpoint(encode(_cut(long_ones.join(rows, "left_semi"), part_bytes, cut_before)))
+    cut = _cut(long_ones.join(rows, "left_semi"), part_bytes, cut_before)
+    parts = checkpoint(map_batches(_gather_by(cut, "conv_id", "part"), assemble, _FORMATTED))
     return whole.unionByName(_with_offsets(parts).withColumn("is_whole", F.lit(False)))
 
 

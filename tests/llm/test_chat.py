@@ -20,7 +20,7 @@ from gridload.llm.chat import (
 )
 from gridload.llm.tokenizer import Vocabulary
 from gridload.sources.store import Table
-from tests.llm.support import ODD_TEXTS, by_id, frame, library, prose, sample_rows
+from tests.llm.support import ODD_TEXTS, by_id, frame, library, plan_of, prose, sample_rows
 from tests.support import assert_matches_statement, rows_of
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -128,6 +128,10 @@ def test_the_job_reads_back_what_its_statement_gives(spark, sample_dir):
     assert_matches_statement(jobs.chat_digests(spark, sample_dir), jobs.chat_digests, sample_dir)
 
 
+def test_ordinary_conversations_are_shuffled_once(spark, sample_dir):
+    assert plan_of(jobs.chat_examples(spark, sample_dir)).count("hashpartitioning") == 1
+
+
 def test_no_turns_give_no_conversations(spark, vocabulary):
     read = read_chats(format_chats(turns_of(spark, []), vocabulary), vocabulary)
     assert digest_chats(read).collect() == []
