@@ -1,6 +1,6 @@
 """Texts in the style of READMEs, file headers and news, with the licences that they state.
 
-They are made up for the tests, without regard to the templates, and so are their names.
+They are made up for the tests, as are the names in them, and not generated from the templates.
 """
 
 LABELLED = {
