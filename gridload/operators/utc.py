@@ -10,13 +10,17 @@ _PAST_ANY_CHANGE = "INTERVAL 2 DAYS"
 
 
 def to_utc(
-    df: DataFrame, time_zone: str = LOCAL_TIME_ZONE, moment: str = "datetime_hourly"
+    df: DataFrame,
+    time_zone: str = LOCAL_TIME_ZONE,
+    moment: str = "datetime_hourly",
+    in_standard_time: Column | bool = False,
 ) -> DataFrame:
     """Add ``utc_time``, the ``clock_case`` that says how it was settled, and a ``weight``.
 
     - ``normal``: the local time occurs once. ``missing``: there is none, nor a ``utc_time``.
     - ``skipped``: it never occurs, and is read with the offset from before the change.
     - ``repeated``: it occurs twice, so the row comes once for each instant, with weight 0.5.
+    - ``standard``: the row is ``in_standard_time``, on a clock that is never set forward.
 
     Weights thus add up to the number of rows given. The rules are those of each row's own year, the
     session's time zone plays no part, and nothing is shuffled.
@@ -36,8 +40,16 @@ def to_utc(
     is_repeated = (by_new_offset != by_old_offset) & shows_local_time(by_new_offset)
     instants = (
         F.when(local.isNull(), settled("missing", local))
+        .when(F.lit(in_standard_time), settled("standard", local + _standard_lag(local, zone)))
         .when(~shows_local_time(by_old_offset), settled("skipped", by_old_offset))
         .when(is_repeated, settled("repeated", by_old_offset, by_new_offset))
         .otherwise(settled("normal", by_old_offset))
     )
     return df.select("*", F.inline(instants))
+
+
+def _standard_lag(local: Column, zone: Column) -> Column:
+    """How far a time zone is behind UTC in the winter of a timestamp's year, north or south."""
+    seasons = (F.make_date(F.year(local), F.lit(month), F.lit(1)) for month in (1, 7))
+    starts = [season.cast("timestamp_ntz") for season in seasons]
+    return F.greatest(*(F.convert_timezone(zone, F.lit("UTC"), start) - start for start in starts))

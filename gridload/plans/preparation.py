@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridload.days import CALENDAR, DayRange
-from gridload.operators import prepare, quality, repair, utc
+from gridload.operators import clocks, prepare, quality, repair, utc
 from gridload.operators.selection import filter_day_range
 from gridload.schema import LABELS, MEASURES
 from gridload.scratch import other_folder, output_folder
@@ -61,13 +61,22 @@ def readings_utc(
     out_dir: str | None = None,
     *,
     time_zone: str = utc.LOCAL_TIME_ZONE,
+    own_clocks: bool = False,
 ) -> DataFrame:
     """Write ``readings_utc``: all readings on a UTC axis, with skipped and repeated hours marked.
 
     A reading of a repeated hour comes twice, at half its weight, as nothing says which is meant.
+    With ``own_clocks``, the zones that ``zone_clocks`` finds on standard time are converted so.
     """
-    converted = utc.to_utc(load_readings(spark, data_dir), time_zone)
-    return publish(converted, out_dir, "readings_utc")
+    convert = clocks.to_utc_by_own_clock if own_clocks else utc.to_utc
+    return publish(convert(load_readings(spark, data_dir), time_zone), out_dir, "readings_utc")
+
+
+def zone_clocks(
+    spark: SparkSession, data_dir: str, *, time_zone: str = utc.LOCAL_TIME_ZONE
+) -> DataFrame:
+    """Tell from each zone's readings whether its timestamps follow daylight saving."""
+    return clocks.zone_clocks(load_readings(spark, data_dir), time_zone)
 
 
 def impute_group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
