@@ -30,6 +30,11 @@ def hour_start(number: Column) -> Column:
     return midnight(_EPOCH) + F.expr("INTERVAL 1 HOUR") * number
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """The time from one timestamp to another, as a decimal that is exact to the microsecond."""
+    return (end - start).cast("interval second").cast("decimal(20, 6)")
+
+
 def hour_of_day(number: Column) -> Column:
     """The place of a numbered clock hour in its day, from 0 to 23."""
     return F.pmod(number, F.lit(HOURS_PER_DAY)).cast("int")

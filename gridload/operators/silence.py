@@ -5,12 +5,14 @@ messages can only add spells or join them. So a zone's first and last time and i
 them are all that need be kept, however late a message comes.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridload.functions.clock import hour_number
+from gridload.functions.clock import hour_number, seconds_between
+from gridload.operators.arrays import expand
 from gridload.operators.joins import attach_single
 from gridload.operators.selection import drop_missing
+from gridload.scratch import checkpoint
 
 SPELLS = "location string, first_heard timestamp_ntz, last_heard timestamp_ntz"
 
@@ -57,3 +59,60 @@ def silences(spells: DataFrame, hours: int, known: DataFrame | None = None) -> D
     timed = attach_single(pauses, spells.agg(F.max("last_heard").alias("clock")))
     is_too_long = F.coalesce("resumed_at", "clock") > F.col("alert_at")
     return timed.where(is_too_long).drop("n_open", "clock")
+
+
+def silence_changes(spans: DataFrame, closed: DataFrame, heard: DataFrame, hours: int) -> DataFrame:
+    """The silences that newly ``heard`` spells bring about or end, and whether each now ``stands``.
+
+    ``closed`` holds the silences inside the earlier ``spans``. It may leave out those that ended
+    before the first new spell, since nothing can have changed them.
+    """
+    before = closed.unionByName(silences(spans, hours))
+    now = silences(spans.unionByName(heard), hours, known=closed)
+    signed = now.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
+    net = signed.groupBy(now.columns).agg(F.sum("sign").alias("net"))
+    return net.where(F.col("net") != 0).select(*now.columns, (F.col("net") > 0).alias("stands"))
+
+
+def daily_availability(messages: DataFrame, hours: int) -> DataFrame:
+    """For each named zone and ``feed_date``, the share of the time that it was not under an alert.
+
+    A zone is watched from its first message to the last of the whole feed, and is overdue from
+    ``hours`` after a message until its next. ``n_alerts`` counts the alerts raised on the date. A
+    date on which the zone was watched for no time has no row, and one without a message has one.
+    """
+    if hours < 1:
+        raise ValueError("a zone must be allowed at least an hour of silence")
+    spells = checkpoint(spells_of(messages, hours))
+    watches = drop_missing(spans_of(spells), ["location"]).select(
+        "location", F.col("first_heard").alias("start"), F.lit(False).alias("overdue")
+    )
+    alerts = silences(spells, hours).select(
+        "location", F.col("alert_at").alias("start"), F.lit(True).alias("overdue"), "resumed_at"
+    )
+    stretches = attach_single(
+        alerts.unionByName(watches, allowMissingColumns=True),
+        spells.agg(F.max("last_heard").alias("clock")),
+    )
+    pieces = _cut_at_midnight(stretches, F.col("start"), F.coalesce("resumed_at", "clock"))
+    overdue, seconds = F.col("overdue"), F.col("seconds")
+    begins_today = F.col("start").cast("date") == F.col("feed_date")
+    days = pieces.groupBy("location", "feed_date").agg(
+        F.sum(F.when(~overdue, seconds)).cast("double").alias("watched_seconds"),
+        F.zeroifnull(F.sum(F.when(overdue, seconds))).cast("double").alias("overdue_seconds"),
+        F.count_if(overdue & begins_today).alias("n_alerts"),
+    )
+    return days.withColumn("availability", 1 - F.col("overdue_seconds") / F.col("watched_seconds"))
+
+
+def _cut_at_midnight(stretches: DataFrame, start: Column, end: Column) -> DataFrame:
+    """A row for each ``feed_date`` on which a stretch of time has any ``seconds``."""
+    first, last = start.cast("date"), end.cast("date")
+    day = F.date_add(first, F.col("step").cast("int"))
+    opening = F.greatest(start, day.cast("timestamp_ntz"))
+    closing = F.least(end, F.date_add(day, 1).cast("timestamp_ntz"))
+    return (
+        expand(stretches, F.datediff(last, first) + 1, "step")
+        .withColumns({"feed_date": day, "seconds": seconds_between(opening, closing)})
+        .where(F.col("seconds") > 0)
+    )

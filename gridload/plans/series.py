@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridload.days import CALENDAR, DayRange
-from gridload.operators import peaks, series
-from gridload.sources.tables import load_readings
+from gridload.operators import clocks, peaks, series, silence
+from gridload.operators.utc import LOCAL_TIME_ZONE
+from gridload.sources.tables import load_feed, load_readings
 
 
 def load_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,6 +13,18 @@ def load_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.load_gaps(load_readings(spark, data_dir))
 
 
+def feed_availability(spark: SparkSession, data_dir: str, *, hours: int = 3) -> DataFrame:
+    """For how much of each day each zone kept reporting to the feed at least every few hours."""
+    return silence.daily_availability(load_feed(spark, data_dir), hours)
+
+
+def utc_hourly_loads(
+    spark: SparkSession, data_dir: str, *, time_zone: str = LOCAL_TIME_ZONE
+) -> DataFrame:
+    """Each zone's load by hour of UTC, so that zones on different clocks can be added up."""
+    return clocks.utc_hourly_loads(load_readings(spark, data_dir), time_zone)
+
+
 def fill_load_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's load as an unbroken hourly series, with gaps bridged by straight lines."""
     return series.fill_load_series(load_readings(spark, data_dir))

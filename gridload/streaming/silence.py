@@ -1,15 +1,19 @@
 """The stream that notices when a zone stops reporting."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridload.days import DayRange
 from gridload.operators.revisions import newest_per_key
-from gridload.operators.silence import SPELLS, silences, spans_of, spells_of
+from gridload.operators.silence import SPELLS, silence_changes, spans_of, spells_of
 from gridload.scratch import checkpoint
 from gridload.sources.tables import stream_feed
 from gridload.streaming.runner import StreamJob
 
-_KEY = ["location", "last_heard"]
+# With its end in the key, all versions of an alert lie in one month's folder.
+_KEY = ["location", "last_heard", "resumed_at"]
 _ALERT_SCHEMA = """location string, last_heard timestamp_ntz,
     alert_at timestamp_ntz, resumed_at timestamp_ntz, stands boolean"""
 
@@ -26,25 +30,26 @@ def stream_silence_alerts(
 
     An alert is raised as soon as any message is published after its ``alert_at``, and closed when
     its zone is heard again. Timers would need a watermark, which drops late messages; so instead
-    each batch is held against ``zone_spans``, each zone's first and last time, and the alerts. A
-    late message may then shorten, split or withdraw any alert, and only such changes are written.
+    each batch is held against ``zone_spans``, each zone's first and last time, and the alerts that
+    ended on or after the batch's first day. A late message may then shorten, split or withdraw any
+    alert, only such changes are written, and older alerts are not read.
     """
     if hours < 1:
         raise ValueError("a zone must be allowed at least an hour of silence")
     job = StreamJob(spark, "silence_alerts", out_dir, every)
-    alerts, spans = job.table("silence_alerts", _ALERT_SCHEMA), job.table("zone_spans", SPELLS)
+    alerts = job.table("silence_alerts", _ALERT_SCHEMA, dated_by="resumed_at")
+    spans = job.table("zone_spans", SPELLS)
 
-    def standing() -> DataFrame:
-        return newest_per_key(alerts.history(), _KEY).where("stands").drop("stands")
+    def standing(ended: DayRange | None = None) -> DataFrame:
+        return newest_per_key(alerts.history(days=ended), _KEY).where("stands").drop("stands")
 
     def revise(messages: DataFrame, number: int) -> None:
-        spells, before = checkpoint(spells_of(messages, hours)).union(spans.read()), standing()
-        now = checkpoint(silences(spells, hours, known=before))
-        news = now.exceptAll(before).withColumn("stands", F.lit(True))
-        withdrawn = before.join(now, _KEY, "left_anti").withColumn("stands", F.lit(False))
-        alerts.revise(news.unionByName(withdrawn), number)
+        heard, earlier = checkpoint(spells_of(messages, hours)), spans.read()
+        first_day = heard.agg(F.min("first_heard").cast("date")).first()[0] or date.max
+        within_reach = standing(DayRange(first_day, date.max))
+        alerts.revise(silence_changes(earlier, within_reach, heard, hours), number)
         # Written last, so that a replay finds either the old spans or its alerts already stored.
-        spans.replace(spans_of(spells))
+        spans.replace(spans_of(heard.union(earlier)))
 
     job.follow(stream_feed(spark, data_dir).select("location", "published_at"), revise)
     return standing()
