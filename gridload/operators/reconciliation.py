@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from gridload.functions.sums import total
 from gridload.operators.corrections import ZONE_DAY
 from gridload.operators.joins import attach, join_on
-from gridload.schema import READING_COLUMNS
+from gridload.schema import MEASURES, READING_COLUMNS
 from gridload.scratch import checkpoint
 
 _SIGNS = {"exported": 1, "stored": -1}
+_MOMENT = (*ZONE_DAY, "datetime_hourly")
+_FIELDS = ("hour", *MEASURES)
 
 
 class Reconciliation:
@@ -47,10 +49,7 @@ class Reconciliation:
 
         ``n_equal`` pairs agree in everything, and ``n_changed`` of the rest in their timestamp.
         """
-        surplus = F.col("n_exported") - F.col("n_stored")
-        unpaired = differences.groupBy(*ZONE_DAY, "datetime_hourly").agg(
-            *(F.sum(F.greatest(sign * surplus, F.lit(0))).alias(s) for s, sign in _SIGNS.items())
-        )
+        unpaired = differences.groupBy(*_MOMENT).agg(*_surpluses())
         per_day = unpaired.groupBy(*ZONE_DAY).agg(
             F.sum(F.least(*_SIGNS)).alias("changed"), *(F.sum(side).alias(side) for side in _SIGNS)
         )
@@ -64,6 +63,47 @@ class Reconciliation:
         )
 
 
+def changed_fields(differences: DataFrame) -> DataFrame:
+    """Per zone and ``field``, how the pairs that ``Reconciliation`` counts as changed differ.
+
+    Where a timestamp has several rows, nothing says which belong together, so none are paired up.
+    Of the ``n_changed`` pairs, ``n_differing`` differ in the field under any pairing, null being a
+    value. A timestamp's shift is the mean of its unpaired exported values less that of the stored
+    ones. ``mean_shift`` weighs the shifts by their pairs, and ``largest_shift`` is the greatest in
+    size; both are null without a shift. Zones without a changed pair have no rows.
+    """
+
+    def mean(value: str, weight: str) -> Column:
+        weights = F.when(F.col(value).isNotNull(), F.col(weight))
+        return F.try_divide(F.sum(F.col(value) * weights), F.sum(weights))
+
+    unpaired = differences.groupBy(*_MOMENT).agg(*_surpluses())
+    on_both_sides = unpaired.where(F.least(*_SIGNS) > 0).select(*_MOMENT)
+    values = (
+        attach(differences, on_both_sides, _MOMENT, "left_semi")
+        .unpivot([*_MOMENT, "n_exported", "n_stored"], _FIELDS, "field", "value")
+        .groupBy(*_MOMENT, "field", "value")
+        .agg(*_surpluses())
+    )
+    moments = values.groupBy(*_MOMENT, "field").agg(
+        F.least(*map(F.sum, _SIGNS)).alias("n_pairs"),
+        F.sum(F.least(*_SIGNS)).alias("n_alike"),
+        (mean("value", "exported") - mean("value", "stored")).alias("shift"),
+    )
+    return moments.groupBy("location", "field").agg(
+        F.sum("n_pairs").alias("n_changed"),
+        F.sum(F.col("n_pairs") - F.col("n_alike")).alias("n_differing"),
+        mean("shift", "n_pairs").alias("mean_shift"),
+        F.max(F.abs("shift")).alias("largest_shift"),
+    )
+
+
+def _surpluses() -> list[Column]:
+    """Aggregates over differences: how many rows of each side have no equal on the other."""
+    surplus = F.col("n_exported") - F.col("n_stored")
+    return [F.sum(F.greatest(sign * surplus, F.lit(0))).alias(s) for s, sign in _SIGNS.items()]
+
+
 def _counts() -> list[Column]:
     return [F.count_if(F.col("sign") == sign).alias(f"n_{side}") for side, sign in _SIGNS.items()]
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridload.operators import ingest
 from gridload.operators.joins import attach
-from gridload.operators.reconciliation import Reconciliation
+from gridload.operators.reconciliation import Reconciliation, changed_fields
 from gridload.scratch import output_folder
 from gridload.sources import exports
 from gridload.sources.exports import CSV_NAMES, open_exports
@@ -115,6 +115,28 @@ def reconcile_exports(
     return publish(compared.summary(differences), out_dir, "reconciliation")
 
 
+def changed_export_fields(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    readings_dir: str | None = None,
+    day_format: str | None = None,
+    ts_format: str | None = None,
+    file_pattern: str = CSV_NAMES,
+) -> DataFrame:
+    """Write ``changed_fields``: per zone, the columns in which exports and stored readings differ.
+
+    This tells a wrong unit or a shifted hour label, which changes one column of every row, from a
+    measurement made again. The tables of ``reconcile_exports`` are written beside it.
+    """
+    out_dir = output_folder(spark, out_dir)
+    spellings = {"day_format": day_format, "ts_format": ts_format, "file_pattern": file_pattern}
+    reconcile_exports(spark, data_dir, out_dir, readings_dir=readings_dir, **spellings)
+    differences = Table(spark, f"{out_dir}/reading_differences").read()
+    return publish(changed_fields(differences), out_dir, "changed_fields")
+
+
 def parse_time_columns(
     spark: SparkSession,
     data_dir: str,

@@ -1,13 +1,15 @@
 """Readings in UTC, their history and their reconciliation with exports, worked out by hand."""
 
+import random
 from collections import Counter
 from datetime import date, datetime, timedelta
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
 
 from gridload.operators.history import in_force_at, reading_history
-from gridload.operators.reconciliation import Reconciliation
+from gridload.operators.reconciliation import Reconciliation, changed_fields
 from gridload.operators.utc import to_utc
 from gridload.plans import corrections, ingest
 from gridload.sources.store import Table
@@ -114,3 +116,36 @@ def test_a_reconciliation_writes_its_differences_and_its_quarantine(spark, awkwa
     unequal = "SELECT * FROM export_counts WHERE n_exported <> n_stored"
     assert_matches_sql(Table(spark, f"{tmp_path}/reading_differences").read(), unequal, awkward_dir)
     assert Table(spark, f"{tmp_path}/export_quarantine").read().count() > 0
+
+
+def changes_between(spark, exported, stored):
+    compared = Reconciliation(readings_frame(spark, exported), readings_frame(spark, stored))
+    return changed_fields(compared.differences())
+
+
+def test_a_shifted_label_and_a_lost_value_are_traced_to_their_fields(spark):
+    stored = [reading("A", datetime(2021, 5, 1, hour), energy=5.0, lmp=9.0) for hour in range(4)]
+    exported = [row | {"hour": row["hour"] + 1} for row in stored[:3]]
+    exported[0] |= {"energy": 2.0, "lmp": None}
+    exported.append(reading("only exported", "2021-05-01 00:00"))
+    assert rows_of(changes_between(spark, exported, stored)) == [
+        ("A", "energy", 3, 1, -1, 3),
+        ("A", "energy_normalized", 3, 0, None, None),
+        ("A", "hour", 3, 3, 1, 1),
+        ("A", "lmp", 3, 1, 0, 0),
+        ("A", "t_f", 3, 0, None, None),
+        ("A", "total_lmp", 3, 0, None, None),
+    ]
+
+
+def test_a_field_differs_as_often_as_under_the_best_of_all_pairings(spark):
+    chance, sides, fewest = random.Random(0), ([], []), []
+    for zone in "ABCDEFGHIJKL":
+        loads = [chance.choices([1.0, 2.0, 3.0, None], k=chance.randint(1, 5)) for _ in sides]
+        for price, (side, own) in enumerate(zip(sides, loads)):
+            side += [reading(zone, "2021-05-01", energy=load, lmp=float(price)) for load in own]
+        few, many = sorted(loads, key=len)
+        pairings = (zip(few, partners) for partners in permutations(many, len(few)))
+        fewest.append((zone, len(few), min(sum(a != b for a, b in own) for own in pairings)))
+    found = changes_between(spark, *sides).where("field = 'energy'")
+    assert rows_of(found, "location", "n_changed", "n_differing") == fewest
