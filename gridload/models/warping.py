@@ -1,7 +1,8 @@
 """How much earlier or later a zone's day runs than another's, by banded dynamic time warping.
 
 Every day meets only the main zone's day of the same date, and a task warps thousands of such pairs
-at once, cell by cell of the band (Sakoe and Chiba, 1978).
+at once, cell by cell of the band (Sakoe and Chiba, 1978). The search for a day's closest earlier
+one warps only the candidates that a lower bound (Keogh, 2002) cannot rule out.
 """
 
 from collections.abc import Iterator
@@ -19,6 +20,9 @@ from gridload.schema import MAIN_ZONE
 
 _SHIFTS = """location string, load_date date,
     distance double, unshifted_distance double, shift_hours double"""
+_ANALOGUES = """location string, load_date date,
+    analogue_date date, distance double, shift_hours double"""
+_DAYS_AT_ONCE, _CANDIDATES_AT_ONCE = 512, 16
 # A day whose loads differ by no more than this is flat, and has no shape.
 _LOAD_TOLERANCE = 1e-6
 
@@ -32,17 +36,31 @@ def daily_time_shift(readings: DataFrame, main_zone: str = MAIN_ZONE, band: int
     """
     if band < 0:
         raise ValueError("the band cannot be negative")
-
-    def shaped_days(rows: DataFrame) -> DataFrame:
-        days = complete_days(hourly_loads(rows), "energy")
-        return days.where(F.array_max("profile") - F.array_min("profile") > _LOAD_TOLERANCE)
-
     is_main = F.col("location") == main_zone
-    main = shaped_days(readings.where(is_main)).select("load_date", F.col("profile").alias("main"))
-    pairs = attach(shaped_days(readings.where(~is_main)), main, ["load_date"])
+    main = _shaped_days(readings.where(is_main)).select("load_date", F.col("profile").alias("main"))
+    pairs = attach(_shaped_days(readings.where(~is_main)), main, ["load_date"])
     return pairs.mapInArrow(in_task(_compare_days, band), _SHIFTS)
 
 
+def analogue_days(readings: DataFrame, lookback_days: int = 365, band: int = 3) -> DataFrame:
+    """For each zone's complete days, its closest one among the ``lookback_days`` before.
+
+    Days are scaled and compared as by ``daily_time_shift``, and the search is exact. Of equally
+    close days the latest is the ``analogue_date``; a day without any candidate has no row. A task
+    holds at most twice the lookback of one zone, as one row per day.
+    """
+    if band < 0 or lookback_days < 1:
+        raise ValueError("the band cannot be negative, and the lookback needs a day")
+    own_stretch = F.floor(F.unix_date("load_date") / lookback_days)
+    return (
+        _shaped_days(readings)
+        .withColumn("stretch", F.explode(F.array(own_stretch, own_stretch + 1)))
+        .withColumn("asks", F.col("stretch") == own_stretch)
+        .groupBy("location", "stretch")
+        .applyInArrow(in_task(_search_stretch, lookback_days, band), _ANALOGUES)
+    )
+
+
 def warp(own: np.ndarray, other: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
     """For each pair of columns, the lowest cost of a path of matched rows, and its mean lag."""
     length, n_pairs = own.shape
@@ -62,6 +80,68 @@ def warp(own: np.ndarray, other: np.ndarray, band: int) -> tuple[np.ndarray, np.
     return cost, lag / n_matches
 
 
+def lower_bounds(own: np.ndarray, others: np.ndarray, band: int) -> np.ndarray:
+    """For each column of ``own`` and each of ``others``, a cost that no ``warp`` falls below.
+
+    Every row of the other is matched within the band, so it costs at least its distance from the
+    range of the values there. The first rows are matched with each other, and so are the last.
+    """
+    bounds = np.zeros((own.shape[1], others.shape[1]))
+    for row, values in enumerate(others):
+        reach = band if 0 < row < len(others) - 1 else 0
+        near = own[max(row - reach, 0) : row + reach + 1, :, None]
+        bounds += (values - values.clip(near.min(axis=0), near.max(axis=0))) ** 2
+    return bounds
+
+
+def pruned_costs(own: np.ndarray, others: np.ndarray, allowed: np.ndarray, band: int) -> np.ndarray:
+    """The ``warp`` costs of the ``allowed`` pairs that may be a row's lowest, and else infinity.
+
+    Candidates are tried in the order of their bounds, until these exceed the lowest cost so far.
+    """
+    bounds = np.where(allowed, lower_bounds(own, others, band), np.inf)
+    bounds = np.maximum(bounds, lower_bounds(others, own, band).T)
+    order, costs = np.argsort(bounds, axis=1), np.full(bounds.shape, np.inf)
+    for start in range(0, others.shape[1], _CANDIDATES_AT_ONCE):
+        candidates = order[:, start : start + _CANDIDATES_AT_ONCE]
+        least = np.take_along_axis(bounds, candidates, axis=1)
+        rows, places = np.nonzero(np.isfinite(least) & (least <= costs.min(axis=1, keepdims=True)))
+        if not len(rows):
+            break
+        columns = candidates[rows, places]
+        costs[rows, columns] = warp(own[:, rows], others[:, columns], band)[0]
+    return costs
+
+
+def _shaped_days(readings: DataFrame) -> DataFrame:
+    days = complete_days(hourly_loads(readings), "energy")
+    return days.where(F.array_max("profile") - F.array_min("profile") > _LOAD_TOLERANCE)
+
+
+def _search_stretch(lookback_days: int, band: int, days: pa.Table) -> pa.Table:
+    days = days.sort_by([("load_date", "descending")])
+    numbers = days["load_date"].cast(pa.int32()).to_numpy()
+    shapes = _scaled(days["profile"].combine_chunks())
+    has_candidate = np.append(-np.diff(numbers) <= lookback_days, False)
+    asking = np.flatnonzero(days["asks"].to_numpy() & has_candidate)
+    closest = np.empty_like(asking)
+    for start in range(0, len(asking), _DAYS_AT_ONCE):
+        some = asking[start : start + _DAYS_AT_ONCE]
+        age = numbers[some, None] - numbers
+        costs = pruned_costs(shapes[:, some], shapes, (age > 0) & (age <= lookback_days), band)
+        closest[start : start + _DAYS_AT_ONCE] = costs.argmin(axis=1)
+    cost, shift = warp(shapes[:, asking], shapes[:, closest], band)
+    return pa.table(
+        {
+            "location": days["location"].take(asking),
+            "load_date": days["load_date"].take(asking),
+            "analogue_date": days["load_date"].take(closest),
+            "distance": np.sqrt(cost),
+            "shift_hours": shift,
+        }
+    )
+
+
 def _compare_days(band: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         own, main = _scaled(batch["profile"]), _scaled(batch["main"])

@@ -64,3 +64,13 @@ def daily_time_shift(
 ) -> DataFrame:
     """Measure day by day how much earlier or later each zone's load runs than the main zone's."""
     return warping.daily_time_shift(load_readings(spark, data_dir), main_zone, band)
+
+
+def analogue_days(
+    spark: SparkSession, data_dir: str, *, lookback_days: int = 365, band: int = 3
+) -> DataFrame:
+    """Find for each zone and day the earlier day whose load ran most alike, give or take hours.
+
+    Planners take such a day as the precedent. A large ``distance`` marks a day that has none.
+    """
+    return warping.analogue_days(load_readings(spark, data_dir), lookback_days, band)

@@ -14,7 +14,7 @@ from gridload.models.change_points import SplitRules, demand_change_points
 from gridload.models.cycles import load_cycles, periodogram
 from gridload.models.extremes import fit_tails, peak_events, return_levels
 from gridload.models.patterns import daily_profiles, principal_patterns
-from gridload.models.warping import daily_time_shift, warp
+from gridload.models.warping import analogue_days, daily_time_shift, pruned_costs, warp
 from gridload.plans import patterns
 from tests.support import query, reading, readings_frame, rows_of, to_pandas
 
@@ -203,3 +203,40 @@ def test_every_complete_day_meets_that_of_the_main_zone(spark, either_scale, sam
         (cost,), (lag,) = warp(own, main, 3)
         expected[zone, day] = approx((cost**0.5, np.linalg.norm(own - main), lag))
     assert expected and found == expected
+
+
+def drifting_days(n_days):
+    """Days as columns from 0 to 1, each with one peak at its own time and of its own width."""
+    chance, hours = np.random.default_rng(0), np.arange(24)[:, None]
+    peaks = (hours - chance.uniform(0, 24, n_days)) / chance.uniform(2, 6, n_days)
+    loads = np.exp(-(peaks**2)) + chance.normal(0, 0.02, peaks.shape)
+    return (loads - loads.min(axis=0)) / np.ptp(loads, axis=0)
+
+
+@pytest.mark.parametrize("band", [0, 3, 30])
+def test_the_lower_bound_spares_most_warping_and_loses_no_closest_day(band):
+    days, allowed = drifting_days(150), ~np.eye(150, dtype=bool)
+    rows, columns = np.nonzero(allowed)
+    unpruned = np.full(allowed.shape, np.inf)
+    unpruned[rows, columns] = warp(days[:, rows], days[:, columns], band)[0]
+    costs = pruned_costs(days, days, allowed, band)
+    np.testing.assert_array_equal(costs.argmin(axis=1), unpruned.argmin(axis=1))
+    assert np.isfinite(costs).mean() < 0.5
+
+
+@pytest.mark.parametrize("lookback", [1, 40, 36_500])
+def test_analogues_are_those_of_the_unpruned_search_and_the_latest_of_equals(spark, lookback):
+    days = drifting_days(600)
+    days[:, [20, 30]] = days[:, [10]]
+    numbers = np.delete(np.arange(650), np.s_[100:150])
+    hours = (24 * numbers[:, None] + np.arange(24)).ravel()
+    rows = series("A", hours, energy=days.T.ravel()) + series("flat", range(72), energy=[1] * 72)
+    expected = []
+    for own, number in enumerate(numbers.tolist()):
+        earlier = np.flatnonzero((numbers < number) & (numbers >= number - lookback))[::-1]
+        if len(earlier):
+            costs, lags = warp(days[:, [own] * len(earlier)], days[:, earlier], 3)
+            best = costs.argmin()
+            dates = (date(2021, 1, 1) + timedelta(int(n)) for n in (number, numbers[earlier[best]]))
+            expected.append(("A", *dates, approx(costs[best] ** 0.5), approx(lags[best])))
+    assert rows_of(analogue_days(readings_frame(spark, rows), lookback)) == expected
