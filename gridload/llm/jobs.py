@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from gridload.llm import chat, decontamination, fixity, licenses, packing, repetition, sharding
 from gridload.llm.jaccard.join import similarity_classes
 from gridload.llm.jaccard.sets import Similarity
-from gridload.llm.language import NgramFeatures, identify_languages, train_language_model
+from gridload.llm.language import (
+    NgramFeatures,
+    model_from_table,
+    model_table,
+    train_language_model,
+    weigh_languages,
+)
 from gridload.llm.markov import train_randomness_model
 from gridload.llm.periodic import MIN_RUN_WORDS, find_runs
 from gridload.llm.replicas import list_files, read_files
@@ -25,6 +31,7 @@ from gridload.llm.tokenizer import Vocabulary
 from gridload.llm.trie import build_trie, with_end_digests
 from gridload.scratch import checkpoint
 from gridload.sources.folders import Folder
+from gridload.sources.store import Table
 
 # What a stored record takes besides its text: its id and its length.
 _RECORD_HEADER_BYTES = 16
@@ -178,8 +185,25 @@ def document_languages(
     fold = F.crc32(F.col("doc_id").cast("string")) % folds
     docs, held_out = load_table(spark, data_dir), fold.eqNullSafe(test_fold)
     model = train_language_model(docs.where(~held_out), NgramFeatures(bits=bits))
-    predictions = identify_languages(docs, model)
-    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    predictions = weigh_languages(docs, model)
+    return predictions.select("doc_id", held_out.alias("held_out"), *predictions.columns[1:])
+
+
+def language_model(spark: SparkSession, data_dir: str, *, bits: int = 17) -> DataFrame:
+    """Learn the languages in all documents' column ``lang``, as a table for ``label_languages``."""
+    model = train_language_model(load_table(spark, data_dir), NgramFeatures(bits=bits))
+    return model_table(spark, model)
+
+
+def label_languages(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
+    """Predict the language of documents without labels, by a stored ``language_model``.
+
+    That is the table in ``model_dir``, or else in the data folder.
+    """
+    model = model_from_table(Table(spark, f"{model_dir or data_dir}/language_model").read())
+    return weigh_languages(load_table(spark, data_dir), model)
 
 
 def periodic_runs(

@@ -14,11 +14,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridload.llm.ragged import bounds_of
-from gridload.llm.tasks import Columns, PerWorker, map_documents, map_partitions, text_pieces
+from gridload.llm.tasks import (
+    Columns,
+    PerWorker,
+    arrow_schema,
+    map_documents,
+    map_partitions,
+    text_pieces,
+)
 
 # The code that ISO 639 reserves for an undetermined language.
 UNDETERMINED = "und"
@@ -30,6 +37,7 @@ _NAT_FRACTION = 2.0**-20
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 _CHARS_AT_ONCE = 2**14
 _GAP = ord(" ")
+_MODEL_TABLE = "lang string, longest int, log_prior int, log_likelihoods array<int>"
 
 
 @dataclass(frozen=True)
@@ -77,6 +85,32 @@ def train_language_model(
     return LanguageModel(features, learnt, _log_shares(n_texts), _log_shares(ngrams))
 
 
+def model_table(spark: SparkSession, model: LanguageModel) -> DataFrame:
+    """A model as one row per language, so that it can be stored and applied to other corpora."""
+    longest = [model.features.longest] * len(model.languages)
+    columns = [model.languages, longest, model.log_priors, list(model.log_likelihoods.T.copy())]
+    return spark.createDataFrame(pa.table(columns, schema=arrow_schema(_MODEL_TABLE)), _MODEL_TABLE)
+
+
+def model_from_table(table: DataFrame) -> LanguageModel:
+    """The model that ``model_table`` stored, or with fewer rows, one that knows fewer languages.
+
+    A table that is too large to broadcast, or whose rows are not of one model, is refused.
+    """
+    n_cells = table.agg(F.sum(F.size("log_likelihoods"))).first()[0] or 0
+    if n_cells > MAX_MODEL_CELLS:
+        raise ValueError(f"a model of {n_cells} cells is too large to send to every worker")
+    rows = table.toArrow().sort_by("lang")
+    languages, cells = tuple(rows["lang"].to_pylist()), rows["log_likelihoods"]
+    shapes = set(zip(rows["longest"].to_pylist(), pc.list_value_length(cells).to_pylist()))
+    if len(shapes) > 1 or len(set(languages)) < len(languages):
+        raise ValueError("the rows belong to more than one model")
+    longest, n_buckets = shapes.pop() if shapes else (1, 2)
+    features = NgramFeatures(longest, n_buckets.bit_length() - 1)
+    by_language = pc.list_flatten(cells).to_numpy().reshape(len(languages), 2**features.bits)
+    return LanguageModel(features, languages, rows["log_prior"].to_numpy(), by_language.T.copy())
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, its likeliest ``lang_pred`` and a ``score``.
 
@@ -84,11 +118,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     the posterior probability, tempered because each character is counted in several n-grams. A text
     that is null or has no letter is ``UNDETERMINED`` with score 0, as all are to an empty model.
     """
+    return weigh_languages(docs, model).select("doc_id", "lang_pred", "score")
+
+
+def weigh_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``identify_languages``, with the ``runner_up`` and the ``margin`` by which it lost.
+
+    Any lead makes the score of a long text 1. The margin is the lead in log-probability per n-gram,
+    which does not grow with length: it is low for mixed texts, noise and unknown languages, and is
+    the column to filter by. Both are null for an undetermined text, or without a second language.
+    """
     scorer = PerWorker(docs.sparkSession, _Scorer, model)
     return map_documents(
         docs,
         lambda ids, texts: {"doc_id": ids, **scorer.get().predict(texts)},
-        "doc_id long, lang_pred string, score double",
+        "doc_id long, lang_pred string, score double, runner_up string, margin double",
     )
 
 
@@ -192,22 +236,34 @@ class _Scorer:
         self._ngrams_per_char = sum(range(model.features.longest + 1))
 
     def predict(self, texts: pa.Array) -> Columns:
-        """The ``lang_pred`` and ``score`` of each text."""
-        if not self._model.languages:
-            return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
-        joint, has_letter = self._log_joint(texts), _has_letter(texts)
-        behind = (joint - joint.max(axis=1, keepdims=True)) * _NAT_FRACTION
-        scores = 1 / np.exp(behind / self._ngrams_per_char).sum(axis=1)
-        likeliest = pa.array(self._model.languages).take(joint.argmax(axis=1))
+        """The ``lang_pred``, ``score``, ``runner_up`` and ``margin`` of each text."""
+        undetermined = {"lang_pred": UNDETERMINED, "score": 0.0, "runner_up": None, "margin": None}
+        found, has_letter = self._ranked(texts) if self._model.languages else {}, _has_letter(texts)
         return {
-            "lang_pred": pc.if_else(has_letter, likeliest, UNDETERMINED),
-            "score": pc.if_else(has_letter, scores, 0.0),
+            name: pc.if_else(has_letter, found.get(name, otherwise), otherwise)
+            for name, otherwise in undetermined.items()
+        }
+
+    def _ranked(self, texts: pa.Array) -> Columns:
+        (joint, n_ngrams), languages = self._log_joint(texts), pa.array(self._model.languages)
+        behind = (joint.max(axis=1, keepdims=True) - joint) * _NAT_FRACTION
+        order = np.argsort(behind, axis=1, kind="stable")
+        found = {
+            "lang_pred": languages.take(order[:, 0]),
+            "score": 1 / np.exp(-behind / self._ngrams_per_char).sum(axis=1),
         }
+        if len(languages) > 1:
+            found["runner_up"] = languages.take(order[:, 1])
+            found["margin"] = behind[np.arange(len(texts)), order[:, 1]] / n_ngrams
+        return found
 
-    def _log_joint(self, texts: pa.Array) -> np.ndarray:
+    def _log_joint(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's log-probability with each language, and its number of n-grams."""
         joint = np.tile(self._model.log_priors.astype(np.int64), (len(texts), 1))
+        n_ngrams = np.zeros(len(texts), np.int64)
         for owners, buckets, counts in self._counter.count(texts):
             firsts = np.flatnonzero(np.diff(owners, prepend=-1))
             terms = self._model.log_likelihoods.take(buckets, axis=0) * counts[:, None]
             joint[owners[firsts]] += np.add.reduceat(terms, firsts)
-        return joint
+            n_ngrams[owners[firsts]] += np.add.reduceat(counts, firsts)
+        return joint, n_ngrams

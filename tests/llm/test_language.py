@@ -16,8 +16,12 @@ from gridload.llm.language import (
     NgramCounter,
     NgramFeatures,
     identify_languages,
+    model_from_table,
+    model_table,
     train_language_model,
+    weigh_languages,
 )
+from gridload.sources.store import publish
 from tests.llm.support import ODD_TEXTS, by_id, documents, frame, plan_of, prose, sample_rows
 from tests.support import rows_of
 
@@ -122,3 +126,43 @@ def test_held_out_documents_are_identified_without_their_labels(spark, sample_di
     docs = jobs.load_table(spark, sample_dir).withColumn("lang", mislabelled)
     docs.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     assert by_id(jobs.document_languages(spark, str(tmp_path))) == found
+
+
+def test_the_margin_tells_mixed_and_unknown_texts_from_plain_ones_at_any_length(spark):
+    english, german = f"{EXAMPLES[0][1]} ", f"{EXAMPLES[2][1]} "
+    texts = [german * 10, german * 1000, german * 600 + english * 400, "погода " * 1000, None]
+    model = train_language_model(labelled(spark, EXAMPLES))
+    found = weigh_languages(documents(spark, texts, "margin", "runner_up"), model)
+    short, long, mixed, unknown, missing = found.orderBy("doc_id").collect()
+    assert short.margin == approx(long.margin, rel=0.01)
+    assert (mixed.lang_pred, mixed.score) == naive_bayes(EXAMPLES, texts[2], 2**17)
+    assert ({mixed.lang_pred, mixed.runner_up}, mixed.score) == ({"de", "en"}, 1.0)
+    assert 0 <= unknown.margin < mixed.margin < long.margin / 3
+    assert missing[1:] == ("und", 0.0, None, None)
+
+
+def test_the_margin_is_the_log_odds_of_plain_naive_bayes_per_ngram(spark):
+    examples, text = EXAMPLES[:3], "Garten garden"
+    model = train_language_model(labelled(spark, examples), NgramFeatures(bits=21))
+    _, score = naive_bayes(examples, text, 2**21)
+    margin = 10 * math.log(score / (1 - score)) / ngrams(text).total()
+    assert weigh_languages(documents(spark, [text]), model).first().margin == approx(margin, 1e-4)
+
+
+def test_a_stored_model_labels_another_corpus_as_the_trained_one_does(spark, tmp_path):
+    examples, docs = labelled(spark, EXAMPLES), documents(spark, [*ODD_TEXTS, "die Kinder"])
+    examples.write.parquet(f"{tmp_path}/labelled/documents.parquet")
+    docs.write.parquet(f"{tmp_path}/other/documents.parquet")
+    publish(jobs.language_model(spark, f"{tmp_path}/labelled"), str(tmp_path), "language_model")
+    found = jobs.label_languages(spark, f"{tmp_path}/other", model_dir=str(tmp_path))
+    assert rows_of(found) == rows_of(weigh_languages(docs, train_language_model(examples)))
+
+
+def test_a_stored_model_may_lose_languages_but_not_hold_one_twice(spark):
+    table = model_table(spark, train_language_model(labelled(spark, EXAMPLES), NgramFeatures(2, 8)))
+    for lang, expected in (("el", ("el", 1.0)), ("none", ("und", 0.0))):
+        model = model_from_table(table.where(F.col("lang") == lang))
+        found = weigh_languages(documents(spark, ["die Kinder"]), model)
+        assert rows_of(found) == [(0, *expected, None, None)]
+    with pytest.raises(ValueError, match="more than one model"):
+        model_from_table(table.union(table))
