@@ -112,7 +112,7 @@ def _cut_at_midnight(stretches: DataFrame, start: Column, end: Column) -> DataFr
     opening = F.greatest(start, day.cast("timestamp_ntz"))
     closing = F.least(end, F.date_add(day, 1).cast("timestamp_ntz"))
     return (
-        expand(stretches, F.datediff(last, first) + 1, "step")
+        expand(stretches, F.datediff(last, first) + 1, "step", spread=True)
         .withColumns({"feed_date": day, "seconds": seconds_between(opening, closing)})
         .where(F.col("seconds") > 0)
     )

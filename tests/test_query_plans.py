@@ -16,6 +16,7 @@ CORE = [
     *("cost_share", "cost_by_load_decile", "price_duration_curve", "impute_group_mean"),
     *("fit_lines", "fit_lines_wide", "fit_residuals", "balance_point_fit", "rolling_fit"),
     *("hour_day_mean", "coincident_peaks", "calendar_spine", "scatter_sample"),
+    *("feed_availability", "utc_hourly_loads"),
 ]
 
 
