@@ -85,13 +85,16 @@ def salted_join(
 
 
 class Lookup:
-    """A table with one row per key, computed and measured once to be joined to many rows."""
+    """A table with one row per key, computed and measured once to be joined to many rows.
+
+    If it ``fits`` a broadcast, those rows are not shuffled.
+    """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.table = checkpoint(table)
         self._keys = keys
         size = self.table.agg(F.sum(_row_bytes(table.schema))).first()[0] or 0
-        self._fits = size <= BROADCAST_BYTES.get(table.sparkSession)
+        self.fits = size <= BROADCAST_BYTES.get(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner", salted: bool = True) -> DataFrame:
         """Join ``rows``, as the left side, to the table. Null keys match each other.
@@ -99,7 +102,7 @@ class Lookup:
         No later filter can move below a salt. With ``salted`` off they can, and a busy key is left
         to Spark's adaptive skew join.
         """
-        if self._fits:
+        if self.fits:
             return join_on(rows, F.broadcast(self.table), self._keys, how)
         return (salted_join if salted else join_on)(rows, self.table, self._keys, how)
 

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridload.functions.numbers import quotient
 from gridload.operators.arrays import expand
-from gridload.operators.joins import attach
+from gridload.operators.joins import Lookup, attach
 from gridload.operators.regression import X, Y
 from gridload.operators.selection import drop_missing
 from gridload.schema import ZONE
 
-_LONG_LIMIT = 2.0**63
+_LONG_BITS, _LONG_LIMIT = 64, 2.0**63
 _POINT = ("location", "datetime_hourly", X, Y)
 
 
@@ -51,8 +52,30 @@ def shortlist_pairs(readings: DataFrame, size: int, seed: int) -> DataFrame:
     bucket = F.pmod(F.xxhash64(*_POINT), F.ceil(F.sqrt(F.col("n_pairs") * size)))
     dealt = attach(pairs, sizes, ZONE).withColumn("bucket", bucket)
     draws = _draw(dealt.withColumn("quota", F.lit(size)), ZONE, ["bucket"], seed)
-    quotas = draws.groupBy("location", "bucket").agg(F.count("*").alias("quota"))
-    return attach(dealt, quotas, ["location", "bucket"])
+    key = ["location", "bucket"]
+    quotas = Lookup(draws.groupBy(key).agg(F.count("*").alias("quota")), key)
+    return quotas.join(dealt if quotas.fits else in_drawn_buckets(dealt, quotas.table))
+
+
+def in_drawn_buckets(dealt: DataFrame, drawn: DataFrame) -> DataFrame:
+    """Drop without a shuffle the rows whose ``location`` and ``bucket`` are not in ``drawn``.
+
+    One bit per bucket takes a hundredth of the room of an hourly zone's quotas, and so can be
+    broadcast for that many more zones. Beyond those, all rows are left for the join to sort out.
+    """
+    word = quotient(F.col("bucket"), _LONG_BITS).cast("int")
+    place = (F.col("bucket") % _LONG_BITS).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    words = drawn.groupBy("location", word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    zones = words.groupBy("location").agg(
+        F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("words"),
+        F.sequence(F.lit(0), F.max("word")).alias("numbers"),
+    )
+    mask = F.transform("numbers", lambda number: F.zeroifnull(F.try_element_at("words", number)))
+    masks = Lookup(zones.select("location", mask.alias("mask")), ZONE)
+    if not masks.fits:
+        return dealt
+    return masks.join(dealt).where(F.bit_get(F.get("mask", word), place) == 1).drop("mask")
 
 
 def _draw(rows: DataFrame, group: Sequence[str], item: Sequence[str], seed: int) -> DataFrame:

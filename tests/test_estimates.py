@@ -1,11 +1,13 @@
 """Jobs whose result may vary within bounds stay within them, by brute force without Spark."""
 
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gridload.operators import joins
 from gridload.operators.scatter import scatter_sample, shortlist_pairs
 from gridload.plans import cost, demand, duration, requests, series
 from gridload.sources.tables import load_readings
@@ -14,6 +16,7 @@ from tests.support import (
     assert_good_curves,
     assert_near_rank,
     assert_same_rows,
+    configured,
     explained,
     groups,
     query,
@@ -84,6 +87,21 @@ def test_most_pairs_of_an_hourly_zone_are_never_shuffled(spark):
     assert 500 <= shortlist.count() < 8760 / 3
 
 
+def test_quotas_too_large_to_broadcast_change_neither_the_pairs_nor_how_many_are_shuffled(spark):
+    years = spark.range(20 * 8760).selectExpr(
+        "nullif(string(id % 20), '0') AS location",
+        *("NULL AS datetime_hourly", "id AS t_f", "0.5 AS energy_normalized"),
+    )
+    expected = shortlist_pairs(years, size=500, seed=0).drop("datetime_hourly").toArrow()
+    spying = mock.patch.object(joins, "salted_join", wraps=joins.salted_join)
+    with configured(spark, {"spark.gridload.broadcastBytes": "8000"}), spying as shuffling:
+        shortlist = shortlist_pairs(years, size=500, seed=0)
+    (shuffled,) = (call.args[0] for call in shuffling.call_args_list)
+    assert "hashpartitioning" not in explained(shuffled)
+    assert shuffled.count() == len(expected)
+    assert_same_rows(shortlist.drop("datetime_hourly").toArrow(), expected)
+
+
 def test_copies_are_as_likely_to_be_drawn_as_any_other_pair(spark):
     n_zones, n_pairs, n_copies = 400, 300, 100
     pairs = spark.range(n_zones * n_pairs).select(
