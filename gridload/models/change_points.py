@@ -10,8 +10,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from gridload.functions.moments import Moments
+from gridload.functions.numbers import clamp
 from gridload.functions.tasks import in_task
 from gridload.operators.regression import pair_moments
 from gridload.operators.selection import drop_missing
@@ -42,11 +45,58 @@ def demand_change_points(readings: DataFrame, rules: SplitRules = SplitRules())
     The split has the lowest sum of errors and penalties; of equally cheap ones, that whose segments
     end earliest. A zone with too few days for two segments is one, and one without pairs has none.
     """
-    days = pair_moments(drop_missing(readings, ["location", "day"]), "location", "day")
-    zones = days.select("location", "day", "moments.*").groupBy("location")
+    zones = _daily_moments(readings).groupBy("location")
     return zones.applyInArrow(in_task(_split_zone, rules), _SEGMENTS)
 
 
+def demand_changes(readings: DataFrame, rules: SplitRules = SplitRules()) -> DataFrame:
+    """One row for each ``change_day`` on which a later one of ``demand_change_points`` begins.
+
+    The step in mean load has two parts. ``weather_shift`` is what the old line makes of the new
+    temperatures, and ``demand_shift`` is the rest. That is ``extrapolated`` if their mean lies
+    outside those that the old line was fitted on. ``error_removed`` is the share of one line's
+    squared error over both segments that their own lines do away with.
+    """
+    days = _daily_moments(readings)
+    labelled = days.groupBy("location").applyInArrow(
+        in_task(_label_days, rules), days.withColumn("change_day", F.col("day")).schema
+    )
+    segments = labelled.groupBy("location", "change_day").agg(
+        Moments(F.struct(*days.columns[2:])).pooled().alias("after")
+    )
+    in_time = Window.partitionBy("location").orderBy("change_day")
+    before, after, both = Moments("before"), Moments("after"), Moments("both")
+    changes = segments.withColumns(
+        {"before": F.lag("after").over(in_time), "both": after.pooled(in_time.rowsBetween(-1, 0))}
+    )
+    # The mean of a constant can miss it in the last digit, and would then lie outside its range.
+    new_mean = clamp(after.x_mean, after.x_min, after.x_max)
+    weather = before.slope * (new_mean - before.x_mean)
+    error_left = before.least_squared_error + after.least_squared_error
+    return changes.where(F.col("before").isNotNull()).select(
+        "location",
+        "change_day",
+        before.slope.alias("slope_before"),
+        after.slope.alias("slope_after"),
+        weather.alias("weather_shift"),
+        (after.y_mean - before.y_mean - weather).alias("demand_shift"),
+        (~new_mean.between(before.x_min, before.x_max)).alias("extrapolated"),
+        (1 - F.try_divide(error_left, both.least_squared_error)).alias("error_removed"),
+    )
+
+
+def _daily_moments(readings: DataFrame) -> DataFrame:
+    days = pair_moments(drop_missing(readings, ["location", "day"]), "location", "day")
+    return days.select("location", "day", "moments.*")
+
+
+def _label_days(rules: SplitRules, zone: pa.Table) -> pa.Table:
+    """A zone's days, each with the first day of its segment as ``change_day``."""
+    firsts = _split_zone(rules, zone)["first_day"]
+    segment = np.searchsorted(firsts.to_numpy(), zone["day"].to_numpy(), "right") - 1
+    return zone.append_column("change_day", firsts.take(segment))
+
+
 class _Lines(NamedTuple):
     """The fits of segments, by first day and by last day."""
 

@@ -7,7 +7,7 @@ bounded by the calendar, and the sums for all periods are then a few matrix prod
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from gridload.functions.tasks import in_task
 from gridload.operators.series import hourly_loads
@@ -22,6 +22,12 @@ _LOAD_TOLERANCE, _POWER_TOLERANCE = 1e-6, 1e-9
 # A wave with less variance than this at the hours that are present is constant there.
 _LEAST_VARIANCE = 1e-12
 _SPECTRUM = "location string, period_hours int, power double, cycle_rank int"
+_WAVES = """location string, wave_rank int, period_hours int,
+    base_load double, amplitude double, crest_hour double, added_share double"""
+# Clock hours are counted from a Thursday.
+_FIRST_MONDAY = 96
+# Keeps a rounding error from moving a crest at hour 0 to the end of its period.
+_CREST_DIGITS = 9
 
 
 def load_cycles(readings: DataFrame, longest: int = TWO_WEEKS) -> DataFrame:
@@ -30,10 +36,31 @@ def load_cycles(readings: DataFrame, longest: int = TWO_WEEKS) -> DataFrame:
     A period with more ``power`` than both its neighbours is a cycle, and ``cycle_rank`` numbers
     those from the strongest. A zone needs ``longest`` hourly loads, not all equal, to take part.
     """
+    return _zones(readings, longest).applyInArrow(in_task(_spectrum, longest), _SPECTRUM)
+
+
+def load_waves(
+    readings: DataFrame, longest: int = TWO_WEEKS, least_share: float = 0.01
+) -> DataFrame:
+    """The waves that add up to each zone's load, for the zones that ``load_cycles`` takes.
+
+    Regular gaps make a cycle echo at other periods, which a periodogram cannot tell from cycles.
+    So waves are taken one at a time, each the strongest in what a joint fit of the earlier ones
+    leaves, for as long as their ``added_share`` of the variance is ``least_share`` or more.
+
+    The load t hours after Monday, 5 January 1970 began is then ``base_load`` plus every
+    ``amplitude * cos(2 * pi * (t - crest_hour) / period_hours)``. That makes the ``crest_hour`` of
+    a daily wave an hour of the day, and that of a weekly one an hour of the week.
+    """
+    if not 0 < least_share <= 1:
+        raise ValueError("a wave's least share must be above 0 and at most 1")
+    return _zones(readings, longest).applyInArrow(in_task(_waves, longest, least_share), _WAVES)
+
+
+def _zones(readings: DataFrame, longest: int) -> GroupedData:
     if longest < _SHORTEST_PERIOD:
         raise ValueError(f"the longest period must be at least {_SHORTEST_PERIOD} hours")
-    zones = hourly_loads(readings).groupBy("location")
-    return zones.applyInArrow(in_task(_spectrum, longest), _SPECTRUM)
+    return hourly_loads(readings).groupBy("location")
 
 
 def periodogram(hours: np.ndarray, loads: np.ndarray, periods: np.ndarray) -> np.ndarray:
@@ -63,10 +90,14 @@ def periodogram(hours: np.ndarray, loads: np.ndarray, periods: np.ndarray) -> np
     return explained.sum(axis=0).clip(0, 1)
 
 
+def _takes_part(loads: np.ndarray, longest: int) -> bool:
+    return len(loads) >= longest and np.ptp(loads) > _LOAD_TOLERANCE
+
+
 def _spectrum(longest: int, zone: pa.Table) -> pa.Table:
     hours, loads = zone["clock_hour"].to_numpy(), zone["energy"].to_numpy()
     periods, power = np.arange(0), np.zeros(0)
-    if len(loads) >= longest and np.ptp(loads) > _LOAD_TOLERANCE:
+    if _takes_part(loads, longest):
         periods = np.arange(_SHORTEST_PERIOD, longest + 1)
         power = periodogram(hours, loads, periods)
     cycles = 1 + np.flatnonzero(power[1:-1] - np.maximum(power[:-2], power[2:]) > _POWER_TOLERANCE)
@@ -80,3 +111,44 @@ def _spectrum(longest: int, zone: pa.Table) -> pa.Table:
             "cycle_rank": pa.array(ranks, mask=ranks == 0),
         }
     )
+
+
+def _waves(longest: int, least_share: float, zone: pa.Table) -> pa.Table:
+    zone = zone.sort_by("clock_hour")
+    hours, loads = zone["clock_hour"].to_numpy() - _FIRST_MONDAY, zone["energy"].to_numpy()
+    periods, chosen, shares = np.arange(_SHORTEST_PERIOD, longest + 1), [], []
+    weights, rest = np.array([loads.mean()]), loads - loads.mean()
+    while _takes_part(rest, longest):
+        power = periodogram(hours, rest, periods)
+        # Periods that the hours present cannot tell apart tie, and the slowest wave is simplest.
+        period = periods[::-1][np.argmax(power[::-1] >= power.max() - _POWER_TOLERANCE)]
+        new_weights, new_rest = _joint_fit(hours, loads, np.array([*chosen, period]))
+        share = (rest.var() - new_rest.var()) / loads.var()
+        if np.isnan(share) or share < least_share:
+            break
+        chosen, shares, weights, rest = [*chosen, period], [*shares, share], new_weights, new_rest
+    cosines, sines = weights[1:].reshape(2, len(chosen))
+    crests = np.arctan2(sines, cosines) / (2 * np.pi) * chosen
+    return pa.table(
+        {
+            "location": pa.repeat(zone["location"][0], len(chosen)),
+            "wave_rank": np.arange(1, len(chosen) + 1, dtype=np.int32),
+            "period_hours": np.array(chosen, np.int32),
+            "base_load": np.full(len(chosen), weights[0]),
+            "amplitude": np.hypot(cosines, sines),
+            "crest_hour": crests.round(_CREST_DIGITS) % chosen,
+            "added_share": np.array(shares, np.float64),
+        }
+    )
+
+
+def _joint_fit(
+    hours: np.ndarray, loads: np.ndarray, periods: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The least-squares weights of a constant, the cosines and the sines, and what they leave."""
+    angles = 2 * np.pi * (hours[:, None] % periods) / periods
+    terms = np.column_stack([np.cos(angles), np.sin(angles)])
+    centred = terms - terms.mean(axis=0)
+    weights = np.linalg.lstsq(centred, loads - loads.mean(), rcond=_LEAST_VARIANCE**0.5)[0]
+    rest = loads - terms @ weights
+    return np.append(rest.mean(), weights), rest - rest.mean()

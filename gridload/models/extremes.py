@@ -7,9 +7,10 @@ run over a zone's hourly loads, of which there are no more than the calendar has
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridload.functions.clock import hour_start
 from gridload.functions.numbers import quotient
 from gridload.operators.series import hourly_loads
 
@@ -29,6 +30,12 @@ def peak_events(readings: DataFrame, top_percent: int = 5, gap_hours: int = 24)
     That is the load ``top_percent`` down the duration curve of the zone's ``n_hours``. High hours
     that start at most ``gap_hours`` apart are one ``event``.
     """
+    events = timed_events(readings, top_percent, gap_hours)
+    return events.select("location", "n_hours", "threshold", "event", "excess")
+
+
+def timed_events(readings: DataFrame, top_percent: int = 5, gap_hours: int = 24) -> DataFrame:
+    """``peak_events`` with their ``first_hour``, ``last_hour``, ``n_high_hours`` and ``peak``."""
     zone, energy, hour = Window.partitionBy("location"), F.col("energy"), F.col("clock_hour")
     in_time = zone.orderBy(hour)
     at_threshold = F.col("position") == quotient((F.col("n_hours") - 1) * top_percent, 100)
@@ -41,39 +48,121 @@ def peak_events(readings: DataFrame, top_percent: int = 5, gap_hours: int = 24)
         .withColumn("is_apart", hour - F.lag(hour).over(in_time) > gap_hours)
         .withColumn("event", F.count_if("is_apart").over(in_time))
         .groupBy("location", "n_hours", "threshold", "event")
-        .agg((F.max(energy) - F.col("threshold")).alias("excess"))
+        .agg(
+            (F.max(energy) - F.col("threshold")).alias("excess"),
+            hour_start(F.min(hour)).alias("first_hour"),
+            hour_start(F.max(hour)).alias("last_hour"),
+            F.count("*").alias("n_high_hours"),
+            F.max(energy).alias("peak"),
+        )
     )
 
 
 def fit_tails(events: DataFrame) -> DataFrame:
     """``tail_shape`` and ``tail_scale`` of each zone with five or more ``peak_events`` that differ.
 
-    Half the mean difference between any two excesses is a weighted sum of them in order, so no
-    pairs are formed.
+    Half the mean difference between any two excesses follows from their running sums in order, so
+    no pairs are formed.
     """
-    rank = F.row_number().over(Window.partitionBy("location").orderBy("excess"))
-    n, mean = F.col("n_events"), F.col("mean")
-    spread = F.try_divide(2 * F.covar_pop("rank", "excess"), F.count("*") - 1)
-    shape = 2 - mean / F.col("spread")
-    return (
-        events.withColumn("rank", rank)
-        .groupBy("location", "n_hours", "threshold")
-        .agg(F.count("*").alias("n_events"), F.avg("excess").alias("mean"), spread.alias("spread"))
-        .where((n >= _FEWEST_EVENTS) & (F.col("spread") > _LOAD_TOLERANCE))
-        .withColumns({"tail_shape": shape, "tail_scale": (1 - shape) * mean})
-        .drop("mean", "spread")
-    )
+    one_each = _with_tails(events).where(F.col("tail").isNotNull() & (F.col("rank") == 1))
+    return one_each.select("location", "n_hours", "threshold", "n_events", "tail.*")
 
 
 def return_levels(tails: DataFrame, years: Sequence[int] = RETURN_YEARS) -> DataFrame:
     """For each of ``fit_tails``, the load that is exceeded once in so many ``return_years``."""
+    return _for_each_period(tails, years).select(
+        *("location", "return_years", "threshold", "n_events", "tail_shape", "tail_scale"),
+        _level(F.struct("tail_shape", "tail_scale")).alias("return_level"),
+    )
+
+
+def return_level_errors(events: DataFrame, years: Sequence[int] = RETURN_YEARS) -> DataFrame:
+    """The ``return_levels`` of some ``peak_events``, each with its ``standard_error``.
+
+    That has two independent parts. ``tail_error`` is the jackknife's (Quenouille, 1956), from the
+    tails fitted without each event in turn; it is null if one event's absence leaves the others
+    equal. ``rate_error`` comes from taking the number of events as a Poisson count. The threshold
+    counts as known.
+    """
+    n, tail = F.col("n_events"), F.col("tail")
+    by_log_rate = tail.tail_scale * F.exp(tail.tail_shape * _log_events())
+    fitted = _with_tails(events).where(tail.isNotNull())
+    refits = _for_each_period(fitted, sorted(set(years))).withColumns(
+        {"level": _level(tail), "refit": _level(F.col("tail_of_others")), "slope": by_log_rate}
+    )
+    jackknife = F.when(F.count("refit") == n, F.sqrt(n - 1) * F.stddev_pop("refit"))
+    errors = refits.groupBy("location", "return_years", "n_events").agg(
+        F.max("level").alias("return_level"),
+        jackknife.alias("tail_error"),
+        (F.max("slope") / F.sqrt(n)).alias("rate_error"),
+    )
+    return errors.withColumn("standard_error", F.hypot("tail_error", "rate_error"))
+
+
+def event_rarity(events: DataFrame) -> DataFrame:
+    """All ``timed_events``, with the ``events_per_year`` that their zone's tail puts above each.
+
+    It is 0 for a peak beyond the end of a bounded tail, and null in a zone that has no tail.
+    """
+    shape = F.col("tail.tail_shape")
+    scaled = F.try_divide("excess", "tail.tail_scale")
+    share_above = (
+        F.when(F.abs(shape) < _FLAT_SHAPE, F.exp(-scaled))
+        .when(shape * scaled <= -1, 0.0)
+        .otherwise(F.exp(F.try_divide(-F.log1p(shape * scaled), shape)))
+    )
+    per_year = share_above * _HOURS_PER_YEAR * F.col("n_events") / F.col("n_hours")
+    return _with_tails(events).select(
+        *("location", "first_hour", "last_hour", "n_high_hours", "peak", "excess"),
+        per_year.alias("events_per_year"),
+    )
+
+
+def _with_tails(events: DataFrame) -> DataFrame:
+    """Give each event its ``rank``, its zone's ``tail``, and the ``tail_of_others`` without it.
+
+    Both tails are null in a zone with too few events, and either is if its excesses are all equal.
+    """
+    zone, excess, n = Window.partitionBy("location"), F.col("excess"), F.col("n_events")
+    so_far = zone.orderBy(excess, "event").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total, own, overall = F.col("total"), F.col("own_distances"), F.col("all_distances")
+
+    def tail_of(count: Column, excesses: Column, distances: Column) -> Column:
+        mean, spread = F.try_divide(excesses, count), F.try_divide(distances, count * (count - 1))
+        shape = 2 - F.try_divide(mean, spread)
+        fitted = F.struct(shape.alias("tail_shape"), ((1 - shape) * mean).alias("tail_scale"))
+        return F.when((n >= _FEWEST_EVENTS) & (spread > _LOAD_TOLERANCE), fitted)
+
+    sums = {
+        "n_events": F.count("*").over(zone),
+        "total": F.sum(excess).over(zone),
+        "rank": F.row_number().over(so_far),
+        "through": F.sum(excess).over(so_far),
+    }
+    to_all_others = (2 * F.col("rank") - n) * excess + total - 2 * F.col("through")
+    return (
+        events.withColumns(sums)
+        .withColumn("own_distances", to_all_others)
+        .withColumn("all_distances", F.sum(own).over(zone) / 2)
+        .withColumn("tail", tail_of(n, total, overall))
+        .withColumn("tail_of_others", tail_of(n - 1, total - excess, overall - own))
+    )
+
+
+def _for_each_period(rows: DataFrame, years: Sequence[int]) -> DataFrame:
     if not years or min(years) < 1:
         raise ValueError("give at least one return period, each of a year or more")
-    shape, period = F.col("tail_shape"), F.col("return_years").cast("double")
-    log_events = F.ln(period * _HOURS_PER_YEAR * F.col("n_events") / F.col("n_hours"))
+    return rows.withColumn("return_years", F.explode(F.lit(list(years))))
+
+
+def _log_events() -> Column:
+    """The logarithm of the number of events that a row's zone has in its ``return_years``."""
+    hours = F.col("return_years").cast("double") * _HOURS_PER_YEAR
+    return F.ln(hours * F.col("n_events") / F.col("n_hours"))
+
+
+def _level(tail: Column) -> Column:
+    shape, log_events = tail.tail_shape, _log_events()
     curved = F.try_divide(F.expm1(shape * log_events), shape)
     growth = F.when(F.abs(shape) < _FLAT_SHAPE, log_events).otherwise(curved)
-    return tails.withColumn("return_years", F.explode(F.lit(list(years)))).select(
-        *("location", "return_years", "threshold", "n_events", "tail_shape", "tail_scale"),
-        (F.col("threshold") + F.col("tail_scale") * growth).alias("return_level"),
-    )
+    return F.col("threshold") + tail.tail_scale * growth

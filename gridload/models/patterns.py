@@ -10,12 +10,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridload.functions.clock import HOURS_PER_DAY
 from gridload.functions.tasks import in_task
 from gridload.operators.heatmaps import HEATMAP_MEASURES
+from gridload.operators.joins import attach
 from gridload.operators.series import by_clock_hour, complete_days
 
 _SCATTERS = """measure string, n long,
@@ -54,6 +55,44 @@ def principal_patterns(profiles: DataFrame, n_components: int = 3) -> DataFrame:
     )
 
 
+def pattern_scores(profiles: DataFrame, patterns: DataFrame) -> DataFrame:
+    """How much of each of ``principal_patterns`` every one of ``daily_profiles`` holds.
+
+    The ``score`` of a ``component`` is in the measure's unit. ``residual_rmse`` is what the mean
+    and the components up to that one leave of the day, so at the last it marks days that fit no
+    pattern. The patterns may come from other days; a measure that has none gives no row. They are
+    one row per measure, so the profiles are not shuffled.
+    """
+
+    def listed(order: str, value: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct(order, value)))[value]
+
+    def dot(left: Column, right: Column) -> Column:
+        products = F.zip_with(left, right, lambda one, other: one * other)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+    components = patterns.groupBy("measure", "component").agg(
+        listed("hour", "mean_value").alias("mean"), listed("hour", "loading").alias("loadings")
+    )
+    bases = components.groupBy("measure").agg(
+        F.min_by("mean", "component").alias("mean"), listed("component", "loadings").alias("basis")
+    )
+    deviation, component = F.col("deviation"), F.col("place") + 1
+    projected = (
+        attach(profiles, bases, ["measure"])
+        .withColumn("deviation", F.zip_with("profile", "mean", lambda value, mean: value - mean))
+        .withColumn("scores", F.transform("basis", lambda loadings: dot(loadings, deviation)))
+        .withColumn("squares", dot(deviation, deviation))
+        .select("*", F.posexplode("scores").alias("place", "score"))
+    )
+    so_far = F.slice("scores", 1, component)
+    left = F.greatest(F.col("squares") - dot(so_far, so_far), F.lit(0.0))
+    return projected.select(
+        *("measure", "location", "load_date", component.alias("component"), "score"),
+        F.sqrt(left / HOURS_PER_DAY).alias("residual_rmse"),
+    )
+
+
 class _Scatter(NamedTuple):
     """Of ``n`` profiles, by hour: the mean, the summed products of deviations, and the extremes."""
 

@@ -8,6 +8,7 @@ from gridload.days import CALENDAR, DayRange
 from gridload.models import change_points, cycles, extremes, patterns, warping
 from gridload.operators.heatmaps import HEATMAP_MEASURES
 from gridload.schema import MAIN_ZONE
+from gridload.scratch import checkpoint
 from gridload.sources.tables import load_readings
 
 
@@ -27,6 +28,22 @@ def demand_change_points(
     return change_points.demand_change_points(load_readings(spark, data_dir, days), rules)
 
 
+def demand_changes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days: DayRange = CALENDAR,
+    min_days: int = 14,
+    penalty: float = 0.02,
+) -> DataFrame:
+    """Say for each change of a zone's demand line how much of the step in load is the weather's.
+
+    The changes are those of ``demand_change_points``.
+    """
+    rules = change_points.SplitRules(min_days, penalty)
+    return change_points.demand_changes(load_readings(spark, data_dir, days), rules)
+
+
 def load_cycles(
     spark: SparkSession, data_dir: str, *, longest: int = cycles.TWO_WEEKS
 ) -> DataFrame:
@@ -34,6 +51,17 @@ def load_cycles(
     return cycles.load_cycles(load_readings(spark, data_dir), longest)
 
 
+def load_waves(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    longest: int = cycles.TWO_WEEKS,
+    least_share: float = 0.01,
+) -> DataFrame:
+    """Give the size and timing of each zone's load cycles, without the echoes that gaps cause."""
+    return cycles.load_waves(load_readings(spark, data_dir), longest, least_share)
+
+
 def peak_return_levels(
     spark: SparkSession,
     data_dir: str,
@@ -47,6 +75,27 @@ def peak_return_levels(
     return extremes.return_levels(extremes.fit_tails(events), years)
 
 
+def return_level_errors(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    years: Sequence[int] = extremes.RETURN_YEARS,
+    top_percent: int = 5,
+    gap_hours: int = 24,
+) -> DataFrame:
+    """Put a standard error on each of ``peak_return_levels``, for sizing a reserve above it."""
+    events = extremes.peak_events(load_readings(spark, data_dir), top_percent, gap_hours)
+    return extremes.return_level_errors(events, years)
+
+
+def peak_event_rarity(
+    spark: SparkSession, data_dir: str, *, top_percent: int = 5, gap_hours: int = 24
+) -> DataFrame:
+    """List each zone's spells of high load, with how many higher ones to expect in a year."""
+    events = extremes.timed_events(load_readings(spark, data_dir), top_percent, gap_hours)
+    return extremes.event_rarity(events)
+
+
 def heatmap_patterns(
     spark: SparkSession,
     data_dir: str,
@@ -59,6 +108,18 @@ def heatmap_patterns(
     return patterns.principal_patterns(profiles, components)
 
 
+def heatmap_pattern_scores(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    measures: Sequence[str] = HEATMAP_MEASURES,
+    components: int = 3,
+) -> DataFrame:
+    """Reduce every zone's day to its amounts of the ``heatmap_patterns``, and what they leave."""
+    profiles = checkpoint(patterns.daily_profiles(load_readings(spark, data_dir), measures))
+    return patterns.pattern_scores(profiles, patterns.principal_patterns(profiles, components))
+
+
 def daily_time_shift(
     spark: SparkSession, data_dir: str, *, main_zone: str = MAIN_ZONE, band: int = 3
 ) -> DataFrame:

@@ -1,31 +1,2 @@
-WITH zones AS (
-    SELECT location, count(*) AS n,
-           list(energy ORDER BY energy DESC)[(count(*) - 1) // 20 + 1] AS threshold
-    FROM hourly_loads GROUP BY location
-), high AS (
-    SELECT *, hour_start > lag(hour_start) OVER (PARTITION BY location ORDER BY hour_start)
-                  + INTERVAL 24 HOUR AS is_apart
-    FROM hourly_loads JOIN zones USING (location)
-    WHERE energy - threshold > 1e-6
-), numbered AS (
-    SELECT *, count(*) FILTER (is_apart) OVER (PARTITION BY location ORDER BY hour_start) AS episode
-    FROM high
-), episodes AS (
-    SELECT location, episode, max(energy - threshold) AS excess FROM numbered GROUP BY ALL
-), spreads AS (
-    SELECT location, count(DISTINCT one.episode) AS n_events, avg(one.excess) AS m,
-           avg(abs(one.excess - other.excess)) / 2 AS g
-    FROM episodes one JOIN episodes other USING (location)
-    WHERE one.episode <> other.episode
-    GROUP BY location
-), tails AS (
-    SELECT *, 2 - m / g AS tail_shape, (1 - tail_shape) * m AS tail_scale,
-           return_years * 8760 * n_events / n AS k
-    FROM spreads JOIN zones USING (location), unnest([1, 2, 5, 10]) AS periods(return_years)
-    WHERE n_events >= 5 AND g > 1e-6
-)
-SELECT location, return_years, threshold, n_events, tail_shape, tail_scale,
-       threshold + tail_scale
-           * if(abs(tail_shape) < 1e-8, ln(k), (pow(k, tail_shape) - 1) / tail_shape)
-           AS return_level
-FROM tails
+SELECT location, return_years, threshold, n_events, tail_shape, tail_scale, return_level
+FROM tail_levels

@@ -5,18 +5,27 @@ The readings with planted structure are made up for the tests.
 
 from datetime import date, datetime, timedelta
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pytest import approx
 
-from gridload.models.change_points import SplitRules, demand_change_points
-from gridload.models.cycles import load_cycles, periodogram
-from gridload.models.extremes import fit_tails, peak_events, return_levels
-from gridload.models.patterns import daily_profiles, principal_patterns
+from gridload.models.change_points import SplitRules, demand_change_points, demand_changes
+from gridload.models.cycles import load_cycles, load_waves, periodogram
+from gridload.models.extremes import (
+    event_rarity,
+    fit_tails,
+    peak_events,
+    return_level_errors,
+    return_levels,
+    timed_events,
+)
+from gridload.models.patterns import daily_profiles, pattern_scores, principal_patterns
 from gridload.models.warping import analogue_days, daily_time_shift, pruned_costs, warp
 from gridload.plans import patterns
-from tests.support import query, reading, readings_frame, rows_of, to_pandas
+from gridload.scratch import checkpoint
+from tests.support import explained, query, reading, readings_frame, rows_of, to_pandas
 
 
 def series(zone, hours, **measures):
@@ -34,16 +43,20 @@ def splits(first, n_days, shortest):
         yield from ([(first, stop), *rest] for rest in splits(stop, n_days, shortest))
 
 
+def line_of(pairs):
+    """The intercept, slope and squared error of the least-squares line."""
+    x, y = pairs.t_f.to_numpy(), pairs.energy_normalized.to_numpy()
+    slope, intercept = np.polyfit(x, y, 1) if np.ptp(x) else (0, y.mean())
+    return intercept, slope, ((y - intercept - slope * x) ** 2).sum()
+
+
 def cheapest_split(pairs, min_days):
     days = sorted(set(pairs.day))
 
     @cache
     def fit(first, stop):
         own = pairs[pairs.day.between(days[first], days[stop - 1])]
-        x, y = own.t_f.to_numpy(), own.energy_normalized.to_numpy()
-        slope, intercept = np.polyfit(x, y, 1) if np.ptp(x) else (0, y.mean())
-        sse = ((y - intercept - slope * x) ** 2).sum()
-        return days[first], days[stop - 1], len(own), intercept, slope, sse
+        return days[first], days[stop - 1], len(own), *line_of(own)
 
     penalty = 1e-6 + 0.02 * fit(0, len(days))[-1]
     ways = [[fit(*cut) for cut in way] for way in splits(0, len(days), min(min_days, len(days)))]
@@ -82,6 +95,38 @@ def test_a_planted_change_is_dated_and_a_tie_ends_the_first_segment_early(spark)
     ]
 
 
+@pytest.mark.parametrize(("folder", "min_days"), [("awkward_dir", 2), ("sample_dir", 25)])
+def test_changes_are_measured_as_by_fitting_the_pairs_afresh(spark, request, folder, min_days):
+    data_dir, expected = request.getfixturevalue(folder), []
+    for zone, pairs in query(data_dir, "SELECT * FROM selected_pairs").groupby("location"):
+        for (first, eve, *_), (day, last, *_) in pairwise(cheapest_split(pairs, min_days)):
+            spans = (first, eve), (day, last), (first, last)
+            old, new, both = (pairs[pairs.day.between(*span)] for span in spans)
+            (intercept, slope, old_error), (_, new_slope, new_error) = line_of(old), line_of(new)
+            foreseen = (intercept + slope * new.t_f).mean()
+            steps = np.diff([old.energy_normalized.mean(), foreseen, new.energy_normalized.mean()])
+            is_inside = old.t_f.min() - 1e-9 <= new.t_f.mean() <= old.t_f.max() + 1e-9
+            removed = approx(1 - (old_error + new_error) / line_of(both)[-1])
+            figures = (approx(value, abs=1e-8) for value in (slope, new_slope, *steps))
+            expected.append((zone, day, *figures, not is_inside, removed))
+    found = rows_of(patterns.demand_changes(spark, data_dir, min_days=min_days))
+    assert expected and found == expected
+
+
+def test_a_step_in_load_is_divided_between_weather_and_demand(spark):
+    days, is_later = np.arange(60), np.arange(60) >= 30
+    t_f = 40 + days % 10 + 20 * is_later
+    rows = [
+        *series("A", 24 * days, t_f=t_f, energy_normalized=0.01 * t_f + 0.3 * is_later),
+        *series("indoors", 24 * days, t_f=[68.1] * 60, energy_normalized=0.5 - 0.1 * is_later),
+        *series("only warmer", 24 * days, t_f=t_f, energy_normalized=0.01 * t_f),
+    ]
+    assert rows_of(demand_changes(readings_frame(spark, rows))) == [
+        ("A", date(2021, 1, 31), *map(approx, (0.01, 0.01, 0.2, 0.3)), True, approx(1)),
+        ("indoors", date(2021, 1, 31), 0, 0, 0, approx(-0.1), False, approx(1)),
+    ]
+
+
 @pytest.mark.parametrize("hours", [np.r_[-40:300:3, 10**7 : 10**7 + 99], np.r_[5:9000:24]])
 def test_the_periodogram_equals_a_least_squares_fit_of_each_wave(hours):
     loads, periods = np.random.default_rng(0).normal(1000, 5, len(hours)), np.arange(3, 337)
@@ -110,6 +155,46 @@ def test_planted_daily_and_weekly_cycles_are_recovered_despite_gaps(spark):
     ]
 
 
+def test_waves_are_recovered_without_the_echoes_of_missing_weekends(spark):
+    hours = np.arange(20 * 168)
+    # 2021 began on a Friday.
+    since_monday = hours + 4 * 24
+    daily = 30 * np.cos(2 * np.pi * (since_monday - 17.5) / 24)
+    weekly = 12 * np.cos(2 * np.pi * (since_monday - 60) / 168)
+    on_weekdays, loads = since_monday % 168 < 120, 500 + daily + weekly
+    rows = [
+        *series("A", hours[on_weekdays], energy=loads[on_weekdays]),
+        *series("four a day", hours[::6], energy=7 + np.cos(2 * np.pi * hours[::6] / 24)),
+        *series("flat", hours, energy=[40.1] * len(hours)),
+        *series("noise", hours, energy=np.random.default_rng(0).random(len(hours))),
+        *series("short", hours[:335], energy=loads),
+    ]
+    readings = readings_frame(spark, rows)
+    cycles = load_cycles(readings).where("location = 'A' AND cycle_rank > 0 AND power > 0.05")
+    assert {(21,), (28,)} < set(rows_of(cycles, "period_hours"))
+    waves = load_waves(readings)
+    assert rows_of(waves.drop("added_share")) == [
+        approx(("A", 1, 24, 500, 30, 17.5)),
+        approx(("A", 2, 168, 500, 12, 60)),
+        approx(("four a day", 1, 24, 7, 1, 0)),
+    ]
+    assert rows_of(waves.groupBy().sum("added_share")) == [(approx(2),)]
+
+
+def test_a_zones_waves_explain_as_much_of_its_load_as_they_claim(spark, sample_dir):
+    sql = "SELECT *, epoch(hour_start - TIMESTAMP '1970-01-05') / 3600 AS t FROM hourly_loads"
+    loads, found = query(sample_dir, sql), to_pandas(patterns.load_waves(spark, sample_dir))
+    assert ("NEMA", 24) in zip(found.location, found.period_hours)
+    for zone, waves in found.groupby("location"):
+        own = loads[loads.location == zone]
+        left = own.energy - waves.base_load.iloc[0]
+        for wave in waves.itertuples():
+            turns = (own.t - wave.crest_hour) / wave.period_hours
+            left -= wave.amplitude * np.cos(2 * np.pi * turns)
+        assert waves.added_share.min() >= 0.01
+        assert 1 - (left**2).mean() / own.energy.var(ddof=0) == approx(waves.added_share.sum())
+
+
 def test_high_hours_up_to_a_day_apart_are_one_event(spark):
     loads = np.full(200, 10.0)
     loads[[3, 27, 52, 100]] = 12, 15, 11, 10.0000005
@@ -130,13 +215,56 @@ def test_a_known_tail_is_recovered(spark, shape):
     assert (level.tail_scale, level.return_level) == approx((20, 100 + excess(584)), rel=0.02)
 
 
+def lone_peaks(zone, excesses):
+    """A fifth of a year at a load of 10, but for one hour of every other day."""
+    loads = np.full(1752, 10.0)
+    loads[48 * np.arange(len(excesses))] += excesses
+    return series(zone, range(len(loads)), energy=loads)
+
+
+@pytest.mark.parametrize("shape", [-0.3, 0.1])
+def test_standard_errors_match_the_scatter_of_levels_between_like_zones(spark, shape):
+    chance = np.random.default_rng(0)
+    rows = [
+        (str(zone), 3 * 8760, 100.0, event, float(20 * (chance.random() ** -shape - 1) / shape))
+        for zone in range(500)
+        for event in range(chance.poisson(90))
+    ]
+    schema = "location string, n_hours long, threshold double, event long, excess double"
+    errors = to_pandas(return_level_errors(spark.createDataFrame(rows, schema), [1, 10, 10]))
+    assert len(errors) == 1000
+    for _, own in errors.groupby("return_years"):
+        assert (own.standard_error**2).mean() ** 0.5 == approx(own.return_level.std(), rel=0.15)
+
+
+def test_a_tail_that_rests_on_one_event_has_no_standard_error(spark):
+    rows = [*lone_peaks("A", [1, 1, 1, 1, 9]), *lone_peaks("few", [1, 2, 3, 4])]
+    errors = return_level_errors(peak_events(readings_frame(spark, rows)), [1])
+    assert rows_of(errors, "location", "tail_error", "standard_error") == [("A", None, None)]
+
+
+def test_rarity_follows_the_tail_to_its_end_and_is_unknown_without_one(spark):
+    zones = {"even": [1, 2, 3, 4, 5], "bounded": [10, 10, 10, 10, 11], "few": [7]}
+    rows = [row for zone, excesses in zones.items() for row in lone_peaks(zone, excesses)]
+    events = event_rarity(timed_events(readings_frame(spark, rows)))
+    rates = {(row.location, row.excess): row.events_per_year for row in events.collect()}
+    # Excesses of 1 to 5 fit a tail that is uniform from 0 to 6, and five events make 25 a year.
+    assert [rates["even", n] for n in range(1, 6)] == approx(25 * (1 - np.arange(1, 6) / 6))
+    assert (rates["bounded", 11], rates["few", 7]) == (0, None)
+
+
+def whole_days(data_dir, measure):
+    """A row for each zone and date that has the measure at all hours, and a column per hour."""
+    sql = f"""SELECT location, datetime_hourly::DATE AS date, hour(datetime_hourly) AS hour,
+                     avg({measure}) AS mean FROM clean_readings GROUP BY ALL"""
+    cells = query(data_dir, sql).dropna()
+    return cells.pivot(index=["location", "date"], columns="hour", values="mean").dropna()
+
+
 def test_patterns_are_those_of_a_dense_decomposition(spark, either_scale, sample_dir):
     found = to_pandas(patterns.heatmap_patterns(spark, sample_dir))
     for measure in ("t_f", "lmp"):
-        sql = f"""SELECT location, datetime_hourly::DATE AS date, hour(datetime_hourly) AS hour,
-                         avg({measure}) AS mean FROM clean_readings GROUP BY ALL"""
-        cells = query(sample_dir, sql).dropna()
-        days = cells.pivot(index=["location", "date"], columns="hour", values="mean").dropna()
+        days = whole_days(sample_dir, measure)
         _, strengths, vectors = np.linalg.svd(days - days.mean(), full_matrices=False)
         components = found[found.measure == measure].sort_values("hour").groupby("component")
         assert [*components.groups] == [1, 2, 3]
@@ -154,6 +282,32 @@ def test_equal_or_incomplete_days_have_no_pattern(spark):
     assert rows_of(found.where("abs(loading) > 1e-9")) == [approx(("lmp", 1, 7, 2, 0.5, 1, 1))]
 
 
+def test_scores_and_residuals_are_those_of_a_truncated_decomposition(spark, either_scale, data_dir):
+    found = to_pandas(patterns.heatmap_pattern_scores(spark, data_dir))
+    found = found.set_index(["measure", "component", "location", "load_date"]).sort_index()
+    for measure in ("t_f", "lmp"):
+        days = whole_days(data_dir, measure)
+        left = (days - days.mean()).to_numpy()
+        for component, vector in enumerate(np.linalg.svd(left, full_matrices=False)[2][:3], 1):
+            vector = vector * np.sign(vector[np.abs(vector).argmax()])
+            own, scores = found.loc[measure, component], left @ vector
+            left = left - np.outer(scores, vector)
+            assert list(own.index) == list(days.index)
+            np.testing.assert_allclose(own.score, scores, atol=1e-6)
+            np.testing.assert_allclose(own.residual_rmse, (left**2).mean(axis=1) ** 0.5, atol=1e-5)
+
+
+def test_other_days_are_scored_where_they_lie_and_a_new_shape_is_left_over(spark):
+    def profiles(rows):
+        return checkpoint(daily_profiles(readings_frame(spark, rows)))
+
+    known = principal_patterns(profiles(series("A", range(48), t_f=[0] * 24 + [2] * 24)), 1)
+    jagged = profiles(series("B", range(24), t_f=[1, 7] * 12, lmp=range(24)))
+    scores = pattern_scores(jagged, known)
+    assert "hashpartitioning" not in explained(scores)
+    assert rows_of(scores) == [("t_f", "B", date(2021, 1, 1), 1, approx(3 * 24**0.5), approx(3))]
+
+
 def paths(i, j, band):
     """Every path of matches from the first hours to these."""
     if min(i, j) < 0 or abs(i - j) > band:

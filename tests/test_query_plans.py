@@ -16,7 +16,7 @@ CORE = [
     *("cost_share", "cost_by_load_decile", "price_duration_curve", "impute_group_mean"),
     *("fit_lines", "fit_lines_wide", "fit_residuals", "balance_point_fit", "rolling_fit"),
     *("hour_day_mean", "coincident_peaks", "calendar_spine", "scatter_sample"),
-    *("feed_availability", "utc_hourly_loads"),
+    *("feed_availability", "utc_hourly_loads", "return_level_errors", "peak_event_rarity"),
 ]
 
 
@@ -70,3 +70,9 @@ def test_one_month_of_loaded_exports_is_one_partition(spark, awkward_dir, tmp_pa
 def test_a_duration_index_is_one_pass_over_the_readings(plan_of):
     plan = plan_of("duration_index")
     assert plan.count("ReadSchema") == 1 and "ExistingRDD" not in plan
+
+
+@pytest.mark.parametrize("name", ["peak_return_levels", "return_level_errors", "peak_event_rarity"])
+def test_tails_are_fitted_where_a_zones_hours_already_lie(plan_of, name):
+    plan = plan_of(name)
+    assert (plan.count("ReadSchema"), plan.count("hashpartitioning")) == (1, 2)
