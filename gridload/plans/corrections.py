@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from gridload.operators import corrections, history
 from gridload.operators.quality import keyless_rows
 from gridload.operators.revisions import newest_per_key
-from gridload.schema import FEED, READING_COLUMNS
+from gridload.schema import BATCH, FEED, READING_COLUMNS
 from gridload.scratch import checkpoint, other_folder, output_folder
-from gridload.sources.store import Table, publish
+from gridload.sources.store import CHANGES, FULL, Table, publish
 from gridload.sources.tables import current_readings, load_feed, load_readings
 
 
@@ -32,7 +32,7 @@ def merge_reading_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
         target.replace(load_readings(spark, data_dir))
     _quarantine(feed, out_dir)
     winners = corrections.current_messages(feed)
-    news = checkpoint(corrections.not_yet_applied(winners, target.read()))
+    news = checkpoint(corrections.not_yet_applied(winners, _merged_before(spark, out_dir)))
     if not news.isEmpty():
         target.revise(news)
     return current_readings(target).select(*READING_COLUMNS, "message_id")
@@ -91,6 +91,17 @@ def readings_as_of(
     return publish(then, other_folder(spark, data_dir, out_dir), "readings", dated_by="day")
 
 
+def _merged_before(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The batches of ``readings`` that can hold messages: changes, and one compacted from some.
+
+    Readings as they were loaded are nearly all of the table, and are not scanned.
+    """
+    table = Table(spark, f"{out_dir}/readings", FEED)
+    is_merged = "message_id" in Table(spark, f"{out_dir}/readings").history(kind=FULL).columns
+    batches = table.batches(CHANGES) + (table.batches(FULL) if is_merged else [])
+    return table.history().where(F.col(BATCH).isin([batch.number for batch in batches]))
+
+
 def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.reading_history(load_readings(spark, data_dir), load_feed(spark, data_dir))
 

@@ -1,13 +1,15 @@
 """The shape of physical plans, which decides whether a job holds up on a large cluster."""
 
 import re
+from unittest import mock
 
 import pytest
 
 from gridload.catalog import all_jobs
 from gridload.days import CALENDAR
+from gridload.operators import corrections
 from gridload.sources.tables import load_readings
-from tests.support import explained
+from tests.support import explained, message, reading, rows_of, write_tables
 
 JOBS = all_jobs()
 # Jobs whose whole plan is visible in the result, or all of it but a pass that sizes their zones.
@@ -76,3 +78,24 @@ def test_a_duration_index_is_one_pass_over_the_readings(plan_of):
 def test_tails_are_fitted_where_a_zones_hours_already_lie(plan_of, name):
     plan = plan_of(name)
     assert (plan.count("ReadSchema"), plan.count("hashpartitioning")) == (1, 2)
+
+
+def test_a_merge_looks_for_earlier_messages_only_where_they_can_be(spark, tmp_path):
+    stored = [reading("A", f"2021-{month:02d}-01", energy=1.0) for month in range(1, 13)]
+    out_dir = f"{tmp_path}/out"
+
+    def merge(number):
+        feed = [message(number, f"2022-01-0{number}", reading("A", "2021-01-01", energy=2.0))]
+        data_dir = write_tables(tmp_path / str(number), readings=stored, reading_feed=feed)
+        merged = JOBS["merge_reading_feed"](spark, data_dir, out_dir)
+        return rows_of(merged.where("day = '2021-01-01'"), "message_id")
+
+    assert merge(5) == [(5,)]
+    spying = mock.patch.object(corrections, "not_yet_applied", wraps=corrections.not_yet_applied)
+    with spying as spy:
+        assert merge(4) == [(5,)]
+    searched = spy.call_args.args[1]
+    assert searched.count() == 1
+    assert re.search(r"PartitionFilters: .*substring_index\(batch", explained(searched))
+    JOBS["compact_table"](spark, out_dir, out_dir)
+    assert (merge(3), merge(6)) == ([(5,)], [(6,)])
