@@ -21,7 +21,7 @@ from gridload.llm.language import (
     weigh_languages,
 )
 from gridload.llm.markov import train_randomness_model
-from gridload.llm.periodic import MIN_RUN_WORDS, find_runs
+from gridload.llm.periodic import MIN_RUN_WORDS, find_runs, summarise_runs
 from gridload.llm.replicas import list_files, read_files
 from gridload.llm.rows import ids_and_texts
 from gridload.llm.secret_samples import labelled_samples
@@ -211,3 +211,10 @@ def periodic_runs(
 ) -> DataFrame:
     """Find the stretches in which each document loops, and give its text without the repeats."""
     return find_runs(load_table(spark, data_dir), min_words)
+
+
+def periodic_run_digests(
+    spark: SparkSession, data_dir: str, *, min_words: int = MIN_RUN_WORDS
+) -> DataFrame:
+    """Report each document's longest loop, with digests in place of its runs and its text."""
+    return summarise_runs(periodic_runs(spark, data_dir, min_words=min_words))

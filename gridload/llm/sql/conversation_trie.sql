@@ -11,7 +11,7 @@ WITH turns AS (
         PARTITION BY conv_id ORDER BY turn NULLS FIRST, digest ROWS UNBOUNDED PRECEDING
     )
     UNION ALL
-    SELECT DISTINCT conv_id, 0, 0, '' FROM turns
+    SELECT DISTINCT conv_id, 0, 0, '' FROM conversations WHERE conv_id IS NOT NULL
 ), nodes AS (
     SELECT path, depth, size, min(conv_id) AS conv_id, count(*) AS n_convs,
            CASE WHEN depth > 0 THEN left(path, -64) END AS parent_path,

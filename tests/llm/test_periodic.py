@@ -13,7 +13,7 @@ from gridload.llm import jobs
 from gridload.llm.periodic import collapse_runs, find_runs, summarise_runs
 from gridload.llm.suffixes import EnhancedSuffixArray, branching_squares, maximal_runs
 from tests.llm.support import ODD_TEXTS, by_id, documents, frame, plan_of, prose, words_of
-from tests.support import rows_of
+from tests.support import assert_matches_statement, rows_of
 
 sequences = st.lists(
     st.tuples(st.lists(st.integers(0, 2), max_size=6), st.integers(1, 5)), max_size=6
@@ -134,3 +134,12 @@ def test_the_job_changes_only_texts_that_have_a_run(spark, sample_dir):
     found = jobs.periodic_runs(spark, sample_dir).join(jobs.load_table(spark, sample_dir), "doc_id")
     outcomes = found.selectExpr("size(runs) > 0", "collapsed != text").distinct()
     assert rows_of(outcomes) == [(False, False), (True, True)]
+
+
+def test_the_digests_match_their_statement(spark, sample_dir, tmp_path):
+    looping = [prose(seed, 150, vocabulary=2) for seed in range(20)]
+    texts = [*ODD_TEXTS, *looping, " ".join(fibonacci_word(300)), "no " * 11, "no " * 12]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    job = jobs.periodic_run_digests
+    for data_dir in (str(tmp_path), sample_dir):
+        assert_matches_statement(job(spark, data_dir), job, data_dir)
