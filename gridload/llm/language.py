@@ -144,6 +144,14 @@ class SparseCounts(NamedTuple):
     counts: np.ndarray
 
 
+class Occurrences(NamedTuple):
+    """The ``buckets`` of n-grams one by one, in stretches of some ``sizes`` from some ``texts``."""
+
+    texts: np.ndarray
+    sizes: np.ndarray
+    buckets: np.ndarray
+
+
 class NgramCounter:
     """A worker's means of turning texts into their features."""
 
@@ -152,23 +160,35 @@ class NgramCounter:
         self._folded = np.zeros(sys.maxunicode + 1, np.uint32)
 
     def count(self, texts: pa.Array) -> Iterator[SparseCounts]:
-        """Counts that add up to those of the texts, for a bounded number of characters each."""
+        """Counts that add up to those of the texts, for a bounded number of characters each.
+
+        Adding up repeats takes a sort, which pays where each count meets a row of many languages.
+        """
+        bits = self._features.bits
+        for owners, sizes, buckets in self.occurrences(texts):
+            rows = (owners - owners[0]) << bits
+            rows = rows.astype(np.promote_types(np.min_scalar_type(rows[-1]), np.uint32))
+            cells, counts = np.unique(np.repeat(rows, sizes) | buckets, return_counts=True)
+            cells = cells.astype(np.int64)
+            yield SparseCounts(owners[0] + (cells >> bits), cells & (2**bits - 1), counts)
+
+    def occurrences(self, texts: pa.Array) -> Iterator[Occurrences]:
+        """Every n-gram of the texts, those that begin in a bounded block of characters at once."""
         symbols, bounds = self._symbols(texts)
         bits, longest = self._features.bits, self._features.longest
         for start in range(0, len(symbols), _CHARS_AT_ONCE):
-            block = symbols[start : start + _CHARS_AT_ONCE + longest - 1]
-            lengths = np.diff(bounds.clip(start, start + len(block)))
-            present = np.flatnonzero(lengths)
-            narrowest = np.promote_types(np.min_scalar_type(len(present) << bits), np.uint32)
-            rows = np.repeat(np.arange(len(present), dtype=narrowest) << bits, lengths[present])
-            hashes, cells = np.zeros(_CHARS_AT_ONCE, np.uint32), []
+            stop = min(start + _CHARS_AT_ONCE, len(symbols))
+            block, edges = symbols[start : stop + longest - 1], bounds.clip(start, stop)
+            present = np.flatnonzero(np.diff(edges))
+            lengths, ends = np.diff(edges)[present], bounds[present + 1]
+            left_in_text = np.repeat(ends, lengths) - np.arange(start, stop)
+            hashes, sizes, buckets = np.zeros(_CHARS_AT_ONCE, np.uint32), [], []
             for last in range(min(longest, len(block))):
                 n = min(_CHARS_AT_ONCE, len(block) - last)
                 hashes = (hashes[:n] ^ hashes[:n] >> 15 ^ block[last : last + n]) * _ODD_MULTIPLIER
-                cells.append((rows[:n] | hashes >> (32 - bits))[rows[:n] == rows[last : last + n]])
-            cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-            cells = cells.astype(np.int64)
-            yield SparseCounts(present[cells >> bits], cells & (2**bits - 1), counts)
+                sizes.append((ends - last - edges[present]).clip(0, lengths))
+                buckets.append((hashes >> (32 - bits))[left_in_text[:n] > last])
+            yield Occurrences(np.tile(present, len(sizes)), *map(np.concatenate, (sizes, buckets)))
 
     def _symbols(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The normalised code points of the texts end to end, and the bounds between texts."""
@@ -214,8 +234,9 @@ def _count_ngrams(examples: DataFrame, languages: list[str], features: NgramFeat
             labels = pc.index_in(rows["lang"], pa.array(languages, pa.string())).to_numpy()
             totals[-1] += np.bincount(labels, minlength=len(languages))
             for piece in text_pieces(rows["text"]):
-                for texts, buckets, counts in counter.get().count(rows["text"][piece]):
-                    np.add.at(cells, buckets * len(languages) + labels[piece][texts], counts)
+                for texts, sizes, buckets in counter.get().occurrences(rows["text"][piece]):
+                    columns = np.repeat(labels[piece][texts].astype(np.uint32), sizes)
+                    np.add.at(cells, (buckets * len(languages) + columns).astype(np.intp), 1)
         yield {"cell": np.flatnonzero(cells), "n": cells[cells > 0]}
 
     summed = map_partitions(examples, count, "cell int, n long").groupBy("cell").sum("n").toArrow()

@@ -79,6 +79,11 @@ def test_counts_do_not_depend_on_the_texts_beside_them():
     together = counted(texts)
     assert (together == np.concatenate([counted([text]) for text in texts])).all()
     assert together[0].sum() == ngrams(texts[0]).total()
+    # A block of characters ends at every place in and around the short texts.
+    for n_letters in range(2**14 - 12, 2**14 + 3):
+        texts = ["x" * n_letters, "", "abc"]
+        assert (counted(texts)[1:] == counted(texts[1:])).all()
+        assert counted(texts).sum(axis=1).tolist() == [ngrams(text).total() for text in texts]
 
 
 def test_only_texts_without_a_letter_are_undetermined(spark):
