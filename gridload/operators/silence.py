@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridload.functions.clock import hour_number, seconds_between
 from gridload.operators.arrays import expand
-from gridload.operators.joins import attach_single
+from gridload.operators.joins import attach, attach_single
 from gridload.operators.selection import drop_missing
 from gridload.scratch import checkpoint
 
@@ -61,11 +61,21 @@ def silences(spells: DataFrame, hours: int, known: DataFrame | None = None) -> D
     return timed.where(is_too_long).drop("n_open", "clock")
 
 
+def within_reach(closed: DataFrame, heard: DataFrame) -> DataFrame:
+    """The ``closed`` silences that newly ``heard`` spells of their own zone could change.
+
+    One zone's very late message thus does not bring all other zones' old silences into a shuffle.
+    """
+    firsts = spans_of(heard).select("location", "first_heard")
+    is_reached = F.col("resumed_at") >= F.col("first_heard")
+    return attach(closed, firsts, ["location"]).where(is_reached).drop("first_heard")
+
+
 def silence_changes(spans: DataFrame, closed: DataFrame, heard: DataFrame, hours: int) -> DataFrame:
     """The silences that newly ``heard`` spells bring about or end, and whether each now ``stands``.
 
-    ``closed`` holds the silences inside the earlier ``spans``. It may leave out those that ended
-    before the first new spell, since nothing can have changed them.
+    ``closed`` holds the silences inside the earlier ``spans``. It may leave out those that are not
+    ``within_reach``, since nothing can have changed them.
     """
     before = closed.unionByName(silences(spans, hours))
     now = silences(spans.unionByName(heard), hours, known=closed)

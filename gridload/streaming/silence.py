@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridload.days import DayRange
 from gridload.operators.revisions import newest_per_key
-from gridload.operators.silence import SPELLS, silence_changes, spans_of, spells_of
+from gridload.operators.silence import SPELLS, silence_changes, spans_of, spells_of, within_reach
 from gridload.scratch import checkpoint
 from gridload.sources.tables import stream_feed
 from gridload.streaming.runner import StreamJob
@@ -31,8 +31,8 @@ def stream_silence_alerts(
     An alert is raised as soon as any message is published after its ``alert_at``, and closed when
     its zone is heard again. Timers would need a watermark, which drops late messages; so instead
     each batch is held against ``zone_spans``, each zone's first and last time, and the alerts that
-    ended on or after the batch's first day. A late message may then shorten, split or withdraw any
-    alert, only such changes are written, and older alerts are not read.
+    ended since that zone's first message in it. A late message may then shorten, split or withdraw
+    any alert, and only such changes are written. Alerts older than the whole batch are not read.
     """
     if hours < 1:
         raise ValueError("a zone must be allowed at least an hour of silence")
@@ -40,16 +40,16 @@ def stream_silence_alerts(
     alerts = job.table("silence_alerts", _ALERT_SCHEMA, dated_by="resumed_at")
     spans = job.table("zone_spans", SPELLS)
 
-    def standing(ended: DayRange | None = None) -> DataFrame:
-        return newest_per_key(alerts.history(days=ended), _KEY).where("stands").drop("stands")
+    def standing(versions: DataFrame) -> DataFrame:
+        return newest_per_key(versions, _KEY).where("stands").drop("stands")
 
     def revise(messages: DataFrame, number: int) -> None:
         heard, earlier = checkpoint(spells_of(messages, hours)), spans.read()
         first_day = heard.agg(F.min("first_heard").cast("date")).first()[0] or date.max
-        within_reach = standing(DayRange(first_day, date.max))
-        alerts.revise(silence_changes(earlier, within_reach, heard, hours), number)
+        recent = within_reach(alerts.history(days=DayRange(first_day, date.max)), heard)
+        alerts.revise(silence_changes(earlier, standing(recent), heard, hours), number)
         # Written last, so that a replay finds either the old spans or its alerts already stored.
         spans.replace(spans_of(heard.union(earlier)))
 
     job.follow(stream_feed(spark, data_dir).select("location", "published_at"), revise)
-    return standing()
+    return standing(alerts.history())

@@ -55,6 +55,17 @@ def test_a_batch_neither_reads_nor_rewrites_the_alerts_that_ended_before_it(spar
     assert alerts.count() == Table(spark, f"{tmp_path}/out/silence_alerts").history().count() == 3
 
 
+def test_a_very_late_message_reaches_back_only_in_its_own_zone(spark, tmp_path):
+    heard = [(zone, datetime(2021, month, 1)) for zone in "ABC" for month in (1, 2, 3, 4)]
+    silence.stream_silence_alerts(spark, deliver(tmp_path, heard), f"{tmp_path}/out")
+    late = [("A", datetime(2021, 2, 15)), ("B", datetime(2021, 5, 1)), (None, datetime(2020, 1, 1))]
+    with mock.patch.object(silence, "silence_changes", wraps=silence.silence_changes) as spy:
+        alerts = silence.stream_silence_alerts(spark, deliver(tmp_path, late), f"{tmp_path}/out")
+    reopened = rows_of(spy.call_args.args[1], "location", "last_heard")
+    assert reopened == [("A", datetime(2021, 2, 1)), ("A", datetime(2021, 3, 1))]
+    assert rows_of(alerts) == plain_search(heard + late)
+
+
 def test_overdue_time_is_dealt_to_the_dates_on_which_it_falls(spark, tmp_path):
     heard = [
         *[("A", "2021-03-13 18:00"), ("A", "2021-03-13 21:00")] * 2,
