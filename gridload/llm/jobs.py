@@ -120,7 +120,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate each document's secrets, without repeating them.
 
     ``spans`` lists all as kind:start:end. ``base_sha256`` is the digest of that list for the known
-    forms alone, which does not depend on the trained model.
+    forms alone, which does not depend on the trained model. An assignment's span has its name too.
     """
 
     def of_kind(*kinds: str) -> Column:
@@ -131,7 +131,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(spans, ",")
 
     docs = load_table(spark, data_dir)
-    scanner = SecretScanner(train_randomness_model(labelled_samples(docs)))
+    scanner = SecretScanner(train_randomness_model(labelled_samples(docs)), with_names=True)
     return find_secrets(docs, scanner).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KNOWN_KINDS),

@@ -56,19 +56,21 @@ class SecretScanner:
     """A token of ``min_length`` characters is a secret if ``model`` scores it ``min_score`` nats.
 
     The default score asks for odds of about 20,000 to 1, since most long tokens are harmless. A
-    UUID is not scored, and is a secret only where it is assigned to a telling name.
+    UUID is not scored, and is a secret only where it is assigned to a telling name. The span of an
+    assignment is its value, or ``with_names`` all of it from that name on.
     """
 
     model: RandomnessModel
     min_length: int = 16
     min_score: float = 10.0
+    with_names: bool = False
 
     def scan(self, texts: pa.Array) -> list[list[Secret]]:
         """Each text's secrets, by start and then in the order of ``KNOWN_KINDS``."""
-        found = [[] for _ in range(len(texts))]
-        for number, secret in _of_known_form(texts):
-            found[number].append(secret)
-        known = {(number, s.start, s.end) for number, own in enumerate(found) for s in own}
+        found, known = [[] for _ in range(len(texts))], set()
+        for number, kind, match in _of_known_form(texts):
+            found[number].append(Secret(kind, *match.span(0 if self.with_names else 1)))
+            known.add((number, *match.span(1)))
         for number, secret in self._random_tokens(texts):
             if (number, secret.start, secret.end) not in known:
                 found[number].append(secret)
@@ -115,12 +117,12 @@ def redact_secrets(
     return docs.withColumn("text", redacted)
 
 
-def _of_known_form(texts: pa.Array) -> Iterator[tuple[int, Secret]]:
+def _of_known_form(texts: pa.Array) -> Iterator[tuple[int, str, re.Match]]:
     for kind, form in _FORMS.items():
         for number in _matching(texts, form.pattern).tolist():
             for match in re.finditer(form.pattern, texts[number].as_py(), re.ASCII):
                 if len(match[1]) >= form.min_length:
-                    yield number, Secret(kind, *match.span(1))
+                    yield number, kind, match
 
 
 def _matching(texts: pa.Array, pattern: str) -> np.ndarray:

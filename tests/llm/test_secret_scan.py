@@ -115,7 +115,7 @@ def test_the_job_reports_the_known_forms_and_no_false_alarm(spark, sample_dir):
     report = by_id(jobs.secret_report(spark, sample_dir))
     for row in sample_rows(sample_dir):
         spans = [
-            (kind, *match.span(2))
+            (kind, *match.span())
             for kind, (pattern, least) in forms.items()
             for match in re.finditer(pattern, row["text"], re.ASCII)
             if len(match[2]) >= least
@@ -129,6 +129,22 @@ def test_the_job_reports_the_known_forms_and_no_false_alarm(spark, sample_dir):
         }
 
 
+def test_the_job_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    cases = {
+        "😀 PassWD = 'hunter22' secret: short": "assign:2:20",
+        f'my_token="{HEX_KEY}"': "assign:3:50,hex:10:50",
+        f"{'0' * 23}apikey:{ACCESS_KEY}": "hex:0:24,assign:23:55,access:30:55",
+        f"secret: {RANDOM_KEY}": "assign:0:32",
+        None: "",
+    }
+    documents(spark, list(cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    report = jobs.secret_report(spark, str(tmp_path))
+    assert rows_of(report, "doc_id", "spans", "base_sha256") == [
+        (i, spans, hashlib.sha256(spans.encode()).hexdigest())
+        for i, spans in enumerate(cases.values())
+    ]
+
+
 def test_a_corpus_without_documents_still_trains_a_model(spark):
     docs = documents(spark, [])
     scanner = SecretScanner(train_randomness_model(labelled_samples(docs, n_samples=4000)))
