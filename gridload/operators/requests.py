@@ -266,8 +266,9 @@ def _later_messages(valid: DataFrame, messages: DataFrame, calendar: DayRange) -
     )
     moments = events.unionByName(probes.select(*block, "moment"), allowMissingColumns=True)
     totals = value_levels(moments, "moment", block, ["messages"], ["earliness"])
+    # Spark sizes the probes like the far fewer requests they come from, and would broadcast them.
     return (
-        probes.join(totals, [*block, "moment"])
+        probes.join(totals.hint("merge"), [*block, "moment"])
         .groupBy("request_id")
         .agg(
             F.sum("messages_before").alias("n_messages"),
