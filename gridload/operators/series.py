@@ -1,6 +1,6 @@
 """Each named zone's load as a series of clock hours: its gaps, and filled or thinned forms of it.
 
-Readings are first reduced to one row per zone and hour. What a window or a task then holds of a
+Readings are first reduced to one load per zone and hour. What a window or a task then holds of a
 zone is bounded by the calendar, however often the zone reports.
 """
 
@@ -20,6 +20,8 @@ from gridload.schema import READING_KEY
 from gridload.scratch import checkpoint
 
 _HOURS_PER_STRETCH = 4096
+# So many hours travel as one row. It divides a stretch, so that no strip lies in two of them.
+_HOURS_PER_STRIP = 32
 
 
 def by_clock_hour(readings: DataFrame, *aggregates: Column) -> DataFrame:
@@ -96,10 +98,11 @@ def simplify_load_series(readings: DataFrame, tolerance: float = 0.05) -> DataFr
     Straight lines between the kept points miss no other load by more than ``tolerance`` times the
     zone's largest absolute load. Each stretch of a few months is thinned by itself.
     """
-    allowed = F.max(F.abs("energy")).over(Window.partitionBy("location")) * tolerance
-    stretch = F.floor(F.col("clock_hour") / _HOURS_PER_STRETCH)
+    largest = F.greatest(F.array_max("loads"), -F.array_min("loads"))
+    allowed = F.max(largest).over(Window.partitionBy("location")) * tolerance
+    stretch = F.floor(F.col("first_hour") / _HOURS_PER_STRETCH)
     kept = (
-        hourly_loads(readings)
+        _hourly_load_strips(readings)
         .withColumns({"allowed": allowed, "stretch": stretch})
         .groupBy("location", "stretch")
         .applyInArrow(in_task(_thin_stretch), "location string, clock_hour long, energy double")
@@ -107,10 +110,27 @@ def simplify_load_series(readings: DataFrame, tolerance: float = 0.05) -> DataFr
     return kept.select("location", hour_start(F.col("clock_hour")).alias("hour_start"), "energy")
 
 
+def _hourly_load_strips(readings: DataFrame) -> DataFrame:
+    """The ``hourly_loads`` as lists of ``loads`` from a ``first_hour`` on, with null in the gaps.
+
+    In a row per hour, the zone's name and the row's own bookkeeping far outweigh the load.
+    """
+    hour, place = hour_number(F.col("datetime_hourly")), F.col("place")
+    means = [F.avg(F.when(place == own, F.col("energy"))) for own in range(_HOURS_PER_STRIP)]
+    return (
+        drop_missing(readings, [*READING_KEY, "energy"])
+        .withColumn("place", F.pmod(hour, F.lit(_HOURS_PER_STRIP)))
+        .groupBy("location", (hour - place).alias("first_hour"))
+        .agg(F.array(*means).alias("loads"))
+    )
+
+
 def _thin_stretch(stretch: pa.Table) -> pa.Table:
     """Douglas-Peucker on vertical distances, splitting all open segments in each pass."""
-    stretch = stretch.sort_by("clock_hour")
-    hours, loads = stretch["clock_hour"].to_numpy(), stretch["energy"].to_numpy()
+    stretch = stretch.sort_by("first_hour")
+    slots = stretch["loads"].combine_chunks().flatten()
+    hours = np.add.outer(stretch["first_hour"].to_numpy(), np.arange(_HOURS_PER_STRIP)).ravel()
+    hours, loads = hours[np.asarray(slots.is_valid())], slots.drop_null().to_numpy()
     allowed = stretch["allowed"][0].as_py()
     keep = np.zeros(len(hours), dtype=bool)
     keep[[0, -1]] = True
@@ -121,5 +141,6 @@ def _thin_stretch(stretch: pa.Table) -> pa.Table:
         most = np.maximum.reduceat(miss, corners)[segment]
         worst = np.flatnonzero((miss > allowed) & (miss == most))
         if not len(worst):
-            return stretch.select(["location", "clock_hour", "energy"]).filter(keep)
+            zone = pa.repeat(stretch["location"][0], len(corners))
+            return pa.table({"location": zone, "clock_hour": hours[keep], "energy": loads[keep]})
         keep[worst[np.unique(segment[worst], return_index=True)[1]]] = True

@@ -1,10 +1,19 @@
 """How much the jobs broadcast and shuffle, which decides the memory and disk that they need."""
 
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from gridload.catalog import all_jobs
-from tests.support import explained, message, reading, rows_of, write_tables
+from gridload.operators.series import simplify_load_series
+from tests.support import (
+    configured,
+    explained,
+    message,
+    reading,
+    readings_frame,
+    rows_of,
+    write_tables,
+)
 
 JOBS = all_jobs()
 
@@ -28,3 +37,32 @@ def test_the_blocks_of_all_requests_are_not_broadcast(spark, tmp_path):
     outdated = JOBS["outdated_requests"](spark, data_dir)
     assert joins_on(outdated, "moment") == ["SortMergeJoin"]
     assert rows_of(outdated, "request_id", "n_messages") == [(1, 2), (2, 0)]
+
+
+def shuffled_rows(df):
+    """Run a plan, and count the rows that all its shuffles write."""
+
+    def written(node):
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(number)) for number in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    with configured(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fresh = df.select("*")
+        fresh.collect()
+        return written(fresh._jdf.queryExecution().executedPlan())
+
+
+def hourly(n_hours, **values):
+    start = datetime(2021, 1, 1)
+    return [reading("A", start + timedelta(hours=n), **values) for n in range(n_hours)]
+
+
+def test_a_series_is_thinned_without_shuffling_a_row_per_hour(spark):
+    start, peak = datetime(1969, 10, 1), 1000
+    hours = [hour for hour in range(2001) if not 100 < hour < 200]
+    rows = [reading("A", start + timedelta(hours=h), energy=-1.0 - abs(h - peak)) for h in hours]
+    thinned = simplify_load_series(readings_frame(spark, rows))
+    corners = [(0, -1001), (peak, -1), (2000, -1001)]
+    assert rows_of(thinned) == [("A", start + timedelta(hours=h), load) for h, load in corners]
+    assert 0 < shuffled_rows(thinned) < len(rows) / 4
