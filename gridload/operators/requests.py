@@ -24,6 +24,7 @@ from gridload.operators.regression import X, Y
 from gridload.operators.selection import drop_missing, filter_day_range
 from gridload.schema import ZONE
 from gridload.scratch import checkpoint
+from gridload.settings import SHUFFLE_PARTITIONS
 
 _SIDES = ("left_location", "right_location")
 _ZONE_RANGE = ("location", *OFFSETS)
@@ -31,6 +32,8 @@ _PEAK_PERCENTS = (50, 75, 90)
 # A KLL sketch of this size misplaces a quantile by under 0.7% of the ranks in 99 cases of 100, and
 # the odds of a larger error fall off like the tail of a normal distribution.
 _SKETCH_SIZE = 400
+# Any hour label falls in some band of this width; the usual 0 to 24 fill two.
+_HOURS_PER_BAND = 13
 
 
 def request_fault(calendar: DayRange) -> Column:
@@ -94,20 +97,42 @@ def request_fits(requests: DataFrame, readings: DataFrame, calendar: DayRange) -
 def request_hour_profiles(
     requests: DataFrame, readings: DataFrame, calendar: DayRange
 ) -> DataFrame:
-    """Per request and hour label, the means of the right zone's temperature and price cells."""
+    """Per request and hour label, the means of the right zone's temperature and price cells.
+
+    The cells of a band of hours travel as the columns of one row, whose ``hour`` is the first.
+    """
     questions = _questions(requests, calendar, ["right_location"])
-    cells = heatmap_cells(readings.where(F.coalesce(*HEATMAP_MEASURES).isNotNull()))
-    parts, means = {}, []
-    for name in HEATMAP_MEASURES:
+    values, entries = {}, []
+    for place in range(_HOURS_PER_BAND):
+        means = []
+        for measure in HEATMAP_MEASURES:
+            name = f"{measure}_{place}"
+            values[name] = F.when(F.col("place") == place, F.col(measure))
+            means.append(F.try_divide(f"sum_{name}", f"days_{name}").alias(f"mean_{measure}"))
+        entries.append(F.struct((F.col("hour") + place).try_cast("int").alias("hour"), *means))
+    banded = (
+        readings.where(F.coalesce(*HEATMAP_MEASURES).isNotNull())
+        .withColumn("place", F.pmod(F.col("hour").cast("long"), F.lit(_HOURS_PER_BAND)))
+        .withColumns({"hour": F.col("hour") - F.col("place"), **values})
+    )
+    cells = _with_offsets(heatmap_cells(banded, list(values)), calendar)
+    # A zone's band has at most a row per day. Side by side, these merge into blocks where they lie.
+    cells = cells.repartition(SHUFFLE_PARTITIONS.get(cells.sparkSession), *ZONE, "hour")
+    parts = {}
+    for name in values:
         parts[f"sum_{name}"] = F.col(f"mean_{name}")
         parts[f"days_{name}"] = F.col(f"mean_{name}").isNotNull().cast("long")
-        means.append(F.try_divide(f"sum_{name}", f"days_{name}").alias(f"mean_{name}"))
     merge = [F.sum(name).alias(name) for name in parts]
-    hours = RangeSummary(len(calendar), ZONE, merge, detail=["hour"]).over(
-        questions.select(*_ZONE_RANGE), _with_offsets(cells, calendar).withColumns(parts)
+    bands = RangeSummary(len(calendar), ZONE, merge, detail=["hour"]).over(
+        questions.select(*_ZONE_RANGE), cells.withColumns(parts)
+    )
+    means = [f"mean_{measure}" for measure in HEATMAP_MEASURES]
+    answers = (
+        bands.select(*_ZONE_RANGE, F.inline(F.array(*entries)))
+        .where(F.coalesce(*means).isNotNull())
+        .groupBy(*_ZONE_RANGE)
+        .agg(F.collect_list(F.struct("hour", *means)).alias("hours"))
     )
-    profile = F.collect_list(F.struct("hour", *means))
-    answers = hours.groupBy(*_ZONE_RANGE).agg(profile.alias("hours"))
     return attach(questions, answers, _ZONE_RANGE).select("request_id", F.inline("hours"))
 
 

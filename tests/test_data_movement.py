@@ -2,8 +2,10 @@
 
 import re
 from datetime import datetime, timedelta
+from unittest import mock
 
 from gridload.catalog import all_jobs
+from gridload.operators import requests
 from gridload.operators.series import simplify_load_series
 from tests.support import (
     configured,
@@ -66,3 +68,15 @@ def test_a_series_is_thinned_without_shuffling_a_row_per_hour(spark):
     corners = [(0, -1001), (peak, -1), (2000, -1001)]
     assert rows_of(thinned) == [("A", start + timedelta(hours=h), load) for h, load in corners]
     assert 0 < shuffled_rows(thinned) < len(rows) / 4
+
+
+def test_hour_profiles_take_any_label_and_shuffle_no_row_per_cell(spark, tmp_path):
+    labels = [-(2**31), -14, -1, 24, 26, 2**31 - 1]
+    rows = [row | {"lmp": float(row["hour"])} for row in hourly(2400, t_f=50.0)]
+    rows += [reading("A", "2021-01-05", hour=label, t_f=7.0) for label in [*labels, None]]
+    data_dir = write_tables(tmp_path, range_requests=[request(1, 3, 90)], readings=rows)
+    with mock.patch.object(requests, "attach", wraps=requests.attach) as spy:
+        profiles = JOBS["request_hour_profiles"](spark, data_dir)
+    usual, odd = [(1, h, 50, h) for h in range(24)], [(1, label, 7, None) for label in labels]
+    assert rows_of(profiles) == sorted(usual + odd)
+    assert 0 < shuffled_rows(spy.call_args.args[1]) < len(rows) / 2
