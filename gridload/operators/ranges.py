@@ -63,7 +63,8 @@ class RangeSummary:
 
         A calendar has only so many distinct ranges, which bounds the rows that meet in one block.
         """
-        return self.cover(ranges.distinct()).join(blocks, [*self._by, *BLOCK])
+        # Spark sizes a cover like the far fewer ranges it comes from, and would broadcast it.
+        return self.cover(ranges.distinct()).join(blocks.hint("merge"), [*self._by, *BLOCK])
 
     def answer(self, ranges: DataFrame, blocks: DataFrame) -> DataFrame:
         """The summary of each distinct range that has data, with all the columns of ``ranges``."""

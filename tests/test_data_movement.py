@@ -4,8 +4,11 @@ import re
 from datetime import datetime, timedelta
 from unittest import mock
 
+from pyspark.sql import functions as F
+
 from gridload.catalog import all_jobs
 from gridload.operators import requests
+from gridload.operators.ranges import RangeSummary
 from gridload.operators.series import simplify_load_series
 from tests.support import (
     configured,
@@ -80,3 +83,11 @@ def test_hour_profiles_take_any_label_and_shuffle_no_row_per_cell(spark, tmp_pat
     usual, odd = [(1, h, 50, h) for h in range(24)], [(1, label, 7, None) for label in labels]
     assert rows_of(profiles) == sorted(usual + odd)
     assert 0 < shuffled_rows(spy.call_args.args[1]) < len(rows) / 2
+
+
+def test_the_cover_of_few_ranges_is_not_broadcast(spark):
+    summary = RangeSummary(365, [], [F.sum("n").alias("n")])
+    ranges = spark.range(300).selectExpr("id AS lo_offset", "362 AS hi_offset")
+    answers = summary.over(ranges, spark.range(365).selectExpr("id AS offset", "1 AS n"))
+    assert joins_on(answers, "block") == ["SortMergeJoin"]
+    assert rows_of(answers) == [(lo, 362, 363 - lo) for lo in range(300)]
