@@ -95,14 +95,16 @@ def matrix_cells(matrix: DataFrame, value: str) -> DataFrame:
 
 def monthly_price_sheets(readings: DataFrame) -> DataFrame:
     """Every zone's price matrix by month: a row per hour and the columns ``d01`` to ``d31``."""
-    dates = list(range(1, _LONGEST_MONTH + 1))
+    # A pivot would first group and shuffle every single cell, which makes 31 times as many groups.
+    means = [
+        F.avg(F.when(F.col("date") == number, F.col("lmp"))).alias(f"d{number:02d}")
+        for number in range(1, _LONGEST_MONTH + 1)
+    ]
     return (
         drop_missing(readings, ["day", "hour", "lmp"])
         .withColumn("date", F.dayofmonth("day"))
         .groupBy("location", month_of("day").alias("month"), "hour")
-        .pivot("date", dates)
-        .avg("lmp")
-        .withColumnsRenamed({str(number): f"d{number:02d}" for number in dates})
+        .agg(*means)
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gridload.catalog import all_jobs
 from gridload.operators import requests
+from gridload.operators.heatmaps import monthly_price_sheets
 from gridload.operators.ranges import RangeSummary
 from gridload.operators.series import simplify_load_series
 from tests.support import (
@@ -91,3 +92,10 @@ def test_the_cover_of_few_ranges_is_not_broadcast(spark):
     answers = summary.over(ranges, spark.range(365).selectExpr("id AS offset", "1 AS n"))
     assert joins_on(answers, "block") == ["SortMergeJoin"]
     assert rows_of(answers) == [(lo, 362, 363 - lo) for lo in range(300)]
+
+
+def test_price_sheets_shuffle_no_row_per_cell(spark):
+    rows = [row | {"lmp": float(row["day"].day)} for row in hourly(31 * 24)]
+    sheets = monthly_price_sheets(readings_frame(spark, rows).coalesce(2))
+    assert [row[2:] for row in rows_of(sheets)] == [(hour, *range(1, 32)) for hour in range(24)]
+    assert 0 < shuffled_rows(sheets) <= 2 * 24
