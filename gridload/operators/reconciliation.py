@@ -2,20 +2,23 @@
 
 Each zone and day is first reduced to counts, costs and a digest that no order of rows affects. Only
 the rows of the days whose digests differ are shuffled, so tables that mostly agree cost two scans.
+If those days are too many to broadcast, all rows are counted instead, which shuffles each once.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridload.functions.sums import total
 from gridload.operators.corrections import ZONE_DAY
-from gridload.operators.joins import attach, join_on
+from gridload.operators.joins import Lookup, join_on, large_groups
 from gridload.schema import MEASURES, READING_COLUMNS
 from gridload.scratch import checkpoint
 
 _SIGNS = {"exported": 1, "stored": -1}
 _MOMENT = (*ZONE_DAY, "datetime_hourly")
 _FIELDS = ("hour", *MEASURES)
+# A task holds a tally for every field of each of its differences, so it gets only about this many.
+_DIFFERENCES_PER_TASK = 200_000
 
 
 class Reconciliation:
@@ -34,14 +37,16 @@ class Reconciliation:
         self._days = checkpoint(
             self._rows.groupBy(*ZONE_DAY).agg(*_counts(), *costs, _cancel().alias("agrees"))
         )
+        self._differing = Lookup(self._days.where("NOT agrees").select(*ZONE_DAY), ZONE_DAY)
 
     def suspects(self) -> DataFrame:
         """The rows of the zones and days that differ, with ``sign`` 1 if exported and else -1."""
-        return attach(self._rows, self._days.where("NOT agrees").select(*ZONE_DAY), ZONE_DAY)
+        return self._differing.join(self._rows)
 
     def differences(self) -> DataFrame:
         """Each distinct reading whose counts ``n_exported`` and ``n_stored`` are not the same."""
-        counted = self.suspects().groupBy(*READING_COLUMNS).agg(*_counts())
+        rows = self.suspects() if self._differing.fits else self._rows
+        counted = rows.groupBy(*READING_COLUMNS).agg(*_counts())
         return counted.where(F.col("n_exported") != F.col("n_stored"))
 
     def summary(self, differences: DataFrame) -> DataFrame:
@@ -72,36 +77,77 @@ def changed_fields(differences: DataFrame) -> DataFrame:
     ones. ``mean_shift`` weighs the shifts by their pairs, and ``largest_shift`` is the greatest in
     size; both are null without a shift. Zones without a changed pair have no rows.
     """
-
-    def mean(value: str, weight: str) -> Column:
-        weights = F.when(F.col(value).isNotNull(), F.col(weight))
-        return F.try_divide(F.sum(F.col(value) * weights), F.sum(weights))
-
-    unpaired = differences.groupBy(*_MOMENT).agg(*_surpluses())
-    on_both_sides = unpaired.where(F.least(*_SIGNS) > 0).select(*_MOMENT)
-    values = (
-        attach(differences, on_both_sides, _MOMENT, "left_semi")
-        .unpivot([*_MOMENT, "n_exported", "n_stored"], _FIELDS, "field", "value")
-        .groupBy(*_MOMENT, "field", "value")
-        .agg(*_surpluses())
-    )
-    moments = values.groupBy(*_MOMENT, "field").agg(
-        F.least(*map(F.sum, _SIGNS)).alias("n_pairs"),
-        F.sum(F.least(*_SIGNS)).alias("n_alike"),
-        (mean("value", "exported") - mean("value", "stored")).alias("shift"),
-    )
+    crowded = large_groups(differences, _MOMENT)
+    if crowded is None:
+        moments = _compare_fields(_gather_moments(differences))
+    else:
+        # A timestamp with too many rows for one task is spread over all of them by its values.
+        usual = _gather_moments(join_on(differences, crowded.table, _MOMENT, "left_anti"))
+        large = join_on(differences, crowded.table, _MOMENT, "left_semi")
+        moments = _compare_fields(usual).union(_compare_fields(large))
     return moments.groupBy("location", "field").agg(
         F.sum("n_pairs").alias("n_changed"),
         F.sum(F.col("n_pairs") - F.col("n_alike")).alias("n_differing"),
-        mean("shift", "n_pairs").alias("mean_shift"),
+        _mean("shift", "n_pairs").alias("mean_shift"),
         F.max(F.abs("shift")).alias("largest_shift"),
     )
 
 
+def _gather_moments(differences: DataFrame) -> DataFrame:
+    """The differences at timestamps with unpaired rows on both sides, each timestamp in one task.
+
+    Their fields can then be compared without shuffling a row for each.
+    """
+    n_cores = differences.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, differences.count() // _DIFFERENCES_PER_TASK + 1)
+    moment = Window.partitionBy(*_MOMENT)
+    on_both_sides = (F.max(_surplus()).over(moment) > 0) & (F.min(_surplus()).over(moment) < 0)
+    gathered = _skip_one_sided_days(differences).repartition(n_tasks, *_MOMENT)
+    return gathered.withColumn("paired", on_both_sides).where("paired").drop("paired")
+
+
+def _skip_one_sided_days(differences: DataFrame) -> DataFrame:
+    """Leave out days on which only one side has unpaired rows, as far as that takes no shuffle."""
+    hashed = differences.withColumn("day_hash", F.xxhash64(*ZONE_DAY))
+    on_both_sides = (F.max(_surplus()) > 0) & (F.min(_surplus()) < 0)
+    days = hashed.groupBy("day_hash").agg(on_both_sides.alias("paired"))
+    paired = Lookup(days.where("paired").drop("paired"), ["day_hash"])
+    return paired.join(hashed, "left_semi").drop("day_hash") if paired.fits else differences
+
+
+def _compare_fields(differences: DataFrame) -> DataFrame:
+    """Per timestamp with pairs and field: ``n_pairs``, the most that can be alike, the shift."""
+    fields = [
+        F.struct(F.lit(name).alias("field"), F.col(name).cast("double").alias("value"))
+        for name in _FIELDS
+    ]
+    # Unlike ``unpivot``, a generator lets Spark remember how the rows are partitioned.
+    return (
+        differences.select(*_MOMENT, "n_exported", "n_stored", F.inline(F.array(*fields)))
+        .groupBy(*_MOMENT, "field", "value")
+        .agg(*_surpluses())
+        .groupBy(*_MOMENT, "field")
+        .agg(
+            F.least(*map(F.sum, _SIGNS)).alias("n_pairs"),
+            F.sum(F.least(*_SIGNS)).alias("n_alike"),
+            (_mean("value", "exported") - _mean("value", "stored")).alias("shift"),
+        )
+        .where(F.col("n_pairs") > 0)
+    )
+
+
+def _mean(value: str, weight: str) -> Column:
+    weights = F.when(F.col(value).isNotNull(), F.col(weight))
+    return F.try_divide(F.sum(F.col(value) * weights), F.sum(weights))
+
+
+def _surplus() -> Column:
+    return F.col("n_exported") - F.col("n_stored")
+
+
 def _surpluses() -> list[Column]:
     """Aggregates over differences: how many rows of each side have no equal on the other."""
-    surplus = F.col("n_exported") - F.col("n_stored")
-    return [F.sum(F.greatest(sign * surplus, F.lit(0))).alias(s) for s, sign in _SIGNS.items()]
+    return [F.sum(F.greatest(sign * _surplus(), F.lit(0))).alias(s) for s, sign in _SIGNS.items()]
 
 
 def _counts() -> list[Column]:

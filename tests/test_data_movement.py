@@ -10,6 +10,7 @@ from gridload.catalog import all_jobs
 from gridload.operators import requests
 from gridload.operators.heatmaps import monthly_price_sheets
 from gridload.operators.ranges import RangeSummary
+from gridload.operators.reconciliation import changed_fields
 from gridload.operators.series import simplify_load_series
 from tests.support import (
     configured,
@@ -64,6 +65,27 @@ def hourly(n_hours, **values):
     return [reading("A", start + timedelta(hours=n), **values) for n in range(n_hours)]
 
 
+def differences(spark, exported, stored):
+    one = readings_frame(spark, exported).selectExpr("*", "1L AS n_exported", "0L AS n_stored")
+    return one.union(readings_frame(spark, stored).selectExpr("*", "0L", "1L"))
+
+
+def test_a_changed_reading_is_shuffled_once_and_not_for_every_field(spark):
+    changed = changed_fields(differences(spark, hourly(2000, lmp=3.0), hourly(2000, lmp=1.0)))
+    assert rows_of(changed.where("n_differing > 0")) == [("A", "lmp", 2000, 2000, 2, 2)]
+    assert 4000 <= shuffled_rows(changed) < 6000
+
+
+def test_crowded_timestamps_are_compared_like_any_other(spark, either_scale):
+    def loads(zone, day, values):
+        return [reading(zone, f"2021-01-0{day}", energy=float(value)) for value in values]
+
+    exported = loads("A", 1, range(100)) + loads("A", 2, [0]) + loads("B", 1, range(100))
+    stored = [row | {"lmp": 1.0} for row in loads("A", 1, range(30, 130)) + loads("A", 2, [30])]
+    changed = changed_fields(differences(spark, exported, stored))
+    assert rows_of(changed.where("field = 'energy'")) == [("A", "energy", 101, 31, -30, 30)]
+
+
 def test_a_series_is_thinned_without_shuffling_a_row_per_hour(spark):
     start, peak = datetime(1969, 10, 1), 1000
     hours = [hour for hour in range(2001) if not 100 < hour < 200]
