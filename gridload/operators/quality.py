Shuffle each reading once in profile_readings

Symptom: profile_readings shuffled 298 MB to audit 0.07 GB of readings.
Evidence: Finding repeated rows shuffled 191 MB. Counting distinct timestamps then shuffled 4.2 million rows again, each with all the running counts, for another 107 MB.
Fix: Equal readings share a zone and timestamp, so one shuffle and sort by those two finds both the repeats and the distinct timestamps. A timestamp with too many rows for one task is still spread by value; finding those takes an extra scan of two columns, and their list is bounded by the number of partitions.
Effect: at 1 GB of input CPU 643 -> 429 s, shuffle 3.76 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.72 GB, longest task 25 -> 9 s, peak JVM execution memory of a task 671 -> 269 MB; at 6 GB of input CPU 2554 -> 1701 s, shuffle 22.97 -> 12.93 GB, spill 6.21 -> 0.00 GB, read 4.17 -> 4.29 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 839 -> 269 MB; with hot keys, at 1 GB of input CPU 570 -> 510 s, shuffle 3.53 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.76 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 671 -> 269 MB.

@@ -1,11 +1,12 @@
 """Auditing the readings and reducing repeated reports."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridload.functions.clock import hour_start
+from gridload.operators.joins import join_on, large_groups
 from gridload.operators.series import by_clock_hour
-from gridload.schema import MEASURES, READING_COLUMNS
+from gridload.schema import MEASURES, READING_COLUMNS, READING_KEY
 
 _MISSING_COUNTS = {
     "energy": "n_missing_energy",
@@ -35,11 +36,11 @@ def profile_readings(readings: DataFrame) -> DataFrame:
 
     moment, day, hour = F.col("datetime_hourly"), F.col("day"), F.col("hour")
     n_pairs = rows_where(F.col("t_f").isNotNull() & F.col("energy_normalized").isNotNull())
-    distinct = readings.groupBy(*READING_COLUMNS).agg(F.count("*").alias("copies"))
-    return distinct.groupBy("location").agg(
+    marked = _mark_firsts(readings.select(*READING_COLUMNS))
+    return marked.groupBy("location").agg(
         F.sum("copies").alias("n_rows"),
-        (F.sum("copies") - F.count("*")).alias("n_repeats"),
-        F.count_distinct(moment).alias("n_times"),
+        (F.sum("copies") - F.count_if("new_row")).alias("n_repeats"),
+        F.count_if(F.col("new_time") & moment.isNotNull()).alias("n_times"),
         rows_where(moment.isNull() | day.isNull() | hour.isNull()).alias("n_missing_label"),
         *(rows_where(F.isnull(measure)).alias(name) for measure, name in _MISSING_COUNTS.items()),
         rows_where(day != moment.cast("date")).alias("n_day_mismatch"),
@@ -50,6 +51,35 @@ def profile_readings(readings: DataFrame) -> DataFrame:
     )
 
 
+def _mark_firsts(readings: DataFrame) -> DataFrame:
+    """Mark each distinct reading once as ``new_row``, and each zone's timestamp as ``new_time``.
+
+    A row stands for so many ``copies``. Equal readings share a timestamp, so one shuffle by
+    timestamp finds both marks. A timestamp with too many rows for one task is spread by value
+    instead, and gets its mark in a row of its own.
+    """
+    crowded = large_groups(readings, READING_KEY)
+    if crowded is None:
+        return _mark_by_timestamp(readings)
+    usual = _mark_by_timestamp(join_on(readings, crowded.table, READING_KEY, "left_anti"))
+    spread = (
+        join_on(readings, crowded.table, READING_KEY, "left_semi")
+        .groupBy(*READING_COLUMNS)
+        .agg(F.count("*").alias("copies"), F.lit(True).alias("new_row"))
+    )
+    times = crowded.table.select(*READING_KEY, F.lit(True).alias("new_time"))
+    rows = usual.unionByName(spread, allowMissingColumns=True)
+    return rows.unionByName(times, allowMissingColumns=True)
+
+
+def _mark_by_timestamp(readings: DataFrame) -> DataFrame:
+    by_value = Window.partitionBy("datetime_hourly", "location").orderBy("day", "hour", *MEASURES)
+    place, first_equal = F.row_number().over(by_value), F.rank().over(by_value)
+    return readings.withColumns(
+        {"copies": F.lit(1), "new_row": place == first_equal, "new_time": place == 1}
+    )
+
+
 def collapse_zone_hours(readings: DataFrame) -> DataFrame:
     """One row per zone and clock hour, with the means of its distinct reports."""
     means = [F.avg(measure).alias(measure) for measure in MEASURES]

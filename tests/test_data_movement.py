@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gridload.catalog import all_jobs
 from gridload.operators import requests
 from gridload.operators.heatmaps import monthly_price_sheets
+from gridload.operators.quality import profile_readings
 from gridload.operators.ranges import RangeSummary
 from gridload.operators.reconciliation import changed_fields
 from gridload.operators.series import simplify_load_series
@@ -121,3 +122,27 @@ def test_price_sheets_shuffle_no_row_per_cell(spark):
     sheets = monthly_price_sheets(readings_frame(spark, rows).coalesce(2))
     assert [row[2:] for row in rows_of(sheets)] == [(hour, *range(1, 32)) for hour in range(24)]
     assert 0 < shuffled_rows(sheets) <= 2 * 24
+
+
+def test_a_profile_shuffles_each_reading_once(spark):
+    rows = hourly(2000, energy=1.0) + hourly(5, energy=1.0) + hourly(3, energy=2.0)
+    profile = profile_readings(readings_frame(spark, rows))
+    assert rows_of(profile, "n_rows", "n_repeats", "n_times") == [(2008, 5, 2000)]
+    assert 0 < shuffled_rows(profile) < 1.1 * len(rows)
+
+
+def test_a_profile_counts_odd_rows_at_quiet_and_crowded_timestamps(spark, either_scale):
+    values = [{"lmp": 0.0}, {"lmp": -0.0}, {"t_f": 0.0}, {}, {}, {"hour": 24}, {"day": None}]
+    quiet = [reading("A", "2021-01-01", **own) for own in values]
+    crowded = [reading("A", "2021-01-01 00:00:01", energy=float(n % 30)) for n in range(100)]
+    rows = quiet + crowded
+    rows += [row | {"datetime_hourly": None} for row in rows]
+    rows += [row | {"location": None} for row in rows]
+    rows += [row | {"location": ""} for row in crowded]
+    counts = ["n_rows", "n_repeats", "n_times", "n_missing_label", "n_missing_energy"]
+    assert rows_of(profile_readings(readings_frame(spark, rows)), "location", *counts) == [
+        (None, 214, 144, 2, 108, 14),
+        ("", 100, 70, 1, 0, 0),
+        ("A", 214, 144, 2, 108, 14),
+    ]
+    assert rows_of(profile_readings(readings_frame(spark, []))) == []

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridload.operators.arrays import count_leading, expand
 from gridload.operators.joins import PIECES, attach, large_groups
+from gridload.operators.quality import _mark_firsts
 from gridload.operators.ranges import RangeSummary
 from gridload.operators.ranking import percent_points, rank_values, running_max, value_levels
 from gridload.operators.regression import fit_lines, fit_ols, value_extent
@@ -71,6 +72,17 @@ def test_a_large_sample_of_a_large_zone_is_drawn_by_many_tasks(at_scale, skewed)
     assert largest_share(sample.where("t_f != 7")) < 0.3
 
 
+def test_no_task_audits_a_whole_timestamp_or_all_copies(spark, at_scale, skewed):
+    one = readings_frame(spark, [reading("A", "2021-01-01")]).drop("location", "energy")
+    loads = skewed.selectExpr("string(zone) AS location", "value AS energy")
+    readings = loads.crossJoin(F.broadcast(one))
+    marked = _mark_firsts(readings)
+    totals = marked.agg(F.sum("copies"), F.count_if("new_row"), F.count_if("new_time"))
+    assert rows_of(totals) == [(N_ROWS, readings.distinct().count(), 1001)]
+    assert marked.where("location IS NULL AND energy = 7").count() == 1
+    assert largest_share(marked.where("location IS NULL")) < 0.3
+
+
 def test_one_wild_temperature_or_year_is_expanded_by_many_tasks(spark):
     rows = [
         reading("A", "2021-01-01", t_f=0.0, energy_normalized=0.5, energy=1.0),
