Shuffle a row per day instead of per hour in heatmap_patterns

Symptom: heatmap_patterns shuffled 213 MB to find the patterns in 0.07 GB of readings.
Evidence: The hourly means shuffled 3.6 million rows, 74 MB. That scattered each day's hours over all tasks, so gathering them again, once for each measure, shuffled another 139 MB.
Fix: One aggregation per zone and day now holds the 24 hourly means, in a row of fixed size however often a zone reports. Such rows would need more memory if a day's hours were read by many tasks, so an extra scan of two columns looks for that, and scattered readings keep the row per hour.
Effect: at 1 GB of input CPU 1108 -> 350 s, shuffle 2.82 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.19 GB, longest task 39 -> 12 s, peak JVM execution memory of a task 470 -> 138 MB; at 6 GB of input CPU 5200 -> 918 s, shuffle 18.51 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.13 GB, longest task 48 -> 14 s, peak JVM execution memory of a task 503 -> 176 MB; with hot keys, at 1 GB of input CPU 698 -> 347 s, shuffle 2.38 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.23 GB, longest task 30 -> 13 s, peak JVM execution memory of a task 403 -> 138 MB.

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridload.functions.clock import HOURS_PER_DAY
+from gridload.functions.clock import HOURS_PER_DAY, hour_number
 from gridload.functions.tasks import in_task
 from gridload.operators.heatmaps import HEATMAP_MEASURES
 from gridload.operators.joins import attach
@@ -30,11 +30,34 @@ _TOLERANCE = 1e-6
 
 def daily_profiles(readings: DataFrame, measures: Sequence[str] = HEATMAP_MEASURES) -> DataFrame:
     """The ``profile`` of 24 hourly means for each ``measure``, named zone and date that has all."""
-    hours = by_clock_hour(readings, *(F.avg(name).alias(name) for name in measures))
-    long_form = hours.unpivot(["location", "clock_hour"], list(measures), "measure", "value")
+    # A row per day is shuffled once and a row per hour twice. But a day's row has room for all its
+    # hours, which wastes a task's memory if most of them are read elsewhere.
+    if _days_lie_together(readings):
+        placed = readings.withColumn("place", F.hour("datetime_hourly"))
+        means = by_clock_hour(placed, *map(_hourly_means, measures), span=HOURS_PER_DAY)
+    else:
+        means = by_clock_hour(readings, *(F.avg(name).alias(name) for name in measures))
+    long_form = means.unpivot(["location", "clock_hour"], list(measures), "measure", "value")
     return complete_days(long_form, "value", "measure")
 
 
+def _days_lie_together(readings: DataFrame) -> bool:
+    """Whether a task that reads some of a zone's day reads, on average, half its hours or more."""
+    moment, task = F.col("datetime_hourly"), F.spark_partition_id()
+    seen = readings.select(
+        F.xxhash64(task, "location", hour_number(moment)).alias("hour"),
+        F.xxhash64(task, "location", moment.cast("date")).alias("date"),
+    )
+    n_hours, n_dates = seen.agg(*map(F.approx_count_distinct, seen.columns)).first()
+    return n_hours >= n_dates * HOURS_PER_DAY / 2
+
+
+def _hourly_means(measure: str) -> Column:
+    """Aggregate: the list of a measure's means at each ``place`` in the day."""
+    by_hour = (F.when(F.col("place") == hour, F.col(measure)) for hour in range(HOURS_PER_DAY))
+    return F.array(*map(F.avg, by_hour)).alias(measure)
+
+
 def principal_patterns(profiles: DataFrame, n_components: int = 3) -> DataFrame:
     """For each measure of ``daily_profiles``, its leading components hour by hour.
 

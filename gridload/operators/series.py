@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from gridload.functions.clock import HOURS_PER_DAY, hour_date, hour_number, hour_start
 from gridload.functions.tasks import in_task
@@ -24,10 +25,14 @@ _HOURS_PER_STRETCH = 4096
 _HOURS_PER_STRIP = 32
 
 
-def by_clock_hour(readings: DataFrame, *aggregates: Column) -> DataFrame:
-    """Aggregate per named zone and ``clock_hour``, the number of the timestamp's hour."""
-    hour = hour_number(F.col("datetime_hourly")).alias("clock_hour")
-    return drop_missing(readings, READING_KEY).groupBy("location", hour).agg(*aggregates)
+def by_clock_hour(readings: DataFrame, *aggregates: Column, span: int = 1) -> DataFrame:
+    """Aggregate per named zone and ``clock_hour``, the number of the timestamp's hour.
+
+    With a ``span``, so many consecutive hours share one row, under the number of their first.
+    """
+    hour = hour_number(F.col("datetime_hourly"))
+    first = (hour if span == 1 else hour - F.pmod(hour, F.lit(span))).alias("clock_hour")
+    return drop_missing(readings, READING_KEY).groupBy("location", first).agg(*aggregates)
 
 
 def hourly_loads(readings: DataFrame) -> DataFrame:
@@ -36,14 +41,19 @@ def hourly_loads(readings: DataFrame) -> DataFrame:
 
 
 def complete_days(hours: DataFrame, value: str, *by: str) -> DataFrame:
-    """Each zone and ``load_date`` with a value for all its clock hours, listed as ``profile``."""
-    in_order = F.sort_array(F.collect_list(F.struct("clock_hour", value)))[value]
-    return (
-        drop_missing(hours, [value])
-        .groupBy(*by, "location", hour_date(F.col("clock_hour")).alias("load_date"))
-        .agg(in_order.alias("profile"))
-        .where(F.size("profile") == HOURS_PER_DAY)
-    )
+    """Each zone and ``load_date`` with a value for all its clock hours, listed as ``profile``.
+
+    A row's ``value`` is that of one hour, or the list of a whole day's with null in the gaps. Such
+    lists need no shuffle.
+    """
+    day = [*by, "location", hour_date(F.col("clock_hour")).alias("load_date")]
+    known = drop_missing(hours, [value])
+    if isinstance(hours.schema[value].dataType, ArrayType):
+        days = known.select(*day, F.array_compact(value).alias("profile"))
+    else:
+        in_order = F.sort_array(F.collect_list(F.struct("clock_hour", value)))[value]
+        days = known.groupBy(*day).agg(in_order.alias("profile"))
+    return days.where(F.size("profile") == HOURS_PER_DAY)
 
 
 def with_system_means(hours: DataFrame, columns: Sequence[str]) -> DataFrame:

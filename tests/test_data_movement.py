@@ -1,12 +1,14 @@
 """How much the jobs broadcast and shuffle, which decides the memory and disk that they need."""
 
 import re
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from unittest import mock
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridload.catalog import all_jobs
+from gridload.models.patterns import daily_profiles
 from gridload.operators import requests
 from gridload.operators.heatmaps import monthly_price_sheets
 from gridload.operators.quality import profile_readings
@@ -146,3 +148,27 @@ def test_a_profile_counts_odd_rows_at_quiet_and_crowded_timestamps(spark, either
         ("A", 214, 144, 2, 108, 14),
     ]
     assert rows_of(profile_readings(readings_frame(spark, []))) == []
+
+
+def test_daily_profiles_shuffle_one_row_per_day(spark):
+    profiles = daily_profiles(readings_frame(spark, hourly(50 * 24, t_f=1.0, lmp=2.0)).coalesce(2))
+    assert profiles.count() == 2 * 50
+    assert 0 < shuffled_rows(profiles) <= 2 * 50
+
+
+@pytest.mark.parametrize("n_tasks", [1, 12])
+def test_daily_profiles_of_odd_rows_do_not_depend_on_where_they_lie(spark, n_tasks):
+    start = datetime(1969, 12, 31)
+    rows = [reading("A", start + timedelta(hours=h), t_f=float(h), lmp=1.0) for h in range(71)]
+    rows[30]["lmp"] = None
+    rows += [row | {"location": None} for row in rows]
+    rows += [reading("A", "1969-12-31 00:59:59", t_f=3.0, day=None, hour=7)] * 2
+    rows += [rows[5] | {"datetime_hourly": None, "t_f": 99.0}]
+    profiles = daily_profiles(readings_frame(spark, rows).repartition(n_tasks))
+    assert rows_of(profiles) == [
+        ("lmp", "A", date(1969, 12, 31), [1] * 24),
+        ("t_f", "A", date(1969, 12, 31), [2, *range(1, 24)]),
+        ("t_f", "A", date(1970, 1, 1), list(range(24, 48))),
+    ]
+    # Hours that are read apart travel one by one, not each in a row with room for a whole day.
+    assert ("collect_list" in explained(profiles)) == (n_tasks > 1)
