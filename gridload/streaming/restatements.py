@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from gridload.functions.clock import month_of
+from gridload.functions.clock import hour_number, hour_start, month_of
 from gridload.functions.moments import Moments, moments_of
 from gridload.operators.corrections import MESSAGE_ORDER, current_messages
 from gridload.operators.joins import attach
@@ -35,6 +35,18 @@ def _current_values(spark: SparkSession, data_dir: str, columns: Sequence[str])
     return current_messages(feed).drop(*MESSAGE_ORDER)
 
 
+def _newest_by_date(versions: DataFrame) -> DataFrame:
+    """The newest of each key's ``versions``, with the hours of a zone's ``date`` in one task.
+
+    That task can then pass on one set of moments for them all. Timestamps go together only if they
+    lie equally far past the hour, so they are at most 24, however often a zone reports.
+    """
+    moment, together = F.col("datetime_hourly"), ("location", "date", "past_hour")
+    placed = versions.withColumn("past_hour", moment - hour_start(hour_number(moment)))
+    newest = newest_per_key(placed.repartition(*together), [*together, "datetime_hourly"])
+    return newest.drop("past_hour")
+
+
 def stream_fit_ols(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
@@ -56,7 +68,8 @@ def stream_fit_ols(
 
         fresh, pooled = moments_of(X, Y).alias("moments"), Moments().pooled().alias("moments")
         pairs.revise(changed, number)
-        daily.revise(touched(pairs, READING_KEY, _ZONE_DATE).agg(fresh), number)
+        current = _newest_by_date(pairs.history(changed.select(*_ZONE_DATE)))
+        daily.revise(current.groupBy(*_ZONE_DATE).agg(fresh), number)
         monthly.revise(touched(daily, _ZONE_DATE, _ZONE_MONTH).agg(pooled), number)
         zones = touched(monthly, _ZONE_MONTH, ZONE).agg(pooled)
         models.revise(zones.select(*ZONE, *Moments().line()), number)

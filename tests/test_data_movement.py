@@ -15,6 +15,7 @@ from gridload.operators.quality import profile_readings
 from gridload.operators.ranges import RangeSummary
 from gridload.operators.reconciliation import changed_fields
 from gridload.operators.series import simplify_load_series
+from gridload.sources.store import Table
 from tests.support import (
     configured,
     explained,
@@ -172,3 +173,13 @@ def test_daily_profiles_of_odd_rows_do_not_depend_on_where_they_lie(spark, n_tas
     ]
     # Hours that are read apart travel one by one, not each in a row with room for a whole day.
     assert ("collect_list" in explained(profiles)) == (n_tasks > 1)
+
+
+def test_a_live_line_shuffles_one_set_of_moments_per_day(spark, tmp_path):
+    rows = [row | {"t_f": float(row["hour"])} for row in hourly(20 * 24, energy_normalized=0.5)]
+    feed = [message(number, "2022-01-01", row) for number, row in enumerate(rows)]
+    with mock.patch.object(Table, "revise", autospec=True, side_effect=Table.revise) as spy:
+        lines = JOBS["stream_fit_ols"](spark, write_tables(tmp_path, reading_feed=feed))
+    assert rows_of(lines) == [pytest.approx(("A", len(rows), 0.5, 0))]
+    _, daily, _, _ = (call.args[1] for call in spy.call_args_list)
+    assert shuffled_rows(daily) == len(rows) + 20

@@ -16,6 +16,7 @@ from gridload.operators.ranking import percent_points, rank_values, running_max,
 from gridload.operators.regression import fit_lines, fit_ols, value_extent
 from gridload.operators.scatter import scatter_sample
 from gridload.operators.series import fill_load_series
+from gridload.streaming.restatements import _newest_by_date
 from tests.support import (
     assert_same_rows,
     few_examples,
@@ -83,6 +84,19 @@ def test_no_task_audits_a_whole_timestamp_or_all_copies(spark, at_scale, skewed)
     assert largest_share(marked.where("location IS NULL")) < 0.3
 
 
+def test_no_task_refits_a_whole_date_of_frequent_reports(spark, at_scale):
+    versions = spark.range(N_ROWS).selectExpr(
+        "'A' AS location",
+        "TIMESTAMP_NTZ '2021-01-01' + INTERVAL 1 MICROSECOND * (id DIV 2) AS datetime_hourly",
+        "DATE '2021-01-01' AS date",
+        "id % 2 AS batch",
+        "id % 2 AS t_f",
+    )
+    newest = _newest_by_date(versions)
+    assert rows_of(newest.groupBy("t_f").count()) == [(1, N_ROWS / 2)]
+    assert largest_share(newest) < 0.3
+
+
 def test_one_wild_temperature_or_year_is_expanded_by_many_tasks(spark):
     rows = [
         reading("A", "2021-01-01", t_f=0.0, energy_normalized=0.5, energy=1.0),

@@ -278,3 +278,21 @@ def test_a_corrected_pair_leaves_no_trace_in_the_line(deliver):
     lines_after((1, 0, 10.0, 0.2), (2, 1, 1e100, -1e100))
     assert lines_after((3, 1, 20.0, 0.3)) == [approx(("VT", 2, 0.1, 0.01))]
     assert lines_after((4, 0, None, 0.2), (5, 1, 20.0, None)) == []
+
+
+def test_odd_timestamps_and_messages_count_once_in_the_line(deliver):
+    def pair(number, moment, x, y):
+        return message(number, "2022-01-01", reading("VT", moment, t_f=x, energy_normalized=y))
+
+    def lines_after(*messages):
+        return rows_of(deliver(restatements.stream_fit_ols, *messages))
+
+    moments = ["1969-12-31 23:30", "2021-03-14 02:00", "2021-03-14 02:00:00.000001", "2021-03-14"]
+    first = [pair(n, moment, float(n), 1.0) for n, moment in enumerate(moments)]
+    stray = pair(8, moments[0], 9.0, 9.0)
+    keyless = [stray | {"location": None}, stray | {"message_id": 9, "datetime_hourly": None}]
+    assert lines_after() == []
+    assert lines_after(*first, *first, *keyless) == [approx(("VT", 4, 1, 0))]
+    corrections = [pair(4, moments[0], 0.0, -1.0), pair(5, moments[2], 2.0, 3.0)]
+    withdrawal = pair(6, moments[3], None, 1.0)
+    assert lines_after(*corrections, withdrawal, *first) == [approx(("VT", 3, -1, 2))]
